@@ -44,17 +44,17 @@ def geodesic_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     )
 
 
-def earth_centred() -> dict[str, Column]:
-    """`x`, `y` and `z` of the point at `lat` and `lon` on the ellipsoid, for `withColumns`.
+def earth_centred(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
+    """`x`, `y` and `z` of a position on the ellipsoid, for `withColumns`.
 
     These axes have no seam at the poles or the 180th meridian. Over tens of metres the straight
     line between two such points equals the geodesic to a nanometre.
     """
-    normal = f"{EQUATOR_RADIUS_M} / sqrt(1 - {ECCENTRICITY_SQ}D * pow(sin(radians(lat)), 2))"
+    normal = f"{EQUATOR_RADIUS_M} / sqrt(1 - {ECCENTRICITY_SQ}D * pow(sin(radians({lat})), 2))"
     return {
-        "x": F.expr(f"{normal} * cos(radians(lat)) * cos(radians(lon))"),
-        "y": F.expr(f"{normal} * cos(radians(lat)) * sin(radians(lon))"),
-        "z": F.expr(f"{normal} * {1 - ECCENTRICITY_SQ}D * sin(radians(lat))"),
+        "x": F.expr(f"{normal} * cos(radians({lat})) * cos(radians({lon}))"),
+        "y": F.expr(f"{normal} * cos(radians({lat})) * sin(radians({lon}))"),
+        "z": F.expr(f"{normal} * {1 - ECCENTRICITY_SQ}D * sin(radians({lat}))"),
     }
 
 

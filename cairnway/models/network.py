@@ -2,28 +2,216 @@
 
 1. Steps are resampled evenly and pooled into small cells.
 2. Each cell moves to the mean of the traffic around it, which draws it onto the centre line.
-3. Cells with the most traffic become nodes, no two closer than the spacing.
-4. Nodes that enough tracks visit one after the other are joined; shortcuts and stubs are removed.
+3. The busiest cells become nodes, no two closer than the spacing, and every cell joins its nearest.
+4. Nodes that are passed one after the other are connected; stray, shortcut and stub edges are removed.
 5. The runs of edges between junctions are the paths.
 
-Everything is in Earth-centred metres, so there is no seam. Only neighbouring cells are ever
-compared, and geometry bounds how many there are, however heavy the traffic.
+Positions are Earth-centred metres, so there is no seam. Only neighbouring cells are ever compared,
+and geometry bounds how many a cell has, however heavy the traffic.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions import named
-from cairnway.functions.geodesy import ECCENTRICITY_SQ, earth_centred
+from cairnway.functions.geodesy import ECCENTRICITY_SQ, EQUATOR_RADIUS_M, earth_centred
 from cairnway.functions.geometry import line_wkb, pack_vertices
 from cairnway.operators.components import connected_components
+from cairnway.operators.in_task import map_groups
 from cairnway.operators.movement import MAX_SPEED_KMH, track_steps
 from cairnway.operators.points import mask_elevation
-from cairnway.operators.sequences import Sequences, before
 from cairnway.operators.skew import lookup
-from cairnway.schemas import TRACK
 from cairnway.session import checkpoint
 from cairnway.sources.geoparquet import write_geoparquet
 from cairnway.sources.warehouse import Warehouse
+
+# A step longer than this, in time or distance, does not show which way was taken.
+MAX_STEP_S = 300
+MAX_STEP_M = 200
+# Traffic below this share of the busiest neighbour's is scatter around that neighbour.
+SCATTER_SHARE = 0.1
+
+_AXES = "xyz"
+# The three indices of a cell are packed into one number.
+_INDEX_BITS = 21
+
+_VERTICES = "path_id bigint, vertex_no int, node_id bigint"
+
+
+def path_network(points: DataFrame, spacing_m: float = 30, min_passes: int = 2) -> DataFrame:
+    """One row per vertex of each path's centre line, in order, with its position and height.
+
+    Paths meet at vertices with the same `node_id`. `degree` is the number of ways out of a node: 1 at
+    a dead end, 3 or more at a junction. `passes` counts distinct archives and hours, so copies of
+    one recording do not confirm each other; nodes with fewer than `min_passes` are left out.
+    """
+    if spacing_m / 2 < EQUATOR_RADIUS_M / 2 ** (_INDEX_BITS - 1):
+        raise ValueError(f"A spacing of {spacing_m} m is finer than the cells can be numbered")
+    size = points.count()
+    moves = checkpoint(_moves(points, spacing_m / 2))
+    cells = _pooled(moves, "cell")
+    centred = _pooled(_nearby(cells, spacing_m * 2 / 3), "origin").withColumnRenamed("origin", "cell")
+    owners = checkpoint(_nearest_nodes(checkpoint(_nearby(checkpoint(centred), spacing_m))))
+    for cell, node in (("from_cell", "from_node"), ("cell", "node_id")):
+        moves = lookup(moves, owners.toDF(cell, node), (cell,), "inner", ("visit",), size)
+    moves = checkpoint(moves)
+
+    nodes = checkpoint(_pooled(moves, "node_id", ele="avg(ele)", passes="count(DISTINCT visit)"))
+    edges = checkpoint(_without_stubs(_without_shortcuts(_edges(moves, nodes, min_passes))))
+    position = named(lat=f"degrees(atan2(z, {1 - ECCENTRICITY_SQ}D * hypot(x, y)))", lon="degrees(atan2(y, x))")
+    vertices = _paths(edges).join(nodes, "node_id").join(_degrees(edges), "node_id")
+    return vertices.select("path_id", "vertex_no", "node_id", *position, "ele", "degree", "passes")
+
+
+def learn_network(points: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store and return `network_vertices`, and export the centre lines as `network_lines`."""
+    vertices = warehouse.store("network_vertices", path_network(points))
+    lines = (
+        vertices.groupBy("path_id")
+        .agg(*named(passes="avg(passes)", course="sort_array(collect_list(struct(vertex_no, lon, lat, ele)))"))
+        .withColumn("packed", pack_vertices("course"))
+        .select("path_id", "passes", *named(heights="course.ele", geometry=line_wkb("packed")))
+    )
+    warehouse.export("network_lines", lambda folder: write_geoparquet(lines, folder, "LineString"))
+    return vertices
+
+
+def _moves(points: DataFrame, cell_m: float) -> DataFrame:
+    """The metres (`weight`) travelled into each `cell` from `from_cell` on each `visit`, and where."""
+
+    def at(axis: str, part: str) -> str:
+        return f"(from_{axis} * (1 - {part} / parts) + {axis} * ({part} / parts))"
+
+    def cell(part: str) -> str:
+        indices = (f"floor({at(axis, part)} / {cell_m}D)" for axis in _AXES)
+        return " + ".join(f"shiftleft({index}, {i * _INDEX_BITS})" for i, index in enumerate(indices))
+
+    start = {f"from_{axis}": value for axis, value in earth_centred("previous.lat", "previous.lon").items()}
+    samples = (
+        track_steps(mask_elevation(points))
+        .rows.where(f"time_delta <= {MAX_STEP_S} AND speed_kmh <= {MAX_SPEED_KMH}")
+        .where(f"distance_m > 0 AND distance_m <= {MAX_STEP_M}")
+        .withColumns({**start, **earth_centred(), "parts": F.expr(f"ceil(distance_m / {cell_m}D)")})
+        .withColumn("part", F.expr("explode(sequence(1, parts))"))
+        .select(
+            *named(
+                visit="xxhash64(archive_id, unix_seconds(time) DIV 3600)",
+                from_cell=cell("(part - 1)"),
+                cell=cell("part"),
+                weight="distance_m / parts",
+                ele="ele - coalesce(ele_change, 0) * (1 - part / parts)",
+                **{axis: at(axis, "part") for axis in _AXES},
+            )
+        )
+    )
+    return _pooled(samples, "visit", "from_cell", "cell", ele="avg(ele)")
+
+
+def _pooled(places: DataFrame, *keys: str, **more: str) -> DataFrame:
+    centre = {axis: f"sum({axis} * weight) / sum(weight)" for axis in _AXES}
+    return places.groupBy(*keys).agg(*named(weight="sum(weight)", **centre, **more))
+
+
+def _gap(a: str, b: str) -> str:
+    return f"sqrt({' + '.join(f'pow({a}{axis} - {b}{axis}, 2)' for axis in _AXES)})"
+
+
+def _nearby(cells: DataFrame, metres: float) -> DataFrame:
+    """For each cell as `origin`, the cells within `metres`, itself included, with their `distance`."""
+    width = 4 * metres
+    origins = cells.selectExpr("cell AS origin", *(f"{axis} AS origin_{axis}" for axis in _AXES))
+    for axis in _AXES:
+        ends = (f"floor((origin_{axis} {sign} {metres}D) / {width}D)" for sign in "-+")
+        origins = origins.withColumn(f"{axis}_box", F.expr(f"explode(sequence({', '.join(ends)}))"))
+    boxes = {f"{axis}_box": F.expr(f"floor({axis} / {width}D)") for axis in _AXES}
+    pairs = origins.join(cells.withColumns(boxes), list(boxes))
+    return pairs.selectExpr("origin", *cells.columns, f"{_gap('', 'origin_')} AS distance").where(f"distance <= {metres}")
+
+
+def _nearest_nodes(nearby: DataFrame) -> DataFrame:
+    """Each cell with its nearest node, the nodes being a maximal independent set (Luby, 1986).
+
+    Traffic is compared in powers of two and a hash breaks ties, so along an evenly used path many
+    nodes are chosen at once and a few passes suffice.
+    """
+    rank = "struct(floor(log2(weight)), xxhash64(cell))"
+    undecided, nodes = nearby.select("origin", "cell", "weight"), nearby.select("cell").limit(0)
+    while not undecided.isEmpty():
+        best = undecided.groupBy("origin").agg(F.expr(f"max_by(cell, {rank}) AS cell"))
+        chosen = best.where("origin = cell").select("origin")
+        covered = checkpoint(undecided.join(chosen, "origin", "left_semi"))
+        nodes = nodes.union(covered.where("origin = cell").select("cell"))
+        for end in ("origin", "cell"):
+            undecided = undecided.join(covered.selectExpr(f"cell AS {end}"), end, "left_anti")
+        undecided = checkpoint(undecided)
+    return nearby.join(nodes, "cell", "left_semi").groupBy("origin").agg(F.expr("min_by(cell, struct(distance, cell))"))
+
+
+def _edges(moves: DataFrame, nodes: DataFrame, min_passes: int) -> DataFrame:
+    """The pairs `a` < `b` of well-used nodes that some track moved between, with their `length`."""
+    edges = moves.selectExpr("least(from_node, node_id) AS a", "greatest(from_node, node_id) AS b").where("a < b").distinct()
+    for end in "ab":
+        edges = edges.join(nodes.selectExpr(f"node_id AS {end}", f"struct(x, y, z, passes) AS at_{end}"), end)
+    enough = f"greatest({min_passes}, {SCATTER_SHARE} * at_a.passes, {SCATTER_SHARE} * at_b.passes)"
+    used = edges.where(f"least(at_a.passes, at_b.passes) >= {enough}")
+    return checkpoint(used.selectExpr("a", "b", f"{_gap('at_a.', 'at_b.')} AS length"))
+
+
+def _without_shortcuts(edges: DataFrame) -> DataFrame:
+    """Drop the longest side of each triangle. The other two keep its ends connected."""
+    ways = edges.selectExpr("stack(2, a, b, b, a) AS (via, end)", "length")
+    detours = ways.toDF("via", "a", "first").join(ways.toDF("via", "b", "second"), "via")
+    shortcuts = edges.join(detours, ["a", "b"]).where("length > greatest(first, second)")
+    return checkpoint(edges.select("a", "b").join(shortcuts, ["a", "b"], "left_anti"))
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("explode(array(a, b)) AS node_id").groupBy("node_id").agg(F.expr("int(count(*)) AS degree"))
+
+
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    degrees = _degrees(edges)
+    return edges.join(degrees.toDF("a", "a_degree"), "a").join(degrees.toDF("b", "b_degree"), "b")
+
+
+def _without_stubs(edges: DataFrame) -> DataFrame:
+    """Drop dead ends that are a single edge long."""
+    return _with_degrees(edges).where("least(a_degree, b_degree) > 1 OR 2 IN (a_degree, b_degree)").select("a", "b")
+
+
+def _paths(edges: DataFrame) -> DataFrame:
+    """The vertices of each run of edges that has no junction inside it."""
+    edges = checkpoint(_with_degrees(edges).withColumn("node", F.xxhash64("a", "b")))
+    inner_ends = edges.selectExpr("node", "stack(2, a, a_degree, b, b_degree) AS (end, degree)").where("degree = 2")
+    runs = connected_components(inner_ends.groupBy("end").agg(*named(a="min(node)", b="max(node)")))
+    on_paths = edges.join(runs, "node", "left").selectExpr(
+        "coalesce(component, node) AS path_id",
+        "if(b_degree = 2, a, b) AS a",
+        "if(b_degree = 2, b, a) AS b",
+        "a_degree = 2 AND b_degree = 2 AS is_inner",
+    )
+    return map_groups(on_paths, ("path_id",), ("is_inner", "a", "b"), _walk_paths, _VERTICES)
+
+
+def _walk_paths(edges: pa.Table, starts: np.ndarray) -> pa.Table:
+    """Follow each path from `a` of its first edge, which is one of its ends unless it is a ring."""
+    rows, vertices = edges.to_pylist(), []
+    for first, end in pairwise([*starts, len(rows)]):
+        ways = defaultdict(list)
+        for edge in rows[first:end]:
+            ways[edge["a"]].append(edge["b"])
+            ways[edge["b"]].append(edge["a"])
+        course = [rows[first]["a"]]
+        while ways[course[-1]]:
+            course.append(ways[course[-1]].pop())
+            ways[course[-1]].remove(course[-2])
+        vertices += [(rows[first]["path_id"], number, node) for number, node in enumerate(course)]
+    path_ids, numbers, nodes = zip(*vertices, strict=True)
+    return pa.table({"path_id": path_ids, "vertex_no": pa.array(numbers, pa.int32()), "node_id": nodes})
