@@ -11,24 +11,37 @@ from pyspark.sql import functions as F
 TRACK_NAMESPACE = uuid.UUID("ad776e31-cdf9-549c-b4ef-ae58a7eda654")
 
 
-def _as_uuid(hex_digits: str) -> Column:
-    for position in (21, 17, 13, 9):
-        hex_digits = f"overlay({hex_digits}, '-', {position}, 0)"
-    return F.expr(hex_digits)
+def _digits(digest: str, first: int | str, count: int) -> str:
+    """Some hexadecimal digits of a digest. Cutting bytes is several times cheaper than cutting text."""
+    return f"substr(binary({digest}), {first}, {count})"
+
+
+def _as_uuid(*groups: str) -> Column:
+    dashed = ", binary('-'), ".join(groups)
+    return F.expr(f"string(concat({dashed}))")
 
 
 def track_uid() -> Column:
     """The MD5 of source, file, track name and track number, written as a UUID."""
     parts = "coalesce(source, ''), coalesce(source_file, ''), coalesce(track_name, '')"
-    return _as_uuid(f"md5(concat_ws('::', {parts}, CAST(coalesce(track_fid, 0) AS string)))")
+    digest = f"md5(concat_ws('::', {parts}, string(coalesce(track_fid, 0))))"
+    return _as_uuid(*(_digits(digest, first, count) for first, count in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
 
 
 def track_uuid5() -> Column:
     """The UUIDv5 of source, file and track number. It survives the renaming of a track."""
-    name = "concat_ws('::', source, source_file, coalesce(CAST(track_fid AS string), 'nan'))"
-    digest = f"sha1(concat(X'{TRACK_NAMESPACE.hex}', CAST({name} AS binary)))"
-    variant = f"translate(substr({digest}, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab')"
-    return _as_uuid(f"overlay(overlay(substr({digest}, 1, 32), '5', 13), {variant}, 17)")
+    name = "concat_ws('::', source, source_file, coalesce(string(track_fid), 'nan'))"
+    digest = f"sha1(concat(X'{TRACK_NAMESPACE.hex}', binary({name})))"
+    # The variant digit is 8, 9, a or b by the two low bits of the digit it replaces.
+    code = f"ascii(string({_digits(digest, 17, 1)}))"
+    variant = _digits("'89ab'", f"({code} + shiftright({code}, 6)) % 4 + 1", 1)
+    return _as_uuid(
+        _digits(digest, 1, 8),
+        _digits(digest, 9, 4),
+        f"binary('5'), {_digits(digest, 14, 3)}",
+        f"{variant}, {_digits(digest, 18, 3)}",
+        _digits(digest, 21, 12),
+    )
 
 
 def multiset_fingerprint(*values: str) -> Column:

@@ -25,8 +25,10 @@ from cairnway.functions.geodesy import ECCENTRICITY_SQ, EQUATOR_RADIUS_M, earth_
 from cairnway.functions.geometry import line_wkb, pack_vertices
 from cairnway.operators.components import connected_components
 from cairnway.operators.in_task import map_groups
+from cairnway.operators.interpolation import interpolate
 from cairnway.operators.movement import MAX_SPEED_KMH, track_steps
 from cairnway.operators.points import mask_elevation
+from cairnway.operators.sequences import Sequences, group_sum
 from cairnway.operators.skew import lookup
 from cairnway.session import checkpoint
 from cairnway.sources.geoparquet import write_geoparquet
@@ -37,6 +39,8 @@ MAX_STEP_S = 300
 MAX_STEP_M = 200
 # Traffic below this share of the busiest neighbour's is scatter around that neighbour.
 SCATTER_SHARE = 0.1
+# A shorter path that touches no other is just where two stray tracks happened to meet.
+MIN_ISOLATED_NODES = 6
 
 _AXES = "xyz"
 # The three indices of a cell are packed into one number.
@@ -67,7 +71,15 @@ def path_network(points: DataFrame, spacing_m: float = 30, min_passes: int = 2)
     edges = checkpoint(_without_stubs(_without_shortcuts(_edges(moves, nodes, min_passes))))
     position = named(lat=f"degrees(atan2(z, {1 - ECCENTRICITY_SQ}D * hypot(x, y)))", lon="degrees(atan2(y, x))")
     vertices = _paths(edges).join(nodes, "node_id").join(_degrees(edges), "node_id")
-    return vertices.select("path_id", "vertex_no", "node_id", *position, "ele", "degree", "passes")
+    paths = (
+        Sequences.of(vertices, ("path_id",), ("vertex_no",), size)
+        .scan(dead_ends=group_sum("int(degree = 1)"), length=group_sum("1"))
+        .where(f"dead_ends < 2 OR length >= {MIN_ISOLATED_NODES}")
+        .with_columns(recorded_ele="ele")
+    )
+    # A junction lies on several paths, which would each interpolate another height for it.
+    height = F.expr("if(degree > 2, recorded_ele, ele) AS ele")
+    return interpolate(paths).rows.select("path_id", "vertex_no", "node_id", *position, height, "degree", "passes")
 
 
 def learn_network(points: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -142,7 +154,7 @@ def _nearest_nodes(nearby: DataFrame) -> DataFrame:
     nodes are chosen at once and a few passes suffice.
     """
     rank = "struct(floor(log2(weight)), xxhash64(cell))"
-    undecided, nodes = nearby.select("origin", "cell", "weight"), nearby.select("cell").limit(0)
+    undecided, nodes = nearby.select("origin", "cell", "weight"), nearby.select("cell").where("false")
     while not undecided.isEmpty():
         best = undecided.groupBy("origin").agg(F.expr(f"max_by(cell, {rank}) AS cell"))
         chosen = best.where("origin = cell").select("origin")

@@ -22,9 +22,9 @@ def bias_against_terrain(points: DataFrame, terrain: DataFrame) -> DataFrame:
     """Each track's median and mean absolute difference between its plausible heights and the terrain."""
     fixes = identified(points).select("point_id", *TRACK, "lat", "lon", "ele")
     size = points.count()
-    offsets = union_sources(with_ground(fixes.where(_COMPARABLE), terrain, size), fixes.where(f"{_COMPARABLE} IS NOT TRUE"))
+    fixes = union_sources(with_ground(fixes.where(_COMPARABLE), terrain), fixes.where(f"{_COMPARABLE} IS NOT TRUE"))
     tracks = summarise(
-        Sequences.of(offsets.selectExpr("point_id", *TRACK, "ele - ground AS above"), TRACK, ("point_id",), size),
+        Sequences.of(fixes.selectExpr("point_id", *TRACK, "ele - ground AS above"), TRACK, ("point_id",), size),
         {"above": {"offset_median": 0.5}},
         points="count(*)",
         compared="count(above)",
@@ -46,17 +46,17 @@ def level_tracks(points: DataFrame, iterations: int = 10) -> DataFrame:
     readings = checkpoint(heights.groupBy(*CELL, *TRACK).agg(*named(reading="avg(ele)", first_id="min(point_id)")))
     shared = readings.groupBy(*CELL).agg(*named(site="min(first_id)", tracks="count(*)")).where("tracks > 1")
     folded = checkpoint(
-        lookup(readings, shared, CELL, spread_by=("first_id",), source_rows=size)
+        lookup(readings, shared, CELL, spread_by=("first_id",))
         .groupBy(*TRACK, F.col("site").alias("shared_site"))
         .agg(*named(site="coalesce(min(site), min(first_id))", reading="avg(reading)", weight="count(*)"))
     )
-    by_site = SaltedRows(folded, ("site",), TRACK, size)
-    by_track = SaltedRows(folded, TRACK, ("site",), size)
-    fit_tracks = named(
-        cells="sum(weight)", shared_cells="count(shared_site)", offset_m="sum(weight * (reading - level)) / sum(weight)"
-    )
+    # Every iteration joins the same two arrangements of the readings, so Spark shuffles each only once.
+    by_site = SaltedRows(folded.drop("shared_site"), ("site",), TRACK)
+    by_track = SaltedRows(folded.drop("shared_site"), TRACK, ("site",))
+    mean_offset = F.expr("sum(weight * (reading - level)) / sum(weight) AS offset_m")
     levels = folded.groupBy("site").agg(F.expr("avg(reading) AS level"))
     for _ in range(iterations):
-        offsets = checkpoint(by_site.join(levels, "inner").groupBy(*TRACK).agg(*fit_tracks))
+        offsets = by_site.join(levels, "inner").groupBy(*TRACK).agg(mean_offset)
         levels = by_track.join(offsets, "inner").groupBy("site").agg(F.expr("avg(reading - offset_m) AS level"))
-    return offsets.withColumn("offset_m", rounded("offset_m", 3))
+    sizes = folded.groupBy(*TRACK).agg(*named(cells="sum(weight)", shared_cells="count(shared_site)"))
+    return sizes.join(offsets, list(TRACK)).withColumn("offset_m", rounded("offset_m", 3))

@@ -16,7 +16,7 @@ from cairnway.operators.copies import track_spans
 from cairnway.operators.pairing import join_many_to_many
 from cairnway.operators.points import identified
 from cairnway.operators.sequences import Sequences, after, before, max_before, running_count
-from cairnway.operators.skew import lookup
+from cairnway.operators.skew import join_summary, lookup
 from cairnway.schemas import ARCHIVE, TIMED, TRACK
 from cairnway.session import checkpoint
 
@@ -67,7 +67,7 @@ def unflagged_points(points: DataFrame, flagged: DataFrame, ties: TieRule = "kee
     """The timed points of the tracks that `flag_subtracks` has not flagged under the tie rule."""
     timed = identified(points.where(TIMED))
     kept = flagged.where(f"NOT {FLAG_OF_RULE[ties]}").select(*TRACK)
-    return lookup(timed, kept, TRACK, "left_semi").select(timed.columns)
+    return join_summary(timed, kept, TRACK, "left_semi").select(timed.columns)
 
 
 def drop_subtracks(points: DataFrame, ties: TieRule = "keep") -> DataFrame:

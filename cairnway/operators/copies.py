@@ -16,7 +16,7 @@ from cairnway.functions.identity import multiset_fingerprint
 from cairnway.functions.numbers import grid_cell
 from cairnway.operators.points import identified
 from cairnway.operators.sequences import Sequences, group_min, group_sum, running_count
-from cairnway.operators.skew import lookup
+from cairnway.operators.skew import join_summary, lookup
 from cairnway.schemas import ARCHIVE, CELL, POSITIONED, TIME_ORDER, TIMED, TRACK
 from cairnway.session import checkpoint
 
@@ -62,7 +62,7 @@ def drop_copies(points: DataFrame, rule: CopyRule = "times") -> DataFrame:
     """The timed points of one track from each group of copies."""
     timed = identified(points.where(TIMED))
     keepers = distinct_spans(track_spans(timed), rule).select(*TRACK)
-    return lookup(timed, keepers, TRACK, "left_semi").select(timed.columns)
+    return join_summary(timed, keepers, TRACK, "left_semi").select(timed.columns)
 
 
 def duplicate_tracks(points: DataFrame) -> DataFrame:

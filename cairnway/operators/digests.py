@@ -18,7 +18,7 @@ from cairnway.functions.numbers import grid_cell
 from cairnway.operators.copies import SHAPE_CELLS_PER_DEGREE
 from cairnway.operators.movement import by_track
 from cairnway.operators.segments import PIECE_AGGREGATES
-from cairnway.operators.sequences import BLOCK, IN_HOT_GROUP
+from cairnway.operators.sequences import BLOCK, Sequences
 from cairnway.schemas import ARCHIVE, TRACK
 
 # Each digest's separator between the entries of consecutive points.
@@ -44,24 +44,28 @@ def track_digests(points: DataFrame) -> DataFrame:
     The text to hash is built block by block. MD5 can only be computed in order, so the blocks of a
     hot track then stream through one hash, one at a time.
     """
-    tracks = by_track(points).with_columns(**grid_cell(SHAPE_CELLS_PER_DEGREE))
-    entries = tracks.with_columns(
+    tracks = by_track(points)
+    # The numbers are shuffled rather than their texts, which are several times as long.
+    gathered = tracks.transform(lambda rows: rows.repartition(*tracks.block_keys))
+    entries = gathered.with_columns(**grid_cell(SHAPE_CELLS_PER_DEGREE)).with_columns(
         content_digest="CAST(unix_micros(time) AS string)",
         geometry_digest="lat_cell || '::' || lon_cell",
         exact_geometry_digest=F.hex(point_wkb()),
     )
     in_order = f"sort_array(collect_list(struct({', '.join([*tracks.order, *_SEPARATORS])})))"
     texts = {name: f"nullif(array_join(entries.{name}, '{mark}'), '')" for name, mark in _SEPARATORS.items()}
-    blocks = (
-        entries.frame.groupBy(*tracks.block_keys)
-        .agg(*named(**PIECE_AGGREGATES, entries=in_order))
-        .select(*tracks.block_keys, *PIECE_AGGREGATES, *named(**texts))
-    )
-    digests = blocks.withColumns({name: F.md5(name) for name in _SEPARATORS})
+
+    def block_texts(groups: Sequences) -> DataFrame:
+        blocks = groups.frame.groupBy(*groups.block_keys).agg(*named(**PIECE_AGGREGATES, entries=in_order))
+        return blocks.select(*groups.block_keys, *PIECE_AGGREGATES, *named(**texts))
+
+    digests = block_texts(entries.ordinary_groups).withColumns({name: F.md5(name) for name in _SEPARATORS})
     if tracks.is_cut:
-        whole = digests.where(f"NOT {IN_HOT_GROUP}").drop(BLOCK)
-        hot = blocks.where(IN_HOT_GROUP).repartition(*TRACK).sortWithinPartitions(*TRACK, BLOCK).drop(BLOCK)
-        digests = whole.unionByName(hot.mapInArrow(_hash_blocks, whole.schema))
+        blocks = block_texts(entries.hot_groups).repartition(*TRACK).sortWithinPartitions(*TRACK, BLOCK)
+        blocks = blocks.select(*TRACK, *_SEPARATORS)
+        spans = tracks.hot_groups.frame.groupBy(*TRACK).agg(*named(**PIECE_AGGREGATES))
+        hashed = blocks.mapInArrow(_hash_blocks, blocks.schema).join(spans, list(TRACK))
+        digests = digests.drop(BLOCK).unionByName(hashed)
     return digests.withColumn("summary_digest", summary_digest()).select(
         *TRACK, "points", "content_digest", "summary_digest", "geometry_digest", "exact_geometry_digest"
     )
@@ -69,14 +73,17 @@ def track_digests(points: DataFrame) -> DataFrame:
 
 def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce the consecutive blocks of each track to one row, with digests in place of the texts."""
-    rows = ({**row, "schema": batch.schema} for batch in batches for row in batch.to_pylist())
-    for _, blocks in groupby(rows, itemgetter(*TRACK)):
-        track, hashes = {"points": 0}, {}
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (archive_id, uid), blocks in groupby(rows, itemgetter(*TRACK)):
+        hashes = {}
         for block in blocks:
-            track = block | track | {"end_time": block["end_time"], "points": track["points"] + block["points"]}
             for name, mark in _SEPARATORS.items():
-                if block[name] is not None:
-                    text = mark + block[name] if name in hashes else block[name]
-                    hashes.setdefault(name, hashlib.md5(usedforsecurity=False)).update(text.encode())
-        digests = {name: state.hexdigest() for name, state in hashes.items()}
-        yield pa.RecordBatch.from_pylist([track | digests], track["schema"])
+                if block[name] is None:
+                    continue
+                if name in hashes:
+                    hashes[name].update((mark + block[name]).encode())
+                else:
+                    hashes[name] = hashlib.md5(block[name].encode(), usedforsecurity=False)
+        digests = {name: [hashes[name].hexdigest() if name in hashes else None] for name in _SEPARATORS}
+        columns = {name: pa.array(digest, pa.string()) for name, digest in digests.items()}
+        yield pa.record_batch({"archive_id": [archive_id], "track_uid": [uid], **columns})

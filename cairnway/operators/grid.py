@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cairnway.functions import named
 from cairnway.functions.numbers import grid_cell, rounded
-from cairnway.operators.points import identified
+from cairnway.operators.points import identified, union_sources
+from cairnway.operators.sequences import Sequences, group_sum
 from cairnway.operators.skew import lookup
 from cairnway.schemas import CELL, PLAUSIBLE_HEIGHT, POSITIONED, TRACK
 from cairnway.session import checkpoint
@@ -42,28 +43,29 @@ def elevation_grid(points: DataFrame, decimals: int | None = 2, half_even: bool
 
 
 def fill_from_grid(
-    points: DataFrame, decimals: int | None = 2, half_even: bool = False, source_rows: int | None = None
+    points: DataFrame, decimals: int | None = 2, half_even: bool = False, reused: bool = False
 ) -> DataFrame:
     """Give each null `ele` the mean of the heights recorded in its cell, and add `filled`.
 
-    Only the points that lack a height are shuffled. Every known height counts, so mask implausible
-    ones first if they should not.
+    Only the points that lack a height are shuffled; if the result is `reused`, they are also
+    checkpointed. Every known height counts, so mask implausible ones first if they should not.
     """
     grid = elevation_grid(points, decimals, half_even).select(*CELL, "ele_mean")
     wanting = points.where(NEEDS_HEIGHT).withColumns(grid_cell(GRID_CELLS_PER_DEGREE, half_even))
-    found = lookup(wanting, grid, CELL, source_rows=source_rows).withColumn("ele", F.col("ele_mean"))
     others = points.where(f"NOT ({NEEDS_HEIGHT})").withColumn("filled", F.lit(False))
-    return others.unionByName(found.withColumn("filled", F.expr("ele IS NOT NULL")).select(others.columns))
+    filled = {"ele": F.col("ele_mean"), "filled": F.expr("ele_mean IS NOT NULL")}
+    found = lookup(wanting, grid, CELL).withColumns(filled).select(others.columns)
+    return others.unionByName(checkpoint(found) if reused else found)
 
 
-def with_ground(points: DataFrame, terrain: DataFrame, source_rows: int | None = None) -> DataFrame:
+def with_ground(points: DataFrame, terrain: DataFrame) -> DataFrame:
     """Add to positioned points `ground`, the terrain model's height, and `on_terrain`: it has the cell."""
     cells = terrain.selectExpr(*CELL, "ele AS ground", "true AS on_terrain")
-    found = lookup(points.withColumns(grid_cell(TERRAIN_CELLS_PER_DEGREE)), cells, CELL, source_rows=source_rows)
+    found = lookup(points.withColumns(grid_cell(TERRAIN_CELLS_PER_DEGREE)), cells, CELL)
     return found.select(*points.columns, "ground", F.expr("on_terrain IS NOT NULL AS on_terrain"))
 
 
-def fill_from_terrain(points: DataFrame, terrain: DataFrame, source_rows: int | None = None) -> DataFrame:
+def fill_from_terrain(points: DataFrame, terrain: DataFrame) -> DataFrame:
     """Give each null `ele` the height of its terrain cell.
 
     `status` is 'kept' or 'filled', or says why the height stays null: 'no_position', 'uncovered' (the
@@ -71,25 +73,25 @@ def fill_from_terrain(points: DataFrame, terrain: DataFrame, source_rows: int |
     """
     others = points.where(f"NOT ({NEEDS_HEIGHT})").withColumn("status", F.expr("nvl2(ele, 'kept', 'no_position')"))
     status = F.expr("CASE WHEN ground IS NOT NULL THEN 'filled' WHEN on_terrain THEN 'void' ELSE 'uncovered' END")
-    found = with_ground(points.where(NEEDS_HEIGHT), terrain, source_rows)
+    found = with_ground(points.where(NEEDS_HEIGHT), terrain)
     return others.unionByName(found.withColumns({"ele": F.col("ground"), "status": status}).select(others.columns))
 
 
 def grid_prediction_error(points: DataFrame, decimals: Sequence[int] = (3, 4, 5)) -> DataFrame:
     """For each cell size, how well the other tracks in a cell predict the plausible heights in it."""
-    level_cell = ("decimals", *CELL)
-    plausible = identified(points.where(f"{PLAUSIBLE_HEIGHT} AND {POSITIONED}"))
-    heights = at_precisions(plausible, decimals).select("point_id", *level_cell, *TRACK, "ele")
-    own = heights.groupBy(*level_cell, *TRACK).agg(*named(own_sum="sum(ele)", own_count="count(*)"))
-    everyone = heights.groupBy(*level_cell).agg(*named(cell_sum="sum(ele)", cell_count="count(*)"))
-    size = plausible.count()
-    with_own = lookup(heights, own, (*level_cell, *TRACK), "inner", source_rows=size)
-    errors = lookup(with_own, everyone, level_cell, "inner", source_rows=size).selectExpr(
-        "decimals", "ele", "try_divide(cell_sum - own_sum, cell_count - own_count) - ele AS error"
+    cell, visit = ("decimals", *CELL), ("decimals", *CELL, *TRACK)
+    heights = at_precisions(identified(points.where(PLAUSIBLE_HEIGHT)), decimals).select("point_id", *visit, "ele")
+    visits = heights.groupBy(*visit).agg(*named(own_sum="sum(ele)", own_count="count(*)"))
+    predictions = (
+        Sequences.of(visits, cell, TRACK, points.count())
+        .scan(cell_sum=group_sum("own_sum"), cell_count=group_sum("own_count"))
+        .rows.where("cell_count > own_count")
+        .selectExpr(*visit, "(cell_sum - own_sum) / (cell_count - own_count) AS prediction")
     )
-    every_level = points.sparkSession.range(1).select(F.explode(F.lit(list(decimals))).alias("decimals"))
-    measures = named(tested="count(ele)", predicted="count(error)", mae="avg(abs(error))", rmse="sqrt(avg(error * error))")
-    return errors.unionByName(every_level, allowMissingColumns=True).groupBy("decimals").agg(*measures)
+    errors = lookup(heights, predictions, visit).selectExpr("decimals", "ele", "prediction - ele AS miss")
+    every_size = points.sparkSession.sql(f"SELECT explode(array({', '.join(map(str, decimals))})) AS decimals")
+    measures = named(tested="count(ele)", predicted="count(miss)", mae="avg(abs(miss))", rmse="sqrt(avg(miss * miss))")
+    return union_sources(errors, every_size).groupBy("decimals").agg(*measures)
 
 
 def spread_heights(points: DataFrame, reach: int = 5) -> DataFrame:

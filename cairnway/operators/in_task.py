@@ -72,7 +72,7 @@ def divide_until_small(
     """
     keys = list(keys)
     halves = f"array(if(time {'<=' if share_cut else '<'} cut, {PIECE}, NULL), if(time >= cut, cut, NULL))"
-    small, settled = [], [rows.limit(0)]
+    small, settled = [], [rows.where("false")]
     while True:
         rows = checkpoint(rows)
         large = checkpoint(rows.groupBy(*keys).count().where(f"count > {limit}").select(keys))

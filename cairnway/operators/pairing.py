@@ -8,7 +8,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.operators.skew import lookup
+from cairnway.operators.skew import lookup, spread_out
 from cairnway.session import checkpoint, task_rows
 
 
@@ -33,22 +33,12 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     if slices.isEmpty():
         return left.join(right, keys)
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            lookup(rows, slices, keys, spread_by=rows.columns)
-            .where(f"NOT _{other}_slices <=> 0")
-            .selectExpr(
-                *rows.columns,
-                f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_{own}_slices, 1)) AS _{own}_slice",
-                f"explode(sequence(0L, coalesce(_{other}_slices, 1) - 1)) AS _{other}_slice",
-            )
-            .repartition(_shuffle_partitions(rows), *keys, "_left_slice", "_right_slice")
-        )
-
-    tiles = tiled(left, "left", "right").join(tiled(right, "right", "left"), [*keys, "_left_slice", "_right_slice"])
-    return tiles.drop("_left_slice", "_right_slice")
+    tile = [*keys, "_left_slice", "_right_slice"]
 
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        matched = lookup(rows, slices, keys, spread_by=rows.columns).where(f"NOT _{other}_slices <=> 0")
+        own_slice = f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_{own}_slices, 1)) AS _{own}_slice"
+        other_slices = f"explode(sequence(0L, coalesce(_{other}_slices, 1) - 1)) AS _{other}_slice"
+        return spread_out(matched.selectExpr(*rows.columns, own_slice, other_slices), *tile)
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Naming the number keeps adaptive execution from merging partitions whose input looks small."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiled(left, "left", "right").join(tiled(right, "right", "left"), tile).drop("_left_slice", "_right_slice")

@@ -19,7 +19,7 @@ from cairnway.functions import named
 from cairnway.functions.geodesy import earth_centred
 from cairnway.functions.numbers import rounded
 from cairnway.operators.grid import NEEDS_HEIGHT
-from cairnway.operators.skew import SaltedRows, lookup
+from cairnway.operators.skew import SaltedRows, lookup, spread_out
 from cairnway.schemas import POSITIONED, TIMED
 from cairnway.session import checkpoint
 
@@ -29,7 +29,7 @@ DISTANCE_TOLERANCE = 1e-12
 # A cell with more distinct positions than this is divided. Dividing has a fixed cost, so once it
 # has begun it goes on to much smaller boxes.
 CROWDED_POSITIONS = 512
-_SMALLER_BY = 16
+_SMALLER_BY = 4
 # Each division cuts every axis in four. Twelve of them reach the precision of a double.
 _DIVISION_BITS = 2
 _MOST_DIVISIONS = 12
@@ -115,11 +115,14 @@ def _within_reach(
             found.append(_measured(probing.join(sites, "inner"), axes, reach))
             break
         by_cell = SaltedRows(sites, cell, [f"site_{axis}" for axis in axes], size)
+        full_cells = checkpoint(full_cells)
         found.append(_measured(probing.join(by_cell.join(full_cells, "left_anti"), "inner"), axes, reach))
 
         width /= 2**_DIVISION_BITS
         sites = checkpoint(_in_cells(by_cell.join(full_cells, "left_semi"), axes, width))
-        whole, to_open = rule(checkpoint(_box_pairs(probing, sites, axes).where(f"near <= {reach}D")))
+        descending = checkpoint(spread_out(probing.join(full_cells, "left_semi"), *_POSITION))
+        pairs = _box_pairs(SaltedRows(descending, cell, _POSITION), sites, axes)
+        whole, to_open = rule(pairs.where(f"near <= {reach}D"))
         if whole is not None:
             found.append(whole.selectExpr(*_POSITION, "far AS distance", "ele_sum", "donors"))
         probes = to_open.select(*target, "box.*")

@@ -74,11 +74,12 @@ def height_counts() -> list[Column]:
 
 def elevation_quality(points: DataFrame) -> DataFrame:
     """The height counts, with percentages, of each archive and of the whole table (null archive)."""
-    # Whole numbers, so that an exact half is seen as one and rounded up.
-    shares = {f"pct_{name}": f"((20000 * {name} + points) DIV (2 * points)) / 100" for name in ("known", "missing")}
     archives = points.groupBy(*ARCHIVE).agg(*height_counts())
-    totals = archives.rollup(*ARCHIVE).agg(*(F.sum(name).alias(name) for name in archives.columns[1:]))
-    return totals.select("*", *named(**shares))
+    overall = archives.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in archives.columns[1:]}))
+    # In whole numbers, so that an exact half is seen as one and rounded up.
+    percent = "((20000 * {} + points) DIV nullif(2 * points, 0)) / 100"
+    shares = named(pct_known=percent.format("known"), pct_missing=percent.format("missing"))
+    return union_sources(archives, overall).select("*", *shares)
 
 
 def repeated_times(points: DataFrame) -> DataFrame:

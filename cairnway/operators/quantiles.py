@@ -50,19 +50,18 @@ def summarise(
     if not groups.is_cut:
         return summary
     group = F.struct(*groups.keys)
-    # One row per hot group, of which there are at most `skew.MAX_BLOCKS`.
-    hot = F.broadcast(_hot_quantiles(groups, quantiles, group))
+    # One row per hot group, of which there are fewer than `skew.MAX_BLOCKS`.
+    hot = F.broadcast(_hot_quantiles(groups, quantiles).withColumn("_key", group).drop(*groups.keys))
     either = {name: F.coalesce(name, f"_hot_{name}") for wanted in quantiles.values() for name in wanted}
     return summary.withColumn("_key", group).join(hot, "_key", "left").withColumns(either).select(summary.columns)
 
 
-def _hot_quantiles(groups: Sequences, quantiles: Mapping[str, Mapping[str, float]], group: Column) -> DataFrame:
-    values = ", ".join(f"CAST({value} AS double)" for value in quantiles)
+def _hot_quantiles(groups: Sequences, quantiles: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    values = ", ".join(f"double({value})" for value in quantiles)
     counts = (
-        groups.frame.where(IN_HOT_GROUP)
-        .select(group.alias("_key"), F.expr(f"posexplode(array({values})) AS (measure, value)"))
+        groups.hot_groups.frame.selectExpr(*groups.keys, f"posexplode(array({values})) AS (measure, value)")
         .where("value IS NOT NULL")
-        .groupBy("_key", "measure", "value")
+        .groupBy(*groups.keys, "measure", "value")
         .count()
     )
     shares = {name: share for wanted in quantiles.values() for name, share in wanted.items()}
@@ -71,5 +70,5 @@ def _hot_quantiles(groups: Sequences, quantiles: Mapping[str, Mapping[str, float
         for i, wanted in enumerate(quantiles.values())
         for name in wanted
     }
-    by_measure = quantiles_of_counts(counts, ("_key", "measure"), shares, groups.size * len(quantiles))
-    return by_measure.groupBy("_key").agg(*named(**own_measure))
+    by_measure = quantiles_of_counts(counts, (*groups.keys, "measure"), shares, groups.size)
+    return by_measure.groupBy(*groups.keys).agg(*named(**own_measure))

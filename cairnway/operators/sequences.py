@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions import as_column, named
-from cairnway.operators.skew import Measured, measure
+from cairnway.operators.skew import MAX_BLOCKS, Measured, measure
 from cairnway.session import checkpoint
 
-# 0 in a group that is not cut; otherwise counted from 1 in the group's order.
+# 0 in a group that is not cut. Otherwise unique among all groups, and rising in the group's order.
 BLOCK = "_block"
 IN_HOT_GROUP = f"{BLOCK} > 0"
 
@@ -89,12 +89,25 @@ def group_min(value: Column | str) -> Scan:
     return _aggregate("min", value, _ALL, _ALL, "coalesce({across}, {within})")
 
 
+@dataclass(frozen=True)
+class HotGroups:
+    """Where the hot groups are cut.
+
+    `cuts` has a row per hot `_group` with the sorted places of its `_cuts` and its `_first_block`.
+    `prefilter` holds for all their rows, and is simple enough to reach the Parquet scan.
+    """
+
+    cuts: DataFrame
+    most_cuts: int
+    prefilter: Column
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows grouped by `keys` and ordered by `order`, ascending with nulls first.
 
     `order` must tell the rows of a group apart. Null keys match each other. `size` is an upper
-    bound on the number of rows, and `limit` roughly the most rows in a block.
+    bound on the number of rows, and a group with more than about `limit` rows is hot.
     """
 
     frame: DataFrame
@@ -102,8 +115,7 @@ class Sequences:
     order: tuple[str, ...]
     size: int
     limit: int
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    hot: HotGroups | None = None
 
     @classmethod
     def of(
@@ -112,7 +124,8 @@ class Sequences:
         """Group and order `rows`, cutting hot groups. See `skew.measure` for `source_rows`."""
         measured = measure(rows, source_rows)
         whole = cls(measured.frame, tuple(keys), tuple(order), measured.size, measured.limit)
-        return whole if measured.fits_one_task else whole._cut_hot_groups(measured)
+        hot = None if measured.fits_one_task else whole._find_hot_groups(measured)
+        return whole if hot is None else replace(whole, hot=hot)._in_blocks(measured.frame)
 
     @property
     def rows(self) -> DataFrame:
@@ -122,16 +135,26 @@ class Sequences:
     @property
     def is_cut(self) -> bool:
         """Whether some group spans several blocks. Only then does `frame` have the block column."""
-        return self.cuts is not None
+        return self.hot is not None
 
     @property
     def block_keys(self) -> list[str]:
         """Columns of `frame` whose groups are small enough for one task."""
         return [*self.keys, BLOCK] if self.is_cut else list(self.keys)
 
+    @property
+    def ordinary_groups(self) -> Sequences:
+        """The groups that are a single block."""
+        return self.where(f"NOT {IN_HOT_GROUP}") if self.is_cut else self
+
+    @property
+    def hot_groups(self) -> Sequences:
+        """The groups that span several blocks, if `is_cut`."""
+        return self.where(self.hot.prefilter).where(IN_HOT_GROUP)
+
     def over(self, rows: DataFrame) -> Sequences:
         """The same groups and blocks for a table computed from these rows, without sampling again."""
-        return self._in_blocks(checkpoint(rows)) if self.is_cut else replace(self, frame=rows)
+        return self._in_blocks(rows) if self.is_cut else replace(self, frame=rows)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
         """Apply a row-by-row change that keeps the key, order and block columns."""
@@ -150,42 +173,42 @@ class Sequences:
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per scan, as if each group were a single window partition."""
         inputs = {name: f"_input_{name}" for name in scans}
-        frame = self.frame.select("*", *named(**{inputs[name]: scan.value for name, scan in scans.items()}))
+        prepared = self.with_columns(**{inputs[name]: scan.value for name, scan in scans.items()})
         window = f"PARTITION BY {', '.join(self.block_keys)} ORDER BY {', '.join(self.order)}"
-        results = {name: scan.within.format(value=inputs[name], window=window) for name, scan in scans.items()}
-        scanned = replace(self, frame=frame).with_columns(**results).drop(*inputs.values())
+        within = {name: scan.within.format(value=inputs[name], window=window) for name, scan in scans.items()}
+        scanned = prepared.with_columns(**within).drop(*inputs.values())
         if not self.is_cut:
             return scanned
-        carried = F.broadcast(self._across_blocks(frame, scans, inputs))
-        joined = scanned.frame.withColumn("_group", self._group).join(carried, ["_group", BLOCK], "left")
-        merged = {name: scan.merge.format(within=name, across=inputs[name]) for name, scan in scans.items()}
-        columns = scanned.frame.columns
-        return replace(self, frame=joined).with_columns(**merged).transform(lambda rows: rows.select(columns))
+        joined = scanned.frame.join(F.broadcast(prepared._across_blocks(scans, inputs)), BLOCK, "left")
+        merged = {name: F.expr(scan.merge.format(within=name, across=inputs[name])) for name, scan in scans.items()}
+        return replace(self, frame=joined.withColumns(merged).select(scanned.frame.columns))
 
     def attach(self, table: DataFrame, how: str = "inner") -> Sequences:
         """Join a table with one row per group. The rows stay where the windows need them."""
         if self.is_cut:
-            sizes = self.cuts.selectExpr("_group", "size(_cuts) + 1 AS _blocks")
-            table = (
-                table.withColumn("_group", self._group)
-                .join(F.broadcast(sizes), "_group", "left")
-                .withColumn(BLOCK, F.expr("explode(coalesce(sequence(1, _blocks), array(0)))"))
-                .drop("_group", "_blocks")
-            )
+            blocks = "coalesce(sequence(_first_block, _first_block + array_size(_cuts)), array(0L))"
+            table = self._with_cuts(table).selectExpr(*table.columns, f"explode({blocks}) AS {BLOCK}")
         joined = self.frame.join(table, self.block_keys, how)
         own = self.frame.columns
         return replace(self, frame=joined.select(*own, *(name for name in joined.columns if name not in own)))
 
+    def sorted_rows(self, *columns: str) -> DataFrame:
+        """Some columns, with each group's rows together and in order as the partitions are written out."""
+        rows, order = self.frame.select(*columns), [*self.keys, *map(F.expr, self.order)]
+        if self.is_cut:
+            return checkpoint(rows).orderBy(order)
+        return rows.repartition(*self.keys).sortWithinPartitions(order)
+
     @property
-    def _group(self) -> Column:
-        return F.expr(f"struct({', '.join(self.keys)})")
+    def _group(self) -> str:
+        return f"struct({', '.join(self.keys)})"
 
     @property
     def _place(self) -> str:
         return f"struct({', '.join(f'{column} AS place_{i}' for i, column in enumerate(self.order))})"
 
-    def _cut_hot_groups(self, measured: Measured) -> Sequences:
-        sample, per_block = measured.sample()
+    def _find_hot_groups(self, measured: Measured) -> HotGroups | None:
+        sample, per_block, per_task = measured.sample()
         cuts = checkpoint(
             sample.select(*named(_group=self._group, place=self._place))
             .selectExpr(
@@ -193,30 +216,35 @@ class Sequences:
                 "row_number() OVER (PARTITION BY _group ORDER BY place) AS rank",
                 "count(*) OVER (PARTITION BY _group) AS sampled",
             )
-            .where(f"sampled > {2 * per_block} AND rank % {per_block} = 0")
+            .where(f"sampled > {per_task} AND rank % {per_block} = 0")
             .groupBy("_group")
             .agg(F.expr("sort_array(collect_list(place)) AS _cuts"))
+            .repartition(1)
+            .selectExpr("*", f"shiftleft(monotonically_increasing_id(), {MAX_BLOCKS.bit_length()}) + 1 AS _first_block")
         )
-        most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
-        return replace(self, cuts=cuts, most_cuts=most_cuts)._in_blocks(self.frame) if most_cuts else self
+        leading_key = F.col(self.keys[0])
+        most_cuts, leading_values = cuts.selectExpr("max(size(_cuts))", f"collect_set(_group.{self.keys[0]})").first()
+        return HotGroups(cuts, most_cuts, leading_key.isin(leading_values) | leading_key.isNull()) if most_cuts else None
+
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_group", F.expr(self._group)).join(F.broadcast(self.hot.cuts), "_group", "left")
 
     def _in_blocks(self, rows: DataFrame) -> Sequences:
-        rows = rows.withColumn("_group", self._group).join(F.broadcast(self.cuts), "_group", "left")
-        rows = rows.withColumn(BLOCK, F.lit(0))
         # Binary search for the number of cuts that lie before the row.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = f"get(_cuts, {BLOCK} + {2**bit - 1}) < {self._place}"
-            rows = rows.withColumn(BLOCK, F.expr(f"if({passed}, {BLOCK} + {2**bit}, {BLOCK})"))
+        placed = self._with_cuts(rows).withColumn("_passed", F.lit(0))
+        for step in (2**bit for bit in reversed(range(self.hot.most_cuts.bit_length()))):
+            beyond = f"get(_cuts, _passed + {step - 1}) < {self._place}"
+            placed = placed.withColumn("_passed", F.expr(f"if({beyond}, _passed + {step}, _passed)"))
         # The generator keeps filters on the block from inlining the search, which triples per step.
-        rows = rows.withColumn(BLOCK, F.expr(f"explode(array(if(_cuts IS NULL, 0, {BLOCK} + 1)))"))
-        return replace(self, frame=rows.drop("_group", "_cuts"))
+        block = F.expr(f"explode(array(coalesce(_first_block + _passed, 0))) AS {BLOCK}")
+        return replace(self, frame=placed.select(*rows.columns, block))
 
-    def _across_blocks(self, frame: DataFrame, scans: dict[str, Scan], inputs: dict[str, str]) -> DataFrame:
+    def _across_blocks(self, scans: dict[str, Scan], inputs: dict[str, str]) -> DataFrame:
         """One row per block of a hot group, with what each scan takes from the other blocks."""
-        window = f"PARTITION BY _group ORDER BY {BLOCK}"
+        window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {BLOCK}"
         summaries, carried = {}, {}
         for name, scan in scans.items():
             summaries[inputs[name]] = scan.summary.format(value=inputs[name], place=self._place)
             carried[inputs[name]] = scan.across.format(value=inputs[name], window=window)
-        blocks = frame.where(IN_HOT_GROUP).groupBy(*self.block_keys).agg(*named(**summaries))
-        return checkpoint(blocks.withColumn("_group", self._group).select("_group", BLOCK, *named(**carried)))
+        blocks = self.hot_groups.frame.groupBy(*self.block_keys).agg(*named(**summaries))
+        return checkpoint(blocks.select(BLOCK, *named(**carried)))

@@ -13,7 +13,7 @@ from cairnway.functions import named
 from cairnway.operators.in_task import PIECE, divide_until_small, map_groups
 from cairnway.operators.movement import track_fixes
 from cairnway.operators.proximity import DISTANCE_TOLERANCE
-from cairnway.operators.sequences import IN_HOT_GROUP, Sequences, group_min, running_count
+from cairnway.operators.sequences import Sequences, group_min, running_count
 from cairnway.schemas import TRACK
 
 _FIX = ("time", "point_id", "lat", "lon")
@@ -32,10 +32,9 @@ def simplify_tracks(points: DataFrame, degrees: float = 0.00005) -> DataFrame:
         return map_groups(fixes, keys, ("time",), partial(_thin, degrees=degrees), fixes.schema).select(*TRACK, *_FIX)
 
     tracks = track_fixes(points)
-    ordinary = tracks.where(f"NOT {IN_HOT_GROUP}") if tracks.is_cut else tracks
-    vertices = thin_in_tasks(ordinary.frame, tracks.block_keys)
+    vertices = thin_in_tasks(tracks.ordinary_groups.frame, tracks.block_keys)
     if tracks.is_cut:
-        hot = tracks.where(IN_HOT_GROUP).scan(**{PIECE: group_min("time")}).rows.select(*_PIECE_KEYS, *_FIX)
+        hot = tracks.hot_groups.scan(**{PIECE: group_min("time")}).rows.select(*_PIECE_KEYS, *_FIX)
         farthest = partial(_farthest_fixes, degrees=degrees)
         small, straight = divide_until_small(hot, _PIECE_KEYS, tracks.limit, farthest, share_cut=True)
         straight_ends = _ends(straight).selectExpr(*TRACK, "inline(array(a, b))")

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from cairnway.session import checkpoint, task_rows
 
-# Blocks grow once a table would need more than this many. That bounds every table with a row per
-# hot key or per block, which is what allows them to be broadcast.
-MAX_BLOCKS = 65_536
-_SAMPLES_PER_BLOCK = 32
+# A hot key is divided into blocks, several to a task so that they spread evenly. Blocks grow once a
+# table would need more than `MAX_BLOCKS`. That bounds every table with a row per hot key or per
+# block, which is what allows them to be broadcast.
+MAX_BLOCKS = 2**18
+_BLOCKS_PER_TASK = 8
+_SAMPLES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -32,31 +34,27 @@ class Measured:
     def fits_one_task(self) -> bool:
         return self.size <= self.limit
 
-    def sample(self) -> tuple[DataFrame, int]:
-        """A sample of the rows, and how many sampled rows stand for one block of half the limit."""
-        block = max(1, self.limit // 2)
+    def sample(self) -> tuple[DataFrame, int, int]:
+        """A sample of the rows, with how many of them stand for a block and how many for the limit."""
+        block = max(1, self.limit // _BLOCKS_PER_TASK)
         per_block = min(block, _SAMPLES_PER_BLOCK)
-        return self.frame.sample(per_block / block, seed=0), per_block
+        return self.frame.sample(per_block / block, seed=0), per_block, self.limit * per_block // block
 
 
 def measure(frame: DataFrame, source_rows: int | None = None) -> Measured:
     """Size up a table before grouping it.
 
-    Pass `source_rows` for a table that is costly to compute and has at most that many rows. If the
-    bound is small it settles the matter; otherwise the table is checkpointed, so that counting and
+    Pass `source_rows` for a table that is costly to compute and in which no key has more rows than
+    that. A small bound settles the matter; otherwise the table is checkpointed, so that counting and
     sampling do not compute it again.
     """
-    spark = frame.sparkSession
-    limit = task_rows(spark)
+    limit = task_rows(frame.sparkSession)
     if source_rows is not None:
         if source_rows <= limit:
             return Measured(frame, source_rows, limit)
         frame = checkpoint(frame)
     size = frame.count()
-    if size > limit:
-        fair_share = size // spark.sparkContext.defaultParallelism
-        limit = max(min(limit, fair_share), limit // 8, 2 * size // MAX_BLOCKS, 2)
-    return Measured(frame, size, limit)
+    return Measured(frame, size, max(limit, _BLOCKS_PER_TASK * size // MAX_BLOCKS))
 
 
 class SaltedRows:
@@ -70,7 +68,6 @@ class SaltedRows:
         self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], source_rows: int | None = None
     ):
         measured = measure(rows, source_rows)
-        self.size = measured.size
         self._keys = list(keys)
         self._rows = measured.frame
         self._hot = None if measured.fits_one_task else _hot_keys(measured, self._keys)
@@ -91,8 +88,8 @@ class SaltedRows:
 
 
 def _hot_keys(measured: Measured, keys: list[str]) -> DataFrame | None:
-    sample, per_block = measured.sample()
-    counts = sample.groupBy(*keys).count().where(f"count > {2 * per_block}")
+    sample, per_block, per_task = measured.sample()
+    counts = sample.groupBy(*keys).count().where(f"count > {per_task}")
     hot = checkpoint(counts.selectExpr(*keys, f"count DIV {per_block} AS _salts"))
     return None if hot.isEmpty() else hot
 
@@ -109,6 +106,25 @@ def lookup(
     return SaltedRows(rows, keys, spread_by, source_rows).join(table, how)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str] = ("point_id",)
+) -> DataFrame:
+    """Like `lookup`, for a narrow table that is far smaller than `rows`, such as a list of tracks.
+
+    The summary is computed first. If it turns out to fill at most a quarter of a task, it is
+    broadcast and the rows are not shuffled at all.
+    """
+    summary = checkpoint(summary)
+    if summary.count() <= task_rows(rows.sparkSession) // 4:
+        return rows.join(F.broadcast(summary), list(keys), how)
+    return lookup(rows, summary, keys, how, spread_by)
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Left to itself, Spark would merge partitions this small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in `order`. It is an aggregate, so hot keys shrink before the shuffle."""
     return _pick_per_key(rows, keys, order, "min_by")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cairnway.functions.geodesy import MEAN_RADIUS_M
 from cairnway.operators.in_task import map_groups, micros
 from cairnway.operators.movement import MAX_SPEED_KMH, track_fixes
-from cairnway.operators.sequences import BLOCK, IN_HOT_GROUP
+from cairnway.operators.sequences import BLOCK
 from cairnway.schemas import TRACK
 from cairnway.session import checkpoint
 
@@ -26,11 +26,10 @@ def flag_speed_spikes(points: DataFrame, max_kmh: float = MAX_SPEED_KMH) -> Data
     `from_point_id` is that fix and `speed_kmh` the speed from it. A track's first fix is accepted.
     """
     tracks = track_fixes(points)
-    fixes = tracks.frame.select(*tracks.block_keys, *_FIX)
+    ordinary = _walk(tracks.ordinary_groups.frame.select(*tracks.block_keys, *_FIX), tracks.block_keys, max_kmh)
     if not tracks.is_cut:
-        return _walk(fixes, TRACK, max_kmh)
-    hot = checkpoint(fixes.where(IN_HOT_GROUP))
-    ordinary = _walk(fixes.where(f"NOT {IN_HOT_GROUP}"), _TRACK_BLOCK, max_kmh)
+        return ordinary
+    hot = checkpoint(tracks.hot_groups.frame.select(*_TRACK_BLOCK, *_FIX))
     return ordinary.unionByName(_walk_from(hot, _settled_entries(hot, max_kmh), max_kmh)).drop(BLOCK)
 
 

@@ -14,7 +14,7 @@ from cairnway.operators.in_task import PIECE, divide_until_small, map_groups, mi
 from cairnway.operators.movement import by_track
 from cairnway.operators.quantiles import quantiles_of_counts
 from cairnway.operators.segments import MAX_GAP_S, OUTSIZED_GAP_FACTOR, PIECE_AGGREGATES
-from cairnway.operators.sequences import IN_HOT_GROUP, Sequences, before, running_count
+from cairnway.operators.sequences import Sequences, before, running_count
 from cairnway.schemas import TRACK
 
 _PIECE_KEYS = (*TRACK, PIECE)
@@ -35,11 +35,10 @@ def stable_segments(points: DataFrame, max_gap_s: float = MAX_GAP_S, factor: flo
         split = partial(_split, max_gap=max_gap, factor=factor)
         return map_groups(fixes.select(*keys, "time"), keys, ("time",), split, schema)
 
-    ordinary = tracks.where(f"NOT {IN_HOT_GROUP}") if tracks.is_cut else tracks
-    pieces = split_in_tasks(ordinary.frame, tuple(tracks.block_keys))
+    pieces = split_in_tasks(tracks.ordinary_groups.frame, tuple(tracks.block_keys))
     if tracks.is_cut:
         opens_piece = f"if(gap <= {max_gap}, NULL, time)"
-        hot = tracks.where(IN_HOT_GROUP).scan(opened=before(opens_piece)).rows
+        hot = tracks.hot_groups.scan(opened=before(opens_piece)).rows
         hot = hot.selectExpr(*TRACK, f"coalesce({opens_piece}, opened) AS {PIECE}", "time", "gap")
         outsized = partial(_outsized_gaps, factor=factor, size=tracks.size)
         small, stable = divide_until_small(hot, _PIECE_KEYS, tracks.limit, outsized, share_cut=False)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cairnway.functions import named
 from cairnway.operators.copies import distinct_spans, track_spans
@@ -11,7 +14,7 @@ from cairnway.operators.lines import track_lines
 from cairnway.operators.movement import by_track
 from cairnway.operators.points import identified
 from cairnway.operators.simplify import simplify_tracks
-from cairnway.operators.skew import lookup
+from cairnway.operators.skew import join_summary
 from cairnway.operators.timeline import number_points
 from cairnway.schemas import ARCHIVE, TIMED, TRACK
 from cairnway.session import checkpoint
@@ -20,6 +23,8 @@ from cairnway.sources.gpx_export import read_daily_gpx, write_daily_gpx
 from cairnway.sources.track_csv import parse_lines, read_track_csv, write_track_csv
 from cairnway.sources.warehouse import Warehouse
 
+_ROWS_PER_FILE = 10_000_000
+
 
 def stage_csv(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Store and return `csv_points`, the usable lines typed, and `csv_quarantine`, the rest as raw text."""
@@ -53,14 +58,19 @@ def export_deduplicated_csv(points: DataFrame, warehouse: Warehouse) -> DataFram
     """
     timed = identified(points.where(TIMED))
     keepers = distinct_spans(track_spans(timed), "summary").select(*TRACK, summary_digest().alias("track_hash"))
-    kept = warehouse.store("unique_points", lookup(timed, keepers, TRACK, "inner").select(*timed.columns, "track_hash"))
+    kept = join_summary(timed, keepers, TRACK, "inner").select(*timed.columns, "track_hash")
+    kept = warehouse.store("unique_points", kept)
     warehouse.export("tracks_csv", lambda folder: write_track_csv(kept, folder, "track_uid"))
     return read_track_csv(warehouse.spark, warehouse.table("tracks_csv").location)
 
 
 def export_sorted_points(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Export the numbered points as `sorted_points`, GeoParquet files whose names sort in row order."""
-    in_order = number_points(points).orderBy("row_no")
+    spark, total = warehouse.spark, max(points.count(), 1)
+    files = max(spark.sparkContext.defaultParallelism, total // _ROWS_PER_FILE)
+    # The row number says which file a point belongs in, so no sampling of ranges is needed.
+    file_no = F.expr(f"int((row_no - 1) DIV {math.ceil(total / files)})")
+    in_order = number_points(points).repartitionById(files, file_no).sortWithinPartitions("row_no")
     warehouse.export("sorted_points", lambda folder: write_geoparquet(in_order, folder, "Point"))
     return warehouse.read("sorted_points")
 

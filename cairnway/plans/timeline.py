@@ -9,7 +9,7 @@ from cairnway.operators.movement import by_archive
 from cairnway.operators.points import drop_incomplete
 from cairnway.operators.sequences import Sequences
 from cairnway.operators.timeline import COARSE, FINE, cut_timeline, fuse_simultaneous
-from cairnway.schemas import ARCHIVE, TIME_ORDER
+from cairnway.schemas import ARCHIVE
 from cairnway.sources.track_csv import write_track_csv
 from cairnway.sources.warehouse import Warehouse, as_view
 
@@ -17,10 +17,10 @@ _MEASURES = ("lat", "lon", "ele", "distance_delta", "time_delta", "speed_kmh")
 
 
 def fine_tracks(points: DataFrame, keep_breaks: bool = False) -> DataFrame:
-    """The complete fixes with the `track_id` of their stretch of continuous movement."""
+    """The complete fixes with the `track_id` of their stretch of continuous movement, in time order."""
     tracks = cut_timeline(by_archive(drop_incomplete(points)), FINE, keep_breaks=keep_breaks)
-    rows = tracks.with_columns(speed_kmh=rounded("speed_kmh", 2)).rows
-    return rows.select("point_id", *ARCHIVE, "track_id", "time", *_MEASURES)
+    tracks = tracks.with_columns(speed_kmh=rounded("speed_kmh", 2))
+    return tracks.sorted_rows("point_id", *ARCHIVE, "track_id", "time", *_MEASURES)
 
 
 def coarse_tracks(points: DataFrame, keep_breaks: bool = False) -> DataFrame:
@@ -32,7 +32,7 @@ def coarse_tracks(points: DataFrame, keep_breaks: bool = False) -> DataFrame:
 
 def build_fine_timeline(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store `timeline_fine`, in time order within each archive."""
-    return warehouse.store("timeline_fine", fine_tracks(points).orderBy(*ARCHIVE, *TIME_ORDER))
+    return warehouse.store("timeline_fine", fine_tracks(points))
 
 
 def build_coarse_timeline(points: DataFrame, warehouse: Warehouse) -> DataFrame:

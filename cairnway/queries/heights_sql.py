@@ -42,8 +42,8 @@ GRID_FILL = f"SELECT point_id, ele, filled FROM {_grid_filled('gps_points')}"
 _PAIRS_IN_LATITUDE_BAND = """
 pairs AS MATERIALIZED (
     SELECT t.point_id, t.time, t.lat, t.lon, d.lat AS lat0, d.lon AS lon0, d.ele
-    FROM (SELECT * FROM gps_points WHERE ele IS NULL) t
-    JOIN (SELECT * FROM gps_points WHERE ele IS NOT NULL) d ON d.lat BETWEEN t.lat - 0.00006 AND t.lat + 0.00006)"""
+    FROM (SELECT *, floor(lat / 0.00006) + unnest([-1, 0, 1]) AS band FROM gps_points WHERE ele IS NULL) t
+    JOIN (SELECT *, floor(lat / 0.00006) AS band FROM gps_points WHERE ele IS NOT NULL) d USING (band))"""
 
 
 def _filled_from(donors: str) -> str:

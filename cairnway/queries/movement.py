@@ -9,7 +9,7 @@ from cairnway.operators.movement import by_archive, speed_and_slope
 from cairnway.operators.points import drop_incomplete
 from cairnway.operators.spikes import flag_speed_spikes
 from cairnway.operators.stable_split import stable_segments
-from cairnway.operators.timeline import track_totals
+from cairnway.operators.timeline import fuse_simultaneous, track_totals
 from cairnway.plans import cleaning, exchange, timeline
 from cairnway.queries import points_in, warehouse_at
 from cairnway.schemas import TRACK
@@ -68,6 +68,11 @@ def simplify_track_lines(spark: SparkSession, data_dir: str, output: str | None
     return vertices.select("point_id", *TRACK, "vertex_no", "lat", "lon")
 
 
+def fuse_simultaneous_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the fixes that several devices or copies give for one instant of an archive."""
+    return fuse_simultaneous(points_in(spark, data_dir))
+
+
 def timeline_fine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut each archive's timeline into stretches of continuous movement, without impossible steps."""
     return timeline.build_fine_timeline(points_in(spark, data_dir), warehouse_at(spark, output))

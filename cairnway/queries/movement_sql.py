@@ -16,24 +16,26 @@ from cairnway.queries.common_sql import (
     with_geodesic,
 )
 
-TRACK_SUMMARY = f"""
-WITH {TIMED_STEPS}
+TOTALS_OF_STEPS = f"""
 SELECT {TRACK}, count(*) AS points, min(time) AS start_time, max(time) AS end_time,
        {seconds("start_time", "end_time")} / 60 AS duration_m, coalesce(sum(metres), 0) AS distance_m,
        3.6 * distance_m / nullif(duration_m * 60, 0) AS speed_kmh
 FROM steps GROUP BY {TRACK}"""
 
+STATISTICS_OF_STEPS = f"""
+SELECT {TRACK}, count(*) AS steps, avg(secs) AS time_mean_sec, median(secs) AS time_median_sec,
+       max(secs) AS time_max_sec, coalesce(stddev_samp(secs), 0) AS time_std_sec,
+       quantile_cont(secs, 0.95) AS time_p95_sec, coalesce(avg(metres), 0) AS dist_mean_m,
+       coalesce(median(metres), 0) AS dist_median_m, coalesce(max(metres), 0) AS dist_max_m,
+       coalesce(quantile_cont(metres, 0.95), 0) AS dist_p95_m
+FROM steps WHERE time0 IS NOT NULL GROUP BY ALL"""
+
+TRACK_SUMMARY = f"WITH {TIMED_STEPS} {TOTALS_OF_STEPS}"
+
 STEP_STATISTICS = f"""
-WITH {TIMED_STEPS},
-statistics AS (
-    SELECT {TRACK}, count(*) AS steps, avg(secs) AS time_mean_sec, median(secs) AS time_median_sec,
-           max(secs) AS time_max_sec, coalesce(stddev_samp(secs), 0) AS time_std_sec,
-           quantile_cont(secs, 0.95) AS time_p95_sec, coalesce(avg(metres), 0) AS dist_mean_m,
-           coalesce(median(metres), 0) AS dist_median_m, coalesce(max(metres), 0) AS dist_max_m,
-           coalesce(quantile_cont(metres, 0.95), 0) AS dist_p95_m
-    FROM steps WHERE time0 IS NOT NULL GROUP BY ALL)
+WITH {TIMED_STEPS}
 SELECT *, coalesce(time_max_sec > 1000 * time_median_sec + 1e-9, false) AS is_split_candidate
-FROM (SELECT {TRACK}, count(*) AS points FROM steps GROUP BY ALL) LEFT JOIN statistics USING ({TRACK})"""
+FROM (SELECT {TRACK}, count(*) AS points FROM steps GROUP BY ALL) LEFT JOIN ({STATISTICS_OF_STEPS}) USING ({TRACK})"""
 
 SPEED_AND_SLOPE = f"""
 WITH {PATH_STEPS}
@@ -142,8 +144,12 @@ SELECT point_id, archive_id, {_STARTS_SO_FAR} AS track_id, time, lat, lon, ele,
        round(speed, 2) AS speed_kmh
 FROM timeline WHERE speed <= 120"""
 
+FUSED_FIXES = """
+SELECT archive_id, time, avg(lat) AS lat, avg(lon) AS lon, avg(round(ele)) AS ele
+FROM gps_points WHERE time IS NOT NULL GROUP BY ALL"""
+
 COARSE_TIMELINE = f"""
-WITH fused AS (SELECT archive_id, time, avg(lat) AS lat, avg(lon) AS lon, avg(round(ele)) AS ele FROM gps_points GROUP BY ALL),
+WITH fused AS ({FUSED_FIXES}),
 {_timeline("fused", "PARTITION BY archive_id ORDER BY time", 28800, 1000, 28800)}
 SELECT archive_id, time, {_STARTS_SO_FAR} AS track_id, lat, lon, ele, distance_delta, time_delta,
        round(speed, 2) AS speed_kmh

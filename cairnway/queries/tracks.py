@@ -10,6 +10,7 @@ from cairnway.operators.routes import similar_routes
 from cairnway.plans import build, cleaning, tracks
 from cairnway.queries import points_in, warehouse_at
 from cairnway.schemas import TRACK
+from cairnway.session import checkpoint
 from cairnway.sources.inputs import table_path
 from cairnway.sources.warehouse import as_view
 
@@ -46,6 +47,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.Cleaning.of(points_in(spark, data_dir)).audit()
 
 
+def cleaned_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the totals and step statistics of the tracks that survive cleaning."""
+    return cleaning.Cleaning.of(points_in(spark, data_dir)).summary().drop("times_fingerprint")
+
+
 def track_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each recorded track with the id that the trips use and the id that cleaning uses."""
     return digests.track_identities(points_in(spark, data_dir))
@@ -70,7 +76,8 @@ def subtrack_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_subtracks(spark: SparkSession, data_dir: str, ties: containment.TieRule = "keep") -> DataFrame:
     """Flag excerpts under each tie rule. The view `unflagged_points` has what `ties` leaves."""
     points = points_in(spark, data_dir)
-    flagged = containment.flag_subtracks(copies.distinct_spans(copies.track_spans(points)), points.count())
+    spans = copies.distinct_spans(copies.track_spans(points))
+    flagged = checkpoint(containment.flag_subtracks(spans, points.count()))
     as_view(containment.unflagged_points(points, flagged, ties), "unflagged_points")
     return flagged.select(*TRACK, "start_time", "end_time", "points", "sub_strict", "sub_by_uid", "sub_any")
 

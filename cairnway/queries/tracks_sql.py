@@ -13,6 +13,7 @@ from cairnway.queries.common_sql import (
     spans,
     with_geodesic,
 )
+from cairnway.queries.movement_sql import STATISTICS_OF_STEPS, TOTALS_OF_STEPS
 
 
 def _little_endian(number: str, size: int) -> str:
@@ -70,6 +71,11 @@ LEFT JOIN stored USING (archive_id, stage) GROUP BY ALL"""
 
 CLEAN_POINTS = f"WITH {CLEANED} SELECT * EXCLUDE (lat, lon, ele) FROM cleaned"
 
+CLEANED_SUMMARY = f"""
+WITH {CLEANED}
+SELECT *, md5(epoch_us(start_time) || '::' || epoch_us(end_time) || '::' || points) AS summary_digest
+FROM ({TOTALS_OF_STEPS}) LEFT JOIN ({STATISTICS_OF_STEPS}) USING ({TRACK}) SEMI JOIN survivors USING ({TRACK})"""
+
 
 def _count(rows: str, condition: str = "true") -> str:
     return f"(SELECT count(*) FROM {rows} r WHERE r.archive_id = a.archive_id AND {condition})"

@@ -17,6 +17,7 @@ from cairnway.schemas import FIX_TYPES
 from cairnway.sources.filesystem import Folder
 from cairnway.sources.folders import RecordingFolder, unpack_catalog, unpack_files
 from cairnway.sources.inputs import read_table
+from cairnway.sources.recordings import decode_files
 from cairnway.sources.replay import in_any_order, in_time_order
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming import fixes, lateness, recordings, tracks
@@ -83,10 +84,16 @@ def stream_ingest_recordings(spark: SparkSession, data_dir: str, output: str | N
     for delivery in in_any_order(files, REPLAY_BATCHES, "file_id"):
         unpack_files(delivery, folder.root)
         recordings.load_recordings(folder, warehouse).awaitTermination()
+    if not warehouse.table("streamed_points").exists:
+        recordings.append_recordings(warehouse, decode_files(files.where("false")))
     warehouse.store("bad_recordings", recordings.quarantined_recordings(folder, warehouse))
     track = ("file_id", F.expr("coalesce(track_fid, 0) AS track_no"), "archive_id", "source")
     totals = named(
-        points="count(*)", timed_points="count(time)", points_with_ele="count(ele)", start_time="min(time)", end_time="max(time)"
+        points="count(*)",
+        timed_points="count(time)",
+        points_with_ele="count(ele)",
+        start_time="min(time)",
+        end_time="max(time)",
     )
     return warehouse.read("streamed_points").groupBy(*track).agg(*totals)
 

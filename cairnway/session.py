@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 TASK_ROWS = "spark.cairnway.taskRows"
-DEFAULT_TASK_ROWS = 500_000
+DEFAULT_TASK_ROWS = 1_000_000
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +21,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streaming jobs accept fixes of any age, so their state belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

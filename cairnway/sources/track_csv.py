@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cairnway.functions import named
 from cairnway.functions.times import parse_time, utc_text
+from cairnway.operators.sequences import Sequences, running_count
 from cairnway.schemas import ARCHIVE
+from cairnway.session import checkpoint
+from cairnway.sources.filesystem import Folder
 
 CSV_TYPES = {
     "track": "string",
@@ -42,6 +45,16 @@ def read_track_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.csv(folder, schema, header=True, escape='"', mode="FAILFAST").select(*ARCHIVE, *CSV_TYPES)
 
 
+def read_csv_lines(spark: SparkSession, root: str, archive_id: int) -> DataFrame:
+    """The raw lines of one archive's CSV files in a folder tree, in the layout of `schemas.CSV_LINES`."""
+    files = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    relative_path = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(Folder(spark, root).uri) + 2})"
+    place = named(file_name=relative_path, part="_metadata.file_block_start", row="monotonically_increasing_id()")
+    lines = checkpoint(files.select(F.expr(f"{archive_id}L AS archive_id"), *place, "value"))
+    numbered = Sequences.of(lines, ARCHIVE, ("file_name", "part", "row")).scan(line_id=running_count())
+    return numbered.rows.selectExpr("line_id", *ARCHIVE, "file_name", "value AS line_text")
+
+
 def _number(field: str) -> str:
     """SQL for a field's value if it is a finite number. A plain cast would also take 'NaN' or '1d'."""
     return f"if({field} RLIKE r'{_NUMBER}' AND abs(try_cast({field} AS double)) < double('inf'), double({field}), NULL)"

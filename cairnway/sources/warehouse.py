@@ -32,10 +32,10 @@ COMPACT_AFTER = 16
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of an output: a full copy, appended rows, or the new rows of some keys."""
+    """One version of an output: all of it, appended rows, the new rows of some keys, or a tidied copy."""
 
     version: int
-    kind: Literal["full", "append", "merge"]
+    kind: Literal["full", "append", "merge", "compaction"]
     folder: str
     batch: int
     schema: dict | None = None
@@ -75,7 +75,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None, batch: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._write(rows.write.parquet, "full", batch, schema=rows.schema.jsonValue(), label=label)
+        self._store(rows, "full", batch, label=label)
         return self.read()
 
     def export(self, write: Callable[[str], Result], label: str | None = None) -> Result:
@@ -84,7 +84,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         if not self.has_batch(batch):
-            self._write(rows.write.parquet, "append" if self.exists else "full", batch, schema=rows.schema.jsonValue())
+            self._store(rows, "append" if self.exists else "full", batch)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, batch: int | None = None
@@ -101,10 +101,13 @@ class Table:
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             changes = changes.unionByName(deleted.selectExpr(*key, "true AS _deleted"), allowMissingColumns=True)
+        self._store(changes, "merge", batch, key=list(key))
         if len(self._chain()) > COMPACT_AFTER:
-            self.replace(rows.unionByName(self.read().join(changes, list(key), "left_anti")), batch=batch)
-        else:
-            self._write(changes.write.parquet, "merge", batch, schema=changes.schema.jsonValue(), key=list(key))
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the table as it stands into one folder, so that reading has nothing to resolve."""
+        self._store(self.read(), "compaction", None)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was at a version."""
@@ -122,9 +125,11 @@ class Table:
 
     def changed_keys(self, since: int) -> DataFrame | None:
         """The keys merged after version `since`; None unless merges are all that happened since."""
-        full, *later = self._chain()
-        keys = [self._load(commit).select(commit.key) for commit in later if commit.version > since and commit.key]
-        return reduce(DataFrame.union, keys) if keys and full.version <= since else None
+        later = (self._commit(version) for version in self._versions() if version > since)
+        changes = [commit for commit in later if commit.kind != "compaction"]
+        if {commit.kind for commit in changes} != {"merge"}:
+            return None
+        return reduce(DataFrame.union, (self._load(commit).select(commit.key) for commit in changes))
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use: older versions and unfinished writes."""
@@ -143,10 +148,13 @@ class Table:
         for version in reversed(self._versions()):
             if as_of is None or version <= as_of:
                 chain.append(self._commit(version))
-                if chain[-1].kind == "full":
+                if chain[-1].kind in ("full", "compaction"):
                     return chain[::-1]
         raise FileNotFoundError(f"Nothing has been committed to {self._uri}")
 
+    def _store(self, rows: DataFrame, kind: str, batch: int | None, **details) -> None:
+        self._write(rows.write.parquet, kind, batch, schema=rows.schema.jsonValue(), **details)
+
     def _write(self, write: Callable[[str], Result], kind: str, batch: int | None, **details) -> Result:
         head = self.head
         version = head.version + 1 if head else 0
@@ -209,6 +217,15 @@ class Warehouse:
         head = self.table(name).head if self.label else None
         return head is not None and head.label == self.label
 
+    def register(self, name: str, catalog_name: str) -> None:
+        """Point an external table of the session's catalog at the newest full copy of `name`."""
+        location = self.table(name).location
+        if self.spark.catalog.tableExists(catalog_name):
+            quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION '{quoted}'")
+        else:
+            self.spark.catalog.createTable(catalog_name, path=location, source="parquet")
+
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:
     """Expose `rows` to SQL in this session, and return them."""

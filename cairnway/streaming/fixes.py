@@ -11,7 +11,7 @@ from cairnway.functions.numbers import grid_cell
 from cairnway.functions.times import seconds_between
 from cairnway.operators.grid import GRID_CELLS_PER_DEGREE, NEEDS_HEIGHT, with_ground
 from cairnway.operators.points import mask_elevation, union_sources
-from cairnway.operators.skew import first_per_key, lookup
+from cairnway.operators.skew import first_per_key, join_summary, lookup
 from cairnway.schemas import ARCHIVE, CELL, PLAUSIBLE_HEIGHT, POSITIONED, TIMED
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.runner import start_query
@@ -39,10 +39,11 @@ def repair_heights(
     """
 
     def commit(fresh: DataFrame, batch: int) -> None:
-        fixes, size = mask_elevation(fresh), fresh.count()
-        wanting = with_ground(fixes.where(NEEDS_HEIGHT), terrain, size).withColumns(grid_cell(GRID_CELLS_PER_DEGREE))
-        cells = grid.join(wanting, list(CELL), "left_semi").select(*CELL, "ele_mean")
-        offered = union_sources(fixes.where(f"NOT ({NEEDS_HEIGHT})"), lookup(wanting, cells, CELL, "left", ("arrival_id",), size))
+        fixes = mask_elevation(fresh)
+        wanting = with_ground(fixes.where(NEEDS_HEIGHT), terrain).withColumns(grid_cell(GRID_CELLS_PER_DEGREE))
+        cells = join_summary(grid, wanting.select(*CELL).distinct(), CELL, "left_semi", spread_by=CELL)
+        offered = lookup(wanting, cells.select(*CELL, "ele_mean"), CELL, "left", ("arrival_id",), fresh.count())
+        offered = union_sources(fixes.where(f"NOT ({NEEDS_HEIGHT})"), offered)
         method = """CASE WHEN ele IS NOT NULL THEN 'kept' WHEN ele_mean IS NOT NULL THEN 'grid'
                          WHEN ground IS NOT NULL THEN 'terrain' ELSE 'none' END"""
         repaired = offered.withColumns({"method": F.expr(method), "ele": F.coalesce("ele", "ele_mean", "ground")})

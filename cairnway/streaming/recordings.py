@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +16,15 @@ from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.runner import start_query
 
 
-def load_recordings(folder: RecordingFolder, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append the points of each new file to `streamed_points`, and bad files to `streamed_quarantine`."""
+def append_recordings(warehouse: Warehouse, decoded: DataFrame, batch: int | None = None) -> None:
+    """Append the points of decoded files to `streamed_points`, and bad files to `streamed_quarantine`."""
+    warehouse.table("streamed_quarantine").append(bad_files(decoded).select(*QUARANTINE_COLUMNS), batch)
+    warehouse.table("streamed_points").append(with_geometry(recorded_points(decoded)).select(*LOADED_COLUMNS), batch)
 
-    def commit(decoded: DataFrame, batch: int) -> None:
-        warehouse.table("streamed_quarantine").append(bad_files(decoded).select(*QUARANTINE_COLUMNS), batch)
-        warehouse.table("streamed_points").append(with_geometry(recorded_points(decoded)).select(*LOADED_COLUMNS), batch)
 
+def load_recordings(folder: RecordingFolder, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Load each file that appears anywhere in the folder tree exactly once."""
+    commit = partial(append_recordings, warehouse)
     return start_query(decode_files(folder.stream()), warehouse, "recordings", commit, every=every)
 
 

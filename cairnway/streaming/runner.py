@@ -12,9 +12,10 @@ from cairnway.session import checkpoint
 from cairnway.sources.warehouse import Warehouse
 
 
-def read_arrivals(spark: SparkSession, inbox: str, max_files_per_batch: int = 10_000) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The feed: Parquet files of arrivals that appear in the folder `inbox`."""
-    return spark.readStream.schema(ARRIVALS).option("maxFilesPerTrigger", max_files_per_batch).parquet(inbox)
+    options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    return spark.readStream.schema(ARRIVALS).options(**options).parquet(inbox)
 
 
 def start_query(
@@ -44,4 +45,4 @@ def backfill(deliveries: Iterable[DataFrame], inbox: str, job: Callable[[DataFra
     """Put stored arrivals into the feed one delivery at a time, letting `job` catch up after each."""
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
-        job(read_arrivals(delivery.sparkSession, inbox, max_files_per_batch=2**31 - 1)).awaitTermination()
+        job(read_arrivals(delivery.sparkSession, inbox)).awaitTermination()

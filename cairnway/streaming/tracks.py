@@ -12,7 +12,7 @@ from cairnway.operators.movement import MAX_SPEED_KMH, with_steps
 from cairnway.operators.points import drop_incomplete, with_track_uid
 from cairnway.operators.segments import MAX_GAP_S
 from cairnway.operators.sequences import Sequences, max_before, running_count
-from cairnway.operators.skew import first_per_key, lookup
+from cairnway.operators.skew import first_per_key, join_summary
 from cairnway.schemas import TIMED, TRACK
 from cairnway.session import checkpoint
 from cairnway.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def maintain_sessions(
         replaced = None
         if table.exists:
             touched = new.select(*TRACK).distinct()
-            replaced = checkpoint(lookup(table.read(), touched, TRACK, "left_semi", spread_by=("start_time",)))
+            replaced = checkpoint(join_summary(table.read(), touched, TRACK, "left_semi", spread_by=("start_time",)))
             sessions = sessions.unionByName(replaced)
         table.merge(merge_sessions(sessions, max_gap_s), (*TRACK, "start_time"), replaced, batch)
 
@@ -76,9 +76,8 @@ def raise_speed_alerts(
         if alerts.has_batch(batch):
             return
         steps = with_steps(Sequences.of(_stretches_around(kept.read(), changed), TRACK, ("time",)))
-        revised = checkpoint(
-            steps.rows.where("previous_time IS NOT NULL").select("arrival_id", *_INSTANT, "time_delta", "distance_m", "speed_kmh")
-        )
+        measured = steps.rows.where("previous_time IS NOT NULL")
+        revised = checkpoint(measured.select("arrival_id", *_INSTANT, "time_delta", "distance_m", "speed_kmh"))
         withdrawn = alerts.read().join(revised, list(_INSTANT), "left_semi") if alerts.exists else None
         alerts.merge(revised.where(f"speed_kmh > {max_kmh}"), _INSTANT, withdrawn, batch)
 
@@ -89,6 +88,6 @@ def _stretches_around(fixes: DataFrame, changed: DataFrame) -> DataFrame:
     """Of each track, the fixes from its first to its last changed one, and one more on either side."""
     bounds = changed.groupBy(*TRACK).agg(*named(first="min(time)", last="max(time)"))
     beyond = "unix_micros(time) - unix_micros(least(greatest(time, first), last))"
-    placed = lookup(fixes, bounds, TRACK, "inner", spread_by=("time",)).withColumn("beyond", F.expr(beyond))
+    placed = join_summary(fixes, bounds, TRACK, "inner", spread_by=("time",)).withColumn("beyond", F.expr(beyond))
     slots = placed.selectExpr("*", "sign(beyond) AS side", "if(beyond = 0, time, NULL) AS slot")
     return checkpoint(first_per_key(slots, (*TRACK, "side", "slot"), ("abs(beyond)",)).select(fixes.columns))
