@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 # Byte order mark and geometry type.
-_POINT_HEADER = struct.pack("<BI", 1, 1)
-_LINE_HEADER = struct.pack("<BI", 1, 2)
+POINT_HEADER = struct.pack("<BI", 1, 1)
+LINE_HEADER = struct.pack("<BI", 1, 2)
 VERTEX_BYTES = 16
 
 
@@ -38,11 +38,11 @@ def pack_vertices(vertices: pa.Array) -> pa.Array:
 
 def point_wkb(lon: str = "lon", lat: str = "lat") -> Column:
     """Point(lon, lat); null without both."""
-    return F.concat(F.lit(_POINT_HEADER), _pack_vertex(lon, lat))
+    return F.concat(F.lit(POINT_HEADER), _pack_vertex(lon, lat))
 
 
 def line_wkb(packed: str) -> Column:
     """The LineString of vertices packed by `pack_vertices`; null below two vertices."""
     count = f"(length({packed}) DIV {VERTEX_BYTES})"
     count_bytes = ", ".join(f"unhex(hex(shiftright({count}, {bit}) & 255))" for bit in (0, 8, 16, 24))
-    return F.expr(f"if({count} >= 2, concat(X'{_LINE_HEADER.hex()}', {count_bytes}, {packed}), NULL)")
+    return F.expr(f"if({count} >= 2, concat(X'{LINE_HEADER.hex()}', {count_bytes}, {packed}), NULL)")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions import named
-from cairnway.functions.geometry import point_wkb
+from cairnway.functions.geometry import POINT_HEADER, VERTEX_BYTES, pack_vertices
 from cairnway.functions.identity import track_uid, track_uuid5
 from cairnway.functions.numbers import grid_cell
 from cairnway.operators.copies import SHAPE_CELLS_PER_DEGREE
@@ -45,23 +45,9 @@ def track_digests(points: DataFrame) -> DataFrame:
     hot track then stream through one hash, one at a time.
     """
     tracks = by_track(points)
-    # The numbers are shuffled rather than their texts, which are several times as long.
-    gathered = tracks.transform(lambda rows: rows.repartition(*tracks.block_keys))
-    entries = gathered.with_columns(**grid_cell(SHAPE_CELLS_PER_DEGREE)).with_columns(
-        content_digest="CAST(unix_micros(time) AS string)",
-        geometry_digest="lat_cell || '::' || lon_cell",
-        exact_geometry_digest=F.hex(point_wkb()),
-    )
-    in_order = f"sort_array(collect_list(struct({', '.join([*tracks.order, *_SEPARATORS])})))"
-    texts = {name: f"nullif(array_join(entries.{name}, '{mark}'), '')" for name, mark in _SEPARATORS.items()}
-
-    def block_texts(groups: Sequences) -> DataFrame:
-        blocks = groups.frame.groupBy(*groups.block_keys).agg(*named(**PIECE_AGGREGATES, entries=in_order))
-        return blocks.select(*groups.block_keys, *PIECE_AGGREGATES, *named(**texts))
-
-    digests = block_texts(entries.ordinary_groups).withColumns({name: F.md5(name) for name in _SEPARATORS})
+    digests = _block_texts(tracks.ordinary_groups).withColumns({name: F.md5(name) for name in _SEPARATORS})
     if tracks.is_cut:
-        blocks = block_texts(entries.hot_groups).repartition(*TRACK).sortWithinPartitions(*TRACK, BLOCK)
+        blocks = _block_texts(tracks.hot_groups).repartition(*TRACK).sortWithinPartitions(*TRACK, BLOCK)
         blocks = blocks.select(*TRACK, *_SEPARATORS)
         spans = tracks.hot_groups.frame.groupBy(*TRACK).agg(*named(**PIECE_AGGREGATES))
         hashed = blocks.mapInArrow(_hash_blocks, blocks.schema).join(spans, list(TRACK))
@@ -71,6 +57,26 @@ def track_digests(points: DataFrame) -> DataFrame:
     )
 
 
+def _block_texts(tracks: Sequences) -> DataFrame:
+    """One row per block with its span and its part of the text behind each digest."""
+    fixes = "sort_array(collect_list(struct(unix_micros(time) AS micros, point_id, lon, lat, lat_cell, lon_cell)))"
+    as_cells = "transform(vertices, vertex -> vertex.lat_cell || '::' || vertex.lon_cell)"
+    as_points = f"regexp_replace(hex(packed), '.{{{2 * VERTEX_BYTES}}}', ',{POINT_HEADER.hex()}$0')"
+    texts = named(
+        content_digest="array_join(CAST(fixes.micros AS array<string>), ';')",
+        geometry_digest=f"if(size(vertices) > 0, array_join({as_cells}, ';'), NULL)",
+        exact_geometry_digest=f"if(size(vertices) > 0, substr({as_points}, 2), NULL)",
+    )
+    return (
+        tracks.frame.withColumns(grid_cell(SHAPE_CELLS_PER_DEGREE))
+        .groupBy(*tracks.block_keys)
+        .agg(*named(**PIECE_AGGREGATES, fixes=fixes))
+        .withColumn("vertices", F.expr("filter(fixes, fix -> fix.lat + fix.lon IS NOT NULL)"))
+        .withColumn("packed", pack_vertices("vertices"))
+        .select(*tracks.block_keys, *PIECE_AGGREGATES, *texts)
+    )
+
+
 def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce the consecutive blocks of each track to one row, with digests in place of the texts."""
     rows = (row for batch in batches for row in batch.to_pylist())

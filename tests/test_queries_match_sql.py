@@ -99,7 +99,26 @@ STATED = {
     learning.fit_speed_by_slope: learning_sql.SPEED_BY_SLOPE,
 }
 
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+# The queries with parsing or hot-key handling of their own. The others are built from the same parts.
+ALWAYS_ON_ODD_ROWS = {
+    files.stage_csv_points,
+    files.csv_to_daily_gpx,
+    files.write_sorted_points,
+    tracks.build_tracks,
+    tracks.clean_points,
+    tracks.track_digests,
+    tracks.subtrack_pairs,
+    tracks.group_overlapping_copies,
+    tracks.similar_routes_approx,
+    movement.split_until_stable,
+    movement.remove_speed_spikes,
+    movement.simplify_track_lines,
+    movement.timeline_fine,
+    heights.repair_elevation_timeline,
+    heights.fill_elevation_by_distance,
+    heights.fix_negative_per_segment,
+    heights.impute_elevation_radius,
+}
 
 
 @pytest.fixture(scope="module")
@@ -107,12 +126,14 @@ def awkward_dir(spark, tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@each_query
+@pytest.mark.parametrize("query", STATED)
 def test_on_the_sample_data(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), run_sql(STATED[query], data_dir))
 
 
-@each_query
+@pytest.mark.parametrize(
+    "query", [pytest.param(query, marks=() if query in ALWAYS_ON_ODD_ROWS else pytest.mark.exhaustive) for query in STATED]
+)
 def test_on_odd_rows_with_hot_keys_split(spark, awkward_dir, limit_task_rows, query):
     limit_task_rows(60)
     assert_same_rows(query(spark, awkward_dir), run_sql(STATED[query], awkward_dir))
