@@ -48,7 +48,7 @@ def predict(model: RandomForestClassificationModel, tracks: DataFrame) -> DataFr
 def predict_activities(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Learn and save `activity_model`, predict every track, and log the accuracy on held-out archives."""
     role = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {HELD_OUT} THEN 'test' ELSE 'train' END"
-    tracks = track_features(points).withColumn("role", F.expr(role))
+    tracks = track_features(points, *FEATURES, "label").withColumn("role", F.expr(role))
     training = tracks.where("role = 'train'")
     if training.isEmpty():
         log.warning("There are no labelled tracks to learn from; every prediction is a guess")

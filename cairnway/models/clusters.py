@@ -7,13 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cairnway.functions import named
 from cairnway.models.features import track_features
-from cairnway.schemas import TRACK
 from cairnway.sources.warehouse import Warehouse
 
 FEATURES = ("median_kmh", "distance_m", "duration_s")
 
-_MODEL = "means array<double>, deviations array<double>, centres array<array<double>>"
 # A feature that varies less than this is constant but for rounding.
 _CONSTANT_BELOW = 1e-12
 
@@ -30,21 +29,26 @@ def fit(tracks: DataFrame, clusters: int = 4) -> DataFrame:
     scaling = (F.array(*(moment(F.log1p(name)) for name in FEATURES)) for moment in (F.avg, F.stddev_pop))
     means, deviations = tracks.agg(*scaling).first()
     vectors = tracks.select(array_to_vector(F.array(*_standardised(means, deviations))).alias("features"))
-    centres = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=0).fit(vectors).clusterCenters()
-    return tracks.sparkSession.createDataFrame([(means, deviations, sorted(centre.tolist() for centre in centres))], _MODEL)
+    kmeans = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=0).fit(vectors)
+    centres = sorted(centre.tolist() for centre in kmeans.clusterCenters())
+    model = named(means=F.lit(means), deviations=F.lit(deviations), centres=F.lit(centres))
+    return tracks.sparkSession.range(1, numPartitions=1).select(*model)
 
 
 def assign(model: Row, tracks: DataFrame) -> DataFrame:
     """Add `cluster_id`, that of the nearest centre. Clusters are numbered from slowest to fastest."""
     features = _standardised(model.means, model.deviations)
-    distances = (sum((feature - at) ** 2 for feature, at in zip(features, centre, strict=True)) for centre in model.centres)
-    ranked = F.array(*(F.struct(distance.alias("distance"), F.lit(i).alias("id")) for i, distance in enumerate(distances)))
-    return tracks.withColumn("cluster_id", F.array_min(ranked)["id"])
+
+    def distance_to(centre: list[float]) -> Column:
+        return sum((feature - place) ** 2 for feature, place in zip(features, centre, strict=True))
+
+    choices = (F.struct(*named(distance=distance_to(centre), id=F.lit(i))) for i, centre in enumerate(model.centres))
+    return tracks.withColumn("cluster_id", F.array_min(F.array(*choices))["id"])
 
 
 def cluster_tracks(points: DataFrame, warehouse: Warehouse, clusters: int = 4) -> DataFrame:
     """Learn and save `cluster_model`, and give each track its features and its cluster."""
-    tracks = track_features(points).select(*TRACK, *FEATURES)
+    tracks = track_features(points, *FEATURES)
     if tracks.isEmpty():
         return tracks.withColumn("cluster_id", F.lit(0))
     return assign(warehouse.store("cluster_model", fit(tracks, clusters)).first(), tracks)

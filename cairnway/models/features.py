@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cairnway.functions.times import seconds_between
 from cairnway.operators.movement import track_steps
 from cairnway.operators.points import activity
 from cairnway.operators.quantiles import summarise
@@ -14,22 +15,24 @@ from cairnway.session import checkpoint, task_rows
 MIN_POINTS = 10
 
 
-def track_features(points: DataFrame) -> DataFrame:
-    """One row per track with enough fixes: its speeds, gaps and totals, and its recorded activity as `label`.
+def track_features(points: DataFrame, *wanted: str) -> DataFrame:
+    """One row per track with enough fixes, with the `wanted` ones of its speeds, gaps, totals and `label`.
 
     Learning samples by partition and row order. Both are fixed here, so that reruns learn the same.
     """
-    features = checkpoint(
-        summarise(
-            track_steps(points),
-            {"speed_kmh": {"slow_kmh": 0.25, "median_kmh": 0.5, "brisk_kmh": 0.75, "fast_kmh": 0.9}, "time_delta": {"median_gap_s": 0.5}},
-            points="count(*)",
-            max_kmh="max(speed_kmh)",
-            max_gap_s="max(time_delta)",
-            distance_m="sum(distance_m)",
-            duration_s="(unix_micros(max(time)) - unix_micros(min(time))) / 1e6",
-            label=activity("min_by(track_type, point_id)"),
-        ).where(f"points >= {MIN_POINTS}")
+    tracks = summarise(
+        track_steps(points),
+        {
+            "speed_kmh": {"slow_kmh": 0.25, "median_kmh": 0.5, "brisk_kmh": 0.75, "fast_kmh": 0.9},
+            "time_delta": {"median_gap_s": 0.5},
+        },
+        points="count(*)",
+        max_kmh="max(speed_kmh)",
+        max_gap_s="max(time_delta)",
+        distance_m="sum(distance_m)",
+        duration_s=seconds_between("min(time)", "max(time)"),
+        label=activity("min_by(track_type, point_id)"),
     )
+    features = checkpoint(tracks.where(f"points >= {MIN_POINTS}").select(*TRACK, *wanted))
     partitions = 1 + features.count() // task_rows(points.sparkSession)
     return checkpoint(features.repartition(partitions, *TRACK).sortWithinPartitions(*TRACK))

@@ -17,6 +17,7 @@ from cairnway.operators.grid import TERRAIN_CELLS_PER_DEGREE
 from cairnway.operators.points import identified
 from cairnway.operators.skew import lookup
 from cairnway.schemas import CELL, PLAUSIBLE_HEIGHT, POSITIONED, TRACK
+from cairnway.session import checkpoint
 from cairnway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,8 @@ _PYRAMID_CELL = ("level", *CELL)
 def _smallest_cell(lat: str, lon: str) -> dict[str, Column]:
     """The level-0 cell of a position given in terrain cells, shifted so that no index is negative."""
     shift = 360 * TERRAIN_CELLS_PER_DEGREE + 0.5
-    return {name: F.expr(f"floor(({axis} + {shift}D) * {2**TERRAIN_LEVEL})") for name, axis in zip(CELL, (lat, lon), strict=True)}
+    axes = {"lat_cell": lat, "lon_cell": lon}
+    return {name: F.expr(f"floor(({axis} + {shift}D) * {2**TERRAIN_LEVEL})") for name, axis in axes.items()}
 
 
 def _in_smallest_cells(points: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def predict(model: DataFrame, points: DataFrame) -> DataFrame:
         .groupBy("place.lat_cell", "place.lon_cell")
         .agg(F.expr(f"sum(height * {trust}) / sum({trust}) AS height"))
     )
-    return lookup(placed, heights, CELL, source_rows=size).selectExpr(*points.columns, "coalesce(height, 0) AS predicted_ele")
+    predicted = lookup(placed, heights, CELL, source_rows=size)
+    return predicted.selectExpr(*points.columns, "coalesce(height, 0) AS predicted_ele")
 
 
 def learn_ground_heights(points: DataFrame, terrain: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -84,10 +87,12 @@ def learn_ground_heights(points: DataFrame, terrain: DataFrame, warehouse: Wareh
     held-out tracks (role 'test'), on which the error is logged.
     """
     role = f"CASE WHEN ({PLAUSIBLE_HEIGHT}) IS NOT TRUE THEN 'fill' WHEN {HELD_OUT} THEN 'test' ELSE 'train' END"
-    fixes = identified(points.where(POSITIONED)).withColumn("role", F.expr(role))
+    fixes = identified(points.where(POSITIONED)).select("point_id", *TRACK, "lat", "lon", "ele")
+    fixes = checkpoint(fixes.withColumn("role", F.expr(role)))
     model = warehouse.store("ground_model", fit(fixes.where("role = 'train'"), terrain))
     wanted = fixes.where("role != 'train'").select("point_id", "role", "ele", "lat", "lon")
     predictions = warehouse.store("ground_predictions", predict(model, wanted).drop("lat", "lon"))
-    errors = predictions.where("role = 'test'").selectExpr("count(*)", "percentile_approx(abs(predicted_ele - ele), 0.5)")
+    held_out = predictions.where("role = 'test'")
+    errors = held_out.selectExpr("count(*)", "percentile_approx(abs(predicted_ele - ele), 0.5)")
     log.info("Median absolute error on %d held-out points: %s m", *errors.first())
     return predictions

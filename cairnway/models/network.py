@@ -143,8 +143,8 @@ def _nearby(cells: DataFrame, metres: float) -> DataFrame:
         ends = (f"floor((origin_{axis} {sign} {metres}D) / {width}D)" for sign in "-+")
         origins = origins.withColumn(f"{axis}_box", F.expr(f"explode(sequence({', '.join(ends)}))"))
     boxes = {f"{axis}_box": F.expr(f"floor({axis} / {width}D)") for axis in _AXES}
-    pairs = origins.join(cells.withColumns(boxes), list(boxes))
-    return pairs.selectExpr("origin", *cells.columns, f"{_gap('', 'origin_')} AS distance").where(f"distance <= {metres}")
+    pairs = origins.join(cells.withColumns(boxes), list(boxes)).withColumn("distance", F.expr(_gap("", "origin_")))
+    return pairs.where(f"distance <= {metres}").select("origin", *cells.columns, "distance")
 
 
 def _nearest_nodes(nearby: DataFrame) -> DataFrame:
@@ -168,7 +168,8 @@ def _nearest_nodes(nearby: DataFrame) -> DataFrame:
 
 def _edges(moves: DataFrame, nodes: DataFrame, min_passes: int) -> DataFrame:
     """The pairs `a` < `b` of well-used nodes that some track moved between, with their `length`."""
-    edges = moves.selectExpr("least(from_node, node_id) AS a", "greatest(from_node, node_id) AS b").where("a < b").distinct()
+    edges = moves.selectExpr("least(from_node, node_id) AS a", "greatest(from_node, node_id) AS b")
+    edges = edges.where("a < b").distinct()
     for end in "ab":
         edges = edges.join(nodes.selectExpr(f"node_id AS {end}", f"struct(x, y, z, passes) AS at_{end}"), end)
     enough = f"greatest({min_passes}, {SCATTER_SHARE} * at_a.passes, {SCATTER_SHARE} * at_b.passes)"

@@ -44,5 +44,5 @@ def score(model: Row, tracks: DataFrame) -> DataFrame:
 
 def score_tracks(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Learn and save `outlier_model`, and score every track with it."""
-    tracks = track_features(points)
+    tracks = track_features(points, *FEATURES)
     return score(warehouse.store("outlier_model", fit(tracks)).first(), tracks).select(*TRACK, "score", "is_unusual")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cairnway.operators.skew import lookup
 from cairnway.session import checkpoint, task_rows
+from cairnway.sources.filesystem import checkpoint_as_table
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -25,7 +26,8 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
         return checkpoint(edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"))
 
     neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    leaders = checkpoint(neighbourhoods.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS leader")))
+    first_ranked = F.expr(f"min_by(other, xxhash64({seed}, other)) AS leader")
+    leaders = checkpoint_as_table(neighbourhoods.groupBy("node").agg(first_ranked))
     for end, other in (("a", "b"), ("b", "a")):
         relabelled = lookup(edges, leaders.toDF(end, "leader"), (end,), "inner", (other,), size)
         edges = relabelled.selectExpr(f"leader AS {end}", other)
@@ -40,7 +42,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def root(node: int) -> int:
         while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
     for batch in batches:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairnway.session import checkpoint
+from cairnway.sources.filesystem import checkpoint_as_table
 
 # Takes whole groups, one after the other, and the index of each group's first row.
 GroupFunction = Callable[[pa.Table, np.ndarray], pa.Table]
@@ -80,7 +81,7 @@ def divide_until_small(
             return reduce(DataFrame.unionByName, small, rows), reduce(DataFrame.unionByName, settled)
         small.append(rows.join(F.broadcast(large), keys, "left_anti"))
         rows = rows.join(F.broadcast(large), keys, "left_semi")
-        cuts = F.broadcast(checkpoint(choose_cuts(rows)))
+        cuts = F.broadcast(checkpoint_as_table(choose_cuts(rows)))
         settled.append(rows.join(cuts, keys, "left_anti"))
         rows = rows.join(cuts, keys).withColumn(PIECE, F.expr(f"explode({halves})"))
         rows = rows.where(f"{PIECE} IS NOT NULL").drop("cut")

@@ -67,7 +67,7 @@ def _linked_members(atoms: DataFrame, min_share: Fraction, size: int) -> DataFra
     rare = atoms.where("rare").select("atom", "member", "instants")
     leaders = rare.groupBy("atom").agg(F.expr("max_by(member, struct(instants, member)) AS leader"))
     followers = lookup(rare, leaders, ("atom",), "inner", ("member",), size).where("member != leader")
-    groups = connected_components(_links(followers.selectExpr("member AS a", "leader AS b"), atoms, min_share))
+    groups = connected_components(_links(followers.selectExpr("member AS a", "leader AS b"), atoms, min_share, size))
 
     placed = checkpoint(_with_group(followers, groups, ("atom",), size).select("atom", "member", "group"))
     present = placed.selectExpr("atom", "group AS other_group").distinct()
@@ -76,16 +76,16 @@ def _linked_members(atoms: DataFrame, min_share: Fraction, size: int) -> DataFra
         return groups
     others = placed.selectExpr("atom", "group AS other_group", "member AS b")
     pairs = join_many_to_many(apart.selectExpr("atom", "other_group", "member AS a"), others, ("atom", "other_group"))
-    return connected_components(_links(pairs, atoms, min_share).union(groups.toDF("a", "b")))
+    return connected_components(_links(pairs, atoms, min_share, size).union(groups.toDF("a", "b")))
 
 
-def _links(pairs: DataFrame, atoms: DataFrame, min_share: Fraction) -> DataFrame:
+def _links(pairs: DataFrame, atoms: DataFrame, min_share: Fraction, size: int) -> DataFrame:
     """Those of the pairs (`a`, `b`) of members that share enough."""
     of_a = atoms.selectExpr("member AS a", "atom", "weight", "instants AS a_instants")
     of_b = atoms.selectExpr("member AS b", "atom", "instants AS b_instants")
+    sought = join_many_to_many(checkpoint(pairs.select("a", "b").distinct()), of_a, ("a",))
     return (
-        join_many_to_many(checkpoint(pairs.select("a", "b").distinct()), of_a, ("a",))
-        .join(of_b, ["b", "atom"])
+        lookup(sought, of_b, ("b", "atom"), "inner", ("a",), size)
         .groupBy("a", "b", "a_instants", "b_instants")
         .agg(F.sum("weight").alias("common"))
         .where(f"common * {min_share.denominator} >= (a_instants + b_instants - common) * {min_share.numerator}")

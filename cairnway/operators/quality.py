@@ -12,9 +12,16 @@ from pyspark.sql.types import NumericType, TimestampType
 from cairnway.functions import named
 from cairnway.operators.points import union_sources
 from cairnway.operators.quantiles import quantiles_of_counts
+from cairnway.operators.skew import in_few_tasks
 from cairnway.schemas import ARCHIVE, MAX_HEIGHT_M, MIN_HEIGHT_M, TIMED
 from cairnway.session import checkpoint
 
+_MOMENTS = {
+    "min_value": "min({number})",
+    "max_value": "max({number})",
+    "mean_value": "avg({number})",
+    "std_value": "stddev_samp({number})",
+}
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -103,25 +110,19 @@ def _as_number(rows: DataFrame, column: str) -> str | None:
 
 def _per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per column from one scan. `aggregates` are templates over `{column}` and `{number}`."""
+    templates = {"row_count": "count(*)", "null_count": "count(*) - count({column})", **aggregates}
 
     def row(name: str) -> str:
         values = {"column": f"`{name}`", "number": _as_number(rows, name) or "double(NULL)"}
-        fields = "".join(f", {template.format(**values)} AS {field}" for field, template in aggregates.items())
-        return f"struct('{name}' AS column_name, count(*) AS row_count, count(*) - count(`{name}`) AS null_count{fields})"
+        fields = ", ".join(f"{template.format(**values)} AS {field}" for field, template in templates.items())
+        return f"struct('{name}' AS column_name, {fields})"
 
     return rows.selectExpr(f"array({', '.join(map(row, columns))}) AS profile").selectExpr("inline(profile)")
 
 
 def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact nulls, distinct values, range, mean, sample deviation and quartiles of each column."""
-    moments = _per_column(
-        rows,
-        columns,
-        min_value="min({number})",
-        max_value="max({number})",
-        mean_value="avg({number})",
-        std_value="stddev_samp({number})",
-    )
+    moments = _per_column(rows, columns, **_MOMENTS)
     numbers = {name: _as_number(rows, name) for name in columns}
     entries = ", ".join(
         f"'{name}', string(NULL), {number}" if number else f"'{name}', string(`{name}`), double(NULL)"
@@ -136,14 +137,15 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     distinct = counts.groupBy("column_name").agg(F.count("*").alias("distinct_count"))
     quartiles = quantiles_of_counts(counts.where("value IS NOT NULL").drop("text"), ("column_name",), _QUARTILES)
     joined = moments.join(distinct, "column_name", "left").join(quartiles, "column_name", "left")
-    return joined.fillna(0, "distinct_count").select(*moments.columns[:3], "distinct_count", *moments.columns[3:], *_QUARTILES)
+    counted = ("column_name", "row_count", "null_count", "distinct_count")
+    return joined.fillna(0, "distinct_count").select(*counted, *_MOMENTS, *_QUARTILES)
 
 
 def approximate_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact nulls, and estimated distinct values (within about 1 %) and quartiles, in one scan."""
     shares = ", ".join(f"{share}D" for share in _QUARTILES.values())
     return _per_column(
-        rows,
+        in_few_tasks(rows),
         columns,
         distinct_estimate="hll_sketch_estimate(hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), 14))",
         **{name: f"percentile_approx({{number}}, array({shares}), 1000)[{i}]" for i, name in enumerate(_QUARTILES)},

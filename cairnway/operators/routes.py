@@ -40,7 +40,7 @@ def similar_routes(
 
     routes = tracks.where("id = route").select(*TRACK, "route", "cells")
     route_cells = lookup(visits, routes, TRACK, "inner", ("id",), size).select("route", "cells", *CELL)
-    matches = _measured(_candidates(route_cells, min_similarity, bands, hashes_per_band), route_cells)
+    matches = _measured(_candidates(route_cells, min_similarity, bands, hashes_per_band), route_cells, size)
     same_route = routes.selectExpr("route AS a", "route AS b", "1D AS similarity")
     return _track_pairs(checkpoint(matches.where(f"similarity >= {min_similarity}D").union(same_route)), tracks)
 
@@ -59,14 +59,14 @@ def _candidates(route_cells: DataFrame, min_similarity: float, bands: int, hashe
     return checkpoint(join_many_to_many(*sides, ("bucket",)).where(compatible).drop("bucket").distinct())
 
 
-def _measured(candidates: DataFrame, route_cells: DataFrame) -> DataFrame:
+def _measured(candidates: DataFrame, route_cells: DataFrame, size: int) -> DataFrame:
     """The exact similarity of each candidate. Cells are compared 64 at a time, as bitmaps of 8 by 8 tiles."""
     tile = F.expr("shiftleft(shiftright(lat_cell, 3), 32) + shiftright(lon_cell, 3) AS tile")
     bits = F.expr("bit_or(shiftleft(1L, int(8 * (lat_cell & 7) + (lon_cell & 7)))) AS bits")
     tiles = checkpoint(route_cells.groupBy("route", tile).agg(bits))
+    sought = join_many_to_many(candidates, tiles.toDF("a", "tile", "a_bits"), ("a",))
     return (
-        join_many_to_many(candidates, tiles.toDF("a", "tile", "a_bits"), ("a",))
-        .join(tiles.toDF("b", "tile", "b_bits"), ["b", "tile"])
+        lookup(sought, tiles.toDF("b", "tile", "b_bits"), ("b", "tile"), "inner", ("a",), size)
         .groupBy("a", "b", "a_cells", "b_cells")
         .agg(F.expr("sum(bit_count(a_bits & b_bits)) AS common"))
         .selectExpr("a", "b", "common / (a_cells + b_cells - common) AS similarity")

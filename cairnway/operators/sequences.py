@@ -222,9 +222,11 @@ class Sequences:
             .repartition(1)
             .selectExpr("*", f"shiftleft(monotonically_increasing_id(), {MAX_BLOCKS.bit_length()}) + 1 AS _first_block")
         )
-        leading_key = F.col(self.keys[0])
         most_cuts, leading_values = cuts.selectExpr("max(size(_cuts))", f"collect_set(_group.{self.keys[0]})").first()
-        return HotGroups(cuts, most_cuts, leading_key.isin(leading_values) | leading_key.isNull()) if most_cuts else None
+        if most_cuts is None:
+            return None
+        leading_key = F.col(self.keys[0])
+        return HotGroups(cuts, most_cuts, leading_key.isin(leading_values) | leading_key.isNull())
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_group", F.expr(self._group)).join(F.broadcast(self.hot.cuts), "_group", "left")

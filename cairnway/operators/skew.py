@@ -21,6 +21,8 @@ MAX_BLOCKS = 2**18
 _BLOCKS_PER_TASK = 8
 _SAMPLES_PER_BLOCK = 16
 
+_SKETCHING_TASKS = 8192
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -125,6 +127,11 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Prepare rows for a sketch of the whole table. One task merges a sketch from each of the others."""
+    return rows.coalesce(max(_SKETCHING_TASKS, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in `order`. It is an aggregate, so hot keys shrink before the shuffle."""
     return _pick_per_key(rows, keys, order, "min_by")

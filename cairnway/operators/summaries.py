@@ -15,6 +15,7 @@ from cairnway.operators.points import activity
 from cairnway.operators.quantiles import summarise
 from cairnway.operators.segments import OUTSIZED_GAP_FACTOR
 from cairnway.operators.sequences import Sequences, before
+from cairnway.operators.skew import in_few_tasks
 from cairnway.schemas import ARCHIVE, PLAUSIBLE_HEIGHT, TIMED, TRACK
 
 TOTAL_COLUMNS = ("points", "start_time", "end_time", "duration_m", "distance_m", "speed_kmh")
@@ -92,8 +93,8 @@ def step_quantiles(points: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     estimates = f"percentile_approx(value, array(0.5D, 0.95D, 0.99D), {round(1 / rank_error)})"
     quantiles = {name: f"{estimates}[{i}]" for i, name in enumerate(("p50", "p95", "p99"))}
     return (
-        track_steps(points)
-        .rows.where("previous_time IS NOT NULL")
+        in_few_tasks(track_steps(points).rows)
+        .where("previous_time IS NOT NULL")
         .selectExpr("source", measures)
         .groupBy("source", "measure_name")
         .agg(*named(steps="count(*)", max_value="max(value)", **quantiles))

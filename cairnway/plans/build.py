@@ -65,7 +65,7 @@ class CheckResults:
 
     @classmethod
     def of(cls, datasets: Mapping[str, DataFrame], checks: Sequence[Check]) -> CheckResults:
-        reports = (run_checks(rows, checks).select(F.lit(name).alias("dataset"), "*") for name, rows in datasets.items())
+        reports = (run_checks(datasets[name], checks).select(F.lit(name).alias("dataset"), "*") for name in datasets)
         return cls(datasets, checks, checkpoint(union_sources(*reports)))
 
     @property

@@ -61,7 +61,8 @@ class Cleaning:
         A break opens a segment after a gap over `max_gap_s`, and after the largest gap of a track if
         that is outsized. The first point of a segment has no `time_delta` and `distance_meters` 0.
         """
-        kept = self.tracks.where("is_kept").selectExpr(*TRACK, "if(is_split_candidate, after_largest_gap, NULL) AS _cut")
+        outsized_gap = "if(is_split_candidate, after_largest_gap, NULL) AS _cut"
+        kept = self.tracks.where("is_kept").selectExpr(*TRACK, outsized_gap)
         is_break = f"(time_delta > {self.max_gap_s} OR time = _cut) IS TRUE"
         segments = self.steps.attach(kept).with_columns(is_break=is_break).scan(segment_id=running_count("is_break"))
         return segments.rows.select(

@@ -27,21 +27,26 @@ QUARANTINE_COLUMNS = ("file_id", "archive_id", "path", "reason")
 _POINT_NO_BITS = 28
 
 
-def ingest(folder: RecordingFolder, warehouse: Warehouse, strict: bool = False, listing: DataFrame | None = None) -> int:
+def ingest(folder: RecordingFolder, warehouse: Warehouse, strict: bool = False) -> int:
     """Write the points of all recordings as the GeoParquet export `points`, and return their number.
 
     Bad files go to the table `quarantine` with their path and the reason. With `strict`, the first
     of them stops the job instead, before anything is written.
     """
-    decoded = checkpoint(decode_files(folder.read(folder.listing() if listing is None else listing)))
+    return _load(folder.read(folder.listing()), warehouse, strict)
+
+
+def _load(files: DataFrame, warehouse: Warehouse, strict: bool) -> int:
+    decoded = checkpoint(decode_files(files))
     bad = bad_files(decoded).select(*QUARANTINE_COLUMNS)
     if strict and (first := bad.orderBy("file_id").first()):
         raise BadRecording(f"Cannot read {first.path} of archive {first.archive_id}: {first.reason}")
     warehouse.store("quarantine", bad)
     point_id = F.expr(f"shiftleft(file_no, {_POINT_NO_BITS}) + point_no AS point_id")
     points = with_geometry(recorded_points(decoded)).select(point_id, *LOADED_COLUMNS)
-    written = warehouse.table("points").export(lambda target: write_geoparquet(points, target, "Point"), warehouse.label)
-    log.info("Wrote %d points to %s", written, warehouse.path("points"))
+    output = warehouse.table("points")
+    written = output.export(lambda folder: write_geoparquet(points, folder, "Point"), warehouse.label)
+    log.info("Wrote %d points to %s", written, output.location)
     return written
 
 
@@ -54,7 +59,7 @@ def files_to_tracks(folder: RecordingFolder, warehouse: Warehouse) -> DataFrame:
     listing = folder.listing()
     warehouse = warehouse.labelled(folder.signature(listing))
     if not warehouse.is_finished("points"):
-        ingest(folder, warehouse, listing=listing)
+        _load(folder.read(listing), warehouse, strict=False)
     return build_tracks(warehouse.read("points"), warehouse)
 
 

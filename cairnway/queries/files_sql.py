@@ -20,9 +20,10 @@ WITH split AS (
 typed AS (
     SELECT *, {_number("trim(fields[3], ' ')")} AS lat, {_number("trim(fields[4], ' ')")} AS lon,
            {_number("trim(fields[5], ' ')")} AS ele,
-           make_timestamptz(epoch_us(TRY_CAST(t.clock AS TIMESTAMP)) - coalesce(
-               TRY_CAST(t.sign || t.hours AS BIGINT) * 60 + TRY_CAST(t.sign || t.minutes AS BIGINT), 0) * 60000000) AS time
-    FROM (SELECT *, regexp_extract(trim(fields[6], ' '), '{_TIME}', ['clock', 'sign', 'hours', 'minutes']) AS t FROM split)),
+           TRY_CAST(t.sign || t.hours AS BIGINT) * 60 + TRY_CAST(t.sign || t.minutes AS BIGINT) AS ahead,
+           make_timestamptz(epoch_us(TRY_CAST(t.clock AS TIMESTAMP)) - coalesce(ahead, 0) * 60000000) AS time
+    FROM (SELECT *, regexp_extract(trim(fields[6], ' '), '{_TIME}', ['clock', 'sign', 'hours', 'minutes']) AS t
+          FROM split)),
 judged AS (
     SELECT *, CASE WHEN NOT well_formed THEN 'bad_shape'
                    WHEN NOT coalesce(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, false) THEN 'bad_position'

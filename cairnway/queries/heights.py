@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.operators import calibration, grid, proximity
-from cairnway.operators.interpolation import interpolate, interpolate_by_adjacent_times
-from cairnway.operators.movement import by_archive, by_track
-from cairnway.operators.points import drop_incomplete, identified, mask_elevation
+from cairnway.operators.interpolation import interpolate
+from cairnway.operators.movement import by_track
+from cairnway.operators.points import drop_incomplete, identified
 from cairnway.operators.sequences import Sequences
 from cairnway.plans import elevation
 from cairnway.queries import points_in, warehouse_at
@@ -66,7 +66,8 @@ def spread_grid_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_elevation_timeline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill missing heights from the grid, then interpolate negative ones along each archive's timeline."""
-    return elevation.build_repaired_points(points_in(spark, data_dir), warehouse_at(spark, output)).select(*_ON_TIMELINE)
+    repaired = elevation.build_repaired_points(points_in(spark, data_dir), warehouse_at(spark, output))
+    return repaired.select(*_ON_TIMELINE)
 
 
 def repair_elevation_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def repair_elevation_midpoint(spark: SparkSession, data_dir: str, output: str |
 def repair_elevation_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair heights by interpolation, failing that from the track's edge, failing that from the terrain."""
     points = identified(points_in(spark, data_dir)).select(*TRACK, *TIME_ORDER, "lat", "lon", "ele")
-    return elevation.repair_with_fallbacks(points, read_table(spark, data_dir, "terrain_cells")).select(*_ON_TRACK, "method")
+    repaired = elevation.repair_with_fallbacks(points, read_table(spark, data_dir, "terrain_cells"))
+    return repaired.select(*_ON_TRACK, "method")
 
 
 def fix_negative_by_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,14 +106,13 @@ def fix_negative_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_timeline_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate negative and missing heights along each archive's timeline, keeping every fix."""
-    points = points_in(spark, data_dir).select(*_ON_TIMELINE)
-    untimed = mask_elevation(points.where("time IS NULL"), high=float("inf"))
-    return interpolate_by_adjacent_times(by_archive(points), fill_nulls=True).rows.unionByName(untimed)
+    return elevation.interpolate_timeline(points_in(spark, data_dir)).select(*_ON_TIMELINE)
 
 
 def fill_elevation_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate unusable heights within each track by elapsed time, leaving the ends empty."""
-    return _with_filled(interpolate(by_track(points_in(spark, data_dir)), axis="time", leading="empty", trailing="empty"))
+    tracks = by_track(points_in(spark, data_dir))
+    return _with_filled(interpolate(tracks, axis="time", leading="empty", trailing="empty"))
 
 
 def fill_elevation_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:

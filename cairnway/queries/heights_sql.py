@@ -27,7 +27,8 @@ def grid_of(rows: str, decimals: int = 2) -> str:
 
 def _grid_filled(rows: str, decimals: int = 2) -> str:
     return f"""(SELECT r.* REPLACE (coalesce(ele, ele_mean) AS ele), r.ele IS NULL AND ele_mean IS NOT NULL AS filled
-        FROM (SELECT *, {cell(10000)} FROM {rows}) r LEFT JOIN ({grid_of(rows, decimals)}) USING (lat_cell, lon_cell))"""
+        FROM (SELECT *, {cell(10000)} FROM {rows}) r
+        LEFT JOIN ({grid_of(rows, decimals)}) USING (lat_cell, lon_cell))"""
 
 
 def on_terrain(rows: str) -> str:
@@ -50,7 +51,8 @@ def _filled_from(donors: str) -> str:
     return f"""
 WITH {_PAIRS_IN_LATITUDE_BAND}, {donors},
 fills AS (SELECT point_id, {rounded("avg(ele)", 2)} AS mean, count(*) AS donors FROM donors WHERE counts GROUP BY ALL)
-SELECT point_id, coalesce(ele, mean) AS ele, coalesce(donors, 0) AS donors FROM gps_points LEFT JOIN fills USING (point_id)"""
+SELECT point_id, coalesce(ele, mean) AS ele, coalesce(donors, 0) AS donors
+FROM gps_points LEFT JOIN fills USING (point_id)"""
 
 
 RADIUS_FILL = _filled_from(
@@ -212,7 +214,8 @@ TRACK_LEVELS = f"""
 WITH {TRACKED},
 fit_0 AS (
     SELECT *, 0::DOUBLE AS shift, count(*) OVER (PARTITION BY lat_cell, lon_cell) > 1 AS is_shared
-    FROM (SELECT {TRACK}, {cell(10000)}, avg(ele) AS reading FROM tracked WHERE {_PLAUSIBLE} AND {POSITIONED} GROUP BY ALL)),
+    FROM (SELECT {TRACK}, {cell(10000)}, avg(ele) AS reading
+          FROM tracked WHERE {_PLAUSIBLE} AND {POSITIONED} GROUP BY ALL)),
 {", ".join(_level_once(step) for step in range(1, 11))}
 SELECT {TRACK}, count(*) AS cells, count(*) FILTER (is_shared) AS shared_cells, {rounded("min(shift)", 3)} AS offset_m
 FROM fit_10 GROUP BY ALL"""

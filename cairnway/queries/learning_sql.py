@@ -24,7 +24,8 @@ def _orthogonalised(step: int) -> str:
 UNUSUAL_TRACKS = f"""
 WITH {PATH_STEPS},
 features_0 AS (
-    SELECT {TRACK}, ln(1 + median(secs)) AS f0, ln(1 + max(secs)) AS f1, ln(1 + median(kmh)) AS f2, ln(1 + max(kmh)) AS f3
+    SELECT {TRACK}, ln(1 + median(secs)) AS f0, ln(1 + max(secs)) AS f1,
+           ln(1 + median(kmh)) AS f2, ln(1 + max(kmh)) AS f3
     FROM steps GROUP BY ALL HAVING count(*) >= 10),
 {", ".join(_orthogonalised(step) for step in range(3))}
 SELECT {TRACK}, {" + ".join(f"pow(f{i} - avg(f{i}) OVER (), 2) / var_samp(f{i}) OVER ()" for i in range(4))} AS score,

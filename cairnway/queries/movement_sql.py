@@ -99,7 +99,8 @@ walk AS (
     FROM fixes WHERE i = 1
     UNION ALL
     SELECT f.archive_id, f.track_uid, f.i, fix.id, held.id,
-           3.6 * {haversine("held.lat", "held.lon", "fix.lat", "fix.lon")} / {seconds("held.time", "fix.time")} AS speed,
+           3.6 * {haversine("held.lat", "held.lon", "fix.lat", "fix.lon")}
+               / {seconds("held.time", "fix.time")} AS speed,
            CASE WHEN speed <= 120 THEN fix ELSE held END
     FROM walk w JOIN fixes f ON f.archive_id = w.archive_id AND f.track_uid = w.track_uid AND f.i = w.i + 1)
 SELECT point_id, {TRACK}, held.id = point_id AS accepted, from_point_id, speed_kmh FROM walk"""
@@ -166,14 +167,16 @@ FROM (SELECT *, {_STARTS_SO_FAR} AS track_id, speed <= 120 AS kept FROM timeline
 CLIMB_TOTALS = f"""
 WITH {CLEANED}, {track_repair("cleaned")}
 SELECT {TRACK}, count(*) AS points, count(*) FILTER (method IN ('grid', 'interpolated', 'edge')) AS repaired,
-       {rounded("sum(rise * (rise > 0)::INT)", 2)} AS ascent_m, {rounded("sum(-rise * (rise < 0)::INT)", 2)} AS descent_m,
+       {rounded("sum(rise * (rise > 0)::INT)", 2)} AS ascent_m,
+       {rounded("sum(-rise * (rise < 0)::INT)", 2)} AS descent_m,
        {rounded("min(ele)", 2)} AS ele_min, {rounded("max(ele)", 2)} AS ele_max
 FROM (SELECT *, ele - lag(ele, 1, ele) OVER ({BY_TRACK}) AS rise FROM repaired) GROUP BY ALL"""
 
 PERIOD_TOTALS = f"""
 WITH {CLEANED},
 trips AS (
-    SELECT archive_id, make_timestamp(epoch_us(min(time))) AS began, {seconds("min(time)", "max(time)")} / 3600 AS hours,
+    SELECT archive_id, make_timestamp(epoch_us(min(time))) AS began,
+           {seconds("min(time)", "max(time)")} / 3600 AS hours,
            coalesce(sum(distance_meters) FILTER (3.6 * distance_meters / time_delta <= 120), 0) / 1000 AS km
     FROM cleaned GROUP BY {TRACK} HAVING count(*) >= 2)
 SELECT archive_id, period, count(*) AS trips, sum(km) AS distance_km, sum(hours) AS hours, max(km) AS longest_km

@@ -23,13 +23,17 @@ DEFAULT_RANGES = {
 _FIX = ("time", "lat", "lon", "ele")
 
 
-def extract_time_ranges(spark: SparkSession, data_dir: str, ranges: Mapping[str, TimeRange] = DEFAULT_RANGES) -> DataFrame:
+def extract_time_ranges(
+    spark: SparkSession, data_dir: str, ranges: Mapping[str, TimeRange] = DEFAULT_RANGES
+) -> DataFrame:
     """Extract the points of named stretches of time."""
     extracted = points.extract_time_ranges(points_in(spark, data_dir), ranges)
     return extracted.select("range_name", "point_id", "archive_id", *_FIX)
 
 
-def filter_by_track_type(spark: SparkSession, data_dir: str, column: str = "track_type", value: object = "cycling") -> DataFrame:
+def filter_by_track_type(
+    spark: SparkSession, data_dir: str, column: str = "track_type", value: object = "cycling"
+) -> DataFrame:
     """Select the points with exactly one value in a column, also as the view `selected_points`."""
     selected = as_view(points.filter_equals(points_in(spark, data_dir), column, value), "selected_points")
     return selected.select("point_id", "archive_id", "source_file", "track_name", *_FIX)

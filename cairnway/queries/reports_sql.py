@@ -10,12 +10,14 @@ UNION ALL SELECT 'stretch', * FROM fixes WHERE time > '2013-01-09 11:55:30Z' AND
 UNION ALL SELECT 'year', * FROM fixes WHERE year(make_timestamp(epoch_us(time))) = 2010"""
 
 CYCLING_POINTS = """
-SELECT point_id, archive_id, source_file, track_name, time, lat, lon, ele FROM gps_points WHERE track_type = 'cycling'"""
+SELECT point_id, archive_id, source_file, track_name, time, lat, lon, ele
+FROM gps_points WHERE track_type = 'cycling'"""
 
 CHECK_REPORT = f"""
 WITH datasets AS (
     SELECT 'raw' AS dataset, point_id, time, lat, ele FROM gps_points
-    UNION ALL SELECT 'repaired', point_id, r.time, lat, r.ele FROM ({TIMELINE_REPAIR}) r JOIN gps_points USING (point_id)),
+    UNION ALL SELECT 'repaired', point_id, r.time, lat, r.ele
+              FROM ({TIMELINE_REPAIR}) r JOIN gps_points USING (point_id)),
 counted AS (
     SELECT dataset, unnest(['time_not_null', 'lat_not_null', 'ele_not_negative', 'point_id_unique']) AS check_name,
            count(*) AS rows_checked,

@@ -32,7 +32,8 @@ def _double_hex(value: str) -> str:
 TRIP_LINES = f"""
 WITH {TRIPS},
 coordinates AS (
-    SELECT archive_id, piece, count(*) AS size, string_agg({_double_hex("lon")} || {_double_hex("lat")}, '' ORDER BY time) AS body
+    SELECT archive_id, piece, count(*) AS size,
+           string_agg({_double_hex("lon")} || {_double_hex("lat")}, '' ORDER BY time) AS body
     FROM split WHERE {POSITIONED} GROUP BY ALL HAVING count(*) >= 2)
 SELECT archive_id, piece AS track_uid, start_time, end_time, points,
        unhex('0102000000' || {_little_endian("size", 4)} || body) AS geometry
@@ -49,8 +50,8 @@ covered AS (
     SELECT c.archive_id, c.track_uid, min(p.track_uid) AS parent
     FROM originals c JOIN survivors p ON {COVERS} AND ({LASTS_LONGER} OR p.points > c.points) GROUP BY ALL)
 SELECT {TRACK}, t.points,
-       CASE WHEN keeper IS NULL THEN 'untimed' WHEN keeper <> track_uid THEN 'copy' WHEN parent IS NOT NULL THEN 'contained'
-            WHEN pieces IS NULL THEN 'too_short' ELSE 'kept' END AS fate,
+       CASE WHEN keeper IS NULL THEN 'untimed' WHEN keeper <> track_uid THEN 'copy'
+            WHEN parent IS NOT NULL THEN 'contained' WHEN pieces IS NULL THEN 'too_short' ELSE 'kept' END AS fate,
        CASE fate WHEN 'copy' THEN keeper WHEN 'contained' THEN parent END AS replaced_by, coalesce(pieces, 0) AS trips
 FROM (SELECT {TRACK}, count(*) AS points FROM tracked GROUP BY ALL) t
 LEFT JOIN spans USING ({TRACK}) LEFT JOIN covered USING ({TRACK})
@@ -65,7 +66,8 @@ stored AS (
     UNION ALL SELECT archive_id, piece, 'split' FROM split
     UNION ALL SELECT archive_id, piece, 'tracks' FROM trips)
 SELECT archive_id, stage, count(track_uid) AS row_count, count(DISTINCT track_uid) AS track_count
-FROM (SELECT DISTINCT archive_id, unnest(['staged', 'deduplicated', 'uncontained', 'split', 'tracks', 'repaired']) AS stage
+FROM (SELECT DISTINCT archive_id,
+             unnest(['staged', 'deduplicated', 'uncontained', 'split', 'tracks', 'repaired']) AS stage
       FROM gps_points)
 LEFT JOIN stored USING (archive_id, stage) GROUP BY ALL"""
 
@@ -86,7 +88,8 @@ WITH {CLEANED}
 SELECT *, {_count("steps")} AS points_distinct, {_count("spans")} AS tracks_in,
        {_count("spans", "track_uid <> keeper")} AS copies, {_count("originals")} - {_count("survivors")} AS subtracks,
        {_count("survivors")} AS tracks_kept, {_count("cleaned")} AS points_kept,
-       {_count("marked", "secs > 3600")} AS gap_breaks, {_count("marked", "is_break AND secs <= 3600")} AS adaptive_breaks
+       {_count("marked", "secs > 3600")} AS gap_breaks,
+       {_count("marked", "is_break AND secs <= 3600")} AS adaptive_breaks
 FROM (SELECT archive_id, count(*) AS points_in, count(time) AS points_timed FROM gps_points GROUP BY ALL) a"""
 
 TRACK_IDENTITIES = f"""

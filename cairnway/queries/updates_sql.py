@@ -9,7 +9,8 @@ MERGED_POINTS = """
 WITH winners AS (
     SELECT * FROM point_arrivals
     QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY received_at DESC, arrival_id DESC) = 1)
-SELECT * EXCLUDE (geometry), 'stored' AS status, NULL::BIGINT AS arrival_id FROM gps_points ANTI JOIN winners USING (point_id)
+SELECT * EXCLUDE (geometry), 'stored' AS status, NULL::BIGINT AS arrival_id
+FROM gps_points ANTI JOIN winners USING (point_id)
 UNION ALL BY NAME
 SELECT * EXCLUDE (received_at), if(point_id IN (SELECT point_id FROM gps_points), 'updated', 'inserted') AS status
 FROM winners"""
@@ -37,7 +38,8 @@ FROM (SELECT *, count(*) FILTER (secs > 3600) OVER ({BY_TRACK}) AS part FROM ste
 
 SPEED_ALERTS = f"""
 WITH {tracked("point_arrivals")}, {steps(f"timed WHERE {POSITIONED}", "received_at, arrival_id")}
-SELECT arrival_id, {TRACK}, time, secs AS time_delta, metres AS distance_m, kmh AS speed_kmh FROM steps WHERE kmh > 120"""
+SELECT arrival_id, {TRACK}, time, secs AS time_delta, metres AS distance_m, kmh AS speed_kmh
+FROM steps WHERE kmh > 120"""
 
 REPAIRED_FIXES = f"""
 SELECT arrival_id, point_id, archive_id, if(a.ele BETWEEN 0 AND 4000, a.ele, coalesce(ele_mean, ground)) AS ele,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Mapping
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; `settings` override them."""
@@ -60,8 +63,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, keep it in the shared folder and cut its lineage."""
+    """Compute `frame` once, keep it in the shared folder and cut its lineage. A checkpoint is left as it is."""
+    if frame in _checkpoints:
+        return frame
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _checkpoints.add(stored)
+    return stored

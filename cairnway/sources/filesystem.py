@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.session import shared_folder
 
@@ -73,6 +73,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).new_scratch(purpose)
 
 
+def checkpoint_as_table(frame: DataFrame) -> DataFrame:
+    """Like `session.checkpoint`, but as a Parquet table, whose true size Spark then knows.
+
+    A plain checkpoint keeps the size estimate of its plan. Joins multiply estimates, so in a loop
+    that joins a table to something derived from it they grow until planning takes for ever.
+    """
+    folder = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and the path on it for a `Folder.uri`."""
     scheme, authority, path = re.fullmatch(r"([^:/]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")

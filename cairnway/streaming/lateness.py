@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cairnway.functions import named
 from cairnway.functions.times import seconds_between
-from cairnway.operators.points import union_sources
 from cairnway.operators.segments import MAX_GAP_S
 from cairnway.operators.sequences import Sequences, max_before
 from cairnway.operators.skew import lookup
@@ -18,6 +16,7 @@ from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.runner import start_query
 
 _RECEIPT = (*ARCHIVE, "received_at")
+_NEWEST = {"newest_so_far": "max(newest_so_far)", "newest_time": "max(newest_time)"}
 
 
 def separate_late_fixes(
@@ -35,20 +34,28 @@ def separate_late_fixes(
         marks = warehouse.table("archive_marks")
         if marks.has_batch(batch):
             return
-        receipts = fresh.selectExpr(*_RECEIPT, "time AS newest_so_far", "timestamp(NULL) AS newest_time")
-        if marks.exists:
-            receipts = union_sources(receipts, marks.read().join(fresh.select(*ARCHIVE).distinct(), list(ARCHIVE)))
-        size = 2 * fresh.count()
-        newest = named(newest_so_far="max(newest_so_far)", newest_time="max(newest_time)")
-        in_order = Sequences.of(receipts.groupBy(*_RECEIPT).agg(*newest), ARCHIVE, ("received_at",), size)
-        receipts = checkpoint(
-            in_order.scan(earlier=max_before("newest_so_far")).with_columns(newest_time="greatest(newest_time, earlier)").rows
-        )
+        size = fresh.count()
+        receipts = checkpoint(_receipts(fresh, marks.read() if marks.exists else None, size))
         judged = lookup(fresh, receipts.select(*_RECEIPT, "newest_time"), _RECEIPT, "inner", ("arrival_id",), size)
         judged = judged.select(*fresh.columns, "newest_time", seconds_between("time", "newest_time").alias("behind_s"))
         late = f"(behind_s > {max_behind_s}) IS TRUE"
         warehouse.table("late_fixes").append(judged.where(late), batch)
         warehouse.table("timely_fixes").append(judged.where(f"NOT {late}").select(fresh.columns), batch)
-        marks.merge(receipts.groupBy(*ARCHIVE).agg(F.max("received_at").alias("received_at"), *newest), ARCHIVE, batch=batch)
+        # The marks go last, so that a replayed batch is judged against the same ones.
+        latest = receipts.groupBy(*ARCHIVE).agg(*named(received_at="max(received_at)", **_NEWEST))
+        marks.merge(latest, ARCHIVE, batch=batch)
 
     return start_query(arrivals.dropDuplicates(["arrival_id"]), warehouse, "late_fixes", commit, every=every)
+
+
+def _receipts(fresh: DataFrame, marks: DataFrame | None, size: int) -> DataFrame:
+    """Each instant of receipt with the newest time before it (`newest_time`) and including it."""
+    receipts = fresh.selectExpr(*_RECEIPT, "time AS newest_so_far", "timestamp(NULL) AS newest_time")
+    if marks is not None:
+        receipts = receipts.unionByName(marks.join(fresh.select(*ARCHIVE).distinct(), list(ARCHIVE)))
+    return (
+        Sequences.of(receipts.groupBy(*_RECEIPT).agg(*named(**_NEWEST)), ARCHIVE, ("received_at",), size + 1)
+        .scan(earlier=max_before("newest_so_far"))
+        .with_columns(newest_time="greatest(newest_time, earlier)")
+        .rows.drop("earlier")
+    )

@@ -81,7 +81,8 @@ def raise_speed_alerts(
         withdrawn = alerts.read().join(revised, list(_INSTANT), "left_semi") if alerts.exists else None
         alerts.merge(revised.where(f"speed_kmh > {max_kmh}"), _INSTANT, withdrawn, batch)
 
-    return start_query(first_per_key(fixes, _INSTANT, RECEIPT_ORDER), warehouse, "speed_alerts", commit, "update", every)
+    first_received = first_per_key(fixes, _INSTANT, RECEIPT_ORDER)
+    return start_query(first_received, warehouse, "speed_alerts", commit, "update", every)
 
 
 def _stretches_around(fixes: DataFrame, changed: DataFrame) -> DataFrame:

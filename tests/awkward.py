@@ -110,7 +110,8 @@ def write_tables(folder: Path) -> str:
         "gps_points": random.sample(stored, len(stored)),
         "point_arrivals": _arrivals(random, stored),
         "csv_lines": [
-            {"line_id": i, "archive_id": 1, "file_name": name, "line_text": text} for i, (name, text) in enumerate(lines)
+            {"line_id": i, "archive_id": 1, "file_name": name, "line_text": text}
+            for i, (name, text) in enumerate(lines)
         ],
         "terrain_cells": [
             {"lat_cell": 20_000, "lon_cell": 1500, "ele": -3.125},

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from cairnway import cli
+from cairnway.sources.track_csv import HEADER
 from tests.builders import write_tree
 
 
@@ -30,7 +31,7 @@ def test_a_query_keeps_its_result_in_the_output_folder(run, data_dir, warehouse)
 
 
 def test_csv_files_become_gpx_files(run, tmp_path):
-    lines = b"track,trackseg,latitude,longitude,altitude,time\r\n1,0,2,2,,2020-01-01 00:00:00\r\n1,0,1,1,,2020-01-01 00:00:00"
+    lines = f"{HEADER}\r\n1,0,2,2,,2020-01-01 00:00:00\r\n1,0,1,1,,2020-01-01 00:00:00".encode()
     root = write_tree(tmp_path / "in put", {"a+b é/x.CSV": lines, "y.csv": lines, "z.txt": lines})
     _, shown = run("csv-to-gpx", root, tmp_path / "out", "--archive-id", 9)
     assert "a+b é/x.CSV" in shown

@@ -43,9 +43,9 @@ def test_gpx_has_one_track_per_label_and_day(spark, warehouse):
     exchange.csv_to_daily_gpx(frame(spark, rows, schemas.CSV_LINES), warehouse)
     (file,) = files_of(warehouse, "daily_gpx", "4/*.gpx")
     tracks = [
-        (trk.findtext("{*}name"), trk.findtext("{*}desc"), point.attrib, point.findtext("{*}ele"), point.findtext("{*}time"))
+        (trk.findtext("{*}name"), trk.findtext("{*}desc"), fix.attrib, fix.findtext("{*}ele"), fix.findtext("{*}time"))
         for trk in ElementTree.parse(file).getroot()
-        for point in trk.iterfind("{*}trkseg/{*}trkpt")
+        for fix in trk.iterfind("{*}trkseg/{*}trkpt")
     ]
     assert tracks == [
         ("20200601", "a&b", {"lat": "2.0", "lon": "0.0"}, "7.0", "2020-06-01T23:59:59Z"),
@@ -65,7 +65,8 @@ def test_sorted_files_read_in_name_order_are_in_row_order(spark, data_dir, wareh
 
 def test_the_stored_timeline_is_in_time_order_within_each_archive(spark, data_dir, warehouse):
     timeline.build_fine_timeline(points_in(spark, data_dir), warehouse)
-    rows = [row for file in files_of(warehouse, "timeline_fine", "*.parquet") for row in pq.read_table(file).to_pylist()]
+    files = files_of(warehouse, "timeline_fine", "*.parquet")
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     runs = [[row["time"] for row in run] for _, run in groupby(rows, lambda row: row["archive_id"])]
     assert len(runs) == len({row["archive_id"] for row in rows})
     assert all(times == sorted(times) for times in runs)

@@ -2,7 +2,6 @@ from random import Random
 
 import pytest
 
-from cairnway import schemas
 from cairnway.operators.grid import fill_from_grid
 from cairnway.operators.interpolation import fill_midpoints, interpolate, interpolate_by_adjacent_times
 from cairnway.operators.movement import by_archive, by_track
@@ -12,7 +11,7 @@ from cairnway.operators.quality import in_range, not_null, unique
 from cairnway.plans import elevation
 from cairnway.plans.build import CheckResults
 from cairnway.queries.heights_sql import NEAREST_FILL, RADIUS_FILL
-from tests.builders import column, frame, numbered, points, rows_of, track
+from tests.builders import column, points, rows_of, track
 from tests.compare import assert_same_rows, run_sql
 
 RECIPES = {
@@ -25,7 +24,10 @@ RECIPES = {
     "negatives by time": (elevation.fix_negatives_by_time, [None, 100, 120, None, 200, 200]),
     "negatives by position": (elevation.fix_negatives_by_position, [None, 100, 133.33, None, 200, None]),
     "negatives per segment": (elevation.fix_negatives_per_segment, [100, 100, 133.33, None, 200, 200]),
-    "adjacent times": (lambda p: interpolate_by_adjacent_times(by_archive(p), False).rows, [-1, 100, 125, None, 200, -2]),
+    "adjacent times": (
+        lambda p: interpolate_by_adjacent_times(by_archive(p), False).rows,
+        [-1, 100, 125, None, 200, -2],
+    ),
     "adjacent times, nulls too": (
         lambda p: interpolate_by_adjacent_times(by_archive(p), True).rows,
         [None, 100, 125, 175, 200, None],
@@ -47,7 +49,9 @@ def test_negative_heights_feed_the_grid_unless_masked(spark):
     assert column(fill_from_grid(mask_elevation(fixes)), "ele") == [100, 100, 100, None]
 
 
-@pytest.mark.parametrize(("fill", "sql"), [(fill_within_radius, RADIUS_FILL), (fill_from_nearest, NEAREST_FILL)], ids=["radius", "nearest"])
+@pytest.mark.parametrize(
+    ("fill", "sql"), [(fill_within_radius, RADIUS_FILL), (fill_from_nearest, NEAREST_FILL)], ids=["radius", "nearest"]
+)
 def test_dividing_crowded_cells_changes_nothing(spark, tmp_path, fill, sql):
     random = Random(11)
 
@@ -60,7 +64,7 @@ def test_dividing_crowded_cells_changes_nothing(spark, tmp_path, fill, sql):
             ele=[None if random.random() < 0.3 else round(random.uniform(-5, 50), 1) for _ in range(count)],
         )
 
-    fixes = frame(spark, numbered(crowd(40, 3, 2e-5, 500), crowd(-17, 180, 4e-5, 150), crowd(0, 0, 3e-4, 60)), schemas.POINTS)
+    fixes = points(spark, crowd(40, 3, 2e-5, 500), crowd(-17, 180, 4e-5, 150), crowd(0, 0, 3e-4, 60))
     fixes.write.parquet(str(tmp_path / "gps_points.parquet"))
     assert_same_rows(fill(fixes, crowded=64).select("point_id", "ele", "donors"), run_sql(sql, tmp_path))
 

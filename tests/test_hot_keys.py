@@ -135,7 +135,7 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, limit_task_rows, limit):
 
 
 def test_groups_reach_a_task_whole_across_arrow_batches(spark):
-    sizes = spark.range(70_000).selectExpr("CASE WHEN id < 30000 THEN id DIV 10000 ELSE id DIV 23456 + 9 END AS key", "id")
+    sizes = spark.range(70_000).selectExpr("if(id < 30000, id DIV 10000, id DIV 23456 + 9) AS key", "id")
 
     def count(rows, starts):
         return rows.take(starts).set_column(1, "id", [np.diff([*starts, rows.num_rows])])

@@ -36,7 +36,8 @@ def test_a_folder_tree_becomes_geoparquet_and_a_quarantine(spark, tmp_path, ware
     assert ingest.ingest(RecordingFolder(spark, write_tree(tmp_path / "in", TREE)), warehouse) == 5
 
     loaded = rows_of(warehouse.read("points"), "point_id")
-    columns = ("source_file", "point_no", "track_name", "track_fid", "track_seg_id", "track_seg_point_id", "time", "ele")
+    numbers = ("track_fid", "track_seg_id", "track_seg_point_id")
+    columns = ("source_file", "point_no", "track_name", *numbers, "time", "ele")
     assert [tuple(row[name] for name in columns) for row in loaded] == [
         (".hidden.Fit", 0, None, None, None, None, at(3), None),
         (".hidden.Fit", 1, None, None, None, None, at(4), None),
@@ -45,7 +46,8 @@ def test_a_folder_tree_becomes_geoparquet_and_a_quarantine(spark, tmp_path, ware
         ("a.GPX", 2, "n", 1, 2, 0, at(9), None),
     ]
     assert loaded[2]["geometry"] == struct.pack("<BIdd", 1, 1, 3, 40)
-    bad = [(row["archive_id"], row["path"], row["reason"][:15]) for row in rows_of(warehouse.read("quarantine"), "path")]
+    quarantined = rows_of(warehouse.read("quarantine"), "path")
+    bad = [(row["archive_id"], row["path"], row["reason"][:15]) for row in quarantined]
     assert bad == [(2, "cut.gpx", "not well-formed"), (2, "empty.fit", "there is no FIT")]
     for file in Path(warehouse.table("points").location.removeprefix("file:")).iterdir():
         geometry = json.loads(pq.read_metadata(file).metadata[b"geo"])["columns"]["geometry"]
@@ -107,7 +109,8 @@ def test_trips_from_files_are_the_trips_of_their_points(spark, data_dir, loaded_
 
 
 def test_the_audit_foretells_what_is_loaded(spark, data_dir, loaded_dir):
-    counts = "SELECT file_id, count(*) AS points, greatest(count(DISTINCT track_fid), 1) AS tracks FROM gps_points GROUP BY 1"
+    counts = """SELECT file_id, count(*) AS points, greatest(count(DISTINCT track_fid), 1) AS tracks
+                FROM gps_points GROUP BY ALL"""
     audit = files.audit_recording_files(spark, data_dir).where("status = 'ok'")
     assert_same_rows(audit.select("file_id", "points", "tracks"), run_sql(counts, loaded_dir))
 
@@ -140,7 +143,8 @@ def test_syncing_ends_with_the_points_of_the_current_files(spark, data_dir):
         SELECT archive_id, path, version_at, content
         FROM (SELECT archive_id, path, modified_at AS version_at, NULL AS change_id, content FROM recording_files
               UNION ALL SELECT archive_id, path, changed_at, change_id, if(is_deleted, NULL, content) FROM file_changes)
-        QUALIFY row_number() OVER (PARTITION BY archive_id, path ORDER BY version_at DESC, change_id DESC NULLS FIRST) = 1"""
+        QUALIFY row_number() OVER (PARTITION BY archive_id, path
+                                   ORDER BY version_at DESC, change_id DESC NULLS FIRST) = 1"""
     synced = updates.sync_changed_files(spark, data_dir)
     expected = recorded_points(decode_files(spark.createDataFrame(run_sql(current, data_dir))))
     assert_same_rows(synced, expected.select(synced.columns))

@@ -54,9 +54,12 @@ def test_extracts_push_their_filters_into_the_scan(spark, data_dir, plan_of):
 
 
 def test_each_file_is_decoded_once(spark, data_dir, plan_of):
-    assert steps_named(plan_of(files.audit_recording_files(spark, data_dir).where("points > 0")), "ArrowEvalPython") == 1
+    plan = plan_of(files.audit_recording_files(spark, data_dir).where("points > 0"))
+    assert steps_named(plan, "ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("query", [tracks.subtrack_pairs, heights.impute_elevation_radius, reports.busiest_cells_approx])
+@pytest.mark.parametrize(
+    "query", [tracks.subtrack_pairs, heights.impute_elevation_radius, reports.busiest_cells_approx]
+)
 def test_range_and_distance_conditions_are_equi_joins(spark, data_dir, plan_of, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, data_dir)))

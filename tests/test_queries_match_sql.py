@@ -132,7 +132,8 @@ def test_on_the_sample_data(spark, data_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [pytest.param(query, marks=() if query in ALWAYS_ON_ODD_ROWS else pytest.mark.exhaustive) for query in STATED]
+    "query",
+    [pytest.param(query, marks=() if query in ALWAYS_ON_ODD_ROWS else pytest.mark.exhaustive) for query in STATED],
 )
 def test_on_odd_rows_with_hot_keys_split(spark, awkward_dir, limit_task_rows, query):
     limit_task_rows(60)

@@ -13,7 +13,18 @@ from cairnway.streaming.lateness import separate_late_fixes
 from cairnway.streaming.recordings import load_recordings, quarantined_recordings
 from cairnway.streaming.runner import backfill
 from cairnway.streaming.tracks import maintain_sessions, raise_speed_alerts
-from tests.builders import METRES_PER_DEGREE, at, column, frame, rows_of, seconds_of, simple_fit, simple_gpx, track, write_tree
+from tests.builders import (
+    METRES_PER_DEGREE,
+    at,
+    column,
+    frame,
+    rows_of,
+    seconds_of,
+    simple_fit,
+    simple_gpx,
+    track,
+    write_tree,
+)
 
 
 def fix(arrival_id, second, received=0, metres=0):

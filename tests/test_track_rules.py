@@ -25,7 +25,8 @@ def spans(spark, tracks):
         {"archive_id": 1, "track_uid": uid, "start_time": at(start), "end_time": at(end), "points": size}
         for uid, (start, end, size) in tracks.items()
     ]
-    return frame(spark, rows, "archive_id long, track_uid string, start_time timestamp, end_time timestamp, points long")
+    schema = "archive_id long, track_uid string, start_time timestamp, end_time timestamp, points long"
+    return frame(spark, rows, schema)
 
 
 def north(*metres):

@@ -69,8 +69,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_failed_stage_stops_only_what_depends_on_it_and_a_restart_continues(spark, tmp_path, warehouse, monkeypatch):
     source = str(tmp_path / "points")
-    fixes = [track("a", [0, 1, 1, 9000]), track("b", [0, 1, 1, 9000]), track("c", [1]), track("d", [None], archive_id=2)]
-    points(spark, *fixes).write.parquet(source)
+    copies = [track(name, [0, 1, 1, 9000]) for name in "ab"]
+    points(spark, *copies, track("c", [1]), track("d", [None], archive_id=2)).write.parquet(source)
 
     def broken(_):
         raise OSError("the disk is full")
