@@ -60,9 +60,8 @@ def path_network(points: DataFrame, spacing_m: float = 30, min_passes: int = 2)
         raise ValueError(f"A spacing of {spacing_m} m is finer than the cells can be numbered")
     size = points.count()
     moves = checkpoint(_moves(points, spacing_m / 2))
-    cells = _pooled(moves, "cell")
-    centred = _pooled(_nearby(cells, spacing_m * 2 / 3), "origin").withColumnRenamed("origin", "cell")
-    owners = checkpoint(_nearest_nodes(checkpoint(_nearby(checkpoint(centred), spacing_m))))
+    centred = checkpoint(_centred_cells(moves, spacing_m * 2 / 3, min_passes))
+    owners = checkpoint(_nearest_nodes(checkpoint(_nearby(centred, spacing_m).drop(*_AXES))))
     for cell, node in (("from_cell", "from_node"), ("cell", "node_id")):
         moves = lookup(moves, owners.toDF(cell, node), (cell,), "inner", ("visit",), size)
     moves = checkpoint(moves)
@@ -131,6 +130,14 @@ def _pooled(places: DataFrame, *keys: str, **more: str) -> DataFrame:
     return places.groupBy(*keys).agg(*named(weight="sum(weight)", **centre, **more))
 
 
+def _centred_cells(moves: DataFrame, metres: float, min_passes: int) -> DataFrame:
+    """Each cell at the mean of the traffic within `metres`. Most cells lie on a lone track, and go here."""
+    visits = {"lowest": "min(lowest)", "highest": "max(highest)"}
+    cells = _pooled(moves.selectExpr("*", "visit AS lowest", "visit AS highest"), "cell", **visits)
+    centred = _pooled(_nearby(cells, metres), "origin", **visits).where(f"lowest < highest OR {min_passes} < 2")
+    return centred.selectExpr("origin AS cell", "weight", *_AXES)
+
+
 def _gap(a: str, b: str) -> str:
     return f"sqrt({' + '.join(f'pow({a}{axis} - {b}{axis}, 2)' for axis in _AXES)})"
 

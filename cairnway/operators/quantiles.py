@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from cairnway.functions import named
 from cairnway.operators.sequences import IN_HOT_GROUP, Sequences, group_sum, running_sum
 
+# For each expression, the columns wanted from it, as in {"time_delta": {"median_gap": 0.5}}.
+Quantiles = Mapping[str, Mapping[str, float]]
+
 
 def quantiles_of_counts(
     counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float], source_rows: int | None = None
@@ -33,14 +36,8 @@ def quantiles_of_counts(
     return ranked.groupBy(*keys).agg(*named(**{name: quantile(share) for name, share in wanted.items()}))
 
 
-def summarise(
-    groups: Sequences, quantiles: Mapping[str, Mapping[str, float]], **aggregates: Column | str
-) -> DataFrame:
-    """One row per group with ordinary aggregates and exact quantiles.
-
-    `quantiles` maps an expression to the columns wanted from it, as in
-    `{"time_delta": {"median_gap": 0.5}}`. Nulls are skipped.
-    """
+def summarise(groups: Sequences, quantiles: Quantiles, **aggregates: Column | str) -> DataFrame:
+    """One row per group with ordinary aggregates and exact quantiles. Nulls are skipped."""
     columns = dict(aggregates)
     for value, wanted in quantiles.items():
         in_memory = f"if({IN_HOT_GROUP}, NULL, {value})" if groups.is_cut else value
@@ -56,7 +53,7 @@ def summarise(
     return summary.withColumn("_key", group).join(hot, "_key", "left").withColumns(either).select(summary.columns)
 
 
-def _hot_quantiles(groups: Sequences, quantiles: Mapping[str, Mapping[str, float]]) -> DataFrame:
+def _hot_quantiles(groups: Sequences, quantiles: Quantiles) -> DataFrame:
     values = ", ".join(f"double({value})" for value in quantiles)
     counts = (
         groups.hot_groups.frame.selectExpr(*groups.keys, f"posexplode(array({values})) AS (measure, value)")

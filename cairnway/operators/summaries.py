@@ -12,8 +12,8 @@ from cairnway.functions.times import seconds_between, utc_date
 from cairnway.operators.copies import span_aggregates
 from cairnway.operators.movement import MAX_SPEED_KMH, by_track, drop_repeated_times, track_steps, with_steps
 from cairnway.operators.points import activity
-from cairnway.operators.quantiles import summarise
-from cairnway.operators.segments import OUTSIZED_GAP_FACTOR
+from cairnway.operators.quantiles import Quantiles, summarise
+from cairnway.operators.segments import OUTSIZED_GAP_FACTOR, PIECE_AGGREGATES
 from cairnway.operators.sequences import Sequences, before
 from cairnway.operators.skew import in_few_tasks
 from cairnway.schemas import ARCHIVE, PLAUSIBLE_HEIGHT, TIMED, TRACK
@@ -39,31 +39,41 @@ def _total_aggregates() -> dict[str, Column | str]:
     seconds = seconds_between("min(time)", "max(time)")
     metres = F.expr("coalesce(sum(distance_m), 0)")
     speed = F.try_divide(metres * 3.6, seconds)
-    return {**span_aggregates(), "duration_m": seconds / 60, "distance_m": metres, "speed_kmh": speed}
+    return {"duration_m": seconds / 60, "distance_m": metres, "speed_kmh": speed}
 
 
 def track_summary(points: DataFrame) -> DataFrame:
     """Size, span, duration in minutes, great-circle distance and mean speed of every track."""
     steps = with_steps(drop_repeated_times(by_track(points)))
-    return steps.rows.groupBy(*TRACK).agg(*named(**_total_aggregates())).select(*TRACK, *TOTAL_COLUMNS)
+    totals = named(**PIECE_AGGREGATES, **_total_aggregates())
+    return steps.rows.groupBy(*TRACK).agg(*totals).select(*TRACK, *TOTAL_COLUMNS)
+
+
+def judge_gaps(
+    paths: Sequences, gap_factor: float = OUTSIZED_GAP_FACTOR, quantiles: Quantiles | None = None, **more: Column | str
+) -> DataFrame:
+    """Each track's span and `is_split_candidate`: its largest gap exceeds `gap_factor` times its median gap.
+
+    `paths` must have their steps. Further `quantiles` and `more` aggregates are computed in the same aggregation.
+    """
+    wanted = dict(quantiles or {})
+    wanted[_GAP_MICROS] = {"median_gap": 0.5, **wanted.get(_GAP_MICROS, {})}
+    tracks = summarise(paths, wanted, **span_aggregates(), **more, largest_gap=f"max({_GAP_MICROS})")
+    return tracks.withColumn("is_split_candidate", F.expr(f"(largest_gap > {gap_factor} * median_gap) IS TRUE"))
 
 
 def describe_tracks(steps: Sequences, gap_factor: float = OUTSIZED_GAP_FACTOR, **more: Column | str) -> DataFrame:
-    """Totals and step statistics of each track in one aggregation, with any `more` aggregates.
+    """`judge_gaps` with each track's totals and `STEP_STATISTICS`.
 
     A statistic that is undefined is 0, but a track of one point has no steps and all are null.
-    `is_split_candidate` says that the largest gap exceeds `gap_factor` times the median gap.
     """
-    tracks = summarise(
+    tracks = judge_gaps(
         steps,
-        {
-            _GAP_MICROS: {"median_gap": 0.5, "p95_gap": 0.95},
-            "distance_m": {"dist_median_m": 0.5, "dist_p95_m": 0.95},
-        },
+        gap_factor,
+        {_GAP_MICROS: {"p95_gap": 0.95}, "distance_m": {"dist_median_m": 0.5, "dist_p95_m": 0.95}},
         **_total_aggregates(),
         **more,
         steps="nullif(count(previous_time), 0)",
-        largest_gap=f"max({_GAP_MICROS})",
         time_mean_sec="avg(time_delta)",
         time_std_sec="stddev_samp(time_delta)",
         dist_mean_m="avg(distance_m)",
@@ -73,7 +83,6 @@ def describe_tracks(steps: Sequences, gap_factor: float = OUTSIZED_GAP_FACTOR, *
     return (
         tracks.withColumns({name: F.expr(f"{micros} / 1e6") for name, micros in in_seconds.items()})
         .withColumns({name: F.expr(f"if(steps > 0, coalesce({name}, 0), NULL)") for name in STEP_STATISTICS})
-        .withColumn("is_split_candidate", F.expr(f"(largest_gap > {gap_factor} * median_gap) IS TRUE"))
         .drop(*in_seconds.values())
     )
 

@@ -20,7 +20,7 @@ from cairnway.operators.movement import by_track, drop_repeated_times, with_step
 from cairnway.operators.points import with_track_uuid5
 from cairnway.operators.segments import MAX_GAP_S, OUTSIZED_GAP_FACTOR
 from cairnway.operators.sequences import Sequences, running_count
-from cairnway.operators.summaries import STEP_STATISTICS, TOTAL_COLUMNS, climb_totals, describe_tracks
+from cairnway.operators.summaries import STEP_STATISTICS, TOTAL_COLUMNS, climb_totals, describe_tracks, judge_gaps
 from cairnway.plans.elevation import repair_tracks
 from cairnway.schemas import ARCHIVE, TIME_ORDER, TRACK
 from cairnway.session import checkpoint
@@ -39,9 +39,17 @@ class Cleaning:
     max_gap_s: float
 
     @classmethod
-    def of(cls, points: DataFrame, max_gap_s: float = MAX_GAP_S, gap_factor: float = OUTSIZED_GAP_FACTOR) -> Cleaning:
+    def of(
+        cls,
+        points: DataFrame,
+        max_gap_s: float = MAX_GAP_S,
+        gap_factor: float = OUTSIZED_GAP_FACTOR,
+        with_summary: bool = False,
+    ) -> Cleaning:
+        """Judge every track. `with_summary` also computes, in the same pass, what `summary` needs."""
         steps = with_steps(drop_repeated_times(by_track(with_track_uuid5(points))))
-        described = describe_tracks(
+        describe = describe_tracks if with_summary else judge_gaps
+        described = describe(
             steps,
             gap_factor,
             gap_breaks=f"count_if(time_delta > {max_gap_s})",
@@ -49,11 +57,8 @@ class Cleaning:
         )
         copies = with_keeper(described, "times", steps.size).selectExpr("*", "track_uid != keeper_by_times AS is_copy")
         flagged = flag_subtracks(copies, steps.size, within=(*ARCHIVE, "is_copy"))
-        return cls(points, steps, flagged.selectExpr("*", "NOT (is_copy OR sub_by_uid) AS is_kept"), max_gap_s)
-
-    def materialized(self) -> Cleaning:
-        """Compute the verdicts once, for callers that want more than one of the results."""
-        return Cleaning(self.source, self.steps, checkpoint(self.tracks), self.max_gap_s)
+        tracks = checkpoint(flagged.selectExpr("*", "NOT (is_copy OR sub_by_uid) AS is_kept"))
+        return cls(points, steps, tracks, max_gap_s)
 
     def points(self) -> DataFrame:
         """The surviving points with all their columns, their segment's `track_uid` and their step.
@@ -77,7 +82,7 @@ class Cleaning:
         )
 
     def summary(self) -> DataFrame:
-        """Totals, step statistics and fingerprints of each surviving track, before it is split."""
+        """Totals, step statistics and fingerprints of each surviving track. It needs `with_summary`."""
         kept = self.tracks.where("is_kept").withColumn("summary_digest", summary_digest())
         return kept.select(*TRACK, *TOTAL_COLUMNS, "steps", *STEP_STATISTICS, "summary_digest", "times_fingerprint")
 
@@ -99,7 +104,7 @@ class Cleaning:
 
 def clean_points(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store `clean_points`, `track_summary` and `cleaning_audit`, log the totals and return the points."""
-    cleaning = Cleaning.of(points).materialized()
+    cleaning = Cleaning.of(points, with_summary=True)
     cleaned = warehouse.store("clean_points", cleaning.points())
     warehouse.store("track_summary", cleaning.summary())
     audit = warehouse.store("cleaning_audit", cleaning.audit()).drop(*ARCHIVE)

@@ -7,22 +7,17 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.operators.points import with_geometry
 from cairnway.operators.summaries import daily_slopes
 from cairnway.plans.tracks import build_tracks
-from cairnway.schemas import FIX_TYPES
 from cairnway.session import checkpoint
 from cairnway.sources.decoded import BadRecording
 from cairnway.sources.folders import RecordingFolder
 from cairnway.sources.geoparquet import write_geoparquet
-from cairnway.sources.recordings import FILE_FORMAT, bad_files, decode_files, recorded_points
+from cairnway.sources.recordings import FILE_FORMAT, bad_files, decode_files, loaded_points, recorded_points
 from cairnway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-LOADED_COLUMNS = ("file_id", "point_no", "archive_id", *FIX_TYPES, "geometry")
-QUARANTINE_COLUMNS = ("file_id", "archive_id", "path", "reason")
-
 # Enough for every point of a 2 GB file, the largest that Spark can hold in a row.
 _POINT_NO_BITS = 28
 
@@ -38,12 +33,11 @@ def ingest(folder: RecordingFolder, warehouse: Warehouse, strict: bool = False)
 
 def _load(files: DataFrame, warehouse: Warehouse, strict: bool) -> int:
     decoded = checkpoint(decode_files(files))
-    bad = bad_files(decoded).select(*QUARANTINE_COLUMNS)
+    bad = bad_files(decoded)
     if strict and (first := bad.orderBy("file_id").first()):
         raise BadRecording(f"Cannot read {first.path} of archive {first.archive_id}: {first.reason}")
     warehouse.store("quarantine", bad)
-    point_id = F.expr(f"shiftleft(file_no, {_POINT_NO_BITS}) + point_no AS point_id")
-    points = with_geometry(recorded_points(decoded)).select(point_id, *LOADED_COLUMNS)
+    points = loaded_points(decoded, F.expr(f"shiftleft(file_no, {_POINT_NO_BITS}) + point_no AS point_id"))
     output = warehouse.table("points")
     written = output.export(lambda folder: write_geoparquet(points, folder, "Point"), warehouse.label)
     log.info("Wrote %d points to %s", written, output.location)

@@ -23,7 +23,7 @@ def ingest_recordings(spark: SparkSession, data_dir: str, output: str | None = N
     """Restore the stored files as a folder tree and load its GPX and FIT recordings as points."""
     warehouse = warehouse_at(spark, output)
     ingest.ingest(_restored_folder(spark, data_dir), warehouse)
-    return warehouse.read("points").select(*ingest.LOADED_COLUMNS)
+    return warehouse.read("points").drop("point_id")
 
 
 def files_to_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,11 @@ def filter_by_track_type(
 
 
 def check_repaired_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the declared data tests before and after heights are repaired."""
-    return check_repair(points_in(spark, data_dir)).report
+    """Run the data tests before and after height repair. Views `failing_<dataset>_<check>` have the culprits."""
+    results = check_repair(points_in(spark, data_dir))
+    for dataset, check in product(results.datasets, results.checks):
+        as_view(results.failing_rows(dataset, check.name), f"failing_{dataset}_{check.name}")
+    return results.report
 
 
 def elevation_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the totals and step statistics of the tracks that survive cleaning."""
-    return cleaning.Cleaning.of(points_in(spark, data_dir)).summary().drop("times_fingerprint")
+    return cleaning.Cleaning.of(points_in(spark, data_dir), with_summary=True).summary().drop("times_fingerprint")
 
 
 def track_identities(spark: SparkSession, data_dir: str) -> DataFrame:

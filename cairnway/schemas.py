@@ -32,6 +32,8 @@ FIX_TYPES = {
 _FIX = ", ".join(f"{name} {kind}" for name, kind in FIX_TYPES.items())
 
 POINTS = f"point_id bigint, archive_id bigint, {_FIX}, geometry binary"
+# Points read from recordings also say which file they are from, and where in it.
+LOADED_POINTS = f"file_id bigint, point_no bigint, archive_id bigint, {_FIX}, geometry binary"
 ARRIVALS = f"arrival_id bigint, received_at timestamp, point_id bigint, archive_id bigint, {_FIX}"
 RECORDING_FILES = "file_id bigint, archive_id bigint, path string, modified_at timestamp, content binary"
 FILE_CHANGES = (

@@ -1,14 +1,16 @@
 """From a table of files (`path`, `content` and any other columns) to a table of points."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from cairnway.functions import named
 from cairnway.functions.times import parse_time
+from cairnway.operators.points import with_geometry
 from cairnway.operators.sequences import Sequences, group_sum
-from cairnway.schemas import ARCHIVE
+from cairnway.schemas import ARCHIVE, LOADED_POINTS
 from cairnway.sources.decoded import TRACK_TYPE, BadRecording
 from cairnway.sources.fit import decode_fit
 from cairnway.sources.gpx import decode_gpx
@@ -47,8 +49,8 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 
 def bad_files(decoded: DataFrame) -> DataFrame:
-    """The files that could not be read, each with its `reason`."""
-    return decoded.where("problem IS NOT NULL").drop("tracks").withColumnRenamed("problem", "reason")
+    """The files that could not be read, each with its path and the `reason`."""
+    return decoded.where("problem IS NOT NULL").selectExpr("file_id", *ARCHIVE, "path", "problem AS reason")
 
 
 def recorded_points(decoded: DataFrame, **track_details: str) -> DataFrame:
@@ -81,6 +83,12 @@ def recorded_points(decoded: DataFrame, **track_details: str) -> DataFrame:
     )
 
 
+def loaded_points(decoded: DataFrame, *also: Column) -> DataFrame:
+    """The points of decoded files in the schema `LOADED_POINTS`, after any columns wanted as well."""
+    declared = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(LOADED_POINTS))
+    return with_geometry(recorded_points(decoded)).select(*also, *declared)
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's format, `status`, size in bytes, points and tracks, and how many share its name.
 

@@ -5,21 +5,18 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cairnway.operators.points import with_geometry
-from cairnway.plans.ingest import LOADED_COLUMNS, QUARANTINE_COLUMNS
 from cairnway.sources.folders import RecordingFolder
-from cairnway.sources.recordings import bad_files, decode_files, recorded_points
+from cairnway.sources.recordings import bad_files, decode_files, loaded_points
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.runner import start_query
 
 
 def append_recordings(warehouse: Warehouse, decoded: DataFrame, batch: int | None = None) -> None:
     """Append the points of decoded files to `streamed_points`, and bad files to `streamed_quarantine`."""
-    warehouse.table("streamed_quarantine").append(bad_files(decoded).select(*QUARANTINE_COLUMNS), batch)
-    warehouse.table("streamed_points").append(with_geometry(recorded_points(decoded)).select(*LOADED_COLUMNS), batch)
+    warehouse.table("streamed_quarantine").append(bad_files(decoded), batch)
+    warehouse.table("streamed_points").append(loaded_points(decoded), batch)
 
 
 def load_recordings(folder: RecordingFolder, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -30,5 +27,5 @@ def load_recordings(folder: RecordingFolder, warehouse: Warehouse, every: str |
 
 def quarantined_recordings(folder: RecordingFolder, warehouse: Warehouse) -> DataFrame:
     """All bad files so far, including those of zero bytes, which Spark never offers to a stream."""
-    empty = folder.listing().where("bytes = 0").withColumn("reason", F.lit("the file is empty"))
-    return warehouse.read("streamed_quarantine").unionByName(empty.select(*QUARANTINE_COLUMNS)).drop("file_id")
+    empty = folder.listing().where("bytes = 0").selectExpr("archive_id", "path", "'the file is empty' AS reason")
+    return warehouse.read("streamed_quarantine").select(empty.columns).union(empty)

@@ -8,20 +8,10 @@ from cairnway.sources.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.compare")
 
 
-def pytest_addoption(parser):
-    parser.addoption("--exhaustive", action="store_true", help="also run the tests marked exhaustive")
-
-
-def pytest_collection_modifyitems(config, items):
-    if not config.getoption("--exhaustive", False):
-        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("exhaustive")])
-        items[:] = [item for item in items if not item.get_closest_marker("exhaustive")]
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "4g",

@@ -1,5 +1,8 @@
 """Every query that plain SQL can state gives what that SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from cairnway.queries import (
@@ -18,6 +21,7 @@ from cairnway.queries import (
     updates,
     updates_sql,
 )
+from cairnway.session import TASK_ROWS
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
 
@@ -99,42 +103,42 @@ STATED = {
     learning.fit_speed_by_slope: learning_sql.SPEED_BY_SLOPE,
 }
 
-# The queries with parsing or hot-key handling of their own. The others are built from the same parts.
-ALWAYS_ON_ODD_ROWS = {
-    files.stage_csv_points,
-    files.csv_to_daily_gpx,
-    files.write_sorted_points,
-    tracks.build_tracks,
-    tracks.clean_points,
-    tracks.track_digests,
-    tracks.subtrack_pairs,
-    tracks.group_overlapping_copies,
-    tracks.similar_routes_approx,
-    movement.split_until_stable,
-    movement.remove_speed_spikes,
-    movement.simplify_track_lines,
-    movement.timeline_fine,
-    heights.repair_elevation_timeline,
-    heights.fill_elevation_by_distance,
-    heights.fix_negative_per_segment,
-    heights.impute_elevation_radius,
-}
+
+@contextmanager
+def started(request, spark, data_dir):
+    """Run the queries of the selected tests several at a time. On tables this small each uses about one core."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [test.callspec.params["query"] for test in tests]
+
+    def both_results(query):
+        return query(spark, data_dir).toArrow(), run_sql(STATED[query], data_dir)
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {query: pool.submit(both_results, query) for query in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
+def on_sample_data(request, spark, data_dir):
+    with started(request, spark, data_dir) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, tmp_path_factory):
+    with_tiny_tasks = spark.newSession()
+    with_tiny_tasks.conf.set(TASK_ROWS, "60")
+    with started(request, with_tiny_tasks, awkward.write_tables(tmp_path_factory.mktemp("awkward"))) as results:
+        yield results
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_the_sample_data(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(STATED[query], data_dir))
+def test_on_the_sample_data(on_sample_data, query):
+    assert_same_rows(*on_sample_data[query].result())
 
 
-@pytest.mark.parametrize(
-    "query",
-    [pytest.param(query, marks=() if query in ALWAYS_ON_ODD_ROWS else pytest.mark.exhaustive) for query in STATED],
-)
-def test_on_odd_rows_with_hot_keys_split(spark, awkward_dir, limit_task_rows, query):
-    limit_task_rows(60)
-    assert_same_rows(query(spark, awkward_dir), run_sql(STATED[query], awkward_dir))
+@pytest.mark.parametrize("query", STATED)
+def test_on_odd_rows_with_hot_keys_split(on_odd_rows, query):
+    assert_same_rows(*on_odd_rows[query].result())
