@@ -14,7 +14,7 @@ POLE_RADIUS_M = EQUATOR_RADIUS_M * (1 - FLATTENING)
 ECCENTRICITY_SQ = FLATTENING * (2 - FLATTENING)
 SECOND_ECCENTRICITY_SQ = ECCENTRICITY_SQ / (1 - ECCENTRICITY_SQ)
 
-# Up to this many degrees on each axis the closed formula is right to ten significant digits.
+# Up to this many degrees on each axis the closed formula is right to nine significant digits.
 _SHORT_STEP_DEGREES = 0.5
 # Within this many degrees of the antipode, plain iteration converges slowly or not at all.
 _ANTIPODE_DEGREES = 10
@@ -82,7 +82,7 @@ def _with_values(result: str, **groups: dict[str, str]) -> str:
 
 
 def _vincenty(lat1: str, lat2: str, east: str) -> str:
-    """Vincenty's inverse method (Survey Review, 1975), with bisection near the antipode.
+    """Vincenty's inverse method (1975), with bisection near the antipode.
 
     The unknown is `omega`, the difference in longitude on the auxiliary sphere.
     """

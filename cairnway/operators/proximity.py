@@ -9,7 +9,7 @@ between are opened. The answer stays exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,26 +19,21 @@ from cairnway.functions import named
 from cairnway.functions.geodesy import earth_centred
 from cairnway.functions.numbers import rounded
 from cairnway.operators.grid import NEEDS_HEIGHT
-from cairnway.operators.skew import SaltedRows, lookup, spread_out
+from cairnway.operators.skew import SaltedRows, join_summary, lookup, spread_out
 from cairnway.schemas import POSITIONED, TIMED
 from cairnway.session import checkpoint
 
 # Planar distances this close, in degrees, count as equal.
 DISTANCE_TOLERANCE = 1e-12
 
-# A cell with more distinct positions than this is divided. Dividing has a fixed cost, so once it
-# has begun it goes on to much smaller boxes.
-CROWDED_POSITIONS = 512
-_SMALLER_BY = 4
-# Each division cuts every axis in four. Twelve of them reach the precision of a double.
+# A cell with more distinct positions than this is divided, each axis into four. Twelve divisions
+# come down to a micrometre.
+CROWDED_POSITIONS = 256
 _DIVISION_BITS = 2
 _MOST_DIVISIONS = 12
 
 _POSITION = ("lat", "lon")
-
-# Takes pairs of a target and a box, with the `near` and `far` distance between them. Returns the
-# pairs that count as they are, and those whose box must be opened.
-BoxRule = Callable[[DataFrame], tuple[DataFrame | None, DataFrame]]
+_PER_TARGET = "OVER (PARTITION BY lat, lon)"
 
 
 def fill_within_radius(points: DataFrame, metres: float = 5, crowded: int = CROWDED_POSITIONS) -> DataFrame:
@@ -46,14 +41,9 @@ def fill_within_radius(points: DataFrame, metres: float = 5, crowded: int = CROW
 
     `donors` is how many heights were averaged.
     """
-
-    def by_containment(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return pairs.where(f"far <= {metres}"), pairs.where(f"far > {metres}")
-
-    def find(positions: DataFrame, size: int) -> DataFrame:
-        return _within_reach(positions, earth_centred(), metres, by_containment, crowded, size)
-
-    return _fill(points, f"{NEEDS_HEIGHT} AND {TIMED}", find)
+    wanting = f"{NEEDS_HEIGHT} AND {TIMED}"
+    search = _Search(earth_centred(), metres, crowded, nearest_only=False)
+    return _with_mean(points, wanting, search.run(_positions(points, wanting)))
 
 
 def fill_from_nearest(points: DataFrame, degrees: float = 0.00005, crowded: int = CROWDED_POSITIONS) -> DataFrame:
@@ -61,98 +51,109 @@ def fill_from_nearest(points: DataFrame, degrees: float = 0.00005, crowded: int
 
     Distance is planar in degrees. Equally near heights are averaged, and `donors` is how many were.
     """
-    least = "min({0}) OVER (PARTITION BY lat, lon)"
-
-    def by_best_bound(pairs: DataFrame) -> tuple[None, DataFrame]:
-        bounded = pairs.withColumn("bound", F.expr(least.format("far")))
-        return None, bounded.where(f"near <= bound + {DISTANCE_TOLERANCE}")
+    plane = {"x": F.col("lon"), "y": F.col("lat")}
+    search = _Search(plane, degrees + 2 * DISTANCE_TOLERANCE, crowded, nearest_only=True)
+    nearest = (
+        search.run(_positions(points, NEEDS_HEIGHT))
+        .selectExpr("*", f"min(distance) {_PER_TARGET} AS least")
+        .where(f"least <= {degrees + DISTANCE_TOLERANCE}D AND distance <= least + {DISTANCE_TOLERANCE}")
+    )
+    return _with_mean(points, NEEDS_HEIGHT, nearest)
 
-    def find(positions: DataFrame, size: int) -> DataFrame:
-        plane = {"x": F.col("lon"), "y": F.col("lat")}
-        found = _within_reach(positions, plane, degrees + 2 * DISTANCE_TOLERANCE, by_best_bound, crowded, size)
-        return found.withColumn("least", F.expr(least.format("distance"))).where(
-            f"least <= {degrees + DISTANCE_TOLERANCE}D AND distance <= least + {DISTANCE_TOLERANCE}"
-        )
 
-    return _fill(points, NEEDS_HEIGHT, find)
+def _positions(points: DataFrame, wanting: str) -> DataFrame:
+    """Each distinct position with the heights recorded there, and whether a point there wants one."""
+    totals = named(ele_sum="sum(ele)", donors="count(ele)", wanted=f"bool_or({wanting})")
+    return checkpoint(points.where(POSITIONED).groupBy(*_POSITION).agg(*totals))
 
 
-def _fill(points: DataFrame, wanting: str, find: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    size = points.count()
-    positions = checkpoint(
-        points.where(POSITIONED)
-        .groupBy(*_POSITION)
-        .agg(*named(ele_sum="sum(ele)", donors="count(ele)", wanted=f"bool_or({wanting})"))
-    )
-    mean = named(_mean=rounded("sum(ele_sum) / sum(donors)", 2), donors="sum(donors)")
-    fills = find(positions, size).groupBy(*_POSITION).agg(*mean)
-    others = points.where(f"NOT ({wanting})").withColumn("donors", F.expr("0L"))
-    filled = lookup(points.where(wanting), fills, _POSITION, source_rows=size)
+def _with_mean(points: DataFrame, wanting: str, found: DataFrame) -> DataFrame:
+    means = found.groupBy(*_POSITION).agg(*named(_mean=rounded("sum(ele_sum) / sum(donors)", 2), donors="sum(donors)"))
+    filled = lookup(points.where(wanting), means, _POSITION)
     filled = filled.withColumns({"ele": F.col("_mean"), "donors": F.expr("coalesce(donors, 0)")})
+    others = points.where(f"NOT ({wanting})").withColumn("donors", F.expr("0L"))
     return others.unionByName(filled.select(others.columns))
 
 
-def _within_reach(
-    positions: DataFrame, axes: dict[str, Column], reach: float, rule: BoxRule, crowded: int, size: int
-) -> DataFrame:
-    """For each wanted position, the `ele_sum` and `donors` found within reach, by `distance`."""
-    cell = [f"{axis}_cell" for axis in axes]
-    target = [*_POSITION, *axes]
-    width = 4.0 * reach
-    placed = positions.withColumns(axes)
-    sites = placed.where("donors > 0").selectExpr("ele_sum", "donors", *(f"{axis} AS site_{axis}" for axis in axes))
-    sites = _in_cells(sites, axes, width)
-    probes = placed.where("wanted").select(target)
-    for axis in axes:
-        touched = f"sequence(floor(({axis} - {reach}D) / {width}D), floor(({axis} + {reach}D) / {width}D))"
-        probes = probes.withColumn(f"{axis}_cell", F.expr(f"explode({touched})"))
-
-    found = []
-    for division in range(_MOST_DIVISIONS + 1):
-        probing = SaltedRows(probes, cell, _POSITION, size)
-        full_cells = sites.groupBy(*cell).count().where(f"count > {crowded}").select(cell)
-        if division == _MOST_DIVISIONS or full_cells.isEmpty():
-            found.append(_measured(probing.join(sites, "inner"), axes, reach))
-            break
-        by_cell = SaltedRows(sites, cell, [f"site_{axis}" for axis in axes], size)
-        full_cells = checkpoint(full_cells)
-        found.append(_measured(probing.join(by_cell.join(full_cells, "left_anti"), "inner"), axes, reach))
-
-        width /= 2**_DIVISION_BITS
-        sites = checkpoint(_in_cells(by_cell.join(full_cells, "left_semi"), axes, width))
-        descending = checkpoint(spread_out(probing.join(full_cells, "left_semi"), *_POSITION))
-        pairs = _box_pairs(SaltedRows(descending, cell, _POSITION), sites, axes)
-        whole, to_open = rule(pairs.where(f"near <= {reach}D"))
-        if whole is not None:
-            found.append(whole.selectExpr(*_POSITION, "far AS distance", "ele_sum", "donors"))
-        probes = to_open.select(*target, "box.*")
-        crowded = max(1, crowded // _SMALLER_BY) if division == 0 else crowded
-    return reduce(DataFrame.unionByName, found)
-
-
-def _in_cells(sites: DataFrame, axes: Sequence[str], width: float) -> DataFrame:
-    return sites.withColumns({f"{axis}_cell": F.expr(f"floor(site_{axis} / {width}D)") for axis in axes})
-
-
-def _length(component: str, axes: Sequence[str]) -> str:
-    return f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in axes)})"
-
-
-def _measured(pairs: DataFrame, axes: Sequence[str], reach: float) -> DataFrame:
-    distance = _length("{0} - site_{0}", axes)
-    return pairs.selectExpr(*_POSITION, f"{distance} AS distance", "ele_sum", "donors").where(f"distance <= {reach}D")
-
-
-def _box_pairs(probing: SaltedRows, sites: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Pair each probe with the occupied boxes into which its cell has been divided."""
-    cell = [f"{axis}_cell" for axis in axes]
-    bounds = {f"{axis}_{end}": f"{end}(site_{axis})" for axis in axes for end in ("min", "max")}
-    boxes = (
-        sites.groupBy(*cell)
-        .agg(*named(ele_sum="sum(ele_sum)", donors="sum(donors)", **bounds))
-        .withColumn("box", F.struct(*cell))
-        .withColumns({index: F.shiftright(index, _DIVISION_BITS) for index in cell})
-    )
-    near = _length("greatest({0}_min - {0}, {0} - {0}_max, 0)", axes)
-    far = _length("greatest({0}_max - {0}, {0} - {0}_min)", axes)
-    return probing.join(boxes, "inner").select("*", *named(near=near, far=far)).drop(*bounds, *cell)
+@dataclass(frozen=True)
+class _Search:
+    """A search around the wanted positions (targets) for those with heights (sites).
+
+    A probe is a target together with one cell that it has to look into.
+    """
+
+    axes: dict[str, Column]
+    reach: float
+    crowded: int
+    nearest_only: bool
+
+    def run(self, positions: DataFrame) -> DataFrame:
+        """For each target, the `ele_sum` and `donors` that are within reach, by `distance`."""
+        size, width = positions.count(), 4.0 * self.reach
+        placed = positions.withColumns(self.axes)
+        sites = placed.where("donors > 0").selectExpr("ele_sum", "donors", *self._each("{0} AS site_{0}"))
+        sites = self._in_cells(sites, width)
+        probes = self._first_probes(placed.where("wanted"), width)
+
+        found = []
+        for division in range(_MOST_DIVISIONS + 1):
+            probing = SaltedRows(probes, self._cell, _POSITION, size)
+            full = checkpoint(sites.groupBy(self._cell).count().where(f"count > {self.crowded}").drop("count"))
+            if division == _MOST_DIVISIONS or full.isEmpty():
+                found.append(self._measured(probing, sites))
+                break
+            sites_by_cell = SaltedRows(sites, self._cell, self._each("site_{0}"))
+            found.append(self._measured(probing, sites_by_cell.join(full, "left_anti")))
+
+            width /= 2**_DIVISION_BITS
+            sites = checkpoint(self._in_cells(sites_by_cell.join(full, "left_semi"), width))
+            boxes = self._boxes_in_reach(checkpoint(spread_out(probing.join(full, "left_semi"), *_POSITION)), sites)
+            if self.nearest_only:
+                bounded = boxes.selectExpr("*", f"min(far) {_PER_TARGET} AS bound")
+                to_open = bounded.where(f"near <= bound + {DISTANCE_TOLERANCE}")
+            else:
+                inside = boxes.where(f"far <= {self.reach}D")
+                found.append(inside.selectExpr(*_POSITION, "far AS distance", "ele_sum", "donors"))
+                to_open = boxes.where(f"far > {self.reach}D")
+            probes = to_open.select(*_POSITION, *self.axes, "box.*")
+        return reduce(DataFrame.unionByName, found)
+
+    @property
+    def _cell(self) -> list[str]:
+        return self._each("{0}_cell")
+
+    def _each(self, template: str) -> list[str]:
+        return [template.format(axis) for axis in self.axes]
+
+    def _length(self, component: str) -> str:
+        return f"sqrt({' + '.join(self._each(f'pow({component}, 2)'))})"
+
+    def _in_cells(self, sites: DataFrame, width: float) -> DataFrame:
+        return sites.withColumns({f"{axis}_cell": F.expr(f"floor(site_{axis} / {width}D)") for axis in self.axes})
+
+    def _first_probes(self, targets: DataFrame, width: float) -> DataFrame:
+        probes = targets.select(*_POSITION, *self.axes)
+        for axis in self.axes:
+            first, last = (f"floor(({axis} {sign} {self.reach}D) / {width}D)" for sign in "-+")
+            probes = probes.withColumn(f"{axis}_cell", F.expr(f"explode(sequence({first}, {last}))"))
+        return probes
+
+    def _measured(self, probing: SaltedRows, sites: DataFrame) -> DataFrame:
+        pairs = probing.join(sites, "inner").withColumn("distance", F.expr(self._length("{0} - site_{0}")))
+        return pairs.where(f"distance <= {self.reach}D").select(*_POSITION, "distance", "ele_sum", "donors")
+
+    def _boxes_in_reach(self, probes: DataFrame, sites: DataFrame) -> DataFrame:
+        """Pair probes with the occupied boxes of their divided cell, by `near` and `far` distance."""
+        bounds = {f"{axis}_{end}": f"{end}(site_{axis})" for axis in self.axes for end in ("min", "max")}
+        boxes = (
+            sites.groupBy(self._cell)
+            .agg(*named(ele_sum="sum(ele_sum)", donors="sum(donors)", **bounds))
+            .withColumn("box", F.struct(*self._cell))
+            .withColumns({index: F.shiftright(index, _DIVISION_BITS) for index in self._cell})
+        )
+        distances = named(
+            near=self._length("greatest({0}_min - {0}, {0} - {0}_max, 0)"),
+            far=self._length("greatest({0}_max - {0}, {0} - {0}_min)"),
+        )
+        pairs = join_summary(probes, boxes, self._cell, "inner", _POSITION)
+        return pairs.select("*", *distances).where(f"near <= {self.reach}D")

@@ -17,6 +17,9 @@ MAX_JUMP_M = 5000
 # A gap this many times a track's median gap is outsized.
 OUTSIZED_GAP_FACTOR = 1000
 
+# The id of the recorded track that a piece was cut from.
+UNSPLIT_UID = "substring_index(track_uid, '_seg', 1)"
+
 PIECE_AGGREGATES = {"start_time": "min(time)", "end_time": "max(time)", "points": "count(*)"}
 
 

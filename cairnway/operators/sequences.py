@@ -208,25 +208,30 @@ class Sequences:
         return f"struct({', '.join(f'{column} AS place_{i}' for i, column in enumerate(self.order))})"
 
     def _find_hot_groups(self, measured: Measured) -> HotGroups | None:
-        sample, per_block, per_task = measured.sample()
+        # A track can only be hot if its archive is, and the archive is far cheaper to look at.
+        # There are fewer hot keys than `MAX_BLOCKS`, which bounds this list and the cuts.
+        leading_key = F.col(self.keys[0])
+        suspects = [row[0] for row in measured.hot_keys(self.keys[:1]).collect()]
+        if not suspects:
+            return None
+        prefilter = leading_key.isin([value for value in suspects if value is not None]) | leading_key.isNull()
         cuts = checkpoint(
-            sample.select(*named(_group=self._group, place=self._place))
+            measured.sample(prefilter)
+            .select(*named(_group=self._group, place=self._place))
             .selectExpr(
                 "*",
                 "row_number() OVER (PARTITION BY _group ORDER BY place) AS rank",
                 "count(*) OVER (PARTITION BY _group) AS sampled",
             )
-            .where(f"sampled > {per_task} AND rank % {per_block} = 0")
+            .where(f"sampled > {measured.samples_per_task} AND rank % {measured.samples_per_block} = 0")
             .groupBy("_group")
             .agg(F.expr("sort_array(collect_list(place)) AS _cuts"))
+            # In one partition the few hot groups get consecutive ids, which leaves room for their blocks.
             .repartition(1)
             .selectExpr("*", f"shiftleft(monotonically_increasing_id(), {MAX_BLOCKS.bit_length()}) + 1 AS _first_block")
         )
-        most_cuts, leading_values = cuts.selectExpr("max(size(_cuts))", f"collect_set(_group.{self.keys[0]})").first()
-        if most_cuts is None:
-            return None
-        leading_key = F.col(self.keys[0])
-        return HotGroups(cuts, most_cuts, leading_key.isin(leading_values) | leading_key.isNull())
+        most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
+        return None if most_cuts is None else HotGroups(cuts, most_cuts, prefilter)
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_group", F.expr(self._group)).join(F.broadcast(self.hot.cuts), "_group", "left")

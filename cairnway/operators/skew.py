@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.session import checkpoint, task_rows
@@ -36,11 +36,26 @@ class Measured:
     def fits_one_task(self) -> bool:
         return self.size <= self.limit
 
-    def sample(self) -> tuple[DataFrame, int, int]:
-        """A sample of the rows, with how many of them stand for a block and how many for the limit."""
-        block = max(1, self.limit // _BLOCKS_PER_TASK)
-        per_block = min(block, _SAMPLES_PER_BLOCK)
-        return self.frame.sample(per_block / block, seed=0), per_block, self.limit * per_block // block
+    @property
+    def block_rows(self) -> int:
+        return max(1, self.limit // _BLOCKS_PER_TASK)
+
+    @property
+    def samples_per_block(self) -> int:
+        return min(self.block_rows, _SAMPLES_PER_BLOCK)
+
+    @property
+    def samples_per_task(self) -> int:
+        """A key with more rows than this in the sample is hot."""
+        return self.limit * self.samples_per_block // self.block_rows
+
+    def sample(self, condition: Column | str = "true") -> DataFrame:
+        return self.frame.where(condition).sample(self.samples_per_block / self.block_rows, seed=0)
+
+    def hot_keys(self, keys: Sequence[str]) -> DataFrame:
+        """The keys that are too large for one task, each with the number of `_blocks` it should have."""
+        counts = self.sample().groupBy(*keys).count().where(f"count > {self.samples_per_task}")
+        return counts.selectExpr(*keys, f"count DIV {self.samples_per_block} AS _blocks")
 
 
 def measure(frame: DataFrame, source_rows: int | None = None) -> Measured:
@@ -72,28 +87,22 @@ class SaltedRows:
         measured = measure(rows, source_rows)
         self._keys = list(keys)
         self._rows = measured.frame
-        self._hot = None if measured.fits_one_task else _hot_keys(measured, self._keys)
-        if self._hot is not None:
-            salt = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))"
+        self._hot = None
+        if not measured.fits_one_task and not (hot := checkpoint(measured.hot_keys(keys))).isEmpty():
+            self._hot = hot
+            salt = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_blocks, 1))"
             self._rows = self._with_salt(self._rows, salt)
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """Join a table with few rows per key; `how` is inner, left, left_semi or left_anti."""
         if self._hot is None:
             return self._rows.join(table, self._keys, how)
-        copies = self._with_salt(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        copies = self._with_salt(table, "explode(sequence(0L, coalesce(_blocks, 1) - 1))")
         return self._rows.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
     def _with_salt(self, frame: DataFrame, salt: str) -> DataFrame:
         marked = frame.join(F.broadcast(self._hot), self._keys, "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
-
-
-def _hot_keys(measured: Measured, keys: list[str]) -> DataFrame | None:
-    sample, per_block, per_task = measured.sample()
-    counts = sample.groupBy(*keys).count().where(f"count > {per_task}")
-    hot = checkpoint(counts.selectExpr(*keys, f"count DIV {per_block} AS _salts"))
-    return None if hot.isEmpty() else hot
+        return marked.withColumn("_salt", F.expr(salt)).drop("_blocks")
 
 
 def lookup(

@@ -2,53 +2,72 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
-from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnway.functions import named
 from cairnway.functions.times import iso_text, utc_date
+from cairnway.operators.sequences import Sequences, after, before
 from cairnway.sources.filesystem import Folder, task_filesystem, task_output
 from cairnway.sources.folders import RecordingFolder
 from cairnway.sources.recordings import decode_files, recorded_points
 
-_OPENING = (
-    '<?xml version="1.0" encoding="UTF-8"?>\n'
-    '<gpx version="1.1" creator="cairnway" xmlns="http://www.topografix.com/GPX/1/1">\n'
+_DOCUMENT_START = (
+    b'<?xml version="1.0" encoding="UTF-8"?>\n'
+    b'<gpx version="1.1" creator="cairnway" xmlns="http://www.topografix.com/GPX/1/1">\n'
 )
+_TRACK_START = "<trk><name>%s</name><desc>%s</desc><src>%s</src><trkseg>\n"
+_POINT = '<trkpt lat="%s" lon="%s">%s<time>%s</time></trkpt>\n'
+_TRACK_END = "</trkseg></trk>\n"
+_DOCUMENT_END = b"</gpx>\n"
+
 # XML cannot hold these characters, or changes them on reading. They are percent-encoded.
-_NOT_XML_SAFE = re.compile(r"[%\x00-\x1f￾￿]")
+_NOT_XML_SAFE = r"[%\x00-\x1f\x{fffe}\x{ffff}]"
 
 
 def write_daily_gpx(points: DataFrame, folder: str) -> int:
     """Write `<archive_id>/<name>.gpx` for each archive and `file_name`; returns how many files that made.
 
     Each `track` label and UTC day becomes a GPX track named `yyyyMMdd`, with the label as its
-    description and the file name as its source. Spark sorts and formats the points, and a task only
-    streams the lines into their files, so a document of any size needs no memory.
+    description and the file name as its source. The text is put together block by block; all that
+    one task does for a document is to copy its finished blocks into the file.
     """
     target = Folder(points.sparkSession, folder)
     target.create()
+    order = ("track", "time", "line_id")
+    gpx_track = "struct(track, day)"
+    documents = (
+        Sequences.of(points, ("archive_id", "file_name"), order)
+        .with_columns(day=utc_date("time"))
+        .scan(earlier=before(gpx_track), later=after(gpx_track))
+    )
+    track_start = F.format_string(
+        _TRACK_START, F.expr("replace(string(day), '-')"), _xml_text("track"), _xml_text("file_name")
+    )
+    height = F.coalesce(F.concat(F.lit("<ele>"), _decimal("ele"), F.lit("</ele>")), F.lit(""))
+    text = F.concat_ws(
+        "",
+        F.when(F.expr(f"NOT earlier <=> {gpx_track}"), track_start),
+        F.format_string(_POINT, _decimal("lat"), _decimal("lon"), height, iso_text("time")),
+        F.when(F.expr(f"NOT later <=> {gpx_track}"), _TRACK_END),
+    )
     # Names of any length and spelling get distinct, portable file names.
     stem = r"left(regexp_replace(file_name, r'(?i)\.csv\z|[^\p{L}\p{N} ()-]', '-'), 48)"
-    path = f"archive_id || '/' || {stem} || left(md5(file_name), 16) || '.gpx'"
-    height = f"coalesce('<ele>' || {_decimal('ele')} || '</ele>', '')"
-    position = f"""'<trkpt lat="' || {_decimal("lat")} || '" lon="' || {_decimal("lon")} || '">'"""
-    line = F.concat(F.expr(f"{position} || {height} || '<time>'"), iso_text("time"), F.lit("</time></trkpt>\n"))
-    lines = (
-        points.repartition("archive_id", "file_name")
-        .sortWithinPartitions("archive_id", "file_name", "track", "time", "line_id")
-        .select(*named(path=path, file_name="file_name", track="track", day=utc_date("time").cast("string"), line=line))
+    blocks = (
+        documents.frame.withColumn("text", text)
+        .groupBy(*documents.block_keys)
+        .agg(F.expr(f"array_join(sort_array(collect_list(struct({', '.join(order)}, text))).text, '') AS text"))
+        .repartition(*documents.keys)
+        .sortWithinPartitions(*documents.block_keys)
+        .select(*named(path=f"archive_id || '/' || {stem} || left(md5(file_name), 16) || '.gpx'", text="binary(text)"))
     )
-    written = lines.mapInArrow(partial(_write_documents, uri=target.uri), "written bigint")
+    written = blocks.mapInArrow(partial(_write_documents, uri=target.uri), "written bigint")
     return written.selectExpr("coalesce(sum(written), 0)").first()[0]
 
 
@@ -63,27 +82,25 @@ def read_daily_gpx(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumnsRenamed({"label": "track", "track_name": "title"})
 
 
-def _decimal(number: str) -> str:
-    """SQL for a double as text. GPX allows no exponent, so one is used only if digits would be lost."""
+def _decimal(number: str) -> Column:
+    """A double as text. GPX allows no exponent, so one is used only if digits would be lost."""
     text, fixed = f"string({number})", f"try_cast({number} AS decimal(38, 24))"
-    written_out = rf"regexp_replace(replace(format_number({fixed}, 24), ',', ''), r'\.?0+\z', '')"
-    return f"if(contains({text}, 'E') AND double({fixed}) = {number}, {written_out}, {text})"
+    written_out = rf"regexp_replace(replace(format_number({fixed}, 24), ','), r'\.?0+\z', '')"
+    return F.expr(f"if(contains({text}, 'E') AND double({fixed}) = {number}, {written_out}, {text})")
 
 
-def _xml_text(text: str) -> str:
-    return escape(_NOT_XML_SAFE.sub(lambda match: quote(match[0]), text))
+def _xml_text(text: str) -> Column:
+    characters = f"regexp_extract_all({text}, '(?s).', 0)"
+    safe = f"array_join(transform({characters}, c -> if(c RLIKE r'{_NOT_XML_SAFE}', url_encode(c), c)), '')"
+    return F.expr(f"replace(replace(replace({safe}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')")
 
 
 def _write_documents(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     filesystem, folder = task_filesystem(uri)
     rows = (row for batch in batches for row in batch.to_pylist())
-    for path, document in groupby(rows, itemgetter("path")):
+    for path, blocks in groupby(rows, itemgetter("path")):
         with task_output(filesystem, f"{folder}/{path}") as stream:
-            stream.write(_OPENING.encode())
-            for (file_name, label, day), fixes in groupby(document, itemgetter("file_name", "track", "day")):
-                about = f"<desc>{_xml_text(label)}</desc><src>{_xml_text(file_name)}</src>"
-                stream.write(f"<trk><name>{day.replace('-', '')}</name>{about}<trkseg>\n".encode())
-                stream.writelines(fix["line"].encode() for fix in fixes)
-                stream.write(b"</trkseg></trk>\n")
-            stream.write(b"</gpx>\n")
+            stream.write(_DOCUMENT_START)
+            stream.writelines(block["text"] for block in blocks)
+            stream.write(_DOCUMENT_END)
         yield pa.record_batch({"written": [1]})

@@ -98,6 +98,7 @@ _CSV_LINES = [
     "a,0,1,2,3,2021-02-29 10:00:00",
     "a,0,1,2,3,2020-06-01 24:00:00",
     "a,0,1,2,3,2020-06-01",
+    "🚲\x01,0,1,2,3,2020-06-01 10:00:00",
     '"' + 'x""' * 20_000 + '",0,1,2,3,2020-06-01 10:00:00',
 ]
 
@@ -106,6 +107,7 @@ def write_tables(folder: Path) -> str:
     random = Random(7)
     stored = _points(random)
     lines = [(name, text) for name in ("día/a.csv", "DÍA/A.csv", "") for text in _CSV_LINES]
+    lines += [("long.csv", f"{i % 2},0,{i / 9},2,,2020-06-{1 + i % 3:02d} 10:{i % 50:02d}:00") for i in range(200)]
     tables = {
         "gps_points": random.sample(stored, len(stored)),
         "point_arrivals": _arrivals(random, stored),

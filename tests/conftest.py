@@ -11,7 +11,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[8]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[8,2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "4g",

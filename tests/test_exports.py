@@ -7,6 +7,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from cairnway import schemas
 from cairnway.plans import exchange, timeline
@@ -38,6 +39,7 @@ def test_csv_has_a_header_whole_seconds_and_empty_nulls_in_track_order(spark, wa
 
 
 def test_gpx_has_one_track_per_label_and_day(spark, warehouse):
+    # The lines, including the broken one, are made up for the test.
     texts = ["a&b,0,1,-1e-5,,2020-06-02 00:00:00.5", "a&b,0,2,0,7,2020-06-01 23:59:59", "nonsense"]
     rows = [{"line_id": i, "archive_id": 4, "file_name": "../x.csv", "line_text": text} for i, text in enumerate(texts)]
     exchange.csv_to_daily_gpx(frame(spark, rows, schemas.CSV_LINES), warehouse)
@@ -72,6 +74,18 @@ def test_the_stored_timeline_is_in_time_order_within_each_archive(spark, data_di
     assert all(times == sorted(times) for times in runs)
 
 
+def test_a_task_that_dies_half_way_leaves_no_trace_in_the_output(spark, tmp_path):
+    def die_on_the_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is gone")
+            yield batch
+
+    rows = spark.range(0, 100_000, 1, 2).selectExpr("id", "binary(NULL) AS geometry")
+    assert write_geoparquet(rows.mapInArrow(die_on_the_first_attempt, rows.schema), str(tmp_path), "Point") == 100_000
+    assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == list(range(100_000))
+
+
 def test_geoparquet_without_rows_is_still_readable(spark, tmp_path):
     assert write_geoparquet(points(spark), str(tmp_path / "none"), "Point") == 0
     schema = pq.read_table(tmp_path / "none").schema

@@ -1,8 +1,11 @@
 """Stored tables end up right whatever the order of batches, and after stops at awkward moments."""
 
+from collections import Counter
+
 import pytest
 
 from cairnway import schemas
+from cairnway.operators.points import union_sources
 from cairnway.plans import incremental
 from cairnway.sources.warehouse import Table
 from tests.builders import at, frame, points, rows_of, seconds_of, simple_gpx, track
@@ -68,15 +71,25 @@ def test_the_grid_withdraws_replaced_heights_and_writes_only_touched_cells(spark
     assert (updated.status, updated.arrival_id, len(updated.geometry)) == ("updated", 50, 21)
 
 
-def test_a_late_fix_joins_two_trips_and_other_archives_are_left_alone(spark, warehouse):
-    stored = points(spark, track("a", [0, 1, 5000, 5001]), track("b", [0, 1], archive_id=2))
+def test_late_fixes_join_trips_undo_copies_and_swallow_tracks_but_leave_the_rest_alone(spark, warehouse):
+    stored = points(
+        spark,
+        track("a", [0, 1, 5000, 5001]),
+        track("bystander", [9000, 9001]),
+        *(track(name, [0, 1], archive_id=archive) for name in "ab" for archive in (2, 3)),
+        track("swallowed", [5, 6], archive_id=3),
+        track("a", [0, 1], archive_id=4),
+    )
     incremental.seed_points(stored, warehouse)
     incremental.refresh_trips(warehouse)
-    incremental.merge_arrivals(arrival(spark, 99, 1, 2500), warehouse)
+    late = [arrival(spark, 99, 1, 2500), arrival(spark, 7, 2, 3, archive_id=2), arrival(spark, 98, 3, 9, archive_id=3)]
+    incremental.merge_arrivals(union_sources(*late), warehouse)
     for _ in range(2):
         incremental.refresh_trips(warehouse)
 
     trips = warehouse.table("live_trips")
-    assert [(row["archive_id"], row["points"]) for row in rows_of(trips.read(), "archive_id")] == [(1, 5), (2, 2)]
+    found = [(row["archive_id"], seconds_of(row["start_time"]), row["points"]) for row in rows_of(trips.read())]
+    assert sorted(found) == [(1, 0, 5), (1, 9000, 2), (2, 0, 2), (2, 1, 2), (3, 0, 3), (4, 0, 2)]
     assert trips.head.version == 1
-    assert [row.archive_id for row in trips.changed_keys(since=0).collect()] == [1, 1, 1]
+    rewritten = Counter(row.archive_id for row in trips.changed_keys(since=0).distinct().collect())
+    assert (rewritten[1], rewritten[4]) == (3, 0)

@@ -88,6 +88,7 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, warehouse):
     root = tmp_path / "watched é"
     folder = RecordingFolder(spark, write_tree(root, {"1/a b/x[1].gpx": simple_gpx(1, 2), "1/notes.txt": b"hello"}))
     load_recordings(folder, warehouse).awaitTermination()
+    # The two damaged files are made up for the test.
     write_tree(root, {"1/c/x[1].gpx": simple_gpx(1, 2), "2/old.FIT": simple_fit(1), "2/bad.gpx": b"<", "2/0.fit": b""})
     os.utime(root / "2/old.FIT", (1e9, 1e9))
     load_recordings(folder, warehouse).awaitTermination()

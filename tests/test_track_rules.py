@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 
 from cairnway.operators.containment import covering_tracks, flag_subtracks, subtrack_pairs, uncontained_spans
 from cairnway.operators.copies import drop_copies
+from cairnway.operators.lines import track_lines
+from cairnway.operators.movement import by_track
 from cairnway.operators.overlaps import overlap_groups
 from cairnway.operators.points import TimeRange, extract_time_ranges, filter_time, stage_points
 from cairnway.operators.segments import find_stops
@@ -16,7 +18,7 @@ from cairnway.operators.spikes import flag_speed_spikes
 from cairnway.operators.timeline import fuse_simultaneous
 from cairnway.plans.cleaning import Cleaning
 from cairnway.plans.timeline import fine_tracks
-from cairnway.plans.tracks import trip_points, trips
+from cairnway.plans.tracks import trip_points
 from tests.builders import METRES_PER_DEGREE, at, column, frame, points, rows_of, seconds_of, track
 
 
@@ -82,7 +84,7 @@ def test_copies_by_times_and_by_summary(spark):
 def test_a_gap_of_exactly_an_hour_does_not_split(spark):
     fixes = points(spark, track("a", [0, 10, 3610, 7211]), track("b", [9000, 9001]))
     assert suffixes(trip_points(fixes)) == ["_seg1", "_seg1", "_seg1", "_seg2", "", ""]
-    assert column(trips(fixes), "points", "start_time") == [3, 2]
+    assert column(track_lines(by_track(trip_points(fixes))), "points", "start_time") == [3, 2]
 
 
 def test_cleaning_breaks_only_above_a_thousand_median_gaps(spark):
