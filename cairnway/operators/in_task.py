@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cairnway.schemas import TRACK
 from cairnway.session import checkpoint
 from cairnway.sources.filesystem import checkpoint_as_table
 
@@ -20,6 +21,7 @@ GroupFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
 # The time at which a piece of a track starts, which identifies it within the track.
 PIECE = "piece"
+PIECE_KEYS = (*TRACK, PIECE)
 
 
 def map_groups(
@@ -60,28 +62,28 @@ def micros(times: pa.ChunkedArray) -> np.ndarray:
 
 
 def divide_until_small(
-    rows: DataFrame, keys: Sequence[str], limit: int, choose_cuts: Callable[[DataFrame], DataFrame], share_cut: bool
+    rows: DataFrame,
+    limit: int,
+    choose_cuts: Callable[[DataFrame], DataFrame],
+    apply_cuts: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
-    """Take the first steps of a divide-and-conquer with Spark, until each piece fits in a task.
+    """Take the first steps of a divide-and-conquer with Spark, until each piece of a track fits in a task.
 
-    `keys` end in `PIECE`. `choose_cuts` gets the rows of all pieces over `limit` and returns the keys
-    of those to divide, with the time `cut` at which the second half starts. With `share_cut`, the row
-    at the cut also ends the first half. Returns the rows of the small pieces, and the rows of the
-    large ones that need no dividing.
+    `choose_cuts` gets the rows of all pieces over `limit` and returns a row for each piece to divide.
+    `apply_cuts` gets the rows of those pieces joined to it, and gives them their new `PIECE`. The result
+    is the rows of the small pieces, and the rows of the large ones that need no dividing.
 
     `limit` grows with the table (see `skew.measure`), which bounds the broadcasts of large pieces.
     """
-    keys = list(keys)
-    halves = f"array(if(time {'<=' if share_cut else '<'} cut, {PIECE}, NULL), if(time >= cut, cut, NULL))"
+    keys = list(PIECE_KEYS)
     small, settled = [], [rows.where("false")]
     while True:
         rows = checkpoint(rows)
-        large = checkpoint(rows.groupBy(*keys).count().where(f"count > {limit}").select(keys))
+        large = checkpoint(rows.groupBy(keys).count().where(f"count > {limit}").select(keys))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, small, rows), reduce(DataFrame.unionByName, settled)
         small.append(rows.join(F.broadcast(large), keys, "left_anti"))
         rows = rows.join(F.broadcast(large), keys, "left_semi")
         cuts = F.broadcast(checkpoint_as_table(choose_cuts(rows)))
         settled.append(rows.join(cuts, keys, "left_anti"))
-        rows = rows.join(cuts, keys).withColumn(PIECE, F.expr(f"explode({halves})"))
-        rows = rows.where(f"{PIECE} IS NOT NULL").drop("cut")
+        rows = apply_cuts(rows.join(cuts, keys)).select(rows.columns)

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions import named
-from cairnway.operators.in_task import PIECE, divide_until_small, map_groups
+from cairnway.operators.in_task import PIECE, PIECE_KEYS, divide_until_small, map_groups
 from cairnway.operators.movement import track_fixes
 from cairnway.operators.proximity import DISTANCE_TOLERANCE
 from cairnway.operators.sequences import Sequences, group_min, running_count
 from cairnway.schemas import TRACK
 
 _FIX = ("time", "point_id", "lat", "lon")
-_PIECE_KEYS = [*TRACK, PIECE]
 
 
 def simplify_tracks(points: DataFrame, degrees: float = 0.00005) -> DataFrame:
@@ -34,38 +33,44 @@ def simplify_tracks(points: DataFrame, degrees: float = 0.00005) -> DataFrame:
     tracks = track_fixes(points)
     vertices = thin_in_tasks(tracks.ordinary_groups.frame, tracks.block_keys)
     if tracks.is_cut:
-        hot = tracks.hot_groups.scan(**{PIECE: group_min("time")}).rows.select(*_PIECE_KEYS, *_FIX)
+        hot = tracks.hot_groups.scan(**{PIECE: group_min("time")}).rows.select(*PIECE_KEYS, *_FIX)
         farthest = partial(_farthest_fixes, degrees=degrees)
-        small, straight = divide_until_small(hot, _PIECE_KEYS, tracks.limit, farthest, share_cut=True)
+        small, straight = divide_until_small(hot, tracks.limit, farthest, _halves)
         straight_ends = _ends(straight).selectExpr(*TRACK, "inline(array(a, b))")
-        vertices = vertices.unionByName(thin_in_tasks(small, _PIECE_KEYS).unionByName(straight_ends).distinct())
+        vertices = vertices.unionByName(thin_in_tasks(small, list(PIECE_KEYS)).unionByName(straight_ends).distinct())
     numbered = Sequences.of(vertices, TRACK, ("time",), tracks.size).scan(vertex_no=running_count())
     return numbered.with_columns(vertex_no="vertex_no - 1").rows
 
 
 def _ends(fixes: DataFrame) -> DataFrame:
     fix = f"struct({', '.join(_FIX)})"
-    return fixes.groupBy(*_PIECE_KEYS).agg(*named(a=f"min({fix})", b=f"max({fix})"))
+    return fixes.groupBy(*PIECE_KEYS).agg(*named(a=f"min({fix})", b=f"max({fix})"))
 
 
 def _farthest_fixes(fixes: DataFrame, degrees: float) -> DataFrame:
     """The time of the next vertex of each large piece. The broadcasts have one row per such piece."""
     along = "try_divide((lon - a.lon) * dx + (lat - a.lat) * dy, dx * dx + dy * dy)"
     measured = (
-        fixes.join(F.broadcast(_ends(fixes)), _PIECE_KEYS)
+        fixes.join(F.broadcast(_ends(fixes)), list(PIECE_KEYS))
         .selectExpr("*", "b.lon - a.lon AS dx", "b.lat - a.lat AS dy")
         .selectExpr("*", f"least(greatest({along}, 0), 1) AS along")
-        .selectExpr(*_PIECE_KEYS, "time", "hypot(lon - a.lon - along * dx, lat - a.lat - along * dy) AS distance")
+        .selectExpr(*PIECE_KEYS, "time", "hypot(lon - a.lon - along * dx, lat - a.lat - along * dy) AS distance")
     )
-    peaks = measured.groupBy(*_PIECE_KEYS).agg(F.max("distance").alias("peak"))
+    peaks = measured.groupBy(*PIECE_KEYS).agg(F.max("distance").alias("peak"))
     return (
-        measured.join(F.broadcast(peaks.where(f"peak > {degrees + DISTANCE_TOLERANCE}D")), _PIECE_KEYS)
+        measured.join(F.broadcast(peaks.where(f"peak > {degrees + DISTANCE_TOLERANCE}D")), list(PIECE_KEYS))
         .where(f"distance >= peak - {DISTANCE_TOLERANCE}")
-        .groupBy(*_PIECE_KEYS)
+        .groupBy(*PIECE_KEYS)
         .agg(F.min("time").alias("cut"))
     )
 
 
+def _halves(fixes: DataFrame) -> DataFrame:
+    """Divide each piece at its `cut`. The new vertex ends one half and starts the other."""
+    halves = f"explode(array(if(time <= cut, {PIECE}, NULL), if(time >= cut, cut, NULL)))"
+    return fixes.withColumn(PIECE, F.expr(halves)).where(f"{PIECE} IS NOT NULL")
+
+
 def _thin(fixes: pa.Table, starts: np.ndarray, degrees: float) -> pa.Table:
     """Divide all open segments of all tracks at once, one level of the recursion at a time."""
     x, y = fixes["lon"].to_numpy(), fixes["lat"].to_numpy()

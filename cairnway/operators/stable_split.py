@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -10,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions import named
-from cairnway.operators.in_task import PIECE, divide_until_small, map_groups, micros
+from cairnway.operators.in_task import PIECE, PIECE_KEYS, divide_until_small, map_groups, micros
 from cairnway.operators.movement import by_track
 from cairnway.operators.quantiles import quantiles_of_counts
 from cairnway.operators.segments import MAX_GAP_S, OUTSIZED_GAP_FACTOR, PIECE_AGGREGATES
-from cairnway.operators.sequences import Sequences, before, running_count
+from cairnway.operators.sequences import Sequences, before, group_min, group_sum, running_count, running_sum
 from cairnway.schemas import TRACK
 
-_PIECE_KEYS = (*TRACK, PIECE)
+_PIECES = "archive_id bigint, track_uid string, start_time timestamp, end_time timestamp, points bigint"
 
 
 def stable_segments(points: DataFrame, max_gap_s: float = MAX_GAP_S, factor: float = OUTSIZED_GAP_FACTOR) -> DataFrame:
@@ -27,37 +28,54 @@ def stable_segments(points: DataFrame, max_gap_s: float = MAX_GAP_S, factor: flo
     times its own median gap, it is cut there (at the earliest of equals) and the halves are examined.
     """
     max_gap = round(max_gap_s * 1e6)
-    tracks = by_track(points).scan(gap=before("unix_micros(time)"))
-    tracks = tracks.with_columns(gap="unix_micros(time) - gap").where("NOT gap <=> 0")
 
-    def split_in_tasks(fixes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        schema = fixes.groupBy(*TRACK).agg(*named(**PIECE_AGGREGATES)).schema
+    def split_in_tasks(fixes: DataFrame, keys: Sequence[str]) -> DataFrame:
         split = partial(_split, max_gap=max_gap, factor=factor)
-        return map_groups(fixes.select(*keys, "time"), keys, ("time",), split, schema)
+        return map_groups(fixes.select(*keys, "time"), keys, ("time",), split, _PIECES)
 
-    pieces = split_in_tasks(tracks.ordinary_groups.frame, tuple(tracks.block_keys))
+    tracks = by_track(points).scan(earlier=before("time"))
+    tracks = tracks.with_columns(gap="unix_micros(time) - unix_micros(earlier)").where("NOT gap <=> 0")
+    pieces = split_in_tasks(tracks.ordinary_groups.frame, tracks.block_keys)
     if tracks.is_cut:
         opens_piece = f"if(gap <= {max_gap}, NULL, time)"
         hot = tracks.hot_groups.scan(opened=before(opens_piece)).rows
-        hot = hot.selectExpr(*TRACK, f"coalesce({opens_piece}, opened) AS {PIECE}", "time", "gap")
-        outsized = partial(_outsized_gaps, factor=factor, size=tracks.size)
-        small, stable = divide_until_small(hot, _PIECE_KEYS, tracks.limit, outsized, share_cut=False)
-        stable = stable.groupBy(*_PIECE_KEYS).agg(*named(**PIECE_AGGREGATES)).drop(PIECE)
-        pieces = pieces.unionByName(split_in_tasks(small, _PIECE_KEYS)).unionByName(stable)
+        small, stable = divide_until_small(
+            hot.selectExpr(*TRACK, f"coalesce({opens_piece}, opened) AS {PIECE}", "time", "gap"),
+            tracks.limit,
+            partial(_outsized_gaps, factor=factor, size=tracks.size),
+            partial(_cut_at_largest_gaps, factor=factor),
+        )
+        stable = stable.groupBy(*PIECE_KEYS).agg(*named(**PIECE_AGGREGATES)).drop(PIECE)
+        pieces = pieces.unionByName(split_in_tasks(small, PIECE_KEYS)).unionByName(stable)
     numbered = Sequences.of(pieces, TRACK, ("start_time",), tracks.size).scan(number=running_count()).rows
     return numbered.selectExpr(*TRACK, "number - 1 AS segment_id", *PIECE_AGGREGATES)
 
 
 def _outsized_gaps(fixes: DataFrame, factor: float, size: int) -> DataFrame:
-    """The time after the largest gap of each piece, if that gap is outsized."""
-    inner = fixes.where(f"time > {PIECE}")
-    counts = inner.groupBy(*_PIECE_KEYS, F.col("gap").alias("value")).count()
-    medians = quantiles_of_counts(counts, _PIECE_KEYS, {"median": 0.5}, size)
-    largest = inner.groupBy(*_PIECE_KEYS).agg(*named(largest="max(gap)", cut="min_by(time, struct(-gap, time))"))
-    return largest.join(medians, list(_PIECE_KEYS)).where(f"largest > {factor} * median").select(*_PIECE_KEYS, "cut")
+    """The pieces whose `largest` gap is outsized."""
+    counts = fixes.where(f"time > {PIECE}").groupBy(*PIECE_KEYS, F.col("gap").alias("value")).count()
+    gaps = quantiles_of_counts(counts, PIECE_KEYS, {"median": 0.5, "largest": 1.0}, size)
+    return gaps.where(f"largest > {factor} * median").drop("median")
+
+
+def _cut_at_largest_gaps(fixes: DataFrame, factor: float) -> DataFrame:
+    """Cut each piece at the first of its largest gaps, and at all further ones that are sure to follow.
+
+    A logger that sleeps at fixed intervals has countless equal gaps, too many to take one by one. As
+    long as most gaps after a cut are small, so is their median, and the next equal gap is cut too.
+    """
+    vote = f"if({factor} * gap < largest, 1, -1)"
+    return (
+        Sequences.of(fixes, PIECE_KEYS, ("time",))
+        .with_columns(cut=f"if(time > {PIECE} AND gap = largest, time, NULL)")
+        .scan(earlier_cut=before("cut"), votes_so_far=running_sum(vote), votes=group_sum(vote))
+        .scan(last_sure_cut=group_min("if(votes <= votes_so_far, cut, NULL)"))
+        .rows.withColumn(PIECE, F.expr(f"least(coalesce(cut, earlier_cut, {PIECE}), last_sure_cut)"))
+    )
 
 
 def _split(fixes: pa.Table, starts: np.ndarray, max_gap: int, factor: float) -> pa.Table:
+    """Run the whole recursion on tracks, or pieces of them, that fit in memory."""
     gaps = np.diff(micros(fixes["time"]))
     firsts = np.union1d(starts, np.flatnonzero(gaps > max_gap) + 1)
     pending = list(zip(firsts, np.append(firsts[1:] - 1, len(gaps)), strict=True))

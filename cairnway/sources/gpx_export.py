@@ -23,7 +23,6 @@ _DOCUMENT_START = (
     b'<gpx version="1.1" creator="cairnway" xmlns="http://www.topografix.com/GPX/1/1">\n'
 )
 _TRACK_START = "<trk><name>%s</name><desc>%s</desc><src>%s</src><trkseg>\n"
-_POINT = '<trkpt lat="%s" lon="%s">%s<time>%s</time></trkpt>\n'
 _TRACK_END = "</trkseg></trk>\n"
 _DOCUMENT_END = b"</gpx>\n"
 
@@ -50,11 +49,10 @@ def write_daily_gpx(points: DataFrame, folder: str) -> int:
     track_start = F.format_string(
         _TRACK_START, F.expr("replace(string(day), '-')"), _xml_text("track"), _xml_text("file_name")
     )
-    height = F.coalesce(F.concat(F.lit("<ele>"), _decimal("ele"), F.lit("</ele>")), F.lit(""))
     text = F.concat_ws(
         "",
         F.when(F.expr(f"NOT earlier <=> {gpx_track}"), track_start),
-        F.format_string(_POINT, _decimal("lat"), _decimal("lon"), height, iso_text("time")),
+        _track_point(),
         F.when(F.expr(f"NOT later <=> {gpx_track}"), _TRACK_END),
     )
     # Names of any length and spelling get distinct, portable file names.
@@ -82,6 +80,16 @@ def read_daily_gpx(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumnsRenamed({"label": "track", "track_name": "title"})
 
 
+def _track_point() -> Column:
+    """A `trkpt` element. A null height leaves its element out."""
+    return F.concat_ws(
+        "",
+        F.concat(F.lit('<trkpt lat="'), _decimal("lat"), F.lit('" lon="'), _decimal("lon"), F.lit('">')),
+        F.concat(F.lit("<ele>"), _decimal("ele"), F.lit("</ele>")),
+        F.concat(F.lit("<time>"), iso_text("time"), F.lit("</time></trkpt>\n")),
+    )
+
+
 def _decimal(number: str) -> Column:
     """A double as text. GPX allows no exponent, so one is used only if digits would be lost."""
     text, fixed = f"string({number})", f"try_cast({number} AS decimal(38, 24))"

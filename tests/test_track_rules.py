@@ -1,7 +1,8 @@
 """Thresholds and tie rules, on cases small enough to work out by hand."""
 
-from itertools import combinations
+from itertools import accumulate, combinations
 from random import Random
+from statistics import median
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -15,6 +16,7 @@ from cairnway.operators.overlaps import overlap_groups
 from cairnway.operators.points import TimeRange, extract_time_ranges, filter_time, stage_points
 from cairnway.operators.segments import find_stops
 from cairnway.operators.spikes import flag_speed_spikes
+from cairnway.operators.stable_split import stable_segments
 from cairnway.operators.timeline import fuse_simultaneous
 from cairnway.plans.cleaning import Cleaning
 from cairnway.plans.timeline import fine_tracks
@@ -95,6 +97,19 @@ def test_cleaning_breaks_only_above_a_thousand_median_gaps(spark):
     assert list(cleaned[0])[: len(fixes.columns)] == fixes.columns
 
 
+def test_equal_gaps_of_a_hot_track_are_cut_only_while_the_rest_stays_unstable(spark, limit_task_rows):
+    def pieces(gaps):
+        if gaps and max(gaps) > 1000 * median(gaps):
+            cut = gaps.index(max(gaps))
+            return pieces(gaps[:cut]) + pieces(gaps[cut + 1 :])
+        return [len(gaps) + 1]
+
+    limit_task_rows(48)
+    gaps = [1, 1, 1, 1, 1500] * 60 + [5] * 40
+    fixes = points(spark, track("a", [0, *accumulate(gaps)]))
+    assert column(stable_segments(fixes), "points", "segment_id") == pieces(gaps)
+
+
 @pytest.mark.parametrize(("keep_breaks", "ids"), [(False, [1, 1, 1]), (True, [1, 1, 2])])
 def test_a_break_on_an_impossible_step(spark, keep_breaks, ids):
     fixes = points(spark, track("a", [0, 1, 2, 3], lat=north(0, 1, 500, 501)))
