@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cairnway.plans import build, exchange, ingest
 from cairnway.queries import files, heights, learning, movement, reports, tracks, updates
 from cairnway.session import build_session
+from cairnway.sources.decoded import BadRecording
 from cairnway.sources.folders import RecordingFolder
 from cairnway.sources.inputs import read_points
 from cairnway.sources.track_csv import read_csv_lines
@@ -49,6 +51,7 @@ _ARGUMENTS = {
     "--output": {"help": "keep the stages, and the result as the table 'result', in this folder"},
     "--archive-id": {"type": int, "help": "the archive that owns the whole tree"},
     "--strict": {"action": "store_true", "help": "stop at a bad file instead of setting it aside"},
+    "--full-paths": {"action": "store_true", "help": "tell equally named files apart by their folders"},
     "--every": {"help": "keep running with this interval, such as '1 minute'"},
 }
 
@@ -63,7 +66,8 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load GPX and FIT recordings into a GeoParquet point table."""
-    ingest.ingest(RecordingFolder(spark, args.root, args.archive_id), Warehouse(spark, args.output), args.strict)
+    folder = RecordingFolder(spark, args.root, args.archive_id)
+    ingest.ingest(folder, Warehouse(spark, args.output), args.strict, args.full_paths)
 
 
 def _files_to_tracks(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +112,7 @@ def _location(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     "run": (_run, "query", "data_dir", "--output"),
-    "ingest": (_ingest, "root", "output", "--archive-id", "--strict"),
+    "ingest": (_ingest, "root", "output", "--archive-id", "--strict", "--full-paths"),
     "files-to-tracks": (_files_to_tracks, "root", "output", "--archive-id"),
     "build": (_build, "points", "output"),
     "check": (_check, "points"),
@@ -119,10 +123,17 @@ _COMMANDS = {
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cairnway", description="Clean and analyse GPS recordings with Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting as KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Show the ready-made queries.")
     for name, (handler, *arguments) in _COMMANDS.items():
@@ -141,5 +152,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cairnway").setLevel(logging.INFO)
-    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
-    return args.handler(spark, args) or 0
+    spark = build_session(args.master, dict(args.conf))
+    try:
+        return args.handler(spark, args) or 0
+    except (BadRecording, FileNotFoundError) as problem:
+        print(f"cairnway: {problem}", file=sys.stderr)
+        return 1

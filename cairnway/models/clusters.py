@@ -13,6 +13,8 @@ from cairnway.sources.warehouse import Warehouse
 
 FEATURES = ("median_kmh", "distance_m", "duration_s")
 
+# Now and then one start spends its centres on a few outliers. The best of several is kept.
+_STARTS = 3
 # A feature that varies less than this is constant but for rounding.
 _CONSTANT_BELOW = 1e-12
 
@@ -29,8 +31,9 @@ def fit(tracks: DataFrame, clusters: int = 4) -> DataFrame:
     scaling = (F.array(*(moment(F.log1p(name)) for name in FEATURES)) for moment in (F.avg, F.stddev_pop))
     means, deviations = tracks.agg(*scaling).first()
     vectors = tracks.select(array_to_vector(F.array(*_standardised(means, deviations))).alias("features"))
-    kmeans = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=0).fit(vectors)
-    centres = sorted(centre.tolist() for centre in kmeans.clusterCenters())
+    fits = (KMeans(k=clusters, maxIter=100, tol=1e-2, seed=seed).fit(vectors) for seed in range(_STARTS))
+    best = min(fits, key=lambda kmeans: kmeans.summary.trainingCost)
+    centres = sorted(centre.tolist() for centre in best.clusterCenters())
     model = named(means=F.lit(means), deviations=F.lit(deviations), centres=F.lit(centres))
     return tracks.sparkSession.range(1, numPartitions=1).select(*model)
 

@@ -16,8 +16,8 @@ from cairnway.schemas import PLAUSIBLE_HEIGHT
 
 # What heights are linear in.
 Axis = Literal["position", "time", "distance"]
-# What a row gets that has anchors on one side only: null, the nearest height, or the slope continued.
-Edge = Literal["empty", "hold", "extend"]
+# What a row with anchors on one side only gets: null, its own value, the nearest height, or the slope continued.
+Edge = Literal["empty", "keep", "hold", "extend"]
 
 NOT_NEGATIVE = "ele >= 0"
 
@@ -80,7 +80,8 @@ def _on_line(near: str, far: str) -> str:
 
 
 def _beyond(edge: Edge, nearest: str) -> str:
-    return {"empty": "NULL", "hold": f"{nearest}.ele", "extend": _on_line(nearest, f"{nearest}_2")}[edge]
+    heights = {"empty": "NULL", "keep": "ele", "hold": f"{nearest}.ele", "extend": _on_line(nearest, f"{nearest}_2")}
+    return heights[edge]
 
 
 def interpolate_by_adjacent_times(timeline: Sequences, fill_nulls: bool, decimals: int = 2) -> Sequences:

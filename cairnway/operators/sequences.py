@@ -6,12 +6,17 @@ within each block. What a block needs from the rest of its group (the fix before
 comes from a small table with one row per block. Groups of ordinary size are one block, and when no
 group is hot the plan is just the plain window.
 
-The points are shuffled once, by key and block, however many scans follow each other.
+However many scans follow each other, the table is shuffled once, by key and block. Each scan adds
+one pass over the rows of the hot groups to fill its small table.
+
+    tracks = Sequences.of(points, keys=("archive_id", "track_uid"), order=("time", "point_id"))
+    rises = tracks.scan(earlier=before("ele")).with_columns(rise="greatest(ele - earlier, 0)")
+    rises.scan(ascent=running_sum("rise")).rows
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +30,8 @@ from cairnway.session import checkpoint
 BLOCK = "_block"
 IN_HOT_GROUP = f"{BLOCK} > 0"
 
+_WHOLE = "_whole"
+
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -127,10 +134,15 @@ class Sequences:
         hot = None if measured.fits_one_task else whole._find_hot_groups(measured)
         return whole if hot is None else replace(whole, hot=hot)._in_blocks(measured.frame)
 
+    @classmethod
+    def of_whole(cls, rows: DataFrame, order: Sequence[str]) -> Sequences:
+        """All of `rows`, checkpointed, as a single group. It is cut like any other if it is large."""
+        return cls.of(checkpoint(rows.withColumn(_WHOLE, F.lit(0))), (_WHOLE,), order)
+
     @property
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
-        return self.frame.drop(BLOCK) if self.is_cut else self.frame
+        return self.frame.drop(BLOCK, _WHOLE)
 
     @property
     def is_cut(self) -> bool:
@@ -156,10 +168,6 @@ class Sequences:
         """The same groups and blocks for a table computed from these rows, without sampling again."""
         return self._in_blocks(rows) if self.is_cut else replace(self, frame=rows)
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
-        """Apply a row-by-row change that keeps the key, order and block columns."""
-        return replace(self, frame=change(self.frame))
-
     def where(self, condition: Column | str) -> Sequences:
         return replace(self, frame=self.frame.where(condition))
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.session import checkpoint, task_rows
+from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, task_rows
 
 # A hot key is divided into blocks, several to a task so that they spread evenly. Blocks grow once a
 # table would need more than `MAX_BLOCKS`. That bounds every table with a row per hot key or per
@@ -133,7 +133,7 @@ def join_summary(
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply. Left to itself, Spark would merge partitions this small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:

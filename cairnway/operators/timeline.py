@@ -101,8 +101,7 @@ def track_totals(timeline: Sequences, rules: TimelineRules = FINE) -> DataFrame:
 def number_points(points: DataFrame) -> DataFrame:
     """Add `row_no` and `archive_row_no`, from 1, in order of archive, time (nulls last) and point id."""
     timelines = Sequences.of(points, ARCHIVE, ("time IS NULL", *TIME_ORDER))
-    sizes = points.groupBy(*ARCHIVE).count().withColumn("whole_table", F.lit(True))
-    archives = Sequences.of(sizes, ("whole_table",), ARCHIVE, timelines.size).scan(through=running_sum("count"))
+    archives = Sequences.of_whole(points.groupBy(*ARCHIVE).count(), ARCHIVE).scan(through=running_sum("count"))
     offsets = archives.rows.selectExpr(*ARCHIVE, "through - count AS _rows_before")
     numbered = timelines.scan(archive_row_no=running_count()).attach(offsets)
     return numbered.with_columns(row_no="_rows_before + archive_row_no").drop("_rows_before").rows

@@ -9,12 +9,12 @@ from cairnway.plans import exchange, ingest
 from cairnway.queries import points_in, warehouse_at
 from cairnway.sources.filesystem import scratch_folder
 from cairnway.sources.folders import RecordingFolder, unpack_catalog, unpack_files
-from cairnway.sources.inputs import read_table
+from cairnway.sources.inputs import read_recording_files, read_table
 from cairnway.sources.recordings import audit_files
 
 
 def _restored_folder(spark: SparkSession, data_dir: str) -> RecordingFolder:
-    files, root = read_table(spark, data_dir, "recording_files"), scratch_folder(spark, "recordings")
+    files, root = read_recording_files(spark, data_dir), scratch_folder(spark, "recordings")
     unpack_files(files, root)
     return RecordingFolder(spark, root, catalog=unpack_catalog(files))
 
@@ -33,12 +33,12 @@ def files_to_tracks(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def audit_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every file what loading would make of it, and whether its name clashes."""
-    return audit_files(read_table(spark, data_dir, "recording_files"))
+    return audit_files(read_recording_files(spark, data_dir))
 
 
 def slope_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Describe the slopes in each GPX file, day by day."""
-    return ingest.slope_report(read_table(spark, data_dir, "recording_files"), warehouse_at(spark, output))
+    return ingest.slope_report(read_recording_files(spark, data_dir), warehouse_at(spark, output))
 
 
 def stage_csv_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from cairnway.queries import REPLAY_BATCHES, points_in, warehouse_at
 from cairnway.schemas import FIX_TYPES
 from cairnway.sources.filesystem import Folder
 from cairnway.sources.folders import RecordingFolder, unpack_catalog, unpack_files
-from cairnway.sources.inputs import read_table
+from cairnway.sources.inputs import read_recording_files, read_table
 from cairnway.sources.recordings import decode_files
 from cairnway.sources.replay import in_any_order, in_time_order
 from cairnway.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def _stream(warehouse: Warehouse, data_dir: str, job: Callable[[DataFrame, Wareh
 def sync_changed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the stored recordings, then follow the notices of files written, moved and deleted."""
     warehouse = warehouse_at(spark, output)
-    incremental.load_files(read_table(spark, data_dir, "recording_files"), warehouse)
+    incremental.load_files(read_recording_files(spark, data_dir), warehouse)
     for notices in in_any_order(read_table(spark, data_dir, "file_changes"), REPLAY_BATCHES, "change_id"):
         incremental.apply_file_changes(notices, warehouse)
     warehouse.store("file_quarantine", incremental.quarantined_files(warehouse))

@@ -9,6 +9,7 @@ from weakref import WeakSet
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 TASK_ROWS = "spark.cairnway.taskRows"
 DEFAULT_TASK_ROWS = 1_000_000
@@ -35,11 +36,18 @@ _checkpoints: WeakSet[DataFrame] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; `settings` override them."""
+    """Start a session with the recommended settings and, if local, a shuffle partition per core.
+
+    `settings` override both.
+    """
     builder = SparkSession.builder.appName("cairnway")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(SHUFFLE_PARTITIONS):
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def task_rows(spark: SparkSession) -> int:

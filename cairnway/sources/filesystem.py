@@ -26,12 +26,15 @@ class Folder:
         self._path = self._fs.makeQualified(given)
         self.uri = self._path.toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -54,6 +57,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"Another writer has already published {self.uri}/{name}")
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def signature(self) -> str:
         """Text that changes when the table at this path is rewritten or added to."""
         content = self._fs.getContentSummary(self._path)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.identity import multiset_fingerprint
 from cairnway.operators.sequences import Sequences, running_count
-from cairnway.session import checkpoint
 from cairnway.sources.filesystem import Folder, task_filesystem, task_output
 from cairnway.sources.recordings import FILE_FORMAT, IS_RECORDING
 
@@ -51,14 +50,15 @@ class RecordingFolder:
         Executors do the listing, so it is not bounded by one machine's memory, and unlike Spark's file
         sources it also finds empty files and names that start with a dot or an underscore.
         """
+        if not Folder(self.spark, self.root).exists():
+            raise FileNotFoundError(f"There is no folder {self.uri}")
         entries = self.spark.sql("SELECT '' AS stored_path, true AS is_folder, 0L AS bytes, 0L AS modified_ns")
         # The top levels are opened one by one, so that a large archive is shared among tasks.
         for recursive in (False, False, True):
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
             entries = entries.mapInArrow(partial(_open_folders, uri=self.uri, recursive=recursive), _ENTRY)
-        files = checkpoint(self._identified(entries.where("NOT is_folder").drop("is_folder")))
-        in_order = Sequences.of(files.withColumn("tree", F.lit(0)), ("tree",), ("file_id", "archive_id", "path"))
-        numbered = in_order.scan(file_no=running_count()).rows.drop("tree")
+        files = self._identified(entries.where("NOT is_folder").drop("is_folder"))
+        numbered = Sequences.of_whole(files, ("file_id", "archive_id", "path")).scan(file_no=running_count()).rows
         return numbered.withColumn("file_id", F.coalesce("file_id", "file_no"))
 
     def read(self, listing: DataFrame) -> DataFrame:
@@ -74,7 +74,11 @@ class RecordingFolder:
         return f"{self.uri} {listing.select(multiset_fingerprint('stored_path', 'bytes', 'modified_ns')).first()[0]}"
 
     def stream(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """The recordings with their `content`, as they appear. Files must be complete when they do."""
+        """The recordings with their `content`, as they appear.
+
+        Files must be complete when they do. Spark passes over names that start with a dot or an
+        underscore, so upload under such a name and rename.
+        """
         files = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -95,7 +99,7 @@ class RecordingFolder:
             return known.withColumn("file_id", F.expr(f"coalesce(file_id, {unlisted})"))
         archive, path = f"{self.archive_id}L", "stored_path"
         if self.archive_id is None:
-            misplaced = "raise_error('Not in the folder of an archive: ' || stored_path)"
+            misplaced = "raise_error('No archive id was given, and the top folder is no number: ' || stored_path)"
             archive = f"coalesce(try_cast(substring_index(stored_path, '/', 1) AS bigint), {misplaced})"
             path = "substr(stored_path, instr(stored_path, '/') + 1)"
         return files.selectExpr("bigint(NULL) AS file_id", f"{archive} AS archive_id", f"{path} AS path", "*")

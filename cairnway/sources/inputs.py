@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnway import schemas
+from cairnway.sources.filesystem import Folder
+
+_BYTES_PER_CORE = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of files. A megabyte of it takes a second to decode, so a small one is spread over all cores."""
+    files, cores = read_table(spark, data_dir, "recording_files"), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, table_path(data_dir, "recording_files")).size() < cores * _BYTES_PER_CORE
+    return files.repartition(cores, "file_id") if is_small else files
+
+
 def read_points(spark: SparkSession, path: str, geometry: bool = True) -> DataFrame:
     """A Parquet or GeoParquet point table, with or without its geometry."""
     points = spark.read.schema(schemas.POINTS).parquet(path)

@@ -83,10 +83,10 @@ def recorded_points(decoded: DataFrame, **track_details: str) -> DataFrame:
     )
 
 
-def loaded_points(decoded: DataFrame, *also: Column) -> DataFrame:
-    """The points of decoded files in the schema `LOADED_POINTS`, after any columns wanted as well."""
+def as_loaded(points: DataFrame, *also: Column) -> DataFrame:
+    """Recorded points with their geometry in the schema `LOADED_POINTS`, after any columns wanted as well."""
     declared = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(LOADED_POINTS))
-    return with_geometry(recorded_points(decoded)).select(*also, *declared)
+    return with_geometry(points).select(*also, *declared)
 
 
 def audit_files(files: DataFrame) -> DataFrame:

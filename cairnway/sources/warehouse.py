@@ -12,6 +12,7 @@ file is ever changed or deleted. `Table.superseded` lists the folders that reten
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from cairnway.sources.filesystem import Folder, scratch_folder
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 # Reading resolves the merges made since the last full copy. After this many, a new copy is written.
@@ -163,6 +166,7 @@ class Table:
         commit = Commit(version, kind, f"v{version:06d}-{uuid.uuid4().hex[:8]}", batch, **details)
         result = write(f"{self._uri}/{commit.folder}")
         self._commits.publish_text(f"{version:06d}.json", json.dumps(asdict(commit)))
+        log.info("Committed %s/%s", self._uri, commit.folder)
         return result
 
     def _load(self, *commits: Commit) -> DataFrame:

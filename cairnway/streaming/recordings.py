@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cairnway.sources.folders import RecordingFolder
-from cairnway.sources.recordings import bad_files, decode_files, loaded_points
+from cairnway.sources.recordings import as_loaded, bad_files, decode_files, recorded_points
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.runner import start_query
 
@@ -16,7 +16,7 @@ from cairnway.streaming.runner import start_query
 def append_recordings(warehouse: Warehouse, decoded: DataFrame, batch: int | None = None) -> None:
     """Append the points of decoded files to `streamed_points`, and bad files to `streamed_quarantine`."""
     warehouse.table("streamed_quarantine").append(bad_files(decoded), batch)
-    warehouse.table("streamed_points").append(loaded_points(decoded), batch)
+    warehouse.table("streamed_points").append(as_loaded(recorded_points(decoded)), batch)
 
 
 def load_recordings(folder: RecordingFolder, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

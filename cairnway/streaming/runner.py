@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from cairnway.schemas import ARRIVALS
 from cairnway.session import checkpoint
 from cairnway.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def read_arrivals(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The feed: Parquet files of arrivals that appear in the folder `inbox`."""
@@ -31,6 +34,7 @@ def start_query(
     def on_batch(batch: DataFrame, number: int) -> None:
         # Running the batch exactly once, even one that `commit` will skip, lets its state be saved.
         commit(checkpoint(batch), number)
+        log.info("Committed batch %d of %s", number, name)
 
     return (
         stream.writeStream.outputMode(output_mode)

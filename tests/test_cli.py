@@ -13,7 +13,7 @@ def run(spark, monkeypatch, capsys):
 
     def command(*arguments):
         status = cli.main([str(argument) for argument in arguments])
-        return status, capsys.readouterr().out
+        return status, "".join(capsys.readouterr())
 
     return command
 
@@ -30,6 +30,11 @@ def test_a_query_keeps_its_result_in_the_output_folder(run, data_dir, warehouse)
     assert warehouse.read("result").where("archive_id IS NULL").count() == 1
 
 
+def test_a_missing_folder_is_reported_in_one_line(run, tmp_path):
+    status, shown = run("ingest", tmp_path / "nowhere", tmp_path / "out")
+    assert (status, shown) == (1, f"cairnway: There is no folder file:{tmp_path}/nowhere\n")
+
+
 def test_csv_files_become_gpx_files(run, tmp_path):
     lines = f"{HEADER}\r\n1,0,2,2,,2020-01-01 00:00:00\r\n1,0,1,1,,2020-01-01 00:00:00".encode()
     root = write_tree(tmp_path / "in put", {"a+b é/x.CSV": lines, "y.csv": lines, "z.txt": lines})

@@ -21,6 +21,10 @@ RECIPES = {
         [200 / 3, 100, 400 / 3, 500 / 3, 200, 700 / 3],
     ),
     "by distance, standing still": (lambda p: interpolate(by_track(p), axis="distance").rows, [100] * 4 + [200] * 2),
+    "by time, ends and nulls untouched": (
+        lambda p: interpolate(by_archive(p), axis="time", leading="keep", trailing="keep", fill_nulls=False).rows,
+        [-1, 100, 120, None, 200, -2],
+    ),
     "negatives by time": (elevation.fix_negatives_by_time, [None, 100, 120, None, 200, 200]),
     "negatives by position": (elevation.fix_negatives_by_position, [None, 100, 133.33, None, 200, None]),
     "negatives per segment": (elevation.fix_negatives_per_segment, [100, 100, 133.33, None, 200, 200]),

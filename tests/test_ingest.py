@@ -60,6 +60,12 @@ def test_strict_loading_names_the_bad_file_and_writes_nothing(spark, tmp_path, w
     assert not warehouse.table("points").exists
 
 
+def test_full_paths_keep_equally_named_files_apart(spark, tmp_path, warehouse):
+    root = write_tree(tmp_path / "in", {"1/a/x.gpx": simple_gpx(1), "1/b/x.gpx": simple_gpx(2)})
+    ingest.ingest(RecordingFolder(spark, root), warehouse, full_paths=True)
+    assert [row["source_file"] for row in rows_of(warehouse.read("points"), "point_id")] == ["a/x.gpx", "b/x.gpx"]
+
+
 def test_recordings_are_read_again_only_when_the_folder_changes(spark, tmp_path, warehouse):
     copies = {"a.gpx": simple_gpx(0, 5), "x/b.fit": simple_fit(0, 5)}
     folder = RecordingFolder(spark, write_tree(tmp_path / "in", copies), archive_id=3)
