@@ -78,11 +78,12 @@ WITH fills AS (
     UNION ALL SELECT 'radius', point_id, ele FROM ({RADIUS_FILL})
     UNION ALL SELECT 'nearest', point_id, ele FROM ({NEAREST_FILL})
     UNION ALL SELECT 'terrain', point_id, ele FROM ({TERRAIN_FILL}))
-SELECT method, count(*) AS missing, count(ele) AS filled, count(ele) FILTER (methods = 1) AS filled_only_here,
+SELECT method, count(point_id) AS missing, count(ele) AS filled, count(ele) FILTER (methods = 1) AS filled_only_here,
        count(ele - by_grid) AS shared_with_grid, avg(abs(ele - by_grid)) AS mean_abs_diff
 FROM (SELECT *, count(ele) OVER w AS methods, max(ele) FILTER (method = 'grid') OVER w AS by_grid
       FROM fills SEMI JOIN (SELECT point_id FROM gps_points WHERE ele IS NULL) USING (point_id)
       WINDOW w AS (PARTITION BY point_id))
+RIGHT JOIN (SELECT unnest(['grid', 'radius', 'nearest', 'terrain']) AS method) USING (method)
 GROUP BY ALL"""
 
 GRID_PREDICTION_ERROR = f"""
@@ -92,9 +93,9 @@ heights AS (
     FROM (SELECT *, unnest([3, 4, 5]) AS decimals FROM tracked WHERE {_PLAUSIBLE} AND {POSITIONED})),
 errors AS (
     SELECT decimals, avg(ele) OVER (PARTITION BY decimals, lat_cell, lon_cell ORDER BY {TRACK}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP) - ele AS miss FROM heights)
-SELECT decimals, count(*) AS tested, count(miss) AS predicted, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
-FROM errors GROUP BY ALL"""
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP) - ele AS miss, ele FROM heights)
+SELECT decimals, count(ele) AS tested, count(miss) AS predicted, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
+FROM (SELECT unnest([3, 4, 5]) AS decimals) LEFT JOIN errors USING (decimals) GROUP BY ALL"""
 
 
 def _spread_once(step: int) -> str:

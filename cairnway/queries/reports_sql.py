@@ -13,18 +13,21 @@ CYCLING_POINTS = """
 SELECT point_id, archive_id, source_file, track_name, time, lat, lon, ele
 FROM gps_points WHERE track_type = 'cycling'"""
 
-CHECK_REPORT = f"""
-WITH datasets AS (
-    SELECT 'raw' AS dataset, point_id, time, lat, ele FROM gps_points
-    UNION ALL SELECT 'repaired', point_id, r.time, lat, r.ele
-              FROM ({TIMELINE_REPAIR}) r JOIN gps_points USING (point_id)),
-counted AS (
-    SELECT dataset, unnest(['time_not_null', 'lat_not_null', 'ele_not_negative', 'point_id_unique']) AS check_name,
+_CHECKED = {
+    "raw": "gps_points",
+    "repaired": f"(SELECT r.*, lat FROM ({TIMELINE_REPAIR}) r JOIN gps_points USING (point_id))",
+}
+
+CHECK_REPORT = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS dataset, *, failures = 0 AS passed FROM (
+    SELECT unnest(['time_not_null', 'lat_not_null', 'ele_not_negative', 'point_id_unique']) AS check_name,
            count(*) AS rows_checked,
            unnest([count(*) - count(time), count(*) - count(lat), count(*) FILTER (ele < 0),
                    count(DISTINCT point_id) FILTER (uses > 1)]) AS failures
-    FROM (SELECT *, count(*) OVER (PARTITION BY dataset, point_id) AS uses FROM datasets) GROUP BY dataset)
-SELECT *, failures = 0 AS passed FROM counted"""
+    FROM (SELECT *, count(*) OVER (PARTITION BY point_id) AS uses FROM {rows}))"""
+    for name, rows in _CHECKED.items()
+)
 
 ELEVATION_QUALITY = """
 SELECT archive_id, count(*) AS points, count(ele) AS known, points - known AS missing,

@@ -21,7 +21,7 @@ from cairnway.sources.recordings import decode_files
 from cairnway.sources.replay import in_any_order, in_time_order
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming import fixes, lateness, recordings, tracks
-from cairnway.streaming.runner import backfill
+from cairnway.streaming.runner import backfill, session_for_feed
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -29,8 +29,10 @@ def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _stream(warehouse: Warehouse, data_dir: str, job: Callable[[DataFrame, Warehouse], StreamingQuery]) -> Warehouse:
+    """Replay the stored arrivals through a streaming job, and return its warehouse."""
+    session = session_for_feed(warehouse.spark, read_table(warehouse.spark, data_dir, "point_arrivals").count())
     inbox = warehouse.path(f"_inbox/{job.__name__}")
-    backfill(_deliveries(warehouse.spark, data_dir), inbox, lambda arrivals: job(arrivals, warehouse))
+    backfill(_deliveries(session, data_dir), inbox, lambda arrivals: job(arrivals, warehouse))
     return warehouse
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cairnway.schemas import ARRIVALS
-from cairnway.session import checkpoint
+from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, task_rows
 from cairnway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,21 @@ def start_query(
     )
 
 
+def session_for_feed(spark: SparkSession, expected_rows: int) -> SparkSession:
+    """A session whose streams keep their state in no more partitions than that many rows need.
+
+    Every batch commits every state partition, however empty, and adaptive execution cannot merge them.
+    """
+    needed = max(spark.sparkContext.defaultParallelism, expected_rows // task_rows(spark))
+    if needed >= int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(SHUFFLE_PARTITIONS, needed)
+    return session
+
+
 def backfill(deliveries: Iterable[DataFrame], inbox: str, job: Callable[[DataFrame], StreamingQuery]) -> None:
     """Put stored arrivals into the feed one delivery at a time, letting `job` catch up after each."""
     for delivery in deliveries:

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cairnway import schemas
+from cairnway.session import SHUFFLE_PARTITIONS, TASK_ROWS
 from cairnway.sources.folders import RecordingFolder
 from cairnway.sources.warehouse import Table
 from cairnway.streaming.fixes import keep_first_fixes
 from cairnway.streaming.lateness import separate_late_fixes
 from cairnway.streaming.recordings import load_recordings, quarantined_recordings
-from cairnway.streaming.runner import backfill
+from cairnway.streaming.runner import backfill, session_for_feed
 from cairnway.streaming.tracks import maintain_sessions, raise_speed_alerts
 from tests.builders import (
     METRES_PER_DEGREE,
@@ -84,6 +85,15 @@ def test_one_receipt_may_span_batches_and_a_stop_between_commits_doubles_nothing
     assert arrival_ids(warehouse, "timely_fixes") == [1, 2, 3, 5]
 
 
+def test_a_small_feed_gets_few_state_partitions_and_keeps_the_other_settings(spark):
+    wide = spark.newSession()
+    wide.conf.set(SHUFFLE_PARTITIONS, "2000")
+    wide.conf.set(TASK_ROWS, "100")
+    sized = session_for_feed(wide, expected_rows=5000)
+    assert [sized.conf.get(name) for name in (SHUFFLE_PARTITIONS, TASK_ROWS)] == ["50", "100"]
+    assert wide.conf.get(SHUFFLE_PARTITIONS) == "2000"
+
+
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path, warehouse):
     root = tmp_path / "watched é"
     folder = RecordingFolder(spark, write_tree(root, {"1/a b/x[1].gpx": simple_gpx(1, 2), "1/notes.txt": b"hello"}))
