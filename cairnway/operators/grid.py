@@ -14,6 +14,7 @@ from cairnway.operators.sequences import Sequences, group_sum
 from cairnway.operators.skew import lookup
 from cairnway.schemas import CELL, PLAUSIBLE_HEIGHT, POSITIONED, TRACK
 from cairnway.session import checkpoint
+from cairnway.sources.filesystem import checkpoint_as_table
 
 # Cells of about 11 m for recorded heights, and the terrain model's cells of about 220 m.
 GRID_CELLS_PER_DEGREE = 10_000
@@ -97,32 +98,22 @@ def grid_prediction_error(points: DataFrame, decimals: Sequence[int] = (3, 4, 5)
 def spread_heights(points: DataFrame, reach: int = 5) -> DataFrame:
     """A height for every visited cell, spread up to `reach` cells from those with plausible heights.
 
-    `fill_round` is the number of cells a value has travelled. Each step is one aggregation: the cells
-    filled last offer their height to their neighbours, and those still empty take the mean offer.
+    `fill_round` is the number of cells a value has travelled. In each step the cells filled last
+    offer their height to their neighbours, and those still empty take the mean offer.
     """
     visited = checkpoint(
         points.where(POSITIONED)
         .withColumns(grid_cell(GRID_CELLS_PER_DEGREE))
         .groupBy(*CELL)
         .agg(F.expr(f"avg(if({PLAUSIBLE_HEIGHT}, ele, NULL)) AS ele"))
-        .withColumn("fill_round", F.expr("nvl2(ele, 0, NULL)"))
     )
-    measured, empty = visited.where("ele IS NOT NULL"), visited.where("ele IS NULL")
-    beside_empty = empty.selectExpr(f"inline({cells_around()})")
-    cells = empty.unionByName(measured.join(beside_empty, list(CELL), "left_semi"))
+    neighbours = f"inline({cells_around()})"
+    measured, empty = visited.where("ele IS NOT NULL"), visited.where("ele IS NULL").select(*CELL)
+    frontier = measured.join(empty.selectExpr(neighbours), list(CELL), "left_semi")
+    filled = [measured.withColumn("fill_round", F.lit(0))]
     for step in range(1, reach + 1):
-        itself_first = f"slice({cells_around([(0, 0), *ALL_NEIGHBOURS])}, 1, if(fill_round = {step - 1}, 9, 1))"
-        cells = (
-            cells.selectExpr(f"posexplode({itself_first}) AS (hop, cell)", "ele", "fill_round")
-            .groupBy("cell.lat_cell", "cell.lon_cell")
-            .agg(
-                *named(
-                    is_visited="min(hop) = 0",
-                    ele="coalesce(max(if(hop = 0, ele, NULL)), avg(ele))",
-                    fill_round=f"coalesce(max(if(hop = 0, fill_round, NULL)), if(count(ele) > 0, {step}, NULL))",
-                )
-            )
-            .where("is_visited")
-            .drop("is_visited")
-        )
-    return measured.unionByName(cells.where("NOT fill_round <=> 0"))
+        offers = frontier.selectExpr(neighbours, "ele").groupBy(*CELL).agg(F.avg("ele").alias("ele"))
+        offered = checkpoint_as_table(empty.join(offers, list(CELL), "left"))
+        frontier, empty = offered.where("ele IS NOT NULL"), offered.where("ele IS NULL").select(*CELL)
+        filled.append(frontier.withColumn("fill_round", F.lit(step)))
+    return union_sources(*filled, empty)

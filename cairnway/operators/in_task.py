@@ -78,12 +78,12 @@ def divide_until_small(
     keys = list(PIECE_KEYS)
     small, settled = [], [rows.where("false")]
     while True:
-        rows = checkpoint(rows)
+        rows = checkpoint_as_table(rows)
         large = checkpoint(rows.groupBy(keys).count().where(f"count > {limit}").select(keys))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, small, rows), reduce(DataFrame.unionByName, settled)
         small.append(rows.join(F.broadcast(large), keys, "left_anti"))
         rows = rows.join(F.broadcast(large), keys, "left_semi")
-        cuts = F.broadcast(checkpoint_as_table(choose_cuts(rows)))
+        cuts = F.broadcast(checkpoint(choose_cuts(rows)))
         settled.append(rows.join(cuts, keys, "left_anti"))
         rows = apply_cuts(rows.join(cuts, keys)).select(rows.columns)

@@ -71,10 +71,10 @@ def _walk_from(blocks: DataFrame, entries: DataFrame, max_kmh: float) -> DataFra
 def _walk(fixes: DataFrame, keys: list[str], max_kmh: float) -> DataFrame:
     verdict = ["boolean(NULL) AS accepted", "bigint(NULL) AS from_point_id", "double(NULL) AS speed_kmh"]
     schema = fixes.selectExpr("*", *verdict).schema
-    return map_groups(fixes, keys, ("time",), partial(_judge, max_kmh=max_kmh), schema)
+    return map_groups(fixes, keys, ("time",), partial(_screen, max_kmh=max_kmh), schema)
 
 
-def _judge(fixes: pa.Table, starts: np.ndarray, max_kmh: float) -> pa.Table:
+def _screen(fixes: pa.Table, starts: np.ndarray, max_kmh: float) -> pa.Table:
     """Measure each fix from the one before, then correct the stretch after each step that is too fast."""
     times = micros(fixes["time"])
     lat, lon = fixes["lat"].to_numpy(), fixes["lon"].to_numpy()

@@ -49,7 +49,7 @@ def track_summary(points: DataFrame) -> DataFrame:
     return steps.rows.groupBy(*TRACK).agg(*totals).select(*TRACK, *TOTAL_COLUMNS)
 
 
-def judge_gaps(
+def assess_gaps(
     paths: Sequences, gap_factor: float = OUTSIZED_GAP_FACTOR, quantiles: Quantiles | None = None, **more: Column | str
 ) -> DataFrame:
     """Each track's span and `is_split_candidate`: its largest gap exceeds `gap_factor` times its median gap.
@@ -63,11 +63,11 @@ def judge_gaps(
 
 
 def describe_tracks(steps: Sequences, gap_factor: float = OUTSIZED_GAP_FACTOR, **more: Column | str) -> DataFrame:
-    """`judge_gaps` with each track's totals and `STEP_STATISTICS`.
+    """`assess_gaps` with each track's totals and `STEP_STATISTICS`.
 
     A statistic that is undefined is 0, but a track of one point has no steps and all are null.
     """
-    tracks = judge_gaps(
+    tracks = assess_gaps(
         steps,
         gap_factor,
         {_GAP_MICROS: {"p95_gap": 0.95}, "distance_m": {"dist_median_m": 0.5, "dist_p95_m": 0.95}},

@@ -20,7 +20,7 @@ from cairnway.operators.movement import by_track, drop_repeated_times, with_step
 from cairnway.operators.points import with_track_uuid5
 from cairnway.operators.segments import MAX_GAP_S, OUTSIZED_GAP_FACTOR
 from cairnway.operators.sequences import Sequences, running_count
-from cairnway.operators.summaries import STEP_STATISTICS, TOTAL_COLUMNS, climb_totals, describe_tracks, judge_gaps
+from cairnway.operators.summaries import STEP_STATISTICS, TOTAL_COLUMNS, climb_totals, describe_tracks, assess_gaps
 from cairnway.plans.elevation import repair_tracks
 from cairnway.schemas import ARCHIVE, TIME_ORDER, TRACK
 from cairnway.session import checkpoint
@@ -46,9 +46,9 @@ class Cleaning:
         gap_factor: float = OUTSIZED_GAP_FACTOR,
         with_summary: bool = False,
     ) -> Cleaning:
-        """Judge every track. `with_summary` also computes, in the same pass, what `summary` needs."""
+        """Decide on every track. `with_summary` also computes, in the same pass, what `summary` needs."""
         steps = with_steps(drop_repeated_times(by_track(with_track_uuid5(points))))
-        describe = describe_tracks if with_summary else judge_gaps
+        describe = describe_tracks if with_summary else assess_gaps
         described = describe(
             steps,
             gap_factor,

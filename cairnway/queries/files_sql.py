@@ -24,14 +24,14 @@ typed AS (
            make_timestamptz(epoch_us(TRY_CAST(t.clock AS TIMESTAMP)) - coalesce(ahead, 0) * 60000000) AS time
     FROM (SELECT *, regexp_extract(trim(fields[6], ' '), '{_TIME}', ['clock', 'sign', 'hours', 'minutes']) AS t
           FROM split)),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN NOT well_formed THEN 'bad_shape'
                    WHEN NOT coalesce(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, false) THEN 'bad_position'
                    WHEN time IS NULL THEN 'bad_time' ELSE 'ok' END AS status, status = 'ok' AS ok
     FROM typed)
 SELECT line_id, archive_id, file_name, status, if(ok, fields[1], NULL) AS track, if(ok, time, NULL) AS time,
        if(ok, lat, NULL) AS lat, if(ok, lon, NULL) AS lon, if(ok, ele, NULL) AS ele
-FROM judged"""
+FROM classified"""
 
 DAILY_TRACKS = f"""
 SELECT archive_id, file_name, track, strftime(make_timestamp(epoch_us(time)), '%Y%m%d') AS title, count(*) AS points,

@@ -26,7 +26,7 @@ def elevation_grid(spark: SparkSession, data_dir: str, output: str | None = None
 
 def impute_elevation_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing heights with their cell's mean. The view `grid_filled_points` has all columns."""
-    filled = as_view(grid.fill_from_grid(points_in(spark, data_dir)), "grid_filled_points")
+    filled = as_view(grid.fill_from_grid(points_in(spark, data_dir), reused=True), "grid_filled_points")
     elevation.report_heights(filled, "the grid fill")
     return filled.select("point_id", "ele", "filled")
 

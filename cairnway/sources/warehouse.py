@@ -70,8 +70,11 @@ class Table:
 
     @property
     def location(self) -> str:
-        """The folder of the newest full copy, for tools that read the files directly."""
-        return f"{self._uri}/{self._chain()[0].folder}"
+        """The folder that holds the current version, for tools that read the files directly."""
+        full, *later = self._chain()
+        if later:
+            raise FileNotFoundError(f"No single folder holds {self._uri}: read it as a table, or compact it first")
+        return f"{self._uri}/{full.folder}"
 
     def has_batch(self, batch: int | None) -> bool:
         return batch is not None and self.exists and batch <= self.head.batch
@@ -222,7 +225,7 @@ class Warehouse:
         return head is not None and head.label == self.label
 
     def register(self, name: str, catalog_name: str) -> None:
-        """Point an external table of the session's catalog at the newest full copy of `name`."""
+        """Point an external table of the session's catalog at the current version of `name`."""
         location = self.table(name).location
         if self.spark.catalog.tableExists(catalog_name):
             quoted = location.replace("\\", "\\\\").replace("'", "\\'")

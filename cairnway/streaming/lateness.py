@@ -36,12 +36,13 @@ def separate_late_fixes(
             return
         size = fresh.count()
         receipts = checkpoint(_receipts(fresh, marks.read() if marks.exists else None, size))
-        judged = lookup(fresh, receipts.select(*_RECEIPT, "newest_time"), _RECEIPT, "inner", ("arrival_id",), size)
-        judged = judged.select(*fresh.columns, "newest_time", seconds_between("time", "newest_time").alias("behind_s"))
+        compared = lookup(fresh, receipts.select(*_RECEIPT, "newest_time"), _RECEIPT, "inner", ("arrival_id",), size)
+        behind = seconds_between("time", "newest_time").alias("behind_s")
+        compared = compared.select(*fresh.columns, "newest_time", behind)
         late = f"(behind_s > {max_behind_s}) IS TRUE"
-        warehouse.table("late_fixes").append(judged.where(late), batch)
-        warehouse.table("timely_fixes").append(judged.where(f"NOT {late}").select(fresh.columns), batch)
-        # The marks go last, so that a replayed batch is judged against the same ones.
+        warehouse.table("late_fixes").append(compared.where(late), batch)
+        warehouse.table("timely_fixes").append(compared.where(f"NOT {late}").select(fresh.columns), batch)
+        # The marks go last, so that a replayed batch is compared with the same ones.
         latest = receipts.groupBy(*ARCHIVE).agg(*named(received_at="max(received_at)", **_NEWEST))
         marks.merge(latest, ARCHIVE, batch=batch)
 

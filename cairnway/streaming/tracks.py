@@ -90,5 +90,6 @@ def _stretches_around(fixes: DataFrame, changed: DataFrame) -> DataFrame:
     bounds = changed.groupBy(*TRACK).agg(*named(first="min(time)", last="max(time)"))
     beyond = "unix_micros(time) - unix_micros(least(greatest(time, first), last))"
     placed = join_summary(fixes, bounds, TRACK, "inner", spread_by=("time",)).withColumn("beyond", F.expr(beyond))
+    # A fix within the bounds has a slot of its own. All those on one side compete for a single one.
     slots = placed.selectExpr("*", "sign(beyond) AS side", "if(beyond = 0, time, NULL) AS slot")
     return checkpoint(first_per_key(slots, (*TRACK, "side", "slot"), ("abs(beyond)",)).select(fixes.columns))

@@ -24,6 +24,11 @@ def test_every_query_is_listed_with_what_it_does(run):
     assert all(line.endswith(".") for line in listing.splitlines())
 
 
+def test_the_catalogue_of_queries_is_up_to_date():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in cli.QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in catalogue] == []
+
+
 def test_a_query_keeps_its_result_in_the_output_folder(run, data_dir, warehouse):
     status, shown = run("run", "elevation_quality", data_dir, "--output", warehouse.root)
     assert (status, "pct_known" in shown) == (0, True)

@@ -53,6 +53,17 @@ def test_an_appended_batch_counts_once(spark, warehouse):
     assert content(table) == [(0, "x"), (1, "x")]
 
 
+def test_other_tools_are_never_pointed_at_part_of_a_table(spark, warehouse):
+    table = warehouse.table("t")
+    for batch in (0, 1):
+        table.append(pairs(spark, (batch, "x")), batch)
+    with pytest.raises(FileNotFoundError, match="compact"):
+        spark.read.parquet(table.location)
+    table.compact()
+    assert spark.read.parquet(table.location).count() == 2
+    assert (table.has_batch(1), table.has_batch(2)) == (True, False)
+
+
 def test_a_catalog_table_follows_the_registered_version(spark, warehouse):
     for value in ("old", "new"):
         warehouse.store("t", pairs(spark, (1, value)))
