@@ -14,7 +14,7 @@ from cairnway.sources.filesystem import checkpoint_as_table
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
-    """One row per `node` of the edges (`a`, `b`), both bigint, with `component`: one node of its group.
+    """One row per `node` of the edges (`a`, `b`), both bigint, with `component`: the least node of its group.
 
     Every node merges into the neighbour that a hash ranks first. That shrinks the graph by a constant
     factor whatever its shape, so even a long chain takes a logarithmic number of contractions.
@@ -27,7 +27,11 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
 
     neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
     first_ranked = F.expr(f"min_by(other, xxhash64({seed}, other)) AS leader")
-    leaders = checkpoint_as_table(neighbourhoods.groupBy("node").agg(first_ranked))
+    chosen = checkpoint_as_table(neighbourhoods.groupBy("node").agg(first_ranked))
+    # Merged nodes go by the least of them, so that the least node of all is the one left in the end.
+    names = chosen.groupBy("leader").agg(F.expr("min(node) AS least"))
+    named = lookup(chosen, names, ("leader",), "inner", ("node",))
+    leaders = checkpoint_as_table(named.selectExpr("node", "least AS leader"))
     for end, other in (("a", "b"), ("b", "a")):
         relabelled = lookup(edges, leaders.toDF(end, "leader"), (end,), "inner", (other,), size)
         edges = relabelled.selectExpr(f"leader AS {end}", other)
