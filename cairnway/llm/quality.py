@@ -38,6 +38,8 @@ _NGRAM_BYTES = (1, 2, 3, 4)
 # Every pair of a word with itself falls into this bucket, so that stuttering is learned whatever the word.
 _ECHO_BUCKET = 0
 _EXAMPLE_CHUNK_BYTES = 2**16
+# A bucket is a small share of a document, so it needs a far higher rate than the softmax layer.
+_EMBEDDING_BOOST = 100
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def train_quality_model(
     max_example_bytes: int = 16 * 2**20,
     dimensions: int = 8,
     steps: int = 12_000,
-    learning_rate: float = 1.0,
+    learning_rate: float = 0.1,
 ) -> QualityModel:
     """Learn the 0/1 column `label` of `labels` from the texts of the documents that it names.
 
@@ -190,7 +192,7 @@ def _fit(batches: Iterable[pa.RecordBatch], dimensions: int, steps: int, learnin
         error = np.exp(logits - np.logaddexp(*logits))
         error[label] -= 1
         error *= learning_rate * (1 - step / steps)
-        embeddings[buckets] = vectors - np.outer(shares, error @ output)
+        embeddings[buckets] = vectors - np.outer(shares, _EMBEDDING_BOOST * error @ output)
         output -= np.outer(error, hidden)
         bias -= error
     return pa.record_batch({"weights": [weights.tobytes() for weights in (embeddings, output, bias)]})
