@@ -107,6 +107,6 @@ def token_id_files(spark: SparkSession, data_dir: str, output: str | None = None
     """Write the corpus as token files, with id 2 after each document, and report what reading them back finds."""
     folder = output or scratch_folder(spark, "tokens")
     write_token_files(table_in(spark, data_dir), folder, ByteBpe(spark), end_id=2)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.expr("bigint(size(ids)) AS n_tokens"), F.crc32(packed_ids("ids")).alias("ids_crc32")
+    return read_token_files(spark, folder).selectExpr(
+        "doc_id", "start", "bigint(size(ids)) AS n_tokens", "crc32(packed) AS ids_crc32"
     )

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cairnway.llm.arrays import bounds_of, chunks, flat_list, list_column, run_bounds
 from cairnway.llm.bits import EliasFano
 from cairnway.llm.corpus import Documents, as_corpus
-from cairnway.llm.tokenizer import ByteBpe, encode_words, join_ids
+from cairnway.llm.tokenizer import ByteBpe, encode_words, join_ids, pack_ids
 from cairnway.sources.filesystem import Folder, task_filesystem, task_output
 
 _MARK = b"CWTOKEN1"
@@ -81,7 +81,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of a folder: `doc_id`, its `ids`, and `start`, the number of ids before it in all files."""
+    """Each document of a folder: `doc_id`, its `ids`, and `start`, the number of ids before it in all files.
+
+    `packed` holds the ids once more, as little-endian unsigned 32-bit integers.
+    """
     source = Folder(spark, folder).uri
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,12 +94,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 file = TokenFile(stream)
                 starts = file.offsets(0, len(file))[:-1]
                 for first, last in pairwise(run_bounds(starts // _IDS_PER_BATCH)):
-                    columns = [file.doc_ids(first, last), entry["start"] + starts[first:last], file.ids(first, last)]
-                    yield pa.record_batch(columns, ["doc_id", "start", "ids"])
+                    ids = file.ids(first, last)
+                    columns = [file.doc_ids(first, last), entry["start"] + starts[first:last], ids, pack_ids(ids)]
+                    yield pa.record_batch(columns, ["doc_id", "start", "ids", "packed"])
 
     manifest = spark.read.parquet(f"{source}/manifest")
     one_each = manifest.repartition(max(1, manifest.count()))
-    return one_each.mapInArrow(read_files, "doc_id bigint, start bigint, ids array<int>")
+    return one_each.mapInArrow(read_files, "doc_id bigint, start bigint, ids array<int>, packed binary")
 
 
 class TokenFile:

@@ -92,14 +92,14 @@ def join_ids(word_ids: pa.Array, words: np.ndarray | pa.Array, bounds: np.ndarra
     return list_column(ids, word_bounds[bounds])
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, as checksums and data loaders want it."""
+def pack_ids(lists: pa.Array) -> pa.Array:
+    """Lists of ids as little-endian unsigned 32-bit integers, as checksums and data loaders want them."""
+    values, bounds = flat_list(lists)
+    return binary_column(values.to_numpy().astype("<u4"), 4 * bounds)
 
-    def pack(lists: pa.Array) -> pa.Array:
-        values, bounds = flat_list(lists)
-        return binary_column(values.to_numpy().astype("<u4"), 4 * bounds)
 
-    return F.arrow_udf(pack, "binary")(ids)
+def packed_ids(ids: Column | str) -> Column:
+    return F.arrow_udf(pack_ids, "binary")(ids)
 
 
 def _ids_by_piece(definition: dict) -> dict[str, int]:
