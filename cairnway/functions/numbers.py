@@ -13,6 +13,8 @@ HALF_TOLERANCE = 1e-9
 
 # Adding exactly 0.5 would carry the largest double below a half over to the next integer.
 _JUST_UNDER_HALF = math.nextafter(0.5, 0)
+# From here on a double has no fraction to round.
+_ALL_WHOLE = 2**52
 
 
 def rounded(value: str, decimals: int | None) -> Column:
@@ -21,7 +23,12 @@ def rounded(value: str, decimals: int | None) -> Column:
         return F.expr(value)
     scale = 10**decimals
     units = f"floor(abs({value}) * {scale} + {0.5 + HALF_TOLERANCE * scale}D)"
-    return F.expr(f"signum({value}) * {units} / {scale} + 0D")
+    return F.expr(f"if(abs({value}) < {_ALL_WHOLE / scale}D, signum({value}) * {units} / {scale} + 0D, {value})")
+
+
+def whole(value: str) -> Column:
+    """The nearest whole number as a double, halves away from zero, however large the value."""
+    return F.when(F.abs(F.expr(value)) < _ALL_WHOLE, cell_index(value, 1)).otherwise(F.expr(value))
 
 
 def cell_index(degrees: str, per_degree: int | str, half_even: bool = False) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _CLOCK = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _EXTENDED_ZONE = r"Z|[+-]\d\d:\d\d"
 _ANY_ZONE = r"Z|[+-]\d\d(:?\d\d)?"
+_ANY_FORM = rf"(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?({_ANY_ZONE})?"
 
 
 def seconds_between(start: str, end: str) -> Column:
@@ -44,3 +45,10 @@ def parse_time(text: str, short_zones: bool = False) -> Column:
         rf"""try_cast(CASE WHEN {text} RLIKE r'^{_CLOCK}({zone})\z' THEN {text}
                            WHEN {text} RLIKE r'^{_CLOCK}\z' THEN {text} || 'Z' END AS timestamp)"""
     )
+
+
+def parse_iso_time(text: str) -> Column:
+    """Like `parse_time`, also for ISO 8601 without separators, without seconds or with a decimal comma."""
+    spelt_out = rf"replace(regexp_replace({text}, r'^{_ANY_FORM}\z', r'$1-$2-$3T$4:$5:$6.$7\0$8'), ':.', ':00.')"
+    other_form = rf"if({text} RLIKE r'^{_ANY_FORM}\z', {spelt_out}, NULL)"
+    return F.coalesce(parse_time(text, short_zones=True), parse_time(other_form, short_zones=True))

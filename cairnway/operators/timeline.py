@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cairnway.functions import named
 from cairnway.functions.geodesy import geodesic_m
-from cairnway.functions.numbers import cell_index
+from cairnway.functions.numbers import whole
 from cairnway.operators.movement import MAX_SPEED_KMH, with_steps
 from cairnway.operators.sequences import Sequences, after, running_count, running_sum
 from cairnway.schemas import ARCHIVE, TIME_ORDER, TIMED
@@ -35,7 +35,7 @@ COARSE = TimelineRules(gap_s=28_800, jump_m=1000, unmeasured_s=28_800)
 
 def fuse_simultaneous(points: DataFrame) -> DataFrame:
     """One row per archive and instant: the mean position, and the mean of heights in whole metres."""
-    means = named(lat="avg(lat)", lon="avg(lon)", ele=F.avg(cell_index("ele", 1)))
+    means = named(lat="avg(lat)", lon="avg(lon)", ele=F.avg(whole("ele")))
     return points.where(TIMED).groupBy(*ARCHIVE, "time").agg(*means)
 
 
