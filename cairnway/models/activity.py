@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+import math
+from itertools import accumulate
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.models.features import track_features
+from cairnway.models.features import draw, track_features
 from cairnway.operators.points import ACTIVITIES
 from cairnway.schemas import TRACK
 from cairnway.sources.warehouse import Warehouse
@@ -22,27 +24,68 @@ FEATURES = ("slow_kmh", "median_kmh", "brisk_kmh", "fast_kmh")
 # Whole archives are held out, because copies of a track within one would leak into training.
 HELD_OUT = "archive_id % 5 = 0"
 
+_TREES = 20
+_DEPTH = 5
+_MIN_LEAF_TRACKS = 2
+# Speeds fall into bins an eighth apart on the log scale; the last takes all from 130 km/h.
+_BINS = 40
+_BINNED = [f"int(least(floor(8 * log1p({name})), {_BINS - 1}))" for name in FEATURES]
+# The cumulative chances that a bootstrap sample holds a track 0, 1, 2 ... times.
+_POISSON = list(accumulate(1 / (math.e * math.factorial(times)) for times in range(5)))
 
-def _vectorised(tracks: DataFrame) -> DataFrame:
-    return tracks.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
+def train(labelled: DataFrame) -> DataFrame:
+    """A random forest, one row per tree, from tracks with features and a `label`. Shallow trees shrug off wrong labels.
 
-def train(labelled: DataFrame) -> RandomForestClassificationModel:
-    """A random forest on tracks with features and a `label`. Shallow trees shrug off wrong labels."""
-    classes = {"ml_attr": {"type": "nominal", "vals": list(ACTIVITIES)}}
-    target = (F.array_position(F.lit(list(ACTIVITIES)), F.col("label")) - 1.0).alias("target", metadata=classes)
-    forest = RandomForestClassifier(labelCol="target", numTrees=30, maxDepth=5, minInstancesPerNode=2, seed=0)
-    return forest.fit(_vectorised(labelled).select("features", target))
+    One aggregation counts each tree's bootstrap sample by speed bins and label, and the trees are grown
+    from those counts. Quantiles are ordered, so there are under half a million rows for any number of tracks.
+    """
+    times_drawn = (" + ".join(f"int({draw(tree)} > {chance}D)" for chance in _POISSON) for tree in range(_TREES))
+    cell = [*map(F.expr, _BINNED), F.array_position(F.lit(list(ACTIVITIES)), F.col("label")) - 1]
+    counted = labelled.groupBy(*cell).agg(*(F.sum(F.expr(times)) for times in times_drawn)).toArrow()
+    columns = np.array([column.to_numpy() for column in counted.columns])
+    bins, (classes,), samples = np.split(columns, [len(FEATURES), len(FEATURES) + 1])
+    trees = [{"tree": tree} | _grow(bins, classes, counts, tree) for tree, counts in enumerate(samples)]
+    return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(trees))
 
 
-def predict(model: RandomForestClassificationModel, tracks: DataFrame) -> DataFrame:
+def _grow(bins: np.ndarray, classes: np.ndarray, counts: np.ndarray, seed: int) -> dict[str, list]:
+    """A complete tree, level by level. Node n passes the bins up to its limit to node 2n + 1, others to 2n + 2."""
+    random, nodes, features, limits = np.random.default_rng(seed), np.zeros(len(classes), int), [], []
+    for level in range(_DEPTH):
+        left = np.zeros((2**level, len(FEATURES), _BINS, len(ACTIVITIES)))
+        np.add.at(left, (nodes, np.arange(len(FEATURES))[:, None], bins, classes), np.broadcast_to(counts, bins.shape))
+        left = left.cumsum(axis=2)
+        sides = np.stack([left, left[:, :, -1:] - left])
+        purity = ((sides**2).sum(axis=-1) / np.maximum(sides.sum(axis=-1), 1)).sum(axis=0)
+        is_offered = random.random((2**level, len(FEATURES), 1)).argsort(axis=1) < len(FEATURES) // 2
+        purity *= is_offered & (sides.sum(axis=-1).min(axis=0) >= _MIN_LEAF_TRACKS)
+        feature, limit = np.divmod(purity.reshape(2**level, -1).argmax(axis=1), _BINS)
+        limit[~purity.any(axis=(1, 2))] = _BINS
+        nodes = 2 * nodes + (np.choose(feature[nodes], bins) > limit[nodes])
+        features, limits = features + feature.tolist(), limits + limit.tolist()
+    leaves = np.full((2**_DEPTH, len(ACTIVITIES)), 0.01)
+    np.add.at(leaves, (nodes, classes), counts)
+    return {"features": features, "limits": limits, "leaves": (leaves / leaves.sum(axis=1, keepdims=True)).tolist()}
+
+
+def predict(model: DataFrame, tracks: DataFrame) -> DataFrame:
     """Add `predicted` and `confidence` to tracks with features."""
-    scored = model.transform(_vectorised(tracks))
-    return scored.select(
-        *tracks.columns,
-        F.get(F.lit(list(ACTIVITIES)), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    trees = [tuple(map(np.array, (tree.features, tree.limits, tree.leaves))) for tree in sorted(model.collect())]
+
+    def vote(binned: pa.Array) -> pa.Array:
+        bins, shares = binned.flatten().to_numpy().reshape(-1, len(FEATURES)).T, 0
+        for features, limits, leaves in trees:
+            nodes = np.zeros(len(binned), int)
+            for _ in range(_DEPTH):
+                nodes = 2 * nodes + 1 + (np.choose(features[nodes], bins) > limits[nodes])
+            shares = shares + leaves[nodes - len(features)] / len(trees)
+        return pa.array(list(shares))
+
+    shares = F.arrow_udf(vote, "array<double>")(F.array(*map(F.expr, _BINNED)))
+    voted = tracks.withColumn("shares", shares).withColumn("confidence", F.array_max("shares"))
+    winner = F.element_at(F.lit(list(ACTIVITIES)), F.expr("int(array_position(shares, confidence))"))
+    return voted.withColumn("predicted", winner).drop("shares")
 
 
 def predict_activities(points: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -51,11 +94,8 @@ def predict_activities(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     tracks = track_features(points, *FEATURES, "label").withColumn("role", F.expr(role))
     training = tracks.where("role = 'train'")
     if training.isEmpty():
-        log.warning("There are no labelled tracks to learn from; every prediction is a guess")
-        predicted = tracks.withColumns({"predicted": F.lit(ACTIVITIES[0]), "confidence": F.lit(1 / len(ACTIVITIES))})
-    else:
-        warehouse.export("activity_model", train(training).save)
-        predicted = predict(RandomForestClassificationModel.load(warehouse.table("activity_model").location), tracks)
+        log.warning("There are no labelled tracks to learn from; every activity is equally likely")
+    predicted = predict(warehouse.store("activity_model", train(training)), tracks)
     tested = predicted.where("role = 'test'").selectExpr("count(*)", "avg(int(predicted = label))").first()
     log.info("Accuracy on %d held-out tracks: %s", *tested)
     return predicted.select(*TRACK, "label", "role", "predicted", "confidence")

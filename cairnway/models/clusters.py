@@ -2,51 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+import json
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cairnway.functions import named
-from cairnway.models.features import track_features
+from cairnway.models.features import draw, track_features
 from cairnway.sources.warehouse import Warehouse
 
 FEATURES = ("median_kmh", "distance_m", "duration_s")
 
 # Now and then one start spends its centres on a few outliers. The best of several is kept.
 _STARTS = 3
-# A feature that varies less than this is constant but for rounding.
-_CONSTANT_BELOW = 1e-12
-
-
-def _standardised(means: list[float], deviations: list[float]) -> list[Column]:
-    return [
-        (F.log1p(name) - mean) / deviation if deviation > _CONSTANT_BELOW else F.lit(0.0)
-        for name, mean, deviation in zip(FEATURES, means, deviations, strict=True)
-    ]
+_MAX_PASSES = 100
+_SETTLED_SHIFT = 0.01
+# Scaling and sums are kept to this many decimals, so that the order of adding does not show in the model.
+_DECIMALS = 7
 
 
 def fit(tracks: DataFrame, clusters: int = 4) -> DataFrame:
-    """The model as one row: the scaling of the features' logarithms, and the k-means centres."""
-    scaling = (F.array(*(moment(F.log1p(name)) for name in FEATURES)) for moment in (F.avg, F.stddev_pop))
-    means, deviations = tracks.agg(*scaling).first()
-    vectors = tracks.select(array_to_vector(F.array(*_standardised(means, deviations))).alias("features"))
-    fits = (KMeans(k=clusters, maxIter=100, tol=1e-2, seed=seed).fit(vectors) for seed in range(_STARTS))
-    best = min(fits, key=lambda kmeans: kmeans.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    model = named(means=F.lit(means), deviations=F.lit(deviations), centres=F.lit(centres))
+    """The model as one row: the scaling of the features' logarithms, and the k-means centres.
+
+    Every step is one aggregation that serves all starts, and none depends on how the tracks are partitioned.
+    """
+    moments = ([F.round(moment(F.log1p(name)), _DECIMALS) for name in FEATURES] for moment in (F.avg, F.stddev_pop))
+    means, deviations = tracks.agg(*map(F.array, moments)).first()
+    placed = _with_place(tracks, means, deviations)
+    centres = _first_centres(placed, clusters)
+    for _ in range(_MAX_PASSES):
+        earlier, (centres, costs) = centres, _recentred(placed, centres)
+        if np.linalg.norm(centres - earlier, axis=2).max() < _SETTLED_SHIFT:
+            break
+    best = sorted(centres[costs.argmin()].tolist())
+    model = named(means=F.lit(means), deviations=F.lit(deviations), centres=F.lit(best))
     return tracks.sparkSession.range(1, numPartitions=1).select(*model)
 
 
 def assign(model: Row, tracks: DataFrame) -> DataFrame:
     """Add `cluster_id`, that of the nearest centre. Clusters are numbered from slowest to fastest."""
-    features = _standardised(model.means, model.deviations)
+    placed = _with_place(tracks, model.means, model.deviations)
+    return _nearest(placed, np.array([model.centres])).select(*tracks.columns, "cluster_id")
+
+
+def _with_place(tracks: DataFrame, means: list[float], deviations: list[float]) -> DataFrame:
+    scaling = zip(FEATURES, means, deviations, strict=True)
+    axes = [(F.log1p(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling]
+    return tracks.withColumn("place", F.array(axes))
+
+
+def _nearest(placed: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each track once per `start`, with the `cluster_id` of and squared `distance` to that start's nearest centre."""
+    starts = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+    distance = " + ".join(f"pow(place[{axis}] - centre[{axis}], 2)" for axis in range(len(FEATURES)))
+    nearest = f"array_min(transform(centres, (centre, id) -> struct({distance} AS distance, id AS cluster_id)))"
+    tried = placed.select("*", F.posexplode(starts).alias("start", "centres"))
+    return tried.selectExpr("*", f"inline(array({nearest}))")
+
+
+def _first_centres(placed: DataFrame, clusters: int) -> np.ndarray:
+    """k-means++: each centre is a track drawn with a chance in proportion to its distance from those so far."""
+    firsts = placed.selectExpr(*(f"min_by(place, {draw(start)})" for start in range(_STARTS))).first()
+    centres = np.array(firsts)[:, None]
+    for number in range(1, clusters):
+        drawn = F.expr(f"max_by(place, try_divide(distance, -ln({draw('start', number)})))")
+        chosen = [place for _, place in sorted(_nearest(placed, centres).groupBy("start").agg(drawn).collect())]
+        centres = np.hstack([centres, np.array(chosen)[:, None]])
+    return centres
 
-    def distance_to(centre: list[float]) -> Column:
-        return sum((feature - place) ** 2 for feature, place in zip(features, centre, strict=True))
 
-    choices = (F.struct(*named(distance=distance_to(centre), id=F.lit(i))) for i, centre in enumerate(model.centres))
-    return tracks.withColumn("cluster_id", F.array_min(F.array(*choices))["id"])
+def _recentred(placed: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The means of the tracks nearest to each centre, and each start's sum of squared distances."""
+    values = ["distance", *(f"place[{axis}]" for axis in range(len(FEATURES)))]
+    sums = (F.expr(f"sum(bigint({value} * 1e{_DECIMALS})) / 1e{_DECIMALS}") for value in values)
+    clusters = _nearest(placed, centres).groupBy("start", "cluster_id").agg(F.count("*"), *sums)
+    centres, costs = centres.copy(), np.zeros(len(centres))
+    for start, cluster, size, cost, *totals in sorted(clusters.collect()):
+        centres[start, cluster] = np.array(totals) / size
+        costs[start] += cost
+    return centres, costs
 
 
 def cluster_tracks(points: DataFrame, warehouse: Warehouse, clusters: int = 4) -> DataFrame:

@@ -9,17 +9,14 @@ from cairnway.operators.movement import track_steps
 from cairnway.operators.points import activity
 from cairnway.operators.quantiles import summarise
 from cairnway.schemas import TRACK
-from cairnway.session import checkpoint, task_rows
+from cairnway.session import checkpoint
 
 # Fewer fixes say too little about a track.
 MIN_POINTS = 10
 
 
 def track_features(points: DataFrame, *wanted: str) -> DataFrame:
-    """One row per track with enough fixes, with the `wanted` ones of its speeds, gaps, totals and `label`.
-
-    Learning samples by partition and row order. Both are fixed here, so that reruns learn the same.
-    """
+    """One row per track with enough fixes, with the `wanted` ones of its speeds, gaps, totals and `label`."""
     tracks = summarise(
         track_steps(points),
         {
@@ -33,6 +30,12 @@ def track_features(points: DataFrame, *wanted: str) -> DataFrame:
         duration_s=seconds_between("min(time)", "max(time)"),
         label=activity("min_by(track_type, point_id)"),
     )
-    features = checkpoint(tracks.where(f"points >= {MIN_POINTS}").select(*TRACK, *wanted))
-    partitions = 1 + features.count() // task_rows(points.sparkSession)
-    return checkpoint(features.repartition(partitions, *TRACK).sortWithinPartitions(*TRACK))
+    return checkpoint(tracks.where(f"points >= {MIN_POINTS}").select(*TRACK, *wanted))
+
+
+def draw(*seeds: int | str) -> str:
+    """SQL for a number above 0 and up to 1 that looks random but depends only on the track and the seeds.
+
+    Models that draw this way learn the same however the tracks are partitioned.
+    """
+    return f"((shiftrightunsigned(xxhash64({', '.join(map(str, (*TRACK, *seeds)))}), 11) + 1) / {2**53}D)"

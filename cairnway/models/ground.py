@@ -55,10 +55,11 @@ def _at_levels(cells: DataFrame, lowest: int = 0) -> DataFrame:
 
 def fit(points: DataFrame, terrain: DataFrame) -> DataFrame:
     """The model: `height` and `weight` of each cell. A track counts once per cell, however long it stays."""
+    fixes = _in_smallest_cells(identified(points.where(f"{PLAUSIBLE_HEIGHT} AND {POSITIONED}")))
     passes = (
-        _at_levels(_in_smallest_cells(identified(points.where(f"{PLAUSIBLE_HEIGHT} AND {POSITIONED}"))))
+        _at_levels(fixes.groupBy(*CELL, *TRACK).agg(*named(total="sum(ele)", fixes="count(*)")))
         .groupBy(*_PYRAMID_CELL, *TRACK)
-        .agg(F.avg("ele").alias("ele"))
+        .agg(F.expr("sum(total) / sum(fixes) AS ele"))
         .selectExpr(*_PYRAMID_CELL, "ele", "1 AS weight")
     )
     ground = _at_levels(terrain.where("ele IS NOT NULL").withColumns(_smallest_cell(*CELL)), TERRAIN_LEVEL)

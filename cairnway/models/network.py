@@ -12,11 +12,8 @@ and geometry bounds how many a cell has, however heavy the traffic.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import pairwise
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,56 +21,67 @@ from cairnway.functions import named
 from cairnway.functions.geodesy import ECCENTRICITY_SQ, EQUATOR_RADIUS_M, earth_centred
 from cairnway.functions.geometry import line_wkb, pack_vertices
 from cairnway.operators.components import connected_components
-from cairnway.operators.in_task import map_groups
 from cairnway.operators.interpolation import interpolate
 from cairnway.operators.movement import MAX_SPEED_KMH, track_steps
-from cairnway.operators.points import mask_elevation
+from cairnway.operators.points import mask_elevation, union_sources
 from cairnway.operators.sequences import Sequences, group_sum
 from cairnway.operators.skew import lookup
-from cairnway.session import checkpoint
+from cairnway.session import checkpoint, task_rows
+from cairnway.sources.filesystem import checkpoint_as_table
 from cairnway.sources.geoparquet import write_geoparquet
 from cairnway.sources.warehouse import Warehouse
 
-# A step longer than this, in time or distance, does not show which way was taken.
-MAX_STEP_S = 300
-MAX_STEP_M = 200
-# Traffic below this share of the busiest neighbour's is scatter around that neighbour.
-SCATTER_SHARE = 0.1
-# A shorter path that touches no other is just where two stray tracks happened to meet.
-MIN_ISOLATED_NODES = 6
-
 _AXES = "xyz"
 # The three indices of a cell are packed into one number.
 _INDEX_BITS = 21
 
-_VERTICES = "path_id bigint, vertex_no int, node_id bigint"
+
+@dataclass(frozen=True)
+class NetworkRules:
+    """What counts as evidence of a path."""
+
+    spacing_m: float = 30
+    min_passes: int = 2
+    # A step that takes longer is a pause in the recording, and a faster one is a positioning error.
+    max_step_s: float = 300
+    max_kmh: float = MAX_SPEED_KMH
+    # A longer step may have cut corners. It weighs this much in all, spread over its length.
+    trusted_step_m: float = 200
+    # Traffic below this share of the busiest neighbour's is scatter around that neighbour.
+    scatter_share: float = 0.1
+    # A shorter path that touches no other is just where two stray tracks happened to meet.
+    min_isolated_nodes: int = 6
+
+
+DEFAULT_RULES = NetworkRules()
 
 
-def path_network(points: DataFrame, spacing_m: float = 30, min_passes: int = 2) -> DataFrame:
+def path_network(points: DataFrame, rules: NetworkRules = DEFAULT_RULES) -> DataFrame:
     """One row per vertex of each path's centre line, in order, with its position and height.
 
     Paths meet at vertices with the same `node_id`. `degree` is the number of ways out of a node: 1 at
     a dead end, 3 or more at a junction. `passes` counts distinct archives and hours, so copies of
     one recording do not confirm each other; nodes with fewer than `min_passes` are left out.
     """
+    spacing_m = rules.spacing_m
     if spacing_m / 2 < EQUATOR_RADIUS_M / 2 ** (_INDEX_BITS - 1):
         raise ValueError(f"A spacing of {spacing_m} m is finer than the cells can be numbered")
     size = points.count()
-    moves = checkpoint(_moves(points, spacing_m / 2))
-    centred = checkpoint(_centred_cells(moves, spacing_m * 2 / 3, min_passes))
+    moves = checkpoint(_moves(points, spacing_m / 2, rules))
+    centred = checkpoint(_centred_cells(moves, spacing_m * 2 / 3, rules.min_passes))
     owners = checkpoint(_nearest_nodes(checkpoint(_nearby(centred, spacing_m).drop(*_AXES))))
     for cell, node in (("from_cell", "from_node"), ("cell", "node_id")):
         moves = lookup(moves, owners.toDF(cell, node), (cell,), "inner", ("visit",), size)
     moves = checkpoint(moves)
 
     nodes = checkpoint(_pooled(moves, "node_id", ele="avg(ele)", passes="count(DISTINCT visit)"))
-    edges = checkpoint(_without_stubs(_without_shortcuts(_edges(moves, nodes, min_passes))))
+    edges = checkpoint(_without_stubs(_without_shortcuts(_edges(moves, nodes, rules))))
     position = named(lat=f"degrees(atan2(z, {1 - ECCENTRICITY_SQ}D * hypot(x, y)))", lon="degrees(atan2(y, x))")
     vertices = _paths(edges).join(nodes, "node_id").join(_degrees(edges), "node_id")
     paths = (
         Sequences.of(vertices, ("path_id",), ("vertex_no",), size)
         .scan(dead_ends=group_sum("int(degree = 1)"), length=group_sum("1"))
-        .where(f"dead_ends < 2 OR length >= {MIN_ISOLATED_NODES}")
+        .where(f"dead_ends < 2 OR length >= {rules.min_isolated_nodes}")
         .with_columns(recorded_ele="ele")
     )
     # A junction lies on several paths, which would each interpolate another height for it.
@@ -81,20 +89,30 @@ def path_network(points: DataFrame, spacing_m: float = 30, min_passes: int = 2)
     return interpolate(paths).rows.select("path_id", "vertex_no", "node_id", *position, height, "degree", "passes")
 
 
-def learn_network(points: DataFrame, warehouse: Warehouse) -> DataFrame:
+def learn_network(points: DataFrame, warehouse: Warehouse, rules: NetworkRules = DEFAULT_RULES) -> DataFrame:
     """Store and return `network_vertices`, and export the centre lines as `network_lines`."""
-    vertices = warehouse.store("network_vertices", path_network(points))
+    vertices = warehouse.store("network_vertices", path_network(points, rules))
+    # A long path is encoded in parts, and only their finished bytes meet in one task.
+    part = F.expr(f"vertex_no DIV {task_rows(warehouse.spark)} AS part")
+    course = "sort_array(collect_list(struct(vertex_no, lon, lat, ele)))"
+    joined = named(
+        passes="sum(passes) / sum(size(course))",
+        heights="flatten(sort_array(collect_list(struct(part, course.ele AS heights))).heights)",
+        packed="listagg(packed) WITHIN GROUP (ORDER BY part)",
+    )
     lines = (
-        vertices.groupBy("path_id")
-        .agg(*named(passes="avg(passes)", course="sort_array(collect_list(struct(vertex_no, lon, lat, ele)))"))
+        vertices.groupBy("path_id", part)
+        .agg(*named(passes="sum(passes)", course=course))
         .withColumn("packed", pack_vertices("course"))
-        .select("path_id", "passes", *named(heights="course.ele", geometry=line_wkb("packed")))
+        .groupBy("path_id")
+        .agg(*joined)
+        .select("path_id", "passes", "heights", line_wkb("packed").alias("geometry"))
     )
     warehouse.export("network_lines", lambda folder: write_geoparquet(lines, folder, "LineString"))
     return vertices
 
 
-def _moves(points: DataFrame, cell_m: float) -> DataFrame:
+def _moves(points: DataFrame, cell_m: float, rules: NetworkRules) -> DataFrame:
     """The metres (`weight`) travelled into each `cell` from `from_cell` on each `visit`, and where."""
 
     def at(axis: str, part: str) -> str:
@@ -107,8 +125,7 @@ def _moves(points: DataFrame, cell_m: float) -> DataFrame:
     start = {f"from_{axis}": value for axis, value in earth_centred("previous.lat", "previous.lon").items()}
     samples = (
         track_steps(mask_elevation(points))
-        .rows.where(f"time_delta <= {MAX_STEP_S} AND speed_kmh <= {MAX_SPEED_KMH}")
-        .where(f"distance_m > 0 AND distance_m <= {MAX_STEP_M}")
+        .rows.where(f"time_delta <= {rules.max_step_s} AND speed_kmh <= {rules.max_kmh} AND distance_m > 0")
         .withColumns({**start, **earth_centred(), "parts": F.expr(f"ceil(distance_m / {cell_m}D)")})
         .withColumn("part", F.expr("explode(sequence(1, parts))"))
         .select(
@@ -116,7 +133,7 @@ def _moves(points: DataFrame, cell_m: float) -> DataFrame:
                 visit="xxhash64(archive_id, unix_seconds(time) DIV 3600)",
                 from_cell=cell("(part - 1)"),
                 cell=cell("part"),
-                weight="distance_m / parts",
+                weight=f"least(distance_m, {rules.trusted_step_m}D) / parts",
                 ele="ele - coalesce(ele_change, 0) * (1 - part / parts)",
                 **{axis: at(axis, "part") for axis in _AXES},
             )
@@ -173,13 +190,13 @@ def _nearest_nodes(nearby: DataFrame) -> DataFrame:
     return nearby.join(nodes, "cell", "left_semi").groupBy("origin").agg(F.expr("min_by(cell, struct(distance, cell))"))
 
 
-def _edges(moves: DataFrame, nodes: DataFrame, min_passes: int) -> DataFrame:
+def _edges(moves: DataFrame, nodes: DataFrame, rules: NetworkRules) -> DataFrame:
     """The pairs `a` < `b` of well-used nodes that some track moved between, with their `length`."""
     edges = moves.selectExpr("least(from_node, node_id) AS a", "greatest(from_node, node_id) AS b")
     edges = edges.where("a < b").distinct()
     for end in "ab":
         edges = edges.join(nodes.selectExpr(f"node_id AS {end}", f"struct(x, y, z, passes) AS at_{end}"), end)
-    enough = f"greatest({min_passes}, {SCATTER_SHARE} * at_a.passes, {SCATTER_SHARE} * at_b.passes)"
+    enough = f"greatest({rules.min_passes}, {rules.scatter_share} * greatest(at_a.passes, at_b.passes))"
     used = edges.where(f"least(at_a.passes, at_b.passes) >= {enough}")
     return checkpoint(used.selectExpr("a", "b", f"{_gap('at_a.', 'at_b.')} AS length"))
 
@@ -211,27 +228,34 @@ def _paths(edges: DataFrame) -> DataFrame:
     edges = checkpoint(_with_degrees(edges).withColumn("node", F.xxhash64("a", "b")))
     inner_ends = edges.selectExpr("node", "stack(2, a, a_degree, b, b_degree) AS (end, degree)").where("degree = 2")
     runs = connected_components(inner_ends.groupBy("end").agg(*named(a="min(node)", b="max(node)")))
-    on_paths = edges.join(runs, "node", "left").selectExpr(
-        "coalesce(component, node) AS path_id",
-        "if(b_degree = 2, a, b) AS a",
-        "if(b_degree = 2, b, a) AS b",
-        "a_degree = 2 AND b_degree = 2 AS is_inner",
-    )
-    return map_groups(on_paths, ("path_id",), ("is_inner", "a", "b"), _walk_paths, _VERTICES)
-
-
-def _walk_paths(edges: pa.Table, starts: np.ndarray) -> pa.Table:
-    """Follow each path from `a` of its first edge, which is one of its ends unless it is a ring."""
-    rows, vertices = edges.to_pylist(), []
-    for first, end in pairwise([*starts, len(rows)]):
-        ways = defaultdict(list)
-        for edge in rows[first:end]:
-            ways[edge["a"]].append(edge["b"])
-            ways[edge["b"]].append(edge["a"])
-        course = [rows[first]["a"]]
-        while ways[course[-1]]:
-            course.append(ways[course[-1]].pop())
-            ways[course[-1]].remove(course[-2])
-        vertices += [(rows[first]["path_id"], number, node) for number, node in enumerate(course)]
-    path_ids, numbers, nodes = zip(*vertices, strict=True)
-    return pa.table({"path_id": path_ids, "vertex_no": pa.array(numbers, pa.int32()), "node_id": nodes})
+    on_paths = edges.join(runs, "node", "left").withColumn("path_id", F.coalesce("component", "node"))
+    both_ways = "stack(2, a, b, b_degree, b, a, a_degree) AS (tail, head, head_degree)"
+    ways = checkpoint(on_paths.selectExpr("path_id", both_ways))
+    # Vertex 0 is an end of the path; a ring is opened at its least node.
+    lasts = ways.groupBy("path_id").agg(F.expr("min(struct(head_degree = 2, head, tail)) AS last"))
+    ends = named(goes_on="head_degree = 2 AND head != last.head", is_last="last.tail = tail AND last.head = head")
+    ways = lookup(ways, lasts, ("path_id",), "inner", ("tail", "head")).select("path_id", "tail", "head", *ends)
+    ranked = _ranked(checkpoint(ways))
+    tails = ranked.selectExpr("path_id", "steps AS vertex_no", "tail AS node_id")
+    return tails.union(ranked.where("steps = 1").selectExpr("path_id", "0", "head"))
+
+
+def _ranked(ways: DataFrame) -> DataFrame:
+    """The directed edges that lead to their path's last one, each with the `steps` from its tail to the end.
+
+    By pointer jumping: each pass doubles how far an edge looks ahead, so no task ever holds a path.
+    """
+    onward = ways.selectExpr("tail AS head", "head AS beyond", "true AS goes_on")
+    ahead = "if(goes_on, struct(head AS tail, beyond AS head), NULL) AS ahead"
+    waiting = ways.join(onward, ["head", "goes_on"], "left").where("NOT beyond <=> tail")
+    waiting, arrived = waiting.selectExpr("path_id", "tail", "head", "1 AS steps", "is_last", ahead), []
+    while True:
+        waiting = checkpoint_as_table(waiting)
+        known = union_sources(waiting, *arrived)
+        arrived.append(waiting.where("ahead IS NULL"))
+        if (waiting := waiting.where("ahead IS NOT NULL")).isEmpty():
+            return known.where("is_last")
+        targets = known.selectExpr("struct(tail, head) AS ahead", "struct(steps, is_last, ahead) AS target")
+        waiting = waiting.join(targets, "ahead").selectExpr(
+            "path_id", "tail", "head", "steps + target.steps AS steps", "target.is_last", "target.ahead"
+        )

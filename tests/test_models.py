@@ -8,21 +8,41 @@ import numpy as np
 import pytest
 
 from cairnway import schemas
-from cairnway.models import ground, network, outliers, speed
+from cairnway.models import activity, clusters, ground, network, outliers, speed
+from cairnway.operators.grid import with_ground
 from cairnway.queries import learning, points_in
+from cairnway.session import TASK_ROWS
+from cairnway.sources.inputs import read_table
 from tests.builders import METRES_PER_DEGREE, frame, points, rows_of, track
 from tests.compare import assert_same_rows
 
 
-def test_activities_of_held_out_archives_are_mostly_right_on_every_run(spark, data_dir):
-    predicted = learning.predict_track_type(spark, data_dir).toArrow()
-    tracks = predicted.to_pandas()
+def test_activities_of_held_out_archives_are_mostly_right(spark, data_dir):
+    tracks = learning.predict_track_type(spark, data_dir).toArrow().to_pandas()
     held_out = tracks[tracks.role == "test"]
     assert (held_out.archive_id % 5 == 0).all()
     assert (held_out.predicted == held_out.label).mean() >= 0.8
     assert tracks.predicted.notna().all()
     assert tracks.confidence.between(0, 1).all()
-    assert_same_rows(learning.predict_track_type(spark, data_dir), predicted)
+
+
+@pytest.mark.parametrize("query", [learning.predict_track_type, learning.cluster_tracks])
+def test_models_do_not_depend_on_how_the_tracks_are_partitioned(spark, data_dir, query):
+    scattered = spark.newSession()
+    scattered.conf.set(TASK_ROWS, 150)
+    scattered.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert_same_rows(query(scattered, data_dir), query(spark, data_dir))
+
+
+def test_without_labels_a_model_is_still_saved_and_is_unsure(spark, warehouse):
+    (guess,) = rows_of(activity.predict_activities(points(spark, track("a", range(12))), warehouse))
+    assert (guess["role"], guess["confidence"]) == ("unlabelled", pytest.approx(0.25))
+    assert warehouse.table("activity_model").exists
+
+
+def test_a_single_track_is_a_cluster(spark, warehouse):
+    (only,) = rows_of(clusters.cluster_tracks(points(spark, track("a", range(12))), warehouse))
+    assert only["cluster_id"] == 0
 
 
 def test_clusters_are_tight_and_each_track_is_in_its_nearest(spark, data_dir):
@@ -46,12 +66,16 @@ def test_tracks_that_do_not_vary_give_no_score_and_no_line(spark, warehouse):
 
 
 def test_ground_heights_of_held_out_tracks(spark, data_dir):
-    positions = points_in(spark, data_dir).select("point_id", "lat", "lon")
-    fixes = learning.learn_elevation_model(spark, data_dir).join(positions, "point_id").toArrow().to_pandas()
+    placed = with_ground(points_in(spark, data_dir), read_table(spark, data_dir, "terrain_cells"))
+    predictions = learning.learn_elevation_model(spark, data_dir)
+    training_mean = placed.join(predictions, "point_id", "left_anti").where(schemas.POSITIONED).agg({"ele": "avg"})
+    fixes = predictions.join(placed.select("point_id", "lat", "lon", "ground"), "point_id").toArrow().to_pandas()
     held_out = fixes[fixes.role == "test"]
     assert np.isfinite(fixes.predicted_ele).all()
     assert fixes.groupby(["lat", "lon"]).predicted_ele.nunique().max() == 1
-    assert (held_out.predicted_ele - held_out.ele).abs().median() <= 15
+    errors, on_terrain = (held_out.predicted_ele - held_out.ele).abs(), held_out.ground.notna()
+    assert errors[on_terrain].median() <= 15
+    assert errors[~on_terrain].median() <= (held_out.ele[~on_terrain] - training_mean.first()[0]).abs().median() / 2
 
 
 def test_the_ground_model_answers_far_from_everything_it_has_seen(spark):
@@ -94,3 +118,19 @@ def test_noisy_tracks_give_a_fork_and_a_ring_on_the_180th_meridian(spark, wareho
         assert vertex["degree"] < 3 or math.hypot(x, y) < 30
     assert np.median(misses) < 1.5
     assert max(misses) < 15
+
+
+def test_a_road_sampled_every_250_metres_is_one_path_at_any_task_size(spark, warehouse, limit_task_rows):
+    def drive(day):
+        lons = [(250 * i + 25 * day) / METRES_PER_DEGREE for i in range(20)]
+        return track(f"drive {day}", [day * 86_400 + 10 * i for i in range(20)], lat=0.001, lon=lons, ele=5.0)
+
+    drives = points(spark, *map(drive, range(10)))
+    vertices = network.learn_network(drives, warehouse).toArrow().sort_by("vertex_no")
+    lons = vertices["lon"].to_pylist()
+    assert vertices["vertex_no"].to_pylist() == list(range(len(lons)))
+    assert sorted(lons) in (lons, lons[::-1])
+    assert abs(lons[0] - lons[-1]) * METRES_PER_DEGREE > 4500
+    limit_task_rows(60)
+    assert_same_rows(network.learn_network(drives, warehouse), vertices)
+    assert [len(line["heights"]) for line in rows_of(warehouse.read("network_lines"))] == [len(lons)]
