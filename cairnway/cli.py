@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.plans import build, exchange, ingest
+from cairnway.plans.tracks import build_tracks
 from cairnway.queries import files, heights, learning, movement, reports, tracks, updates
 from cairnway.session import build_session
 from cairnway.sources.decoded import BadRecording
@@ -80,6 +81,12 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     build.build_all(args.points, Warehouse(spark, args.output)).groupBy("stage").sum("row_count", "track_count").show()
 
 
+def _trips(spark: SparkSession, args: Namespace) -> None:
+    """Build the trips of a point table in the output folder, such as the streamed_points of watch."""
+    warehouse = Warehouse(spark, args.output)
+    build_tracks(warehouse.read(args.name), warehouse).show()
+
+
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the data tests before and after height repair; the exit status is 1 if any fails."""
     results = build.check_repair(read_points(spark, args.points))
@@ -96,7 +103,7 @@ def _csv_to_gpx(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load the recordings that have appeared in a folder since the last time."""
     folder = RecordingFolder(spark, args.root, args.archive_id)
-    load_recordings(folder, Warehouse(spark, args.output), args.every).awaitTermination()
+    load_recordings(folder, Warehouse(spark, args.output), args.every)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -106,8 +113,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _location(spark: SparkSession, args: Namespace) -> None:
-    """Print the folder that holds the current files of a table or export."""
-    print(Warehouse(spark, args.output).table(args.name).location)
+    """Print the folder or folders that hold the current files of a table or export."""
+    print(*Warehouse(spark, args.output).table(args.name).locations, sep="\n")
 
 
 _COMMANDS = {
@@ -115,6 +122,7 @@ _COMMANDS = {
     "ingest": (_ingest, "root", "output", "--archive-id", "--strict", "--full-paths"),
     "files-to-tracks": (_files_to_tracks, "root", "output", "--archive-id"),
     "build": (_build, "points", "output"),
+    "trips": (_trips, "output", "name"),
     "check": (_check, "points"),
     "csv-to-gpx": (_csv_to_gpx, "root", "output", "--archive-id"),
     "watch": (_watch, "root", "output", "--archive-id", "--every"),

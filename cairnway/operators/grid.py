@@ -13,7 +13,7 @@ from cairnway.operators.points import identified, union_sources
 from cairnway.operators.sequences import Sequences, group_sum
 from cairnway.operators.skew import lookup
 from cairnway.schemas import CELL, PLAUSIBLE_HEIGHT, POSITIONED, TRACK
-from cairnway.session import checkpoint
+from cairnway.session import checkpoint, task_rows
 from cairnway.sources.filesystem import checkpoint_as_table
 
 # Cells of about 11 m for recorded heights, and the terrain model's cells of about 220 m.
@@ -40,7 +40,12 @@ def at_precisions(points: DataFrame, decimals: Sequence[int]) -> DataFrame:
 def elevation_grid(points: DataFrame, decimals: int | None = 2, half_even: bool = False) -> DataFrame:
     """One row per cell with a recorded height: how many `points` have one, and their `ele_mean`."""
     known = points.where(f"ele IS NOT NULL AND {POSITIONED}").withColumns(grid_cell(GRID_CELLS_PER_DEGREE, half_even))
-    return known.groupBy(*CELL).agg(*named(points="count(*)", ele_mean=rounded("avg(ele)", decimals)))
+    return cell_means(known, decimals)
+
+
+def cell_means(heights: DataFrame, decimals: int | None = 2) -> DataFrame:
+    """`elevation_grid` for heights that have their cell already."""
+    return heights.groupBy(*CELL).agg(*named(points="count(*)", ele_mean=rounded("avg(ele)", decimals)))
 
 
 def fill_from_grid(
@@ -48,15 +53,25 @@ def fill_from_grid(
 ) -> DataFrame:
     """Give each null `ele` the mean of the heights recorded in its cell, and add `filled`.
 
-    Only the points that lack a height are shuffled; if the result is `reused`, they are also
-    checkpointed. Every known height counts, so mask implausible ones first if they should not.
+    If the cells that lack a height are few enough to broadcast, only their heights are aggregated and
+    no point is shuffled; otherwise only the points that lack one are. If the result is `reused`, what
+    was found is checkpointed. Every known height counts, so mask implausible ones first if they should not.
     """
-    grid = elevation_grid(points, decimals, half_even).select(*CELL, "ele_mean")
-    wanting = points.where(NEEDS_HEIGHT).withColumns(grid_cell(GRID_CELLS_PER_DEGREE, half_even))
-    others = points.where(f"NOT ({NEEDS_HEIGHT})").withColumn("filled", F.lit(False))
-    filled = {"ele": F.col("ele_mean"), "filled": F.expr("ele_mean IS NOT NULL")}
-    found = lookup(wanting, grid, CELL).withColumns(filled).select(others.columns)
-    return others.unionByName(checkpoint(found) if reused else found)
+    kept = checkpoint if reused else lambda frame: frame
+    placed = points.withColumns(grid_cell(GRID_CELLS_PER_DEGREE, half_even))
+    placed = placed.withColumn("_cell", F.expr("shiftleft(lat_cell, 32) + lon_cell"))
+    wanting, donors = placed.where(NEEDS_HEIGHT), placed.where(f"ele IS NOT NULL AND {POSITIONED}")
+    mean = rounded("avg(ele)", decimals).alias("_mean")
+    filled = {"ele": F.coalesce("ele", "_mean"), "filled": F.expr("ele IS NULL AND _mean IS NOT NULL")}
+
+    wanted = checkpoint(wanting.select("_cell"))
+    if wanted.count() <= task_rows(points.sparkSession) // 4:
+        grid = kept(donors.join(F.broadcast(wanted), "_cell", "left_semi").groupBy("_cell").agg(mean))
+        found = placed.join(F.broadcast(grid), "_cell", "left")
+    else:
+        found = kept(lookup(wanting, donors.groupBy("_cell").agg(mean), ("_cell",)))
+        found = union_sources(placed.where(f"NOT ({NEEDS_HEIGHT})"), found)
+    return found.withColumns(filled).select(*dict.fromkeys([*points.columns, "filled"]))
 
 
 def with_ground(points: DataFrame, terrain: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from cairnway.operators.quality import Check, not_negative, not_null, run_checks
 from cairnway.plans import elevation, tracks
 from cairnway.schemas import ARCHIVE, TRACK
 from cairnway.session import checkpoint
-from cairnway.sources.filesystem import Folder
+from cairnway.sources.filesystem import table_signature
 from cairnway.sources.inputs import read_points
 from cairnway.sources.warehouse import Warehouse, as_view
 
@@ -31,7 +31,7 @@ def build_all(points_path: str, warehouse: Warehouse) -> DataFrame:
     The two jobs are independent: if one fails the other still runs, and the failure is raised after.
     """
     spark = warehouse.spark
-    warehouse = warehouse.labelled(Folder(spark, points_path).signature())
+    warehouse = warehouse.labelled(table_signature(spark, points_path))
     points = read_points(spark, points_path)
     staged = as_view(stage_points(points), "staged_points")
     failures = []

@@ -13,14 +13,11 @@ from cairnway.session import checkpoint
 from cairnway.sources.decoded import BadRecording
 from cairnway.sources.folders import RecordingFolder
 from cairnway.sources.geoparquet import write_geoparquet
-from cairnway.sources.recordings import FILE_FORMAT, as_loaded, bad_files, decode_files, recorded_points
+from cairnway.sources.recordings import FILE_FORMAT, POINT_ID, as_loaded, bad_files, decode_files, recorded_points
 from cairnway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Enough for every point of a 2 GB file, the largest that Spark can hold in a row.
-_POINT_NO_BITS = 28
-
 
 def ingest(folder: RecordingFolder, warehouse: Warehouse, strict: bool = False, full_paths: bool = False) -> int:
     """Write the points of all recordings as the GeoParquet export `points`, and return their number.
@@ -29,11 +26,11 @@ def ingest(folder: RecordingFolder, warehouse: Warehouse, strict: bool = False,
     of them stops the job instead, before anything is written. `source_file` is the file's name,
     so equally named files can fall into one track; with `full_paths` it is the path within the archive.
     """
-    return _load(folder.read(folder.listing()), warehouse, strict, full_paths)
+    return _load(folder.decode(folder.listing()), warehouse, strict, full_paths)
 
 
-def _load(files: DataFrame, warehouse: Warehouse, strict: bool = False, full_paths: bool = False) -> int:
-    decoded = checkpoint(decode_files(files))
+def _load(decoded: DataFrame, warehouse: Warehouse, strict: bool = False, full_paths: bool = False) -> int:
+    decoded = checkpoint(decoded)
     bad = bad_files(decoded)
     if strict and (first := bad.orderBy("file_id").first()):
         raise BadRecording(f"Cannot read {first.path} of archive {first.archive_id}: {first.reason}")
@@ -41,7 +38,7 @@ def _load(files: DataFrame, warehouse: Warehouse, strict: bool = False, full_pat
     points = recorded_points(decoded)
     if full_paths:
         points = points.withColumn("source_file", F.col("path"))
-    points = as_loaded(points, F.expr(f"shiftleft(file_no, {_POINT_NO_BITS}) + point_no AS point_id"))
+    points = as_loaded(points, F.expr(POINT_ID))
     output = warehouse.table("points")
     written = output.export(lambda folder: write_geoparquet(points, folder, "Point"), warehouse.label)
     log.info("Wrote %d points to %s", written, output.location)
@@ -57,7 +54,7 @@ def files_to_tracks(folder: RecordingFolder, warehouse: Warehouse) -> DataFrame:
     listing = folder.listing()
     warehouse = warehouse.labelled(folder.signature(listing))
     if not warehouse.is_finished("points"):
-        _load(folder.read(listing), warehouse)
+        _load(folder.decode(listing), warehouse)
     return build_tracks(warehouse.read("points"), warehouse)
 
 

@@ -13,15 +13,16 @@ from cairnway.operators.grid import elevation_grid
 from cairnway.operators.points import mask_elevation
 from cairnway.plans import incremental
 from cairnway.queries import REPLAY_BATCHES, points_in, warehouse_at
-from cairnway.schemas import FIX_TYPES
+from cairnway.schemas import CELL, FIX_TYPES
+from cairnway.session import checkpoint
 from cairnway.sources.filesystem import Folder
 from cairnway.sources.folders import RecordingFolder, unpack_catalog, unpack_files
 from cairnway.sources.inputs import read_recording_files, read_table
-from cairnway.sources.recordings import decode_files
+from cairnway.sources.ranges import RangedTable
 from cairnway.sources.replay import in_any_order, in_time_order
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming import fixes, lateness, recordings, tracks
-from cairnway.streaming.runner import backfill, session_for_feed
+from cairnway.streaming.runner import backfill
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -30,18 +31,17 @@ def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _stream(warehouse: Warehouse, data_dir: str, job: Callable[[DataFrame, Warehouse], StreamingQuery]) -> Warehouse:
     """Replay the stored arrivals through a streaming job, and return its warehouse."""
-    session = session_for_feed(warehouse.spark, read_table(warehouse.spark, data_dir, "point_arrivals").count())
     inbox = warehouse.path(f"_inbox/{job.__name__}")
-    backfill(_deliveries(session, data_dir), inbox, lambda arrivals: job(arrivals, warehouse))
+    backfill(_deliveries(warehouse.spark, data_dir), inbox, lambda arrivals: job(arrivals, warehouse))
     return warehouse
 
 
 def sync_changed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the stored recordings, then follow the notices of files written, moved and deleted."""
     warehouse = warehouse_at(spark, output)
-    incremental.load_files(read_recording_files(spark, data_dir), warehouse)
+    incremental.apply_file_versions(incremental.stored_versions(read_recording_files(spark, data_dir)), warehouse)
     for notices in in_any_order(read_table(spark, data_dir, "file_changes"), REPLAY_BATCHES, "change_id"):
-        incremental.apply_file_changes(notices, warehouse)
+        incremental.apply_file_versions(incremental.noticed_versions(notices), warehouse)
     warehouse.store("file_quarantine", incremental.quarantined_files(warehouse))
     columns = ("archive_id", "path", "point_no", "version_at", "source", "track_fid", "time", "lat", "lon", "ele")
     return warehouse.read("file_points").select(*columns)
@@ -60,22 +60,20 @@ def refresh_tracks(spark: SparkSession, data_dir: str, output: str | None = None
     """Update the stored trips for the arrivals, and say how each trip differs from the first build."""
     warehouse = warehouse_at(spark, output)
     incremental.seed_points(points_in(spark, data_dir), warehouse)
-    incremental.refresh_trips(warehouse)
+    incremental.keep_trips(warehouse)
+    first = warehouse.labelled("the first build").stage("first_trips", lambda: warehouse.read("live_trips"))
     incremental.merge_arrivals(read_table(spark, data_dir, "point_arrivals"), warehouse)
-    incremental.refresh_trips(warehouse)
-    trips = warehouse.table("live_trips")
-    return incremental.compare_trips(trips.read(as_of=0), trips.read()).drop("geometry")
+    return incremental.compare_trips(first, warehouse.read("live_trips")).drop("geometry")
 
 
 def refresh_elevation_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the stored height grid for the arrivals, withdrawing the heights they replace."""
     warehouse = warehouse_at(spark, output)
     incremental.seed_points(points_in(spark, data_dir), warehouse)
-    incremental.refresh_grid(warehouse)
+    incremental.keep_grid(warehouse)
     for arrivals in _deliveries(spark, data_dir):
         incremental.merge_arrivals(arrivals, warehouse)
-        incremental.refresh_grid(warehouse)
-    return incremental.live_grid(warehouse)
+    return warehouse.read("live_grid")
 
 
 def stream_ingest_recordings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,10 +83,7 @@ def stream_ingest_recordings(spark: SparkSession, data_dir: str, output: str | N
     Folder(spark, folder.root).create()
     for delivery in in_any_order(files, REPLAY_BATCHES, "file_id"):
         unpack_files(delivery, folder.root)
-        recordings.load_recordings(folder, warehouse).awaitTermination()
-    if not warehouse.table("streamed_points").exists:
-        recordings.append_recordings(warehouse, decode_files(files.where("false")))
-    warehouse.store("bad_recordings", recordings.quarantined_recordings(folder, warehouse))
+        recordings.load_recordings(folder, warehouse)
     track = ("file_id", F.expr("coalesce(track_fid, 0) AS track_no"), "archive_id", "source")
     totals = named(
         points="count(*)",
@@ -119,7 +114,8 @@ def stream_speed_alerts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_fill_elevation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repair the feed's heights from the stored grid, or else from the terrain model."""
     warehouse = warehouse_at(spark, output)
-    grid = warehouse.store("plausible_grid", elevation_grid(mask_elevation(points_in(spark, data_dir))))
+    grid = RangedTable(warehouse, "plausible_grid", CELL)
+    grid.start(checkpoint(elevation_grid(mask_elevation(points_in(spark, data_dir)))))
     terrain = read_table(spark, data_dir, "terrain_cells")
 
     def repair_heights(arrivals: DataFrame, target: Warehouse) -> StreamingQuery:

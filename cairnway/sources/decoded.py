@@ -6,38 +6,38 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
+# GPX gives heights and times as text, which Spark parses, and FIT as numbers.
+FIX_TYPE = pa.struct(
+    {
+        "lat": pa.float64(),
+        "lon": pa.float64(),
+        "ele": pa.float64(),
+        "unix_seconds": pa.int64(),
+        "ele_text": pa.string(),
+        "time_text": pa.string(),
+    }
+)
+
 
 class BadRecording(ValueError):
     """A recording that cannot be read. The message says why."""
 
 
-class Fix(NamedTuple):
-    """One point of a file. GPX gives its time as text, which Spark parses, and FIT as seconds."""
+class Piece(NamedTuple):
+    """Some consecutive points of a segment.
 
-    point_no: int
-    lat: float
-    lon: float
-    ele: float | None
-    time_text: str | None = None
-    unix_seconds: int | None = None
+    `about` holds the texts of the track's other elements by name. They may follow the points, so it
+    is complete only once the whole track has been read.
+    """
 
+    track_no: int
+    segment_no: int
+    about: dict[str, str | None]
+    fixes: pa.StructArray
 
-class Track(NamedTuple):
-    segments: list[list[Fix]]
-    name: str | None = None
-    type: str | None = None
-    description: str | None = None
-    origin: str | None = None
 
-
-_FIX_TYPE = pa.struct(
-    {
-        "point_no": pa.int64(),
-        "lat": pa.float64(),
-        "lon": pa.float64(),
-        "ele": pa.float64(),
-        "time_text": pa.string(),
-        "unix_seconds": pa.int64(),
-    }
-)
-TRACK_TYPE = pa.struct({"segments": pa.list_(pa.list_(_FIX_TYPE))} | dict.fromkeys(Track._fields[1:], pa.string()))
+def fixes_from(**columns) -> pa.StructArray:
+    """Points from some of the fields of `FIX_TYPE`; the others are null."""
+    size = len(columns["lat"])
+    arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in FIX_TYPE]
+    return pa.StructArray.from_arrays(arrays, fields=list(FIX_TYPE))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from cairnway.functions.identity import multiset_fingerprint
 from cairnway.session import shared_folder
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -29,6 +30,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -61,12 +65,6 @@ class Folder:
         """The bytes of all files at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def signature(self) -> str:
-        """Text that changes when the table at this path is rewritten or added to."""
-        content = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri} {content.getFileCount()} {content.getLength()} {modified}"
-
     def new_scratch(self, purpose: str) -> str:
         """Make a folder with a fresh name in this one. It goes away when the application ends."""
         scratch = self._new_path(self._path, f"{purpose}-{uuid.uuid4().hex}")
@@ -75,6 +73,12 @@ class Folder:
         return scratch.toString()
 
 
+def table_signature(spark: SparkSession, path: str) -> str:
+    """Text that changes when any file of the table at `path` is added, rewritten, moved or removed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    return str(files.select(multiset_fingerprint("path", "length", "modificationTime")).first()[0])
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the cluster's shared folder, for output needed only while the session lives."""
     return Folder(spark, shared_folder(spark)).new_scratch(purpose)

@@ -1,57 +1,89 @@
-"""Picking the position records out of one FIT file."""
+"""Picking the position records out of one FIT file.
+
+A message's length follows from its definition, so finding the messages is a sequential walk. Their
+fields and the checksum are then computed on whole arrays.
+"""
 
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import reduce
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
 
-from cairnway.sources.decoded import BadRecording, Fix, Track
+from cairnway.sources.decoded import BadRecording, Piece, fixes_from
 
-# The parts of the FIT profile that are needed: the record message, and for its fields the type,
-# the size in bytes and the value that means "absent".
+# The parts of the FIT profile that are needed: the record message, and the numbers and types of its
+# fields. A type's largest value means "absent".
 RECORD = 20
 LATITUDE, LONGITUDE, ALTITUDE, ENHANCED_ALTITUDE, TIMESTAMP = 0, 1, 2, 78, 253
 _FIELDS = {
-    LATITUDE: ("i", 4, 0x7FFFFFFF),
-    LONGITUDE: ("i", 4, 0x7FFFFFFF),
-    ALTITUDE: ("H", 2, 0xFFFF),
-    ENHANCED_ALTITUDE: ("I", 4, 0xFFFFFFFF),
-    TIMESTAMP: ("I", 4, 0xFFFFFFFF),
+    LATITUDE: np.dtype("<i4"),
+    LONGITUDE: np.dtype("<i4"),
+    ALTITUDE: np.dtype("<u2"),
+    ENHANCED_ALTITUDE: np.dtype("<u4"),
+    TIMESTAMP: np.dtype("<u4"),
 }
 # FIT counts seconds from 1989-12-31 00:00 UTC.
 FIT_EPOCH = 631_065_600
 DEGREES_PER_SEMICIRCLE = 180 / 2**31
 
 _COMPRESSED_TIME, _DEFINITION, _DEVELOPER_FIELDS = 0x80, 0x40, 0x20
+_PIECE_POINTS = 2**14
+
+_CRC_OF_BYTE = np.array(
+    [reduce(lambda crc, _: crc >> 1 ^ (0xA001 if crc & 1 else 0), range(8), byte) for byte in range(256)], np.uint16
+)
 
-_CRC_TABLE = [reduce(lambda crc, _: crc >> 1 ^ (0xA001 if crc & 1 else 0), range(8), byte) for byte in range(256)]
 
-# A message number, how its data unpacks, and the field numbers of the unpacked values.
-_Layout = tuple[int, struct.Struct, list[int]]
+def _advanced(crcs: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    return tables[0].take(crcs & 0xFF) ^ tables[1].take(crcs >> 8)
+
+
+# Entry n says what 2**n zero bytes make of the low and of the high byte of a checksum.
+_AFTER_ZEROS = [np.stack([_CRC_OF_BYTE, np.arange(256, dtype=np.uint16)])]
+while len(_AFTER_ZEROS) <= 32:
+    _AFTER_ZEROS.append(_advanced(_AFTER_ZEROS[-1], _AFTER_ZEROS[-1]))
 
 
 def crc16(data: bytes) -> int:
-    """CRC-16/ARC."""
-    crc = 0
-    for byte in data:
-        crc = crc >> 8 ^ _CRC_TABLE[(crc ^ byte) & 0xFF]
-    return crc
+    """CRC-16/ARC. It is linear, so the checksums of single bytes can be combined in pairs, level by level."""
+    crcs = _CRC_OF_BYTE[np.frombuffer(data.rjust(2 ** len(data).bit_length(), b"\0"), np.uint8)]
+    for tables in _AFTER_ZEROS[: len(data).bit_length()]:
+        crcs = _advanced(crcs[::2], tables) ^ crcs[1::2]
+    return int(crcs[0])
 
 
-def decode_fit(content: bytes) -> list[Track]:
+def read_fit(stream: BinaryIO) -> Iterator[Piece]:
     """The records that have both coordinates, as one track of one segment."""
-    fixes = []
+    data = _checked_data(stream.read())
     try:
-        for number, fields in _messages(_checked_data(content)):
-            if number == RECORD and LATITUDE in fields and LONGITUDE in fields:
-                lat, lon = fields[LATITUDE] * DEGREES_PER_SEMICIRCLE, fields[LONGITUDE] * DEGREES_PER_SEMICIRCLE
-                altitude, seconds = fields.get(ENHANCED_ALTITUDE, fields.get(ALTITUDE)), fields.get(TIMESTAMP)
-                ele = None if altitude is None else altitude / 5 - 500
-                fixes.append(Fix(len(fixes), lat, lon, ele, None, None if seconds is None else seconds + FIT_EPOCH))
+        starts, (numbers, big_endian, *offsets) = _find_messages(data)
     except struct.error as error:
         raise BadRecording("a message is cut off") from error
-    return [Track([fixes])]
+
+    def field(offset: np.ndarray, kind: np.dtype) -> np.ndarray:
+        values = np.ndarray(len(data), kind, data + bytes(kind.itemsize), strides=(1,))[starts + offset]
+        values = np.where(big_endian, values.byteswap(), values)
+        return np.where((offset > 0) & (values != np.iinfo(kind).max), values, np.nan)
+
+    lat, lon, altitude, enhanced, seconds = map(field, offsets, _FIELDS.values())
+    seconds = _with_compressed_times(seconds, np.frombuffer(data, np.uint8)[starts])
+    ele = np.where(np.isnan(enhanced), altitude, enhanced) / 5 - 500
+    points = np.flatnonzero((numbers == RECORD) & ~np.isnan(lat + lon))
+    for first in range(0, len(points), _PIECE_POINTS):
+        some = points[first : first + _PIECE_POINTS]
+        fixes = fixes_from(
+            lat=lat[some] * DEGREES_PER_SEMICIRCLE,
+            lon=lon[some] * DEGREES_PER_SEMICIRCLE,
+            ele=pa.array(ele[some], from_pandas=True),
+            unix_seconds=pa.array(seconds[some] + FIT_EPOCH, pa.int64(), from_pandas=True),
+        )
+        yield Piece(0, 0, {}, fixes)
 
 
 def _checked_data(content: bytes) -> bytes:
@@ -64,43 +96,61 @@ def _checked_data(content: bytes) -> bytes:
     return content[content[0] : -2]
 
 
-def _messages(data: bytes) -> Iterator[tuple[int, dict[int, int]]]:
-    """The number of each data message, and those of its known fields that have a value."""
-    layouts: dict[int, _Layout] = {}
-    clock, at = None, 0
-    while at < len(data):
-        header, at = data[at], at + 1
-        compressed = header & _COMPRESSED_TIME
-        local_type = header >> 5 & 3 if compressed else header & 15
-        if header & _DEFINITION and not compressed:
-            layouts[local_type], at = _definition(data, at, bool(header & _DEVELOPER_FIELDS))
-            continue
-        if local_type not in layouts:
+def _find_messages(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each data message starts, and the columns of their layouts (see `_definition`)."""
+    sizes, chosen, layouts = [0] * 256, [0] * 256, [[0] * (2 + len(_FIELDS))]
+    starts, used, at, end = array("q"), array("q"), 0, len(data)
+    while at < end:
+        header = data[at]
+        if size := sizes[header]:
+            starts.append(at)
+            used.append(chosen[header])
+            at += size
+        elif header & (_COMPRESSED_TIME | _DEFINITION) == _DEFINITION:
+            layout, size, at = _definition(data, at + 1, bool(header & _DEVELOPER_FIELDS))
+            local_type = header & 15
+            compressed = range(_COMPRESSED_TIME, 256)[32 * local_type : 32 * local_type + 32]
+            for led_by in (*range(local_type, _DEFINITION, 16), *compressed):
+                sizes[led_by], chosen[led_by] = size, len(layouts)
+            layouts.append(layout)
+        else:
             raise BadRecording("a message has no definition")
-        number, layout, names = layouts[local_type]
-        values = zip(names, layout.unpack_from(data, at), strict=True)
-        fields = {name: value for name, value in values if value != _FIELDS[name][2]}
-        at += layout.size
-        if compressed and clock is not None:
-            fields[TIMESTAMP] = clock + (header - clock) % 32
-        clock = fields.get(TIMESTAMP, clock)
-        yield number, fields
-
-
-def _definition(data: bytes, at: int, has_developer_fields: bool) -> tuple[_Layout, int]:
-    order = ">" if struct.unpack_from("xB", data, at) == (1,) else "<"
-    (number,) = struct.unpack_from(f"{order}2xH", data, at)
+    if at > end:
+        raise BadRecording("a message is cut off")
+    return np.array(starts), np.array(layouts, np.int32).T[:, np.array(used)]
+
+
+def _definition(data: bytes, at: int, has_developer_fields: bool) -> tuple[list[int], int, int]:
+    """A layout, the size of its messages, and where the definition ends.
+
+    The layout is the message number, whether it is big-endian, and the offset of each of `_FIELDS`, or 0.
+    """
+    big_endian = struct.unpack_from("xB", data, at) == (1,)
+    (number,) = struct.unpack_from(">2xH" if big_endian else "<2xH", data, at)
     own, at = _field_sizes(data, at + 4)
     extra, at = _field_sizes(data, at) if has_developer_fields else ([], at)
-    codes, names = [], []
+    offsets, length = dict.fromkeys(_FIELDS, 0), 1
     for name, size in own:
-        known = name in _FIELDS and size == _FIELDS[name][1]
-        codes.append(_FIELDS[name][0] if known else f"{size}x")
-        names += [name] * known
-    codes += [f"{size}x" for _, size in extra]
-    return (number, struct.Struct(order + "".join(codes)), names), at
+        if name in _FIELDS and size == _FIELDS[name].itemsize:
+            offsets[name] = length
+        length += size
+    return [number, big_endian, *offsets.values()], length + sum(size for _, size in extra), at
 
 
 def _field_sizes(data: bytes, at: int) -> tuple[list[tuple[int, int]], int]:
     (count,) = struct.unpack_from("B", data, at)
     return [struct.unpack_from("BBx", data, at + 1 + 3 * i) for i in range(count)], at + 1 + 3 * count
+
+
+def _with_compressed_times(seconds: np.ndarray, headers: np.ndarray) -> np.ndarray:
+    """Time each message with a compressed header at the next second, from the last known, that ends in its bits."""
+    is_known = ~np.isnan(seconds)
+    is_relative = (headers >= _COMPRESSED_TIME) & (np.cumsum(is_known) > is_known)
+    timed = np.flatnonzero(is_known | is_relative)
+    is_relative = is_relative[timed]
+    endings = np.where(is_relative, headers[timed], seconds[timed])
+    elapsed = np.cumsum(is_relative * (np.diff(endings, prepend=0) % 32))
+    anchors = np.maximum.accumulate(np.arange(len(timed)) * ~is_relative)
+    completed = seconds.copy()
+    completed[timed] = endings[anchors] + elapsed - elapsed[anchors]
+    return completed

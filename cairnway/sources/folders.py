@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.identity import multiset_fingerprint
 from cairnway.operators.sequences import Sequences, running_count
+from cairnway.sources.decoded import BadRecording
 from cairnway.sources.filesystem import Folder, task_filesystem, task_output
-from cairnway.sources.recordings import FILE_FORMAT, IS_RECORDING
+from cairnway.sources.recordings import FILE_FORMAT, IS_RECORDING, decode_files
 
 # A task reads about this much, counting each file as larger by the cost of opening it.
 _TASK_BYTES = 128 * 2**20
@@ -23,8 +24,15 @@ _OPEN_COST_BYTES = 64 * 2**10
 _ENTRY = "stored_path string, is_folder boolean, bytes bigint, modified_ns bigint"
 _ENTRY_SCHEMA = pa.schema({"stored_path": "string", "is_folder": "bool", "bytes": "int64", "modified_ns": "int64"})
 
-# A name that file systems store as it is and that Spark does not take for a hidden file.
-_PLAIN_NAME = r"[^._/:\\\p{Cntrl}][^/:\\\p{Cntrl}]{0,62}"
+LISTING = (
+    "file_id bigint, archive_id bigint, path string, stored_path string, bytes bigint, modified_ns bigint, "
+    "file_no bigint"
+)
+
+# A name that file systems store as it is.
+_PLAIN_NAME = r"(?!\.\.?(/|\z))[^/\\\p{Cntrl}]+"
+_MAX_NAME_BYTES = 255
+_MAX_PATH_BYTES = 700
 
 
 @dataclass(frozen=True)
@@ -44,8 +52,10 @@ class RecordingFolder:
     def uri(self) -> str:
         return Folder(self.spark, self.root).uri
 
-    def listing(self) -> DataFrame:
-        """One row per recording, without its content. `file_no` counts them from 1 in load order.
+    def listing(self, known: DataFrame | None = None) -> DataFrame:
+        """One row per recording, in the schema `LISTING`. `file_no` counts them from 1 in load order.
+
+        Files that are in the earlier listing `known` are left out, and the numbers go on from its last.
 
         Executors do the listing, so it is not bounded by one machine's memory, and unlike Spark's file
         sources it also finds empty files and names that start with a dot or an underscore.
@@ -57,40 +67,25 @@ class RecordingFolder:
         for recursive in (False, False, True):
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
             entries = entries.mapInArrow(partial(_open_folders, uri=self.uri, recursive=recursive), _ENTRY)
-        files = self._identified(entries.where("NOT is_folder").drop("is_folder"))
-        numbered = Sequences.of_whole(files, ("file_id", "archive_id", "path")).scan(file_no=running_count()).rows
+        files, last = entries.where("NOT is_folder").drop("is_folder"), 0
+        if known is not None:
+            files = files.join(known, "stored_path", "left_anti")
+            last = known.selectExpr("coalesce(max(file_no), 0)").first()[0]
+        in_order = Sequences.of_whole(self._identified(files), ("file_id", "archive_id", "path"))
+        numbered = in_order.scan(file_no=running_count()).with_columns(file_no=f"file_no + {last}").rows
         return numbered.withColumn("file_id", F.coalesce("file_id", "file_no"))
 
-    def read(self, listing: DataFrame) -> DataFrame:
-        """The files of a listing with their `content`. Only their names are shuffled."""
+    def decode(self, listing: DataFrame) -> DataFrame:
+        """`decode_files` for the files of a listing. Only their names are shuffled, and they may have any size."""
         cost = listing.selectExpr(f"coalesce(sum(bytes + {_OPEN_COST_BYTES}), 0)").first()[0]
         tasks = max(self.spark.sparkContext.defaultParallelism, cost // _TASK_BYTES)
-        schema = listing.withColumn("content", F.lit(b"")).schema
-        files = listing.repartition(tasks, "stored_path").mapInArrow(partial(_read_files, uri=self.uri), schema)
-        return files.drop("stored_path", "bytes", "modified_ns")
+        files = listing.repartition(tasks, "stored_path").drop("bytes", "modified_ns")
+        return decode_files(files.withColumnRenamed("stored_path", "content"), _Opener(self.uri))
 
     def signature(self, listing: DataFrame) -> str:
         """Text that changes when a recording of the listing is added, rewritten, moved or removed."""
         return f"{self.uri} {listing.select(multiset_fingerprint('stored_path', 'bytes', 'modified_ns')).first()[0]}"
 
-    def stream(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """The recordings with their `content`, as they appear.
-
-        Files must be complete when they do. Spark passes over names that start with a dot or an
-        underscore, so upload under such a name and rename.
-        """
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            # Recordings keep the modification time of the device, which may be many years back.
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-            .option("pathGlobFilter", "*.{[gG][pP][xX],[fF][iI][tT]}")
-            .load(self.uri)
-            .selectExpr(f"substr(path, {len(self.uri) + 2}) AS stored_path", "content")
-        )
-        identified = self._identified(files).drop("stored_path")
-        return identified.withColumn("file_id", F.expr("coalesce(file_id, xxhash64(archive_id, path))"))
-
     def _identified(self, files: DataFrame) -> DataFrame:
         """Add `file_id` (null without a catalog), `archive_id` and `path` to files with a `stored_path`."""
         if self.catalog is not None:
@@ -126,17 +121,28 @@ def _open_folders(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool)
         yield pa.RecordBatch.from_pylist(found, _ENTRY_SCHEMA)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    filesystem, root = task_filesystem(uri)
-    for batch in batches:
-        for row, stored_path in enumerate(batch["stored_path"].to_pylist()):
-            with filesystem.open_input_file(f"{root}/{stored_path}") as file:
-                yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))
+@dataclass
+class _Opener:
+    """Opens the files of a tree from a task, with one connection to its file system."""
+
+    uri: str
+
+    @cached_property
+    def _place(self) -> tuple[arrow_fs.FileSystem, str]:
+        return task_filesystem(self.uri)
+
+    def __call__(self, stored_path: pa.Scalar) -> pa.NativeFile:
+        filesystem, root = self._place
+        try:
+            return filesystem.open_input_stream(f"{root}/{stored_path.as_py()}", compression=None, buffer_size=2**20)
+        except FileNotFoundError as error:
+            raise BadRecording("the file is gone") from error
 
 
 def _with_stored_path(files: DataFrame) -> DataFrame:
     stand_in = f"'renamed/' || md5(path) || coalesce('.' || lower({FILE_FORMAT}), '')"
-    plain = rf"length(path) < 700 AND path RLIKE r'^({_PLAIN_NAME}/)*{_PLAIN_NAME}\z'"
+    plain = rf"""octet_length(path) <= {_MAX_PATH_BYTES} AND path RLIKE r'^({_PLAIN_NAME}/)*{_PLAIN_NAME}\z'
+                 AND forall(split(path, '/'), name -> octet_length(name) <= {_MAX_NAME_BYTES})"""
     return files.withColumn("stored_path", F.expr(f"archive_id || '/' || if({plain}, path, {stand_in})"))
 
 

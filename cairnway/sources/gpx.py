@@ -1,57 +1,101 @@
-"""Picking the track points out of one GPX document."""
+"""Picking the track points out of one GPX document, column by column, as it streams by."""
 
 from __future__ import annotations
 
-import math
 import re
-from itertools import count
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
-
-from cairnway.sources.decoded import BadRecording, Fix, Track
-
-_NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
-
-
-def decode_gpx(content: bytes) -> list[Track]:
-    """All tracks, empty ones included. Namespaces, waypoints, routes and extensions are ignored."""
+from collections.abc import Iterator
+from itertools import chain, compress
+from operator import attrgetter, methodcaller
+from typing import BinaryIO
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
+
+import numpy as np
+import pyarrow as pa
+
+from cairnway.sources.decoded import BadRecording, Piece, fixes_from
+
+FEED_BYTES = 2**16
+
+_NOT_IN_A_NUMBER = re.compile(r"[^\d\s.eE+-]", re.ASCII)
+_tag = attrgetter("tag")
+
+
+def read_gpx(stream: BinaryIO) -> Iterator[Piece]:
+    """The points of all tracks. Namespaces, waypoints, routes and extensions are ignored.
+
+    Elements are dropped from the tree as soon as they are complete, so memory does not grow with the file.
+    """
+    track_no, segment_no, about = 0, 0, {}
+    for root, is_whole in _growing_tree(stream):
+        for track, track_ended in _take_children(root, is_whole):
+            if _local(track.tag) != "trk":
+                continue
+            for child, child_ended in _take_children(track, track_ended):
+                if _local(child.tag) == "trkseg":
+                    if points := _take_points(child, child_ended):
+                        yield Piece(track_no, segment_no, about, _as_fixes(points))
+                    segment_no += child_ended
+                elif child_ended:
+                    about.setdefault(_local(child.tag), child.text or None)
+            if track_ended:
+                track_no, segment_no, about = track_no + 1, 0, {}
+
+
+def _growing_tree(stream: BinaryIO) -> Iterator[tuple[Element, bool]]:
+    """The root after each stretch of the document, and whether that was the last."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    data, is_whole = stream.read(FEED_BYTES), False
+    while not is_whole:
+        try:
+            parser.feed(data)
+            if is_whole := not (data := stream.read(FEED_BYTES)):
+                parser.close()
+        except (ParseError, ValueError, LookupError) as error:
+            raise BadRecording(f"not well-formed XML: {error}") from error
+        for root in document:
+            if _local(root.tag) != "gpx":
+                raise BadRecording(f"the root element is {_local(root.tag)}, not gpx")
+            yield root, is_whole
+
+
+def _take_children(parent: Element, has_ended: bool) -> list[tuple[Element, bool]]:
+    """The children so far, each with whether it is complete. Those that are leave the parent."""
+    children = parent[:]
+    del parent[: None if has_ended else -1]
+    return [(child, has_ended or child is not children[-1]) for child in children]
+
+
+def _take_points(segment: Element, has_ended: bool) -> list[Element]:
+    complete = segment[: None if has_ended else -1]
+    del segment[: len(complete)]
+    tags = list(map(_tag, complete))
+    wanted = {tag for tag in set(tags) if _local(tag) == "trkpt"}
+    return list(compress(complete, map(wanted.__contains__, tags)))
+
+
+def _as_fixes(points: list[Element]) -> pa.StructArray:
+    child_tags = set(map(_tag, chain.from_iterable(points)))
+
+    def texts(name: str) -> list[str | None]:
+        # Searching for one exact tag is many times faster than for a name in any namespace.
+        tag, *others = [tag for tag in child_tags if _local(tag) == name] or [name]
+        return list(map(methodcaller("findtext", f"{{*}}{name}" if others else tag), points))
+
+    lat, lon = (_coordinates(list(map(methodcaller("get", name, ""), points))) for name in ("lat", "lon"))
+    return fixes_from(lat=lat, lon=lon, ele_text=texts("ele"), time_text=texts("time"))
+
+
+def _coordinates(texts: list[str]) -> np.ndarray:
+    problem = BadRecording("a track point has no numeric lat and lon")
     try:
-        root = ElementTree.fromstring(content)
-    except (ElementTree.ParseError, ValueError, LookupError) as error:
-        raise BadRecording(f"not well-formed XML: {error}") from error
-    if _local_name(root) != "gpx":
-        raise BadRecording(f"the root element is {_local_name(root)}, not gpx")
-    numbers = count()
-    return [
-        Track(
-            [[_fix(point, next(numbers)) for point in _children(part, "trkpt")] for part in _children(track, "trkseg")],
-            *map(_texts(track).get, ("name", "type", "desc", "src")),
-        )
-        for track in _children(root, "trk")
-    ]
-
-
-def _fix(point: Element, point_no: int) -> Fix:
-    lat, lon = _number(point.get("lat")), _number(point.get("lon"))
-    if lat is None or lon is None:
-        raise BadRecording(f"track point {point_no} has no numeric lat and lon")
-    texts = _texts(point)
-    return Fix(point_no, lat, lon, _number(texts.get("ele")), (texts.get("time") or "").strip())
-
-
-def _local_name(element: Element) -> str:
-    return element.tag.rpartition("}")[2]
-
-
-def _children(parent: Element, name: str) -> list[Element]:
-    return [child for child in parent if _local_name(child) == name]
-
-
-def _texts(parent: Element) -> dict[str, str | None]:
-    """The text of the first child of each name; None if it is empty."""
-    return {_local_name(child): child.text or None for child in reversed(parent)}
+        degrees = np.array(texts, float)
+    except ValueError as error:
+        raise problem from error
+    if _NOT_IN_A_NUMBER.search("".join(texts)) or not np.isfinite(degrees).all():
+        raise problem
+    return degrees
 
 
-def _number(text: str | None) -> float | None:
-    value = float(text) if text and _NUMBER.fullmatch(text) else math.nan
-    return value if math.isfinite(value) else None
+def _local(tag: str) -> str:
+    return tag.rpartition("}")[2]

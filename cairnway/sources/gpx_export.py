@@ -16,7 +16,7 @@ from cairnway.functions.times import iso_text, utc_date
 from cairnway.operators.sequences import Sequences, after, before
 from cairnway.sources.filesystem import Folder, task_filesystem, task_output
 from cairnway.sources.folders import RecordingFolder
-from cairnway.sources.recordings import decode_files, recorded_points
+from cairnway.sources.recordings import recorded_points
 
 _DOCUMENT_START = (
     b'<?xml version="1.0" encoding="UTF-8"?>\n'
@@ -74,9 +74,9 @@ def read_daily_gpx(spark: SparkSession, folder: str) -> DataFrame:
     files = RecordingFolder(spark, folder)
     original = "url_decode(replace(coalesce({}, ''), '+', '%2B'))"
     return recorded_points(
-        decode_files(files.read(files.listing())),
-        file_name=original.format("track.origin"),
-        label=original.format("track.description"),
+        files.decode(files.listing()),
+        file_name=original.format("track.src"),
+        label=original.format("track.desc"),
     ).withColumnsRenamed({"label": "track", "track_name": "title"})
 
 

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of files. A megabyte of it takes a second to decode, so a small one is spread over all cores."""
+    """The table of files. Decoding costs far more than reading, so a small one is spread over all cores."""
     files, cores = read_table(spark, data_dir, "recording_files"), spark.sparkContext.defaultParallelism
     is_small = Folder(spark, table_path(data_dir, "recording_files")).size() < cores * _BYTES_PER_CORE
     return files.repartition(cores, "file_id") if is_small else files

@@ -1,0 +1,126 @@
+"""Tables that are updated batch by batch, at a cost that follows the batch and not the table.
+
+Such a table is plain Parquet, with a folder for each range of its keys. A batch rewrites the ranges
+that it touches and publishes a version that names the new folders and the untouched old ones. A
+range that has grown too large is divided as it is rewritten.
+"""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
+from itertools import groupby
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from cairnway.operators.skew import cuts_passed
+from cairnway.session import checkpoint
+from cairnway.sources.filesystem import Folder
+from cairnway.sources.warehouse import Commit, Table, Warehouse
+
+RANGE_ROWS = "spark.cairnway.rangeRows"
+DEFAULT_RANGE_ROWS = 8_000_000
+
+_SAMPLES_PER_RANGE = 16
+
+
+class RangedTable(Table):
+    """A table of a warehouse in ranges of `by`: integer or text expressions that are never null.
+
+    Methods that take `keys` need in it the columns of the first `depth` of those expressions, by default all.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, by: Sequence[str]):
+        super().__init__(warehouse.spark, warehouse.path(name))
+        self._by = tuple(by)
+
+    def around(self, keys: DataFrame, depth: int | None = None) -> DataFrame:
+        """The rows of the ranges that may hold `keys`. No other file is opened."""
+        head = self._current()
+        return self._load(head, [head.folders[index] for index in self._touched(head, keys, depth or len(self._by))])
+
+    def matching(self, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows that share `key` with one of `keys`."""
+        stored = self.around(keys)
+        return stored.join(keys.select(*key).distinct(), list(key), "left_semi").select(stored.columns)
+
+    def start(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make `rows`, which are computed twice, the whole table."""
+        version = self.head.version if self.exists else -1
+        self._rewrite(Commit(version, [None], -1, rows.schema.jsonValue()), {0}, rows, batch)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        self.merge(rows, (), batch=batch)
+
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, batch: int | None = None
+    ) -> None:
+        """Drop the stored rows of each `key` in `rows` or `deleted`, and add `rows`, in one step.
+
+        A row that moves to another range must be among the `deleted` as it was. A `batch` number must
+        rise; a batch that is already in the table is skipped, so replaying it changes nothing.
+        """
+        if self.has_batch(batch):
+            return
+        if (head := self.head) is None:
+            self.start(rows, batch)
+            return
+        rows = checkpoint(rows)
+        changed = rows if deleted is None else rows.select(deleted.columns).union(checkpoint(deleted))
+        touched = self._touched(head, changed, len(self._by))
+        kept = stored = self._load(head, [head.folders[index] for index in touched])
+        if key:
+            kept = stored.join(changed.select(*key).distinct(), list(key), "left_anti")
+        self._rewrite(head, touched, kept.unionByName(rows).select(stored.columns), batch)
+
+    def _touched(self, head: Commit, keys: DataFrame, depth: int) -> set[int]:
+        """The ranges that may hold the keys. Range i ends with cut i, so a key that begins a cut may run on."""
+        if not head.cuts:
+            return {0}
+        cuts, touched = [cut[:depth] for cut in head.cuts], set()
+        placed = self._placed(keys, cuts).selectExpr("_passed", f"get(_cuts, _passed) = {self._place(depth)}")
+        for index, begins_cut in placed.distinct().collect():
+            last = bisect_right(cuts, cuts[index]) if begins_cut and depth < len(self._by) else index
+            touched.update(range(index, last + 1))
+        return touched
+
+    def _rewrite(self, head: Commit, touched: set[int], rows: DataFrame, batch: int | None) -> None:
+        """Publish a version in which `rows` stand in place of the touched ranges."""
+        cuts = sorted(head.cuts + self._new_cuts(head.cuts, rows))
+        name = self._new_folder(head)
+        if cuts:
+            ranged = self._placed(rows, cuts).select(*rows.columns, F.col("_passed").alias("key_range"))
+        else:
+            ranged = rows.withColumn("key_range", F.lit(0))
+        ranged.hint("rebalance", "key_range").write.partitionBy("key_range").parquet(f"{self._uri}/{name}")
+
+        written = {f"{name}/{folder}" for folder in Folder(self._spark, f"{self._uri}/{name}").names()}
+        parents = [*(bisect_left(head.cuts, cut) for cut in cuts), len(head.cuts)]
+        folders = []
+        for index, parent in enumerate(parents):
+            rewritten = folder if (folder := f"{name}/key_range={index}") in written else None
+            folders.append(rewritten if parent in touched else head.folders[parent])
+        self._publish(Commit(head.version + 1, folders, head.batch if batch is None else batch, head.schema, cuts=cuts))
+
+    def _new_cuts(self, cuts: list[list], rows: DataFrame) -> list[list]:
+        """Where to divide the ranges that have more than twice their share of `rows`, judged by a sample."""
+        range_rows = int(self._spark.conf.get(RANGE_ROWS, str(DEFAULT_RANGE_ROWS)))
+        step = min(_SAMPLES_PER_RANGE, range_rows)
+        sample = sorted(map(list, rows.selectExpr(*self._by).sample(step / range_rows, seed=0).collect()))
+        found = []
+        for _, members in groupby(sample, lambda key: bisect_left(cuts, key)):
+            if len(keys := list(members)) > 2 * step:
+                found += [key for key, _ in groupby(keys[step - 1 :: step]) if key < keys[-1]]
+        return found
+
+    def _place(self, depth: int) -> str:
+        return f"struct({', '.join(f'{key} AS key_{i}' for i, key in enumerate(self._by[:depth]))})"
+
+    def _placed(self, rows: DataFrame, cuts: list[list]) -> DataFrame:
+        place = self._place(len(cuts[0]))
+        text = json.dumps([{f"key_{i}": value for i, value in enumerate(cut)} for cut in cuts])
+        typed = F.from_json(F.lit(text), ArrayType(rows.selectExpr(place).schema[0].dataType))
+        return cuts_passed(rows.withColumn("_cuts", typed), place, len(cuts))

@@ -1,51 +1,128 @@
 """From a table of files (`path`, `content` and any other columns) to a table of points."""
 
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from cairnway.functions import named
-from cairnway.functions.times import parse_time
+from cairnway.functions.times import parse_iso_time
 from cairnway.operators.points import with_geometry
 from cairnway.operators.sequences import Sequences, group_sum
 from cairnway.schemas import ARCHIVE, LOADED_POINTS
-from cairnway.sources.decoded import TRACK_TYPE, BadRecording
-from cairnway.sources.fit import decode_fit
-from cairnway.sources.gpx import decode_gpx
+from cairnway.sources.decoded import FIX_TYPE, BadRecording, Piece
+from cairnway.sources.fit import read_fit
+from cairnway.sources.gpx import read_gpx
 
 # The ending alone decides the format.
 FILE_FORMAT = "CASE lower(right(path, 4)) WHEN '.gpx' THEN 'GPX' WHEN '.fit' THEN 'FIT' END"
 IS_RECORDING = f"{FILE_FORMAT} IS NOT NULL"
 FILE_NAME = "substring_index(path, '/', -1)"
+# Unique if `file_no` is, and rising within a file.
+POINT_ID = "shiftleft(file_no, 30) + point_no AS point_id"
+
+# A task holds at most about this many points. A file with more is read twice, first to see that it is sound.
+HELD_POINTS = 2**17
+
+_READERS = {"GPX": read_gpx, "FIT": read_fit}
+_DETAILS = pa.schema(
+    {
+        "problem": pa.string(),
+        "points": pa.int64(),
+        "tracks": pa.int64(),
+        "track": pa.struct(dict.fromkeys(("name", "type", "desc", "src"), pa.string())),
+        "track_no": pa.int32(),
+        "segment_no": pa.int32(),
+        "before_in_segment": pa.int32(),
+        "before_in_file": pa.int64(),
+    }
+)
+_DECODED = _DETAILS.append(pa.field("fixes", pa.list_(FIX_TYPE)))
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
 
-_DECODERS = {"GPX": decode_gpx, "FIT": decode_fit}
-_DECODED_TYPE = pa.struct({"problem": pa.string(), "tracks": pa.list_(TRACK_TYPE)})
+def _open_bytes(content: pa.Scalar) -> BinaryIO:
+    return pa.BufferReader(content.as_buffer())
 
 
-def _decode_one(file_format: str | None, content: bytes | None) -> tuple[str | None, list]:
-    if file_format is None or content is None:
-        return None, []
+def decode_files(
+    files: DataFrame, open_content: Callable[[pa.Scalar], BinaryIO] = _open_bytes, with_points: bool = True
+) -> DataFrame:
+    """Read each file's `content` into a row for the file (see `file_outcomes`) and rows for pieces of its points.
+
+    Bad files and files of other kinds have no pieces. `open_content` can make `content` stand for a path.
+    """
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own_columns, waiting, held = batch.drop_columns(["content", "_format"]), [], 0
+            for row, (kind, content) in enumerate(zip(batch["_format"].to_pylist(), batch["content"], strict=True)):
+                for details, fixes in _file_rows(_READERS.get(kind), content, open_content, with_points):
+                    waiting.append((row, details, fixes))
+                    if (held := held + len(fixes)) >= HELD_POINTS:
+                        yield _as_batch(own_columns, waiting)
+                        waiting, held = [], 0
+            if waiting:
+                yield _as_batch(own_columns, waiting)
+
+    schema = StructType([*files.drop("content").schema, *from_arrow_schema(_DECODED)])
+    return files.withColumn("_format", F.expr(FILE_FORMAT)).mapInArrow(decode, schema)
+
+
+def _file_rows(
+    reader: Callable[[BinaryIO], Iterator[Piece]] | None,
+    content: pa.Scalar,
+    open_content: Callable[[pa.Scalar], BinaryIO],
+    with_points: bool,
+) -> Iterator[tuple[dict, pa.Array]]:
+    def read() -> Iterator[Piece]:
+        if reader and content.is_valid:
+            with open_content(content) as stream:
+                yield from reader(stream)
+
+    pieces, tracks, points, no_fixes = [], {}, 0, pa.nulls(0, FIX_TYPE)
     try:
-        return None, _DECODERS[file_format](content)
+        for piece in read():
+            tracks[piece.track_no] = piece.about
+            if (points := points + len(piece.fixes)) <= HELD_POINTS:
+                pieces.append(piece)
     except BadRecording as problem:
-        return str(problem), []
+        yield {"problem": str(problem), "points": 0, "tracks": 0}, no_fixes
+        return
+    yield {"points": points, "tracks": len(tracks)}, no_fixes
+    if not with_points:
+        return
 
+    before, segment, segment_start = 0, None, 0
+    for track_no, segment_no, _, fixes in pieces if points <= HELD_POINTS else read():
+        if segment != (track_no, segment_no):
+            segment, segment_start = (track_no, segment_no), before
+        place = {"track_no": track_no, "segment_no": segment_no, "before_in_segment": before - segment_start}
+        yield {"track": tracks[track_no], "before_in_file": before, **place}, fixes
+        before += len(fixes)
 
-@F.arrow_udf(from_arrow_type(_DECODED_TYPE))
-def _decode(formats: pa.Array, contents: pa.Array) -> pa.Array:
-    files = zip(formats.to_pylist(), contents, strict=True)
-    return pa.concat_arrays([pa.array([_decode_one(kind, content.as_py())], _DECODED_TYPE) for kind, content in files])
 
+def _as_batch(files: pa.RecordBatch, decoded: list[tuple[int, dict, pa.Array]]) -> pa.RecordBatch:
+    rows, details, fixes = zip(*decoded, strict=True)
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, fixes)], dtype=np.int32), pa.concat_arrays(fixes))
+    columns = [*files.take(list(rows)).columns, *pa.RecordBatch.from_pylist(list(details), _DETAILS).columns, lists]
+    return pa.record_batch(columns, [*files.schema.names, *_DECODED.names])
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Replace `content` by `tracks`, nested as in GPX, and `problem`, the reason why a file is bad.
 
-    Bad files and files of other kinds have no tracks.
-    """
-    # The generator keeps filters on the result from decoding each file a second time.
-    return files.select("*", F.inline(F.array(_decode(F.expr(FILE_FORMAT), "content")))).drop("content")
+def _file_columns(decoded: DataFrame) -> list[str]:
+    return [name for name in decoded.columns if name not in _DECODED.names]
+
+
+def file_outcomes(decoded: DataFrame) -> DataFrame:
+    """Each file with `problem`, the reason why it is bad, and its numbers of `points` and of `tracks` with points."""
+    return decoded.where("points IS NOT NULL").select(*_file_columns(decoded), "problem", "points", "tracks")
 
 
 def bad_files(decoded: DataFrame) -> DataFrame:
@@ -58,27 +135,26 @@ def recorded_points(decoded: DataFrame, **track_details: str) -> DataFrame:
 
     Empty tracks and segments use up a number. `track_details` adds expressions over `track`.
     """
-    file_columns = [name for name in decoded.columns if name not in ("problem", "tracks")]
-    numbers = {
-        name: f"if({FILE_FORMAT} = 'GPX', {name}, NULL)" for name in ("track_fid", "track_seg_id", "track_seg_point_id")
-    }
-    of_track = {"track_name": "track.name", "track_type": "track.type", **track_details}
+    in_segment = "before_in_segment + fix_no"
+    numbers = {"track_fid": "track_no", "track_seg_id": "segment_no", "track_seg_point_id": in_segment}
+    of_track = {"source": FILE_FORMAT, "track_name": "track.name", "track_type": "track.type", **track_details}
+    recorded_ele = f"if(fix.ele_text RLIKE r'{_NUMBER}', try_cast(fix.ele_text AS double), NULL)"
     return (
-        decoded.selectExpr(*file_columns, "posexplode(tracks) AS (track_fid, track)")
-        .select("*", *named(**of_track), F.expr("posexplode(track.segments) AS (track_seg_id, segment)"))
-        .selectExpr("*", "posexplode(segment) AS (track_seg_point_id, fix)")
+        decoded.select("*", *named(**of_track, source_file=FILE_NAME))
+        .selectExpr("*", "posexplode(fixes) AS (fix_no, fix)")
+        .select("*", *named(height=f"coalesce(fix.ele, {recorded_ele})", clock=r"btrim(fix.time_text, ' \t\r\n')"))
         .select(
-            *file_columns,
-            *named(point_no="fix.point_no", source=FILE_FORMAT),
+            *_file_columns(decoded),
+            F.expr("before_in_file + fix_no AS point_no"),
             *of_track,
             *named(
-                **numbers,
-                time=F.coalesce(F.timestamp_seconds("fix.unix_seconds"), parse_time("fix.time_text", short_zones=True)),
+                **{name: f"if(source = 'GPX', {number}, NULL)" for name, number in numbers.items()},
+                time=F.coalesce(F.timestamp_seconds("fix.unix_seconds"), parse_iso_time("clock")),
                 lat="fix.lat",
                 lon="fix.lon",
-                ele="fix.ele",
-                source_file=FILE_NAME,
+                ele="if(abs(height) < double('Infinity'), height, NULL)",
             ),
+            "source_file",
         )
     )
 
@@ -95,23 +171,10 @@ def audit_files(files: DataFrame) -> DataFrame:
     The status is 'ignored' (no recording), 'bad', 'empty' (no points) or 'ok'. Names matter because
     equally named files of an archive fall into one track.
     """
-    track_sizes = "transform(tracks, track -> bigint(size(flatten(track.segments))))"
-    sized = (
-        decode_files(files.withColumn("bytes", F.expr("bigint(length(content))")))
-        .withColumn("sizes", F.expr(track_sizes))
-        .select(
-            "file_id",
-            *ARCHIVE,
-            *named(
-                file_format=FILE_FORMAT,
-                status=f"""CASE WHEN NOT {IS_RECORDING} THEN 'ignored' WHEN problem IS NOT NULL THEN 'bad'
-                                WHEN array_max(sizes) > 0 THEN 'ok' ELSE 'empty' END""",
-                bytes="bytes",
-                points="aggregate(sizes, 0L, (total, size) -> total + size)",
-                tracks="bigint(size(array_remove(sizes, 0)))",
-                name=FILE_NAME,
-            ),
-        )
-    )
+    decoded = decode_files(files.withColumn("bytes", F.expr("bigint(length(content))")), with_points=False)
+    status = f"""CASE WHEN NOT {IS_RECORDING} THEN 'ignored' WHEN problem IS NOT NULL THEN 'bad'
+                      WHEN points > 0 THEN 'ok' ELSE 'empty' END"""
+    judged = named(file_format=FILE_FORMAT, status=status, name=FILE_NAME)
+    sized = decoded.select("file_id", *ARCHIVE, *judged, "bytes", "points", "tracks")
     namesakes = Sequences.of(sized, (*ARCHIVE, "name"), ("file_id",), files.count())
     return namesakes.scan(same_name_files=group_sum("1")).rows.drop("name")

@@ -14,13 +14,12 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
-from typing import Literal, TypeVar
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairnway.sources.filesystem import Folder, scratch_folder
@@ -29,29 +28,21 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-# Reading resolves the merges made since the last full copy. After this many, a new copy is written.
-COMPACT_AFTER = 16
-
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of an output: all of it, appended rows, the new rows of some keys, or a tidied copy."""
+    """One version of an output: a single folder, or one for each range of keys between `cuts` (None if empty)."""
 
     version: int
-    kind: Literal["full", "append", "merge", "compaction"]
-    folder: str
+    folders: list[str | None]
     batch: int
     schema: dict | None = None
-    key: list[str] | None = None
     label: str | None = None
+    cuts: list[list] = field(default_factory=list)
 
 
 class Table:
-    """One output of a job. It has one writer, which replaces it and either appends or merges.
-
-    A write may name its `batch`, a number that rises. A batch that is already in the table is
-    skipped, so replaying it after a stop changes nothing.
-    """
+    """One output of a job, which has one writer. See `ranges.RangedTable` for updating part of it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -60,123 +51,86 @@ class Table:
 
     @property
     def head(self) -> Commit | None:
-        """The newest commit."""
-        versions = self._versions()
-        return self._commit(versions[-1]) if versions else None
+        """The newest commit. Versions have no gaps, so it is found by bisection, without listing them all."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, lo=beyond // 2, key=lambda version: not self._has_version(version))
+        return Commit(**json.loads(self._commits.read_text(_commit_name(count - 1)))) if count else None
 
     @property
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self._has_version(0)
+
+    @property
+    def locations(self) -> list[str]:
+        """The folders that together hold the current version, for tools that read the files directly."""
+        return [f"{self._uri}/{folder}" for folder in self._current().folders if folder]
 
     @property
     def location(self) -> str:
-        """The folder that holds the current version, for tools that read the files directly."""
-        full, *later = self._chain()
-        if later:
-            raise FileNotFoundError(f"No single folder holds {self._uri}: read it as a table, or compact it first")
-        return f"{self._uri}/{full.folder}"
+        """The only one of the `locations`."""
+        if len(locations := self.locations) != 1:
+            raise FileNotFoundError(f"No single folder holds {self._uri}")
+        return locations[0]
 
     def has_batch(self, batch: int | None) -> bool:
         return batch is not None and self.exists and batch <= self.head.batch
 
-    def replace(self, rows: DataFrame, label: str | None = None, batch: int | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, label: str | None = None, batch: int = -1, folders_by: Collection[str] = ()
+    ) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._store(rows, "full", batch, label=label)
+        self._write(rows.write.partitionBy(*folders_by).parquet, batch, rows.schema.jsonValue(), label)
         return self.read()
 
     def export(self, write: Callable[[str], Result], label: str | None = None) -> Result:
         """Make the files that `write` puts into a new folder the whole output."""
-        return self._write(write, "full", None, label=label)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        if not self.has_batch(batch):
-            self._store(rows, "append" if self.exists else "full", batch)
-
-    def merge(
-        self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, batch: int | None = None
-    ) -> None:
-        """Drop the stored rows of each key in `rows` or `deleted`, and add `rows`, in one step.
-
-        Only the changes are written. Keys must not be null.
-        """
-        if self.has_batch(batch):
-            return
-        if not self.exists:
-            self.replace(rows, batch=batch)
-            return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            changes = changes.unionByName(deleted.selectExpr(*key, "true AS _deleted"), allowMissingColumns=True)
-        self._store(changes, "merge", batch, key=list(key))
-        if len(self._chain()) > COMPACT_AFTER:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the table as it stands into one folder, so that reading has nothing to resolve."""
-        self._store(self.read(), "compaction", None)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it was at a version."""
-        full, *later = self._chain(as_of)
-        if all(commit.kind == "append" for commit in later):
-            return self._load(full, *later)
-        stored, key = self._load(full), later[-1].key
-        merges = (self._load(commit).withColumn("_version", F.lit(commit.version)) for commit in later)
-        changes = reduce(DataFrame.unionByName, merges)
-        untouched = stored.join(changes.select(key), key, "left_anti").select(stored.columns)
-        if len(later) > 1:
-            newest = changes.groupBy(key).agg(F.max("_version").alias("_version"))
-            changes = changes.join(newest, [*key, "_version"], "left_semi")
-        return untouched.unionByName(changes.where("NOT _deleted").select(stored.columns))
-
-    def changed_keys(self, since: int) -> DataFrame | None:
-        """The keys merged after version `since`; None unless merges are all that happened since."""
-        later = (self._commit(version) for version in self._versions() if version > since)
-        changes = [commit for commit in later if commit.kind != "compaction"]
-        if {commit.kind for commit in changes} != {"merge"}:
-            return None
-        return reduce(DataFrame.union, (self._load(commit).select(commit.key) for commit in changes))
+        return self._write(write, -1, None, label)
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the result."""
+        head = self._current()
+        return self._load(head, head.folders)
 
     def superseded(self) -> list[str]:
-        """Folders that the current version does not use: older versions and unfinished writes."""
-        used = {commit.folder for commit in self._chain()} | {"_commits"}
-        return [f"{self._uri}/{name}" for name in Folder(self._spark, self._uri).names() if name not in used]
-
-    def _versions(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in self._commits.names() if name.endswith(".json"))
-
-    def _commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self._commits.read_text(f"{version:06d}.json")))
-
-    def _chain(self, as_of: int | None = None) -> list[Commit]:
-        """The newest full copy, followed by what was added to it."""
-        chain = []
-        for version in reversed(self._versions()):
-            if as_of is None or version <= as_of:
-                chain.append(self._commit(version))
-                if chain[-1].kind in ("full", "compaction"):
-                    return chain[::-1]
-        raise FileNotFoundError(f"Nothing has been committed to {self._uri}")
-
-    def _store(self, rows: DataFrame, kind: str, batch: int | None, **details) -> None:
-        self._write(rows.write.parquet, kind, batch, schema=rows.schema.jsonValue(), **details)
-
-    def _write(self, write: Callable[[str], Result], kind: str, batch: int | None, **details) -> Result:
-        head = self.head
-        version = head.version + 1 if head else 0
-        if batch is None:
-            batch = head.batch if head else -1
-        commit = Commit(version, kind, f"v{version:06d}-{uuid.uuid4().hex[:8]}", batch, **details)
-        result = write(f"{self._uri}/{commit.folder}")
-        self._commits.publish_text(f"{version:06d}.json", json.dumps(asdict(commit)))
-        log.info("Committed %s/%s", self._uri, commit.folder)
+        """Folders that the current version does not use: older versions and ranges, and unfinished writes."""
+        used = {*self.locations, self._commits.uri}
+        shared = {location.rpartition("/")[0] for location in used}
+        found = (f"{parent}/{name}" for parent in sorted(shared) for name in Folder(self._spark, parent).names())
+        return [folder for folder in found if folder not in used | shared and not folder.endswith("/_SUCCESS")]
+
+    def _has_version(self, version: int) -> bool:
+        return self._commits.holds(_commit_name(version))
+
+    def _current(self) -> Commit:
+        if (head := self.head) is None:
+            raise FileNotFoundError(f"Nothing has been committed to {self._uri}")
+        return head
+
+    def _new_folder(self, head: Commit) -> str:
+        return f"v{head.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, write: Callable[[str], Result], batch: int, schema: dict | None, label: str | None) -> Result:
+        head = self.head or Commit(-1, [], -1)
+        folder = self._new_folder(head)
+        result = write(f"{self._uri}/{folder}")
+        self._publish(Commit(head.version + 1, [folder], batch, schema, label))
         return result
 
-    def _load(self, *commits: Commit) -> DataFrame:
+    def _publish(self, commit: Commit) -> None:
+        self._commits.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+        log.info("Committed version %d of %s", commit.version, self._uri)
+
+    def _load(self, commit: Commit, folders: Iterable[str | None]) -> DataFrame:
         reader = self._spark.read
-        if commits[0].schema:
-            reader = reader.schema(StructType.fromJson(commits[0].schema))
-        return reader.parquet(*(f"{self._uri}/{commit.folder}" for commit in commits))
+        if commit.schema:
+            reader = reader.schema(StructType.fromJson(commit.schema))
+        return reader.parquet(*(f"{self._uri}/{folder}" for folder in folders if folder))
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:06d}.json"
 
 
 class Warehouse:
@@ -208,9 +162,9 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored."""
-        return self.table(name).replace(rows, self.label)
+    def store(self, name: str, rows: DataFrame, folders_by: Collection[str] = ()) -> DataFrame:
+        """Replace a table and return it as stored, with a subfolder for each value of the columns `folders_by`."""
+        return self.table(name).replace(rows, self.label, folders_by=folders_by)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Like `store`, but do not even plan the table if this run has already finished it."""

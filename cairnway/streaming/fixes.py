@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,59 +16,73 @@ from cairnway.operators.grid import GRID_CELLS_PER_DEGREE, NEEDS_HEIGHT, with_gr
 from cairnway.operators.points import mask_elevation, union_sources
 from cairnway.operators.skew import first_per_key, join_summary, lookup
 from cairnway.schemas import ARCHIVE, CELL, PLAUSIBLE_HEIGHT, POSITIONED, TIMED
+from cairnway.session import checkpoint
+from cairnway.sources.ranges import RangedTable
 from cairnway.sources.warehouse import Warehouse
-from cairnway.streaming.runner import start_query
+from cairnway.streaming.runner import start_on_fresh_arrivals, start_query
 
 RECEIPT_ORDER = ("received_at", "arrival_id")
+BY_RECEIPT = ("unix_micros(received_at)", "arrival_id")
+
+
+def merge_first_received(table: RangedTable, key: Sequence[str], fixes: DataFrame, batch: int) -> None:
+    """Keep in `table` the earliest received of the stored and the new fixes of each key."""
+    rivals = fixes.unionByName(table.matching(fixes, key)) if table.exists else fixes
+    table.merge(first_per_key(rivals, key, RECEIPT_ORDER), key, batch=batch)
 
 
 def keep_first_fixes(arrivals: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `first_fixes` at the earliest received arrival of each archive and instant."""
     instant = (*ARCHIVE, "time")
     fixes = arrivals.where(TIMED).select(*instant, *RECEIPT_ORDER, "point_id", "lat", "lon", "ele")
-
-    def commit(changed: DataFrame, batch: int) -> None:
-        warehouse.table("first_fixes").merge(changed, instant, batch=batch)
-
-    return start_query(first_per_key(fixes, instant, RECEIPT_ORDER), warehouse, "first_fixes", commit, "update", every)
+    table = RangedTable(warehouse, "first_fixes", (*ARCHIVE, "unix_micros(time)"))
+    return start_query(fixes, warehouse, "first_fixes", partial(merge_first_received, table, instant), every)
 
 
 def repair_heights(
-    arrivals: DataFrame, grid: DataFrame, terrain: DataFrame, warehouse: Warehouse, every: str | None = None
+    arrivals: DataFrame, grid: RangedTable, terrain: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each arrival once to `repaired_fixes`, an unusable height replaced from the grid or the terrain.
 
-    `method` is 'kept', 'grid', 'terrain' or 'none'.
+    `grid` is ranged by cell. `method` is 'kept', 'grid', 'terrain' or 'none'.
     """
+    table = RangedTable(warehouse, "repaired_fixes", BY_RECEIPT)
 
     def commit(fresh: DataFrame, batch: int) -> None:
         fixes = mask_elevation(fresh)
         wanting = with_ground(fixes.where(NEEDS_HEIGHT), terrain).withColumns(grid_cell(GRID_CELLS_PER_DEGREE))
-        cells = join_summary(grid, wanting.select(*CELL).distinct(), CELL, "left_semi", spread_by=CELL)
+        wanted = checkpoint(wanting.select(*CELL).distinct())
+        cells = join_summary(grid.around(wanted), wanted, CELL, "left_semi", spread_by=CELL)
         offered = lookup(wanting, cells.select(*CELL, "ele_mean"), CELL, "left", ("arrival_id",), fresh.count())
         offered = union_sources(fixes.where(f"NOT ({NEEDS_HEIGHT})"), offered)
         method = """CASE WHEN ele IS NOT NULL THEN 'kept' WHEN ele_mean IS NOT NULL THEN 'grid'
                          WHEN ground IS NOT NULL THEN 'terrain' ELSE 'none' END"""
         repaired = offered.withColumns({"method": F.expr(method), "ele": F.coalesce("ele", "ele_mean", "ground")})
-        warehouse.table("repaired_fixes").append(repaired.select(*fresh.columns, "method"), batch)
+        table.append(repaired.select(*fresh.columns, "method"), batch)
 
-    return start_query(arrivals.dropDuplicates(["arrival_id"]), warehouse, "repaired_fixes", commit, every=every)
+    return start_on_fresh_arrivals(arrivals, warehouse, "repaired_fixes", commit, every)
 
 
 def monitor_quality(arrivals: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `hourly_quality` at the counts of missing and implausible values per source and hour of receipt."""
-    counts = named(
-        arrivals="count(*)",
-        null_time="count_if(time IS NULL)",
-        null_position=f"count_if(NOT ({POSITIONED}))",
-        null_ele="count_if(ele IS NULL)",
-        bad_ele=f"count_if(NOT ({PLAUSIBLE_HEIGHT}))",
-        max_delay_s=F.max(seconds_between("time", "received_at")),
-    )
-    hours = arrivals.dropDuplicates(["arrival_id"]).groupBy(F.window("received_at", "1 hour"), "source").agg(*counts)
-
-    def commit(changed: DataFrame, batch: int) -> None:
-        rows = changed.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-        warehouse.table("hourly_quality").merge(rows, ("hour_start", "source"), batch=batch)
-
-    return start_query(hours, warehouse, "hourly_quality", commit, "update", every)
+    hour = ("hour_start", "source")
+    table = RangedTable(warehouse, "hourly_quality", ("unix_micros(hour_start)",))
+    conditions = {
+        "arrivals": "true",
+        "null_time": "time IS NULL",
+        "null_position": f"NOT ({POSITIONED})",
+        "null_ele": "ele IS NULL",
+        "bad_ele": f"({PLAUSIBLE_HEIGHT}) IS FALSE",
+    }
+
+    def commit(fresh: DataFrame, batch: int) -> None:
+        hour_start = "timestamp_micros(unix_micros(received_at) - pmod(unix_micros(received_at), 3600000000))"
+        ones = {name: f"bigint({condition})" for name, condition in conditions.items()}
+        delay = seconds_between("time", "received_at")
+        counts = fresh.select(*named(hour_start=hour_start, source="source", **ones, max_delay_s=delay))
+        if table.exists:
+            counts = counts.unionByName(table.matching(counts, hour))
+        totals = named(**{name: f"sum({name})" for name in conditions}, max_delay_s="max(max_delay_s)")
+        table.merge(counts.groupBy(*hour).agg(*totals), hour, batch=batch)
+
+    return start_on_fresh_arrivals(arrivals, warehouse, "hourly_quality", commit, every)

@@ -12,8 +12,10 @@ from cairnway.operators.sequences import Sequences, max_before
 from cairnway.operators.skew import lookup
 from cairnway.schemas import ARCHIVE
 from cairnway.session import checkpoint
+from cairnway.sources.ranges import RangedTable
 from cairnway.sources.warehouse import Warehouse
-from cairnway.streaming.runner import start_query
+from cairnway.streaming.fixes import BY_RECEIPT
+from cairnway.streaming.runner import start_on_fresh_arrivals
 
 _RECEIPT = (*ARCHIVE, "received_at")
 _NEWEST = {"newest_so_far": "max(newest_so_far)", "newest_time": "max(newest_time)"}
@@ -29,24 +31,25 @@ def separate_late_fixes(
     may span several batches, so `archive_marks` keeps for each archive its latest receipt with the
     newest time both before it and including it.
     """
+    marks = RangedTable(warehouse, "archive_marks", ARCHIVE)
+    late_fixes, timely_fixes = (RangedTable(warehouse, name, BY_RECEIPT) for name in ("late_fixes", "timely_fixes"))
 
     def commit(fresh: DataFrame, batch: int) -> None:
-        marks = warehouse.table("archive_marks")
         if marks.has_batch(batch):
             return
         size = fresh.count()
-        receipts = checkpoint(_receipts(fresh, marks.read() if marks.exists else None, size))
+        receipts = checkpoint(_receipts(fresh, marks.around(fresh) if marks.exists else None, size))
         compared = lookup(fresh, receipts.select(*_RECEIPT, "newest_time"), _RECEIPT, "inner", ("arrival_id",), size)
         behind = seconds_between("time", "newest_time").alias("behind_s")
         compared = compared.select(*fresh.columns, "newest_time", behind)
         late = f"(behind_s > {max_behind_s}) IS TRUE"
-        warehouse.table("late_fixes").append(compared.where(late), batch)
-        warehouse.table("timely_fixes").append(compared.where(f"NOT {late}").select(fresh.columns), batch)
+        late_fixes.append(compared.where(late), batch)
+        timely_fixes.append(compared.where(f"NOT {late}").select(fresh.columns), batch)
         # The marks go last, so that a replayed batch is compared with the same ones.
         latest = receipts.groupBy(*ARCHIVE).agg(*named(received_at="max(received_at)", **_NEWEST))
         marks.merge(latest, ARCHIVE, batch=batch)
 
-    return start_query(arrivals.dropDuplicates(["arrival_id"]), warehouse, "late_fixes", commit, every=every)
+    return start_on_fresh_arrivals(arrivals, warehouse, "late_fixes", commit, every)
 
 
 def _receipts(fresh: DataFrame, marks: DataFrame | None, size: int) -> DataFrame:

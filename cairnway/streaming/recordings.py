@@ -1,31 +1,53 @@
-"""Loading recordings as they appear in a folder."""
+"""Loading recordings as they appear in a folder.
 
-from __future__ import annotations
+Spark's file sources pass over empty files and over names that start with a dot or an underscore. So
+the tree is listed here, new files are added to a ledger, and the stream follows the ledger.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-
-from cairnway.sources.folders import RecordingFolder
-from cairnway.sources.recordings import as_loaded, bad_files, decode_files, recorded_points
+from pyspark.sql import functions as F
+
+from cairnway.schemas import ARCHIVE
+from cairnway.session import checkpoint
+from cairnway.sources.filesystem import Folder
+from cairnway.sources.folders import LISTING, RecordingFolder
+from cairnway.sources.ranges import RangedTable
+from cairnway.sources.recordings import POINT_ID, as_loaded, bad_files, recorded_points
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.runner import start_query
 
 
-def append_recordings(warehouse: Warehouse, decoded: DataFrame, batch: int | None = None) -> None:
-    """Append the points of decoded files to `streamed_points`, and bad files to `streamed_quarantine`."""
-    warehouse.table("streamed_quarantine").append(bad_files(decoded), batch)
-    warehouse.table("streamed_points").append(as_loaded(recorded_points(decoded)), batch)
-
-
-def load_recordings(folder: RecordingFolder, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load each file that appears anywhere in the folder tree exactly once."""
-    commit = partial(append_recordings, warehouse)
-    return start_query(decode_files(folder.stream()), warehouse, "recordings", commit, every=every)
-
-
-def quarantined_recordings(folder: RecordingFolder, warehouse: Warehouse) -> DataFrame:
-    """All bad files so far, including those of zero bytes, which Spark never offers to a stream."""
-    empty = folder.listing().where("bytes = 0").selectExpr("archive_id", "path", "'the file is empty' AS reason")
-    return warehouse.read("streamed_quarantine").select(empty.columns).union(empty)
+def load_recordings(folder: RecordingFolder, warehouse: Warehouse, every: str | None = None) -> None:
+    """Load each recording that appears anywhere in the tree exactly once, and with `every` keep watching.
+
+    Points go to the point table `streamed_points` and bad files to `streamed_quarantine`. A file must
+    be complete when it appears, so upload it under another ending and rename it.
+    """
+    spark, ledger = warehouse.spark, warehouse.path("found_recordings")
+    points = RangedTable(warehouse, "streamed_points", ("point_id",))
+    quarantine = RangedTable(warehouse, "streamed_quarantine", (*ARCHIVE, "path"))
+
+    def note_new_files() -> None:
+        new = folder.listing(known=spark.read.schema(LISTING).parquet(ledger))
+        if not (points.exists and new.isEmpty()):
+            new.write.mode("append").parquet(ledger)
+
+    def commit(files: DataFrame, batch: int) -> None:
+        decoded = checkpoint(folder.decode(files))
+        quarantine.append(bad_files(decoded), batch)
+        points.append(as_loaded(recorded_points(decoded), F.expr(POINT_ID)), batch)
+
+    Folder(spark, ledger).create()
+    note_new_files()
+    query = start_query(spark.readStream.schema(LISTING).parquet(ledger), warehouse, "recordings", commit, every)
+    if every is None:
+        query.awaitTermination()
+        return
+    pause = spark.sql(f"SELECT INTERVAL {every}").first()[0]
+    try:
+        while not query.awaitTermination(pause.total_seconds()):
+            note_new_files()
+    finally:
+        query.stop()

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cairnway.schemas import ARRIVALS
-from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, task_rows
+from cairnway.session import checkpoint
+from cairnway.sources.ranges import RangedTable
 from cairnway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Stores a batch, unless it has already stored the one with that number.
+CommitBatch = Callable[[DataFrame, int], None]
+
 
 def read_arrivals(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The feed: Parquet files of arrivals that appear in the folder `inbox`."""
@@ -22,42 +26,45 @@ def read_arrivals(spark: SparkSession, inbox: str, max_files_per_batch: int | No
 
 
 def start_query(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    commit: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-    every: str | None = None,
+    stream: DataFrame, warehouse: Warehouse, name: str, commit: CommitBatch, every: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch and its number to `commit`, which must skip numbers it has already stored."""
+    """Hand each batch and its number to `commit`."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        # Running the batch exactly once, even one that `commit` will skip, lets its state be saved.
         commit(checkpoint(batch), number)
         log.info("Committed batch %d of %s", number, name)
 
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"_streams/{name}"))
+        stream.writeStream.option("checkpointLocation", warehouse.path(f"_streams/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
         .start()
     )
 
 
-def session_for_feed(spark: SparkSession, expected_rows: int) -> SparkSession:
-    """A session whose streams keep their state in no more partitions than that many rows need.
+def once_each(commit: CommitBatch, seen: RangedTable, key: Sequence[str]) -> CommitBatch:
+    """Let `commit` see one row for each `key`, however late it comes again. `seen` keeps the keys."""
+
+    def commit_fresh(rows: DataFrame, batch: int) -> None:
+        if seen.has_batch(batch):
+            return
+        fresh = rows.dropDuplicates(list(key))
+        if seen.exists:
+            fresh = fresh.join(seen.around(rows), list(key), "left_anti").select(rows.columns)
+        fresh = checkpoint(fresh)
+        commit(fresh, batch)
+        # The keys go last, so that a replayed batch finds the same rows fresh.
+        seen.append(fresh.select(*key), batch)
+
+    return commit_fresh
 
-    Every batch commits every state partition, however empty, and adaptive execution cannot merge them.
-    """
-    needed = max(spark.sparkContext.defaultParallelism, expected_rows // task_rows(spark))
-    if needed >= int(spark.conf.get(SHUFFLE_PARTITIONS)):
-        return spark
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set(SHUFFLE_PARTITIONS, needed)
-    return session
+
+def start_on_fresh_arrivals(
+    arrivals: DataFrame, warehouse: Warehouse, name: str, commit: CommitBatch, every: str | None = None
+) -> StreamingQuery:
+    """`start_query` without the redeliveries."""
+    seen = RangedTable(warehouse, f"{name}_arrival_ids", ("arrival_id",))
+    return start_query(arrivals, warehouse, name, once_each(commit, seen, ("arrival_id",)), every)
 
 
 def backfill(deliveries: Iterable[DataFrame], inbox: str, job: Callable[[DataFrame], StreamingQuery]) -> None:

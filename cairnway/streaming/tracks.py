@@ -15,11 +15,13 @@ from cairnway.operators.sequences import Sequences, max_before, running_count
 from cairnway.operators.skew import first_per_key, join_summary
 from cairnway.schemas import TIMED, TRACK
 from cairnway.session import checkpoint
+from cairnway.sources.ranges import RangedTable
 from cairnway.sources.warehouse import Warehouse
-from cairnway.streaming.fixes import RECEIPT_ORDER
-from cairnway.streaming.runner import start_query
+from cairnway.streaming.fixes import RECEIPT_ORDER, merge_first_received
+from cairnway.streaming.runner import once_each, start_query
 
 _INSTANT = (*TRACK, "time")
+_BY_INSTANT = (*TRACK, "unix_micros(time)")
 
 
 def maintain_sessions(
@@ -30,21 +32,21 @@ def maintain_sessions(
     `session_window` would drop fixes behind a watermark. Here each new instant is a session of its
     own, merged with the stored sessions of its track, so a fix of any age can close a gap.
     """
-    instants = with_track_uid(arrivals.where(TIMED)).select(*_INSTANT).dropDuplicates()
+    instants = with_track_uid(arrivals.where(TIMED)).select(*_INSTANT)
+    table, seen = RangedTable(warehouse, "trip_sessions", TRACK), RangedTable(warehouse, "track_instants", _BY_INSTANT)
 
     def commit(new: DataFrame, batch: int) -> None:
-        table = warehouse.table("trip_sessions")
         if table.has_batch(batch):
             return
         sessions = new.selectExpr(*TRACK, "time AS start_time", "time AS end_time", "1L AS points")
         replaced = None
         if table.exists:
-            touched = new.select(*TRACK).distinct()
-            replaced = checkpoint(join_summary(table.read(), touched, TRACK, "left_semi", spread_by=("start_time",)))
+            touched = checkpoint(new.select(*TRACK).distinct())
+            replaced = checkpoint(join_summary(table.around(touched), touched, TRACK, "left_semi", ("start_time",)))
             sessions = sessions.unionByName(replaced)
         table.merge(merge_sessions(sessions, max_gap_s), (*TRACK, "start_time"), replaced, batch)
 
-    return start_query(instants, warehouse, "trip_sessions", commit, every=every)
+    return start_query(instants, warehouse, "trip_sessions", once_each(commit, seen, _INSTANT), every)
 
 
 def merge_sessions(sessions: DataFrame, max_gap_s: float) -> DataFrame:
@@ -69,20 +71,18 @@ def raise_speed_alerts(
     stretch of a track that it touched is measured again, which may raise or withdraw alerts.
     """
     fixes = with_track_uid(drop_incomplete(arrivals)).select(*_INSTANT, *RECEIPT_ORDER, "lat", "lon", "ele")
+    kept, alerts = (RangedTable(warehouse, name, _BY_INSTANT) for name in ("track_fixes", "speed_alerts"))
 
     def commit(changed: DataFrame, batch: int) -> None:
-        kept, alerts = warehouse.table("track_fixes"), warehouse.table("speed_alerts")
-        kept.merge(changed, _INSTANT, batch=batch)
+        merge_first_received(kept, _INSTANT, changed, batch)
         if alerts.has_batch(batch):
             return
-        steps = with_steps(Sequences.of(_stretches_around(kept.read(), changed), TRACK, ("time",)))
-        measured = steps.rows.where("previous_time IS NOT NULL")
+        stretches = _stretches_around(kept.around(changed, len(TRACK)), changed)
+        measured = with_steps(Sequences.of(stretches, TRACK, ("time",))).rows.where("previous_time IS NOT NULL")
         revised = checkpoint(measured.select("arrival_id", *_INSTANT, "time_delta", "distance_m", "speed_kmh"))
-        withdrawn = alerts.read().join(revised, list(_INSTANT), "left_semi") if alerts.exists else None
-        alerts.merge(revised.where(f"speed_kmh > {max_kmh}"), _INSTANT, withdrawn, batch)
+        alerts.merge(revised.where(f"speed_kmh > {max_kmh}"), _INSTANT, revised, batch)
 
-    first_received = first_per_key(fixes, _INSTANT, RECEIPT_ORDER)
-    return start_query(first_received, warehouse, "speed_alerts", commit, "update", every)
+    return start_query(fixes, warehouse, "speed_alerts", commit, every)
 
 
 def _stretches_around(fixes: DataFrame, changed: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cairnway.session import TASK_ROWS, build_session
+from cairnway.sources.ranges import RANGE_ROWS
 from cairnway.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # No result may depend on the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -34,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -47,3 +51,10 @@ def limit_task_rows(spark):
     """Lets a test make keys of a few rows count as hot."""
     yield lambda rows: spark.conf.set(TASK_ROWS, str(rows))
     spark.conf.unset(TASK_ROWS)
+
+
+@pytest.fixture
+def limit_range_rows(spark):
+    """Lets a test divide tables of a few rows into several ranges."""
+    yield lambda rows: spark.conf.set(RANGE_ROWS, str(rows))
+    spark.conf.unset(RANGE_ROWS)

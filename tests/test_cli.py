@@ -4,7 +4,7 @@ import pytest
 
 from cairnway import cli
 from cairnway.sources.track_csv import HEADER
-from tests.builders import write_tree
+from tests.builders import column, simple_fit, simple_gpx, write_tree
 
 
 @pytest.fixture
@@ -49,3 +49,10 @@ def test_csv_files_become_gpx_files(run, tmp_path):
     documents = [file.read_text() for file in Path(location.strip().removeprefix("file:")).glob("9/*.gpx")]
     assert len(documents) == 2
     assert all(text.index('lat="2.0"') < text.index('lat="1.0"') for text in documents)
+
+
+def test_watched_recordings_feed_the_trips(run, tmp_path, warehouse):
+    for files in ({"_a.gpx": simple_gpx(0, 5)}, {"copy.fit": simple_fit(0, 5), "b.gpx": simple_gpx(50, 60, 70)}):
+        run("watch", write_tree(tmp_path / "in", files), warehouse.root, "--archive-id", 1)
+    assert run("trips", warehouse.root, "streamed_points")[0] == 0
+    assert column(warehouse.read("tracks"), "points", "start_time") == [2, 3]

@@ -1,18 +1,27 @@
 """The file decoders. Every file here, sound or damaged, is made up for the test."""
 
 import struct
+import tracemalloc
+from io import BytesIO
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cairnway.sources import gpx as gpx_reader
 from cairnway.sources.decoded import BadRecording
-from cairnway.sources.fit import FIT_EPOCH, crc16, decode_fit
-from cairnway.sources.gpx import decode_gpx
+from cairnway.sources.fit import FIT_EPOCH, crc16, read_fit
+from cairnway.sources.gpx import read_gpx
 from tests.builders import fit_definition, fit_file, gpx, simple_fit, trk, trkpt
 
 
-def test_gpx_text_is_kept_verbatim_and_foreign_elements_are_ignored():
+def fixes_of(pieces, *fields):
+    return [tuple(fix[name] for name in fields) for piece in pieces for fix in piece.fixes.to_pylist()]
+
+
+@pytest.mark.parametrize("feed_bytes", [1, 50, 2**16])
+def test_gpx_text_is_kept_verbatim_and_foreign_elements_are_ignored(monkeypatch, feed_bytes):
+    monkeypatch.setattr(gpx_reader, "FEED_BYTES", feed_bytes)
     document = """﻿<?xml version="1.0"?><g:gpx xmlns:g="urn:a" xmlns:x="urn:b">
         <g:name>file</g:name><g:wpt lat="x" lon="y"/><g:rte><g:rtept lat="1" lon="1"/></g:rte>
         <g:trk/>
@@ -20,12 +29,22 @@ def test_gpx_text_is_kept_verbatim_and_foreign_elements_are_ignored():
           <g:trkseg/>
           <g:trkseg><g:trkpt lon='-2e0' lat=' 1.5'><g:ele>NaN</g:ele><g:name>point</g:name>
             <g:extensions><x:time>no</x:time><x:ele>9</x:ele></g:extensions></g:trkpt>
-            <g:trkpt lat="0" lon="0"><g:time> soon </g:time><g:ele> -3 </g:ele></g:trkpt></g:trkseg>
+            <g:trkpt lat="0" lon="0"><g:time> soon </g:time><x:ele> -3 </x:ele><g:ele>4</g:ele></g:trkpt>
+            <g:extensions><g:trkpt/></g:extensions></g:trkseg><g:desc>late</g:desc><g:name>second</g:name>
         </g:trk></g:gpx>"""
-    empty, full = decode_gpx(document.encode())
-    assert (empty.name, empty.segments) == (None, [])
-    assert (full.name, full.type) == (" A & <b> é ", None)
-    assert full.segments == [[], [(0, 1.5, -2, None, "", None), (1, 0, 0, -3, "soon", None)]]
+    pieces = list(read_gpx(BytesIO(document.encode())))
+    assert all(piece[:3] == (1, 1, {"name": " A & <b> é ", "type": None, "desc": "late"}) for piece in pieces)
+    assert fixes_of(pieces, "lat", "lon", "ele_text", "time_text") == [(1.5, -2, "NaN", None), (0, 0, " -3 ", " soon ")]
+
+
+def test_memory_does_not_grow_with_a_gpx_file():
+    stream = BytesIO(gpx(trk(trkpt(0, ele=5) * 50_000)))
+    tracemalloc.start()
+    try:
+        assert sum(len(piece.fixes) for piece in read_gpx(stream)) == 50_000
+        assert tracemalloc.get_traced_memory()[1] < 3 * 2**20
+    finally:
+        tracemalloc.stop()
 
 
 @pytest.mark.parametrize(
@@ -44,7 +63,7 @@ def test_gpx_text_is_kept_verbatim_and_foreign_elements_are_ignored():
 )
 def test_bad_gpx(content):
     with pytest.raises(BadRecording):
-        decode_gpx(content)
+        list(read_gpx(BytesIO(content)))
 
 
 def test_crc_check_value():
@@ -65,9 +84,9 @@ def test_fit_records(header_length):
         fit_definition(1, 20, {0: 4, 1: 4}, big_endian=True, developer_bytes=3),
         *(bytes([0x80 | 1 << 5 | low_bits]) + struct.pack(">ii3x", 2**29, 0) for low_bits in (30, 2, 1)),
     ]
-    ((fixes,),) = (track.segments for track in decode_fit(fit_file(b"".join(data), header_length)))
-    assert [fix[:4] for fix in fixes[:4]] == [(0, 90, -180, 100), (1, 0, 0, 20), (2, 0, 0, None), (3, 45, 0, None)]
-    assert [fix.unix_seconds and fix.unix_seconds - FIT_EPOCH for fix in fixes] == [1000, 1001, None, 1022, 1026, 1057]
+    fixes = fixes_of(read_fit(BytesIO(fit_file(b"".join(data), header_length))), "lat", "lon", "ele", "unix_seconds")
+    assert [fix[:3] for fix in fixes[:4]] == [(90, -180, 100), (0, 0, 20), (0, 0, None), (45, 0, None)]
+    assert [fix[3] and fix[3] - FIT_EPOCH for fix in fixes] == [1000, 1001, None, 1022, 1026, 1057]
 
 
 @pytest.mark.parametrize(
@@ -85,13 +104,13 @@ def test_fit_records(header_length):
 )
 def test_bad_fit(content, reason):
     with pytest.raises(BadRecording, match=reason):
-        decode_fit(content)
+        list(read_fit(BytesIO(content)))
 
 
 @settings(max_examples=300, derandomize=True, database=None, deadline=None)
 @given(st.binary(max_size=60))
 def test_arbitrary_fit_data_is_read_or_rejected_but_never_crashes(data):
     try:
-        assert len(decode_fit(fit_file(fit_definition(0, 20, {0: 4, 1: 4}) + data))) == 1
+        assert len(list(read_fit(BytesIO(fit_file(fit_definition(0, 20, {0: 4, 1: 4}) + data))))) <= 1
     except BadRecording as problem:
         assert "message" in str(problem)

@@ -1,13 +1,11 @@
 """Stored tables end up right whatever the order of batches, and after stops at awkward moments."""
 
-from collections import Counter
-
 import pytest
 
 from cairnway import schemas
 from cairnway.operators.points import union_sources
 from cairnway.plans import incremental
-from cairnway.sources.warehouse import Table
+from cairnway.sources.ranges import RangedTable
 from tests.builders import at, frame, points, rows_of, seconds_of, simple_gpx, track
 
 
@@ -16,7 +14,7 @@ def notices(spark, *changes):
         {"change_id": i, "archive_id": 1, "path": path, "changed_at": at(time), "is_deleted": not data, "content": data}
         for i, path, time, data in changes
     ]
-    return frame(spark, rows, schemas.FILE_CHANGES)
+    return incremental.noticed_versions(frame(spark, rows, schemas.FILE_CHANGES))
 
 
 def arrival(spark, point_id, received, second, **columns):
@@ -29,7 +27,9 @@ def test_older_notices_undo_nothing_and_a_stopped_batch_can_be_replayed(spark, w
         {"file_id": i, "archive_id": 1, "path": f"{name}.gpx", "modified_at": at(100), "content": simple_gpx(1, 2)}
         for i, name in enumerate(["deleted", "rewritten", "spoilt", "tied"])
     ]
-    incremental.load_files(frame(spark, stored, schemas.RECORDING_FILES), warehouse)
+    files = frame(spark, stored, schemas.RECORDING_FILES)
+    incremental.apply_file_versions(incremental.stored_versions(files), warehouse)
+    untouched = rows_of(warehouse.read("file_points").where("path = 'tied.gpx'"), "point_id")
     newer = notices(
         spark,
         (1, "deleted.gpx", 300, None),
@@ -37,7 +37,7 @@ def test_older_notices_undo_nothing_and_a_stopped_batch_can_be_replayed(spark, w
         (3, "spoilt.gpx", 300, b"made-up junk"),
         (4, "tied.gpx", 100, None),
     )
-    merge = Table.merge
+    merge = RangedTable.merge
 
     def stop_before_the_ledger(table, rows, *arguments, **options):
         if "problem" in rows.columns:
@@ -45,51 +45,58 @@ def test_older_notices_undo_nothing_and_a_stopped_batch_can_be_replayed(spark, w
         merge(table, rows, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "merge", stop_before_the_ledger)
-        incremental.apply_file_changes(newer, warehouse)
-    incremental.apply_file_changes(newer, warehouse)
-    incremental.apply_file_changes(notices(spark, (9, "deleted.gpx", 200, simple_gpx(5))), warehouse)
+        patch.setattr(RangedTable, "merge", stop_before_the_ledger)
+        incremental.apply_file_versions(newer, warehouse)
+    incremental.apply_file_versions(newer, warehouse)
+    incremental.apply_file_versions(notices(spark, (9, "deleted.gpx", 200, simple_gpx(5))), warehouse)
 
     loaded = [(row["path"], seconds_of(row["time"])) for row in rows_of(warehouse.read("file_points"), "path", "time")]
     assert loaded == [("rewritten.gpx", 7), ("tied.gpx", 1), ("tied.gpx", 2)]
     assert [row["path"] for row in rows_of(incremental.quarantined_files(warehouse))] == ["spoilt.gpx"]
+    by_id = rows_of(warehouse.read("file_points"), "point_id")
+    assert by_id[:2] == untouched
+    assert [(row["point_no"], len(row["geometry"])) for row in by_id] == [(0, 21), (1, 21), (0, 21)]
+    assert len({row["point_id"] for row in by_id}) == 3
+
 
+def test_the_grid_withdraws_replaced_heights_even_of_a_batch_that_stopped(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
 
-def test_the_grid_withdraws_replaced_heights_and_writes_only_touched_cells(spark, warehouse):
-    incremental.seed_points(points(spark, track("a", [0, 1], lat=[1.0, 2.0], ele=[10.0, 20.0])), warehouse)
-    incremental.refresh_grid(warehouse)
-    moved = arrival(spark, 1, 50, 0, lat=3.0, ele=30.0)
+    stored = track("a", [0, 1, 2, 3], lat=[1.0, 2.0, 2.0, 5.0], ele=[10.0, 20.0, 1e25, 1e25])
+    incremental.seed_points(points(spark, stored), warehouse)
+    incremental.keep_grid(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(incremental, "cell_means", stop)
+        incremental.merge_arrivals(arrival(spark, 1, 45, 0, lat=9.0, ele=90.0), warehouse)
+    moved = arrival(spark, 1, 50, 0, lat=3.0, ele=30.0).union(arrival(spark, 3, 51, 2, lat=2.0))
     for batch in (moved, arrival(spark, 1, 40, 0, lat=4.0, ele=40.0), moved):
         incremental.merge_arrivals(batch, warehouse)
-    for _ in range(2):
-        incremental.refresh_grid(warehouse)
 
-    cells = rows_of(incremental.live_grid(warehouse), "lat_cell")
-    assert [(row["lat_cell"], row["points"], row["ele_mean"]) for row in cells] == [(20_000, 1, 20), (30_000, 1, 30)]
-    assert {row.lat_cell for row in warehouse.table("live_grid").changed_keys(since=0).collect()} == {10_000, 30_000}
+    cells = [(row["lat_cell"], row["points"], row["ele_mean"]) for row in rows_of(warehouse.read("live_grid"))]
+    assert sorted(cells) == [(20_000, 1, 20), (30_000, 1, 30), (50_000, 1, 1e25)]
     updated = warehouse.read("live_points").where("point_id = 1").first()
     assert (updated.status, updated.arrival_id, len(updated.geometry)) == ("updated", 50, 21)
 
 
-def test_late_fixes_join_trips_undo_copies_and_swallow_tracks_but_leave_the_rest_alone(spark, warehouse):
+def test_late_fixes_join_trips_undo_copies_and_swallow_tracks_but_spare_the_rest(spark, warehouse, limit_range_rows):
+    limit_range_rows(1)
     stored = points(
         spark,
         track("a", [0, 1, 5000, 5001]),
         track("bystander", [9000, 9001]),
         *(track(name, [0, 1], archive_id=archive) for name in "ab" for archive in (2, 3)),
         track("swallowed", [5, 6], archive_id=3),
-        track("a", [0, 1], archive_id=4),
+        *(track("a", [0, 1], archive_id=archive) for archive in (4, 5)),
     )
     incremental.seed_points(stored, warehouse)
-    incremental.refresh_trips(warehouse)
+    incremental.keep_trips(warehouse)
+    tables = [warehouse.table(name) for name in ("live_track_points", "live_spans", "live_trips")]
+    of_last_archive = [table.locations[-1] for table in tables]
     late = [arrival(spark, 99, 1, 2500), arrival(spark, 7, 2, 3, archive_id=2), arrival(spark, 98, 3, 9, archive_id=3)]
-    incremental.merge_arrivals(union_sources(*late), warehouse)
     for _ in range(2):
-        incremental.refresh_trips(warehouse)
-
-    trips = warehouse.table("live_trips")
-    found = [(row["archive_id"], seconds_of(row["start_time"]), row["points"]) for row in rows_of(trips.read())]
-    assert sorted(found) == [(1, 0, 5), (1, 9000, 2), (2, 0, 2), (2, 1, 2), (3, 0, 3), (4, 0, 2)]
-    assert trips.head.version == 1
-    rewritten = Counter(row.archive_id for row in trips.changed_keys(since=0).distinct().collect())
-    assert (rewritten[1], rewritten[4]) == (3, 0)
+        incremental.merge_arrivals(union_sources(*late), warehouse)
+
+    found = [(row["archive_id"], seconds_of(row["start_time"]), row["points"]) for row in rows_of(tables[-1].read())]
+    assert sorted(found) == [(1, 0, 5), (1, 9000, 2), (2, 0, 2), (2, 1, 2), (3, 0, 3), (4, 0, 2), (5, 0, 2)]
+    assert [table.locations[-1] for table in tables] == of_last_archive

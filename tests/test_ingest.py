@@ -10,6 +10,7 @@ from cairnway.plans import ingest
 from cairnway.queries import files, updates
 from cairnway.queries.common_sql import with_geodesic
 from cairnway.queries.tracks_sql import TRIP_LINES
+from cairnway.sources import recordings
 from cairnway.sources.decoded import BadRecording
 from cairnway.sources.folders import RecordingFolder, unpack_catalog, unpack_files
 from cairnway.sources.recordings import audit_files, decode_files, recorded_points
@@ -81,11 +82,40 @@ def test_unsafe_paths_stay_inside_the_root_and_keep_their_names(spark, tmp_path)
     table, root = file_table(spark, dict.fromkeys(paths, simple_gpx(1))), tmp_path / "a" / "root"
     assert unpack_files(table, root) == len(paths)
     assert len(list(root.rglob("*.gpx"))) == len(list(tmp_path.rglob("*.gpx"))) == len(paths)
-    assert (root / "7" / paths[-1]).exists()
+    assert (root / "7" / paths[2]).exists() and (root / "7" / paths[-1]).exists()
     listed = RecordingFolder(spark, root, catalog=unpack_catalog(table)).listing()
     assert [row["path"] for row in rows_of(listed, "file_no")] == paths
 
 
+def test_gpx_times_and_heights_in_every_spelling(spark):
+    times = {
+        "2020-06-01T08:00Z": 0,
+        "2020-06-01T10:01+02:00": 60,
+        "2020-06-01T08:00:00,5Z": 0.5,
+        "20200601T080002Z": 2,
+        "20200601T070003.25-0100": 3.25,
+        "\n 2020-06-01T08:00:04\t": 4,
+        "2020-06-01": None,
+        "2020-06-31T08:00Z": None,
+        "20200601T0860": None,
+    }
+    heights = {" 1e2\n": 100, "-.5": -0.5, "5.": 5, "1e25": 1e25} | dict.fromkeys(["1e999", "NaN", "1d", "0x1p3", ""])
+    fixes = map('<trkpt lat="1" lon="2"><time>{}</time><ele>{}</ele></trkpt>'.format, times, heights)
+    loaded = rows_of(recorded_points(decode_files(file_table(spark, {"a.gpx": gpx(trk("".join(fixes)))}))), "point_no")
+    assert [row["time"] for row in loaded] == list(map(at, times.values()))
+    assert [row["ele"] for row in loaded] == list(heights.values())
+
+
+def test_a_file_too_large_to_hold_is_numbered_through_and_gives_nothing_if_its_end_is_bad(spark, monkeypatch):
+    monkeypatch.setattr(recordings, "HELD_POINTS", 100)
+    large = gpx(trk(trkpt(0) * 3000, trkpt(1) * 2000)).replace(b"</trk>", b"<name>late</name></trk>")
+    decoded = decode_files(file_table(spark, {"a.gpx": large, "b.gpx": large[:-1]}))
+    loaded = rows_of(recorded_points(decoded), "point_no")
+    assert {(row["source_file"], row["track_name"]) for row in loaded} == {("a.gpx", "late")}
+    places = [(row["point_no"], row["track_seg_id"], row["track_seg_point_id"]) for row in loaded]
+    assert places == [(number, *divmod(number, 3000)) for number in range(5000)]
+
+
 def test_audit(spark):
     contents = {path[2:]: content for path, content in TREE.items()} | {"other/cut.gpx": simple_fit(1)}
     audit = rows_of(audit_files(file_table(spark, contents)), "file_id")

@@ -22,6 +22,7 @@ from cairnway.queries import (
     updates_sql,
 )
 from cairnway.session import TASK_ROWS
+from cairnway.sources.ranges import RANGE_ROWS
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
 
@@ -130,6 +131,7 @@ def on_sample_data(request, spark, data_dir):
 def on_odd_rows(request, spark, tmp_path_factory):
     with_tiny_tasks = spark.newSession()
     with_tiny_tasks.conf.set(TASK_ROWS, "60")
+    with_tiny_tasks.conf.set(RANGE_ROWS, "60")
     with started(request, with_tiny_tasks, awkward.write_tables(tmp_path_factory.mktemp("awkward"))) as results:
         yield results
 

@@ -1,0 +1,69 @@
+"""A batch costs what it touches, however large or old the table is."""
+
+from random import Random
+
+import pytest
+
+from cairnway.sources.filesystem import Folder
+from cairnway.sources.ranges import RangedTable
+from cairnway.sources.warehouse import Table
+from tests.builders import frame
+
+
+@pytest.fixture
+def rows(spark):
+    def build(*triples):
+        named = [dict(zip(("archive_id", "name", "value"), triple, strict=True)) for triple in triples]
+        return frame(spark, named, "archive_id bigint, name string, value int").coalesce(1)
+
+    return build
+
+
+@pytest.fixture
+def table(warehouse, limit_range_rows):
+    limit_range_rows(4)
+    return RangedTable(warehouse, "t", ("archive_id", "name"))
+
+
+def content(rows):
+    return sorted(map(tuple, rows.collect()))
+
+
+def test_merges_equal_a_dictionary_and_replays_are_skipped(table, rows):
+    random, expected = Random(1), {}
+    keys = [(archive, name) for archive in (-(2**63), 0, 1, 2**63 - 1) for name in ("", "a", 'b"', "é", "￿", "😀")]
+    for batch in range(6):
+        added = [(*key, batch) for key in random.sample(keys, batch * 3)]
+        deleted = [(*key, None) for key in random.sample(keys, 8)]
+        table.merge(rows(*added), ("archive_id", "name"), rows(*deleted), batch)
+        table.merge(rows((5, "replayed", 0)), ("archive_id", "name"), batch=batch)
+        expected |= {row[:2]: row for row in deleted + added}
+        assert content(table.read()) == sorted(row for row in expected.values() if row[2] is not None)
+    assert len(table.locations) > 2
+
+
+def test_a_batch_neither_reads_nor_writes_the_ranges_of_other_archives(table, rows, monkeypatch):
+    stored = [(archive, f"{i:02}", 0) for archive in range(10) for i in range(20 if archive == 3 else 4)]
+    table.start(rows(*stored))
+    before, opened, load = table.head.folders, [], Table._load
+    assert [row for row in content(table.around(rows((3, None, 0)), depth=1)) if row[0] != 4] == stored[12:32]
+
+    monkeypatch.setattr(Table, "_load", lambda self, head, some: opened.extend(some) or load(self, head, some))
+    table.merge(rows((7, "01", 1)), ("archive_id", "name"))
+    assert opened == [folder for folder in before if folder not in table.head.folders] == [before[11]]
+    assert [folder.endswith(before[11]) for folder in table.superseded()] == [True]
+    assert content(table.read().where("value = 1")) == [(7, "01", 1)]
+
+
+def test_the_fiftieth_append_takes_no_more_than_the_tenth(spark, table, rows, monkeypatch):
+    handled, names, read_text = [], Folder.names, Folder.read_text
+    monkeypatch.setattr(Folder, "names", lambda folder: handled[-1].extend(found := names(folder)) or found)
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: handled[-1].append(name) or read_text(folder, name))
+    for batch in range(50):
+        handled.append([])
+        table.append(rows((batch, "x", 0)), batch)
+    assert max(map(len, handled)) == max(map(len, handled[:10]))
+    assert len(table.read().inputFiles()) <= 50 / 4 + 1
+    assert spark.read.parquet(*table.locations).count() == 50
+    with pytest.raises(FileNotFoundError, match="No single folder"):
+        spark.read.parquet(table.location)

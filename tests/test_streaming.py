@@ -1,18 +1,20 @@
 """Each delivery is followed by a fresh start of the query, so every test also tests resuming."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cairnway import schemas
-from cairnway.session import SHUFFLE_PARTITIONS, TASK_ROWS
+from cairnway.plans.ingest import ingest
 from cairnway.sources.folders import RecordingFolder
-from cairnway.sources.warehouse import Table
-from cairnway.streaming.fixes import keep_first_fixes
+from cairnway.sources.ranges import RangedTable
+from cairnway.streaming.fixes import keep_first_fixes, monitor_quality, repair_heights
 from cairnway.streaming.lateness import separate_late_fixes
-from cairnway.streaming.recordings import load_recordings, quarantined_recordings
-from cairnway.streaming.runner import backfill, session_for_feed
+from cairnway.streaming.recordings import load_recordings
+from cairnway.streaming.runner import backfill
 from cairnway.streaming.tracks import maintain_sessions, raise_speed_alerts
 from tests.builders import (
     METRES_PER_DEGREE,
@@ -26,6 +28,7 @@ from tests.builders import (
     track,
     write_tree,
 )
+from tests.compare import assert_same_rows
 
 
 def fix(arrival_id, second, received=0, metres=0):
@@ -49,7 +52,9 @@ def arrival_ids(warehouse, name):
 def test_an_earlier_receipt_wins_even_if_it_is_read_later(deliver, warehouse):
     deliver(keep_first_fixes, fix(1, 0, received=50), fix(2, None))
     deliver(keep_first_fixes, fix(4, 0, received=10), fix(3, 0, received=10), fix(1, 0, received=50))
+    deliver(keep_first_fixes, fix(0, 0, received=11))
     assert arrival_ids(warehouse, "first_fixes") == [3]
+    assert not os.path.exists(warehouse.path("_streams/first_fixes/state"))
 
 
 def test_a_late_fix_merges_two_sessions(deliver, warehouse):
@@ -71,12 +76,16 @@ def test_a_late_fix_withdraws_an_alert_and_raises_its_own(deliver, warehouse):
 
 
 def test_one_receipt_may_span_batches_and_a_stop_between_commits_doubles_nothing(deliver, warehouse, monkeypatch):
-    def stop(*_, **__):
-        raise OSError("the executor is gone")
+    merge = RangedTable.merge
+
+    def stop_before_the_marks(table, rows, *arguments, **options):
+        if "newest_so_far" in rows.columns:
+            raise OSError("the executor is gone")
+        merge(table, rows, *arguments, **options)
 
     deliver(separate_late_fixes, fix(1, 10_000, received=1), fix(2, 90_000, received=2))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "merge", stop)
+        patch.setattr(RangedTable, "merge", stop_before_the_marks)
         deliver(separate_late_fixes, fix(3, 6400, received=2), fix(4, 6399, received=2), fix(5, None, received=2))
     deliver(separate_late_fixes, fix(6, 20_000, received=3), fix(4, 6399, received=2))
 
@@ -85,24 +94,62 @@ def test_one_receipt_may_span_batches_and_a_stop_between_commits_doubles_nothing
     assert arrival_ids(warehouse, "timely_fixes") == [1, 2, 3, 5]
 
 
-def test_a_small_feed_gets_few_state_partitions_and_keeps_the_other_settings(spark):
-    wide = spark.newSession()
-    wide.conf.set(SHUFFLE_PARTITIONS, "2000")
-    wide.conf.set(TASK_ROWS, "100")
-    sized = session_for_feed(wide, expected_rows=5000)
-    assert [sized.conf.get(name) for name in (SHUFFLE_PARTITIONS, TASK_ROWS)] == ["50", "100"]
-    assert wide.conf.get(SHUFFLE_PARTITIONS) == "2000"
+def test_hourly_counts_add_up_over_batches_and_count_a_redelivery_once(deliver, warehouse):
+    first = fix(1, -5, received=0) | {"ele": 4000.0}
+    deliver(monitor_quality, first, first, fix(2, None, received=3600) | {"ele": -0.5, "lon": None})
+    deliver(monitor_quality, first, fix(3, 9000, received=3599.9), fix(4, 10, received=1) | {"ele": 4001.0})
+    counted = [tuple(row.values()) for row in rows_of(warehouse.read("hourly_quality"), "hour_start")]
+    assert counted == [(at(0), "GPX", 3, 0, 0, 1, 1, 5), (at(3600), "GPX", 1, 1, 1, 0, 1, None)]
+
+
+def test_live_heights_come_from_the_grid_then_the_terrain(spark, deliver, warehouse):
+    grid = RangedTable(warehouse, "grid", schemas.CELL)
+    grid.start(spark.sql("SELECT 400000L AS lat_cell, 30000L AS lon_cell, 12.5D AS ele_mean"))
+    terrain = spark.sql("SELECT 20000L AS lat_cell, 1500L AS lon_cell, -3D AS ele")
 
+    def job(arrivals, target):
+        return repair_heights(arrivals, grid, terrain, target)
 
-def test_a_watched_folder_loads_each_file_once(spark, tmp_path, warehouse):
+    deliver(job, fix(1, 0) | {"ele": 0.0}, fix(2, None) | {"ele": 4000.5}, fix(3, 0, metres=50))
+    deliver(job, fix(3, 0, metres=50), fix(4, 0, metres=500), fix(5, 0) | {"ele": -1.0, "lon": None})
+    repaired = [(row["ele"], row["method"]) for row in rows_of(warehouse.read("repaired_fixes"), "arrival_id")]
+    assert repaired == [(0, "kept"), (12.5, "grid"), (-3, "terrain"), (None, "none"), (None, "none")]
+
+
+def test_a_watched_folder_loads_each_file_once_and_ends_like_a_batch_load(spark, tmp_path, warehouse):
     root = tmp_path / "watched é"
-    folder = RecordingFolder(spark, write_tree(root, {"1/a b/x[1].gpx": simple_gpx(1, 2), "1/notes.txt": b"hello"}))
-    load_recordings(folder, warehouse).awaitTermination()
+    folder = RecordingFolder(spark, write_tree(root, {"1/notes.txt": b"hello"}))
+    load_recordings(folder, warehouse)
+    assert warehouse.read("streamed_points").isEmpty()
+    write_tree(root, {"1/a b/x[1].gpx": simple_gpx(1, 2), "1/_ride.gpx": simple_gpx(3), "3/.sync/c.gpx": simple_gpx(4)})
+    load_recordings(folder, warehouse)
+    early = rows_of(warehouse.read("streamed_points"), "point_id")
     # The two damaged files are made up for the test.
-    write_tree(root, {"1/c/x[1].gpx": simple_gpx(1, 2), "2/old.FIT": simple_fit(1), "2/bad.gpx": b"<", "2/0.fit": b""})
+    write_tree(root, {"1/_old/x[1].gpx": simple_gpx(1), "2/old.FIT": simple_fit(1), "2/bad.gpx": b"<", "2/0.gpx": b""})
     os.utime(root / "2/old.FIT", (1e9, 1e9))
-    load_recordings(folder, warehouse).awaitTermination()
-
-    files = warehouse.read("streamed_points").groupBy("file_id", "source_file").count()
-    assert sorted(row[1:] for row in files.collect()) == [("old.FIT", 1), ("x[1].gpx", 2), ("x[1].gpx", 2)]
-    assert column(quarantined_recordings(folder, warehouse), "path", "path") == ["0.fit", "bad.gpx"]
+    for _ in range(2):
+        load_recordings(folder, warehouse)
+
+    loaded = rows_of(warehouse.read("streamed_points"), "point_id")
+    assert (loaded[:4], len({row["point_id"] for row in loaded})) == (early, ingest(folder, warehouse))
+    for name in ("points", "quarantine"):
+        assert_same_rows(*(warehouse.read(table).drop("point_id", "file_id") for table in (f"streamed_{name}", name)))
+
+
+def test_a_running_watch_picks_up_later_files(spark, tmp_path, warehouse):
+    def wait_for(points):
+        deadline = time.monotonic() + 120
+        while not (warehouse.table("streamed_points").exists and warehouse.read("streamed_points").count() == points):
+            assert time.monotonic() < deadline and not watch.done()
+            time.sleep(0.2)
+
+    folder = RecordingFolder(spark, write_tree(tmp_path / "in", {"1/a.gpx": simple_gpx(1), "1/b.part": simple_gpx(2)}))
+    with ThreadPoolExecutor() as pool:
+        watch = pool.submit(load_recordings, folder, warehouse, "1 second")
+        try:
+            wait_for(1)
+            (tmp_path / "in/1/b.part").rename(tmp_path / "in/1/b.gpx")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()

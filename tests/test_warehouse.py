@@ -1,21 +1,22 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from cairnway import schemas
 from cairnway.plans import build, tracks
 from cairnway.session import shared_folder
-from cairnway.sources import warehouse as storage
-from tests.builders import points, rows_of, track
+from tests.builders import arrow_table, column, numbered, points, rows_of, track
 
 
 def pairs(spark, *rows):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(repr, rows))} AS t(key, value)")
 
 
-def content(table, as_of=None):
-    return sorted(map(tuple, table.read(as_of).collect()))
+def content(table):
+    return sorted(map(tuple, table.read().collect()))
 
 
 def test_a_rerun_replaces_a_table_and_a_failed_one_does_not(spark, warehouse):
@@ -30,40 +31,6 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_does_not(spark, warehouse):
     assert Path(first.removeprefix("file:")).exists()
 
 
-def test_merges_replace_all_rows_of_a_key_and_replays_are_skipped(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "COMPACT_AFTER", 3)
-    table = warehouse.table("t")
-    table.merge(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")), ["key"], batch=0)
-    table.merge(pairs(spark, (1, "e")), ["key"], deleted=pairs(spark, (2, "")), batch=1)
-    table.merge(pairs(spark, (4, "f"), (1, "g")), ["key"], batch=2)
-    assert content(table) == [(1, "g"), (3, "d"), (4, "f")]
-
-    table.merge(pairs(spark, (2, "h")), ["key"], batch=3)
-    assert table.head.kind == "compaction"
-    table.merge(pairs(spark, (9, "replayed")), ["key"], batch=3)
-    assert content(table) == [(1, "g"), (2, "h"), (3, "d"), (4, "f")]
-    assert content(table, as_of=1) == [(1, "e"), (3, "d")]
-    assert sorted(row.key for row in table.changed_keys(since=1).collect()) == [1, 2, 4]
-
-
-def test_an_appended_batch_counts_once(spark, warehouse):
-    table = warehouse.table("t")
-    for batch in (0, 1, 1, 0):
-        table.append(pairs(spark, (batch, "x")), batch)
-    assert content(table) == [(0, "x"), (1, "x")]
-
-
-def test_other_tools_are_never_pointed_at_part_of_a_table(spark, warehouse):
-    table = warehouse.table("t")
-    for batch in (0, 1):
-        table.append(pairs(spark, (batch, "x")), batch)
-    with pytest.raises(FileNotFoundError, match="compact"):
-        spark.read.parquet(table.location)
-    table.compact()
-    assert spark.read.parquet(table.location).count() == 2
-    assert (table.has_batch(1), table.has_batch(2)) == (True, False)
-
-
 def test_a_catalog_table_follows_the_registered_version(spark, warehouse):
     for value in ("old", "new"):
         warehouse.store("t", pairs(spark, (1, value)))
@@ -103,3 +70,14 @@ def test_a_failed_stage_stops_only_what_depends_on_it_and_a_restart_continues(sp
         "repaired": (9, 3),
     }
     assert [row["row_count"] for row in counts if row["archive_id"] == 2] == [0] * 6
+
+
+def test_a_nested_file_rewritten_at_the_same_size_triggers_a_rebuild(tmp_path, warehouse):
+    file, sizes = tmp_path / "points" / "year=2020" / "part.parquet", set()
+    file.parent.mkdir(parents=True)
+    for ele in (10.0, 20.0):
+        pq.write_table(arrow_table(numbered(track("a", [0], ele=ele)), schemas.POINTS), file, compression="none")
+        sizes.add(file.stat().st_size)
+        build.build_all(str(tmp_path / "points"), warehouse)
+        assert column(warehouse.read("repaired"), "ele") == [ele]
+    assert len(sizes) == 1
