@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cairnway.operators.sequences import Sequences
 from cairnway.schemas import TRACK
 from cairnway.session import checkpoint
 from cairnway.sources.filesystem import checkpoint_as_table
@@ -63,27 +63,26 @@ def micros(times: pa.ChunkedArray) -> np.ndarray:
 
 def divide_until_small(
     rows: DataFrame,
-    limit: int,
+    tracks: Sequences,
     choose_cuts: Callable[[DataFrame], DataFrame],
     apply_cuts: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """Take the first steps of a divide-and-conquer with Spark, until each piece of a track fits in a task.
 
-    `choose_cuts` gets the rows of all pieces over `limit` and returns a row for each piece to divide.
-    `apply_cuts` gets the rows of those pieces joined to it, and gives them their new `PIECE`. The result
-    is the rows of the small pieces, and the rows of the large ones that need no dividing.
-
-    `limit` grows with the table (see `skew.measure`), which bounds the broadcasts of large pieces.
+    `rows` are pieces of the hot ones of `tracks`. `choose_cuts` gets the rows of all pieces too large
+    for a task and returns a row for each piece to divide. `apply_cuts` gets the rows of those pieces
+    joined to it, and gives them their new `PIECE`. The result is the rows of the small pieces, and the
+    rows of the large ones that need no dividing.
     """
     keys = list(PIECE_KEYS)
     small, settled = [], [rows.where("false")]
     while True:
         rows = checkpoint_as_table(rows)
-        large = checkpoint(rows.groupBy(keys).count().where(f"count > {limit}").select(keys))
+        large = checkpoint(rows.groupBy(keys).count().where(f"count > {tracks.limit}").select(keys))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, small, rows), reduce(DataFrame.unionByName, settled)
-        small.append(rows.join(F.broadcast(large), keys, "left_anti"))
-        rows = rows.join(F.broadcast(large), keys, "left_semi")
-        cuts = F.broadcast(checkpoint(choose_cuts(rows)))
+        small.append(rows.join(tracks.hot.per_block(large), keys, "left_anti"))
+        rows = rows.join(tracks.hot.per_block(large), keys, "left_semi")
+        cuts = tracks.hot.per_block(checkpoint(choose_cuts(rows)))
         settled.append(rows.join(cuts, keys, "left_anti"))
         rows = apply_cuts(rows.join(cuts, keys)).select(rows.columns)

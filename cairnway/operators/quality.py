@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType, TimestampType
 from cairnway.functions import named
 from cairnway.operators.points import union_sources
 from cairnway.operators.quantiles import quantiles_of_counts
-from cairnway.operators.skew import in_few_tasks
+from cairnway.operators.skew import in_few_tasks, join_summary
 from cairnway.schemas import ARCHIVE, MAX_HEIGHT_M, MIN_HEIGHT_M, TIMED
 from cairnway.session import checkpoint
 
@@ -97,7 +97,10 @@ def repeated_times(points: DataFrame) -> DataFrame:
         positions="count(DISTINCT lat, lon)",
         first_point_id="min(point_id)",
     )
-    return points.where(TIMED).groupBy(*ARCHIVE, "time").agg(*counts).where("points > 1")
+    instant = (*ARCHIVE, "time")
+    fixes = points.where(TIMED).select(*instant, "point_id", "source_file", "lat", "lon")
+    repeated = fixes.groupBy(*instant).count().where("count > 1").drop("count")
+    return join_summary(fixes, repeated, instant, "left_semi").groupBy(*instant).agg(*counts)
 
 
 def _as_number(rows: DataFrame, column: str) -> str | None:

@@ -47,8 +47,7 @@ def summarise(groups: Sequences, quantiles: Quantiles, **aggregates: Column | st
     if not groups.is_cut:
         return summary
     group = F.struct(*groups.keys)
-    # One row per hot group, of which there are fewer than `skew.MAX_BLOCKS`.
-    hot = F.broadcast(_hot_quantiles(groups, quantiles).withColumn("_key", group).drop(*groups.keys))
+    hot = groups.hot.per_block(_hot_quantiles(groups, quantiles).withColumn("_key", group).drop(*groups.keys))
     either = {name: F.coalesce(name, f"_hot_{name}") for wanted in quantiles.values() for name in wanted}
     return summary.withColumn("_key", group).join(hot, "_key", "left").withColumns(either).select(summary.columns)
 

@@ -47,12 +47,13 @@ def similar_routes(
 
 def _candidates(route_cells: DataFrame, min_similarity: float, bands: int, hashes_per_band: int) -> DataFrame:
     """Pairs of routes, of compatible sizes, that agree in all the minimum hashes of some band."""
-    minima = ", ".join(f"min(xxhash64(cell_in_band, {i}))" for i in range(hashes_per_band))
+    minima = [f"min(xxhash64(cell, {i}))" for i in range(bands * hashes_per_band)]
+    keys = ", ".join(f"xxhash64({', '.join(minima[band::bands])})" for band in range(bands))
     buckets = checkpoint(
-        route_cells.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("*", "xxhash64(band, lat_cell, lon_cell) AS cell_in_band")
-        .groupBy("route", "cells", "band")
-        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
+        route_cells.withColumn("cell", F.xxhash64(*CELL))
+        .groupBy("route", "cells")
+        .agg(F.expr(f"array({keys}) AS buckets"))
+        .selectExpr("route", "cells", "explode(buckets) AS bucket")
     )
     sides = (buckets.selectExpr("bucket", f"route AS {side}", f"cells AS {side}_cells") for side in "ab")
     compatible = f"a < b AND least(a_cells, b_cells) / greatest(a_cells, b_cells) >= {min_similarity}D"

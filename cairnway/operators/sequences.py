@@ -6,8 +6,9 @@ within each block. What a block needs from the rest of its group (the fix before
 comes from a small table with one row per block. Groups of ordinary size are one block, and when no
 group is hot the plan is just the plain window.
 
-However many scans follow each other, the table is shuffled once, by key and block. Each scan adds
-one pass over the rows of the hot groups to fill its small table.
+However many scans follow each other, the result shuffles the table once, by key and block. Before
+that it is read once for a sample, and its hot groups are stored once, sorted in their blocks. Each
+scan fills its small table from that copy, without sorting or shuffling it again.
 
     tracks = Sequences.of(points, keys=("archive_id", "track_uid"), order=("time", "point_id"))
     rises = tracks.scan(earlier=before("ele")).with_columns(rise="greatest(ele - earlier, 0)")
@@ -16,21 +17,24 @@ one pass over the rows of the hot groups to fill its small table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions import as_column, named
-from cairnway.operators.skew import MAX_BLOCKS, Measured, measure
-from cairnway.session import checkpoint
+from cairnway.operators.skew import MAX_BLOCKS, Measured, cuts_passed, measure
+from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, checkpoint_sorted
 
 # 0 in a group that is not cut. Otherwise unique among all groups, and rising in the group's order.
 BLOCK = "_block"
 IN_HOT_GROUP = f"{BLOCK} > 0"
 
 _WHOLE = "_whole"
+_MAX_PREFILTER_VALUES = 10_000
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -106,15 +110,25 @@ class HotGroups:
 
     cuts: DataFrame
     most_cuts: int
+    blocks: int
     prefilter: Column
 
+    @property
+    def are_few(self) -> bool:
+        return self.blocks <= MAX_BLOCKS
+
+    def per_block(self, table: DataFrame) -> DataFrame:
+        """Prepare for a join a table with at most one row per block: it is broadcast if the blocks are few."""
+        return F.broadcast(table) if self.are_few else table
+
 
 @dataclass(frozen=True)
 class Sequences:
     """Rows grouped by `keys` and ordered by `order`, ascending with nulls first.
 
-    `order` must tell the rows of a group apart. Null keys match each other. `size` is an upper
-    bound on the number of rows, and a group with more than about `limit` rows is hot.
+    `order` must tell the rows of a group apart. Null keys match each other. `size` is a generous
+    estimate of the number of rows, and no group is left whole that may have more than `limit`.
+    `hot_rows` gives the rows of `frame` that are in hot groups, and stores them when first called.
     """
 
     frame: DataFrame
@@ -123,16 +137,17 @@ class Sequences:
     size: int
     limit: int
     hot: HotGroups | None = None
+    hot_rows: Callable[[], DataFrame] | None = None
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source_rows: int | None = None
     ) -> Sequences:
         """Group and order `rows`, cutting hot groups. See `skew.measure` for `source_rows`."""
-        measured = measure(rows, source_rows)
+        measured = measure(rows, named(_group=_group_of(keys), place=_place_in(order)), source_rows)
         whole = cls(measured.frame, tuple(keys), tuple(order), measured.size, measured.limit)
-        hot = None if measured.fits_one_task else whole._find_hot_groups(measured)
-        return whole if hot is None else replace(whole, hot=hot)._in_blocks(measured.frame)
+        hot = None if measured.fits_one_task else _find_hot_groups(measured, keys[0])
+        return replace(whole, hot=hot).over(measured.frame)
 
     @classmethod
     def of_whole(cls, rows: DataFrame, order: Sequence[str]) -> Sequences:
@@ -162,21 +177,29 @@ class Sequences:
     @property
     def hot_groups(self) -> Sequences:
         """The groups that span several blocks, if `is_cut`."""
-        return self.where(self.hot.prefilter).where(IN_HOT_GROUP)
+        return replace(self, frame=self.hot_rows())
 
     def over(self, rows: DataFrame) -> Sequences:
         """The same groups and blocks for a table computed from these rows, without sampling again."""
-        return self._in_blocks(rows) if self.is_cut else replace(self, frame=rows)
+        if not self.is_cut:
+            return replace(self, frame=rows)
+        hot_rows = cache(lambda: self._sorted(self._in_blocks(rows.where(self.hot.prefilter)).where(IN_HOT_GROUP)))
+        return replace(self, frame=self._in_blocks(rows), hot_rows=hot_rows)
+
+    def stored(self) -> Sequences:
+        """Shuffle, sort and store all rows now, for a job that takes several results from them."""
+        frame = self._sorted(self.frame)
+        return replace(self, frame=frame, hot_rows=(lambda: frame.where(IN_HOT_GROUP)) if self.is_cut else None)
 
     def where(self, condition: Column | str) -> Sequences:
-        return replace(self, frame=self.frame.where(condition))
+        return self._map(lambda frame: frame.where(condition))
 
     def drop(self, *names: str) -> Sequences:
-        return replace(self, frame=self.frame.drop(*names))
+        return self._map(lambda frame: frame.drop(*names))
 
     def with_columns(self, **columns: Column | str) -> Sequences:
         added = {name: as_column(value) for name, value in columns.items()}
-        return replace(self, frame=self.frame.withColumns(added))
+        return self._map(lambda frame: frame.withColumns(added))
 
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per scan, as if each group were a single window partition."""
@@ -187,79 +210,106 @@ class Sequences:
         scanned = prepared.with_columns(**within).drop(*inputs.values())
         if not self.is_cut:
             return scanned
-        joined = scanned.frame.join(F.broadcast(prepared._across_blocks(scans, inputs)), BLOCK, "left")
+        # All ordinary groups share block 0, so a shuffled join needs the group as well to spread them.
+        on = [BLOCK] if self.hot.are_few else [BLOCK, "_group"]
+        across = self.hot.per_block(prepared._across_blocks(scans, inputs).select(*on, *inputs.values()))
         merged = {name: F.expr(scan.merge.format(within=name, across=inputs[name])) for name, scan in scans.items()}
-        return replace(self, frame=joined.withColumns(merged).select(scanned.frame.columns))
+        return scanned._map(
+            lambda frame: self._with_group(frame).join(across, on, "left").withColumns(merged).select(frame.columns)
+        )
 
     def attach(self, table: DataFrame, how: str = "inner") -> Sequences:
         """Join a table with one row per group. The rows stay where the windows need them."""
         if self.is_cut:
-            blocks = "coalesce(sequence(_first_block, _first_block + array_size(_cuts)), array(0L))"
-            table = self._with_cuts(table).selectExpr(*table.columns, f"explode({blocks}) AS {BLOCK}")
-        joined = self.frame.join(table, self.block_keys, how)
-        own = self.frame.columns
-        return replace(self, frame=joined.select(*own, *(name for name in joined.columns if name not in own)))
+            blocks = self.hot.cuts.selectExpr("_group", "sequence(_first_block, _first_block + size(_cuts)) AS _blocks")
+            spread = self._with_group(table).join(self.hot.per_block(blocks), "_group", "left")
+            table = checkpoint(spread.selectExpr(*table.columns, f"explode(coalesce(_blocks, array(0L))) AS {BLOCK}"))
 
-    def sorted_rows(self, *columns: str) -> DataFrame:
-        """Some columns, with each group's rows together and in order as the partitions are written out."""
-        rows, order = self.frame.select(*columns), [*self.keys, *map(F.expr, self.order)]
-        if self.is_cut:
-            return checkpoint(rows).orderBy(order)
-        return rows.repartition(*self.keys).sortWithinPartitions(order)
+        def join(frame: DataFrame) -> DataFrame:
+            joined = frame.join(table, self.block_keys, how)
+            return joined.select(*frame.columns, *(name for name in joined.columns if name not in frame.columns))
 
-    @property
-    def _group(self) -> str:
-        return f"struct({', '.join(self.keys)})"
+        return self._map(join)
 
-    @property
-    def _place(self) -> str:
-        return f"struct({', '.join(f'{column} AS place_{i}' for i, column in enumerate(self.order))})"
-
-    def _find_hot_groups(self, measured: Measured) -> HotGroups | None:
-        # A track can only be hot if its archive is, and the archive is far cheaper to look at.
-        # There are fewer hot keys than `MAX_BLOCKS`, which bounds this list and the cuts.
-        leading_key = F.col(self.keys[0])
-        suspects = [row[0] for row in measured.hot_keys(self.keys[:1]).collect()]
-        if not suspects:
-            return None
-        prefilter = leading_key.isin([value for value in suspects if value is not None]) | leading_key.isNull()
-        cuts = checkpoint(
-            measured.sample(prefilter)
-            .select(*named(_group=self._group, place=self._place))
-            .selectExpr(
-                "*",
-                "row_number() OVER (PARTITION BY _group ORDER BY place) AS rank",
-                "count(*) OVER (PARTITION BY _group) AS sampled",
+    def sorted_rows(self, *columns: str) -> DataFrame:
+        """Some columns after a scan, which has brought each group or block together, sorted for writing out.
+
+        If `is_cut`, there is also `block`, a text that rises along a hot group; write a folder for each.
+        """
+        order = [*self.keys, *map(F.expr, self.order)]
+        if not self.is_cut:
+            return self.frame.sortWithinPartitions(order).select(*columns)
+        named_blocks = self.frame.withColumn("block", F.lpad(F.col(BLOCK).cast("string"), 19, "0"))
+        return named_blocks.sortWithinPartitions("block", *order).select(*columns, "block")
+
+    def _map(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
+        hot_rows = cache(lambda: change(self.hot_rows())) if self.is_cut else None
+        return replace(self, frame=change(self.frame), hot_rows=hot_rows)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        needed = max(spark.sparkContext.defaultParallelism, self.size // self.limit)
+        partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        return checkpoint_sorted(rows, partitions, self.block_keys, self.order)
+
+    def _with_group(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_group", F.expr(_group_of(self.keys)))
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        hot, place, grouped = self.hot, _place_in(self.order), self._with_group(rows)
+        if hot.are_few:
+            placed = cuts_passed(grouped.join(F.broadcast(hot.cuts), "_group", "left"), place, hot.most_cuts)
+        else:
+            # Every so many cuts are few enough to broadcast. They divide the groups into sections, each
+            # small enough to be joined to its own cuts by a shuffle.
+            stride = math.ceil(hot.blocks / MAX_BLOCKS)
+            outer = hot.cuts.selectExpr("_group", f"filter(_cuts, (cut, i) -> (i + 1) % {stride} = 0) AS _cuts")
+            inner = hot.cuts.selectExpr("*", f"explode(sequence(0, size(_cuts), {stride})) AS _section").selectExpr(
+                "_group", "_section", f"slice(_cuts, _section + 1, {stride - 1}) AS _cuts", "_first_block"
             )
-            .where(f"sampled > {measured.samples_per_task} AND rank % {measured.samples_per_block} = 0")
-            .groupBy("_group")
-            .agg(F.expr("sort_array(collect_list(place)) AS _cuts"))
-            # In one partition the few hot groups get consecutive ids, which leaves room for their blocks.
-            .repartition(1)
-            .selectExpr("*", f"shiftleft(monotonically_increasing_id(), {MAX_BLOCKS.bit_length()}) + 1 AS _first_block")
-        )
-        most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
-        return None if most_cuts is None else HotGroups(cuts, most_cuts, prefilter)
-
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_group", F.expr(self._group)).join(F.broadcast(self.hot.cuts), "_group", "left")
-
-    def _in_blocks(self, rows: DataFrame) -> Sequences:
-        # Binary search for the number of cuts that lie before the row.
-        placed = self._with_cuts(rows).withColumn("_passed", F.lit(0))
-        for step in (2**bit for bit in reversed(range(self.hot.most_cuts.bit_length()))):
-            beyond = f"get(_cuts, _passed + {step - 1}) < {self._place}"
-            placed = placed.withColumn("_passed", F.expr(f"if({beyond}, _passed + {step}, _passed)"))
-        # The generator keeps filters on the block from inlining the search, which triples per step.
-        block = F.expr(f"explode(array(coalesce(_first_block + _passed, 0))) AS {BLOCK}")
-        return replace(self, frame=placed.select(*rows.columns, block))
+            outlined = grouped.join(F.broadcast(outer.where("size(_cuts) > 0")), "_group", "left")
+            sections = cuts_passed(outlined, place, hot.most_cuts // stride).drop("_cuts")
+            sections = sections.withColumn("_section", F.col("_passed") * stride)
+            placed = cuts_passed(sections.join(inner, ["_group", "_section"], "left"), place, stride - 1)
+            placed = placed.withColumn("_passed", F.expr("_section + _passed"))
+        return placed.select(*rows.columns, F.expr(f"coalesce(_first_block + _passed, 0) AS {BLOCK}"))
 
     def _across_blocks(self, scans: dict[str, Scan], inputs: dict[str, str]) -> DataFrame:
         """One row per block of a hot group, with what each scan takes from the other blocks."""
         window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {BLOCK}"
         summaries, carried = {}, {}
         for name, scan in scans.items():
-            summaries[inputs[name]] = scan.summary.format(value=inputs[name], place=self._place)
+            summaries[inputs[name]] = scan.summary.format(value=inputs[name], place=_place_in(self.order))
             carried[inputs[name]] = scan.across.format(value=inputs[name], window=window)
-        blocks = self.hot_groups.frame.groupBy(*self.block_keys).agg(*named(**summaries))
-        return checkpoint(blocks.select(BLOCK, *named(**carried)))
+        blocks = self.hot_rows().groupBy(*self.block_keys).agg(*named(**summaries))
+        return checkpoint(blocks.select(BLOCK, *named(_group=_group_of(self.keys), **carried)))
+
+
+def _group_of(keys: Sequence[str]) -> str:
+    return f"struct({', '.join(keys)})"
+
+
+def _place_in(order: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{column} AS place_{i}' for i, column in enumerate(order))})"
+
+
+def _find_hot_groups(measured: Measured, leading_key: str) -> HotGroups | None:
+    cuts = checkpoint(
+        measured.sample.selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY _group ORDER BY place) AS rank",
+            "count(*) OVER (PARTITION BY _group) AS sampled",
+        )
+        .where(f"sampled > {measured.hot_samples} AND rank % {measured.samples_per_block} = 0")
+        .groupBy("_group")
+        .agg(F.expr("sort_array(collect_list(place)) AS _cuts"))
+        # In one partition the hot groups get consecutive ids, which leaves room for their blocks.
+        .repartition(1)
+        .selectExpr("*", "shiftleft(monotonically_increasing_id(), 32) + 1 AS _first_block")
+    )
+    leading_values = f"slice(collect_set(_group.{leading_key}), 1, {_MAX_PREFILTER_VALUES + 1})"
+    most_cuts, blocks, values = cuts.selectExpr("max(size(_cuts))", "sum(size(_cuts) + 1)", leading_values).first()
+    if most_cuts is None:
+        return None
+    is_listed = F.col(leading_key).isin(values) if len(values) <= _MAX_PREFILTER_VALUES else F.lit(True)
+    return HotGroups(cuts, most_cuts, blocks, is_listed | F.col(leading_key).isNull())

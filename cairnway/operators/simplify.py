@@ -13,7 +13,7 @@ from cairnway.functions import named
 from cairnway.operators.in_task import PIECE, PIECE_KEYS, divide_until_small, map_groups
 from cairnway.operators.movement import track_fixes
 from cairnway.operators.proximity import DISTANCE_TOLERANCE
-from cairnway.operators.sequences import Sequences, group_min, running_count
+from cairnway.operators.sequences import HotGroups, Sequences, group_min, running_count
 from cairnway.schemas import TRACK
 
 _FIX = ("time", "point_id", "lat", "lon")
@@ -34,8 +34,8 @@ def simplify_tracks(points: DataFrame, degrees: float = 0.00005) -> DataFrame:
     vertices = thin_in_tasks(tracks.ordinary_groups.frame, tracks.block_keys)
     if tracks.is_cut:
         hot = tracks.hot_groups.scan(**{PIECE: group_min("time")}).rows.select(*PIECE_KEYS, *_FIX)
-        farthest = partial(_farthest_fixes, degrees=degrees)
-        small, straight = divide_until_small(hot, tracks.limit, farthest, _halves)
+        farthest = partial(_farthest_fixes, degrees=degrees, hot=tracks.hot)
+        small, straight = divide_until_small(hot, tracks, farthest, _halves)
         straight_ends = _ends(straight).selectExpr(*TRACK, "inline(array(a, b))")
         vertices = vertices.unionByName(thin_in_tasks(small, list(PIECE_KEYS)).unionByName(straight_ends).distinct())
     numbered = Sequences.of(vertices, TRACK, ("time",), tracks.size).scan(vertex_no=running_count())
@@ -47,18 +47,18 @@ def _ends(fixes: DataFrame) -> DataFrame:
     return fixes.groupBy(*PIECE_KEYS).agg(*named(a=f"min({fix})", b=f"max({fix})"))
 
 
-def _farthest_fixes(fixes: DataFrame, degrees: float) -> DataFrame:
-    """The time of the next vertex of each large piece. The broadcasts have one row per such piece."""
+def _farthest_fixes(fixes: DataFrame, degrees: float, hot: HotGroups) -> DataFrame:
+    """The time of the next vertex of each large piece."""
     along = "try_divide((lon - a.lon) * dx + (lat - a.lat) * dy, dx * dx + dy * dy)"
     measured = (
-        fixes.join(F.broadcast(_ends(fixes)), list(PIECE_KEYS))
+        fixes.join(hot.per_block(_ends(fixes)), list(PIECE_KEYS))
         .selectExpr("*", "b.lon - a.lon AS dx", "b.lat - a.lat AS dy")
         .selectExpr("*", f"least(greatest({along}, 0), 1) AS along")
         .selectExpr(*PIECE_KEYS, "time", "hypot(lon - a.lon - along * dx, lat - a.lat - along * dy) AS distance")
     )
     peaks = measured.groupBy(*PIECE_KEYS).agg(F.max("distance").alias("peak"))
     return (
-        measured.join(F.broadcast(peaks.where(f"peak > {degrees + DISTANCE_TOLERANCE}D")), list(PIECE_KEYS))
+        measured.join(hot.per_block(peaks.where(f"peak > {degrees + DISTANCE_TOLERANCE}D")), list(PIECE_KEYS))
         .where(f"distance >= peak - {DISTANCE_TOLERANCE}")
         .groupBy(*PIECE_KEYS)
         .agg(F.min("time").alias("cut"))

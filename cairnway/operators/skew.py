@@ -6,6 +6,7 @@ computed, so results do not depend on it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 
 from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, task_rows
 
-# A hot key is divided into blocks, several to a task so that they spread evenly. Blocks grow once a
-# table would need more than `MAX_BLOCKS`. That bounds every table with a row per hot key or per
-# block, which is what allows them to be broadcast.
+# A hot key is divided into blocks, several to a task so that they spread evenly. Tables with a row per
+# hot key or per block are broadcast only while they have at most this many.
 MAX_BLOCKS = 2**18
 _BLOCKS_PER_TASK = 8
 _SAMPLES_PER_BLOCK = 16
@@ -26,11 +26,15 @@ _SKETCHING_TASKS = 8192
 
 @dataclass(frozen=True)
 class Measured:
-    """A table with an upper bound on its rows, and the most rows of one key that a task should get."""
+    """A table with a generous estimate of its rows, and the most rows of one key that a task should get.
+
+    `sample` is None for a table that was known to fit one task.
+    """
 
     frame: DataFrame
     size: int
     limit: int
+    sample: DataFrame | None = None
 
     @property
     def fits_one_task(self) -> bool:
@@ -45,33 +49,36 @@ class Measured:
         return min(self.block_rows, _SAMPLES_PER_BLOCK)
 
     @property
-    def samples_per_task(self) -> int:
-        """A key with more rows than this in the sample is hot."""
-        return self.limit * self.samples_per_block // self.block_rows
+    def sampled_share(self) -> float:
+        return self.samples_per_block / self.block_rows
 
-    def sample(self, condition: Column | str = "true") -> DataFrame:
-        return self.frame.where(condition).sample(self.samples_per_block / self.block_rows, seed=0)
+    @property
+    def hot_samples(self) -> int:
+        """A key with more rows than this in the sample may be too large for a task."""
+        expected = self.limit * self.sampled_share
+        return int(expected - self.sampling_error(expected))
 
-    def hot_keys(self, keys: Sequence[str]) -> DataFrame:
-        """The keys that are too large for one task, each with the number of `_blocks` it should have."""
-        counts = self.sample().groupBy(*keys).count().where(f"count > {self.samples_per_task}")
-        return counts.selectExpr(*keys, f"count DIV {self.samples_per_block} AS _blocks")
+    def sampling_error(self, samples: float) -> float:
+        """Four standard deviations of a count in the sample."""
+        return 4 * math.sqrt((samples + 1) * (1 - self.sampled_share))
 
 
-def measure(frame: DataFrame, source_rows: int | None = None) -> Measured:
-    """Size up a table before grouping it.
+def measure(frame: DataFrame, sampled: Sequence[Column | str], source_rows: int | None = None) -> Measured:
+    """Size up a table before grouping it. One pass keeps a sample of the `sampled` columns, which answers the rest.
 
     Pass `source_rows` for a table that is costly to compute and in which no key has more rows than
-    that. A small bound settles the matter; otherwise the table is checkpointed, so that counting and
-    sampling do not compute it again.
+    that. A small bound settles the matter; otherwise the table is checkpointed, so that sampling does
+    not compute it again.
     """
     limit = task_rows(frame.sparkSession)
     if source_rows is not None:
         if source_rows <= limit:
             return Measured(frame, source_rows, limit)
         frame = checkpoint(frame)
-    size = frame.count()
-    return Measured(frame, size, max(limit, _BLOCKS_PER_TASK * size // MAX_BLOCKS))
+    unsized = Measured(frame, 0, limit)
+    sample = checkpoint(frame.sample(unsized.sampled_share, seed=0).select(*sampled))
+    drawn = sample.count()
+    return Measured(frame, math.ceil((drawn + unsized.sampling_error(drawn)) / unsized.sampled_share), limit, sample)
 
 
 class SaltedRows:
@@ -84,11 +91,11 @@ class SaltedRows:
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], source_rows: int | None = None
     ):
-        measured = measure(rows, source_rows)
+        measured = measure(rows, keys, source_rows)
         self._keys = list(keys)
         self._rows = measured.frame
         self._hot = None
-        if not measured.fits_one_task and not (hot := checkpoint(measured.hot_keys(keys))).isEmpty():
+        if not measured.fits_one_task and not (hot := checkpoint(_hottest_keys(measured))).isEmpty():
             self._hot = hot
             salt = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_blocks, 1))"
             self._rows = self._with_salt(self._rows, salt)
@@ -105,6 +112,27 @@ class SaltedRows:
         return marked.withColumn("_salt", F.expr(salt)).drop("_blocks")
 
 
+def _hottest_keys(measured: Measured) -> DataFrame:
+    """The keys to salt, each with its number of `_blocks`.
+
+    A join streams its rows, so a key with less than one part in `MAX_BLOCKS` of them holds up no task
+    and is left alone. That bounds this table.
+    """
+    least = max(measured.hot_samples, measured.size * measured.sampled_share / MAX_BLOCKS)
+    counts = measured.sample.groupBy(*measured.sample.columns).count().where(f"count > {least}")
+    return counts.selectExpr(*measured.sample.columns, f"count DIV {measured.samples_per_block} AS _blocks")
+
+
+def cuts_passed(rows: DataFrame, place: str, most_cuts: int) -> DataFrame:
+    """Add `_passed`: how many of the sorted array `_cuts`, if there is one, lie before `place`."""
+    rows = rows.withColumn("_passed", F.lit(0))
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        beyond = f"get(_cuts, _passed + {step - 1}) < {place}"
+        rows = rows.withColumn("_passed", F.expr(f"if({beyond}, _passed + {step}, _passed)"))
+    # The generator keeps later filters from inlining this binary search, which triples per step.
+    return rows.withColumn("_passed", F.explode(F.array("_passed")))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -118,15 +146,22 @@ def lookup(
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str] = ("point_id",)
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str] = ("point_id",),
+    size: int | None = None,
 ) -> DataFrame:
     """Like `lookup`, for a narrow table that is far smaller than `rows`, such as a list of tracks.
 
-    The summary is computed first. If it turns out to fill at most a quarter of a task, it is
-    broadcast and the rows are not shuffled at all.
+    Unless `size` bounds its rows, the summary is computed and counted first. If it fills at most a
+    quarter of a task, it is broadcast and the rows are not shuffled at all.
     """
-    summary = checkpoint(summary)
-    if summary.count() <= task_rows(rows.sparkSession) // 4:
+    if size is None:
+        summary = checkpoint(summary)
+        size = summary.count()
+    if size <= task_rows(rows.sparkSession) // 4:
         return rows.join(F.broadcast(summary), list(keys), how)
     return lookup(rows, summary, keys, how, spread_by)
 

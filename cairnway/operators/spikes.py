@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.functions.geodesy import MEAN_RADIUS_M
+from cairnway.functions.geodesy import MEAN_RADIUS_M, haversine_m
+from cairnway.functions.times import seconds_between
 from cairnway.operators.in_task import map_groups, micros
 from cairnway.operators.movement import MAX_SPEED_KMH, track_fixes
-from cairnway.operators.sequences import BLOCK
+from cairnway.operators.sequences import BLOCK, HotGroups
 from cairnway.schemas import TRACK
 from cairnway.session import checkpoint
+from cairnway.sources.filesystem import checkpoint_as_table
 
 _FIX = ("time", "point_id", "lat", "lon")
 _TRACK_BLOCK = [*TRACK, BLOCK]
@@ -30,28 +32,48 @@ def flag_speed_spikes(points: DataFrame, max_kmh: float = MAX_SPEED_KMH) -> Data
     if not tracks.is_cut:
         return ordinary
     hot = checkpoint(tracks.hot_groups.frame.select(*_TRACK_BLOCK, *_FIX))
-    return ordinary.unionByName(_walk_from(hot, _settled_entries(hot, max_kmh), max_kmh)).drop(BLOCK)
+    return ordinary.unionByName(_walk_from(hot, _settled_entries(hot, tracks.hot, max_kmh), max_kmh)).drop(BLOCK)
 
 
-def _settled_entries(hot: DataFrame, max_kmh: float) -> DataFrame:
+def _settled_entries(fixes: DataFrame, hot: HotGroups, max_kmh: float) -> DataFrame:
     """For each block of a hot track but the first, the last accepted fix before it.
 
     All blocks are walked at once on the guess that the fix just before each is accepted. Those whose
-    guess proves wrong are walked again. Each pass settles at least one more block of every track,
-    and in practice nearly all, because a walk forgets where it began after the next good fix.
+    guess proves wrong are walked again. That settles nearly all, because a walk forgets where it began
+    after the next good fix. A run of rejected fixes takes one more pass, however many blocks it spans.
     """
-    exits = _last_fixes(hot)
+    exits = _last_fixes(fixes)
     entries = checkpoint(_entries(exits))
-    stale = hot
+    stale = fixes
     while True:
         walked = _last_fixes(_walk_from(stale, entries, max_kmh), "accepted")
-        exits = checkpoint(walked.unionByName(exits.join(walked, _TRACK_BLOCK, "left_anti")))
-        guessed, entries = entries, checkpoint(_entries(exits))
-        wrong = checkpoint(entries.join(guessed, [*_TRACK_BLOCK, "time"], "left_anti"))
+        exits = checkpoint(_overlaid(exits, checkpoint(walked)))
+        wrong = checkpoint(_entries(exits).join(entries, [*_TRACK_BLOCK, "time"], "left_anti"))
         if wrong.isEmpty():
             return entries
-        # At most one row per block, and `skew.MAX_BLOCKS` bounds the blocks.
-        stale = hot.join(F.broadcast(wrong), _TRACK_BLOCK, "left_semi")
+        revised = checkpoint(_overlaid(wrong, checkpoint(_carried_entries(fixes, wrong, hot, max_kmh))))
+        entries = checkpoint_as_table(_overlaid(entries, revised))
+        stale = fixes.join(hot.per_block(revised), _TRACK_BLOCK, "left_semi")
+
+
+def _overlaid(entries: DataFrame, newer: DataFrame) -> DataFrame:
+    return newer.unionByName(entries.join(newer, _TRACK_BLOCK, "left_anti"))
+
+
+def _carried_entries(fixes: DataFrame, wrong: DataFrame, hot: HotGroups, max_kmh: float) -> DataFrame:
+    """The first corrected entry of each track, for every block up to the first with a fix that it can reach."""
+    firsts = wrong.groupBy(*TRACK).agg(F.min(F.struct(BLOCK, *_FIX)).alias("entry"))
+    metres, seconds = haversine_m("entry.lat", "entry.lon", "lat", "lon"), seconds_between("entry.time", "time")
+    reached_block = f"min(if(is_reached, {BLOCK}, NULL)) OVER (PARTITION BY {', '.join(TRACK)}) AS reached_block"
+    return (
+        fixes.join(hot.per_block(firsts), list(TRACK))
+        .where(f"{BLOCK} >= entry.{BLOCK}")
+        .groupBy(*_TRACK_BLOCK, "entry")
+        .agg(F.bool_or(3.6 * metres <= max_kmh * seconds).alias("is_reached"))
+        .selectExpr("*", reached_block)
+        .where(f"({BLOCK} > reached_block) IS NOT TRUE")
+        .select(*_TRACK_BLOCK, *(f"entry.{name}" for name in _FIX))
+    )
 
 
 def _last_fixes(fixes: DataFrame, condition: str = "true") -> DataFrame:

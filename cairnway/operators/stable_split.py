@@ -15,7 +15,7 @@ from cairnway.operators.in_task import PIECE, PIECE_KEYS, divide_until_small, ma
 from cairnway.operators.movement import by_track
 from cairnway.operators.quantiles import quantiles_of_counts
 from cairnway.operators.segments import MAX_GAP_S, OUTSIZED_GAP_FACTOR, PIECE_AGGREGATES
-from cairnway.operators.sequences import Sequences, before, group_min, group_sum, running_count, running_sum
+from cairnway.operators.sequences import Sequences, after, before, group_min, group_sum, running_count, running_sum
 from cairnway.schemas import TRACK
 
 _PIECES = "archive_id bigint, track_uid string, start_time timestamp, end_time timestamp, points bigint"
@@ -41,9 +41,9 @@ def stable_segments(points: DataFrame, max_gap_s: float = MAX_GAP_S, factor: flo
         hot = tracks.hot_groups.scan(opened=before(opens_piece)).rows
         small, stable = divide_until_small(
             hot.selectExpr(*TRACK, f"coalesce({opens_piece}, opened) AS {PIECE}", "time", "gap"),
-            tracks.limit,
+            tracks,
             partial(_outsized_gaps, factor=factor, size=tracks.size),
-            partial(_cut_at_largest_gaps, factor=factor),
+            partial(_cut_where_sure, factor=factor),
         )
         stable = stable.groupBy(*PIECE_KEYS).agg(*named(**PIECE_AGGREGATES)).drop(PIECE)
         pieces = pieces.unionByName(split_in_tasks(small, PIECE_KEYS)).unionByName(stable)
@@ -52,25 +52,53 @@ def stable_segments(points: DataFrame, max_gap_s: float = MAX_GAP_S, factor: flo
 
 
 def _outsized_gaps(fixes: DataFrame, factor: float, size: int) -> DataFrame:
-    """The pieces whose `largest` gap is outsized."""
+    """The pieces whose `largest` gap is outsized, with the `usual` gap that three in four do not exceed."""
     counts = fixes.where(f"time > {PIECE}").groupBy(*PIECE_KEYS, F.col("gap").alias("value")).count()
-    gaps = quantiles_of_counts(counts, PIECE_KEYS, {"median": 0.5, "largest": 1.0}, size)
+    gaps = quantiles_of_counts(counts, PIECE_KEYS, {"median": 0.5, "usual": 0.75, "largest": 1.0}, size)
     return gaps.where(f"largest > {factor} * median").drop("median")
 
 
-def _cut_at_largest_gaps(fixes: DataFrame, factor: float) -> DataFrame:
-    """Cut each piece at the first of its largest gaps, and at all further ones that are sure to follow.
+def _cut_where_sure(fixes: DataFrame, factor: float) -> DataFrame:
+    """Cut each piece at the first of its largest gaps, and at all others that the recursion is sure to reach.
 
-    A logger that sleeps at fixed intervals has countless equal gaps, too many to take one by one. As
-    long as most gaps after a cut are small, so is their median, and the next equal gap is cut too.
+    A track may have countless outsized gaps, and taken one by one each might peel off just a few fixes.
     """
+    pieces = Sequences.of(fixes, PIECE_KEYS, ("time",))
+    return (
+        _mark_towering_gaps(_mark_equal_gaps(pieces, factor), factor)
+        .with_columns(opened="if(is_equal_cut OR is_towering_cut, time, NULL)")
+        .scan(opened_before=before("opened"))
+        .rows.withColumn(PIECE, F.coalesce("opened", "opened_before", PIECE))
+    )
+
+
+def _mark_equal_gaps(pieces: Sequences, factor: float) -> Sequences:
+    """As long as most gaps after a cut are small, so is their median, and the next equal gap is cut too."""
     vote = f"if({factor} * gap < largest, 1, -1)"
     return (
-        Sequences.of(fixes, PIECE_KEYS, ("time",))
-        .with_columns(cut=f"if(time > {PIECE} AND gap = largest, time, NULL)")
-        .scan(earlier_cut=before("cut"), votes_so_far=running_sum(vote), votes=group_sum(vote))
-        .scan(last_sure_cut=group_min("if(votes <= votes_so_far, cut, NULL)"))
-        .rows.withColumn(PIECE, F.expr(f"least(coalesce(cut, earlier_cut, {PIECE}), last_sure_cut)"))
+        pieces.with_columns(is_largest=f"time > {PIECE} AND gap = largest")
+        .scan(votes_so_far=running_sum(vote), votes=group_sum(vote))
+        .scan(last_sure_cut=group_min("if(is_largest AND votes <= votes_so_far, time, NULL)"))
+        .with_columns(is_equal_cut="is_largest AND (time > last_sure_cut) IS NOT TRUE")
+    )
+
+
+def _mark_towering_gaps(pieces: Sequences, factor: float) -> Sequences:
+    """A gap that towers over the usual one is cut in any piece where most gaps are usual, once all larger ones are.
+
+    Such a piece consists of whole stretches between towering gaps. So it is enough that the majority
+    of usual gaps in the stretch before outweighs the shortfalls of all stretches together.
+    """
+    majority = "lead_so_far - coalesce(lead_before, 0) + int(towers)"
+    shortfall = "if(towers OR is_last, greatest(1 - majority, 0), 0) + int(towers AND is_last)"
+    return (
+        pieces.with_columns(towers=f"time > {PIECE} AND gap > {factor} * usual")
+        .scan(lead_so_far=running_sum(f"if(time = {PIECE}, 0, if(gap <= usual, 1, -1))"), next_time=after("time"))
+        .scan(lead_before=before("if(towers, lead_so_far, NULL)"))
+        .with_columns(majority=majority, is_last="next_time IS NULL")
+        .scan(shortfalls=group_sum(shortfall))
+        .scan(doubtful=group_min("if(towers AND majority <= shortfalls, -gap, 0)"))
+        .with_columns(is_towering_cut="towers AND gap > -doubtful")
     )
 
 

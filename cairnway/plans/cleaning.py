@@ -7,6 +7,7 @@ go before copies are compared, one of two fully tied tracks goes, and every piec
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,18 +17,20 @@ from cairnway.functions import named
 from cairnway.operators.containment import flag_subtracks
 from cairnway.operators.copies import with_keeper
 from cairnway.operators.digests import summary_digest
-from cairnway.operators.movement import by_track, drop_repeated_times, with_steps
+from cairnway.operators.movement import drop_repeated_times, with_steps
 from cairnway.operators.points import with_track_uuid5
 from cairnway.operators.segments import MAX_GAP_S, OUTSIZED_GAP_FACTOR
 from cairnway.operators.sequences import Sequences, running_count
-from cairnway.operators.summaries import STEP_STATISTICS, TOTAL_COLUMNS, climb_totals, describe_tracks, assess_gaps
+from cairnway.operators.summaries import STEP_STATISTICS, TOTAL_COLUMNS, assess_gaps, climb_totals, describe_tracks
 from cairnway.plans.elevation import repair_tracks
-from cairnway.schemas import ARCHIVE, TIME_ORDER, TRACK
+from cairnway.schemas import ARCHIVE, TIME_ORDER, TIMED, TRACK
 from cairnway.session import checkpoint
 from cairnway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_MEASURED = (*TRACK, *TIME_ORDER, "lat", "lon", "ele")
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -45,9 +48,20 @@ class Cleaning:
         max_gap_s: float = MAX_GAP_S,
         gap_factor: float = OUTSIZED_GAP_FACTOR,
         with_summary: bool = False,
+        carry: Sequence[str] | None = None,
     ) -> Cleaning:
-        """Decide on every track. `with_summary` also computes, in the same pass, what `summary` needs."""
-        steps = with_steps(drop_repeated_times(by_track(with_track_uuid5(points))))
+        """Decide on every track. `with_summary` also computes, in the same pass, what `summary` needs.
+
+        If `points` will be asked for, `carry` names the columns wanted beside ids, time, position and
+        height. They are then shuffled and sorted once, for the verdicts and the points alike.
+        """
+        source = with_track_uuid5(points)
+        if carry is None:
+            fixes = Sequences.of(source.select(*_MEASURED), TRACK, TIME_ORDER)
+        else:
+            fixes = Sequences.of(source.select(*dict.fromkeys([*carry, *_MEASURED])), TRACK, TIME_ORDER).stored()
+            source = fixes.rows
+        steps = with_steps(drop_repeated_times(fixes.where(TIMED)))
         describe = describe_tracks if with_summary else assess_gaps
         described = describe(
             steps,
@@ -58,10 +72,10 @@ class Cleaning:
         copies = with_keeper(described, "times", steps.size).selectExpr("*", "track_uid != keeper_by_times AS is_copy")
         flagged = flag_subtracks(copies, steps.size, within=(*ARCHIVE, "is_copy"))
         tracks = checkpoint(flagged.selectExpr("*", "NOT (is_copy OR sub_by_uid) AS is_kept"))
-        return cls(points, steps, tracks, max_gap_s)
+        return cls(source, steps, tracks, max_gap_s)
 
     def points(self) -> DataFrame:
-        """The surviving points with all their columns, their segment's `track_uid` and their step.
+        """The surviving points with their carried columns, their segment's `track_uid` and their step.
 
         A break opens a segment after a gap over `max_gap_s`, and after the largest gap of a track if
         that is outsized. The first point of a segment has no `time_delta` and `distance_meters` 0.
@@ -104,7 +118,7 @@ class Cleaning:
 
 def clean_points(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store `clean_points`, `track_summary` and `cleaning_audit`, log the totals and return the points."""
-    cleaning = Cleaning.of(points, with_summary=True)
+    cleaning = Cleaning.of(points, with_summary=True, carry=points.columns)
     cleaned = warehouse.store("clean_points", cleaning.points())
     warehouse.store("track_summary", cleaning.summary())
     audit = warehouse.store("cleaning_audit", cleaning.audit()).drop(*ARCHIVE)
@@ -114,5 +128,5 @@ def clean_points(points: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def trip_climbs(points: DataFrame) -> DataFrame:
     """Ascent and descent of each cleaned trip, after its heights are repaired from the cleaned points."""
-    cleaned = checkpoint(Cleaning.of(points).points().select(*TRACK, *TIME_ORDER, "lat", "lon", "ele"))
+    cleaned = checkpoint(Cleaning.of(points, carry=()).points().select(*_MEASURED))
     return climb_totals(repair_tracks(cleaned))

@@ -18,7 +18,8 @@ _MEASURES = ("lat", "lon", "ele", "distance_delta", "time_delta", "speed_kmh")
 
 def fine_tracks(points: DataFrame, keep_breaks: bool = False) -> DataFrame:
     """The complete fixes with the `track_id` of their stretch of continuous movement, in time order."""
-    tracks = cut_timeline(by_archive(drop_incomplete(points)), FINE, keep_breaks=keep_breaks)
+    fixes = drop_incomplete(points).select("point_id", *ARCHIVE, "time", "lat", "lon", "ele")
+    tracks = cut_timeline(by_archive(fixes), FINE, keep_breaks=keep_breaks)
     tracks = tracks.with_columns(speed_kmh=rounded("speed_kmh", 2))
     return tracks.sorted_rows("point_id", *ARCHIVE, "track_id", "time", *_MEASURES)
 
@@ -31,8 +32,12 @@ def coarse_tracks(points: DataFrame, keep_breaks: bool = False) -> DataFrame:
 
 
 def build_fine_timeline(points: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store `timeline_fine`, in time order within each archive."""
-    return warehouse.store("timeline_fine", fine_tracks(points))
+    """Store `timeline_fine`, in time order within each archive.
+
+    An archive too large for one task is spread over subfolders whose names rise with time.
+    """
+    tracks = fine_tracks(points)
+    return warehouse.store("timeline_fine", tracks, folders_by={"block"} & set(tracks.columns)).drop("block")
 
 
 def build_coarse_timeline(points: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -95,4 +95,4 @@ def trip_climb_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each archive's cleaned trips by month, by year and overall."""
-    return summaries.period_totals(cleaning.Cleaning.of(points_in(spark, data_dir)).points())
+    return summaries.period_totals(cleaning.Cleaning.of(points_in(spark, data_dir), carry=()).points())

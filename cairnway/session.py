@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+import threading
+from collections.abc import Mapping, Sequence
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -17,22 +20,18 @@ DEFAULT_TASK_ROWS = 1_000_000
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    ADAPTIVE: "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streaming jobs accept fixes of any age, so their state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _checkpoints: WeakSet[DataFrame] = WeakSet()
+_planning = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -80,3 +79,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     stored = frame.checkpoint()
     _checkpoints.add(stored)
     return stored
+
+
+def checkpoint_sorted(frame: DataFrame, partitions: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Checkpoint `frame` grouped by `keys` and sorted, so that windows over it neither shuffle nor sort."""
+    arranged = frame.repartition(partitions, *keys).sortWithinPartitions(*keys, *map(F.expr, order))
+    conf = frame.sparkSession.conf
+    # A checkpoint remembers its layout only if it was planned without adaptive execution.
+    with _planning:
+        adaptive = conf.get(ADAPTIVE)
+        conf.set(ADAPTIVE, "false")
+        try:
+            arranged._jdf.queryExecution().executedPlan()
+        finally:
+            conf.set(ADAPTIVE, adaptive)
+    return checkpoint(arranged)

@@ -7,6 +7,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
 
 from cairnway import schemas
@@ -65,9 +66,11 @@ def test_sorted_files_read_in_name_order_are_in_row_order(spark, data_dir, wareh
     assert all(b"geo" in part.schema.metadata and set(source.columns) <= set(part.schema.names) for part in parts)
 
 
-def test_the_stored_timeline_is_in_time_order_within_each_archive(spark, data_dir, warehouse):
+@pytest.mark.parametrize("limit", [2000, 10**6])
+def test_the_stored_timeline_is_in_time_order_within_each_archive(spark, data_dir, warehouse, limit_task_rows, limit):
+    limit_task_rows(limit)
     timeline.build_fine_timeline(points_in(spark, data_dir), warehouse)
-    files = files_of(warehouse, "timeline_fine", "*.parquet")
+    files = files_of(warehouse, "timeline_fine", "**/*.parquet")
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     runs = [[row["time"] for row in run] for _, run in groupby(rows, lambda row: row["archive_id"])]
     assert len(runs) == len({row["archive_id"] for row in rows})

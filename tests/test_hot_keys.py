@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cairnway.operators import sequences, spikes, stable_split
 from cairnway.operators.components import connected_components
 from cairnway.operators.in_task import map_groups
 from cairnway.operators.pairing import join_many_to_many
 from cairnway.operators.quantiles import summarise
 from cairnway.operators.sequences import Sequences, after, before, group_min, group_sum, max_before, running_sum
 from cairnway.operators.skew import join_summary, lookup
-from tests.builders import frame, rows_of
+from tests.builders import frame, points, rows_of, track
 from tests.compare import assert_same_rows
 
 SIZES = {"hot": 900, None: 400, "small": 7, "single": 1}
@@ -51,8 +52,9 @@ def no_broadcasts(spark):
         spark.conf.unset(name)
 
 
-@pytest.mark.parametrize("limit", [10, 200, 10_000])
-def test_scans_do_not_depend_on_the_blocks(table, rows, limit_task_rows, limit):
+@pytest.mark.parametrize(("limit", "max_blocks"), [(10, 10_000), (200, 10_000), (200, 7), (10_000, 10_000)])
+def test_scans_do_not_depend_on_the_blocks(table, rows, limit_task_rows, monkeypatch, limit, max_blocks):
+    monkeypatch.setattr(sequences, "MAX_BLOCKS", max_blocks)
     limit_task_rows(limit)
     groups = Sequences.of(table, ("key",), ("tick", "id"))
     assert groups.is_cut == (limit < 900)
@@ -82,7 +84,9 @@ def test_scans_do_not_depend_on_the_blocks(table, rows, limit_task_rows, limit):
     assert not result
 
 
-def test_no_block_is_larger_than_a_task(spark, limit_task_rows):
+@pytest.mark.parametrize("max_blocks", [4, 10_000])
+def test_no_block_is_larger_than_a_task_however_many_there_are(spark, limit_task_rows, monkeypatch, max_blocks):
+    monkeypatch.setattr(sequences, "MAX_BLOCKS", max_blocks)
     limit_task_rows(5000)
     one_instant = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id DIV 100) AS key", "0 AS tick", "id")
     groups = Sequences.of(one_instant, ("key",), ("tick", "id"))
@@ -131,7 +135,44 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, limit_task_rows, limit):
     chain, star, pair = list(range(200)), list(range(1000, 1100)), [-5, 2**60]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), tuple(pair), tuple(pair)]
     groups = connected_components(spark.createDataFrame(edges, "a long, b long")).groupBy("component")
-    assert sorted(row[1] for row in groups.agg(F.sort_array(F.collect_list("node"))).collect()) == [pair, chain, star]
+    assert dict(groups.agg(F.sort_array(F.collect_list("node"))).collect()) == {-5: pair, 0: chain, 1000: star}
+
+
+def counted_calls(monkeypatch, module, name):
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given, **named: calls.append(name) or function(*given, **named))
+    return calls
+
+
+def test_a_bad_first_fix_costs_one_more_walk_however_many_blocks_it_spoils(spark, limit_task_rows, monkeypatch):
+    fixes = points(spark, track("a", [*range(350), *range(10**6, 10**6 + 50)], lat=[0.0] + [40.0] * 399))
+    expected = spikes.flag_speed_spikes(fixes).toArrow()
+    limit_task_rows(80)
+    walks = counted_calls(monkeypatch, spikes, "_walk_from")
+    assert_same_rows(spikes.flag_speed_spikes(fixes), expected)
+    assert (sum(expected["accepted"].to_pylist()), len(walks)) == (51, 3)
+
+
+def test_ever_growing_gaps_are_cut_in_one_pass(spark, limit_task_rows, monkeypatch):
+    fixes = points(spark, track("a", list(accumulate(1 if i % 10 else 1100 + i for i in range(600)))))
+    expected = stable_split.stable_segments(fixes).toArrow()
+    limit_task_rows(80)
+    passes = counted_calls(monkeypatch, stable_split, "_outsized_gaps")
+    assert_same_rows(stable_split.stable_segments(fixes), expected)
+    assert (expected.num_rows, len(passes)) == (60, 1)
+
+
+def test_gaps_cut_ahead_of_their_turn_are_those_that_the_recursion_cuts(spark, limit_task_rows):
+    random = Random(3)
+
+    def bursts():
+        kinds = ([1] * 25, [1] * 9, [2, 1], [30], [40, 50, 45], [random.randrange(11, 99)], [random.randrange(11, 999)])
+        return list(accumulate(gap for _ in range(40) for gap in random.choice(kinds)))
+
+    fixes = points(spark, *(track(f"track {i}", bursts()) for i in range(30)))
+    expected = stable_split.stable_segments(fixes, factor=10).toArrow()
+    limit_task_rows(200)
+    assert_same_rows(stable_split.stable_segments(fixes, factor=10), expected)
 
 
 def test_groups_reach_a_task_whole_across_arrow_batches(spark):

@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter at scale."""
 
+import json
 import re
 
 import pytest
 
 from cairnway.operators.movement import track_steps
 from cairnway.operators.sequences import running_sum
+from cairnway.plans.timeline import fine_tracks
 from cairnway.queries import files, heights, movement, points_in, reports, tracks
 
 
@@ -19,6 +21,32 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def traffic_of(spark, data_dir, tmp_path):
+    """From Spark's event log, the records that a query reads and shuffles, as multiples of the points."""
+
+    def measure(query):
+        context, jvm, size = spark._jsc.sc(), spark._jvm, points_in(spark, data_dir).count()
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        folder = jvm.java.net.URI(tmp_path.as_uri())
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), folder, plain)
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            query(spark, data_dir).write.format("noop").mode("append").save()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(listener)
+            listener.stop()
+        events = map(json.loads, (tmp_path / "log").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        return read / size, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) / size
+
+    return measure
+
+
 def steps_named(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -48,6 +76,24 @@ def test_a_chain_of_scans_over_hot_tracks_still_shuffles_once(spark, data_dir, p
     assert (steps_named(plan, "Exchange"), steps_named(plan, "Sort")) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    ("query", "limit", "most_reads"), [(movement.track_summary, 150, 3), (movement.timeline_fine, 2000, 4)]
+)
+def test_hot_groups_cost_one_more_read_however_many_scans_follow(traffic_of, limit_task_rows, query, limit, most_reads):
+    limit_task_rows(limit)
+    assert most_reads - 1 < traffic_of(query)[0] <= most_reads
+
+
+def test_cleaning_shuffles_the_points_once(traffic_of):
+    assert traffic_of(tracks.clean_points)[1] < 1.1
+
+
+def test_hot_timelines_are_written_without_a_global_sort(spark, data_dir, plan_of, limit_task_rows):
+    limit_task_rows(2000)
+    plan = plan_of(fine_tracks(points_in(spark, data_dir)))
+    assert (steps_named(plan, "Exchange"), "rangepartitioning" in plan) == (1, False)
+
+
 def test_extracts_push_their_filters_into_the_scan(spark, data_dir, plan_of):
     assert "EqualTo(track_type,cycling)" in plan_of(reports.filter_by_track_type(spark, data_dir))
     assert "GreaterThanOrEqual(time," in plan_of(reports.extract_time_ranges(spark, data_dir))
@@ -55,7 +101,7 @@ def test_extracts_push_their_filters_into_the_scan(spark, data_dir, plan_of):
 
 def test_each_file_is_decoded_once(spark, data_dir, plan_of):
     plan = plan_of(files.audit_recording_files(spark, data_dir).where("points > 0"))
-    assert steps_named(plan, "ArrowEvalPython") == 1
+    assert steps_named(plan, "MapInArrow") == 1
 
 
 @pytest.mark.parametrize(
