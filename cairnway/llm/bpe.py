@@ -13,12 +13,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.llm.arrays import binary_column, bounds_of, flat_bytes, flat_list
-from cairnway.llm.corpus import Documents, as_corpus, map_chunks, stored
-from cairnway.llm.tokenizer import ByteBpe, encode_words, join_ids
+from cairnway.llm.arrays import binary_column, bounds_of, flat_bytes, list_column
+from cairnway.llm.corpus import CACHED_BYTES, Documents, as_corpus, map_chunks, stored
+from cairnway.llm.tokenizer import ByteBpe, encode_words, join_ids, pack_ids
 
 _MAX_COMMON_WORD_BYTES = 64
 _RARE = 0
@@ -45,9 +45,10 @@ def word_table(docs: Documents, tokenizer: ByteBpe) -> DataFrame:
 def encode(docs: Documents, tokenizer: ByteBpe, max_common_words: int = 2**19) -> DataFrame:
     """Per document, the `ids` that the tokenizer gives its whole text, with no special tokens added.
 
-    A null or empty text has no ids. The string of a special token in a text becomes that token. Rows
-    without an id are left out and a repeated id is one document. At most `max_common_words` words of
-    at most 64 bytes are broadcast; the number does not affect the result.
+    `packed` holds them once more, as little-endian unsigned 32-bit integers. A null or empty text has
+    no ids. The string of a special token in a text becomes that token. Rows without an id are left out
+    and a repeated id is one document. At most `max_common_words` words of at most 64 bytes are
+    broadcast; the number does not affect the result.
     """
     corpus = as_corpus(docs)
     table = word_table(corpus, tokenizer)
@@ -73,15 +74,16 @@ def encode(docs: Documents, tokenizer: ByteBpe, max_common_words: int = 2**19) -
         return {"doc_id": chunk["doc_id"].take(rows), "position": rare - bounds[rows], "word": texts}
 
     def outline(chunk: pa.RecordBatch) -> dict:
+        """The texts with each word replaced by its rank."""
         _, bounds, ranks = rank_words(chunk)
-        return {"doc_id": chunk["doc_id"], "ranks": _pack_ranks(ranks, bounds)}
+        return {"doc_id": chunk["doc_id"], "text": _pack_ranks(ranks, bounds)}
 
-    def fill_in(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ranks, bounds = _unpack_ranks(batch["ranks"])
-        rare_ids = batch["rare_ids"].flatten().cast(common_ids.value.type)
+    def fill_in(chunk: pa.RecordBatch) -> dict:
+        ranks, bounds = _unpack_ranks(chunk["text"])
+        rare_ids = chunk["rare_ids"].flatten().cast(common_ids.value.type)
         ranks[ranks == _RARE] = len(common_ids.value) + 1 + np.arange(len(rare_ids))
         ids = join_ids(pa.concat_arrays([common_ids.value, rare_ids]), ranks - 1, bounds)
-        return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        return {"doc_id": chunk["doc_id"], "ids": ids, "packed": pack_ids(ids)}
 
     rare_ids = stored(
         map_chunks(corpus.texts, list_rare, "doc_id bigint, position bigint, word binary")
@@ -90,28 +92,21 @@ def encode(docs: Documents, tokenizer: ByteBpe, max_common_words: int = 2**19) -
         .groupBy("doc_id")
         .agg(F.expr("sort_array(collect_list(struct(position, ids))).ids AS rare_ids"))
     )
-    outlines = map_chunks(corpus.texts, outline, "doc_id bigint, ranks binary").join(rare_ids, "doc_id", "left")
-    return outlines.mapInArrow(lambda batches: map(fill_in, batches), "doc_id bigint, ids array<int>")
+    outlines = map_chunks(corpus.texts, outline, "doc_id bigint, text binary").join(rare_ids, "doc_id", "left")
+    return map_chunks(outlines, fill_in, "doc_id bigint, ids array<int>, packed binary", 2 * CACHED_BYTES)
 
 
-def decode(ids: Column | str, tokenizer: ByteBpe) -> Column:
-    """The text that an array of ids stands for, special tokens included.
+def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """Set `text` to what each row's array of `ids` stands for, special tokens included.
 
-    The ids are joined map-side to the broadcast table of pieces, which has a row per id of the
-    vocabulary. Null and unknown ids are skipped, a null array gives an empty text, and bytes that do
-    not form UTF-8 become replacement characters.
+    The ids are joined map-side to the vocabulary's pieces. Ids are dense, so that table is broadcast as
+    an array. Null and unknown ids are skipped, a null array gives an empty text, and bytes that do not
+    form UTF-8 become replacement characters.
     """
-    pieces = SparkSession.active().sparkContext.broadcast(tokenizer.pieces())
-
-    def join_pieces(lists: pa.Array) -> pa.Array:
-        values, bounds = flat_list(lists)
-        values = values.fill_null(-1).to_numpy()
-        is_unknown = (values < 0) | (values >= len(pieces.value))
-        data, piece_bounds = flat_bytes(pieces.value.take(values[~is_unknown]))
-        texts = binary_column(data, piece_bounds[bounds - np.searchsorted(np.flatnonzero(is_unknown), bounds)])
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
-
-    return F.arrow_udf(join_pieces, "string")(ids)
+    table = pa.table({"pieces": list_column(tokenizer.pieces(), np.array([0, tokenizer.largest_id + 1]))})
+    pieces = encoded.sparkSession.createDataFrame(table).selectExpr("CAST(pieces AS array<string>)").scalar()
+    joined = F.expr("make_valid_utf8(concat_ws('', transform(ids, id -> get(text, id))))")
+    return encoded.withColumn("text", pieces).withColumn("text", joined)
 
 
 def _commonest(table: DataFrame, limit: int) -> Column:

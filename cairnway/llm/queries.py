@@ -19,7 +19,7 @@ from cairnway.llm.quality import train_quality_model
 from cairnway.llm.repeat_dedup import dedup_repeats
 from cairnway.llm.sharding import assign_shards
 from cairnway.llm.token_files import read_token_files, write_token_files
-from cairnway.llm.tokenizer import ByteBpe, packed_ids
+from cairnway.llm.tokenizer import ByteBpe
 from cairnway.sources.filesystem import scratch_folder
 from cairnway.sources.inputs import table_path
 
@@ -60,11 +60,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     tokenizer = ByteBpe(spark)
-    return bpe.encode(table_in(spark, data_dir), tokenizer).select(
+    return bpe.decode(bpe.encode(table_in(spark, data_dir), tokenizer), tokenizer).selectExpr(
         "doc_id",
-        F.expr("bigint(size(ids)) AS n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(packed, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
     )
 
 

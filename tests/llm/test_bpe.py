@@ -24,7 +24,7 @@ def test_words_encode_as_whole_texts_do(tokenizer, library, samples):
 
 @pytest.mark.parametrize("max_common_words", [0, 300, 2**19])
 def test_ids_are_the_librarys_and_decode_to_the_text(corpus, texts, tokenizer, token_ids, max_common_words):
-    encoded = bpe.encode(corpus, tokenizer, max_common_words).withColumn("text", bpe.decode("ids", tokenizer))
+    encoded = bpe.decode(bpe.encode(corpus, tokenizer, max_common_words), tokenizer)
     assert by_id(encoded, "ids", "text") == {doc_id: (token_ids[doc_id], text or "") for doc_id, text in texts.items()}
 
 
@@ -37,7 +37,7 @@ def test_each_distinct_word_has_one_row(spark, tokenizer, library):
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, tokenizer, library):
     lists = [list(range(50_257)), library.encode("😀").ids[:1], [64, 10**6, 65], []]
     rows = [{"doc_id": i, "ids": ids} for i, ids in enumerate([*lists, None, [None, -1, 64]])]
-    decoded = frame(spark, rows, "doc_id bigint, ids array<int>").withColumn("text", bpe.decode("ids", tokenizer))
+    decoded = bpe.decode(frame(spark, rows, "doc_id bigint, ids array<int>"), tokenizer)
     expected = [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", "a"]
     assert by_id(decoded, "text") == dict(enumerate(expected))
 
