@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 from collections.abc import Mapping, Sequence
 from weakref import WeakSet
@@ -57,16 +56,17 @@ def task_rows(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach and which outlives them.
 
-    Only a local session may go without `spark.checkpoint.dir`; it gets a temporary folder.
+    Without `spark.checkpoint.dir` it lies in the session's warehouse folder, unless that is on the
+    disk of one machine of a cluster.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cairnway-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/cairnway-scratch"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

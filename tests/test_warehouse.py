@@ -40,9 +40,14 @@ def test_a_catalog_table_follows_the_registered_version(spark, warehouse):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+
+    def folder_with(setting, value):
+        return shared_folder(SimpleNamespace(sparkContext=context, conf={setting: value}))
+
+    assert folder_with("spark.checkpoint.dir", "/shared") == "/shared"
+    assert folder_with("spark.sql.warehouse.dir", "hdfs:/tables") == "hdfs:/tables/cairnway-scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folder_with("spark.sql.warehouse.dir", "file:/home/someone/spark-warehouse")
 
 
 def test_a_failed_stage_stops_only_what_depends_on_it_and_a_restart_continues(spark, tmp_path, warehouse, monkeypatch):
