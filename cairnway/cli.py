@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.plans import build, exchange, ingest
+from cairnway.plans.cleaning import finish_points
 from cairnway.plans.tracks import build_tracks
 from cairnway.queries import files, heights, learning, movement, reports, tracks, updates
 from cairnway.session import build_session
@@ -76,6 +77,13 @@ def _files_to_tracks(spark: SparkSession, args: Namespace) -> None:
     ingest.files_to_tracks(RecordingFolder(spark, args.root, args.archive_id), Warehouse(spark, args.output)).show()
 
 
+def _files_to_points(spark: SparkSession, args: Namespace) -> None:
+    """Load the recordings that are new in a folder, then clean all loaded points and repair their heights."""
+    warehouse = Warehouse(spark, args.output)
+    load_recordings(RecordingFolder(spark, args.root, args.archive_id), warehouse)
+    finish_points(warehouse.read("streamed_points"), warehouse)
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build the trips and the repaired heights of a point table, resuming a run that stopped."""
     build.build_all(args.points, Warehouse(spark, args.output)).groupBy("stage").sum("row_count", "track_count").show()
@@ -121,6 +129,7 @@ _COMMANDS = {
     "run": (_run, "query", "data_dir", "--output"),
     "ingest": (_ingest, "root", "output", "--archive-id", "--strict", "--full-paths"),
     "files-to-tracks": (_files_to_tracks, "root", "output", "--archive-id"),
+    "files-to-points": (_files_to_points, "root", "output", "--archive-id"),
     "build": (_build, "points", "output"),
     "trips": (_trips, "output", "name"),
     "check": (_check, "points"),

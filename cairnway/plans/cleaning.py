@@ -25,6 +25,7 @@ from cairnway.operators.summaries import STEP_STATISTICS, TOTAL_COLUMNS, assess_
 from cairnway.plans.elevation import repair_tracks
 from cairnway.schemas import ARCHIVE, TIME_ORDER, TIMED, TRACK
 from cairnway.session import checkpoint
+from cairnway.sources.geoparquet import write_geoparquet
 from cairnway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -130,3 +131,15 @@ def trip_climbs(points: DataFrame) -> DataFrame:
     """Ascent and descent of each cleaned trip, after its heights are repaired from the cleaned points."""
     cleaned = checkpoint(Cleaning.of(points, carry=()).points().select(*_MEASURED))
     return climb_totals(repair_tracks(cleaned))
+
+
+def finish_points(loaded: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Clean loaded recordings, repair the heights of their trips, and export and return `finished_points`.
+
+    Between fixes of one instant, file and position decide, so the order of loading leaves no trace.
+    """
+    ordered = loaded.withColumns({"loaded_id": F.col("point_id"), "point_id": F.struct("file_id", "point_no")})
+    cleaned = warehouse.store("cleaned_recordings", Cleaning.of(ordered, carry=ordered.columns).points())
+    finished = repair_tracks(cleaned).rows.withColumn("point_id", F.col("loaded_id")).drop("loaded_id")
+    warehouse.export("finished_points", lambda folder: write_geoparquet(finished, folder, "Point"))
+    return warehouse.read("finished_points")

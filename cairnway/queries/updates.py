@@ -12,11 +12,13 @@ from cairnway.functions import named
 from cairnway.operators.grid import elevation_grid
 from cairnway.operators.points import mask_elevation
 from cairnway.plans import incremental
+from cairnway.plans.cleaning import finish_points
 from cairnway.queries import REPLAY_BATCHES, points_in, warehouse_at
-from cairnway.schemas import CELL, FIX_TYPES
+from cairnway.schemas import CELL, FILE_VERSIONS, FIX_TYPES, TRACK
 from cairnway.session import checkpoint
 from cairnway.sources.filesystem import Folder
 from cairnway.sources.folders import RecordingFolder, unpack_catalog, unpack_files
+from cairnway.sources.geoparquet import write_geoparquet
 from cairnway.sources.inputs import read_recording_files, read_table
 from cairnway.sources.ranges import RangedTable
 from cairnway.sources.replay import in_any_order, in_time_order
@@ -36,6 +38,17 @@ def _stream(warehouse: Warehouse, data_dir: str, job: Callable[[DataFrame, Wareh
     return warehouse
 
 
+def _watch(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Let the stored files appear in a watched folder, some at a time, and return the loaded points."""
+    files = read_table(warehouse.spark, data_dir, "recording_files")
+    folder = RecordingFolder(warehouse.spark, warehouse.path("_inbox/recordings"), catalog=unpack_catalog(files))
+    Folder(warehouse.spark, folder.root).create()
+    for delivery in in_any_order(files, REPLAY_BATCHES, "file_id"):
+        unpack_files(delivery, folder.root)
+        recordings.load_recordings(folder, warehouse)
+    return warehouse.read("streamed_points")
+
+
 def sync_changed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the stored recordings, then follow the notices of files written, moved and deleted."""
     warehouse = warehouse_at(spark, output)
@@ -47,6 +60,23 @@ def sync_changed_files(spark: SparkSession, data_dir: str, output: str | None =
     return warehouse.read("file_points").select(*columns)
 
 
+def sync_files_to_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each archive's distinct trips current while its recordings appear, change, move and vanish."""
+    warehouse = warehouse_at(spark, output)
+    stored = incremental.stored_versions(read_table(spark, data_dir, "recording_files"))
+    versions = stored.union(incremental.noticed_versions(read_table(spark, data_dir, "file_changes")))
+    backfill(
+        in_any_order(versions, REPLAY_BATCHES, "path", "change_id"),
+        warehouse.path("_inbox/file_versions"),
+        lambda feed: recordings.follow_file_versions(feed, warehouse),
+        FILE_VERSIONS,
+    )
+    warehouse.store("file_quarantine", incremental.quarantined_files(warehouse))
+    trips = warehouse.read("file_trips")
+    warehouse.export("file_trips_geoparquet", lambda folder: write_geoparquet(trips, folder, "LineString"))
+    return trips
+
+
 def upsert_point_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new and corrected fixes into a stored copy of the point table."""
     warehouse = warehouse_at(spark, output)
@@ -78,12 +108,6 @@ def refresh_elevation_grid(spark: SparkSession, data_dir: str, output: str | Non
 
 def stream_ingest_recordings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load recordings as they appear in a watched folder, and summarise each loaded track."""
-    warehouse, files = warehouse_at(spark, output), read_table(spark, data_dir, "recording_files")
-    folder = RecordingFolder(spark, warehouse.path("_inbox/recordings"), catalog=unpack_catalog(files))
-    Folder(spark, folder.root).create()
-    for delivery in in_any_order(files, REPLAY_BATCHES, "file_id"):
-        unpack_files(delivery, folder.root)
-        recordings.load_recordings(folder, warehouse)
     track = ("file_id", F.expr("coalesce(track_fid, 0) AS track_no"), "archive_id", "source")
     totals = named(
         points="count(*)",
@@ -92,7 +116,14 @@ def stream_ingest_recordings(spark: SparkSession, data_dir: str, output: str | N
         start_time="min(time)",
         end_time="max(time)",
     )
-    return warehouse.read("streamed_points").groupBy(*track).agg(*totals)
+    return _watch(warehouse_at(spark, output), data_dir).groupBy(*track).agg(*totals)
+
+
+def files_to_repaired_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load recordings as they appear, then clean them, split them into trips and repair their heights."""
+    warehouse = warehouse_at(spark, output)
+    measures = ("time", "lat", "lon", "ele", "method", "time_delta", "distance_meters")
+    return finish_points(_watch(warehouse, data_dir), warehouse).select("file_id", "point_no", *TRACK, *measures)
 
 
 def stream_first_fix_per_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -40,6 +40,10 @@ FILE_CHANGES = (
     "change_id bigint, archive_id bigint, path string, changed_at timestamp, is_deleted boolean, "
     "content binary"
 )
+# A stored file or a notice of change, as a version of its path. A deletion has no content.
+FILE_VERSIONS = (
+    "archive_id bigint, path string, version_at timestamp, is_stored boolean, change_id bigint, content binary"
+)
 CSV_LINES = "line_id bigint, archive_id bigint, file_name string, line_text string"
 TERRAIN_CELLS = "lat_cell bigint, lon_cell bigint, ele double"
 

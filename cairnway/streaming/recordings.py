@@ -1,4 +1,4 @@
-"""Loading recordings as they appear in a folder.
+"""Loading recordings as they appear in a folder or are reported as changed.
 
 Spark's file sources pass over empty files and over names that start with a dot or an underscore. So
 the tree is listed here, new files are added to a ledger, and the stream follows the ledger.
@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from cairnway.plans.incremental import apply_file_versions, redraw_file_trips
 from cairnway.schemas import ARCHIVE
 from cairnway.session import checkpoint
 from cairnway.sources.filesystem import Folder
@@ -51,3 +53,13 @@ def load_recordings(folder: RecordingFolder, warehouse: Warehouse, every: str |
             note_new_files()
     finally:
         query.stop()
+
+
+def follow_file_versions(versions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep `file_points` and their trips, `file_trips`, current from a feed of `schemas.FILE_VERSIONS`."""
+
+    def commit(batch: DataFrame, _: int) -> None:
+        apply_file_versions(batch, warehouse)
+        redraw_file_trips(batch, warehouse)
+
+    return start_query(versions, warehouse, "file_versions", commit, every)

@@ -67,8 +67,10 @@ def start_on_fresh_arrivals(
     return start_query(arrivals, warehouse, name, once_each(commit, seen, ("arrival_id",)), every)
 
 
-def backfill(deliveries: Iterable[DataFrame], inbox: str, job: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Put stored arrivals into the feed one delivery at a time, letting `job` catch up after each."""
+def backfill(
+    deliveries: Iterable[DataFrame], inbox: str, job: Callable[[DataFrame], StreamingQuery], schema: str = ARRIVALS
+) -> None:
+    """Put stored rows into a feed one delivery at a time, letting `job` catch up after each."""
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
-        job(read_arrivals(delivery.sparkSession, inbox)).awaitTermination()
+        job(delivery.sparkSession.readStream.schema(schema).parquet(inbox)).awaitTermination()

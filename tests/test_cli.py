@@ -51,8 +51,10 @@ def test_csv_files_become_gpx_files(run, tmp_path):
     assert all(text.index('lat="2.0"') < text.index('lat="1.0"') for text in documents)
 
 
-def test_watched_recordings_feed_the_trips(run, tmp_path, warehouse):
+def test_watched_recordings_feed_the_trips_and_the_finished_points(run, tmp_path, warehouse):
     for files in ({"_a.gpx": simple_gpx(0, 5)}, {"copy.fit": simple_fit(0, 5), "b.gpx": simple_gpx(50, 60, 70)}):
         run("watch", write_tree(tmp_path / "in", files), warehouse.root, "--archive-id", 1)
     assert run("trips", warehouse.root, "streamed_points")[0] == 0
     assert column(warehouse.read("tracks"), "points", "start_time") == [2, 3]
+    assert run("files-to-points", tmp_path / "in", warehouse.root, "--archive-id", 1)[0] == 0
+    assert column(warehouse.read("finished_points"), "time_delta", "time") == [None, 5, None, 10, 10]

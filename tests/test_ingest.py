@@ -9,7 +9,8 @@ from cairnway import schemas
 from cairnway.plans import ingest
 from cairnway.queries import files, updates
 from cairnway.queries.common_sql import with_geodesic
-from cairnway.queries.tracks_sql import TRIP_LINES
+from cairnway.queries.heights_sql import TRACK_REPAIR
+from cairnway.queries.tracks_sql import CLEAN_POINTS, TRIP_LINES
 from cairnway.sources import recordings
 from cairnway.sources.decoded import BadRecording
 from cairnway.sources.folders import RecordingFolder, unpack_catalog, unpack_files
@@ -174,13 +175,33 @@ def test_streamed_loading_ends_with_the_same_points(spark, data_dir, loaded_dir)
     assert_same_rows(updates.stream_ingest_recordings(spark, data_dir), run_sql(sql, loaded_dir))
 
 
-def test_syncing_ends_with_the_points_of_the_current_files(spark, data_dir):
+def test_finished_points_are_the_repaired_clean_points(spark, data_dir, loaded_dir, tmp_path):
+    clean = f"""SELECT p.* REPLACE (c.track_uid AS source_file, '' AS track_name), time_delta, distance_meters
+                FROM ({CLEAN_POINTS}) c JOIN gps_points p USING (point_id)"""
+    pq.write_table(run_sql(clean, loaded_dir), tmp_path / "gps_points.parquet")
+    finished = f"""SELECT file_id, point_no, p.archive_id, source_file AS track_uid, time, lat, lon, r.ele, method,
+                          time_delta, distance_meters
+                   FROM ({TRACK_REPAIR}) r JOIN gps_points p USING (point_id)"""
+    assert_same_rows(updates.files_to_repaired_points(spark, data_dir), run_sql(finished, tmp_path))
+
+
+@pytest.fixture(scope="module")
+def current_points(spark, data_dir):
     current = """
         SELECT archive_id, path, version_at, content
         FROM (SELECT archive_id, path, modified_at AS version_at, NULL AS change_id, content FROM recording_files
               UNION ALL SELECT archive_id, path, changed_at, change_id, if(is_deleted, NULL, content) FROM file_changes)
         QUALIFY row_number() OVER (PARTITION BY archive_id, path
                                    ORDER BY version_at DESC, change_id DESC NULLS FIRST) = 1"""
+    return recorded_points(decode_files(spark.createDataFrame(run_sql(current, data_dir)))).toArrow()
+
+
+def test_syncing_ends_with_the_points_of_the_current_files(spark, data_dir, current_points):
     synced = updates.sync_changed_files(spark, data_dir)
-    expected = recorded_points(decode_files(spark.createDataFrame(run_sql(current, data_dir))))
-    assert_same_rows(synced, expected.select(synced.columns))
+    assert_same_rows(synced, current_points.select(synced.columns))
+
+
+def test_synced_trips_are_the_trips_of_the_current_files(spark, data_dir, current_points, tmp_path):
+    in_order = current_points.sort_by([("path", "ascending"), ("point_no", "ascending")])
+    pq.write_table(in_order.append_column("point_id", [range(len(in_order))]), tmp_path / "gps_points.parquet")
+    assert_same_rows(updates.sync_files_to_tracks(spark, data_dir), run_sql(TRIP_LINES, tmp_path))
