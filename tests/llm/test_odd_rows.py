@@ -11,9 +11,9 @@ from tests.builders import frame, rows_of
 
 # The texts are made up for the test.
 PASSAGE = "\n".join(" ".join(f"line{line}word{word}" for word in range(30)) for line in range(4))
-TIDY = [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, ""), (6, "zebra"), (7, "the answer")]
-UNTIDY = [*TIDY, *TIDY[:4], (None, PASSAGE), (None, None), (6, "aardvark"), (6, None)]
-LABELS = [(1, 1), (4, 1), (5, None), (6, 0), (7, 1)]
+TIDY = [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, ""), (7, "the answer"), (8, "zebra")]
+UNTIDY = [*TIDY, *TIDY[:4], (None, PASSAGE), (None, None), (8, "aardvark"), (8, None)]
+LABELS = [(1, 1), (4, 1), (5, None), (7, 1), (8, 0)]
 ITEMS = [(1, "The answer"), (2, None)]
 CLASHING = "row size count first start end spans cell block digest shard slot range ids score label kept words copies"
 
@@ -70,7 +70,7 @@ def test_operators(spark, folders, query):
 
 @pytest.mark.parametrize(
     ("stage", "dropped", "blank_kept"),
-    [(STAGES[0], {6}, 2), (STAGES[1], {2, 5}, 1), (STAGES[2], {2, 3}, 2), (STAGES[3], {7}, 2), (STAGES[4], set(), 2)],
+    [(STAGES[0], {8}, 2), (STAGES[1], {2, 5}, 1), (STAGES[2], {2, 3}, 2), (STAGES[3], {7}, 2), (STAGES[4], set(), 2)],
 )
 def test_stages(spark, folders, stage, dropped, blank_kept):
     def job(session, folder):

@@ -62,6 +62,14 @@ def test_held_out_labels_are_predicted(data_dir, sample, verdicts):
     assert outcomes[0, 1] <= 0.1 * outcomes[0, 0]
 
 
+def test_held_out_labels_are_not_learned(spark, data_dir, tmp_path, verdicts):
+    (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    flipped = f"if({queries.HELD_OUT}, 1 - quality, quality) AS quality"
+    labels = queries.table_in(spark, data_dir, "labels")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert by_id(queries.quality_classifier(spark, str(tmp_path)), "held_out", "score", "predicted") == verdicts
+
+
 def test_digests_of_ids_and_decoded_texts(spark, data_dir, sample, sample_ids):
     assert by_id(queries.bpe_round_trip(spark, data_dir), "n_tokens", "ids_sha256", "decoded_sha256") == {
         doc_id: (len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(naive.utf8(sample[doc_id])).hexdigest())
