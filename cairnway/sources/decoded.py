@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
 # GPX gives heights and times as text, which Spark parses, and FIT as numbers.
-FIX_TYPE = pa.struct(
-    {
-        "lat": pa.float64(),
-        "lon": pa.float64(),
-        "ele": pa.float64(),
-        "unix_seconds": pa.int64(),
-        "ele_text": pa.string(),
-        "time_text": pa.string(),
-    }
-)
+_NUMBERS = {"lat": pa.float64(), "lon": pa.float64(), "ele": pa.float64(), "unix_seconds": pa.int64()}
+_TEXTS = {"ele_text": pa.string(), "time_text": pa.string()}
+FIX_TYPE = pa.struct(_NUMBERS | _TEXTS)
+
+# Some of the fields of `FIX_TYPE`, among them `lat`: numbers as arrays with NaN for null, texts as lists.
+Fixes = dict[str, np.ndarray | list]
 
 
 class BadRecording(ValueError):
@@ -33,11 +32,18 @@ class Piece(NamedTuple):
     track_no: int
     segment_no: int
     about: dict[str, str | None]
-    fixes: pa.StructArray
+    fixes: Fixes
+
+
+def fixes_column(pieces: Sequence[Fixes]) -> pa.ListArray:
+    """A list of `FIX_TYPE` for each piece. Converting many at once is far cheaper than one by one."""
+    sizes = [len(fixes["lat"]) for fixes in pieces]
 
+    def parts(name: str, nulls: Sequence) -> list:
+        return [fixes[name] if name in fixes else nulls[:size] for fixes, size in zip(pieces, sizes, strict=True)]
 
-def fixes_from(**columns) -> pa.StructArray:
-    """Points from some of the fields of `FIX_TYPE`; the others are null."""
-    size = len(columns["lat"])
-    arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in FIX_TYPE]
-    return pa.StructArray.from_arrays(arrays, fields=list(FIX_TYPE))
+    no_numbers, no_texts = np.full(max(sizes), np.nan), [None] * max(sizes)
+    fields = [pa.array(np.concatenate(parts(name, no_numbers)), _NUMBERS[name], from_pandas=True) for name in _NUMBERS]
+    fields += [pa.array(list(chain.from_iterable(parts(name, no_texts))), pa.string()) for name in _TEXTS]
+    points = pa.StructArray.from_arrays(fields, fields=list(FIX_TYPE))
+    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), points)

@@ -13,9 +13,8 @@ from functools import reduce
 from typing import BinaryIO
 
 import numpy as np
-import pyarrow as pa
 
-from cairnway.sources.decoded import BadRecording, Piece, fixes_from
+from cairnway.sources.decoded import BadRecording, Piece
 
 # The parts of the FIT profile that are needed: the record message, and the numbers and types of its
 # fields. A type's largest value means "absent".
@@ -72,18 +71,16 @@ def read_fit(stream: BinaryIO) -> Iterator[Piece]:
         return np.where((offset > 0) & (values != np.iinfo(kind).max), values, np.nan)
 
     lat, lon, altitude, enhanced, seconds = map(field, offsets, _FIELDS.values())
-    seconds = _with_compressed_times(seconds, np.frombuffer(data, np.uint8)[starts])
-    ele = np.where(np.isnan(enhanced), altitude, enhanced) / 5 - 500
+    messages = {
+        "lat": lat * DEGREES_PER_SEMICIRCLE,
+        "lon": lon * DEGREES_PER_SEMICIRCLE,
+        "ele": np.where(np.isnan(enhanced), altitude, enhanced) / 5 - 500,
+        "unix_seconds": _with_compressed_times(seconds, np.frombuffer(data, np.uint8)[starts]) + FIT_EPOCH,
+    }
     points = np.flatnonzero((numbers == RECORD) & ~np.isnan(lat + lon))
     for first in range(0, len(points), _PIECE_POINTS):
         some = points[first : first + _PIECE_POINTS]
-        fixes = fixes_from(
-            lat=lat[some] * DEGREES_PER_SEMICIRCLE,
-            lon=lon[some] * DEGREES_PER_SEMICIRCLE,
-            ele=pa.array(ele[some], from_pandas=True),
-            unix_seconds=pa.array(seconds[some] + FIT_EPOCH, pa.int64(), from_pandas=True),
-        )
-        yield Piece(0, 0, {}, fixes)
+        yield Piece(0, 0, {}, {name: values[some] for name, values in messages.items()})
 
 
 def _checked_data(content: bytes) -> bytes:

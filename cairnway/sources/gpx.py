@@ -10,9 +10,8 @@ from typing import BinaryIO
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 
 import numpy as np
-import pyarrow as pa
 
-from cairnway.sources.decoded import BadRecording, Piece, fixes_from
+from cairnway.sources.decoded import BadRecording, Fixes, Piece
 
 FEED_BYTES = 2**16
 
@@ -74,7 +73,7 @@ def _take_points(segment: Element, has_ended: bool) -> list[Element]:
     return list(compress(complete, map(wanted.__contains__, tags)))
 
 
-def _as_fixes(points: list[Element]) -> pa.StructArray:
+def _as_fixes(points: list[Element]) -> Fixes:
     child_tags = set(map(_tag, chain.from_iterable(points)))
 
     def texts(name: str) -> list[str | None]:
@@ -83,7 +82,7 @@ def _as_fixes(points: list[Element]) -> pa.StructArray:
         return list(map(methodcaller("findtext", f"{{*}}{name}" if others else tag), points))
 
     lat, lon = (_coordinates(list(map(methodcaller("get", name, ""), points))) for name in ("lat", "lon"))
-    return fixes_from(lat=lat, lon=lon, ele_text=texts("ele"), time_text=texts("time"))
+    return {"lat": lat, "lon": lon, "ele_text": texts("ele"), "time_text": texts("time")}
 
 
 def _coordinates(texts: list[str]) -> np.ndarray:

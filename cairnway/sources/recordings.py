@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from cairnway.functions.times import parse_iso_time
 from cairnway.operators.points import with_geometry
 from cairnway.operators.sequences import Sequences, group_sum
 from cairnway.schemas import ARCHIVE, LOADED_POINTS
-from cairnway.sources.decoded import FIX_TYPE, BadRecording, Piece
+from cairnway.sources.decoded import FIX_TYPE, BadRecording, Fixes, Piece, fixes_column
 from cairnway.sources.fit import read_fit
 from cairnway.sources.gpx import read_gpx
 
@@ -66,7 +65,7 @@ def decode_files(
             for row, (kind, content) in enumerate(zip(batch["_format"].to_pylist(), batch["content"], strict=True)):
                 for details, fixes in _file_rows(_READERS.get(kind), content, open_content, with_points):
                     waiting.append((row, details, fixes))
-                    if (held := held + len(fixes)) >= HELD_POINTS:
+                    if (held := held + len(fixes["lat"])) >= HELD_POINTS:
                         yield _as_batch(own_columns, waiting)
                         waiting, held = [], 0
             if waiting:
@@ -81,17 +80,17 @@ def _file_rows(
     content: pa.Scalar,
     open_content: Callable[[pa.Scalar], BinaryIO],
     with_points: bool,
-) -> Iterator[tuple[dict, pa.Array]]:
+) -> Iterator[tuple[dict, Fixes]]:
     def read() -> Iterator[Piece]:
         if reader and content.is_valid:
             with open_content(content) as stream:
                 yield from reader(stream)
 
-    pieces, tracks, points, no_fixes = [], {}, 0, pa.nulls(0, FIX_TYPE)
+    pieces, tracks, points, no_fixes = [], {}, 0, {"lat": []}
     try:
         for piece in read():
             tracks[piece.track_no] = piece.about
-            if (points := points + len(piece.fixes)) <= HELD_POINTS:
+            if (points := points + len(piece.fixes["lat"])) <= HELD_POINTS:
                 pieces.append(piece)
     except BadRecording as problem:
         yield {"problem": str(problem), "points": 0, "tracks": 0}, no_fixes
@@ -106,14 +105,13 @@ def _file_rows(
             segment, segment_start = (track_no, segment_no), before
         place = {"track_no": track_no, "segment_no": segment_no, "before_in_segment": before - segment_start}
         yield {"track": tracks[track_no], "before_in_file": before, **place}, fixes
-        before += len(fixes)
+        before += len(fixes["lat"])
 
 
-def _as_batch(files: pa.RecordBatch, decoded: list[tuple[int, dict, pa.Array]]) -> pa.RecordBatch:
+def _as_batch(files: pa.RecordBatch, decoded: list[tuple[int, dict, Fixes]]) -> pa.RecordBatch:
     rows, details, fixes = zip(*decoded, strict=True)
-    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, fixes)], dtype=np.int32), pa.concat_arrays(fixes))
-    columns = [*files.take(list(rows)).columns, *pa.RecordBatch.from_pylist(list(details), _DETAILS).columns, lists]
-    return pa.record_batch(columns, [*files.schema.names, *_DECODED.names])
+    columns = [*files.take(list(rows)).columns, *pa.RecordBatch.from_pylist(list(details), _DETAILS).columns]
+    return pa.record_batch([*columns, fixes_column(fixes)], [*files.schema.names, *_DECODED.names])
 
 
 def _file_columns(decoded: DataFrame) -> list[str]:

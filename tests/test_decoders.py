@@ -9,14 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cairnway.sources import gpx as gpx_reader
-from cairnway.sources.decoded import BadRecording
+from cairnway.sources.decoded import BadRecording, fixes_column
 from cairnway.sources.fit import FIT_EPOCH, crc16, read_fit
 from cairnway.sources.gpx import read_gpx
 from tests.builders import fit_definition, fit_file, gpx, simple_fit, trk, trkpt
 
 
 def fixes_of(pieces, *fields):
-    return [tuple(fix[name] for name in fields) for piece in pieces for fix in piece.fixes.to_pylist()]
+    fixes = fixes_column([piece.fixes for piece in pieces]).flatten().to_pylist()
+    return [tuple(fix[name] for name in fields) for fix in fixes]
 
 
 @pytest.mark.parametrize("feed_bytes", [1, 50, 2**16])
@@ -41,7 +42,7 @@ def test_memory_does_not_grow_with_a_gpx_file():
     stream = BytesIO(gpx(trk(trkpt(0, ele=5) * 50_000)))
     tracemalloc.start()
     try:
-        assert sum(len(piece.fixes) for piece in read_gpx(stream)) == 50_000
+        assert sum(len(piece.fixes["lat"]) for piece in read_gpx(stream)) == 50_000
         assert tracemalloc.get_traced_memory()[1] < 3 * 2**20
     finally:
         tracemalloc.stop()
