@@ -50,18 +50,17 @@ class Cleaning:
         gap_factor: float = OUTSIZED_GAP_FACTOR,
         with_summary: bool = False,
         carry: Sequence[str] | None = None,
+        with_points: bool = True,
     ) -> Cleaning:
         """Decide on every track. `with_summary` also computes, in the same pass, what `summary` needs.
 
-        If `points` will be asked for, `carry` names the columns wanted beside ids, time, position and
-        height. They are then shuffled and sorted once, for the verdicts and the points alike.
+        `carry` names the columns wanted beside ids, time, position and height; by default all.
+        `with_points` stores them once they are shuffled and sorted, so that `points` need not do so again.
         """
-        source = with_track_uuid5(points)
-        if carry is None:
-            fixes = Sequences.of(source.select(*_MEASURED), TRACK, TIME_ORDER)
-        else:
-            fixes = Sequences.of(source.select(*dict.fromkeys([*carry, *_MEASURED])), TRACK, TIME_ORDER).stored()
-            source = fixes.rows
+        columns = dict.fromkeys([*(points.columns if carry is None else carry), *_MEASURED])
+        fixes = Sequences.of(with_track_uuid5(points).select(*columns), TRACK, TIME_ORDER)
+        if with_points:
+            fixes = fixes.stored()
         steps = with_steps(drop_repeated_times(fixes.where(TIMED)))
         describe = describe_tracks if with_summary else assess_gaps
         described = describe(
@@ -73,7 +72,7 @@ class Cleaning:
         copies = with_keeper(described, "times", steps.size).selectExpr("*", "track_uid != keeper_by_times AS is_copy")
         flagged = flag_subtracks(copies, steps.size, within=(*ARCHIVE, "is_copy"))
         tracks = checkpoint(flagged.selectExpr("*", "NOT (is_copy OR sub_by_uid) AS is_kept"))
-        return cls(source, steps, tracks, max_gap_s)
+        return cls(fixes.rows, steps, tracks, max_gap_s)
 
     def points(self) -> DataFrame:
         """The surviving points with their carried columns, their segment's `track_uid` and their step.

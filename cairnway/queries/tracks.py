@@ -44,12 +44,13 @@ def clean_points(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each archive what each cleaning rule removes."""
-    return cleaning.Cleaning.of(points_in(spark, data_dir)).audit()
+    return cleaning.Cleaning.of(points_in(spark, data_dir), carry=(), with_points=False).audit()
 
 
 def cleaned_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the totals and step statistics of the tracks that survive cleaning."""
-    return cleaning.Cleaning.of(points_in(spark, data_dir), with_summary=True).summary().drop("times_fingerprint")
+    judged = cleaning.Cleaning.of(points_in(spark, data_dir), with_summary=True, carry=(), with_points=False)
+    return judged.summary().drop("times_fingerprint")
 
 
 def track_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,13 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cairnway.operators.containment import covering_tracks, flag_subtracks, subtrack_pairs, uncontained_spans
+from cairnway.operators.containment import (
+    covering_tracks,
+    drop_subtracks,
+    flag_subtracks,
+    subtrack_pairs,
+    uncontained_spans,
+)
 from cairnway.operators.copies import drop_copies
 from cairnway.operators.lines import track_lines
 from cairnway.operators.movement import by_track
@@ -83,6 +89,11 @@ def test_copies_by_times_and_by_summary(spark):
     assert (once.count(), drop_copies(once).count(), drop_copies(fixes, "summary").count()) == (10, 10, 7)
 
 
+def test_an_excerpt_goes_under_every_tie_rule_and_twins_by_the_rule(spark):
+    fixes = points(spark, track("a", [0, 1, 9]), track("twin", [0, 2, 9]), track("excerpt", [3, 4, None]))
+    assert [drop_subtracks(fixes, ties).count() for ties in ("keep", "uid", "drop")] == [6, 3, 0]
+
+
 def test_a_gap_of_exactly_an_hour_does_not_split(spark):
     fixes = points(spark, track("a", [0, 10, 3610, 7211]), track("b", [9000, 9001]))
     assert suffixes(trip_points(fixes)) == ["_seg1", "_seg1", "_seg1", "_seg2", "", ""]
