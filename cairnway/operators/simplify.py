@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from cairnway.functions import named
 from cairnway.operators.in_task import PIECE, PIECE_KEYS, divide_until_small, map_groups
+from cairnway.operators.laps import MAX_CORNERS, cut_along_laps, segment_distances
 from cairnway.operators.movement import track_fixes
 from cairnway.operators.proximity import DISTANCE_TOLERANCE
-from cairnway.operators.sequences import HotGroups, Sequences, group_min, running_count
+from cairnway.operators.sequences import BLOCK, HotGroups, Sequences, group_min, running_count
 from cairnway.schemas import TRACK
+from cairnway.sources.filesystem import checkpoint_as_table
 
 _FIX = ("time", "point_id", "lat", "lon")
 
@@ -33,34 +35,62 @@ def simplify_tracks(points: DataFrame, degrees: float = 0.00005) -> DataFrame:
     tracks = track_fixes(points)
     vertices = thin_in_tasks(tracks.ordinary_groups.frame, tracks.block_keys)
     if tracks.is_cut:
-        hot = tracks.hot_groups.scan(**{PIECE: group_min("time")}).rows.select(*PIECE_KEYS, *_FIX)
-        farthest = partial(_farthest_fixes, degrees=degrees, hot=tracks.hot)
-        small, straight = divide_until_small(hot, tracks, farthest, _halves)
+        hot = tracks.hot_groups.scan(**{PIECE: group_min("time")}).frame.select(*PIECE_KEYS, BLOCK, *_FIX)
+        divider = _Divider(degrees, tracks.hot)
+        small, straight = divide_until_small(hot, tracks, divider.choose_cuts, divider.apply_cuts)
         straight_ends = _ends(straight).selectExpr(*TRACK, "inline(array(a, b))")
         vertices = vertices.unionByName(thin_in_tasks(small, list(PIECE_KEYS)).unionByName(straight_ends).distinct())
     numbered = Sequences.of(vertices, TRACK, ("time",), tracks.size).scan(vertex_no=running_count())
     return numbered.with_columns(vertex_no="vertex_no - 1").rows
 
 
+class _Divider:
+    """Divides large pieces at their farthest fix, and at many at once when the cuts are found to go in laps."""
+
+    def __init__(self, degrees: float, hot: HotGroups):
+        self._degrees, self._hot, self._pieces = degrees, hot, None
+
+    def choose_cuts(self, fixes: DataFrame) -> DataFrame:
+        """A piece's `corners` are where it starts and where the pieces that it is the rest of started."""
+        pieces, start = _ends(fixes), "struct(a.lat AS lat, a.lon AS lon)"
+        if self._pieces is None:
+            pieces = pieces.withColumn("corners", F.expr(f"array_repeat({start}, 0)"))
+        else:
+            pieces = pieces.join(self._pieces.select(*TRACK, "b", "corners"), [*TRACK, "b"], "left")
+        history = named(
+            corners=f"slice(array_distinct(array({start}) || coalesce(corners, array())), 1, {MAX_CORNERS})",
+            is_lapping=f"array_contains(corners, {start}) IS TRUE",
+        )
+        self._pieces = checkpoint_as_table(pieces.select(*PIECE_KEYS, "a", "b", *history))
+        return _farthest_fixes(fixes, self._pieces.drop("corners"), self._degrees, self._hot)
+
+    def apply_cuts(self, fixes: DataFrame) -> DataFrame:
+        columns, lapping = (*PIECE_KEYS, BLOCK, *_FIX), self._pieces.where("is_lapping")
+        halves = _halves(fixes.where("NOT is_lapping")).select(*columns)
+        if lapping.isEmpty():
+            return halves
+        return halves.union(cut_along_laps(fixes.where("is_lapping").select(*columns), lapping, self._degrees))
+
+
 def _ends(fixes: DataFrame) -> DataFrame:
     fix = f"struct({', '.join(_FIX)})"
     return fixes.groupBy(*PIECE_KEYS).agg(*named(a=f"min({fix})", b=f"max({fix})"))
 
 
-def _farthest_fixes(fixes: DataFrame, degrees: float, hot: HotGroups) -> DataFrame:
+def _farthest_fixes(fixes: DataFrame, pieces: DataFrame, degrees: float, hot: HotGroups) -> DataFrame:
     """The time of the next vertex of each large piece."""
     along = "try_divide((lon - a.lon) * dx + (lat - a.lat) * dy, dx * dx + dy * dy)"
     measured = (
-        fixes.join(hot.per_block(_ends(fixes)), list(PIECE_KEYS))
+        fixes.join(hot.per_block(pieces), list(PIECE_KEYS))
         .selectExpr("*", "b.lon - a.lon AS dx", "b.lat - a.lat AS dy")
         .selectExpr("*", f"least(greatest({along}, 0), 1) AS along")
-        .selectExpr(*PIECE_KEYS, "time", "hypot(lon - a.lon - along * dx, lat - a.lat - along * dy) AS distance")
+        .selectExpr("*", "hypot(lon - a.lon - along * dx, lat - a.lat - along * dy) AS distance")
     )
     peaks = measured.groupBy(*PIECE_KEYS).agg(F.max("distance").alias("peak"))
     return (
         measured.join(hot.per_block(peaks.where(f"peak > {degrees + DISTANCE_TOLERANCE}D")), list(PIECE_KEYS))
         .where(f"distance >= peak - {DISTANCE_TOLERANCE}")
-        .groupBy(*PIECE_KEYS)
+        .groupBy(*PIECE_KEYS, "is_lapping")
         .agg(F.min("time").alias("cut"))
     )
 
@@ -82,10 +112,7 @@ def _thin(fixes: pa.Table, starts: np.ndarray, degrees: float) -> pa.Table:
     track = np.searchsorted(starts, inner) - 1
     a, b = starts[track], ends[track]
     while len(inner):
-        dx, dy, px, py = x[b] - x[a], y[b] - y[a], x[inner] - x[a], y[inner] - y[a]
-        length_sq = dx * dx + dy * dy
-        along = np.clip((px * dx + py * dy) / np.where(length_sq > 0, length_sq, 1), 0, 1)
-        distance = np.hypot(px - along * dx, py - along * dy)
+        distance = segment_distances(x[inner] - x[a], y[inner] - y[a], x[b] - x[a], y[b] - y[a])
 
         opens = np.diff(a, prepend=-1) != 0
         firsts, segment = np.flatnonzero(opens), np.cumsum(opens) - 1

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cairnway.operators import sequences, spikes, stable_split
+from cairnway.operators import sequences, simplify, spikes, stable_split
 from cairnway.operators.components import connected_components
 from cairnway.operators.in_task import map_groups
 from cairnway.operators.pairing import join_many_to_many
@@ -162,6 +162,22 @@ def test_ever_growing_gaps_are_cut_in_one_pass(spark, limit_task_rows, monkeypat
     assert (expected.num_rows, len(passes)) == (60, 1)
 
 
+def test_repeated_laps_are_thinned_in_a_few_passes(spark, limit_task_rows, monkeypatch):
+    random = Random(5)
+
+    def laps(name, fixes_per_lap, count, detour):
+        course = [(random.randrange(50) / 1e4, random.randrange(50) / 1e4) for _ in range(fixes_per_lap)] * count
+        course[len(course) // 2 : 0] = detour
+        return track(name, range(len(course)), lat=[lat for lat, _ in course], lon=[lon for _, lon in course])
+
+    fixes = points(spark, laps("short", 4, 150, []), laps("long", 23, 30, []), laps("broken", 7, 90, [(0.0, 0.006)]))
+    expected = simplify.simplify_tracks(fixes).toArrow()
+    limit_task_rows(80)
+    passes = counted_calls(monkeypatch, simplify, "_farthest_fixes")
+    assert_same_rows(simplify.simplify_tracks(fixes), expected)
+    assert len(passes) <= 8
+
+
 def test_gaps_cut_ahead_of_their_turn_are_those_that_the_recursion_cuts(spark, limit_task_rows):
     random = Random(3)
 
