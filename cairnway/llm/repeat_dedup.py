@@ -36,17 +36,7 @@ from cairnway.llm.arrays import (
     slices_column,
     sliding,
 )
-from cairnway.llm.corpus import (
-    CACHED_BYTES,
-    Corpus,
-    Documents,
-    as_corpus,
-    in_blocks,
-    join_side,
-    map_chunks,
-    map_groups,
-    stored,
-)
+from cairnway.llm.corpus import CACHED_BYTES, Corpus, Documents, as_corpus, in_blocks, map_chunks, map_groups, stored
 from cairnway.llm.ownership import KeySpace
 from cairnway.llm.spans import cut_spans, with_spans
 from cairnway.llm.text_indexes import RunLengthIndex
@@ -141,7 +131,7 @@ def _shared_pieces(corpus: Corpus, length: int) -> DataFrame:
         anchors = space.shorten(found.anchors)
         return {"anchor": anchors, "doc_id": found.doc_ids, "start": found.starts, "windows": found.windows}
 
-    cells = join_side(space.tally(corpus.texts, holdings, name_cells, "anchor bigint, cell bigint"))
+    cells = stored(space.tally(corpus.texts, holdings, name_cells, "anchor bigint, cell bigint"))
     stretches = map_chunks(corpus.texts, list_stretches, "anchor bigint, doc_id bigint, start bigint, windows bigint")
     texts = with_spans(corpus, stretches.join(cells, "anchor").drop("anchor"), "inner")
     schema = "cell bigint, doc_id bigint, start bigint, text binary"

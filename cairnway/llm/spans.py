@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.llm.arrays import binary_column, bounds_of, flat_bytes, flat_list, list_column, row_numbers, row_sums
-from cairnway.llm.corpus import Corpus, join_side, map_chunks
+from cairnway.llm.corpus import Corpus, map_chunks, stored
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -17,7 +17,7 @@ def with_spans(corpus: Corpus, spans: DataFrame, how: str) -> DataFrame:
     """The texts, each with the list `spans` of the other columns of its rows in `spans`."""
     fields = F.struct(*(name for name in spans.columns if name != "doc_id"))
     per_document = spans.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(fields).alias("spans"))
-    return corpus.texts.join(join_side(per_document, "size(spans)"), "doc_id", how)
+    return corpus.texts.join(stored(per_document), "doc_id", how)
 
 
 def cut_spans(corpus: Corpus, spans: DataFrame) -> DataFrame:
