@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cairnway.llm.arrays import CHUNK_BYTES, changes, chunks, run_bounds
 from cairnway.operators.skew import spread_out
-from cairnway.session import task_rows
+from cairnway.session import SHUFFLE_PARTITIONS, task_rows
 from cairnway.sources.filesystem import checkpoint_as_table
 
 # Work that gains nothing from seeing many texts at once is fastest on arrays that fit the processor's cache.
@@ -22,6 +22,7 @@ CACHED_BYTES = 2**18
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BUNDLE_BYTES = 2**16
+_MOST_SHRINKING = 16
 
 
 @dataclass(frozen=True)
@@ -100,15 +101,27 @@ def map_chunks(
     return texts.mapInArrow(lambda batches: (pa.record_batch(work(chunk)) for chunk in chunks(batches, limit)), schema)
 
 
-def in_blocks(members: DataFrame, identity: Sequence[str], weight: str, limit: int, min_members: int = 1) -> DataFrame:
-    """Deal the members of each `cell` into `blocks` blocks of about `limit` weight; add each one's `block`."""
-    cells = (
-        members.groupBy("cell")
-        .agg(F.expr("count(*) AS members"), F.expr(f"sum({weight}) AS weight"))
-        .where(f"members >= {min_members}")
-        .selectExpr("cell", f"least(members, ceil(weight / {limit})) AS blocks")
-    )
-    return members.join(join_side(cells), "cell").withColumn("block", F.pmod(F.xxhash64(*identity), F.col("blocks")))
+def in_blocks(
+    members: DataFrame,
+    identity: Sequence[str],
+    weight: str,
+    limit: float,
+    min_members: int = 1,
+    cost_power: int | None = None,
+) -> DataFrame:
+    """Deal the members of each `cell` into `blocks` blocks of about `limit` weight; add each one's `block`.
+
+    If a cell's work grows as its weight to `cost_power`, blocks also shrink until none is more than a
+    shuffle partition's even share of all the work, so that more tasks finish a crowded cell sooner.
+    """
+    cells = members.groupBy("cell").agg(F.expr("count(*) AS members"), F.expr(f"sum({weight}) AS weight"))
+    cells = join_side(cells.where(f"members >= {min_members}"))
+    if cost_power:
+        work = cells.selectExpr(f"coalesce(sum(pow(weight, {cost_power})), 0)").first()[0]
+        share = (work / int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))) ** (1 / cost_power)
+        limit = min(limit, max(share, limit / _MOST_SHRINKING))
+    sized = members.join(cells.selectExpr("cell", f"least(members, ceil(weight / {limit}D)) AS blocks"), "cell")
+    return sized.withColumn("block", F.pmod(F.xxhash64(*identity), F.col("blocks")))
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

@@ -159,7 +159,8 @@ def _link_in_cells(sets: DataFrame, threshold: Fraction, block_tokens: int) -> D
         .groupBy("cell", "doc_id", "length")
         .agg(F.expr("collect_list(token) AS openers"))
     )
-    blocks = in_blocks(stored(members), ["doc_id"], f"greatest(length, {_MIN_SET_WEIGHT})", block_tokens, min_members=2)
+    weight = f"greatest(length, {_MIN_SET_WEIGHT})"
+    blocks = in_blocks(stored(members), ["doc_id"], weight, block_tokens, min_members=2, cost_power=2)
     tiles = blocks.selectExpr("cell", "block", "doc_id", "openers", "explode(sequence(0L, blocks - 1)) AS other")
     tiles = tiles.withColumns({"tree_block": F.least("block", "other"), "probe_block": F.greatest("block", "other")})
     filled = tiles.drop("other").join(sets.drop("prefix"), "doc_id")

@@ -61,7 +61,8 @@ def dedup_repeats(docs: Documents, length: int = 100, block_bytes: int = 2**20)
     if length < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")
     corpus = as_corpus(docs)
-    pieces = in_blocks(stored(_shared_pieces(corpus, length)), ["doc_id", "start"], "length(text)", block_bytes)
+    pieces = stored(_shared_pieces(corpus, length))
+    pieces = in_blocks(pieces, ["doc_id", "start"], "length(text)", block_bytes, cost_power=1)
     schema = "doc_id bigint, start bigint, end bigint, unsettled binary"
     marks = stored(map_groups(pieces, ["cell", "block"], partial(_mark_repeats, length=length), schema))
     repeats = marks.where("length(unsettled) = 0").drop("unsettled")
