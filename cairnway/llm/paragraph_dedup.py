@@ -52,6 +52,7 @@ from cairnway.llm.corpus import (
 from cairnway.llm.spans import cut_spans, with_spans
 from cairnway.llm.words import Words, find_words, hash_runs
 from cairnway.operators.components import connected_components
+from cairnway.operators.skew import lookup
 
 _TILE = ("cell", "block", "stray_block")
 _NO_EXCERPT = np.uint64(2**64 - 1)
@@ -107,15 +108,21 @@ def dedup_paragraphs(
 
     members = stored(_colliding_paragraphs(units, corpus))
     links = _verified_links(members, width, Fraction(threshold).limit_denominator(10**6), block_bytes)
-    components = join_side(connected_components(links).toDF("fingerprint", "component"))
-    clustered = units.join(components, "fingerprint", "left").select(
-        "doc_id", "start", "end", F.coalesce("component", "fingerprint").alias("cluster")
-    )
-    clusters = clustered.groupBy("cluster").agg(F.expr("min(struct(doc_id, start)) AS first"), F.expr("count(*) AS n"))
-    later = clustered.join(join_side(clusters.where("n > 1")), "cluster").where("struct(doc_id, start) != first")
+    firsts = stored(_first_occurrences(units, connected_components(links).toDF("fingerprint", "component")))
+    later = units.join(firsts, "fingerprint").where("struct(doc_id, start) != first")
     return cut_spans(corpus, later).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
+def _first_occurrences(units: DataFrame, components: DataFrame) -> DataFrame:
+    """For each `fingerprint` that repeats or is linked, the `first` place of it or of anything in its component."""
+    classes = units.groupBy("fingerprint").agg(F.expr("min(struct(doc_id, start)) AS first"), F.expr("count(*) AS n"))
+    classes = stored(classes.join(components, "fingerprint", "left").where("n > 1 OR component IS NOT NULL"))
+    linked = classes.where("component IS NOT NULL")
+    earliest = linked.groupBy("component").agg(F.expr("min(first) AS first"))
+    linked = lookup(linked.drop("first"), earliest, ["component"], "inner", ("fingerprint",))
+    return classes.where("component IS NULL").unionByName(linked).select("fingerprint", "first")
+
+
 def _describe_units(chunk: pa.RecordBatch, width: int, min_words: int, banding: Banding) -> dict:
     """The paragraphs of a chunk with their band keys, and then its excerpts with none."""
     words = find_words(chunk["text"])
@@ -167,7 +174,7 @@ def _colliding_paragraphs(units: DataFrame, corpus: Corpus) -> DataFrame:
     postings = units.withColumn("band", F.explode("bands")).drop("bands")
     buckets = postings.groupBy("band").agg(F.expr("min(fingerprint) AS cell"), F.expr("max(fingerprint) AS highest"))
     places = (
-        postings.join(join_side(buckets.where("cell != highest").drop("highest")), "band")
+        postings.join(stored(buckets.where("cell != highest").drop("highest")), "band")
         .groupBy("cell", "fingerprint")
         .agg(F.min(F.struct("doc_id", "start", "end")).alias("place"))
         .select("cell", "fingerprint", "place.*")
