@@ -98,7 +98,8 @@ def _with_peaks(fixes: pa.Table, block: pa.Table) -> pa.Table:
 
 def _with_exits(fixes: pa.Table, block: pa.Table, degrees: float) -> pa.Table:
     walks = list(map(_walker(fixes, block, degrees), range(len(block["corners"][0]))))
-    last_cuts = pa.array([[fixes["time"][cuts[-1]].as_py() if cuts else None for cuts, _ in walks]], pa.list_(pa.int64()))
+    times = [fixes["time"][cuts[-1]].as_py() if cuts else None for cuts, _ in walks]
+    last_cuts = pa.array([times], pa.list_(pa.int64()))
     return block.append_column("exits", pa.array([[last for _, last in walks]])).append_column("last_cuts", last_cuts)
 
 
