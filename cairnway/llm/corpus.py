@@ -42,7 +42,7 @@ class Corpus:
         """`doc_id` and a `text` that is never null. A corpus of a few chunks is dealt out to the cores."""
         texts = self.rows.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
         cores = self.spark.sparkContext.defaultParallelism
-        return texts.repartition(cores, "doc_id") if 1 < self.text_bytes / CHUNK_BYTES < cores else texts
+        return texts.repartition(cores, "doc_id") if 1 < self.text_bytes / CHUNK_BYTES < 2 * cores else texts
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The documents, with all their columns, whose `doc_id` is not in `dropped`."""

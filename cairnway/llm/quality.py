@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -171,15 +172,26 @@ def _as_examples(chunk: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([chunk["doc_id"], chunk["label"], *columns], ["doc_id", "label", "buckets", "shares"])
 
 
-def _fit(batches: Iterable[pa.RecordBatch], dimensions: int, steps: int, learning_rate: float) -> pa.RecordBatch:
-    """Stochastic gradient descent on the cross-entropy, one example a step, with a rate that falls to 0."""
-    by_id = {}
+def _gather_examples(batches: Iterable[pa.RecordBatch]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Each example's label, buckets and shares, in order of id.
+
+    They are copied into two large buffers. Unlike many batches, those go back to the system when the
+    task ends, and the worker process lives on.
+    """
+    places, buckets, shares = [], bytearray(), bytearray()
     for batch in batches:
-        buckets, bounds = flat_list(batch["buckets"])
-        rows = (np.split(values.to_numpy(), bounds[1:-1]) for values in (buckets, batch["shares"].flatten()))
-        by_id.update(zip(batch["doc_id"].to_pylist(), zip(batch["label"].to_pylist(), *rows, strict=True), strict=True))
-    examples = [by_id[doc_id] for doc_id in sorted(by_id)]
+        values, bounds = flat_list(batch["buckets"])
+        spans = starmap(slice, pairwise(bounds + len(buckets) // values.type.byte_width))
+        places += zip(batch["doc_id"].to_pylist(), batch["label"].to_pylist(), spans, strict=True)
+        buckets += values.to_numpy().data
+        shares += batch["shares"].flatten().to_numpy().data
+    buckets, shares = np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32)
+    return [(label, buckets[span], shares[span]) for _, label, span in sorted(places)]
 
+
+def _fit(batches: Iterable[pa.RecordBatch], dimensions: int, steps: int, learning_rate: float) -> pa.RecordBatch:
+    """Stochastic gradient descent on the cross-entropy, one example a step, with a rate that falls to 0."""
+    examples = _gather_examples(batches)
     random = np.random.default_rng(0)
     embeddings = np.zeros((2**_BUCKET_BITS, dimensions), "<f4")
     output, bias = random.normal(size=(2, dimensions)).astype("<f4"), np.zeros(2, "<f4")
