@@ -49,7 +49,7 @@ _CELL_BITS = 14
 _UNSETTLED_RUN = 256
 
 
-def dedup_repeats(docs: Documents, length: int = 100, block_bytes: int = 2**20) -> DataFrame:
+def dedup_repeats(docs: Documents, length: int = 100, block_bytes: int = 2**18) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that also starts earlier in the corpus.
 
     Returns per document `n_bytes`, `n_removed`, the maximal removed `spans` and the `kept` bytes,
