@@ -6,14 +6,13 @@
 3. Exact Jaccard similarity decides which members of a cell are linked.
 4. Of each connected component, the first occurrence in the corpus stays.
 
-A passage pasted into the middle of a paragraph leaves the two paragraphs far from similar. So
-excerpts chosen by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) take part in step 4 as
-well. Neighbouring excerpts overlap and so resemble each other; they count only when they are equal.
+A passage pasted into the middle of a paragraph leaves the two paragraphs far from similar. So the
+excerpts of `passages` take part in step 4 as well. Neighbouring excerpts overlap and so resemble
+each other; they count only when they are equal.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -35,7 +34,6 @@ from cairnway.llm.arrays import (
     odd_factors,
     row_numbers,
     slices_column,
-    sliding,
 )
 from cairnway.llm.corpus import (
     CACHED_BYTES,
@@ -49,13 +47,13 @@ from cairnway.llm.corpus import (
     map_groups,
     stored,
 )
+from cairnway.llm.passages import ends_with_space, passage_ends, winnow
 from cairnway.llm.spans import cut_spans, with_spans
-from cairnway.llm.words import Words, find_words, hash_runs
+from cairnway.llm.words import find_words, hash_runs
 from cairnway.operators.components import connected_components
 from cairnway.operators.skew import lookup
 
 _TILE = ("cell", "block", "stray_block")
-_NO_EXCERPT = np.uint64(2**64 - 1)
 # A paragraph weighs at least this many bytes in a block, which bounds the members of a block.
 _MIN_MEMBER_BYTES = 512
 
@@ -92,8 +90,8 @@ def dedup_paragraphs(
     A paragraph is a line of at least `min_words` words. Two are linked when their sets of
     `width`-word shingles have a Jaccard similarity of `threshold` or more and they share a band;
     by default 99 in 100 pairs at the threshold do, and more of those above it. Any repeated run of
-    2 * `min_words` - 1 words is caught wherever it stands, though up to `min_words` - 1 words may be
-    left at each end. Words are separated by ASCII white space and A to Z are lowered.
+    2 * `min_words` - 1 words is caught wherever it stands, and is cut up to the words at which it parts
+    from its first occurrence. Words are separated by ASCII white space and A to Z are lowered.
 
     Returns per document `n_bytes`, `n_removed`, the removed byte `spans` and the remaining `text`.
     Short texts stay as they are and a null one comes back empty. Rows without an id are left out and
@@ -109,8 +107,10 @@ def dedup_paragraphs(
     members = stored(_colliding_paragraphs(units, corpus))
     links = _verified_links(members, width, Fraction(threshold).limit_denominator(10**6), block_bytes)
     firsts = stored(_first_occurrences(units, connected_components(links).toDF("fingerprint", "component")))
-    later = units.join(firsts, "fingerprint").where("struct(doc_id, start) != first")
-    return cut_spans(corpus, later).withColumn("text", F.col("kept").cast("string")).drop("kept")
+    places = units.withColumn("is_excerpt", F.size("bands") == 0).drop("bands")
+    later = stored(places.join(firsts, "fingerprint").where("struct(doc_id, start) != first").drop("fingerprint"))
+    spans = later.select("doc_id", "start", "end").union(passage_ends(later.where("is_excerpt"), corpus, min_words))
+    return cut_spans(corpus, spans).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
 def _first_occurrences(units: DataFrame, components: DataFrame) -> DataFrame:
@@ -132,14 +132,12 @@ def _describe_units(chunk: pa.RecordBatch, width: int, min_words: int, banding:
     breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))), words.bounds)
     is_long = np.diff(breaks) >= min_words
     paragraphs, paragraph_ends = breaks[:-1][is_long], breaks[1:][is_long]
-    excerpts = _winnow(words, texts, sums, width, min_words)
+    excerpts = winnow(words, sums, width, min_words)
     first, last = np.concatenate([paragraphs, excerpts]), np.concatenate([paragraph_ends, excerpts + min_words])
     is_paragraph = np.arange(len(first)) < len(paragraphs)
 
-    # A paragraph takes the white space after it along, an excerpt only a single space.
-    owners, ends = texts[first], words.ends[last - 1]
-    next_word = np.minimum(np.append(words.starts, len(words.data))[last], words.byte_bounds[owners + 1])
-    ends = np.where(is_paragraph | (next_word == ends + 1) & (words.data[next_word - 1] == ord(" ")), next_word, ends)
+    owners = texts[first]
+    ends = ends_with_space(words, last - 1, owners, greedy=is_paragraph)
     keys = _band_keys(shingles, paragraphs, paragraph_ends - width + 1, banding)
     return {
         "doc_id": chunk["doc_id"].to_numpy()[owners],
@@ -150,18 +148,6 @@ def _describe_units(chunk: pa.RecordBatch, width: int, min_words: int, banding:
     }
 
 
-def _winnow(words: Words, texts: np.ndarray, sums: np.ndarray, width: int, length: int) -> np.ndarray:
-    """The first words of the excerpts of `length` words that hash lowest among `length` neighbouring ones."""
-    starts = np.flatnonzero(np.arange(len(texts)) + length <= words.bounds[texts + 1])
-    hashes = np.full(len(texts) + 2 * (length - 1), _NO_EXCERPT)
-    hashes[starts + length - 1] = own = mix(sums[starts + length - width + 1] - sums[starts])
-    is_lowest = own == sliding(np.maximum, sliding(np.minimum, hashes, length), length)[starts]
-    starts, own = starts[is_lowest], own[is_lowest]
-    # In a stutter all excerpts tie. Two to an excerpt's length are enough to cover it.
-    stretches = (starts - words.bounds[texts[starts]]) // math.ceil(length / 2)
-    return starts[changes(texts[starts], own, stretches)]
-
-
 def _band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, banding: Banding) -> np.ndarray:
     edges, padded = np.column_stack([starts, ends]).ravel(), np.append(shingles, np.uint64(0))
     factors = odd_factors(banding.bands * banding.rows)

@@ -4,7 +4,7 @@ import pytest
 
 from cairnway.llm.paragraph_dedup import Banding, dedup_paragraphs, tune_bands
 from tests.llm import naive
-from tests.llm.corpora import by_id, documents, edited, prose
+from tests.llm.corpora import by_id, documents, edited, in_lines, prose
 
 
 def test_bands_are_as_selective_as_the_recall_allows():
@@ -43,7 +43,7 @@ def test_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
     assert sum(left[doc_id] == "" for doc_id in range(300, 600)) >= 292
 
 
-def test_a_passage_inside_paragraphs_is_cut_and_nothing_else(spark):
+def test_a_passage_inside_paragraphs_is_cut_whole_and_nothing_else(spark):
     random = Random(8)
     passages = [[f"p{number}-{i}" for i in range(49 + number)] for number in range(20)]
     hosts = [prose(random, random.randrange(90)) + passages[i % 20] + prose(random, 70) for i in range(60)]
@@ -51,7 +51,27 @@ def test_a_passage_inside_paragraphs_is_cut_and_nothing_else(spark):
     left = by_id(dedup_paragraphs(documents(spark, [*map(" ".join, hosts), *clean, "la " * 9000])), "text")
     assert [left[doc_id].split() for doc_id in range(20)] == hosts[:20]
     for doc_id in range(20, 60):
-        assert set(hosts[doc_id]) - set(left[doc_id].split()) <= set(passages[doc_id % 20])
-        assert len(hosts[doc_id]) - len(left[doc_id].split()) >= 25
+        assert left[doc_id] == " ".join(word for word in hosts[doc_id] if word not in passages[doc_id % 20])
     assert [left[60 + i] for i in range(len(clean))] == [text or "" for text in clean]
     assert len(left[66]) < 100
+
+
+@pytest.mark.parametrize("task_rows", [10**6, 20])
+def test_a_common_passage_is_cut_to_its_ends_wherever_it_stands(spark, limit_task_rows, task_rows):
+    """The lines are too short to be paragraphs, which would go whole for being similar."""
+    limit_task_rows(task_rows)
+    words = [f"pé{i}" for i in range(70)]
+    passage, shouted = in_lines(words, 10), in_lines(words, 9).replace("p", "P")
+    cases = [
+        (f"first {passage} last", f"first {passage} last"),
+        (passage, ""),
+        (f"{passage} after", "after"),
+        (f"before\n{passage}", "before\n"),
+        (f"a {shouted}\tb", "a \tb"),
+        (f"c {passage} d {passage} e", "c d e"),
+        (f"f first {passage} last g", "f g"),
+        (f"h {in_lines(words[7:61], 12)} i", "h i"),
+        *((f"x{n} {passage} y{n}", f"x{n} y{n}") for n in range(60)),
+    ]
+    texts, expected = zip(*cases, strict=True)
+    assert by_id(dedup_paragraphs(documents(spark, list(texts))), "text") == dict(enumerate(expected))
