@@ -194,6 +194,8 @@ def _fit(batches: Iterable[pa.RecordBatch], dimensions: int, steps: int, learnin
     examples = _gather_examples(batches)
     random = np.random.default_rng(0)
     embeddings = np.zeros((2**_BUCKET_BITS, dimensions), "<f4")
+    # NumPy stores a vector faster as one opaque value than as a row of numbers.
+    slots = embeddings.view(f"V{embeddings[0].nbytes}")
     output, bias = random.normal(size=(2, dimensions)).astype("<f4"), np.zeros(2, "<f4")
     epochs = [random.permutation(len(examples)) for _ in range(0, steps, len(examples))]
     for step, index in enumerate(np.concatenate(epochs)[:steps]):
@@ -204,7 +206,8 @@ def _fit(batches: Iterable[pa.RecordBatch], dimensions: int, steps: int, learnin
         error = np.exp(logits - np.logaddexp(*logits))
         error[label] -= 1
         error *= learning_rate * (1 - step / steps)
-        embeddings[buckets] = vectors - np.outer(shares, _EMBEDDING_BOOST * error @ output)
+        vectors -= np.einsum("i,j->ij", shares, _EMBEDDING_BOOST * error @ output)
+        slots.put(buckets, vectors.view(slots.dtype))
         output -= np.outer(error, hidden)
         bias -= error
     return pa.record_batch({"weights": [weights.tobytes() for weights in (embeddings, output, bias)]})
