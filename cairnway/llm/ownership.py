@@ -3,15 +3,22 @@
 A corpus has about as many shingles as words. As rows they would cost several times the text to
 shuffle, so they travel in packed arrays, four bytes to a key, to buckets of bounded size. Each chunk
 of text sends a key once, however often it holds it.
+
+A large corpus has more buckets than a chunk has keys, and a common key comes from millions of
+chunks. So no sender addresses more than a fixed number of receivers: keys pass through relays, each
+of which merges what some senders hold for a range of buckets. One level of relays serves 16 million
+buckets, enough for the shingles of 200 TB.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.llm.arrays import binary_column, changes, flat_bytes, run_bounds, sort_with_order
@@ -22,6 +29,8 @@ from cairnway.session import SHUFFLE_PARTITIONS
 _KEYS_PER_BUCKET = 2**21
 _MIN_BUCKETS = 64
 _KEY_BITS = 31
+_FAN_OUT_BITS = 12
+_PARCEL = "receiver bigint, keys binary, owners binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -29,10 +38,11 @@ class KeySpace:
     """Shortens hashes to a bucket and 31 bits.
 
     About one key in a thousand then meets another by chance. That can make a key look shared, never
-    the reverse.
+    the reverse. A sender addresses at most 2 ** `fan_out_bits` receivers, which does not affect the result.
     """
 
     buckets: int
+    fan_out_bits: int = _FAN_OUT_BITS
 
     @classmethod
     def for_about(cls, keys: int, spark: SparkSession) -> KeySpace:
@@ -54,23 +64,32 @@ class KeySpace:
         `report` gets a bucket's distinct keys, the least owner of each and whether it has others,
         and makes the columns of `schema` from them.
         """
+        # At each level, 2 ** spread receivers share the keys of as many buckets. At the last, each has its own.
+        spreads = [*range((self.buckets - 1).bit_length() - self.fan_out_bits, 0, -self.fan_out_bits), 0]
 
         def send(chunk: pa.RecordBatch) -> dict:
             hashes, owners = holdings(chunk)
-            return _parcels(self.shorten(hashes), owners)
+            # A retried task may cut its chunks elsewhere, but must send each key the same way.
+            sender = TaskContext.get().partitionId()
+            return _parcels(self.shorten(hashes), owners, np.zeros(len(owners), bool), sender, spreads[0])
+
+        def relay(spread: int, parcels: pa.Table) -> pa.Table:
+            return pa.table(_parcels(*_unpack(parcels, "<i8"), parcels["receiver"][0].as_py(), spread))
 
         def receive(parcels: pa.Table) -> pa.Table:
-            packed, owners, counts = (
-                flat_bytes(parcels[name].combine_chunks())[0].view(kind)
-                for name, kind in (("keys", "<u4"), ("owners", "<i8"), ("counts", "<u4"))
-            )
-            keys, owners = (packed >> 1).astype(np.int64), np.repeat(owners, counts)
-            is_picked, is_shared = _least_owners(keys, owners, packed & 1 == 1)
-            keys |= parcels["bucket"][0].as_py() << _KEY_BITS
+            keys, owners, known_shared = _unpack(parcels, "<u4")
+            is_picked, is_shared = _least_owners(keys, owners, known_shared)
+            keys |= parcels["receiver"][0].as_py() << _KEY_BITS
             return pa.table(report(keys[is_picked], owners[is_picked], is_shared[is_picked]))
 
-        parcels = map_chunks(texts, send, "bucket bigint, keys binary, owners binary, counts binary")
-        return spread_out(parcels, "bucket").groupBy("bucket").applyInArrow(receive, schema)
+        parcels = map_chunks(texts, send, _PARCEL)
+        for spread in spreads[1:]:
+            parcels = _deliver(parcels, partial(relay, spread), _PARCEL)
+        return _deliver(parcels, receive, schema)
+
+
+def _deliver(parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return spread_out(parcels, "receiver").groupBy("receiver").applyInArrow(lambda group: work(group), schema)
 
 
 def _least_owners(keys: np.ndarray, owners: np.ndarray, known_shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,17 +107,30 @@ def _least_owners(keys: np.ndarray, owners: np.ndarray, known_shared: np.ndarray
     return is_picked, is_shared
 
 
-def _parcels(keys: np.ndarray, owners: np.ndarray) -> dict:
-    """A row per bucket: its keys, with the lowest bit set if shared, and their run-length coded owners."""
-    is_picked, is_shared = _least_owners(keys, owners, np.zeros(len(keys), bool))
-    packed = (keys << 1).astype("<u4") | is_shared
-    buckets, order = sort_with_order(keys[is_picked] >> _KEY_BITS)
+def _parcels(keys: np.ndarray, owners: np.ndarray, known_shared: np.ndarray, sender: int, spread: int) -> dict:
+    """A row per range of 2 ** `spread` buckets: its keys, with the lowest bit set if shared, and their owners.
+
+    The sender's number picks the receiver within the range. Owners are run-length coded, and a key
+    leaves its bucket out once the receiver implies it.
+    """
+    is_picked, is_shared = _least_owners(keys, owners, known_shared)
+    packed = (keys << 1).astype("<i8" if spread else "<u4") | is_shared
+    bucket_ranges, order = sort_with_order(keys[is_picked] >> (_KEY_BITS + spread))
     owners = owners[is_picked][order]
-    bounds, runs = run_bounds(buckets), run_bounds(buckets, owners)
+    bounds, runs = run_bounds(bucket_ranges), run_bounds(bucket_ranges, owners)
     runs_before = np.searchsorted(runs, bounds)
     return {
-        "bucket": buckets[bounds[:-1]],
-        "keys": binary_column(packed[is_picked][order], 4 * bounds),
+        "receiver": (bucket_ranges[bounds[:-1]] << spread) + sender % 2**spread,
+        "keys": binary_column(packed[is_picked][order], packed.itemsize * bounds),
         "owners": binary_column(owners[runs[:-1]].astype("<i8"), 8 * runs_before),
         "counts": binary_column(np.diff(runs).astype("<u4"), 4 * runs_before),
     }
+
+
+def _unpack(parcels: pa.Table, key_type: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of some parcels, their owners, and which of them a sender already found shared."""
+    packed, owners, counts = (
+        flat_bytes(parcels[name].combine_chunks())[0].view(kind)
+        for name, kind in (("keys", key_type), ("owners", "<i8"), ("counts", "<u4"))
+    )
+    return (packed >> 1).astype(np.int64), np.repeat(owners, counts), packed & 1 == 1
