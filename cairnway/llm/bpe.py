@@ -92,8 +92,11 @@ def encode(docs: Documents, tokenizer: ByteBpe, max_common_words: int = 2**19) -
         .groupBy("doc_id")
         .agg(F.expr("sort_array(collect_list(struct(position, ids))).ids AS rare_ids"))
     )
-    outlines = map_chunks(corpus.texts, outline, "doc_id bigint, text binary").join(rare_ids, "doc_id", "left")
-    return map_chunks(outlines, fill_in, "doc_id bigint, ids array<int>, packed binary", 2 * CACHED_BYTES)
+    outlines = map_chunks(corpus.texts, outline, "doc_id bigint, text binary")
+    # Nested lists are far larger in memory than their files suggest, and a broadcast of them would
+    # also put the Python workers before and after the join into one task.
+    joined = outlines.join(rare_ids.hint("merge"), "doc_id", "left")
+    return map_chunks(joined, fill_in, "doc_id bigint, ids array<int>, packed binary", 2 * CACHED_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:

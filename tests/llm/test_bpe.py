@@ -28,6 +28,13 @@ def test_ids_are_the_librarys_and_decode_to_the_text(corpus, texts, tokenizer, t
     assert by_id(encoded, "ids", "text") == {doc_id: (token_ids[doc_id], text or "") for doc_id, text in texts.items()}
 
 
+def test_the_ids_of_rare_words_are_not_broadcast_however_small_their_files(corpus, tokenizer, capsys):
+    bpe.encode(corpus, tokenizer).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_each_distinct_word_has_one_row(spark, tokenizer, library):
     table = rows_of(bpe.word_table(documents(spark, ["so so so.", "so."]), tokenizer), "word")
     expected = {" so": 2, ".": 2, "so": 2}
