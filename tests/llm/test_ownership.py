@@ -5,7 +5,11 @@ import pytest
 
 from cairnway.llm import ownership
 from cairnway.llm.arrays import mix
+from cairnway.llm.jaccard_join import jaccard_join
 from cairnway.llm.ownership import KeySpace
+from cairnway.llm.repeat_dedup import dedup_repeats
+from tests.llm import naive
+from tests.llm.corpora import by_id
 
 SENDERS = 16
 DOCUMENTS = 160
@@ -53,3 +57,19 @@ def test_a_key_that_every_sender_holds_crowds_no_receiver(spark, monkeypatch):
 
 def test_no_texts_give_no_keys(spark):
     assert tally(spark, KeySpace(100, 2), documents=0) == []
+
+
+@pytest.fixture
+def relayed(monkeypatch):
+    monkeypatch.setattr(KeySpace, "for_about", staticmethod(lambda keys, spark: KeySpace(50, fan_out_bits=2)))
+
+
+@pytest.mark.usefixtures("relayed")
+def test_the_jaccard_join_loses_no_link_through_relays(corpus, texts):
+    found = by_id(jaccard_join(corpus), "n_shingles", "component_id", "n_links")
+    assert found == naive.jaccard_groups(texts, 5, 0.8)
+
+
+@pytest.mark.usefixtures("relayed")
+def test_no_repeat_is_lost_through_relays(corpus, texts):
+    assert by_id(dedup_repeats(corpus), "spans", "kept") == naive.without_repeats(texts, 100)
