@@ -99,3 +99,36 @@ def equal_text_groups(texts: Texts) -> dict[int, tuple[int, int, bool]]:
     for doc_id, text in texts.items():
         groups[re.sub(rb"\s+", b" ", utf8(text))].append(doc_id)
     return {doc_id: (min(ids), len(ids), doc_id == min(ids)) for ids in groups.values() for doc_id in ids}
+
+
+def periodic_runs(words, min_words=2):
+    """(start, length, period) of every run, by trying each period at each position."""
+    found = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        for i in range(len(words) - period + 1):
+            if i == len(words) - period or words[i] != words[i + period]:
+                if i - start + period >= max(min_words, 2 * period):
+                    found.setdefault((start, i - start + period), period)
+                start = i + 1
+    return sorted(((*stretch, period) for stretch, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def one_edit_apart(word, other):
+    short, long = sorted((word, other), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long, strict=True)) == 1
+    first = next((i for i, letter in enumerate(short) if letter != long[i]), len(short))
+    return short == long[:first] + long[first + 1 :]
+
+
+def spelling_forms(counts, ratio=2):
+    """Per word: form, root, n, n_near and form_n, from comparing all pairs."""
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= ratio * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return {w: (forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()}
