@@ -8,7 +8,8 @@ group is hot the plan is just the plain window.
 
 However many scans follow each other, the result shuffles the table once, by key and block. Before
 that it is read once for a sample, and its hot groups are stored once, sorted in their blocks. Each
-scan fills its small table from that copy, without sorting or shuffling it again.
+scan fills its small table from that copy, without sorting or shuffling it again. A group so large
+that even its sample, or its table of blocks, would overfill a task is cut in the same way, level by level.
 
     tracks = Sequences.of(points, keys=("archive_id", "track_uid"), order=("time", "point_id"))
     rises = tracks.scan(earlier=before("ele")).with_columns(rise="greatest(ele - earlier, 0)")
@@ -27,14 +28,17 @@ from pyspark.sql import functions as F
 
 from cairnway.functions import as_column, named
 from cairnway.operators.skew import MAX_BLOCKS, Measured, cuts_passed, measure
-from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, checkpoint_sorted
+from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, checkpoint_sorted, row_count, task_rows
 
-# 0 in a group that is not cut. Otherwise unique among all groups, and rising in the group's order.
+# 0 in a group that is not cut. Otherwise counted from 1 through all hot groups, in each group's order.
 BLOCK = "_block"
 IN_HOT_GROUP = f"{BLOCK} > 0"
 
 _WHOLE = "_whole"
 _MAX_PREFILTER_VALUES = 10_000
+# A sample may always put this many rows into a task, so that each level is far smaller than the one below.
+_LEAST_SAMPLE_LIMIT = 1024
+_BLOCKS_PER_FILE = 8
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -77,7 +81,7 @@ def _aggregate(function: str, value: Column | str, rows: str, blocks: str, merge
 
 def running_sum(value: Column | str) -> Scan:
     """The sum of a non-null value up to and including this row."""
-    return _aggregate("sum", value, _SO_FAR, _EARLIER, "{within} + coalesce({across}, 0)")
+    return _aggregate("sum", value, _SO_FAR, _EARLIER, "coalesce({within}, 0) + coalesce({across}, 0)")
 
 
 def running_count(condition: str = "true") -> Scan:
@@ -101,18 +105,28 @@ def group_min(value: Column | str) -> Scan:
 
 
 @dataclass(frozen=True)
-class HotGroups:
-    """Where the hot groups are cut.
+class Cuts:
+    """Where the hot groups are cut: `places` has the `_place` of each `_group` and `_cut_no`, from 1.
 
-    `cuts` has a row per hot `_group` with the sorted places of its `_cuts` and its `_first_block`.
-    `prefilter` holds for all their rows, and is simple enough to reach the Parquet scan.
+    `outline` has for each group its `_first_block` and, as `_cuts`, every `stride`-th place: few enough to
+    broadcast. `prefilter` holds for all rows of hot groups, and is simple enough to reach the Parquet scan.
     """
 
-    cuts: DataFrame
-    most_cuts: int
-    blocks: int
+    places: DataFrame
+    outline: DataFrame
+    stride: int
+    most: int
     prefilter: Column
 
+
+@dataclass(frozen=True)
+class HotGroups:
+    """Each hot `_group` with its `_first_block` and `_last_block`. Rows that come with their blocks need no `cuts`."""
+
+    groups: DataFrame
+    blocks: int
+    cuts: Cuts | None = None
+
     @property
     def are_few(self) -> bool:
         return self.blocks <= MAX_BLOCKS
@@ -129,6 +143,7 @@ class Sequences:
     `order` must tell the rows of a group apart. Null keys match each other. `size` is a generous
     estimate of the number of rows, and no group is left whole that may have more than `limit`.
     `hot_rows` gives the rows of `frame` that are in hot groups, and stores them when first called.
+    A frame that `is_partitioned` by key and block has the block column even if no group is hot.
     """
 
     frame: DataFrame
@@ -138,21 +153,46 @@ class Sequences:
     limit: int
     hot: HotGroups | None = None
     hot_rows: Callable[[], DataFrame] | None = None
+    is_partitioned: bool = False
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], source_rows: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        source_rows: int | None = None,
+        limit: int | None = None,
     ) -> Sequences:
-        """Group and order `rows`, cutting hot groups. See `skew.measure` for `source_rows`."""
-        measured = measure(rows, named(_group=_group_of(keys), place=_place_in(order)), source_rows)
+        """Group and order `rows`, cutting hot groups. See `skew.measure` for `source_rows` and `limit`."""
+        measured = measure(rows, [*keys, *named(_place=_place_in(order))], source_rows, limit)
         whole = cls(measured.frame, tuple(keys), tuple(order), measured.size, measured.limit)
-        hot = None if measured.fits_one_task else _find_hot_groups(measured, keys[0])
+        hot = None if measured.fits_one_task else _find_hot_groups(measured, keys)
         return replace(whole, hot=hot).over(measured.frame)
 
     @classmethod
-    def of_whole(cls, rows: DataFrame, order: Sequence[str]) -> Sequences:
+    def of_whole(cls, rows: DataFrame, order: Sequence[str], source_rows: int | None = None) -> Sequences:
         """All of `rows`, checkpointed, as a single group. It is cut like any other if it is large."""
-        return cls.of(checkpoint(rows.withColumn(_WHOLE, F.lit(0))), (_WHOLE,), order)
+        return cls.of(checkpoint(rows.withColumn(_WHOLE, F.lit(0))), (_WHOLE,), order, source_rows)
+
+    @classmethod
+    def of_partitioned(
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, blocks: int
+    ) -> Sequences:
+        """The frame of `partitioned`, read back from a table in buckets. No block number exceeds `blocks`."""
+        whole = cls(frame, tuple(keys), tuple(order), size, task_rows(frame.sparkSession), is_partitioned=True)
+        if not blocks:
+            return whole
+        hot_rows, ends = frame.where(IN_HOT_GROUP), named(_first_block=f"min({BLOCK})", _last_block=f"max({BLOCK})")
+        groups = whole._with_group(hot_rows).groupBy("_group").agg(*ends)
+        return replace(whole, hot=HotGroups(groups, blocks), hot_rows=lambda: hot_rows)
+
+    @property
+    def partitions(self) -> int:
+        """How many partitions suit these rows."""
+        spark = self.frame.sparkSession
+        needed = max(spark.sparkContext.defaultParallelism, self.size // self.limit)
+        return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
     @property
     def rows(self) -> DataFrame:
@@ -161,13 +201,13 @@ class Sequences:
 
     @property
     def is_cut(self) -> bool:
-        """Whether some group spans several blocks. Only then does `frame` have the block column."""
+        """Whether some group spans several blocks. If so, `frame` has the block column."""
         return self.hot is not None
 
     @property
     def block_keys(self) -> list[str]:
         """Columns of `frame` whose groups are small enough for one task."""
-        return [*self.keys, BLOCK] if self.is_cut else list(self.keys)
+        return [*self.keys, BLOCK] if self.is_cut or self.is_partitioned else list(self.keys)
 
     @property
     def ordinary_groups(self) -> Sequences:
@@ -183,7 +223,8 @@ class Sequences:
         """The same groups and blocks for a table computed from these rows, without sampling again."""
         if not self.is_cut:
             return replace(self, frame=rows)
-        hot_rows = cache(lambda: self._sorted(self._in_blocks(rows.where(self.hot.prefilter)).where(IN_HOT_GROUP)))
+        candidates = rows.where(self.hot.cuts.prefilter)
+        hot_rows = cache(lambda: self._sorted(self._in_blocks(candidates).where(IN_HOT_GROUP)))
         return replace(self, frame=self._in_blocks(rows), hot_rows=hot_rows)
 
     def stored(self) -> Sequences:
@@ -191,6 +232,12 @@ class Sequences:
         frame = self._sorted(self.frame)
         return replace(self, frame=frame, hot_rows=(lambda: frame.where(IN_HOT_GROUP)) if self.is_cut else None)
 
+    def partitioned(self, count: int) -> Sequences:
+        """The rows in `count` partitions by key and block, to be stored in as many buckets."""
+        # A constant would be folded into the partitioning, which no join on the block would then recognise.
+        frame = self.frame if self.is_cut else self.frame.withColumn(BLOCK, F.expr("explode(array(0L))"))
+        return replace(self, frame=frame.repartition(count, *self.keys, BLOCK), is_partitioned=True)
+
     def where(self, condition: Column | str) -> Sequences:
         return self._map(lambda frame: frame.where(condition))
 
@@ -221,9 +268,14 @@ class Sequences:
     def attach(self, table: DataFrame, how: str = "inner") -> Sequences:
         """Join a table with one row per group. The rows stay where the windows need them."""
         if self.is_cut:
-            blocks = self.hot.cuts.selectExpr("_group", "sequence(_first_block, _first_block + size(_cuts)) AS _blocks")
+            blocks = self.hot.groups.selectExpr("_group", "sequence(_first_block, _last_block) AS _blocks")
             spread = self._with_group(table).join(self.hot.per_block(blocks), "_group", "left")
             table = checkpoint(spread.selectExpr(*table.columns, f"explode(coalesce(_blocks, array(0L))) AS {BLOCK}"))
+        elif self.is_partitioned:
+            table = table.withColumn(BLOCK, F.expr("explode(array(0L))"))
+        if self.is_partitioned:
+            # After a broadcast join Spark would give up reading bucket by bucket.
+            table = table.hint("shuffle_hash")
 
         def join(frame: DataFrame) -> DataFrame:
             joined = frame.join(table, self.block_keys, how)
@@ -232,57 +284,51 @@ class Sequences:
         return self._map(join)
 
     def sorted_rows(self, *columns: str) -> DataFrame:
-        """Some columns after a scan, which has brought each group or block together, sorted for writing out.
+        """Some columns after a scan, sorted for writing: read partition by partition, each group is whole and in order.
 
-        If `is_cut`, there is also `block`, a text that rises along a hot group; write a folder for each.
+        Ordinary groups stay where the scan put them. Only the blocks of hot ones move, several to a partition.
         """
         order = [*self.keys, *map(F.expr, self.order)]
+        ordinary = self.ordinary_groups.frame.sortWithinPartitions(order).select(*columns)
         if not self.is_cut:
-            return self.frame.sortWithinPartitions(order).select(*columns)
-        named_blocks = self.frame.withColumn("block", F.lpad(F.col(BLOCK).cast("string"), 19, "0"))
-        return named_blocks.sortWithinPartitions("block", *order).select(*columns, "block")
+            return ordinary
+        file_no = F.expr(f"int(({BLOCK} - 1) DIV {_BLOCKS_PER_FILE})")
+        hot = self.hot_rows().repartitionById(math.ceil(self.hot.blocks / _BLOCKS_PER_FILE), file_no)
+        return ordinary.union(hot.sortWithinPartitions(BLOCK, *order).select(*columns))
 
     def _map(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
         hot_rows = cache(lambda: change(self.hot_rows())) if self.is_cut else None
         return replace(self, frame=change(self.frame), hot_rows=hot_rows)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        needed = max(spark.sparkContext.defaultParallelism, self.size // self.limit)
-        partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-        return checkpoint_sorted(rows, partitions, self.block_keys, self.order)
+        return checkpoint_sorted(rows, self.partitions, self.block_keys, self.order)
 
     def _with_group(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_group", F.expr(_group_of(self.keys)))
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        hot, place, grouped = self.hot, _place_in(self.order), self._with_group(rows)
-        if hot.are_few:
-            placed = cuts_passed(grouped.join(F.broadcast(hot.cuts), "_group", "left"), place, hot.most_cuts)
-        else:
-            # Every so many cuts are few enough to broadcast. They divide the groups into sections, each
-            # small enough to be joined to its own cuts by a shuffle.
-            stride = math.ceil(hot.blocks / MAX_BLOCKS)
-            outer = hot.cuts.selectExpr("_group", f"filter(_cuts, (cut, i) -> (i + 1) % {stride} = 0) AS _cuts")
-            inner = hot.cuts.selectExpr("*", f"explode(sequence(0, size(_cuts), {stride})) AS _section").selectExpr(
-                "_group", "_section", f"slice(_cuts, _section + 1, {stride - 1}) AS _cuts", "_first_block"
-            )
-            outlined = grouped.join(F.broadcast(outer.where("size(_cuts) > 0")), "_group", "left")
-            sections = cuts_passed(outlined, place, hot.most_cuts // stride).drop("_cuts")
-            sections = sections.withColumn("_section", F.col("_passed") * stride)
-            placed = cuts_passed(sections.join(inner, ["_group", "_section"], "left"), place, stride - 1)
-            placed = placed.withColumn("_passed", F.expr("_section + _passed"))
+        cuts, place = self.hot.cuts, _place_in(self.order)
+        outlined = self._with_group(rows).join(F.broadcast(cuts.outline), "_group", "left")
+        placed = cuts_passed(outlined, place, cuts.most // cuts.stride)
+        if cuts.stride > 1:
+            # The outline divides the groups into sections, each small enough to be joined to its own cuts by a shuffle.
+            inner = cuts.places.where(f"_cut_no % {cuts.stride} != 0")
+            inner = inner.groupBy("_group", F.expr(f"int(_cut_no DIV {cuts.stride}) AS _section"))
+            inner = inner.agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
+            sections = placed.drop("_cuts").withColumnRenamed("_passed", "_section")
+            placed = cuts_passed(sections.join(inner, ["_group", "_section"], "left"), place, cuts.stride - 1)
+            placed = placed.withColumn("_passed", F.expr(f"_section * {cuts.stride} + _passed"))
         return placed.select(*rows.columns, F.expr(f"coalesce(_first_block + _passed, 0) AS {BLOCK}"))
 
     def _across_blocks(self, scans: dict[str, Scan], inputs: dict[str, str]) -> DataFrame:
         """One row per block of a hot group, with what each scan takes from the other blocks."""
-        window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {BLOCK}"
         summaries, carried = {}, {}
         for name, scan in scans.items():
             summaries[inputs[name]] = scan.summary.format(value=inputs[name], place=_place_in(self.order))
-            carried[inputs[name]] = scan.across.format(value=inputs[name], window=window)
-        blocks = self.hot_rows().groupBy(*self.block_keys).agg(*named(**summaries))
-        return checkpoint(blocks.select(BLOCK, *named(_group=_group_of(self.keys), **carried)))
+            carried[inputs[name]] = replace(scan, value=inputs[name], within=scan.across)
+        blocks = self.hot_rows().groupBy(*self.block_keys).agg(*named(**summaries)).withColumnRenamed(BLOCK, "_place")
+        scanned = _level_above(blocks, self.keys, self.hot.blocks, self.limit).scan(**carried).rows
+        return checkpoint(scanned.select(*named(**{BLOCK: "_place"}, _group=_group_of(self.keys)), *carried))
 
 
 def _group_of(keys: Sequence[str]) -> str:
@@ -293,23 +339,28 @@ def _place_in(order: Sequence[str]) -> str:
     return f"struct({', '.join(f'{column} AS place_{i}' for i, column in enumerate(order))})"
 
 
-def _find_hot_groups(measured: Measured, leading_key: str) -> HotGroups | None:
-    cuts = checkpoint(
-        measured.sample.selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY _group ORDER BY place) AS rank",
-            "count(*) OVER (PARTITION BY _group) AS sampled",
-        )
-        .where(f"sampled > {measured.hot_samples} AND rank % {measured.samples_per_block} = 0")
-        .groupBy("_group")
-        .agg(F.expr("sort_array(collect_list(place)) AS _cuts"))
-        # In one partition the hot groups get consecutive ids, which leaves room for their blocks.
-        .repartition(1)
-        .selectExpr("*", "shiftleft(monotonically_increasing_id(), 32) + 1 AS _first_block")
+def _level_above(rows: DataFrame, keys: Sequence[str], size: int, limit: int) -> Sequences:
+    """A sample or a table of blocks, of at most `size` rows, in order of `_place`."""
+    return Sequences.of(rows, keys, ("_place",), size, max(limit, _LEAST_SAMPLE_LIMIT))
+
+
+def _find_hot_groups(measured: Measured, keys: Sequence[str]) -> HotGroups | None:
+    step, group = measured.samples_per_block, f"{_group_of(keys)} AS _group"
+    places = checkpoint(
+        _level_above(measured.sample, keys, row_count(measured.sample), measured.limit)
+        .scan(_rank=running_count(), _sampled=group_sum("1"))
+        .rows.where(f"_sampled > {measured.hot_samples} AND _rank % {step} = 0")
+        .selectExpr(group, "_place", f"_rank DIV {step} AS _cut_no", f"_sampled DIV {step} + 1 AS _blocks")
     )
-    leading_values = f"slice(collect_set(_group.{leading_key}), 1, {_MAX_PREFILTER_VALUES + 1})"
-    most_cuts, blocks, values = cuts.selectExpr("max(size(_cuts))", "sum(size(_cuts) + 1)", leading_values).first()
-    if most_cuts is None:
+    groups = places.where("_cut_no = 1").selectExpr(f"_cut_no AS {_WHOLE}", "_group AS _place", "_blocks")
+    leading_values = f"slice(collect_set(_place.{keys[0]}), 1, {_MAX_PREFILTER_VALUES + 1})"
+    count, blocks, most, values = groups.selectExpr("count(*)", "sum(_blocks)", "max(_blocks)", leading_values).first()
+    if not count:
         return None
-    is_listed = F.col(leading_key).isin(values) if len(values) <= _MAX_PREFILTER_VALUES else F.lit(True)
-    return HotGroups(cuts, most_cuts, blocks, is_listed | F.col(leading_key).isNull())
+    numbered = _level_above(groups, (_WHOLE,), count, measured.limit).scan(_last_block=running_sum("_blocks")).rows
+    numbered = numbered.selectExpr("_place AS _group", "_last_block - _blocks + 1 AS _first_block", "_last_block")
+    stride = math.ceil(blocks / MAX_BLOCKS)
+    outer = F.expr(f"sort_array(collect_list(if(_cut_no % {stride} = 0, _place, NULL))) AS _cuts")
+    outline = checkpoint(numbered.join(places.groupBy("_group").agg(outer), "_group"))
+    is_listed = F.col(keys[0]).isin(values) if len(values) <= _MAX_PREFILTER_VALUES else F.lit(True)
+    return HotGroups(outline, blocks, Cuts(places, outline, stride, most - 1, is_listed | F.col(keys[0]).isNull()))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, task_rows
+from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, row_count, task_rows
 
 # A hot key is divided into blocks, several to a task so that they spread evenly. Tables with a row per
 # hot key or per block are broadcast only while they have at most this many.
@@ -63,21 +63,23 @@ class Measured:
         return 4 * math.sqrt((samples + 1) * (1 - self.sampled_share))
 
 
-def measure(frame: DataFrame, sampled: Sequence[Column | str], source_rows: int | None = None) -> Measured:
+def measure(
+    frame: DataFrame, sampled: Sequence[Column | str], source_rows: int | None = None, limit: int | None = None
+) -> Measured:
     """Size up a table before grouping it. One pass keeps a sample of the `sampled` columns, which answers the rest.
 
     Pass `source_rows` for a table that is costly to compute and in which no key has more rows than
     that. A small bound settles the matter; otherwise the table is checkpointed, so that sampling does
-    not compute it again.
+    not compute it again. `limit` stands in for the session's rows per task.
     """
-    limit = task_rows(frame.sparkSession)
+    limit = limit or task_rows(frame.sparkSession)
     if source_rows is not None:
         if source_rows <= limit:
             return Measured(frame, source_rows, limit)
         frame = checkpoint(frame)
     unsized = Measured(frame, 0, limit)
     sample = checkpoint(frame.sample(unsized.sampled_share, seed=0).select(*sampled))
-    drawn = sample.count()
+    drawn = row_count(sample)
     return Measured(frame, math.ceil((drawn + unsized.sampling_error(drawn)) / unsized.sampled_share), limit, sample)
 
 
@@ -160,7 +162,7 @@ def join_summary(
     """
     if size is None:
         summary = checkpoint(summary)
-        size = summary.count()
+        size = row_count(summary)
     if size <= task_rows(rows.sparkSession) // 4:
         return rows.join(F.broadcast(summary), list(keys), how)
     return lookup(rows, summary, keys, how, spread_by)

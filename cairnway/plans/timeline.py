@@ -32,12 +32,8 @@ def coarse_tracks(points: DataFrame, keep_breaks: bool = False) -> DataFrame:
 
 
 def build_fine_timeline(points: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store `timeline_fine`, in time order within each archive.
-
-    An archive too large for one task is spread over subfolders whose names rise with time.
-    """
-    tracks = fine_tracks(points)
-    return warehouse.store("timeline_fine", tracks, folders_by={"block"} & set(tracks.columns)).drop("block")
+    """Store `timeline_fine`. Read in the order of their part numbers, its files give each archive in time order."""
+    return warehouse.store("timeline_fine", fine_tracks(points))
 
 
 def build_coarse_timeline(points: DataFrame, warehouse: Warehouse) -> DataFrame:

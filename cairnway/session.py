@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping, Sequence
-from weakref import WeakSet
+import time
+from collections.abc import Callable, Mapping, Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -23,13 +24,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets windows over a bucketed table rely on the order of its files.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_checkpoints: WeakSet[DataFrame] = WeakSet()
+_OBSERVATION_WAIT_S = 120
+
+# Each checkpoint with its number of rows, once that is known.
+_checkpoints: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
 _planning = threading.Lock()
 
 
@@ -77,10 +83,35 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     stored = frame.checkpoint()
-    _checkpoints.add(stored)
+    _checkpoints[stored] = None
     return stored
 
 
+def row_count(frame: DataFrame) -> int:
+    """The number of rows. A checkpoint is counted only once."""
+    if frame not in _checkpoints:
+        return frame.count()
+    if _checkpoints[frame] is None:
+        _checkpoints[frame] = frame.count()
+    return _checkpoints[frame]
+
+
+def observe(frame: DataFrame, aggregates: Sequence[Column]) -> tuple[DataFrame, Callable[[], dict]]:
+    """The same rows, and a function that gives their named `aggregates` once they are written, without a scan."""
+    observation = Observation()
+
+    def values() -> dict:
+        # They arrive by an event, which an overloaded driver may drop.
+        arrival, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_WAIT_S
+        while not arrival.isCompleted():
+            if time.monotonic() > deadline:
+                return frame.agg(*aggregates).first().asDict()
+            time.sleep(0.002)
+        return observation.get
+
+    return frame.observe(observation, *aggregates), values
+
+
 def checkpoint_sorted(frame: DataFrame, partitions: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Checkpoint `frame` grouped by `keys` and sorted, so that windows over it neither shuffle nor sort."""
     arranged = frame.repartition(partitions, *keys).sortWithinPartitions(*keys, *map(F.expr, order))

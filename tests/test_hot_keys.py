@@ -15,8 +15,10 @@ from cairnway.operators.pairing import join_many_to_many
 from cairnway.operators.quantiles import summarise
 from cairnway.operators.sequences import Sequences, after, before, group_min, group_sum, max_before, running_sum
 from cairnway.operators.skew import join_summary, lookup
+from cairnway.session import SHUFFLE_PARTITIONS, TASK_ROWS
 from tests.builders import frame, points, rows_of, track
 from tests.compare import assert_same_rows
+from tests.event_log import recorded
 
 SIZES = {"hot": 900, None: 400, "small": 7, "single": 1}
 
@@ -93,6 +95,23 @@ def test_no_block_is_larger_than_a_task_however_many_there_are(spark, limit_task
     assert groups.frame.groupBy(groups.block_keys).count().agg(F.max("count")).first()[0] <= 5000
 
 
+def test_no_task_sorts_the_whole_sample_or_all_blocks_of_a_huge_group(spark, tmp_path):
+    session = spark.newSession()
+    settings = {TASK_ROWS: 64, SHUFFLE_PARTITIONS: 24, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    rows = session.range(24_000).selectExpr("id DIV 23000 AS key", "id")
+    with recorded(spark, tmp_path) as work:
+        groups = Sequences.of(rows, ("key",), ("id",))
+        scanned = groups.scan(so_far=running_sum("id"), later=after("if(id % 9000 = 0, id, NULL)"), n=group_sum("1"))
+        found = rows_of(scanned.rows.where("key = 0"), "id")
+    # Every row is in the sample here, and the blocks alone are more than twice what a task sorts.
+    assert groups.hot.blocks > 3000 > 1.2 * work.most_in_a_window
+    assert [(row["so_far"], row["later"], row["n"]) for row in found] == [
+        (i * (i + 1) // 2, i // 9000 * 9000 + 9000 if i < 18_000 else None, 23_000) for i in range(23_000)
+    ]
+
+
 def test_quantiles_of_hot_and_ordinary_groups(table, rows, limit_task_rows):
     limit_task_rows(40)
     groups = Sequences.of(table, ("key",), ("id",))
