@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cairnway.functions import named
 from cairnway.functions.numbers import grid_cell, rounded
+from cairnway.operators.bloom import possibly_among
 from cairnway.operators.points import identified, union_sources
 from cairnway.operators.sequences import Sequences, group_sum
 from cairnway.operators.skew import lookup
@@ -19,6 +20,8 @@ from cairnway.sources.filesystem import checkpoint_as_table
 # Cells of about 11 m for recorded heights, and the terrain model's cells of about 220 m.
 GRID_CELLS_PER_DEGREE = 10_000
 TERRAIN_CELLS_PER_DEGREE = 500
+# Stored grids keep the cells of a tile of about 1.4 km together.
+GRID_TILE = ("shiftright(lat_cell, 7)", "shiftright(lon_cell, 7)")
 
 NEEDS_HEIGHT = f"ele IS NULL AND {POSITIONED}"
 
@@ -53,9 +56,10 @@ def fill_from_grid(
 ) -> DataFrame:
     """Give each null `ele` the mean of the heights recorded in its cell, and add `filled`.
 
-    If the cells that lack a height are few enough to broadcast, only their heights are aggregated and
-    no point is shuffled; otherwise only the points that lack one are. If the result is `reused`, what
-    was found is checkpointed. Every known height counts, so mask implausible ones first if they should not.
+    Heights of cells that need none are dropped before the shuffle: exactly while the wanted cells are few
+    enough to broadcast, and by a Bloom filter of them beyond that. Of the points, at most those that lack
+    a height are shuffled. If the result is `reused`, what was found is checkpointed. Every known height
+    counts, so mask implausible ones first if they should not.
     """
     kept = checkpoint if reused else lambda frame: frame
     placed = points.withColumns(grid_cell(GRID_CELLS_PER_DEGREE, half_even))
@@ -69,7 +73,7 @@ def fill_from_grid(
         grid = kept(donors.join(F.broadcast(wanted), "_cell", "left_semi").groupBy("_cell").agg(mean))
         found = placed.join(F.broadcast(grid), "_cell", "left")
     else:
-        found = kept(lookup(wanting, donors.groupBy("_cell").agg(mean), ("_cell",)))
+        found = kept(lookup(wanting, possibly_among(donors, wanted, "_cell").groupBy("_cell").agg(mean), ("_cell",)))
         found = union_sources(placed.where(f"NOT ({NEEDS_HEIGHT})"), found)
     return found.withColumns(filled).select(*dict.fromkeys([*points.columns, "filled"]))
 
