@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -12,6 +13,8 @@ from cairnway.functions import named
 from cairnway.models.features import draw, track_features
 from cairnway.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("median_kmh", "distance_m", "duration_s")
 
 # Now and then one start spends its centres on a few outliers. The best of several is kept.
@@ -35,6 +38,8 @@ def fit(tracks: DataFrame, clusters: int = 4) -> DataFrame:
         earlier, (centres, costs) = centres, _recentred(placed, centres)
         if np.linalg.norm(centres - earlier, axis=2).max() < _SETTLED_SHIFT:
             break
+    else:
+        log.warning("The cluster centres have not settled after %d passes; the last ones are used", _MAX_PASSES)
     best = sorted(centres[costs.argmin()].tolist())
     model = named(means=F.lit(means), deviations=F.lit(deviations), centres=F.lit(best))
     return tracks.sparkSession.range(1, numPartitions=1).select(*model)
