@@ -3,6 +3,7 @@
 # One owner's collection of recordings. Times are only ever compared within an archive.
 ARCHIVE = ("archive_id",)
 TRACK = ("archive_id", "track_uid")
+FILE = ("archive_id", "path")
 CELL = ("lat_cell", "lon_cell")
 # Load order breaks ties between fixes of one instant.
 TIME_ORDER = ("time", "point_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cairnway.functions.identity import multiset_fingerprint
 from cairnway.operators.sequences import Sequences, running_count
+from cairnway.schemas import FILE
 from cairnway.sources.decoded import BadRecording
 from cairnway.sources.filesystem import Folder, task_filesystem, task_output
 from cairnway.sources.recordings import FILE_FORMAT, IS_RECORDING, decode_files
@@ -29,6 +30,8 @@ LISTING = (
     "file_no bigint"
 )
 
+FILE_IS_GONE = "the file is gone"
+
 # A name that file systems store as it is.
 _PLAIN_NAME = r"(?!\.\.?(/|\z))[^/\\\p{Cntrl}]+"
 _MAX_NAME_BYTES = 255
@@ -52,34 +55,31 @@ class RecordingFolder:
     def uri(self) -> str:
         return Folder(self.spark, self.root).uri
 
+    def snapshot(self) -> DataFrame:
+        """One row per recording with its `archive_id`, `path`, `stored_path`, `bytes` and `modified_ns`."""
+        return self._identified(list_files(self.spark, self.root, (".gpx", ".fit")))
+
     def listing(self, known: DataFrame | None = None) -> DataFrame:
         """One row per recording, in the schema `LISTING`. `file_no` counts them from 1 in load order.
 
         Files that are in the earlier listing `known` are left out, and the numbers go on from its last.
-
-        Executors do the listing, so it is not bounded by one machine's memory, and unlike Spark's file
-        sources it also finds empty files and names that start with a dot or an underscore.
         """
-        if not Folder(self.spark, self.root).exists():
-            raise FileNotFoundError(f"There is no folder {self.uri}")
-        entries = self.spark.sql("SELECT '' AS stored_path, true AS is_folder, 0L AS bytes, 0L AS modified_ns")
-        # The top levels are opened one by one, so that a large archive is shared among tasks.
-        for recursive in (False, False, True):
-            entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "stored_path")
-            entries = entries.mapInArrow(partial(_open_folders, uri=self.uri, recursive=recursive), _ENTRY)
-        files, last = entries.where("NOT is_folder").drop("is_folder"), 0
+        files, last = self.snapshot(), 0
         if known is not None:
-            files = files.join(known, "stored_path", "left_anti")
+            files = files.join(known, "stored_path", "left_anti").select(files.columns)
             last = known.selectExpr("coalesce(max(file_no), 0)").first()[0]
-        in_order = Sequences.of_whole(self._identified(files), ("file_id", "archive_id", "path"))
+        in_order = Sequences.of_whole(files, ("file_id", "archive_id", "path"))
         numbered = in_order.scan(file_no=running_count()).with_columns(file_no=f"file_no + {last}").rows
         return numbered.withColumn("file_id", F.coalesce("file_id", "file_no"))
 
     def decode(self, listing: DataFrame) -> DataFrame:
-        """`decode_files` for the files of a listing. Only their names are shuffled, and they may have any size."""
+        """`decode_files` for the files of a listing. Only their names are shuffled, and they may have any size.
+
+        A row without a `stored_path` has no points.
+        """
         cost = listing.selectExpr(f"coalesce(sum(bytes + {_OPEN_COST_BYTES}), 0)").first()[0]
         tasks = max(self.spark.sparkContext.defaultParallelism, cost // _TASK_BYTES)
-        files = listing.repartition(tasks, "stored_path").drop("bytes", "modified_ns")
+        files = listing.repartition(tasks, *FILE)
         return decode_files(files.withColumnRenamed("stored_path", "content"), _Opener(self.uri))
 
     def signature(self, listing: DataFrame) -> str:
@@ -100,8 +100,41 @@ class RecordingFolder:
         return files.selectExpr("bigint(NULL) AS file_id", f"{archive} AS archive_id", f"{path} AS path", "*")
 
 
-def _open_folders(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its recordings and, unless they are searched as well, its subfolders."""
+def list_files(spark: SparkSession, root: str, endings: tuple[str, ...]) -> DataFrame:
+    """The files of a tree with one of the lower-case `endings`: `stored_path`, `bytes` and `modified_ns`.
+
+    Executors do the listing, so it is not bounded by one machine's memory, and unlike Spark's file
+    sources it also finds empty files and names that start with a dot or an underscore.
+    """
+    if not (folder := Folder(spark, root)).exists():
+        raise FileNotFoundError(f"There is no folder {folder.uri}")
+    entries = spark.sql("SELECT '' AS stored_path, true AS is_folder, 0L AS bytes, 0L AS modified_ns")
+    # The top levels are opened one by one, so that a large archive is shared among tasks.
+    for recursive in (False, False, True):
+        open_folders = partial(_open_folders, uri=folder.uri, endings=endings, recursive=recursive)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "stored_path")
+        entries = entries.mapInArrow(open_folders, _ENTRY)
+    return entries.where("NOT is_folder").drop("is_folder")
+
+
+def snapshot_changes(earlier: DataFrame | None, later: DataFrame) -> DataFrame:
+    """The paths that differ between two snapshots, with their `change_type` and their later details.
+
+    A path is 'added', 'deleted', or 'modified' if its size or its time differs, in either direction.
+    """
+    details = ("stored_path", "bytes", "modified_ns")
+    if earlier is None:
+        return later.selectExpr(*FILE, "'added' AS change_type", *details)
+    compared = later.join(earlier.selectExpr(*FILE, "struct(bytes, modified_ns) AS was"), list(FILE), "full")
+    change_type = """CASE WHEN was IS NULL THEN 'added' WHEN stored_path IS NULL THEN 'deleted'
+                          WHEN was != struct(bytes, modified_ns) THEN 'modified' END AS change_type"""
+    return compared.selectExpr(*FILE, change_type, *details).where("change_type IS NOT NULL")
+
+
+def _open_folders(
+    batches: Iterator[pa.RecordBatch], uri: str, endings: tuple[str, ...], recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its files and, unless they are searched as well, its subfolders."""
     filesystem, root = task_filesystem(uri)
     for entry in (row for batch in batches for row in batch.to_pylist()):
         found = [entry]
@@ -115,7 +148,7 @@ def _open_folders(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool)
                     "modified_ns": info.mtime_ns,
                 }
                 for info in filesystem.get_file_info(selector)
-                if (info.is_file and info.path.lower().endswith((".gpx", ".fit")))
+                if (info.is_file and info.path.lower().endswith(endings))
                 or (info.type == arrow_fs.FileType.Directory and not recursive)
             ]
         yield pa.RecordBatch.from_pylist(found, _ENTRY_SCHEMA)
@@ -136,10 +169,11 @@ class _Opener:
         try:
             return filesystem.open_input_stream(f"{root}/{stored_path.as_py()}", compression=None, buffer_size=2**20)
         except FileNotFoundError as error:
-            raise BadRecording("the file is gone") from error
+            raise BadRecording(FILE_IS_GONE) from error
 
 
-def _with_stored_path(files: DataFrame) -> DataFrame:
+def with_stored_path(files: DataFrame) -> DataFrame:
+    """Add where a file goes within a folder tree. That place never lies outside its archive's folder."""
     stand_in = f"'renamed/' || md5(path) || coalesce('.' || lower({FILE_FORMAT}), '')"
     plain = rf"""octet_length(path) <= {_MAX_PATH_BYTES} AND path RLIKE r'^({_PLAIN_NAME}/)*{_PLAIN_NAME}\z'
                  AND forall(split(path, '/'), name -> octet_length(name) <= {_MAX_NAME_BYTES})"""
@@ -148,7 +182,7 @@ def _with_stored_path(files: DataFrame) -> DataFrame:
 
 def unpack_catalog(files: DataFrame) -> DataFrame:
     """Where `unpack_files` puts each recording of a table of files, with its id and original path."""
-    return _with_stored_path(files.where(IS_RECORDING)).select("stored_path", "file_id", "archive_id", "path")
+    return with_stored_path(files.where(IS_RECORDING)).select("stored_path", "file_id", "archive_id", "path")
 
 
 def unpack_files(files: DataFrame, root: str) -> int:
@@ -166,5 +200,5 @@ def unpack_files(files: DataFrame, root: str) -> int:
                     stream.write(content.as_buffer())
             yield pa.record_batch({"written": [batch.num_rows]})
 
-    written = _with_stored_path(files).select("stored_path", "content").mapInArrow(write, "written bigint")
+    written = with_stored_path(files).select("stored_path", "content").mapInArrow(write, "written bigint")
     return written.selectExpr("coalesce(sum(written), 0)").first()[0]

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairnway.functions import named
 from cairnway.functions.times import parse_time, utc_text
 from cairnway.operators.sequences import Sequences, running_count
+from cairnway.operators.skew import spread_out
 from cairnway.schemas import ARCHIVE
 from cairnway.session import checkpoint
-from cairnway.sources.filesystem import Folder
+from cairnway.sources.filesystem import Folder, task_filesystem
+from cairnway.sources.folders import list_files
 
 CSV_TYPES = {
     "track": "string",
@@ -45,14 +53,36 @@ def read_track_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.csv(folder, schema, header=True, escape='"', mode="FAILFAST").select(*ARCHIVE, *CSV_TYPES)
 
 
-def read_csv_lines(spark: SparkSession, root: str, archive_id: int) -> DataFrame:
-    """The raw lines of one archive's CSV files in a folder tree, in the layout of `schemas.CSV_LINES`."""
-    files = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    relative_path = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(Folder(spark, root).uri) + 2})"
-    place = named(file_name=relative_path, part="_metadata.file_block_start", row="monotonically_increasing_id()")
-    lines = checkpoint(files.select(F.expr(f"{archive_id}L AS archive_id"), *place, "value"))
-    numbered = Sequences.of(lines, ARCHIVE, ("file_name", "part", "row")).scan(line_id=running_count())
-    return numbered.rows.selectExpr("line_id", *ARCHIVE, "file_name", "value AS line_text")
+def read_csv_lines(spark: SparkSession, root: str, archive_id: int, split_bytes: int = 2**24) -> DataFrame:
+    """The raw lines of one archive's CSV files in a folder tree, in the layout of `schemas.CSV_LINES`.
+
+    Files count whatever their names begin with. A large one is read by several tasks, `split_bytes` at a time.
+    """
+    files = list_files(spark, root, (".csv",)).where("bytes > 0")
+    splits = checkpoint(files.selectExpr("stored_path", f"explode(sequence(0L, bytes - 1, {split_bytes})) AS offset"))
+    read = partial(_read_splits, uri=Folder(spark, root).uri, split_bytes=split_bytes)
+    lines = spread_out(splits, *splits.columns).mapInArrow(read, "file_name string, offset bigint, line binary")
+    numbered = Sequences.of_whole(lines, ("file_name", "offset")).scan(line_id=running_count()).rows
+    return numbered.selectExpr("line_id", f"{archive_id}L AS archive_id", "file_name", "string(line) AS line_text")
+
+
+def _read_splits(batches: Iterable[pa.RecordBatch], uri: str, split_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The lines that begin within each split. The byte before it tells whether one begins at its very start."""
+    filesystem, root = task_filesystem(uri)
+    for path, offset in (row.values() for batch in batches for row in batch.to_pylist()):
+        with filesystem.open_input_file(f"{root}/{path}") as file:
+            file.seek(first := max(offset - 1, 0))
+            pieces = [file.read(offset + split_bytes - first)]
+            while more := file.read(2**16):
+                pieces.append(more)
+                if b"\n" in more or b"\r" in more:
+                    break
+        lines = b"".join(pieces).splitlines(keepends=True)
+        starts = accumulate(map(len, lines[:-1]), initial=first)
+        own = {at: line for at, line in zip(starts, lines, strict=True) if offset <= at < offset + split_bytes}
+        if own:
+            texts = [(line if at else line.removeprefix(BOM_UTF8)).rstrip(b"\r\n") for at, line in own.items()]
+            yield pa.record_batch({"file_name": [path] * len(own), "offset": list(own), "line": texts})
 
 
 def _number(field: str) -> str:

@@ -14,8 +14,8 @@ from cairnway import schemas
 from cairnway.plans import exchange, timeline
 from cairnway.queries import points_in
 from cairnway.sources.geoparquet import write_geoparquet
-from cairnway.sources.track_csv import HEADER, write_track_csv
-from tests.builders import frame, points, track
+from cairnway.sources.track_csv import HEADER, read_csv_lines, write_track_csv
+from tests.builders import frame, points, rows_of, track, write_tree
 
 
 def files_of(warehouse, name, pattern):
@@ -39,6 +39,15 @@ def test_csv_has_a_header_whole_seconds_and_empty_nulls_in_track_order(spark, wa
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [1, 4, 2**24])
+def test_csv_files_of_any_name_are_read_whole_however_they_are_split(spark, tmp_path, split_bytes):
+    names, text = [".sync/c.csv", "_old/b.CSV", "_ride.csv", "a.csv"], "\ufeffé,1\r\n\r\nlong line\rx\n\nlast".encode()
+    root = write_tree(tmp_path, dict.fromkeys(names, text) | {"empty.csv": b"", "other.txt": text})
+    rows = rows_of(read_csv_lines(spark, root, 1, split_bytes), "line_id")
+    lines = [(row["file_name"], row["line_text"]) for row in rows]
+    assert lines == [(name, line) for name in names for line in ("é,1", "", "long line", "x", "", "last")]
+
+
 def test_gpx_has_one_track_per_label_and_day(spark, warehouse):
     # The lines, including the broken one, are made up for the test.
     texts = ["a&b,0,1,-1e-5,,2020-06-02 00:00:00.5", "a&b,0,2,0,7,2020-06-01 23:59:59", "nonsense"]
@@ -70,7 +79,9 @@ def test_sorted_files_read_in_name_order_are_in_row_order(spark, data_dir, wareh
 def test_the_stored_timeline_is_in_time_order_within_each_archive(spark, data_dir, warehouse, limit_task_rows, limit):
     limit_task_rows(limit)
     timeline.build_fine_timeline(points_in(spark, data_dir), warehouse)
-    files = files_of(warehouse, "timeline_fine", "**/*.parquet")
+    files = files_of(warehouse, "timeline_fine", "*.parquet")
+    assert files == files_of(warehouse, "timeline_fine", "**/*.parquet")
+    assert (len(files) < 15, {len(pq.read_schema(file)) for file in files}) == (True, {10})
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     runs = [[row["time"] for row in run] for _, run in groupby(rows, lambda row: row["archive_id"])]
     assert len(runs) == len({row["archive_id"] for row in rows})
