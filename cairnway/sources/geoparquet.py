@@ -7,19 +7,27 @@ writes its own partition with Arrow.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cairnway.functions.geometry import LINE_HEADER, POINT_HEADER, VERTEX_BYTES
 from cairnway.sources.filesystem import Folder, task_filesystem, task_output
 
 ROW_GROUP_BYTES = 128 * 2**20
 
+_BBOX = pa.struct(dict.fromkeys(("xmin", "ymin", "xmax", "ymax"), pa.float64()))
+# A line also states its number of vertices.
+_HEADER_BYTES = {"Point": len(POINT_HEADER), "LineString": len(LINE_HEADER) + 4}
+
 # EPSG:4326 in PROJJSON. GeoParquet stores longitude first whatever the axis order given here.
 WGS84_CRS = {
     "type": "GeographicCRS",
@@ -40,42 +48,74 @@ WGS84_CRS = {
 }
 
 
-def write_geoparquet(rows: DataFrame, folder: str, geometry_type: str) -> int:
-    """Write `rows`, whose `geometry` is WKB, into a new folder and return how many there were.
+def write_geoparquet(
+    rows: DataFrame,
+    folder: str,
+    geometry_type: str,
+    covering: bool = False,
+    row_group_rows: int = 2**20,
+    folders_by: str | None = None,
+) -> int:
+    """Write `rows`, whose `geometry` is little-endian WKB, into a new folder and return how many there were.
 
-    There is one file per partition, and the names sort in partition order.
+    There is one file per partition, and the names sort in partition order. `covering` adds each geometry's
+    `bbox` and declares it, so that readers can skip row groups. That works best on rows in the order of
+    `areas.along_z_curve`. `folders_by` names a column of plain texts whose values become subfolders.
     """
-    uri = Folder(rows.sparkSession, folder).uri
     column = {"encoding": "WKB", "geometry_types": [geometry_type], "crs": WGS84_CRS}
+    fields = [field.with_nullable(True) for field in to_arrow_schema(rows.schema) if field.name != folders_by]
+    if covering:
+        column["covering"] = {"bbox": {side.name: ["bbox", side.name] for side in _BBOX}}
+        fields.append(pa.field("bbox", _BBOX))
     geo = {"version": "1.1.0", "primary_column": "geometry", "columns": {"geometry": column}}
-    fields = [field.with_nullable(True) for field in to_arrow_schema(rows.schema)]
-    schema = pa.schema(fields, metadata={"geo": json.dumps(geo)})
+    schema, uri = pa.schema(fields, metadata={"geo": json.dumps(geo)}), Folder(rows.sparkSession, folder).uri
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is not None:
-            count = _write_file(uri, TaskContext.get().partitionId(), schema, chain([first], batches))
+        if covering:
+            batches = (batch.append_column("bbox", _boxes(batch["geometry"], geometry_type)) for batch in batches)
+        for subfolder, pieces in groupby(_with_subfolders(batches, folders_by), itemgetter(0)):
+            groups = _row_groups(map(itemgetter(1), pieces))
+            count = _write_file(uri + subfolder, TaskContext.get().partitionId(), schema, groups, row_group_rows)
             yield pa.record_batch({"written": [count]})
 
+    rows = rows.sortWithinPartitions(folders_by) if folders_by else rows
     written = rows.mapInArrow(write_partition, "written bigint").selectExpr("sum(written)").first()[0]
     # A table without rows still gets a file, so that readers find its schema.
-    return written or _write_file(uri, 0, schema, iter(()))
+    return written or _write_file(uri, 0, schema, (), row_group_rows)
+
+
+def _boxes(geometries: pa.Array, geometry_type: str) -> pa.Array:
+    """The bounding box of each geometry; null for null. A line across the 180th meridian spans all between."""
+    bodies = [wkb[_HEADER_BYTES[geometry_type] :] if wkb else bytes(VERTEX_BYTES) for wkb in geometries.to_pylist()]
+    sizes = np.fromiter(map(len, bodies), np.int64) // VERTEX_BYTES
+    vertices = np.frombuffer(b"".join(bodies), "<f8").reshape(-1, 2)
+    sides = [pick.reduceat(axis, sizes.cumsum() - sizes) for pick in (np.minimum, np.maximum) for axis in vertices.T]
+    return pa.StructArray.from_arrays(sides, fields=list(_BBOX), mask=geometries.is_null())
+
+
+def _with_subfolders(batches: Iterable[pa.RecordBatch], name: str | None) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        if name is None:
+            yield "", batch
+            continue
+        for value in batch[name].unique():
+            yield f"/{name}={value}", batch.filter(pc.equal(batch[name], value)).drop_columns(name)
 
 
-def _write_file(uri: str, partition: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> int:
+def _write_file(uri: str, partition: int, schema: pa.Schema, groups: Iterable[pa.Table], row_group_rows: int) -> int:
     filesystem, folder = task_filesystem(uri)
     count = 0
     with (
         task_output(filesystem, f"{folder}/part-{partition:07d}.parquet") as stream,
         pq.ParquetWriter(stream, schema) as writer,
     ):
-        for group in _row_groups(batches):
-            writer.write_table(group.cast(schema))
+        for group in groups:
+            writer.write_table(group.cast(schema), row_group_rows)
             count += group.num_rows
     return count
 
 
-def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:
         held.append(batch)
