@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -91,11 +91,21 @@ class TimeRange:
     include_start: bool = True
     include_end: bool = False
 
+    @property
+    def first(self) -> datetime:
+        """The earliest instant within the range, in UTC."""
+        return _in_utc(self.start) + timedelta(microseconds=0 if self.include_start else 1)
+
+    @property
+    def last(self) -> datetime:
+        return _in_utc(self.end) - timedelta(microseconds=0 if self.include_end else 1)
+
     def holds(self, time: Column) -> Column:
-        start, end = (F.lit(bound if bound.tzinfo else bound.replace(tzinfo=UTC)) for bound in (self.start, self.end))
-        from_start = time >= start if self.include_start else time > start
-        until_end = time <= end if self.include_end else time < end
-        return from_start & until_end
+        return time.between(self.first, self.last)
+
+
+def _in_utc(instant: datetime) -> datetime:
+    return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
 def filter_time(points: DataFrame, period: TimeRange) -> DataFrame:

@@ -21,19 +21,26 @@ from cairnway.sources.warehouse import Warehouse, as_view
 
 log = logging.getLogger(__name__)
 
+STAGES = (*tracks.STAGES, "repaired")
 POINT_CHECKS = (not_null("time"), not_null("lat"), not_negative("ele"), unique("point_id"))
 
 
 def build_all(points_path: str, warehouse: Warehouse) -> DataFrame:
-    """Build the trips and the repaired points, and count each archive's rows and tracks in each stage.
+    """`build_stages`, and each archive's rows and tracks in each stage."""
+    build_stages(points_path, warehouse)
+    points, stored = read_points(warehouse.spark, points_path), {name: warehouse.read(name) for name in STAGES}
+    return stage_counts(points, {"staged": stage_points(points), **stored})
+
+
+def build_stages(points_path: str, warehouse: Warehouse) -> None:
+    """Build the trips and the repaired points of a point table.
 
     Stages already built from the same input are kept, so a run that stopped is simply started again.
     The two jobs are independent: if one fails the other still runs, and the failure is raised after.
     """
     spark = warehouse.spark
     warehouse = warehouse.labelled(table_signature(spark, points_path))
-    points = read_points(spark, points_path)
-    staged = as_view(stage_points(points), "staged_points")
+    staged = as_view(stage_points(read_points(spark, points_path)), "staged_points")
     failures = []
     for job in (tracks.build_tracks, elevation.build_repaired_points):
         try:
@@ -43,8 +50,14 @@ def build_all(points_path: str, warehouse: Warehouse) -> DataFrame:
             failures.append(failure)
     if failures:
         raise ExceptionGroup("Some stages were not built", failures)
-    stored = {name: warehouse.read(name) for name in (*tracks.STAGES, "repaired")}
-    return stage_counts(points, {"staged": staged, **stored})
+
+
+def recorded_counts(warehouse: Warehouse, names: Sequence[str] = STAGES) -> DataFrame:
+    """What was counted while each table was written, null where it was not. No table is read."""
+    counted = ("rows", "known", "missing", "negative", "too_high")
+    rows = [(name, *map(warehouse.table(name).counts.get, counted)) for name in names]
+    schema = ", ".join(["stage string", *(f"{name} bigint" for name in counted)])
+    return warehouse.spark.createDataFrame(rows, schema).withColumnRenamed("rows", "row_count")
 
 
 def stage_counts(points: DataFrame, stages: Mapping[str, DataFrame]) -> DataFrame:

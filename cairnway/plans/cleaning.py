@@ -121,8 +121,8 @@ def clean_points(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     cleaning = Cleaning.of(points, with_summary=True, carry=points.columns)
     cleaned = warehouse.store("clean_points", cleaning.points())
     warehouse.store("track_summary", cleaning.summary())
-    audit = warehouse.store("cleaning_audit", cleaning.audit()).drop(*ARCHIVE)
-    log.info("Cleaned: %s", audit.agg(*(F.sum(name).alias(name) for name in audit.columns)).first().asDict())
+    audit = cleaning.audit()
+    warehouse.store("cleaning_audit", audit, counted=[F.sum(name).alias(name) for name in audit.drop(*ARCHIVE).columns])
     return cleaned
 
 
@@ -132,12 +132,12 @@ def trip_climbs(points: DataFrame) -> DataFrame:
     return climb_totals(repair_tracks(cleaned))
 
 
-def finish_points(loaded: DataFrame, warehouse: Warehouse) -> DataFrame:
+def finish_points(loaded: DataFrame, warehouse: Warehouse, tie_break: str = "struct(file_id, point_no)") -> DataFrame:
     """Clean loaded recordings, repair the heights of their trips, and export and return `finished_points`.
 
-    Between fixes of one instant, file and position decide, so the order of loading leaves no trace.
+    Between fixes of one instant, `tie_break` decides, so the order of loading leaves no trace.
     """
-    ordered = loaded.withColumns({"loaded_id": F.col("point_id"), "point_id": F.struct("file_id", "point_no")})
+    ordered = loaded.withColumns({"loaded_id": F.col("point_id"), "point_id": F.expr(tie_break)})
     cleaned = warehouse.store("cleaned_recordings", Cleaning.of(ordered, carry=ordered.columns).points())
     finished = repair_tracks(cleaned).rows.withColumn("point_id", F.col("loaded_id")).drop("loaded_id")
     warehouse.export("finished_points", lambda folder: write_geoparquet(finished, folder, "Point"))

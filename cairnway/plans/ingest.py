@@ -13,23 +13,33 @@ from cairnway.session import checkpoint
 from cairnway.sources.decoded import BadRecording
 from cairnway.sources.folders import RecordingFolder
 from cairnway.sources.geoparquet import write_geoparquet
+from cairnway.sources.periods import PERIOD, Unit, in_periods
 from cairnway.sources.recordings import FILE_FORMAT, POINT_ID, as_loaded, bad_files, decode_files, recorded_points
 from cairnway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def ingest(folder: RecordingFolder, warehouse: Warehouse, strict: bool = False, full_paths: bool = False) -> int:
+def ingest(
+    folder: RecordingFolder,
+    warehouse: Warehouse,
+    strict: bool = False,
+    full_paths: bool = False,
+    period: Unit | None = None,
+) -> int:
     """Write the points of all recordings as the GeoParquet export `points`, and return their number.
 
     Bad files go to the table `quarantine` with their path and the reason. With `strict`, the first
     of them stops the job instead, before anything is written. `source_file` is the file's name,
     so equally named files can fall into one track; with `full_paths` it is the path within the archive.
+    See `export_points` for `period`.
     """
-    return _load(folder.decode(folder.listing()), warehouse, strict, full_paths)
+    return _load(folder.decode(folder.listing()), warehouse, strict, full_paths, period)
 
 
-def _load(decoded: DataFrame, warehouse: Warehouse, strict: bool = False, full_paths: bool = False) -> int:
+def _load(
+    decoded: DataFrame, warehouse: Warehouse, strict: bool = False, full_paths: bool = False, period: Unit | None = None
+) -> int:
     decoded = checkpoint(decoded)
     bad = bad_files(decoded)
     if strict and (first := bad.orderBy("file_id").first()):
@@ -38,9 +48,18 @@ def _load(decoded: DataFrame, warehouse: Warehouse, strict: bool = False, full_p
     points = recorded_points(decoded)
     if full_paths:
         points = points.withColumn("source_file", F.col("path"))
-    points = as_loaded(points, F.expr(POINT_ID))
-    output = warehouse.table("points")
-    written = output.export(lambda folder: write_geoparquet(points, folder, "Point"), warehouse.label)
+    return export_points(as_loaded(points, F.expr(POINT_ID)), warehouse, period)
+
+
+def export_points(points: DataFrame, warehouse: Warehouse, period: Unit | None = None) -> int:
+    """Write the GeoParquet export `points`, and return their number.
+
+    With a `period`, they are shuffled into a folder for each, so that `read_points` opens only the files of
+    the times that it is asked for.
+    """
+    output, folders_by = warehouse.table("points"), period and PERIOD
+    points = in_periods(points, "time", period) if period else points
+    written = output.export(lambda to: write_geoparquet(points, to, "Point", folders_by=folders_by), warehouse.label)
     log.info("Wrote %d points to %s", written, output.location)
     return written
 

@@ -8,6 +8,7 @@ from cairnway.operators import calibration, grid, proximity
 from cairnway.operators.interpolation import interpolate
 from cairnway.operators.movement import by_track
 from cairnway.operators.points import drop_incomplete, identified
+from cairnway.operators.quality import height_counts
 from cairnway.operators.sequences import Sequences
 from cairnway.plans import elevation
 from cairnway.queries import points_in, warehouse_at
@@ -140,6 +141,4 @@ def _with_filled(tracks: Sequences) -> DataFrame:
 
 
 def _stored_and_reported(points: DataFrame, name: str, output: str | None) -> DataFrame:
-    stored = warehouse_at(points.sparkSession, output).store(name, points)
-    elevation.report_heights(stored, name)
-    return stored
+    return warehouse_at(points.sparkSession, output).store(name, points, counted=height_counts())

@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cairnway.operators import density, points, quality
 from cairnway.operators.points import TimeRange
 from cairnway.plans.build import check_repair
+from cairnway.plans.ingest import export_points
 from cairnway.queries import points_in, warehouse_at
 from cairnway.schemas import FIX_TYPES
+from cairnway.sources.filesystem import table_signature
+from cairnway.sources.inputs import read_points, table_path
+from cairnway.sources.periods import Unit
 from cairnway.sources.warehouse import as_view
 
 DEFAULT_RANGES = {
@@ -32,6 +36,22 @@ def extract_time_ranges(
     return extracted.select("range_name", "point_id", "archive_id", *_FIX)
 
 
+def extract_from_dated_points(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    ranges: Mapping[str, TimeRange] = DEFAULT_RANGES,
+    period: Unit = "month",
+) -> DataFrame:
+    """Lay the points out by period, once, and extract the same stretches from the folders of their periods alone."""
+    source = table_path(data_dir, "gps_points")
+    warehouse = warehouse_at(spark, output).labelled(f"{table_signature(spark, source)} by {period}")
+    if not warehouse.is_finished("points"):
+        export_points(read_points(spark, source), warehouse, period)
+    dated = read_points(spark, warehouse.table("points").location, during=ranges.values())
+    return points.extract_time_ranges(dated, ranges).select("range_name", "point_id", "archive_id", *_FIX)
+
+
 def filter_by_track_type(
     spark: SparkSession, data_dir: str, column: str = "track_type", value: object = "cycling"
 ) -> DataFrame:

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cairnway.functions import named
-from cairnway.operators.grid import elevation_grid
+from cairnway.operators.grid import GRID_TILE, elevation_grid
 from cairnway.operators.points import mask_elevation
-from cairnway.plans import incremental
+from cairnway.plans import file_updates, incremental
 from cairnway.plans.cleaning import finish_points
+from cairnway.plans.releases import Publisher
 from cairnway.queries import REPLAY_BATCHES, points_in, warehouse_at
-from cairnway.schemas import CELL, FILE_VERSIONS, FIX_TYPES, TRACK
+from cairnway.schemas import FILE_VERSIONS, FIX_TYPES, TRACK
 from cairnway.session import checkpoint
+from cairnway.sources.appended import AppendedTable
 from cairnway.sources.filesystem import Folder
 from cairnway.sources.folders import RecordingFolder, unpack_catalog, unpack_files
 from cairnway.sources.geoparquet import write_geoparquet
 from cairnway.sources.inputs import read_recording_files, read_table
-from cairnway.sources.ranges import RangedTable
-from cairnway.sources.replay import in_any_order, in_time_order
+from cairnway.sources.keyed import KeyedTable
+from cairnway.sources.replay import cut_at, in_any_order, in_time_order
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming import fixes, lateness, recordings, tracks
 from cairnway.streaming.runner import backfill
 
+RELEASE_DATES = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (4, 7, 10))
+
 
 def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return in_time_order(read_table(spark, data_dir, "point_arrivals"), REPLAY_BATCHES, "received_at")
@@ -52,10 +57,10 @@ def _watch(warehouse: Warehouse, data_dir: str) -> DataFrame:
 def sync_changed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the stored recordings, then follow the notices of files written, moved and deleted."""
     warehouse = warehouse_at(spark, output)
-    incremental.apply_file_versions(incremental.stored_versions(read_recording_files(spark, data_dir)), warehouse)
+    file_updates.apply_file_versions(file_updates.stored_versions(read_recording_files(spark, data_dir)), warehouse)
     for notices in in_any_order(read_table(spark, data_dir, "file_changes"), REPLAY_BATCHES, "change_id"):
-        incremental.apply_file_versions(incremental.noticed_versions(notices), warehouse)
-    warehouse.store("file_quarantine", incremental.quarantined_files(warehouse))
+        file_updates.apply_file_versions(file_updates.noticed_versions(notices), warehouse)
+    warehouse.store("file_quarantine", file_updates.quarantined_files(warehouse))
     columns = ("archive_id", "path", "point_no", "version_at", "source", "track_fid", "time", "lat", "lon", "ele")
     return warehouse.read("file_points").select(*columns)
 
@@ -63,15 +68,15 @@ def sync_changed_files(spark: SparkSession, data_dir: str, output: str | None =
 def sync_files_to_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each archive's distinct trips current while its recordings appear, change, move and vanish."""
     warehouse = warehouse_at(spark, output)
-    stored = incremental.stored_versions(read_table(spark, data_dir, "recording_files"))
-    versions = stored.union(incremental.noticed_versions(read_table(spark, data_dir, "file_changes")))
+    stored = file_updates.stored_versions(read_table(spark, data_dir, "recording_files"))
+    versions = stored.union(file_updates.noticed_versions(read_table(spark, data_dir, "file_changes")))
     backfill(
         in_any_order(versions, REPLAY_BATCHES, "path", "change_id"),
         warehouse.path("_inbox/file_versions"),
         lambda feed: recordings.follow_file_versions(feed, warehouse),
         FILE_VERSIONS,
     )
-    warehouse.store("file_quarantine", incremental.quarantined_files(warehouse))
+    warehouse.store("file_quarantine", file_updates.quarantined_files(warehouse))
     trips = warehouse.read("file_trips")
     warehouse.export("file_trips_geoparquet", lambda folder: write_geoparquet(trips, folder, "LineString"))
     return trips
@@ -96,6 +101,31 @@ def refresh_tracks(spark: SparkSession, data_dir: str, output: str | None = None
     return incremental.compare_trips(first, warehouse.read("live_trips")).drop("geometry")
 
 
+def publish_current_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    points_name: str = "current_points",
+    trips_name: str = "current_trips",
+    release_dates: Sequence[datetime] = RELEASE_DATES,
+) -> DataFrame:
+    """Publish points and trips to SQL, merge the arrivals in releases, and total what the names show after each."""
+    publisher = Publisher(warehouse_at(spark, output), points_name, trips_name)
+    totals = AppendedTable(publisher.warehouse, "release_totals")
+
+    def record(release_no: int) -> None:
+        totals.append(publisher.archive_totals().selectExpr(f"{release_no} AS release_no", "*"), release_no)
+
+    publisher.start(points_in(spark, data_dir))
+    record(0)
+    releases = cut_at(read_table(spark, data_dir, "point_arrivals"), "received_at", release_dates)
+    for release_no, arrivals in enumerate(releases, 1):
+        if not totals.has_batch(release_no):
+            publisher.release(arrivals)
+            record(release_no)
+    return totals.read()
+
+
 def refresh_elevation_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update the stored height grid for the arrivals, withdrawing the heights they replace."""
     warehouse = warehouse_at(spark, output)
@@ -145,7 +175,7 @@ def stream_speed_alerts(spark: SparkSession, data_dir: str, output: str | None =
 def stream_fill_elevation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repair the feed's heights from the stored grid, or else from the terrain model."""
     warehouse = warehouse_at(spark, output)
-    grid = RangedTable(warehouse, "plausible_grid", CELL)
+    grid = KeyedTable(warehouse, "plausible_grid", GRID_TILE)
     grid.start(checkpoint(elevation_grid(mask_elevation(points_in(spark, data_dir)))))
     terrain = read_table(spark, data_dir, "terrain_cells")
 

@@ -1,13 +1,17 @@
 """The final tables of `queries.updates`, stated in plain DuckDB SQL as if built in one go."""
 
+from itertools import starmap
+
 from cairnway.queries.common_sql import BY_TRACK, POSITIONED, TRACK, cell, seconds, steps, tracked, trips
 from cairnway.queries.heights_sql import grid_of, on_terrain
 
 _ARRIVALS = "(SELECT DISTINCT * FROM point_arrivals)"
 
-MERGED_POINTS = """
+
+def _merged_points(received_before: str) -> str:
+    return f"""
 WITH winners AS (
-    SELECT * FROM point_arrivals
+    SELECT * FROM point_arrivals WHERE received_at < TIMESTAMPTZ '{received_before}'
     QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY received_at DESC, arrival_id DESC) = 1)
 SELECT * EXCLUDE (geometry), 'stored' AS status, NULL::BIGINT AS arrival_id
 FROM gps_points ANTI JOIN winners USING (point_id)
@@ -15,6 +19,23 @@ UNION ALL BY NAME
 SELECT * EXCLUDE (received_at), if(point_id IN (SELECT point_id FROM gps_points), 'updated', 'inserted') AS status
 FROM winners"""
 
+
+def _release_totals(release_no: int, received_before: str) -> str:
+    return f"""(
+WITH {trips(f"({_merged_points(received_before)})")}
+SELECT {release_no} AS release_no, archive_id, points, mean_ele, last_time,
+       coalesce(n, 0) AS trips, coalesce(total, 0) AS trip_points
+FROM (SELECT archive_id, count(*) AS points, avg(ele) AS mean_ele, max(time) AS last_time FROM tracked GROUP BY ALL)
+LEFT JOIN (SELECT archive_id, count(*) AS n, sum(points)::BIGINT AS total FROM trips GROUP BY ALL)
+USING (archive_id))"""
+
+
+_RELEASE_ENDS = ("2025-04-01 00:00:00Z", "2025-07-01 00:00:00Z", "2025-10-01 00:00:00Z")
+
+MERGED_POINTS = _merged_points("infinity")
+
+RELEASE_TOTALS = " UNION ALL ".join(starmap(_release_totals, enumerate(("-infinity", *_RELEASE_ENDS, "infinity"))))
+
 TRIP_CHANGES = f"""
 SELECT archive_id, piece AS track_uid,
        CASE WHEN o.points IS NULL THEN 'added' WHEN n.points IS NULL THEN 'removed'

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -16,6 +17,8 @@ from cairnway.session import shared_folder
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class Folder:
     """A folder on any file system that Spark can reach. `uri` names the file system explicitly."""
@@ -36,11 +39,20 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """What the folder holds; nothing if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The paths within the folder that match a glob pattern; nothing if it does not exist."""
+        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        found = self._fs.globStatus(self._new_path(f"{escaped}/{pattern}")) or ()
+        return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found)
+
+    def move(self, pattern: str, target: str) -> None:
+        """Move the matching files to the same places within the folder `target`. After a stop, call it again."""
+        self._fs.mkdirs(self._new_path(target))
+        for name in self.names(pattern):
+            moved = self._new_path(f"{target}/{name}")
+            self._fs.mkdirs(moved.getParent())
+            if not self._fs.rename(self._new_path(f"{self.uri}/{name}"), moved):
+                raise OSError(f"Cannot move {self.uri}/{name} to {target}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
@@ -92,7 +104,16 @@ def checkpoint_as_table(frame: DataFrame) -> DataFrame:
     """
     folder = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
     frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    _scratch_tables[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the scratch files of a result of `checkpoint_as_table` after its last use. Any other is left alone."""
+    if table in _scratch_tables:
+        scratch = Folder(table.sparkSession, _scratch_tables.pop(table))
+        scratch._fs.delete(scratch._path, True)
 
 
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cairnway import schemas
+from cairnway.operators.points import TimeRange
 from cairnway.sources.filesystem import Folder
+from cairnway.sources.periods import PERIOD, folders_during
+from cairnway.sources.warehouse import BATCH_NO
 
 _BYTES_PER_CORE = 128 * 2**20
 
@@ -27,7 +35,19 @@ def read_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.repartition(cores, "file_id") if is_small else files
 
 
-def read_points(spark: SparkSession, path: str, geometry: bool = True) -> DataFrame:
-    """A Parquet or GeoParquet point table, with or without its geometry."""
-    points = spark.read.schema(schemas.POINTS).parquet(path)
+def read_points(
+    spark: SparkSession, path: str, geometry: bool = True, during: Collection[TimeRange] | None = None
+) -> DataFrame:
+    """A Parquet or GeoParquet point table, with or without its geometry.
+
+    `during` keeps the points of some stretches of time. Of a table in folders by period, only theirs are opened.
+    """
+    reader = spark.read.schema(schemas.POINTS)
+    if during is not None and (folders := folders_during(spark, path, during)) is not None:
+        points = reader.option("basePath", path).parquet(*folders)
+    else:
+        points = reader.parquet(path)
+    if during is not None:
+        points = points.where(reduce(or_, (stretch.holds(F.col("time")) for stretch in during), F.lit(False)))
+    points = points.drop(PERIOD, BATCH_NO)
     return points if geometry else points.drop("geometry")

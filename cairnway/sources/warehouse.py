@@ -15,34 +15,72 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cairnway.functions import named
+from cairnway.session import observe
+from cairnway.sources import catalog
+from cairnway.sources.catalog import Buckets, FolderSet
 from cairnway.sources.filesystem import Folder, scratch_folder
+from cairnway.sources.periods import PERIOD
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+BATCH_NO = "batch_no"
+ROW_COUNT = {"rows": "count(*)"}
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of an output: a single folder, or one for each range of keys between `cuts` (None if empty)."""
+    """One version of an output, with the `counts` taken as it was written. It is small whatever the output's size.
+
+    A table may be in `buckets`, in `parts` (see `keyed`), or `is_appended`, perhaps by `period` (see `appended`).
+    """
 
     version: int
-    folders: list[str | None]
-    batch: int
+    folder: str
+    batch: int = -1
     schema: dict | None = None
     label: str | None = None
-    cuts: list[list] = field(default_factory=list)
+    counts: dict[str, int] = field(default_factory=dict)
+    buckets: Buckets | None = None
+    parts: int | None = None
+    is_appended: bool = False
+    period: str | None = None
+
+    @classmethod
+    def read_from(cls, folder: Folder, version: int) -> Commit | None:
+        if not folder.holds(_commit_name(version)):
+            return None
+        commit = cls(**json.loads(folder.read_text(_commit_name(version))))
+        return replace(commit, buckets=commit.buckets and Buckets(**commit.buckets))
+
+    def write_to(self, folder: Folder) -> None:
+        folder.publish_text(_commit_name(self.version), json.dumps(asdict(self)))
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def partitions(self) -> StructType:
+        """The columns in the folder names of an appended table."""
+        return (StructType().add(PERIOD, "string") if self.period else StructType()).add(BATCH_NO, "long")
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:06d}.json"
 
 
 class Table:
-    """One output of a job, which has one writer. See `ranges.RangedTable` for updating part of it."""
+    """One output of a job, which has one writer. `KeyedTable` and `AppendedTable` change a part of one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -56,16 +94,21 @@ class Table:
         while self._has_version(beyond):
             beyond *= 2
         count = bisect_left(range(beyond), True, lo=beyond // 2, key=lambda version: not self._has_version(version))
-        return Commit(**json.loads(self._commits.read_text(_commit_name(count - 1)))) if count else None
+        return Commit.read_from(self._commits, count - 1) if count else None
 
     @property
     def exists(self) -> bool:
         return self._has_version(0)
 
+    @property
+    def counts(self) -> dict[str, int]:
+        """A table's number of `rows` and whatever else was counted as it was written. No data is read."""
+        return self._current().counts
+
     @property
     def locations(self) -> list[str]:
         """The folders that together hold the current version, for tools that read the files directly."""
-        return [f"{self._uri}/{folder}" for folder in self._current().folders if folder]
+        return self._locations_of(self._current())
 
     @property
     def location(self) -> str:
@@ -78,27 +121,60 @@ class Table:
         return batch is not None and self.exists and batch <= self.head.batch
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, batch: int = -1, folders_by: Collection[str] = ()
-    ) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        self._write(rows.write.partitionBy(*folders_by).parquet, batch, rows.schema.jsonValue(), label)
-        return self.read()
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        batch: int = -1,
+        counted: Sequence[Column] = (),
+        buckets: Buckets | None = None,
+    ) -> None:
+        """Make `rows` the whole table. The write also takes their number and the `counted` aggregates."""
+        commit = self._next(batch=batch, schema=rows.schema.jsonValue(), label=label, buckets=buckets)
+        rows, counts = observe(rows, [*named(**ROW_COUNT), *counted])
+        if buckets:
+            buckets.write(rows, f"{self._uri}/{commit.folder}")
+        else:
+            rows.write.parquet(f"{self._uri}/{commit.folder}")
+        self._publish(replace(commit, counts=counts()))
 
     def export(self, write: Callable[[str], Result], label: str | None = None) -> Result:
         """Make the files that `write` puts into a new folder the whole output."""
-        return self._write(write, -1, None, label)
+        commit = self._next(label=label)
+        result = write(f"{self._uri}/{commit.folder}")
+        self._publish(commit)
+        return result
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
         head = self._current()
-        return self._load(head, head.folders)
+        if head.buckets:
+            return head.buckets.read(self._spark, head.columns, *self._locations_of(head))
+        return self._load(head, self._locations_of(head))
+
+    def register(self, name: str) -> None:
+        """Let SQL read the current version as `name`. Call it again to show a later one."""
+        head = self._current()
+        if head.parts:
+            catalog.publish(self._spark, {name: self.as_folder_set()}, f"{name}_release")
+        elif head.is_appended:
+            columns, layout = StructType([*head.columns, *head.partitions]), ", ".join(head.partitions.names)
+            catalog.point_table_at(self._spark, name, columns, f"PARTITIONED BY ({layout})", self.location)
+            self._spark.catalog.recoverPartitions(name)
+        else:
+            layout = head.buckets.clause if head.buckets else "OPTIONS (recursiveFileLookup true)"
+            catalog.point_table_at(self._spark, name, self.read().schema, layout, self.location)
+
+    def as_folder_set(self) -> FolderSet:
+        if not (head := self._current()).parts:
+            raise ValueError(f"{self._uri} is not a table that batches are merged into")
+        return FolderSet(head.columns, self._uri, self._list_of(head))
 
     def superseded(self) -> list[str]:
-        """Folders that the current version does not use: older versions and ranges, and unfinished writes."""
-        used = {*self.locations, self._commits.uri}
-        shared = {location.rpartition("/")[0] for location in used}
-        found = (f"{parent}/{name}" for parent in sorted(shared) for name in Folder(self._spark, parent).names())
-        return [folder for folder in found if folder not in used | shared and not folder.endswith("/_SUCCESS")]
+        """Folders that the current version does not use: older versions and parts, and unfinished writes."""
+        head, root = self._current(), Folder(self._spark, self._uri)
+        found = root.names("v*/rows/part=*") + root.names("v*/folders") if head.parts else root.names("v*")
+        used = {*self._locations_of(head), self._list_of(head)}
+        return [folder for name in found if (folder := f"{self._uri}/{name}") not in used]
 
     def _has_version(self, version: int) -> bool:
         return self._commits.holds(_commit_name(version))
@@ -108,29 +184,31 @@ class Table:
             raise FileNotFoundError(f"Nothing has been committed to {self._uri}")
         return head
 
-    def _new_folder(self, head: Commit) -> str:
-        return f"v{head.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-
-    def _write(self, write: Callable[[str], Result], batch: int, schema: dict | None, label: str | None) -> Result:
-        head = self.head or Commit(-1, [], -1)
-        folder = self._new_folder(head)
-        result = write(f"{self._uri}/{folder}")
-        self._publish(Commit(head.version + 1, [folder], batch, schema, label))
-        return result
+    def _next(self, **details: object) -> Commit:
+        version = self.head.version + 1 if self.exists else 0
+        return Commit(version, f"v{version:06d}-{uuid.uuid4().hex[:8]}", **details)
 
     def _publish(self, commit: Commit) -> None:
-        self._commits.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
-        log.info("Committed version %d of %s", commit.version, self._uri)
+        commit.write_to(self._commits)
+        log.info("Committed version %d of %s %s", commit.version, self._uri, commit.counts or "")
 
-    def _load(self, commit: Commit, folders: Iterable[str | None]) -> DataFrame:
-        reader = self._spark.read
-        if commit.schema:
-            reader = reader.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*(f"{self._uri}/{folder}" for folder in folders if folder))
+    def _list_of(self, commit: Commit) -> str:
+        return f"{self._uri}/{commit.folder}/folders"
 
+    def _folders(self, commit: Commit) -> DataFrame:
+        return self._spark.read.schema("part bigint, folder string, rows bigint").parquet(self._list_of(commit))
 
-def _commit_name(version: int) -> str:
-    return f"{version:06d}.json"
+    def _locations_of(self, commit: Commit) -> list[str]:
+        holders = self._folders(commit).collect() if commit.parts else [commit]
+        return sorted(f"{self._uri}/{holder.folder}" for holder in holders)
+
+    def _load(self, commit: Commit, locations: Sequence[str]) -> DataFrame:
+        if not commit.is_appended:
+            reader = self._spark.read.option("recursiveFileLookup", True)
+            return (reader.schema(commit.columns) if commit.schema else reader).parquet(*locations)
+        reader = self._spark.read.option("basePath", f"{self._uri}/{commit.folder}")
+        rows = reader.schema(StructType([*commit.columns, *commit.partitions])).parquet(*locations)
+        return rows.where(f"{BATCH_NO} <= {commit.batch}").select(commit.columns.names)
 
 
 class Warehouse:
@@ -156,19 +234,24 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def names(self) -> list[str]:
+        """The tables and exports that have been committed."""
+        return [name.partition("/")[0] for name in Folder(self.spark, self.root).names(f"*/_commits/{_commit_name(0)}")]
+
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame, folders_by: Collection[str] = ()) -> DataFrame:
-        """Replace a table and return it as stored, with a subfolder for each value of the columns `folders_by`."""
-        return self.table(name).replace(rows, self.label, folders_by=folders_by)
+    def store(self, name: str, rows: DataFrame, **options: Sequence[Column] | Buckets) -> DataFrame:
+        """Replace a table and return it as stored. The options are `counted` and `buckets` of `Table.replace`."""
+        self.table(name).replace(rows, self.label, **options)
+        return self.read(name)
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(self, name: str, build: Callable[[], DataFrame], **options: Sequence[Column] | Buckets) -> DataFrame:
         """Like `store`, but do not even plan the table if this run has already finished it."""
-        return self.read(name) if self.is_finished(name) else self.store(name, build())
+        return self.read(name) if self.is_finished(name) else self.store(name, build(), **options)
 
     def export(self, name: str, write: Callable[[str], Result]) -> Result | None:
         """Replace an export with the files that `write` puts into the folder it is given."""
@@ -179,13 +262,13 @@ class Warehouse:
         return head is not None and head.label == self.label
 
     def register(self, name: str, catalog_name: str) -> None:
-        """Point an external table of the session's catalog at the current version of `name`."""
-        location = self.table(name).location
-        if self.spark.catalog.tableExists(catalog_name):
-            quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"ALTER TABLE {catalog_name} SET LOCATION '{quoted}'")
-        else:
-            self.spark.catalog.createTable(catalog_name, path=location, source="parquet")
+        """Let SQL read the current version of a table as `catalog_name`, in every session that shares the catalog."""
+        self.table(name).register(catalog_name)
+
+    def publish(self, catalog_names: Mapping[str, str], release: str) -> None:
+        """Like `register` for several keyed tables, which all change in the same instant. See `catalog.publish`."""
+        tables = {catalog_name: self.table(name).as_folder_set() for name, catalog_name in catalog_names.items()}
+        catalog.publish(self.spark, tables, release)
 
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:

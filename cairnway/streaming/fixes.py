@@ -16,16 +16,16 @@ from cairnway.operators.grid import GRID_CELLS_PER_DEGREE, NEEDS_HEIGHT, with_gr
 from cairnway.operators.points import mask_elevation, union_sources
 from cairnway.operators.skew import first_per_key, join_summary, lookup
 from cairnway.schemas import ARCHIVE, CELL, PLAUSIBLE_HEIGHT, POSITIONED, TIMED
-from cairnway.session import checkpoint
-from cairnway.sources.ranges import RangedTable
+from cairnway.session import checkpoint, row_count
+from cairnway.sources.appended import AppendedTable
+from cairnway.sources.keyed import KeyedTable
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.runner import start_on_fresh_arrivals, start_query
 
 RECEIPT_ORDER = ("received_at", "arrival_id")
-BY_RECEIPT = ("unix_micros(received_at)", "arrival_id")
 
 
-def merge_first_received(table: RangedTable, key: Sequence[str], fixes: DataFrame, batch: int) -> None:
+def merge_first_received(table: KeyedTable, key: Sequence[str], fixes: DataFrame, batch: int) -> None:
     """Keep in `table` the earliest received of the stored and the new fixes of each key."""
     rivals = fixes.unionByName(table.matching(fixes, key)) if table.exists else fixes
     table.merge(first_per_key(rivals, key, RECEIPT_ORDER), key, batch=batch)
@@ -35,25 +35,25 @@ def keep_first_fixes(arrivals: DataFrame, warehouse: Warehouse, every: str | Non
     """Keep `first_fixes` at the earliest received arrival of each archive and instant."""
     instant = (*ARCHIVE, "time")
     fixes = arrivals.where(TIMED).select(*instant, *RECEIPT_ORDER, "point_id", "lat", "lon", "ele")
-    table = RangedTable(warehouse, "first_fixes", (*ARCHIVE, "unix_micros(time)"))
+    table = KeyedTable(warehouse, "first_fixes", ("unix_seconds(time) DIV 600",))
     return start_query(fixes, warehouse, "first_fixes", partial(merge_first_received, table, instant), every)
 
 
 def repair_heights(
-    arrivals: DataFrame, grid: RangedTable, terrain: DataFrame, warehouse: Warehouse, every: str | None = None
+    arrivals: DataFrame, grid: KeyedTable, terrain: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each arrival once to `repaired_fixes`, an unusable height replaced from the grid or the terrain.
 
-    `grid` is ranged by cell. `method` is 'kept', 'grid', 'terrain' or 'none'.
+    `grid` is keyed by cell. `method` is 'kept', 'grid', 'terrain' or 'none'.
     """
-    table = RangedTable(warehouse, "repaired_fixes", BY_RECEIPT)
+    table = AppendedTable(warehouse, "repaired_fixes", "received_at")
 
     def commit(fresh: DataFrame, batch: int) -> None:
         fixes = mask_elevation(fresh)
         wanting = with_ground(fixes.where(NEEDS_HEIGHT), terrain).withColumns(grid_cell(GRID_CELLS_PER_DEGREE))
         wanted = checkpoint(wanting.select(*CELL).distinct())
         cells = join_summary(grid.around(wanted), wanted, CELL, "left_semi", spread_by=CELL)
-        offered = lookup(wanting, cells.select(*CELL, "ele_mean"), CELL, "left", ("arrival_id",), fresh.count())
+        offered = lookup(wanting, cells.select(*CELL, "ele_mean"), CELL, "left", ("arrival_id",), row_count(fresh))
         offered = union_sources(fixes.where(f"NOT ({NEEDS_HEIGHT})"), offered)
         method = """CASE WHEN ele IS NOT NULL THEN 'kept' WHEN ele_mean IS NOT NULL THEN 'grid'
                          WHEN ground IS NOT NULL THEN 'terrain' ELSE 'none' END"""
@@ -66,7 +66,7 @@ def repair_heights(
 def monitor_quality(arrivals: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `hourly_quality` at the counts of missing and implausible values per source and hour of receipt."""
     hour = ("hour_start", "source")
-    table = RangedTable(warehouse, "hourly_quality", ("unix_micros(hour_start)",))
+    table = KeyedTable(warehouse, "hourly_quality", ("hour_start",))
     conditions = {
         "arrivals": "true",
         "null_time": "time IS NULL",

@@ -11,10 +11,10 @@ from cairnway.operators.segments import MAX_GAP_S
 from cairnway.operators.sequences import Sequences, max_before
 from cairnway.operators.skew import lookup
 from cairnway.schemas import ARCHIVE
-from cairnway.session import checkpoint
-from cairnway.sources.ranges import RangedTable
+from cairnway.session import checkpoint, row_count
+from cairnway.sources.appended import AppendedTable
+from cairnway.sources.keyed import KeyedTable
 from cairnway.sources.warehouse import Warehouse
-from cairnway.streaming.fixes import BY_RECEIPT
 from cairnway.streaming.runner import start_on_fresh_arrivals
 
 _RECEIPT = (*ARCHIVE, "received_at")
@@ -31,13 +31,14 @@ def separate_late_fixes(
     may span several batches, so `archive_marks` keeps for each archive its latest receipt with the
     newest time both before it and including it.
     """
-    marks = RangedTable(warehouse, "archive_marks", ARCHIVE)
-    late_fixes, timely_fixes = (RangedTable(warehouse, name, BY_RECEIPT) for name in ("late_fixes", "timely_fixes"))
+    marks = KeyedTable(warehouse, "archive_marks", ARCHIVE)
+    late_fixes = AppendedTable(warehouse, "late_fixes", "received_at")
+    timely_fixes = AppendedTable(warehouse, "timely_fixes", "received_at")
 
     def commit(fresh: DataFrame, batch: int) -> None:
         if marks.has_batch(batch):
             return
-        size = fresh.count()
+        size = row_count(fresh)
         receipts = checkpoint(_receipts(fresh, marks.around(fresh) if marks.exists else None, size))
         compared = lookup(fresh, receipts.select(*_RECEIPT, "newest_time"), _RECEIPT, "inner", ("arrival_id",), size)
         behind = seconds_between("time", "newest_time").alias("behind_s")

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cairnway.plans.incremental import apply_file_versions, redraw_file_trips
-from cairnway.schemas import ARCHIVE
+from cairnway.plans.file_updates import apply_file_versions
 from cairnway.session import checkpoint
+from cairnway.sources.appended import AppendedTable
 from cairnway.sources.filesystem import Folder
 from cairnway.sources.folders import LISTING, RecordingFolder
-from cairnway.sources.ranges import RangedTable
 from cairnway.sources.recordings import POINT_ID, as_loaded, bad_files, recorded_points
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.runner import start_query
@@ -24,12 +23,12 @@ from cairnway.streaming.runner import start_query
 def load_recordings(folder: RecordingFolder, warehouse: Warehouse, every: str | None = None) -> None:
     """Load each recording that appears anywhere in the tree exactly once, and with `every` keep watching.
 
-    Points go to the point table `streamed_points` and bad files to `streamed_quarantine`. A file must
-    be complete when it appears, so upload it under another ending and rename it.
+    Points are appended to `streamed_points`, in folders by period, and bad files to `streamed_quarantine`.
+    A file must be complete when it appears and never change. For other trees, see `plans.folder_watch`.
     """
     spark, ledger = warehouse.spark, warehouse.path("found_recordings")
-    points = RangedTable(warehouse, "streamed_points", ("point_id",))
-    quarantine = RangedTable(warehouse, "streamed_quarantine", (*ARCHIVE, "path"))
+    points = AppendedTable(warehouse, "streamed_points", "time")
+    quarantine = AppendedTable(warehouse, "streamed_quarantine")
 
     def note_new_files() -> None:
         new = folder.listing(known=spark.read.schema(LISTING).parquet(ledger))
@@ -59,7 +58,6 @@ def follow_file_versions(versions: DataFrame, warehouse: Warehouse, every: str |
     """Keep `file_points` and their trips, `file_trips`, current from a feed of `schemas.FILE_VERSIONS`."""
 
     def commit(batch: DataFrame, _: int) -> None:
-        apply_file_versions(batch, warehouse)
-        redraw_file_trips(batch, warehouse)
+        apply_file_versions(batch, warehouse, with_trips=True)
 
     return start_query(versions, warehouse, "file_versions", commit, every)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cairnway.schemas import ARRIVALS
 from cairnway.session import checkpoint
-from cairnway.sources.ranges import RangedTable
+from cairnway.sources.appended import AppendedTable
 from cairnway.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,8 +42,8 @@ def start_query(
     )
 
 
-def once_each(commit: CommitBatch, seen: RangedTable, key: Sequence[str]) -> CommitBatch:
-    """Let `commit` see one row for each `key`, however late it comes again. `seen` keeps the keys."""
+def once_each(commit: CommitBatch, seen: AppendedTable, key: Sequence[str]) -> CommitBatch:
+    """Let `commit` see one row for each `key`, however late it comes again. `seen` keeps the keys by their time."""
 
     def commit_fresh(rows: DataFrame, batch: int) -> None:
         if seen.has_batch(batch):
@@ -62,9 +62,9 @@ def once_each(commit: CommitBatch, seen: RangedTable, key: Sequence[str]) -> Com
 def start_on_fresh_arrivals(
     arrivals: DataFrame, warehouse: Warehouse, name: str, commit: CommitBatch, every: str | None = None
 ) -> StreamingQuery:
-    """`start_query` without the redeliveries."""
-    seen = RangedTable(warehouse, f"{name}_arrival_ids", ("arrival_id",))
-    return start_query(arrivals, warehouse, name, once_each(commit, seen, ("arrival_id",)), every)
+    """`start_query` without the redeliveries. These repeat `received_at`, which says where to look for them."""
+    seen = AppendedTable(warehouse, f"{name}_arrival_ids", "received_at")
+    return start_query(arrivals, warehouse, name, once_each(commit, seen, ("received_at", "arrival_id")), every)
 
 
 def backfill(

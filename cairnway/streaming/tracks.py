@@ -15,13 +15,13 @@ from cairnway.operators.sequences import Sequences, max_before, running_count
 from cairnway.operators.skew import first_per_key, join_summary
 from cairnway.schemas import TIMED, TRACK
 from cairnway.session import checkpoint
-from cairnway.sources.ranges import RangedTable
+from cairnway.sources.appended import AppendedTable
+from cairnway.sources.keyed import KeyedTable
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.fixes import RECEIPT_ORDER, merge_first_received
 from cairnway.streaming.runner import once_each, start_query
 
 _INSTANT = (*TRACK, "time")
-_BY_INSTANT = (*TRACK, "unix_micros(time)")
 
 
 def maintain_sessions(
@@ -33,7 +33,7 @@ def maintain_sessions(
     own, merged with the stored sessions of its track, so a fix of any age can close a gap.
     """
     instants = with_track_uid(arrivals.where(TIMED)).select(*_INSTANT)
-    table, seen = RangedTable(warehouse, "trip_sessions", TRACK), RangedTable(warehouse, "track_instants", _BY_INSTANT)
+    table, seen = KeyedTable(warehouse, "trip_sessions", TRACK), AppendedTable(warehouse, "track_instants", "time")
 
     def commit(new: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
@@ -71,13 +71,13 @@ def raise_speed_alerts(
     stretch of a track that it touched is measured again, which may raise or withdraw alerts.
     """
     fixes = with_track_uid(drop_incomplete(arrivals)).select(*_INSTANT, *RECEIPT_ORDER, "lat", "lon", "ele")
-    kept, alerts = (RangedTable(warehouse, name, _BY_INSTANT) for name in ("track_fixes", "speed_alerts"))
+    kept, alerts = (KeyedTable(warehouse, name, TRACK) for name in ("track_fixes", "speed_alerts"))
 
     def commit(changed: DataFrame, batch: int) -> None:
         merge_first_received(kept, _INSTANT, changed, batch)
         if alerts.has_batch(batch):
             return
-        stretches = _stretches_around(kept.around(changed, len(TRACK)), changed)
+        stretches = _stretches_around(kept.around(changed), changed)
         measured = with_steps(Sequences.of(stretches, TRACK, ("time",))).rows.where("previous_time IS NOT NULL")
         revised = checkpoint(measured.select("arrival_id", *_INSTANT, "time_delta", "distance_m", "speed_kmh"))
         alerts.merge(revised.where(f"speed_kmh > {max_kmh}"), _INSTANT, revised, batch)

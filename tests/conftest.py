@@ -3,7 +3,7 @@ import os
 import pytest
 
 from cairnway.session import TASK_ROWS, build_session
-from cairnway.sources.ranges import RANGE_ROWS
+from cairnway.sources.keyed import PART_ROWS
 from cairnway.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -54,7 +54,7 @@ def limit_task_rows(spark):
 
 
 @pytest.fixture
-def limit_range_rows(spark):
-    """Lets a test divide tables of a few rows into several ranges."""
-    yield lambda rows: spark.conf.set(RANGE_ROWS, str(rows))
-    spark.conf.unset(RANGE_ROWS)
+def limit_part_rows(spark):
+    """Lets a test divide tables of a few rows into several parts."""
+    yield lambda rows: spark.conf.set(PART_ROWS, str(rows))
+    spark.conf.unset(PART_ROWS)

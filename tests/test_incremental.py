@@ -4,9 +4,13 @@ import pytest
 
 from cairnway import schemas
 from cairnway.operators.points import union_sources
-from cairnway.plans import incremental
-from cairnway.sources.ranges import RangedTable
+from cairnway.plans import file_updates, incremental, trip_upkeep
+from cairnway.plans.tracks import build_tracks
+from cairnway.sources.keyed import KeyedTable
 from tests.builders import at, frame, points, rows_of, seconds_of, simple_gpx, track
+from tests.compare import assert_same_rows
+
+YEAR = 365 * 86_400
 
 
 def notices(spark, *changes):
@@ -14,7 +18,7 @@ def notices(spark, *changes):
         {"change_id": i, "archive_id": 1, "path": path, "changed_at": at(time), "is_deleted": not data, "content": data}
         for i, path, time, data in changes
     ]
-    return incremental.noticed_versions(frame(spark, rows, schemas.FILE_CHANGES))
+    return file_updates.noticed_versions(frame(spark, rows, schemas.FILE_CHANGES))
 
 
 def arrival(spark, point_id, received, second, **columns):
@@ -22,13 +26,27 @@ def arrival(spark, point_id, received, second, **columns):
     return frame(spark, fix * 2, schemas.ARRIVALS)
 
 
+@pytest.fixture
+def drawn_tracks(monkeypatch):
+    """Collects the archive and the first time of every track whose trips are drawn."""
+    found, trips_of = [], trip_upkeep.trips_of
+
+    def watched(fixes, size):
+        starts = rows_of(fixes.groupBy(*schemas.TRACK).agg({"time": "min"}))
+        found.extend((row["archive_id"], seconds_of(row["min(time)"])) for row in starts)
+        return trips_of(fixes, size)
+
+    monkeypatch.setattr(trip_upkeep, "trips_of", watched)
+    return found
+
+
 def test_older_notices_undo_nothing_and_a_stopped_batch_can_be_replayed(spark, warehouse, monkeypatch):
     stored = [
         {"file_id": i, "archive_id": 1, "path": f"{name}.gpx", "modified_at": at(100), "content": simple_gpx(1, 2)}
         for i, name in enumerate(["deleted", "rewritten", "spoilt", "tied"])
     ]
     files = frame(spark, stored, schemas.RECORDING_FILES)
-    incremental.apply_file_versions(incremental.stored_versions(files), warehouse)
+    file_updates.apply_file_versions(file_updates.stored_versions(files), warehouse)
     untouched = rows_of(warehouse.read("file_points").where("path = 'tied.gpx'"), "point_id")
     newer = notices(
         spark,
@@ -37,7 +55,7 @@ def test_older_notices_undo_nothing_and_a_stopped_batch_can_be_replayed(spark, w
         (3, "spoilt.gpx", 300, b"made-up junk"),
         (4, "tied.gpx", 100, None),
     )
-    merge = RangedTable.merge
+    merge = KeyedTable.merge
 
     def stop_before_the_ledger(table, rows, *arguments, **options):
         if "problem" in rows.columns:
@@ -45,14 +63,14 @@ def test_older_notices_undo_nothing_and_a_stopped_batch_can_be_replayed(spark, w
         merge(table, rows, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(RangedTable, "merge", stop_before_the_ledger)
-        incremental.apply_file_versions(newer, warehouse)
-    incremental.apply_file_versions(newer, warehouse)
-    incremental.apply_file_versions(notices(spark, (9, "deleted.gpx", 200, simple_gpx(5))), warehouse)
+        patch.setattr(KeyedTable, "merge", stop_before_the_ledger)
+        file_updates.apply_file_versions(newer, warehouse)
+    file_updates.apply_file_versions(newer, warehouse)
+    file_updates.apply_file_versions(notices(spark, (9, "deleted.gpx", 200, simple_gpx(5))), warehouse)
 
     loaded = [(row["path"], seconds_of(row["time"])) for row in rows_of(warehouse.read("file_points"), "path", "time")]
     assert loaded == [("rewritten.gpx", 7), ("tied.gpx", 1), ("tied.gpx", 2)]
-    assert [row["path"] for row in rows_of(incremental.quarantined_files(warehouse))] == ["spoilt.gpx"]
+    assert [row["path"] for row in rows_of(file_updates.quarantined_files(warehouse))] == ["spoilt.gpx"]
     by_id = rows_of(warehouse.read("file_points"), "point_id")
     assert by_id[:2] == untouched
     assert [(row["point_no"], len(row["geometry"])) for row in by_id] == [(0, 21), (1, 21), (0, 21)]
@@ -79,8 +97,10 @@ def test_the_grid_withdraws_replaced_heights_even_of_a_batch_that_stopped(spark,
     assert (updated.status, updated.arrival_id, len(updated.geometry)) == ("updated", 50, 21)
 
 
-def test_late_fixes_join_trips_undo_copies_and_swallow_tracks_but_spare_the_rest(spark, warehouse, limit_range_rows):
-    limit_range_rows(1)
+def test_late_fixes_join_trips_undo_copies_and_swallow_tracks_but_spare_the_rest(
+    spark, warehouse, limit_part_rows, drawn_tracks
+):
+    limit_part_rows(1)
     stored = points(
         spark,
         track("a", [0, 1, 5000, 5001]),
@@ -92,11 +112,24 @@ def test_late_fixes_join_trips_undo_copies_and_swallow_tracks_but_spare_the_rest
     incremental.seed_points(stored, warehouse)
     incremental.keep_trips(warehouse)
     tables = [warehouse.table(name) for name in ("live_track_points", "live_spans", "live_trips")]
-    of_last_archive = [table.locations[-1] for table in tables]
+    folders = [set(table.locations) for table in tables]
+    drawn_tracks.clear()
     late = [arrival(spark, 99, 1, 2500), arrival(spark, 7, 2, 3, archive_id=2), arrival(spark, 98, 3, 9, archive_id=3)]
     for _ in range(2):
         incremental.merge_arrivals(union_sources(*late), warehouse)
 
     found = [(row["archive_id"], seconds_of(row["start_time"]), row["points"]) for row in rows_of(tables[-1].read())]
     assert sorted(found) == [(1, 0, 5), (1, 9000, 2), (2, 0, 2), (2, 1, 2), (3, 0, 3), (4, 0, 2), (5, 0, 2)]
-    assert [table.locations[-1] for table in tables] == of_last_archive
+    assert sorted(drawn_tracks) == [(1, 0), (2, 0), (2, 1), (3, 0)]
+    assert all(before & set(table.locations) for before, table in zip(folders, tables, strict=True))
+
+
+def test_a_track_that_grows_over_years_swallows_others_and_gives_them_back(spark, warehouse, drawn_tracks):
+    others = (track(f"{years}", [years * YEAR, years * YEAR + 1]) for years in (-80, -2, -1, 1, 200))
+    incremental.seed_points(points(spark, track("a", [0, 1, 2]), *others), warehouse)
+    incremental.keep_trips(warehouse)
+    for received, (first_year, trips, redrawn) in enumerate([(-90, 3, 1), (-1.5, 5, 3), (300, 4, 2)]):
+        drawn_tracks.clear()
+        incremental.merge_arrivals(arrival(spark, 1, received, first_year * YEAR), warehouse)
+        assert (warehouse.table("live_trips").counts["rows"], len(drawn_tracks)) == (trips, redrawn)
+    assert_same_rows(warehouse.read("live_trips"), build_tracks(warehouse.read("live_points"), warehouse))

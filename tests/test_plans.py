@@ -1,6 +1,5 @@
 """Properties of the physical plans that matter at scale."""
 
-import json
 import re
 
 import pytest
@@ -9,6 +8,8 @@ from cairnway.operators.movement import track_steps
 from cairnway.operators.sequences import running_sum
 from cairnway.plans.timeline import fine_tracks
 from cairnway.queries import files, heights, movement, points_in, reports, tracks
+from cairnway.sources.warehouse import Table
+from tests.event_log import recorded
 
 
 @pytest.fixture
@@ -23,26 +24,13 @@ def plan_of(spark, capsys):
 
 @pytest.fixture
 def traffic_of(spark, data_dir, tmp_path):
-    """From Spark's event log, the records that a query reads and shuffles, as multiples of the points."""
+    """The records that a query reads and shuffles, as multiples of the points."""
 
     def measure(query):
-        context, jvm, size = spark._jsc.sc(), spark._jvm, points_in(spark, data_dir).count()
-        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-        folder = jvm.java.net.URI(tmp_path.as_uri())
-        listener = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), folder, plain)
-        listener.start()
-        context.listenerBus().waitUntilEmpty()
-        context.addSparkListener(listener)
-        try:
+        size = points_in(spark, data_dir).count()
+        with recorded(spark, tmp_path) as work:
             query(spark, data_dir).write.format("noop").mode("append").save()
-            context.listenerBus().waitUntilEmpty()
-        finally:
-            context.removeSparkListener(listener)
-            listener.stop()
-        events = map(json.loads, (tmp_path / "log").read_text().splitlines())
-        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-        read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
-        return read / size, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) / size
+        return work.read / size, work.shuffled / size
 
     return measure
 
@@ -91,7 +79,32 @@ def test_cleaning_shuffles_the_points_once(traffic_of):
 def test_hot_timelines_are_written_without_a_global_sort(spark, data_dir, plan_of, limit_task_rows):
     limit_task_rows(2000)
     plan = plan_of(fine_tracks(points_in(spark, data_dir)))
-    assert (steps_named(plan, "Exchange"), "rangepartitioning" in plan) == (1, False)
+    assert (steps_named(plan, "Scan parquet"), "rangepartitioning" in plan) == (1, False)
+    # Ordinary archives are shuffled for their windows, and the stored blocks of hot ones into their files.
+    assert re.findall(r"Arguments: (\w+partition\w+)\(", plan) == ["hashpartitioning", "shufflepartitionidpassthrough"]
+
+
+@pytest.mark.parametrize("limit", [400, 10**6])
+def test_all_stages_of_the_trips_reuse_the_buckets_of_the_first(spark, data_dir, tmp_path, limit_task_rows, limit):
+    limit_task_rows(limit)
+    with recorded(spark, tmp_path) as work:
+        tracks.build_tracks(spark, data_dir, str(tmp_path / "out"))
+    timed = points_in(spark, data_dir).where("time IS NOT NULL").count()
+    assert [rows for rows in work.shuffled_by_stage.values() if rows > timed / 2] == [timed]
+
+
+def test_cutting_and_drawing_stored_tracks_takes_no_shuffle_or_sort(spark, data_dir, warehouse, plan_of, monkeypatch):
+    plans, replace = [], Table.replace
+
+    def explained(table, rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        replace(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", explained)
+    tracks.build_tracks(spark, data_dir, warehouse.root)
+    *_, split, lines = plans
+    for plan in (split, lines):
+        assert (steps_named(plan, "Exchange"), steps_named(plan, "Sort"), "Bucketed: true" in plan) == (0, 0, True)
 
 
 def test_extracts_push_their_filters_into_the_scan(spark, data_dir, plan_of):

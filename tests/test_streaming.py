@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from cairnway import schemas
 from cairnway.plans.ingest import ingest
 from cairnway.sources.folders import RecordingFolder
-from cairnway.sources.ranges import RangedTable
+from cairnway.sources.keyed import KeyedTable
 from cairnway.streaming.fixes import keep_first_fixes, monitor_quality, repair_heights
 from cairnway.streaming.lateness import separate_late_fixes
 from cairnway.streaming.recordings import load_recordings
@@ -76,7 +76,7 @@ def test_a_late_fix_withdraws_an_alert_and_raises_its_own(deliver, warehouse):
 
 
 def test_one_receipt_may_span_batches_and_a_stop_between_commits_doubles_nothing(deliver, warehouse, monkeypatch):
-    merge = RangedTable.merge
+    merge = KeyedTable.merge
 
     def stop_before_the_marks(table, rows, *arguments, **options):
         if "newest_so_far" in rows.columns:
@@ -85,7 +85,7 @@ def test_one_receipt_may_span_batches_and_a_stop_between_commits_doubles_nothing
 
     deliver(separate_late_fixes, fix(1, 10_000, received=1), fix(2, 90_000, received=2))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(RangedTable, "merge", stop_before_the_marks)
+        patch.setattr(KeyedTable, "merge", stop_before_the_marks)
         deliver(separate_late_fixes, fix(3, 6400, received=2), fix(4, 6399, received=2), fix(5, None, received=2))
     deliver(separate_late_fixes, fix(6, 20_000, received=3), fix(4, 6399, received=2))
 
@@ -103,7 +103,7 @@ def test_hourly_counts_add_up_over_batches_and_count_a_redelivery_once(deliver,
 
 
 def test_live_heights_come_from_the_grid_then_the_terrain(spark, deliver, warehouse):
-    grid = RangedTable(warehouse, "grid", schemas.CELL)
+    grid = KeyedTable(warehouse, "grid", schemas.CELL)
     grid.start(spark.sql("SELECT 400000L AS lat_cell, 30000L AS lon_cell, 12.5D AS ele_mean"))
     terrain = spark.sql("SELECT 20000L AS lat_cell, 1500L AS lon_cell, -3D AS ele")
 

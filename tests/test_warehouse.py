@@ -3,12 +3,18 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from cairnway import schemas
+from cairnway import schemas, session
+from cairnway.functions import named
+from cairnway.operators.quality import height_counts
 from cairnway.plans import build, tracks
+from cairnway.queries import points_in
 from cairnway.session import shared_folder
+from cairnway.sources.catalog import Buckets
 from tests.builders import arrow_table, column, numbered, points, rows_of, track
+from tests.event_log import recorded
 
 
 def pairs(spark, *rows):
@@ -38,6 +44,41 @@ def test_a_catalog_table_follows_the_registered_version(spark, warehouse):
         assert spark.table("registered_stage").first().value == value
 
 
+def test_a_registered_table_keeps_its_buckets_and_is_not_pointed_at_others(spark, warehouse, capsys):
+    rows = spark.range(100).selectExpr("id % 10 AS key", "id AS value")
+    warehouse.store("t", rows, buckets=Buckets(4, ("key",), ("value",)))
+    warehouse.register("t", "registered_buckets")
+    totals = spark.sql("SELECT key, sum(value) FROM registered_buckets WHERE key = 3 GROUP BY key")
+    totals.explain()
+    assert (totals.collect(), "SelectedBucketsCount: 1 out of 4" in capsys.readouterr().out) == ([(3, 480)], True)
+    warehouse.store("t", rows, buckets=Buckets(5, ("key",), ("value",)))
+    with pytest.raises(ValueError, match="another layout"):
+        warehouse.register("t", "registered_buckets")
+    assert spark.catalog.listTables(pattern="cairnway_*") == []
+
+
+def test_a_write_counts_its_rows_without_another_scan_even_if_a_task_is_repeated(spark, data_dir, warehouse, tmp_path):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    fixes = points_in(spark, data_dir)
+    expected = {"rows": fixes.count(), **fixes.agg(*height_counts()).first().asDict()}
+    with recorded(spark, tmp_path) as work:
+        warehouse.store("t", fixes, counted=height_counts())
+        assert warehouse.table("t").counts == expected
+    assert work.read == expected["rows"]
+    warehouse.store("t", fixes.mapInArrow(die_on_the_first_attempt, fixes.schema), counted=height_counts())
+    assert warehouse.table("t").counts == expected
+
+
+def test_counts_whose_event_never_comes_are_taken_again(spark, monkeypatch):
+    monkeypatch.setattr(session, "_OBSERVATION_WAIT_S", 0)
+    _, counts = session.observe(spark.range(5), named(rows="count(*)"))
+    assert counts() == {"rows": 5}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
