@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cairnway.operators import containment, copies, digests
+from cairnway.operators.areas import Box, area_visits
 from cairnway.operators.overlaps import overlap_groups
 from cairnway.operators.routes import similar_routes
 from cairnway.plans import build, cleaning, tracks
+from cairnway.plans.places import store_by_place
 from cairnway.queries import points_in, warehouse_at
 from cairnway.schemas import TRACK
 from cairnway.session import checkpoint
 from cairnway.sources.inputs import table_path
 from cairnway.sources.warehouse import as_view
 
+DEFAULT_AREAS = {
+    "town": Box(41.28, 41.33, -4.63, -4.58),
+    "region": Box(40, 47, -5, 10),
+    "island": Box(-16.85, -16.75, 179.98, -179.98),
+}
+
 
 def build_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find each archive's distinct trips and draw their lines, storing every stage."""
@@ -36,6 +46,20 @@ def build_all_stages(spark: SparkSession, data_dir: str, output: str | None = No
     return build.build_all(table_path(data_dir, "gps_points"), warehouse_at(spark, output))
 
 
+def stage_height_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the same stages, and give the rows and the state of the heights that each write counted."""
+    warehouse = warehouse_at(spark, output)
+    build.build_stages(table_path(data_dir, "gps_points"), warehouse)
+    return build.recorded_counts(warehouse)
+
+
+def find_area_visits(
+    spark: SparkSession, data_dir: str, output: str | None = None, areas: Mapping[str, Box] = DEFAULT_AREAS
+) -> DataFrame:
+    """Store the trips for searches by place, and find when each entered and left some named areas."""
+    return area_visits(store_by_place(table_path(data_dir, "gps_points"), warehouse_at(spark, output)), areas)
+
+
 def clean_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove repeated times, copies and excerpts from the points, and split at long and outsized gaps."""
     cleaned = cleaning.clean_points(points_in(spark, data_dir), warehouse_at(spark, output))

@@ -10,9 +10,11 @@ from cairnway.queries.common_sql import (
     TRIPS,
     UUID5,
     cell,
+    haversine,
     spans,
     with_geodesic,
 )
+from cairnway.queries.heights_sql import TIMELINE_REPAIR
 from cairnway.queries.movement_sql import STATISTICS_OF_STEPS, TOTALS_OF_STEPS
 
 
@@ -163,3 +165,33 @@ SELECT a.archive_id AS archive_a, a.track_uid AS track_uid_a, b.archive_id AS ar
 FROM visits a JOIN visits b USING (lat_cell, lon_cell)
 WHERE (a.archive_id, a.track_uid) < (b.archive_id, b.track_uid)
 GROUP BY 1, 2, 3, 4, a.size, b.size HAVING similarity >= 0.8"""
+
+STAGE_HEIGHTS = f"""
+WITH {TRIPS},
+heights AS (
+    SELECT 'deduplicated' AS stage, ele FROM timed SEMI JOIN originals USING ({TRACK})
+    UNION ALL SELECT 'uncontained', ele FROM measured
+    UNION ALL SELECT 'split', ele FROM split
+    UNION ALL SELECT 'repaired', ele FROM ({TIMELINE_REPAIR}))
+SELECT stage, count(*) AS row_count, count(ele) AS known, count(*) - count(ele) AS missing,
+       count(*) FILTER (ele < 0) AS negative, count(*) FILTER (ele > 4000) AS too_high
+FROM heights GROUP BY stage
+UNION ALL BY NAME
+SELECT 'tracks' AS stage, count(*) AS row_count FROM trips"""
+
+AREA_VISITS = f"""
+WITH {TRIPS},
+tested AS (
+    SELECT archive_id, piece AS track_uid, time, lat, lon, unnest(['town', 'region', 'island']) AS area_name,
+           unnest([lat BETWEEN 41.28 AND 41.33 AND lon BETWEEN -4.63 AND -4.58,
+                   lat BETWEEN 40 AND 47 AND lon BETWEEN -5 AND 10,
+                   lat BETWEEN -16.85 AND -16.75 AND abs(lon) >= 179.98]) AS inside
+    FROM split SEMI JOIN trips USING (archive_id, piece) WHERE {POSITIONED}),
+marked AS (
+    SELECT *, inside AND NOT lag(inside, 1, false) OVER w AS enters,
+           {haversine("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon")} AS metres
+    FROM tested WINDOW w AS (PARTITION BY area_name, {TRACK} ORDER BY time))
+SELECT area_name, {TRACK}, visit_no, min(time) AS entry_time, max(time) AS exit_time, count(*) AS points,
+       sum(if(enters, 0, metres)) AS distance_m
+FROM (SELECT *, count(*) FILTER (enters) OVER (PARTITION BY area_name, {TRACK} ORDER BY time) AS visit_no FROM marked)
+WHERE inside GROUP BY ALL"""
