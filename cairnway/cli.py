@@ -7,17 +7,26 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cairnway.operators.areas import Box, area_visits
+from cairnway.operators.points import TimeRange
 from cairnway.plans import build, exchange, ingest
 from cairnway.plans.cleaning import finish_points
+from cairnway.plans.file_updates import PLACE_IN_FOLDER
+from cairnway.plans.folder_watch import scan_folder, watch_folder
+from cairnway.plans.places import store_by_place
+from cairnway.plans.releases import Publisher
 from cairnway.plans.tracks import build_tracks
 from cairnway.queries import files, heights, learning, movement, reports, tracks, updates
+from cairnway.schemas import ARRIVALS
 from cairnway.session import build_session
 from cairnway.sources.decoded import BadRecording
 from cairnway.sources.folders import RecordingFolder
 from cairnway.sources.inputs import read_points
+from cairnway.sources.periods import NAME_LENGTHS
 from cairnway.sources.track_csv import read_csv_lines
 from cairnway.sources.warehouse import Warehouse
 from cairnway.streaming.fixes import keep_first_fixes, monitor_quality
@@ -41,6 +50,19 @@ FEED_JOBS = {
     "late-fixes": separate_late_fixes,
 }
 
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
+def _area(text: str) -> tuple[str, Box]:
+    name, bounds = _setting(text)
+    return name, Box(*map(float, bounds.split(",")))
+
+
 _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name that the list command shows"},
     "job": {"choices": FEED_JOBS},
@@ -50,6 +72,15 @@ _ARGUMENTS = {
     "inbox": {"help": "folder in which Parquet files of arrivals appear"},
     "output": {"help": "folder for the job's tables and exports"},
     "name": {"help": "a table or export in the output folder"},
+    "arrivals": {"nargs": "*", "help": "Parquet tables of new and corrected fixes, one for each release"},
+    "start": {"type": datetime.fromisoformat, "help": "the first time, in ISO 8601; UTC without a zone"},
+    "end": {"type": datetime.fromisoformat, "help": "the time at which to stop"},
+    "areas": {"nargs": "+", "type": _area, "help": "areas as NAME=SOUTH,NORTH,WEST,EAST"},
+    "statement": {"help": "a SQL query"},
+    "tables": {"nargs": "+", "help": "the tables of the output folder that the query reads"},
+    "--names": {"nargs": 2, "default": ("current_points", "current_trips"), "metavar": ("POINTS", "TRIPS")},
+    "--period": {"choices": NAME_LENGTHS, "help": "write a folder for each such period"},
+    "--new-only": {"action": "store_true", "help": "only append the points of new files to streamed_points"},
     "--output": {"help": "keep the stages, and the result as the table 'result', in this folder"},
     "--archive-id": {"type": int, "help": "the archive that owns the whole tree"},
     "--strict": {"action": "store_true", "help": "stop at a bad file instead of setting it aside"},
@@ -69,7 +100,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load GPX and FIT recordings into a GeoParquet point table."""
     folder = RecordingFolder(spark, args.root, args.archive_id)
-    ingest.ingest(folder, Warehouse(spark, args.output), args.strict, args.full_paths)
+    ingest.ingest(folder, Warehouse(spark, args.output), args.strict, args.full_paths, args.period)
 
 
 def _files_to_tracks(spark: SparkSession, args: Namespace) -> None:
@@ -78,10 +109,10 @@ def _files_to_tracks(spark: SparkSession, args: Namespace) -> None:
 
 
 def _files_to_points(spark: SparkSession, args: Namespace) -> None:
-    """Load the recordings that are new in a folder, then clean all loaded points and repair their heights."""
+    """Load what has changed in a folder, then clean all its points and repair their heights."""
     warehouse = Warehouse(spark, args.output)
-    load_recordings(RecordingFolder(spark, args.root, args.archive_id), warehouse)
-    finish_points(warehouse.read("streamed_points"), warehouse)
+    scan_folder(RecordingFolder(spark, args.root, args.archive_id), warehouse, with_trips=False)
+    finish_points(warehouse.read("watched_points"), warehouse, PLACE_IN_FOLDER)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
@@ -109,9 +140,49 @@ def _csv_to_gpx(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Load the recordings that have appeared in a folder since the last time."""
-    folder = RecordingFolder(spark, args.root, args.archive_id)
-    load_recordings(folder, Warehouse(spark, args.output), args.every)
+    """Find the recordings added, edited, moved and deleted since the last time, and update points and trips."""
+    folder, warehouse = RecordingFolder(spark, args.root, args.archive_id), Warehouse(spark, args.output)
+    if args.new_only:
+        load_recordings(folder, warehouse, args.every)
+    elif args.every:
+        watch_folder(folder, warehouse, spark.sql(f"SELECT INTERVAL {args.every}").first()[0])
+    else:
+        scan_folder(folder, warehouse).show(truncate=False)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish a point table and its trips to SQL, and merge releases of arrivals into them."""
+    publisher = Publisher(Warehouse(spark, args.output), *args.names)
+    publisher.start(read_points(spark, args.points))
+    for path in args.arrivals:
+        publisher.release(spark.read.schema(ARRIVALS).parquet(path))
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Register tables of an output folder under their names, and run a query on them."""
+    for name in args.tables:
+        Warehouse(spark, args.output).register(name, name)
+    spark.sql(args.statement).show(truncate=False)
+
+
+def _extract(spark: SparkSession, args: Namespace) -> None:
+    """Store the points of a stretch of time as the table 'extract'."""
+    points = read_points(spark, args.points, during=[TimeRange(args.start, args.end)])
+    Warehouse(spark, args.output).store("extract", points)
+
+
+def _visits(spark: SparkSession, args: Namespace) -> None:
+    """Find when trips entered and left some areas. The trips are stored by place only the first time."""
+    warehouse = Warehouse(spark, args.output)
+    warehouse.store("area_visits", area_visits(store_by_place(args.points, warehouse), dict(args.areas))).show()
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Print each table and export of an output folder, with its version and what was counted as it was written."""
+    warehouse = Warehouse(spark, args.output)
+    for name in warehouse.names():
+        head = warehouse.table(name).head
+        print(f"{name:32} version {head.version}", *(f"{what}={count}" for what, count in head.counts.items()))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -127,26 +198,24 @@ def _location(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     "run": (_run, "query", "data_dir", "--output"),
-    "ingest": (_ingest, "root", "output", "--archive-id", "--strict", "--full-paths"),
+    "ingest": (_ingest, "root", "output", "--archive-id", "--strict", "--full-paths", "--period"),
     "files-to-tracks": (_files_to_tracks, "root", "output", "--archive-id"),
     "files-to-points": (_files_to_points, "root", "output", "--archive-id"),
     "build": (_build, "points", "output"),
     "trips": (_trips, "output", "name"),
     "check": (_check, "points"),
     "csv-to-gpx": (_csv_to_gpx, "root", "output", "--archive-id"),
-    "watch": (_watch, "root", "output", "--archive-id", "--every"),
+    "watch": (_watch, "root", "output", "--archive-id", "--every", "--new-only"),
     "follow": (_follow, "job", "inbox", "output", "--every"),
+    "publish": (_publish, "points", "output", "arrivals", "--names"),
+    "sql": (_sql, "output", "statement", "tables"),
+    "extract": (_extract, "points", "output", "start", "end"),
+    "visits": (_visits, "points", "output", "areas"),
+    "status": (_status, "output"),
     "location": (_location, "output", "name"),
 }
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise ArgumentTypeError(f"{text!r} is not KEY=VALUE")
-    return key, value
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cairnway", description="Clean and analyse GPS recordings with Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")

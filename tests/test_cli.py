@@ -2,9 +2,9 @@ from pathlib import Path
 
 import pytest
 
-from cairnway import cli
+from cairnway import cli, schemas
 from cairnway.sources.track_csv import HEADER
-from tests.builders import column, simple_fit, simple_gpx, write_tree
+from tests.builders import at, column, frame, points, simple_fit, simple_gpx, track, write_tree
 
 
 @pytest.fixture
@@ -53,8 +53,31 @@ def test_csv_files_become_gpx_files(run, tmp_path):
 
 def test_watched_recordings_feed_the_trips_and_the_finished_points(run, tmp_path, warehouse):
     for files in ({"_a.gpx": simple_gpx(0, 5)}, {"copy.fit": simple_fit(0, 5), "b.gpx": simple_gpx(50, 60, 70)}):
-        run("watch", write_tree(tmp_path / "in", files), warehouse.root, "--archive-id", 1)
+        run("watch", write_tree(tmp_path / "in", files), warehouse.root, "--archive-id", 1, "--new-only")
     assert run("trips", warehouse.root, "streamed_points")[0] == 0
     assert column(warehouse.read("tracks"), "points", "start_time") == [2, 3]
     assert run("files-to-points", tmp_path / "in", warehouse.root, "--archive-id", 1)[0] == 0
     assert column(warehouse.read("finished_points"), "time_delta", "time") == [None, 5, None, 10, 10]
+
+    (tmp_path / "in/b.gpx").write_bytes(simple_gpx(50, 51, 52, 53))
+    assert "|b.gpx|modified" in run("watch", tmp_path / "in", warehouse.root, "--archive-id", 1)[1]
+    assert "|6 " in run("sql", warehouse.root, "SELECT sum(points) FROM watched_trips", "watched_trips")[1]
+    assert "watched_points version 1 rows=8" in " ".join(run("status", warehouse.root)[1].split())
+
+
+def test_loaded_points_are_searched_by_time_and_by_place(run, tmp_path, warehouse):
+    root = write_tree(tmp_path / "in", {"1/a.gpx": simple_gpx(0, 5, 9), "1/b.gpx": simple_gpx(90_000, 90_001)})
+    run("ingest", root, warehouse.root, "--period", "day")
+    loaded = warehouse.table("points").location
+    run("extract", loaded, warehouse.root, "2020-06-02", "2020-06-03")
+    assert column(warehouse.read("extract"), "source_file") == ["b.gpx"] * 2
+    run("visits", loaded, warehouse.root, "home=40,40.00006,2,4")
+    assert column(warehouse.read("area_visits"), "points", "visit_no") == [2]
+
+
+def test_releases_are_published_under_the_given_names(run, spark, tmp_path):
+    points(spark, track("a", [0, 1])).write.parquet(str(tmp_path / "points"))
+    late = track("a", [2], point_id=9, arrival_id=1, received_at=at(3))
+    frame(spark, late, schemas.ARRIVALS).write.parquet(str(tmp_path / "late"))
+    run("publish", tmp_path / "points", tmp_path / "out", tmp_path / "late", "--names", "my_points", "my_trips")
+    assert (spark.table("my_points").count(), spark.table("my_trips").first().points) == (3, 3)

@@ -22,7 +22,7 @@ from cairnway.queries import (
     updates_sql,
 )
 from cairnway.session import TASK_ROWS
-from cairnway.sources.ranges import RANGE_ROWS
+from cairnway.sources.keyed import PART_ROWS
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
 
@@ -35,6 +35,8 @@ STATED = {
     tracks.split_track_points: tracks_sql.TRIP_POINTS,
     tracks.track_lineage: tracks_sql.TRACK_LINEAGE,
     tracks.build_all_stages: tracks_sql.STAGE_COUNTS,
+    tracks.stage_height_totals: tracks_sql.STAGE_HEIGHTS,
+    tracks.find_area_visits: tracks_sql.AREA_VISITS,
     tracks.clean_points: tracks_sql.CLEAN_POINTS,
     tracks.cleaning_audit: tracks_sql.CLEANING_AUDIT,
     tracks.cleaned_track_summary: tracks_sql.CLEANED_SUMMARY,
@@ -83,6 +85,7 @@ STATED = {
     heights.track_elevation_bias: heights_sql.TERRAIN_BIAS,
     heights.level_track_elevations: heights_sql.TRACK_LEVELS,
     reports.extract_time_ranges: reports_sql.TIME_RANGES,
+    reports.extract_from_dated_points: reports_sql.TIME_RANGES,
     reports.filter_by_track_type: reports_sql.CYCLING_POINTS,
     reports.check_repaired_points: reports_sql.CHECK_REPORT,
     reports.elevation_quality: reports_sql.ELEVATION_QUALITY,
@@ -93,6 +96,7 @@ STATED = {
     reports.find_frequent_places: reports_sql.FREQUENT_PLACES,
     updates.upsert_point_arrivals: updates_sql.MERGED_POINTS,
     updates.refresh_tracks: updates_sql.TRIP_CHANGES,
+    updates.publish_current_tables: updates_sql.RELEASE_TOTALS,
     updates.refresh_elevation_grid: updates_sql.MERGED_GRID,
     updates.stream_first_fix_per_time: updates_sql.FIRST_FIXES,
     updates.stream_trip_sessions: updates_sql.TRIP_SESSIONS,
@@ -131,7 +135,7 @@ def on_sample_data(request, spark, data_dir):
 def on_odd_rows(request, spark, tmp_path_factory):
     with_tiny_tasks = spark.newSession()
     with_tiny_tasks.conf.set(TASK_ROWS, "60")
-    with_tiny_tasks.conf.set(RANGE_ROWS, "60")
+    with_tiny_tasks.conf.set(PART_ROWS, "60")
     with started(request, with_tiny_tasks, awkward.write_tables(tmp_path_factory.mktemp("awkward"))) as results:
         yield results
 
