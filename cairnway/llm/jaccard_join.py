@@ -8,8 +8,10 @@
    each token in its prefix, where a cell is named after the first class that holds the token, so
    that near copies meet in few cells.
 5. In a cell, the sets are stored in a `PrefixTree` and probed against it. A pair counts only in the
-   cell of its first common token. A crowded cell is cut into blocks and each task takes two of them;
-   it reports a spanning forest and link counts, never the pairs.
+   cell of its first common token. A task reports a spanning forest, never the pairs.
+6. A crowded cell is cut into blocks, each with a copy of one representative. Sets that are connected
+   to it within their block need no further comparison. Only the strays probe the other blocks too, so
+   a large group of near copies costs linear time.
 """
 
 from __future__ import annotations
@@ -46,18 +48,20 @@ _CLASS = ("fingerprint", "checksum")
 _TILE = ("cell", "tree_block", "probe_block")
 _BYTES_PER_WORD = 6
 # A set weighs at least this much in a block, which bounds the sets of a block as well as their tokens.
-_MIN_SET_WEIGHT = 512
+_SET_WEIGHT = "greatest(length, 512)"
 
 
-def jaccard_join(docs: Documents, width: int = 5, threshold: float = 0.8, block_tokens: int = 2**19) -> DataFrame:
+def jaccard_join(
+    docs: Documents, width: int = 5, threshold: float = 0.8, block_tokens: int = 2**19, count_links: bool = False
+) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
-    Returns per document `n_shingles`, `component_id` (the smallest id reachable by links) and
-    `n_links` (the documents it is linked with). Words are separated by ASCII white space, A to Z are
-    lowered, and shingles are compared by 64-bit hashes. A text of fewer words is one shingle; a null
-    or wordless text has none and links with nothing. A pair exactly at the threshold is linked.
-    Rows without an id are left out and a repeated id is one document. `block_tokens` bounds the work
-    of a task and does not affect the result.
+    Returns per document `n_shingles` and `component_id`, the smallest id reachable by links. `count_links`
+    adds `n_links`, the documents it is linked with; for that, all pairs of a group of near copies must be
+    compared. Words are separated by ASCII white space, A to Z are lowered, and shingles are compared by
+    64-bit hashes. A text of fewer words is one shingle; a null or wordless text has none and links with
+    nothing. A pair exactly at the threshold is linked. Rows without an id are left out and a repeated id
+    is one document. `block_tokens` bounds the work of a task and does not affect the result.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be at least 1 and the threshold above 0 and at most 1.")
@@ -71,7 +75,7 @@ def jaccard_join(docs: Documents, width: int = 5, threshold: float = 0.8, block_
     )
     candidates = join_side(_mostly_shared(classes, corpus, width, least))
     sets = stored(_ordered_sets(candidates, corpus, width, least))
-    links = stored(_link_in_cells(sets, least, block_tokens))
+    links = (_all_links if count_links else _spanning_links)(sets, least, block_tokens)
 
     forest = links.where("doc_id != root").selectExpr("doc_id AS a", "root AS b")
     outcomes = stored(
@@ -80,9 +84,10 @@ def jaccard_join(docs: Documents, width: int = 5, threshold: float = 0.8, block_
         .where("copies > 1 OR partners > 0")
         .selectExpr(*_CLASS, "coalesce(component, doc_id) AS component", "copies - 1 + coalesce(partners, 0) AS links")
     )
-    return lookup(described, outcomes, _CLASS, spread_by=("doc_id",)).selectExpr(
+    grouped = lookup(described, outcomes, _CLASS, spread_by=("doc_id",)).selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
     )
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def _describe_sets(chunk: pa.RecordBatch, width: int) -> dict:
@@ -152,30 +157,67 @@ def _ordered_sets(candidates: DataFrame, corpus: Corpus, width: int, threshold:
     )
 
 
-def _link_in_cells(sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
-    """Per tile and linked class: the `root` of its component there and the documents that are its `partners`."""
-    members = (
-        sets.selectExpr("doc_id", "size(weights) AS length", "inline(prefix)")
-        .groupBy("cell", "doc_id", "length")
-        .agg(F.expr("collect_list(token) AS openers"))
-    )
-    weight = f"greatest(length, {_MIN_SET_WEIGHT})"
-    blocks = in_blocks(stored(members), ["doc_id"], weight, block_tokens, min_members=2, cost_power=2)
-    tiles = blocks.selectExpr("cell", "block", "doc_id", "openers", "explode(sequence(0L, blocks - 1)) AS other")
+def _cell_members(sets: DataFrame) -> DataFrame:
+    """Each set once per `cell` of its prefix, with the tokens that may open a pair there."""
+    listed = sets.selectExpr("doc_id", "size(weights) AS length", "inline(prefix)")
+    return stored(listed.groupBy("cell", "doc_id", "length").agg(F.expr("collect_list(token) AS openers")))
+
+
+def _all_links(sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
+    """Every block of a cell meets every other, so that each link is found exactly once."""
+    blocks = in_blocks(_cell_members(sets), ["doc_id"], _SET_WEIGHT, block_tokens, min_members=2, cost_power=2)
+    tiles = blocks.withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
     tiles = tiles.withColumns({"tree_block": F.least("block", "other"), "probe_block": F.greatest("block", "other")})
-    filled = tiles.drop("other").join(sets.drop("prefix"), "doc_id")
-    schema = "doc_id bigint, root bigint, partners bigint"
-    return map_groups(filled, _TILE, partial(_link_tiles, threshold=threshold), schema)
+    return _links_within(tiles, sets, threshold)
+
+
+def _spanning_links(sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
+    """Enough of the links to connect all that they connect."""
+    dealt = in_blocks(_cell_members(sets), ["doc_id"], _SET_WEIGHT, block_tokens, min_members=2, cost_power=1)
+    crowded = dealt.where("blocks > 1")
+    firsts = join_side(crowded.groupBy("cell", "blocks").agg(F.min("doc_id").alias("first")))
+    own_blocks = F.expr("explode(if(doc_id = first, sequence(0L, blocks - 1), array(block)))")
+    tiles = dealt.join(firsts, ["cell", "blocks"], "left").withColumn("block", own_blocks)
+    links = _links_within(tiles.withColumns(dict.fromkeys(_TILE[1:], F.col("block"))), sets, threshold, "first")
+    if (strays := links.where("is_stray")).isEmpty():
+        return links
+
+    crowded = crowded.withColumnsRenamed({"block": "home", "blocks": "homes"})
+    strays = stored(crowded.join(strays, ["cell", "doc_id"], "left_semi"))
+    strays = in_blocks(strays, ["doc_id"], _SET_WEIGHT, block_tokens, cost_power=2)
+    # The blocks of strays get negative numbers, to tell them from those that they visit.
+    visitors = strays.withColumns(dict.fromkeys(("block", "probe_block"), F.expr("-1 - block")))
+    visitors = visitors.withColumn("tree_block", F.expr("explode(sequence(0L, homes - 1))"))
+    hosts = crowded.join(join_side(strays.select("cell", "blocks").distinct()), "cell")
+    hosts = hosts.selectExpr("*", "home AS block", "home AS tree_block", "explode(sequence(-blocks, -1)) probe_block")
+    return links.union(_links_within(visitors.unionByName(hosts), sets, threshold))
+
+
+def _links_within(tiles: DataFrame, sets: DataFrame, threshold: Fraction, first: str = "bigint(NULL)") -> DataFrame:
+    """Per tile and linked class: the `root` of its component there and the documents that are its `partners`.
+
+    In a tile with a representative, `first`, any token may open a pair, and a class that is not connected
+    to it `is_stray`.
+    """
+    filled = tiles.selectExpr(*_TILE, "block", "doc_id", "openers", f"doc_id = {first} AS is_first")
+    filled = filled.join(sets.drop("prefix"), "doc_id").withColumn("openers", F.expr("nvl2(is_first, tokens, openers)"))
+    schema = "cell bigint, doc_id bigint, root bigint, partners bigint, is_stray boolean"
+    return stored(map_groups(filled, _TILE, partial(_link_tiles, threshold=threshold), schema))
 
 
 def _link_tiles(bundle: pa.RecordBatch, threshold: Fraction) -> dict:
-    ids, copies = bundle["doc_id"].to_numpy(), bundle["copies"].to_numpy()
-    roots, partners = np.empty_like(ids), np.empty_like(ids)
+    cells, ids, copies = (bundle[name].to_numpy() for name in ("cell", "doc_id", "copies"))
+    is_first = bundle["is_first"].fill_null(False).to_numpy(zero_copy_only=False)
+    roots, partners, is_stray = np.empty_like(ids), np.empty_like(ids), np.zeros(len(ids), bool)
     for first, last in pairwise(group_bounds(bundle, _TILE)):
         linked = _linked_pairs(bundle.slice(first, last - first), threshold)
-        roots[first:last] = ids[first + component_labels(linked)]
+        labels = component_labels(linked)
+        roots[first:last] = ids[first + labels]
         partners[first:last] = np.einsum("ij,j->i", linked, copies[first:last])
-    return {"doc_id": ids[partners > 0], "root": roots[partners > 0], "partners": partners[partners > 0]}
+        if is_first[first:last].any():
+            is_stray[first:last] = labels != labels[is_first[first:last]]
+    found = {"cell": cells, "doc_id": ids, "root": roots, "partners": partners, "is_stray": is_stray}
+    return {name: values[is_stray | (partners > 0)] for name, values in found.items()}
 
 
 def _linked_pairs(tile: pa.RecordBatch, threshold: Fraction) -> np.ndarray:

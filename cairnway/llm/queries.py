@@ -32,7 +32,7 @@ def table_in(spark: SparkSession, data_dir: str, name: str = "documents") -> Dat
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents whose three-word shingles are at least 90% alike, and each document's links."""
+    """Groups of documents whose three-word shingles are at least 90% alike."""
     return jaccard_join(table_in(spark, data_dir), width=3, threshold=0.9)
 
 

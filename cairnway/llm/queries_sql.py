@@ -25,8 +25,7 @@ WITH RECURSIVE split AS (
     SELECT reachable.doc_id, links.other FROM reachable JOIN links ON links.doc_id = reachable.other
 )
 SELECT doc_id, n_shingles,
-       (SELECT min(other) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+       (SELECT min(other) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

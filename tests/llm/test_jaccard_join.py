@@ -1,8 +1,11 @@
+from random import Random
+
 import pytest
 
+from cairnway.llm import jaccard_join as module
 from cairnway.llm.jaccard_join import jaccard_join
 from tests.llm import naive
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import by_id, documents, prose
 
 COLUMNS = ("n_shingles", "component_id", "n_links")
 
@@ -10,17 +13,33 @@ COLUMNS = ("n_shingles", "component_id", "n_links")
 @pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (1, 0.3)])
 def test_every_link_is_found_and_counted_once(corpus, texts, width, threshold):
     expected = naive.jaccard_groups(texts, width, threshold)
-    assert by_id(jaccard_join(corpus, width, threshold), *COLUMNS) == expected
+    assert by_id(jaccard_join(corpus, width, threshold, count_links=True), *COLUMNS) == expected
 
 
 def test_crowded_cells_in_blocks_give_the_same(corpus, texts, limit_task_rows):
     limit_task_rows(60)
-    assert by_id(jaccard_join(corpus, block_tokens=5000), *COLUMNS) == naive.jaccard_groups(texts, 5, 0.8)
+    found = jaccard_join(corpus, block_tokens=5000, count_links=True)
+    assert by_id(found, *COLUMNS) == naive.jaccard_groups(texts, 5, 0.8)
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (3, 0.9), (1, 0.3)])
+def test_a_representative_and_the_strays_lose_no_component(corpus, texts, width, threshold):
+    expected = {doc_id: group[:2] for doc_id, group in naive.jaccard_groups(texts, width, threshold).items()}
+    assert by_id(jaccard_join(corpus, width, threshold, block_tokens=3000), *COLUMNS[:2]) == expected
+
+
+def test_twice_the_near_copies_take_twice_the_work(spark, monkeypatch):
+    sent, map_groups, original = [], module.map_groups, " ".join(prose(Random(1), 200))
+    monkeypatch.setattr(module, "map_groups", lambda rows, *rest: sent.append(rows.count()) or map_groups(rows, *rest))
+    for size in (300, 600):
+        docs = documents(spark, [f"{original} ending{i // 2} {i}" for i in range(size)])
+        assert set(by_id(jaccard_join(docs, block_tokens=10_000), "component_id").values()) == {0}
+    assert sent == pytest.approx([sent[0], 2 * sent[0]], rel=0.05)
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_a_chain_is_one_component(spark):
     letters = documents(spark, {5: "a b c d", 3: "a b c d e", 9: "B C D E", 1: "a b c", 7: None, 8: None})
-    assert by_id(jaccard_join(letters, width=1, threshold=0.8), *COLUMNS) == {
+    assert by_id(jaccard_join(letters, width=1, threshold=0.8, count_links=True), *COLUMNS) == {
         5: (4, 3, 1),
         3: (5, 3, 2),
         9: (4, 3, 1),

@@ -66,7 +66,7 @@ def relayed(monkeypatch):
 
 @pytest.mark.usefixtures("relayed")
 def test_the_jaccard_join_loses_no_link_through_relays(corpus, texts):
-    found = by_id(jaccard_join(corpus), "n_shingles", "component_id", "n_links")
+    found = by_id(jaccard_join(corpus, count_links=True), "n_shingles", "component_id", "n_links")
     assert found == naive.jaccard_groups(texts, 5, 0.8)
 
 
