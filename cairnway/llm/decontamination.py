@@ -1,13 +1,15 @@
 """Finding benchmark text in training documents, with an FM-index per shard of the corpus.
 
-A task indexes the words of a few megabytes of documents at a time and searches the index for every
-window of the benchmark. The corpus is never shuffled. The benchmark is neither collected nor
-broadcast: tasks stream it in blocks from the shared folder, so it may have any size.
+The benchmark is split into words once, and stored in blocks of distinct windows. A task indexes the
+words of some megabytes of documents at a time and searches the index for every window whose words it
+has. The corpus is never shuffled. The benchmark is neither collected nor broadcast: tasks stream its
+blocks from the shared folder, so it may have any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +18,22 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cairnway.llm.arrays import CHUNK_BYTES, bounds_of, chunks, list_column, ranges, row_numbers, row_sums
-from cairnway.llm.corpus import Documents, as_corpus
+from cairnway.llm.corpus import Documents, as_corpus, map_chunks
 from cairnway.llm.spans import SPANS, cut_spans, merge_spans, spans_column
 from cairnway.llm.text_indexes import FmIndex
 from cairnway.llm.words import ALPHANUMERIC, find_words
 from cairnway.sources.filesystem import Folder, scratch_folder, task_filesystem
 
 _END_OF_DOCUMENT, _FIRST_WORD = 1, 2
+_MOST_SHARD_BYTES = 16 * 2**20
+
+# The `words` of some items as places in a `vocabulary`, their distinct windows, and which item uses which.
+_BLOCK = """vocabulary array<binary>, words array<int>, starts array<int>, lengths array<int>,
+            used array<int>, users array<int>, item_ids array<string>"""
 
 
 def find_contamination(
-    docs: Documents, benchmark: DataFrame, window: int = 10, shard_bytes: int = CHUNK_BYTES
+    docs: Documents, benchmark: DataFrame, window: int = 10, shard_bytes: int | None = None
 ) -> DataFrame:
     """Find every occurrence of `window` consecutive words of a benchmark item (`item_id`, `text`).
 
@@ -35,24 +42,26 @@ def find_contamination(
     letters and digits and of anything beyond ASCII; A to Z are lowered. A shorter item is one window.
     Null and wordless texts, on either side, match nothing. An item without an id hits words but is not
     listed, and items that share an id count once. Documents without an id are left out and a repeated
-    id is one document. `shard_bytes` bounds the text in an index and does not affect the result.
+    id is one document. `shard_bytes` bounds the text in an index and does not affect the result. Every
+    index meets the whole benchmark, so by default it grows with that, from 2 to 16 MB.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
     corpus = as_corpus(docs)
     folder = f"{scratch_folder(corpus.spark, 'benchmark')}/items"
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").where("text IS NOT NULL")
-    items.write.parquet(folder)
-    files = [name for name in Folder(corpus.spark, folder).names() if name.endswith(".parquet")]
+    map_chunks(items, partial(_as_block, window=window), _BLOCK).write.parquet(folder)
+    files = Folder(corpus.spark, folder).names("*.parquet")
+    shard_bytes = shard_bytes or min(max(CHUNK_BYTES, Folder(corpus.spark, folder).size() // 4), _MOST_SHARD_BYTES)
 
     def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = task_filesystem(folder)
-        for chunk in chunks(batches, shard_bytes):
+        for chunk in _shards(batches, shard_bytes):
             shard = _Shard(chunk)
             for name in files:
                 with pq.ParquetFile(f"{path}/{name}", filesystem=filesystem) as source:
-                    for block in chunks(source.iter_batches(4096, use_threads=False)):
-                        shard.mark(block, window)
+                    for block in source.iter_batches(1, use_threads=False):
+                        shard.mark(block)
             yield shard.report()
 
     schema = f"doc_id bigint, n_words bigint, n_hit bigint, spans {SPANS}, item_ids array<string>"
@@ -60,12 +69,45 @@ def find_contamination(
 
 
 def remove_contamination(docs: Documents, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Per document, its `text` without the spans that `find_contamination` reports."""
+    """Per document, its `text` without the spans that `find_contamination` reports.
+
+    A text without any stays as it is, and a null one comes back empty. Odd rows count as they do there.
+    """
     corpus = as_corpus(docs)
     spans = find_contamination(corpus, benchmark, window).selectExpr("doc_id", "inline(spans)")
     return cut_spans(corpus, spans).selectExpr("doc_id", "string(kept) AS text")
 
 
+def _as_block(items: pa.RecordBatch, window: int) -> dict:
+    words = find_words(items["text"], ALPHANUMERIC)
+    coded, sizes = words.column().dictionary_encode(), np.diff(words.bounds)
+    windows = np.maximum(sizes - window + 1, np.minimum(sizes, 1))
+    starts, users = ranges(words.bounds[:-1], windows), row_numbers(bounds_of(windows))
+    lengths, phrases = np.minimum(sizes, window)[users], np.zeros(len(starts), np.int64)
+    padded = np.append(coded.indices.to_numpy() + 1, np.zeros(window, np.int32))
+    # Word by word, windows that are still equal keep one number.
+    for offset in range(window):
+        extended = phrases << 32 | padded[starts + offset] * (offset < lengths)
+        _, firsts, phrases = np.unique(extended, return_index=True, return_inverse=True)
+    used, users = _distinct_pairs(phrases, users)
+    numbers = {"starts": starts[firsts], "lengths": lengths[firsts], "used": used, "users": users}
+    columns = {"vocabulary": coded.dictionary, "words": coded.indices}
+    columns |= {name: values.astype(np.int32) for name, values in numbers.items()} | {"item_ids": items["item_id"]}
+    return {name: list_column(values, [0, len(values)]) for name, values in columns.items()}
+
+
+def _shards(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `limit` bytes, however small those are that they come in."""
+    held = []
+    for chunk in chunks(batches, limit):
+        if held and sum(each.nbytes for each in held) + chunk.nbytes > limit:
+            yield pa.concat_batches(held)
+            held = []
+        held.append(chunk)
+    if held:
+        yield pa.concat_batches(held)
+
+
 class _Shard:
     """The index of some documents, and what has been found in them so far."""
 
@@ -78,31 +120,30 @@ class _Shard:
         self._spans = np.zeros((3, 0), np.int64)
         self._items = [pa.table({"row": np.zeros(0, np.int64), "item_id": pa.array([], pa.string())})]
 
-    def mark(self, items: pa.RecordBatch, window: int) -> None:
-        words = find_words(items["text"], ALPHANUMERIC)
-        symbols = pc.index_in(words.column(), self._vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
-        sizes = np.diff(words.bounds)
-        windows = np.maximum(sizes - window + 1, np.minimum(sizes, 1))
-        owners = row_numbers(bounds_of(windows))
-        lengths = np.minimum(sizes, window)[owners]
-        first_rows, counts = self._index.search(symbols, ranges(words.bounds[:-1], windows), lengths)
+    def mark(self, block: pa.RecordBatch) -> None:
+        vocabulary, *numbers, item_ids = (column.flatten() for column in block.columns)
+        words, starts, lengths, used, users = (column.to_numpy() for column in numbers)
+        symbols = (pc.index_in(vocabulary, self._vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD)[words]
+        unknown = bounds_of(symbols == 0)
+        tried = np.flatnonzero(unknown[starts + lengths] == unknown[starts])
+        first_rows, counts = self._index.search(symbols, starts[tried], lengths[tried])
         if not (occurs := counts > 0).any():
             return
 
-        # A phrase that several windows share is located once.
-        found = np.stack([first_rows, counts, lengths])[:, occurs]
-        (first_rows, counts, lengths), phrase_of_window = np.unique(found, axis=1, return_inverse=True)
+        found = tried[occurs]
+        first_rows, counts, lengths = first_rows[occurs], counts[occurs], lengths[found]
         phrases, positions = row_numbers(bounds_of(counts)), self._index.locate(ranges(first_rows, counts))
         rows = np.searchsorted(self._starts, positions, side="right") - 1
         hits = np.stack([rows, positions - rows, positions - rows + lengths[phrases]])
         self._spans = np.stack(merge_spans(*np.hstack([self._spans, hits])))
 
         phrases, rows = _distinct_pairs(phrases, rows)
-        wanted, owners = _distinct_pairs(phrase_of_window.ravel(), owners[occurs])
+        uses = np.isin(used, found)
+        wanted, owners = np.searchsorted(found, used[uses]), users[uses]
         bounds = np.searchsorted(phrases, np.arange(len(counts) + 1))
         documents = np.diff(bounds)[wanted]
         rows, owners = _distinct_pairs(rows[ranges(bounds[wanted], documents)], np.repeat(owners, documents))
-        self._items.append(pa.table({"row": rows, "item_id": items["item_id"].take(owners)}).drop_null())
+        self._items.append(pa.table({"row": rows, "item_id": item_ids.take(owners)}).drop_null())
 
     def report(self) -> pa.RecordBatch:
         words, (rows, starts, ends) = self._words, self._spans

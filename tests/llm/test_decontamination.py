@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cairnway.llm.decontamination import find_contamination, remove_contamination
+from cairnway.llm.decontamination import _as_block, _shards, find_contamination, remove_contamination
 from tests.builders import frame
 from tests.llm import naive
 from tests.llm.corpora import by_id, documents
@@ -29,3 +31,23 @@ def test_overlapping_windows_are_cut_as_one_span_and_none_crosses_documents(spar
 
 def test_an_empty_benchmark_hits_nothing(spark, corpus):
     assert set(by_id(find_contamination(corpus, benchmark(spark, [])), "n_hit").values()) == {0}
+
+
+def test_shards_are_gathered_from_smaller_batches():
+    batches = [pa.record_batch({"doc_id": [i], "text": ["x" * 1000]}) for i in range(25)]
+    assert [shard.num_rows for shard in _shards(batches, 10_500)] == [10, 10, 5]
+
+
+def test_a_window_that_many_items_share_is_searched_once():
+    items = pa.record_batch({"item_id": ["1", "2", "3"], "text": ["a b c a b c", "A, b; c", "a b"]})
+    block = {name: values[0].as_py() for name, values in _as_block(items, window=3).items()}
+    assert (sorted(block["lengths"]), sorted(block["users"])) == ([2, 3, 3, 3], [0, 0, 0, 1, 2])
+
+
+def test_removal_with_odd_rows(spark):
+    long = "filler " * 400_000
+    docs = documents(spark, {1: None, 2: "", 3: f"{long}the answer!", None: "lost", 4: "the answer"})
+    docs = docs.union(documents(spark, {4: "a question"})).withColumns(dict.fromkeys(["spans", "kept"], F.lit(1)))
+    items = benchmark(spark, [(1, "The answer"), (None, None)])
+    assert by_id(remove_contamination(docs, items), "text") == {1: "", 2: "", 3: f"{long}!", 4: ""}
+    assert by_id(remove_contamination(docs.limit(0), items), "text") == {}
