@@ -10,7 +10,8 @@ that equal ones always meet:
 3. The pieces of a cell, highly repetitive by construction, go into a `RunLengthIndex`, whose matching
    statistics mark the windows that start earlier too.
 4. A crowded cell is indexed in blocks. The first occurrences within the blocks, which are all that is
-   left of it, are then compared across blocks by 128-bit hashes.
+   left of it, are dealt out again by longer anchors and indexed again. In the end an anchor is a whole
+   window, so that each block leaves a single occurrence, and the levels stop once no cell is crowded.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cairnway.llm.arrays import (
     changes,
@@ -40,13 +40,14 @@ from cairnway.llm.corpus import CACHED_BYTES, Corpus, Documents, as_corpus, in_b
 from cairnway.llm.ownership import KeySpace
 from cairnway.llm.spans import cut_spans, with_spans
 from cairnway.llm.text_indexes import RunLengthIndex
+from cairnway.operators.points import union_sources
 
-_MAX_ANCHOR_BYTES = 32
+_FIRST_ANCHOR_BYTES = 32
 # Windows are hashed so many at a time, which fit the processor's cache, and a piece has at most twice as many.
 _STRIDE = 2**14
 # Anchors from the same 2**14 bytes of a text share a cell.
 _CELL_BITS = 14
-_UNSETTLED_RUN = 256
+_PIECES = "cell bigint, doc_id bigint, start bigint, text binary"
 
 
 def dedup_repeats(docs: Documents, length: int = 100, block_bytes: int = 2**18) -> DataFrame:
@@ -63,10 +64,16 @@ def dedup_repeats(docs: Documents, length: int = 100, block_bytes: int = 2**18)
     corpus = as_corpus(docs)
     pieces = stored(_shared_pieces(corpus, length))
     pieces = in_blocks(pieces, ["doc_id", "start"], "length(text)", block_bytes, cost_power=1)
-    schema = "doc_id bigint, start bigint, end bigint, unsettled binary"
-    marks = stored(map_groups(pieces, ["cell", "block"], partial(_mark_repeats, length=length), schema))
-    repeats = marks.where("length(unsettled) = 0").drop("unsettled")
-    return cut_spans(corpus, repeats.union(_repeats_across_blocks(marks.where("length(unsettled) > 0"), length)))
+    schema, repeats = "doc_id bigint, start bigint, end bigint, unsettled binary", []
+    while True:
+        marks = stored(map_groups(pieces, ["cell", "block"], partial(_mark_repeats, length=length), schema))
+        repeats.append(marks.where("length(unsettled) = 0").drop("unsettled"))
+        unsettled = marks.where("length(unsettled) > 0").selectExpr("doc_id", "start", "unsettled AS text")
+        if unsettled.isEmpty():
+            return cut_spans(corpus, union_sources(*repeats))
+        pieces = stored(map_chunks(unsettled, partial(_recut, length=length, level=len(repeats)), _PIECES, _STRIDE))
+        # A block holds at least eight windows, so that every level leaves fewer.
+        pieces = in_blocks(pieces, ["doc_id", "start"], "length(text)", max(block_bytes // 16, 8 * length), 2)
 
 
 @dataclass(frozen=True)
@@ -80,18 +87,19 @@ class _Stretches:
     recurs: np.ndarray
 
 
-def _find_stretches(chunk: pa.RecordBatch, length: int) -> _Stretches:
+def _find_stretches(chunk: pa.RecordBatch, length: int, level: int = 0) -> _Stretches:
     data, bounds = flat_bytes(chunk["text"])
-    blocks, factors = eights(data), odd_factors(max(1, min(_MAX_ANCHOR_BYTES, length // 3) // 8))
-    parts = length - 8 * len(factors) + 1
+    anchor_bytes = max(8, min(length, (level + 2) * length // 4) if level else min(_FIRST_ANCHOR_BYTES, length // 3))
+    offsets = sorted({*range(0, anchor_bytes - 8, 8), anchor_bytes - 8})
+    blocks, factors, parts = eights(data), odd_factors(len(offsets)), length - anchor_bytes + 1
     turns, anchors, recurrences = ([np.zeros(0, kind)] for kind in (np.int64, np.uint64, np.int64))
     for first in range(0, len(data) - length + 1, _STRIDE):
         # Each stride but the first begins with the last window of the one before, so that no turn is made up.
         start = max(first - 1, 0)
         scrambled = blocks[start : min(first + _STRIDE + length - 8, len(data) - 7)] * factors[0]
         scrambled ^= scrambled >> 32
-        count = len(scrambled) - 8 * (len(factors) - 1)
-        hashes = sum(scrambled[8 * index :][:count] * factor for index, factor in enumerate(factors))
+        count = len(scrambled) - offsets[-1]
+        hashes = sum(scrambled[offset:][:count] * factor for offset, factor in zip(offsets, factors, strict=True))
         least = sliding(np.minimum, hashes, parts)
         changed = np.flatnonzero(changes(least))[first - start :]
         turns.append(start + changed)
@@ -135,8 +143,7 @@ def _shared_pieces(corpus: Corpus, length: int) -> DataFrame:
     cells = stored(space.tally(corpus.texts, holdings, name_cells, "anchor bigint, cell bigint"))
     stretches = map_chunks(corpus.texts, list_stretches, "anchor bigint, doc_id bigint, start bigint, windows bigint")
     texts = with_spans(corpus, stretches.join(cells, "anchor").drop("anchor"), "inner")
-    schema = "cell bigint, doc_id bigint, start bigint, text binary"
-    return map_chunks(texts, partial(_cut_pieces, length=length), schema, CACHED_BYTES)
+    return map_chunks(texts, partial(_cut_pieces, length=length), _PIECES, CACHED_BYTES)
 
 
 def _cut_pieces(chunk: pa.RecordBatch, length: int) -> dict:
@@ -162,7 +169,7 @@ def _mark_repeats(pieces: pa.RecordBatch, length: int) -> dict:
     is_repeat = RunLengthIndex(data).repeats(length, is_window)
     is_unsettled = is_window & ~is_repeat & np.repeat(pieces["blocks"].to_numpy() > 1, np.diff(bounds))
 
-    runs = run_bounds(is_repeat, is_unsettled * (np.arange(len(data), dtype=np.int32) // _UNSETTLED_RUN + 1))
+    runs = run_bounds(is_repeat, is_unsettled)
     is_marked = (is_repeat | is_unsettled)[runs[:-1]]
     starts, ends = runs[:-1][is_marked], runs[1:][is_marked] + length - 1
     rows = np.searchsorted(bounds, starts, side="right") - 1
@@ -175,11 +182,14 @@ def _mark_repeats(pieces: pa.RecordBatch, length: int) -> dict:
     }
 
 
-def _repeats_across_blocks(runs: DataFrame, length: int) -> DataFrame:
-    """The spans of all but the first of equal windows. Each block has sent a string at most once."""
-    offsets = runs.withColumn("offset", F.expr(f"explode(sequence(0, length(unsettled) - {length}))"))
-    hashes = (f"xxhash64({seed}, substring(unsettled, offset + 1, {length})) AS hash_{seed}" for seed in (0, 1))
-    windows = offsets.selectExpr("doc_id", "start + offset AS start", *hashes)
-    number = F.row_number().over(Window.partitionBy("hash_0", "hash_1").orderBy("doc_id", "start"))
-    later = windows.withColumn("number", number).where("number > 1")
-    return later.select("doc_id", "start", (F.col("start") + length).alias("end"))
+def _recut(runs: pa.RecordBatch, length: int, level: int) -> dict:
+    """Cut runs of distinct windows into pieces of one anchor each, which names their cell."""
+    data, bounds = flat_bytes(runs["text"])
+    found = _find_stretches(pa.record_batch({"doc_id": np.arange(runs.num_rows), "text": runs["text"]}), length, level)
+    firsts = bounds[found.doc_ids] + found.starts
+    return {
+        "cell": found.anchors.view(np.int64),
+        "doc_id": runs["doc_id"].take(found.doc_ids),
+        "start": runs["start"].to_numpy()[found.doc_ids] + found.starts,
+        "text": slices_column(data, firsts, firsts + found.windows + length - 1),
+    }

@@ -1,7 +1,9 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from cairnway.llm import repeat_dedup
 from cairnway.llm.repeat_dedup import dedup_repeats
 from tests.llm import naive
 from tests.llm.corpora import by_id, documents
@@ -12,6 +14,23 @@ def test_exactly_the_bytes_of_later_occurrences_go(corpus, texts, length, block_
     assert by_id(dedup_repeats(corpus, length, block_bytes), "spans", "kept") == naive.without_repeats(texts, length)
 
 
+def test_a_crowded_cell_is_indexed_level_by_level_in_bounded_blocks(spark, monkeypatch):
+    """All made-up texts share a notice, some a whole passage, and two of them also what follows."""
+    random, largest, map_groups = Random(3), [], repeat_dedup.map_groups
+    notice, passage = random.randbytes(45).hex(), random.randbytes(80).hex()
+    texts = [f"{random.randbytes(30).hex()}{notice}{random.randbytes(30).hex()}" for _ in range(150)]
+    texts += [f"{i}{passage}{i % 399:0120}" for i in range(400)]
+
+    def watched(pieces, keys, *rest):
+        largest.append(pieces.groupBy(*keys).agg(F.expr("sum(length(text)) AS n")).agg(F.max("n")).first()[0] or 0)
+        return map_groups(pieces, keys, *rest)
+
+    monkeypatch.setattr(repeat_dedup, "map_groups", watched)
+    found = by_id(dedup_repeats(documents(spark, texts), block_bytes=2000), "spans", "kept")
+    assert found == naive.without_repeats(dict(enumerate(texts)), 100)
+    assert (len(largest) > 2, max(largest) < 3 * 2000) == (True, True)
+
+
 def test_repeats_at_the_limit_across_documents_and_overlapping_themselves(spark, limit_task_rows):
     limit_task_rows(10)
     random = Random(2)
