@@ -49,7 +49,7 @@ from cairnway.llm.corpus import (
 )
 from cairnway.llm.passages import ends_with_space, passage_ends, winnow
 from cairnway.llm.spans import cut_spans, with_spans
-from cairnway.llm.words import find_words, hash_runs
+from cairnway.llm.words import Words, find_words, hash_runs, hash_slices
 from cairnway.operators.components import connected_components
 from cairnway.operators.skew import lookup
 
@@ -82,16 +82,19 @@ def dedup_paragraphs(
     width: int = 5,
     threshold: float = 0.8,
     min_words: int = 25,
+    min_bytes: int = 256,
     banding: Banding | None = None,
     block_bytes: int = 2**18,
 ) -> DataFrame:
     """Remove paragraphs and passages that repeat earlier ones.
 
-    A paragraph is a line of at least `min_words` words. Two are linked when their sets of
-    `width`-word shingles have a Jaccard similarity of `threshold` or more and they share a band;
-    by default 99 in 100 pairs at the threshold do, and more of those above it. Any repeated run of
-    2 * `min_words` - 1 words is caught wherever it stands, and is cut up to the words at which it parts
-    from its first occurrence. Words are separated by ASCII white space and A to Z are lowered.
+    A paragraph is a line of at least `min_words` words or `min_bytes` bytes, or a run of shorter lines
+    that is so long and holds no blank one. Two are linked when their sets of `width`-word shingles have
+    a Jaccard similarity of `threshold` or more and they share a band; by default 99 in 100 pairs at the
+    threshold do, and more of those above it. Any repeated run of 2 * `min_words` - 1 words is caught
+    wherever it stands, and is cut up to the words at which it parts from its first occurrence. Words are
+    separated by ASCII white space and A to Z are lowered. Text without spaces counts as words of a few
+    characters (see `Words.subdivided`).
 
     Returns per document `n_bytes`, `n_removed`, the removed byte `spans` and the remaining `text`.
     Short texts stay as they are and a null one comes back empty. Rows without an id are left out and
@@ -100,7 +103,8 @@ def dedup_paragraphs(
     if not 1 <= width <= min_words or not 0 < threshold <= 1:
         raise ValueError("The width must be from 1 to min_words, and the threshold above 0 and at most 1.")
     corpus = as_corpus(docs)
-    describe = partial(_describe_units, width=width, min_words=min_words, banding=banding or tune_bands(threshold))
+    banding = banding or tune_bands(threshold)
+    describe = partial(_describe_units, width=width, min_words=min_words, min_bytes=min_bytes, banding=banding)
     schema = "doc_id bigint, start bigint, end bigint, fingerprint bigint, bands array<bigint>"
     units = stored(map_chunks(corpus.texts, describe, schema, CACHED_BYTES))
 
@@ -123,31 +127,46 @@ def _first_occurrences(units: DataFrame, components: DataFrame) -> DataFrame:
     return classes.where("component IS NULL").unionByName(linked).select("fingerprint", "first")
 
 
-def _describe_units(chunk: pa.RecordBatch, width: int, min_words: int, banding: Banding) -> dict:
+def _describe_units(chunk: pa.RecordBatch, width: int, min_words: int, min_bytes: int, banding: Banding) -> dict:
     """The paragraphs of a chunk with their band keys, and then its excerpts with none."""
-    words = find_words(chunk["text"])
+    words = find_words(chunk["text"]).subdivided()
     shingles, texts = hash_runs(words.hashes(), width), row_numbers(words.bounds)
     sums = np.cumulative_sum(shingles, include_initial=True)
 
-    breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))), words.bounds)
-    is_long = np.diff(breaks) >= min_words
-    paragraphs, paragraph_ends = breaks[:-1][is_long], breaks[1:][is_long]
+    paragraphs, paragraph_ends = _find_paragraphs(words, min_words, min_bytes)
     excerpts = winnow(words, sums, width, min_words)
     first, last = np.concatenate([paragraphs, excerpts]), np.concatenate([paragraph_ends, excerpts + min_words])
-    is_paragraph = np.arange(len(first)) < len(paragraphs)
+    is_paragraph, beyond = np.arange(len(first)) < len(paragraphs), np.maximum(last - width + 1, first + 1)
+    totals, few = sums[beyond] - sums[first], last - first < width
+    # A paragraph of a few long words is a single shingle.
+    totals[few] = shingles[first[few]] = hash_slices(words.data, words.starts[first[few]], words.ends[last[few] - 1])
 
     owners = texts[first]
     ends = ends_with_space(words, last - 1, owners, greedy=is_paragraph)
-    keys = _band_keys(shingles, paragraphs, paragraph_ends - width + 1, banding)
+    keys = _band_keys(shingles, paragraphs, beyond[is_paragraph], banding)
     return {
         "doc_id": chunk["doc_id"].to_numpy()[owners],
         "start": words.starts[first] - words.byte_bounds[owners],
         "end": ends - words.byte_bounds[owners],
-        "fingerprint": mix(sums[last - width + 1] - sums[first] + is_paragraph).view(np.int64),
+        "fingerprint": mix(totals + is_paragraph).view(np.int64),
         "bands": list_column(keys.ravel().view(np.int64), bounds_of(is_paragraph * banding.bands)),
     }
 
 
+def _find_paragraphs(words: Words, min_words: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each paragraph, and the word after its last."""
+
+    def are_long(breaks: np.ndarray) -> np.ndarray:
+        return (np.diff(breaks) >= min_words) | (words.ends[breaks[1:] - 1] - words.starts[breaks[:-1]] >= min_bytes)
+
+    line_starts = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
+    lines, after_blank_lines = np.union1d(line_starts, words.bounds), line_starts[~changes(line_starts)]
+    is_long = are_long(lines)
+    breaks = np.unique(np.concatenate([words.bounds, after_blank_lines, lines[:-1][is_long], lines[1:][is_long]]))
+    is_long = are_long(breaks)
+    return breaks[:-1][is_long], breaks[1:][is_long]
+
+
 def _band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, banding: Banding) -> np.ndarray:
     edges, padded = np.column_stack([starts, ends]).ravel(), np.append(shingles, np.uint64(0))
     factors = odd_factors(banding.bands * banding.rows)
@@ -211,7 +230,7 @@ def _verified_links(members: DataFrame, width: int, threshold: Fraction, block_b
 def _link_tiles(bundle: pa.RecordBatch, width: int, least: Fraction) -> dict:
     """Link each member of a tile to the least fingerprint that it reaches there."""
     bundle = bundle.sort_by([(name, "ascending") for name in (*_TILE, "fingerprint")])
-    shingles, bounds = find_words(bundle["text"]).shingle_sets(width)
+    shingles, bounds = find_words(bundle["text"]).subdivided().shingle_sets(width)
     sizes, holders = np.diff(bounds), row_numbers(bounds)
     roots = np.arange(bundle.num_rows)
     for first, last in pairwise(group_bounds(bundle, _TILE).tolist()):

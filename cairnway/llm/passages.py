@@ -80,7 +80,7 @@ def passage_ends(repeats: DataFrame, corpus: Corpus, length: int) -> DataFrame:
 
 def _read_margins(chunk: pa.RecordBatch, length: int) -> dict:
     """Each margin's hashed `words`, nearest first, and how many bytes from `start` a cut through each would `reach`."""
-    words = find_words(chunk["text"])
+    words = find_words(chunk["text"]).subdivided()
     margins, margin_bounds = flat_list(chunk["spans"])
     texts, steps = row_numbers(margin_bounds), margins.field("step").to_numpy()
     starts = margins.field("start").to_numpy() + words.byte_bounds[texts]

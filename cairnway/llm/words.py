@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +18,7 @@ from cairnway.llm.arrays import (
     odd_factors,
     ranges,
     row_sums,
+    sliding,
 )
 
 # Which bytes belong to words: all but ASCII white space, or ASCII letters and digits and all beyond ASCII.
@@ -25,6 +26,8 @@ NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte > 127 for byte in range(256))
 
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# A long word is cut where the bytes hash lower than at so many places on either side.
+_CUT_REACH = 3
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,22 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_slices(self.data, self.starts, self.ends)
 
+    def subdivided(self, longest: int = 64) -> Words:
+        """With each word of over `longest` bytes cut into pieces of about seven, as for a script without spaces.
+
+        The cuts lie between characters and depend only on the bytes around them, so copies are cut alike.
+        """
+        long = self.ends - self.starts > longest
+        if not long.any():
+            return self
+        places = ranges(self.starts[long] + _CUT_REACH, self.ends[long] - self.starts[long] - 2 * _CUT_REACH - 3)
+        begins_character = self.data & 0xC0 != 0x80
+        hashes = np.where(begins_character, mix(eights(self.data)[:-1] & _FIRST_BYTES[4]), _FIRST_BYTES[8])
+        beside = sliding(np.minimum, hashes, _CUT_REACH)
+        cuts = places[hashes[places] < np.minimum(beside[places - _CUT_REACH], beside[places + 1])]
+        starts, ends = (np.sort(np.concatenate([edges, cuts])) for edges in (self.starts, self.ends))
+        return replace(self, starts=starts, ends=ends, bounds=np.searchsorted(starts, self.byte_bounds))
+
     def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the sorted distinct hashes of its runs of `width` words. Fewer words make one shingle."""
         counts = np.diff(self.bounds)

@@ -43,6 +43,32 @@ def test_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
     assert sum(left[doc_id] == "" for doc_id in range(300, 600)) >= 292
 
 
+def test_near_copies_go_whole_however_they_are_wrapped_and_in_any_script(spark):
+    random = Random(9)
+    words, signs = prose(random, 200), "".join(chr(0x4E00 + random.randrange(3000)) for _ in range(5000))
+    texts = [" ".join(words), f"Title\n\n{in_lines(edited(random, words, 3), 12)}\n\nEnd"]
+    texts += [signs, signs, signs[:900] + "。" + signs[901:3000] + signs[3002:], "=" * 300, "=" * 300, "=" * 255]
+    texts += ["=" * 255, "".join(reversed(signs))]
+    expected = [texts[0], "Title\n\nEnd", signs, "", "", "=" * 300, "", *texts[7:]]
+    assert by_id(dedup_paragraphs(documents(spark, texts)), "text") == dict(enumerate(expected))
+
+
+def test_the_default_settings_remove_what_comparing_all_paragraphs_would(spark):
+    random = Random(4)
+    originals = [prose(random, random.randrange(25, 120)) for _ in range(60)]
+    paragraphs = [" ".join(edited(random, random.choice(originals), random.randrange(3))) for _ in range(400)]
+    pairs = naive.similar_pairs({doc_id: naive.shingles(text, 5) for doc_id, text in enumerate(paragraphs)}, 0.8)
+    firsts = set(naive.least_reachable(range(400), pairs).values())
+    left = by_id(dedup_paragraphs(documents(spark, paragraphs)), "text")
+    gone = {doc_id for doc_id, text in left.items() if not text}
+    assert len(gone - firsts) >= 0.99 * (400 - len(firsts)) > 150
+    # The first of a component goes only if all its words lie in passages that occur earlier.
+    for doc_id in gone & firsts:
+        words, earlier = paragraphs[doc_id].split(), "\n".join(paragraphs[:doc_id])
+        repeated = (range(i, i + 25) for i in range(len(words) - 24) if " ".join(words[i : i + 25]) in earlier)
+        assert set().union(*repeated) == set(range(len(words)))
+
+
 def test_a_passage_inside_paragraphs_is_cut_whole_and_nothing_else(spark):
     random = Random(8)
     passages = [[f"p{number}-{i}" for i in range(49 + number)] for number in range(20)]
@@ -58,7 +84,7 @@ def test_a_passage_inside_paragraphs_is_cut_whole_and_nothing_else(spark):
 
 @pytest.mark.parametrize("task_rows", [10**6, 20])
 def test_a_common_passage_is_cut_to_its_ends_wherever_it_stands(spark, limit_task_rows, task_rows):
-    """The lines are too short to be paragraphs, which would go whole for being similar."""
+    """The lines are short and far apart, since a paragraph would go whole for being similar."""
     limit_task_rows(task_rows)
     words = [f"pé{i}" for i in range(70)]
     passage, shouted = in_lines(words, 10), in_lines(words, 9).replace("p", "P")
@@ -73,5 +99,5 @@ def test_a_common_passage_is_cut_to_its_ends_wherever_it_stands(spark, limit_tas
         (f"h {in_lines(words[7:61], 12)} i", "h i"),
         *((f"x{n} {passage} y{n}", f"x{n} y{n}") for n in range(60)),
     ]
-    texts, expected = zip(*cases, strict=True)
+    texts, expected = ([text.replace("\n", "\n\n") for text in side] for side in zip(*cases, strict=True))
     assert by_id(dedup_paragraphs(documents(spark, list(texts))), "text") == dict(enumerate(expected))
