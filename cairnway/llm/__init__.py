@@ -1,8 +1,8 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, tokenising and sharding.
 
-Every operator takes a table with an integer `doc_id` and a `text`, and treats odd rows alike:
+Every operator but those of `chat` takes a table with an integer `doc_id` and a `text`, and treats odd rows alike:
 
-- A null text is an empty text. Texts of any length are processed whole.
+- A null text is an empty text. A long one is processed whole, in some dozens of times its size of memory.
 - A row without a `doc_id` cannot be named in a result and is left out.
 - Rows that share a `doc_id` are one document, which has the greatest of their texts.
 - Other columns are never read, whatever their names.

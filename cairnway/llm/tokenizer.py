@@ -6,14 +6,17 @@ import json
 import os
 import string
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from cairnway.llm.arrays import binary_column, flat_bytes, flat_list, list_column
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _WORDS_PER_CALL = 512
@@ -57,6 +60,9 @@ class ByteBpe:
         return binary_column(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
     def load(self) -> Tokenizer:
+        # Imported here, so that the other operators work without the library.
+        from tokenizers import Tokenizer
+
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()

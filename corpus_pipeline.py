@@ -4,6 +4,7 @@ Each stage takes the session, the documents that the stage before kept, and the
 which it reads `labels` or `benchmark`. All but the last return the surviving documents unchanged,
 extra columns included. As in `cairnway.llm`, a null text counts as empty, rows without a `doc_id` go,
 rows that share one are reduced to that with the greatest text, and an empty table stays empty.
+Every stage judges a very long text whole; it must fit in a task's memory some dozens of times over.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from cairnway.llm.jaccard_join import jaccard_join
 from cairnway.llm.quality import train_quality_model
 from cairnway.llm.queries import HELD_OUT, table_in
 from cairnway.llm.tokenizer import ByteBpe
+from cairnway.sources.filesystem import discard
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects. Without labels, all stay."""
+    """Drop texts without words, and what a classifier trained on the labelled documents rejects, if there are any."""
     corpus = as_corpus(docs)
     model = train_quality_model(corpus, table_in(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})"))
-    return corpus.without(model.score(corpus).where("predicted = 0"))
+    return corpus.without(model.score(corpus).where("predicted = 0")).where(r"string(text) RLIKE r'\S'")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +62,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again."""
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet, read again and then freed."""
     docs = table_in(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        earlier, docs = docs, stored(stage(spark, docs, sf_dir))
+        discard(earlier)
     return docs

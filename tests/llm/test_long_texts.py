@@ -17,7 +17,7 @@ from cairnway.llm.quality import train_quality_model
 from tests.builders import rows_of
 from tests.llm import naive
 from tests.llm.corpora import by_id, documents, in_lines, prose
-from tests.llm.test_odd_rows import QUERIES
+from tests.llm.test_odd_rows import QUERIES, STAGES
 
 ENDING = "\nthe very end"
 
@@ -35,20 +35,23 @@ def long_texts():
 
 @pytest.fixture(scope="module")
 def column(spark, tmp_path_factory, long_texts):
-    """Gives one column of a query's result, in order of id."""
+    """Gives one column of the result of a query or a stage, in order of id."""
     folder = tmp_path_factory.mktemp("long")
     tables = {
         "documents": {"doc_id": [0, 1, 2, 3], "text": long_texts},
         "benchmark": {"item_id": [7], "text": [ENDING]},
+        "labels": {"doc_id": [3], "quality": [1]},
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
 
     def run(query):
-        return rows_of(query(spark.newSession(), str(folder)), "doc_id")
+        session = spark.newSession()
+        docs = [queries.table_in(session, str(folder))] if query in STAGES else []
+        return rows_of(query(session, *docs, str(folder)), "doc_id")
 
     with ThreadPoolExecutor(len(QUERIES)) as pool:
-        results = {query: pool.submit(run, query) for query in QUERIES if query is not queries.quality_classifier}
+        results = {query: pool.submit(run, query) for query in QUERIES + STAGES}
         yield lambda query, name: [row[name] for row in results[query].result()]
 
 
@@ -74,6 +77,12 @@ def test_a_leak_in_the_last_words_is_found(column):
     assert column(queries.benchmark_decontamination, "n_hit") == [0, 3, 0, 0]
 
 
+def test_each_stage_judges_them_whole(column):
+    assert column(queries.quality_classifier, "predicted") == [1] * 4
+    assert [column(stage, "doc_id") for stage in STAGES[:4]] == [[0, 1, 2, 3], [0, 1, 2, 3], [0, 2, 3], [0, 2, 3]]
+    assert column(STAGES[4], "n_tokens") == column(queries.bpe_round_trip, "n_tokens")
+
+
 def test_long_examples_are_learned(spark, long_texts):
     corpus = as_corpus(documents(spark, long_texts))
     labels = spark.range(4).selectExpr("id AS doc_id", "int(id < 3) AS quality")

@@ -43,7 +43,7 @@ def folders(spark, tmp_path_factory):
         foreign = dict.fromkeys(extra.split(), F.expr("if(doc_id % 2 = 0, map('a', 1), NULL)"))
         table(rows, "doc_id bigint, text string").withColumns(foreign).write.parquet(f"{folder}/documents.parquet")
         labels, items = (LABELS, ITEMS) if rows else ([], [])
-        table(labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+        table(labels, "doc_id bigint, quality int").withColumns(foreign).write.parquet(f"{folder}/labels.parquet")
         table(items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
         return str(folder)
 
@@ -70,7 +70,7 @@ def test_operators(spark, folders, query):
 
 @pytest.mark.parametrize(
     ("stage", "dropped", "blank_kept"),
-    [(STAGES[0], {8}, 2), (STAGES[1], {2, 5}, 1), (STAGES[2], {2, 3}, 2), (STAGES[3], {7}, 2), (STAGES[4], set(), 2)],
+    zip(STAGES, [{4, 5, 8}, {2, 5}, {2, 3}, {7}, set()], [0, 1, 2, 2, 2], strict=True),
 )
 def test_stages(spark, folders, stage, dropped, blank_kept):
     def job(session, folder):

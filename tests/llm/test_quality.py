@@ -1,11 +1,15 @@
 """The good and the spoilt texts here are made up for the test."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cairnway.llm.arrays import odd_factors
 from cairnway.llm.quality import train_quality_model
+from cairnway.llm.words import find_words, hash_runs
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -65,3 +69,40 @@ def test_the_sample_is_bounded(spark, labelled, first_half, model, bound):
 
 def test_without_examples_every_text_scores_a_half(spark, corpus):
     assert set(by_id(train_quality_model(corpus, labels_of(spark, [])).score(corpus), "score").values()) == {0.5}
+
+
+def plain_shares(text):
+    """The weight of each bucket in a text's mean, word by word."""
+    words, hashes, shares = text.encode().split(), find_words(pa.array([text]), fold_case=False).hashes(), Counter()
+    for i, word in enumerate(words):
+        own, spaced = [int(hashes[i])], b" " + word + b"    "
+        for size, factor in enumerate(odd_factors(4).tolist(), 1):
+            own += [(int.from_bytes(spaced[at : at + size], "little") + 1) * factor for at in range(len(word) + 1)]
+        for value in own:
+            shares[value % 2**64 >> 46] += 0.5 / len(words) / len(own)
+        is_echo = words[i + 1 : i + 2] == [word]
+        pair = own[0] if i + 1 == len(words) else 0 if is_echo else int(hash_runs(hashes[i : i + 2], 2)[0])
+        shares[pair >> 46] += 0.5 / len(words)
+    return list(shares), np.array(list(shares.values()))
+
+
+def test_training_and_scoring_equal_plain_arithmetic(spark):
+    texts, steps = ["Né la la  extraordinarily\nla", "la Né unseen", "x"], 3
+    docs = documents(spark, texts)
+    model = train_quality_model(docs, labels_of(spark, [(0, 1)]), dimensions=2, steps=steps)
+
+    vectors, output, bias = np.zeros((2**18, 2)), np.random.default_rng(0).normal(size=(2, 2)), np.zeros(2)
+
+    def predicted(buckets, shares):
+        odds = np.exp(output @ (shares @ vectors[buckets]) + bias)
+        return odds / odds.sum()
+
+    buckets, shares = plain_shares(texts[0])
+    for step in range(steps):
+        error, mean = 0.1 * (1 - step / steps) * (predicted(buckets, shares) - [0, 1]), shares @ vectors[buckets]
+        vectors[buckets] -= 100 * np.outer(shares, error @ output)
+        output -= np.outer(error, mean)
+        bias -= error
+    assert np.allclose(model.embeddings, vectors, atol=1e-6) and np.allclose(model.output, output, atol=1e-6)
+    expected = {doc_id: predicted(*plain_shares(text))[1] for doc_id, text in enumerate(texts)}
+    assert by_id(model.score(docs), "score") == pytest.approx(expected, abs=1e-6)
