@@ -17,7 +17,7 @@ from cairnway.llm.quality import train_quality_model
 from tests.builders import rows_of
 from tests.llm import naive
 from tests.llm.corpora import by_id, documents, in_lines, prose
-from tests.llm.test_odd_rows import QUERIES, STAGES
+from tests.llm.test_odd_rows import QUERIES, STAGES, periodic_runs
 
 ENDING = "\nthe very end"
 
@@ -93,6 +93,7 @@ def test_only_what_is_new_survives(column, long_texts):
     book, _, unspaced, _ = long_texts
     assert digests(column(queries.line_dedup, "text")) == digests([book, ENDING.strip(), unspaced, "hello\n"])
     assert column(queries.suffix_array_dedup, "kept_sha256") == digests([book, ENDING, unspaced, "hello\n"])
+    assert digests(column(periodic_runs, "text")) == digests([*long_texts[:3], "hello\n"])
     *others, stutter = column(queries.substring_dedup, "text")
     assert digests(others) == digests([book, ENDING.strip(), unspaced])
     assert 0 < len(stutter.split()) <= 25

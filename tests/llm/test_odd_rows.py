@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cairnway.llm import queries
+from cairnway.llm.periodic_runs import collapse_periodic_runs
 from tests.builders import frame, rows_of
 
 # The texts are made up for the test.
@@ -15,7 +16,12 @@ TIDY = [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, ""),
 UNTIDY = [*TIDY, *TIDY[:4], (None, PASSAGE), (None, None), (8, "aardvark"), (8, None)]
 LABELS = [(1, 1), (4, 1), (5, None), (7, 1), (8, 0)]
 ITEMS = [(1, "The answer"), (2, None)]
-CLASHING = "row size count first start end spans cell block digest shard slot range ids score label kept words copies"
+CLASHING = "row size count first start end spans cell block digest shard slot range ids score label kept words copies runs"
+
+
+def periodic_runs(spark, data_dir):
+    return collapse_periodic_runs(queries.table_in(spark, data_dir))
+
 
 QUERIES = [
     queries.ngram_jaccard_join,
@@ -28,6 +34,7 @@ QUERIES = [
     queries.benchmark_decontamination,
     queries.suffix_array_dedup,
     queries.token_id_files,
+    periodic_runs,
 ]
 STAGES = [stage for _, stage in corpus_pipeline.STAGES]
 
