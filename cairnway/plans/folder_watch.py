@@ -46,7 +46,7 @@ def scan_folder(
         tables.finish()
         if tables.last_batch.exists and not feed.has_batch(number := int(tables.last_batch.head.label)):
             warehouse.store("watched_quarantine", tables.quarantined())
-            feed.append(_as_feed(file_outcomes(tables.last_batch.read()), number), number)
+            feed.append(_last_changes(tables), number)
 
     finish_last_scan()
     scan_no = max(scan_no or 0, feed.head.batch + 1 if feed.exists else 0)
@@ -58,7 +58,7 @@ def scan_folder(
         finish_last_scan()
     if with_trips:
         tables.keep_trips()
-    return feed.read().where(f"scan_no = {scan_no}")
+    return _last_changes(tables).where(f"scan_no = {scan_no}")
 
 
 def watch_folder(
@@ -79,6 +79,7 @@ def _last_snapshot(tables: FileTables) -> DataFrame | None:
     return present.withColumn("bytes", F.when(~F.col("problem").eqNullSafe(FILE_IS_GONE), F.col("bytes")))
 
 
-def _as_feed(files: DataFrame, scan_no: int) -> DataFrame:
+def _last_changes(tables: FileTables) -> DataFrame:
+    files, scan_no = file_outcomes(tables.last_batch.read()), tables.last_batch.head.label
     details = ("change_type", "bytes", "version_at AS modified_at", "if(bytes IS NULL, NULL, points) AS points")
     return files.selectExpr(f"int({scan_no}) AS scan_no", *FILE, *details)
