@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -15,12 +16,16 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Numbers of records. `most_in_a_window` is the most that a task with a window got from a shuffle."""
+    """Numbers of records, and the leading keys of the joins whose crowded partitions Spark has split.
+
+    `most_in_a_window` is the most that a task with a window got from a shuffle.
+    """
 
     read: int = 0
     written: int = 0
     most_in_a_window: int = 0
     shuffled_by_stage: Counter[int] = field(default_factory=Counter)
+    split_join_keys: set[str] = field(default_factory=set)
 
     @property
     def shuffled(self) -> int:
@@ -47,6 +52,8 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
     for event in map(json.loads, (folder / name).read_text().splitlines()):
         if any('"Window"' in rdd.get("Scope", "") for rdd in event.get("Stage Info", {}).get("RDD Info", ())):
             with_window.add(event["Stage Info"]["Stage ID"])
+        if "sparkPlanInfo" in event:
+            work.split_join_keys.update(re.findall(r"\(skew=true\) \[(\w+)", str(event["sparkPlanInfo"])))
         if task := event.get("Task Metrics"):
             work.read += task["Input Metrics"]["Records Read"]
             work.written += task["Output Metrics"]["Records Written"]
