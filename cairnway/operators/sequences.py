@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cairnway.functions import as_column, named
 from cairnway.operators.skew import MAX_BLOCKS, Measured, cuts_passed, measure
-from cairnway.session import SHUFFLE_PARTITIONS, checkpoint, checkpoint_sorted, row_count, task_rows
+from cairnway.session import checkpoint, checkpoint_sorted, partitions_for, row_count, task_rows
 
 # 0 in a group that is not cut. Otherwise counted from 1 through all hot groups, in each group's order.
 BLOCK = "_block"
@@ -187,13 +187,6 @@ class Sequences:
         groups = whole._with_group(hot_rows).groupBy("_group").agg(*ends)
         return replace(whole, hot=HotGroups(groups, blocks), hot_rows=lambda: hot_rows)
 
-    @property
-    def partitions(self) -> int:
-        """How many partitions suit these rows."""
-        spark = self.frame.sparkSession
-        needed = max(spark.sparkContext.defaultParallelism, self.size // self.limit)
-        return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-
     @property
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
@@ -301,7 +294,7 @@ class Sequences:
         return replace(self, frame=change(self.frame), hot_rows=hot_rows)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return checkpoint_sorted(rows, self.partitions, self.block_keys, self.order)
+        return checkpoint_sorted(rows, partitions_for(rows.sparkSession, self.size), self.block_keys, self.order)
 
     def _with_group(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_group", F.expr(_group_of(self.keys)))

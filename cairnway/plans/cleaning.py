@@ -6,7 +6,6 @@ go before copies are compared, one of two fully tied tracks goes, and every piec
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,8 +27,6 @@ from cairnway.session import checkpoint
 from cairnway.sources.geoparquet import write_geoparquet
 from cairnway.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 _MEASURED = (*TRACK, *TIME_ORDER, "lat", "lon", "ele")
 
 

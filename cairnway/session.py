@@ -59,6 +59,12 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions to use every core and fit each into a task, but no more than a shuffle has."""
+    needed = max(spark.sparkContext.defaultParallelism, rows // task_rows(spark))
+    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach and which outlives them.
 

@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
+from contextvars import ContextVar
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -17,7 +17,7 @@ from cairnway.session import shared_folder
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_tables", default=None)
 
 
 class Folder:
@@ -104,16 +104,27 @@ def checkpoint_as_table(frame: DataFrame) -> DataFrame:
     """
     folder = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
     frame.write.parquet(folder)
-    table = frame.sparkSession.read.schema(frame.schema).parquet(folder)
-    _scratch_tables[table] = folder
-    return table
+    if (scope := _scope.get()) is not None:
+        scope.append(Folder(frame.sparkSession, folder))
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def discard(table: DataFrame) -> None:
-    """Free the scratch files of a result of `checkpoint_as_table` after its last use. Any other is left alone."""
-    if table in _scratch_tables:
-        scratch = Folder(table.sparkSession, _scratch_tables.pop(table))
-        scratch._fs.delete(scratch._path, True)
+class ScratchTables:
+    """Notes the tables that `checkpoint_as_table` makes within a `with` block, to free them after their last use."""
+
+    def __init__(self):
+        self._folders: list[Folder] = []
+
+    def __enter__(self) -> ScratchTables:
+        self._outer = _scope.set(self._folders)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _scope.reset(self._outer)
+
+    def free(self) -> None:
+        for folder in self._folders:
+            folder._fs.delete(folder._path, True)
 
 
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -53,7 +53,8 @@ def test_edits_moves_and_deletions_give_the_trips_of_a_fresh_load(root, folder,
 
     (root / "1/_long.gpx").unlink()
     (root / "1/a/b/c/ride.gpx").rename(root / "1/ride.gpx")
-    write_tree(root, {"1/edited.gpx": simple_gpx(800, 801), "2/.sync/spoilt.GPX": b"", "2/mended.gpx": simple_gpx(5, 6)})
+    write_tree(root / "1", {"edited.gpx": simple_gpx(800, 801)})
+    write_tree(root / "2", {".sync/spoilt.GPX": b"", "mended.gpx": simple_gpx(5, 6)})
     os.utime(root / "1/edited.gpx", (at(0).timestamp(),) * 2)
     assert listed(changes := scan_folder(folder, warehouse)) == [
         (".sync/spoilt.GPX", "modified", 0),
