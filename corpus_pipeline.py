@@ -19,7 +19,7 @@ from cairnway.llm.jaccard_join import jaccard_join
 from cairnway.llm.quality import train_quality_model
 from cairnway.llm.queries import HELD_OUT, table_in
 from cairnway.llm.tokenizer import ByteBpe
-from cairnway.sources.filesystem import discard
+from cairnway.sources.filesystem import ScratchTables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet, read again and then freed."""
-    docs = table_in(spark, sf_dir)
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again.
+
+    Once it is written, the stage's own intermediate tables and the result before it are freed.
+    """
+    docs, earlier_result = table_in(spark, sf_dir), ScratchTables()
     for _, stage in STAGES:
-        earlier, docs = docs, stored(stage(spark, docs, sf_dir))
-        discard(earlier)
+        with ScratchTables() as intermediate:
+            kept = stage(spark, docs, sf_dir)
+        with ScratchTables() as result:
+            docs = stored(kept)
+        intermediate.free()
+        earlier_result.free()
+        earlier_result = result
     return docs

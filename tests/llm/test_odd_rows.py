@@ -16,7 +16,8 @@ TIDY = [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE} more"), (4, None), (5, ""),
 UNTIDY = [*TIDY, *TIDY[:4], (None, PASSAGE), (None, None), (8, "aardvark"), (8, None)]
 LABELS = [(1, 1), (4, 1), (5, None), (7, 1), (8, 0)]
 ITEMS = [(1, "The answer"), (2, None)]
-CLASHING = "row size count first start end spans cell block digest shard slot range ids score label kept words copies runs"
+CLASHING = """row size count first start end spans cell block digest shard slot range ids score label kept words copies
+              runs"""
 
 
 def periodic_runs(spark, data_dir):

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from cairnway.llm import queries, queries_sql
+from cairnway.session import shared_folder
 from tests.compare import assert_same_rows
 from tests.llm import naive
 from tests.llm.corpora import by_id
@@ -120,4 +122,7 @@ def test_the_pipeline_applies_each_stage_to_what_the_one_before_kept(spark, data
     for survivors in filters:
         before, kept = len(kept), {doc_id: sample[doc_id] for doc_id in survivors()}
         assert len(kept) < before < len(sample)
+    shared = Path(shared_folder(spark))
+    tables = set(shared.glob("table-*/rows"))
     assert by_id(corpus_pipeline.run(spark, data_dir), "ids") == {doc_id: sample_ids[doc_id] for doc_id in kept}
+    assert len(set(shared.glob("table-*/rows")) ^ tables) == 1
