@@ -78,7 +78,7 @@ def test_operators(spark, folders, query):
 
 @pytest.mark.parametrize(
     ("stage", "dropped", "blank_kept"),
-    zip(STAGES, [{4, 5, 8}, {2, 5}, {2, 3}, {7}, set()], [0, 1, 2, 2, 2], strict=True),
+    list(zip(STAGES, [{4, 5, 8}, {2, 5}, {2, 3}, {7}, set()], [0, 1, 2, 2, 2], strict=True)),
 )
 def test_stages(spark, folders, stage, dropped, blank_kept):
     def job(session, folder):
