@@ -68,8 +68,8 @@ def fill_from_grid(
     mean = rounded("avg(ele)", decimals).alias("_mean")
     filled = {"ele": F.coalesce("ele", "_mean"), "filled": F.expr("ele IS NULL AND _mean IS NOT NULL")}
 
-    wanted = checkpoint(wanting.select("_cell"))
-    if wanted.count() <= task_rows(points.sparkSession) // 4:
+    wanted = wanting.select("_cell")
+    if points.where("ele IS NULL").count() <= task_rows(points.sparkSession) // 4:
         grid = kept(donors.join(F.broadcast(wanted), "_cell", "left_semi").groupBy("_cell").agg(mean))
         found = placed.join(F.broadcast(grid), "_cell", "left")
     else:
