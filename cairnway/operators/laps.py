@@ -1,121 +1,169 @@
-"""Many steps of Douglas-Peucker at once, for a hot track that goes round the same lap again and again.
+"""Many steps of Douglas-Peucker at once, for a hot track that goes round in laps or in a spiral.
 
-There the earliest of the equally distant fixes is always in the next lap, so each cut peels off little
-and the rest is measured anew, from the new vertex to the same end. But those vertices fall on a few
-positions, the corners. What a block makes of the chain of cuts then depends only on the corner from
-which the chain enters it. So all blocks are walked at once from every corner, and the outcomes are
-linked up afterwards. The chain ends at the first vertex that is no known corner.
+There each cut peels little off one end of a piece, and the rest is measured anew against the same
+other end. These cuts form two chains: one runs forward from the first fix, one backward from the last.
+A chain can enter a block only at a fix of the block's rim (see `hulls`), and what it does there depends
+only on the block's own fixes and on the rims of all that lies before and after. So all blocks are
+walked at once from every fix of their rims, and the walks that really happen are linked up afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairnway.operators.hulls import positions, rim, running_rims, segment_distances
 from cairnway.operators.in_task import PIECE, PIECE_KEYS
 from cairnway.operators.proximity import DISTANCE_TOLERANCE
 from cairnway.operators.sequences import BLOCK
-from cairnway.schemas import TRACK
+from cairnway.session import task_rows
 from cairnway.sources.filesystem import checkpoint_as_table
 
-MAX_CORNERS = 16
+# Walking a block costs the square of its rim. Larger rims belong to smooth arcs, which one cut halves.
+MAX_RIM = 4096
 
+_MIN_ROOM = 2**16
+_STRETCH = 1024
 _BLOCK_KEYS = (*PIECE_KEYS, BLOCK)
-_TIMES = (PIECE, "time")
-_ENDED = -1
+_FORWARD, _BACKWARD = 1, -1
 
 
-def segment_distances(px: np.ndarray, py: np.ndarray, dx: np.ndarray | float, dy: np.ndarray | float) -> np.ndarray:
-    """How far points (px, py) are from segments that run from the origin to (dx, dy)."""
-    length_sq = dx * dx + dy * dy
-    along = np.clip((px * dx + py * dy) / np.where(length_sq > 0, length_sq, 1), 0, 1)
-    return np.hypot(px - along * dx, py - along * dy)
+def block_rims(fixes: DataFrame) -> DataFrame:
+    """The fixes on the rim of each block of each piece."""
 
+    def keep_rim(block: pa.Table) -> pa.Table:
+        block = block.sort_by("time")
+        return block.take(rim(positions(block)))
 
-def cut_along_laps(fixes: DataFrame, pieces: DataFrame, degrees: float) -> DataFrame:
-    """Give the fixes, which are in blocks, their new `PIECE`. A vertex ends one piece and starts the next.
-
-    `pieces` has for each its last fix `b` and its `corners`, of which the first is its own start.
-    """
-    # Inside, times are whole microseconds, which reach the tasks unchanged by the session's zone.
-    rows = fixes.withColumns({name: F.unix_micros(name) for name in _TIMES})
-    chords = pieces.select(*TRACK, F.unix_micros(PIECE).alias(PIECE), F.struct("b.lat", "b.lon").alias("b"), "corners")
-
-    def per_block(blocks: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], shape: DataFrame) -> DataFrame:
-        paired = rows.groupBy(*_BLOCK_KEYS).cogroup(checkpoint_as_table(blocks).groupBy(*_BLOCK_KEYS))
-        return paired.applyInArrow(lambda own, block: work(own.sort_by("time"), block), shape.schema.toNullable())
-
-    def extended(blocks: DataFrame, **types: str) -> DataFrame:
-        return blocks.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
-
-    blocks = rows.select(*_BLOCK_KEYS).distinct().join(chords, list(PIECE_KEYS))
-    blocks = per_block(blocks, _with_peaks, extended(blocks, peaks="array<double>"))
-    later = Window.partitionBy(*PIECE_KEYS).orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
-    later_peaks = (F.coalesce(F.max(F.get("peaks", corner)).over(later), F.lit(0.0)) for corner in range(MAX_CORNERS))
-    blocks = blocks.withColumn("later_peaks", F.array(*later_peaks))
-    outcomes = extended(blocks, exits="array<bigint>", last_cuts="array<bigint>")
-    blocks = per_block(blocks, partial(_with_exits, degrees=degrees), outcomes)
-    entered = extended(blocks, entry="bigint", opened="bigint")
-    blocks = blocks.groupBy(*PIECE_KEYS).applyInArrow(_with_entries, entered.schema)
-    divided = per_block(blocks, partial(_in_new_pieces, degrees=degrees), rows)
-    return divided.withColumns({name: F.timestamp_micros(name) for name in _TIMES})
-
-
-def _distances(fixes: pa.Table, block: pa.Table) -> list[np.ndarray]:
-    """For each corner, how far the fixes are from the segment between it and the end of the piece."""
-    x, y, b = fixes["lon"].to_numpy(), fixes["lat"].to_numpy(), block["b"][0].as_py()
-    corners = block["corners"][0].as_py()
-    return [segment_distances(x - a["lon"], y - a["lat"], b["lon"] - a["lon"], b["lat"] - a["lat"]) for a in corners]
-
-
-def _walker(fixes: pa.Table, block: pa.Table, degrees: float) -> Callable[[int], tuple[list[int], int]]:
-    """A function from the corner at which the chain enters the block to its cuts there and its last corner."""
-    corners = {(corner["lat"], corner["lon"]): number for number, corner in enumerate(block["corners"][0].as_py())}
-    lat, lon, farthest = fixes["lat"].to_numpy(), fixes["lon"].to_numpy(), []
-    for distances, later_peak in zip(_distances(fixes, block), block["later_peaks"][0].as_py(), strict=False):
-        peaks = np.maximum(np.maximum.accumulate(distances[::-1])[::-1], later_peak)
-        is_farthest = (distances >= peaks - DISTANCE_TOLERANCE) & (peaks > degrees + DISTANCE_TOLERANCE)
-        farthest.append(np.flatnonzero(is_farthest))
-
-    def walk(corner: int) -> tuple[list[int], int]:
-        cuts = [-1]
-        while corner != _ENDED and len(ahead := farthest[corner][farthest[corner].searchsorted(cuts[-1] + 1) :]):
-            cuts.append(ahead[0])
-            corner = corners.get((lat[ahead[0]], lon[ahead[0]]), _ENDED)
-        return cuts[1:], corner
-
-    return walk
+    return fixes.groupBy(*_BLOCK_KEYS).applyInArrow(keep_rim, fixes.schema)
 
 
-def _with_peaks(fixes: pa.Table, block: pa.Table) -> pa.Table:
-    return block.append_column("peaks", pa.array([[distances.max() for distances in _distances(fixes, block)]]))
-
-
-def _with_exits(fixes: pa.Table, block: pa.Table, degrees: float) -> pa.Table:
-    walks = list(map(_walker(fixes, block, degrees), range(len(block["corners"][0]))))
-    times = [fixes["time"][cuts[-1]].as_py() if cuts else None for cuts, _ in walks]
-    last_cuts = pa.array([times], pa.list_(pa.int64()))
-    return block.append_column("exits", pa.array([[last for _, last in walks]])).append_column("last_cuts", last_cuts)
+def cut_along_chains(fixes: DataFrame, rims: DataFrame, degrees: float) -> DataFrame:
+    """Give the fixes, whose times are whole microseconds, their new `PIECE`. A vertex ends one and starts the next.
 
+    `rims` are their `block_rims`, and `cut` is the time of their piece's farthest fix. A piece whose rims
+    do not fit in a task is divided only there.
+    """
+    keys, room = list(PIECE_KEYS), max(task_rows(fixes.sparkSession), _MIN_ROOM)
+    key_types = ", ".join(f"{name} {kind}" for name, kind in fixes.select(*_BLOCK_KEYS).dtypes)
+    compact = rims.join(rims.groupBy(keys).count().where(f"count <= {room}"), keys, "left_semi")
+    surroundings = compact.groupBy(keys).applyInArrow(lambda piece: _surroundings(piece, room), compact.schema)
+    rows = fixes.unionByName(checkpoint_as_table(surroundings), allowMissingColumns=True)
+    rows = rows.withColumn("is_own", F.col("cut").isNotNull())
+
+    walk_types = f"{key_types}, way bigint, entry bigint, exit bigint, latest bigint"
+    walks = rows.groupBy(*_BLOCK_KEYS).applyInArrow(lambda block: _all_walks(block, degrees), walk_types)
+    entries = walks.groupBy(keys).applyInArrow(_link_up, f"{key_types}, forward bigint, backward bigint, opened bigint")
+    paired = rows.groupBy(*_BLOCK_KEYS).cogroup(checkpoint_as_table(entries).groupBy(*_BLOCK_KEYS))
+    return paired.applyInArrow(lambda block, linked: _in_new_pieces(block, linked, degrees), rows.schema.toNullable())
+
+
+def _surroundings(rims: pa.Table, room: int) -> pa.Table:
+    """For each block of a piece, the rim of all blocks before it and of all after it; nothing if one is too large."""
+    rims = rims.sort_by("time")
+    places, blocks = positions(rims), rims[BLOCK].to_numpy()
+    parts = np.split(np.arange(len(places)), np.flatnonzero(np.diff(blocks)) + 1)
+    most = min(MAX_RIM, 2 * room // len(parts))
+    found = [
+        outer
+        for order in (parts, parts[::-1])
+        for outer in takewhile(lambda outer: len(outer) <= most, running_rims(places, order))
+    ]
+    if len(found) < 2 * len(parts) or max(map(len, parts)) > MAX_RIM:
+        return rims.slice(0, 0)
+    receivers = np.repeat([blocks[part[0]] for part in parts + parts[::-1]], list(map(len, found)))
+    return _with(rims.take(np.concatenate(found)), BLOCK, receivers)
+
+
+def _walker(rows: pa.Table, way: int, degrees: float) -> Callable[[int], tuple[list[int], int | None]]:
+    """A function from the row at which a chain enters a block to its cuts there and the row at which it goes on."""
+    places, is_own = positions(rows), rows["is_own"].to_numpy()
+    stretches = np.split(np.arange(len(places)), range(_STRETCH, len(places), _STRETCH))
+    beyond = list(running_rims(places, stretches[::-way]))[::-way]
+
+    @cache
+    def next_cut(vertex: int) -> int | None:
+        near, far = stretches[vertex // _STRETCH], beyond[vertex // _STRETCH]
+        if way == _FORWARD:
+            a, b, candidates = vertex, -1, np.append(near[near >= vertex], far)
+        else:
+            a, b, candidates = 0, vertex, np.append(far, near[near <= vertex])
+        offsets, chord = places[candidates] - places[a], places[b] - places[a]
+        distances = segment_distances(offsets.real, offsets.imag, chord.real, chord.imag)
+        if (peak := distances.max()) <= degrees + DISTANCE_TOLERANCE:
+            return None
+        return int(candidates[np.argmax(distances >= peak - DISTANCE_TOLERANCE)])
+
+    def walk(vertex: int | None) -> tuple[list[int], int | None]:
+        cuts = []
+        while vertex is not None and is_own[vertex]:
+            cuts.append(vertex)
+            vertex = next_cut(vertex)
+        return cuts, vertex
 
-def _with_entries(blocks: pa.Table) -> pa.Table:
-    """Link up the blocks of a piece: the corner at which the chain enters each, and the time of that vertex."""
-    blocks = blocks.sort_by(BLOCK)
-    entries, opened = [0], [blocks[PIECE][0].as_py()]
-    for exits, last_cuts in zip(blocks["exits"].to_pylist(), blocks["last_cuts"].to_pylist(), strict=True):
-        is_cut = (corner := entries[-1]) != _ENDED and last_cuts[corner] is not None
-        entries.append(exits[corner] if is_cut else corner)
-        opened.append(last_cuts[corner] if is_cut else opened[-1])
-    return blocks.append_column("entry", pa.array(entries[:-1])).append_column("opened", pa.array(opened[:-1]))
+    return walk
 
 
-def _in_new_pieces(fixes: pa.Table, block: pa.Table, degrees: float) -> pa.Table:
-    cuts = np.array(_walker(fixes, block, degrees)(block["entry"][0].as_py())[0], int)
-    starts, rows = np.append(block["opened"].to_numpy(), fixes["time"].to_numpy()[cuts]), np.arange(fixes.num_rows)
-    pieces = pa.array(np.append(starts[cuts.searchsorted(rows)], starts[1:]))
-    return fixes.take(np.append(rows, cuts)).set_column(fixes.column_names.index(PIECE), PIECE, pieces)
+def _all_walks(rows: pa.Table, degrees: float) -> pa.Table:
+    """Each `way` from each `entry` of a block: the time of its `latest` cut there, and of the next cut outside."""
+    rows = rows.sort_by("time")
+    times, own = rows["time"].to_pylist(), np.flatnonzero(rows["is_own"].to_numpy())
+    walks = []
+    if 0 < len(own) < rows.num_rows:
+        entries = own[rim(positions(rows)[own])].tolist()
+        for way in (_FORWARD, _BACKWARD):
+            for cuts, onward in map(_walker(rows, way, degrees), entries):
+                walks.append((way, times[cuts[0]], None if onward is None else times[onward], times[max(cuts)]))
+    return _keyed(rows.take(np.zeros(len(walks), int)), ("way", "entry", "exit", "latest"), walks)
+
+
+def _link_up(walks: pa.Table) -> pa.Table:
+    """Follow both chains of a piece: where they enter each block, and the last cut before it."""
+    walks = walks.sort_by("entry")
+    ways, entries, exits, latest, blocks = (walks[c].to_pylist() for c in ("way", "entry", "exit", "latest", BLOCK))
+    row_of, taken = {start: row for row, start in enumerate(zip(ways, entries, strict=True))}, {}
+    for way, time in ((_FORWARD, entries[0]), (_BACKWARD, entries[-1])):
+        while time is not None:
+            row = row_of[way, time]
+            taken[way, blocks[row]], time = row, exits[row]
+
+    firsts, opened, linked = np.append(0, np.flatnonzero(np.diff(blocks)) + 1), entries[0], []
+    for first in firsts:
+        here = [taken.get((way, blocks[first])) for way in (_FORWARD, _BACKWARD)]
+        linked.append((*(None if row is None else entries[row] for row in here), opened))
+        opened = max([opened, *(latest[row] for row in here if row is not None)])
+    return _keyed(walks.take(firsts), ("forward", "backward", "opened"), linked)
+
+
+def _in_new_pieces(rows: pa.Table, linked: pa.Table, degrees: float) -> pa.Table:
+    rows = rows.sort_by("time")
+    times, own = rows["time"].to_numpy(), np.flatnonzero(rows["is_own"].to_numpy())
+    if not len(own):
+        return rows.slice(0, 0)
+    if linked.num_rows:
+        block, cuts = linked.to_pylist()[0], set()
+        for way, entry in ((_FORWARD, block["forward"]), (_BACKWARD, block["backward"])):
+            if entry is not None:
+                cuts.update(_walker(rows, way, degrees)(int(times.searchsorted(entry)))[0])
+        cuts, opened = np.array(sorted(cuts - {0, len(times) - 1}), int), block["opened"]
+    else:
+        cut, start = rows["cut"][0].as_py(), rows[PIECE][0].as_py()
+        cuts, opened = np.flatnonzero(times == cut), cut if cut < times[0] else start
+    starts = np.append(opened, times[cuts])
+    return _with(rows.take(np.append(own, cuts)), PIECE, np.append(starts[cuts.searchsorted(own)], starts[1:]))
+
+
+def _with(rows: pa.Table, name: str, values: np.ndarray) -> pa.Table:
+    return rows.set_column(rows.column_names.index(name), name, pa.array(values, rows[name].type))
+
+
+def _keyed(blocks: pa.Table, names: tuple[str, ...], values: list[tuple]) -> pa.Table:
+    """The keys of `blocks`, each with a row of integer `values`."""
+    columns = {name: pa.array([row[i] for row in values], pa.int64()) for i, name in enumerate(names)}
+    return pa.table({key: blocks[key] for key in _BLOCK_KEYS} | columns)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairnway.functions import named
+from cairnway.operators.hulls import segment_distances
 from cairnway.operators.in_task import PIECE, PIECE_KEYS, divide_until_small, map_groups
-from cairnway.operators.laps import MAX_CORNERS, cut_along_laps, segment_distances
+from cairnway.operators.laps import block_rims, cut_along_chains
 from cairnway.operators.movement import track_fixes
 from cairnway.operators.proximity import DISTANCE_TOLERANCE
 from cairnway.operators.sequences import BLOCK, HotGroups, Sequences, group_min, running_count
@@ -36,40 +37,29 @@ def simplify_tracks(points: DataFrame, degrees: float = 0.00005) -> DataFrame:
     vertices = thin_in_tasks(tracks.ordinary_groups.frame, tracks.block_keys)
     if tracks.is_cut:
         hot = tracks.hot_groups.scan(**{PIECE: group_min("time")}).frame.select(*PIECE_KEYS, BLOCK, *_FIX)
+        # Whole microseconds reach the tasks unchanged by the session's zone.
+        hot = hot.withColumns({name: F.unix_micros(name) for name in (PIECE, "time")})
         divider = _Divider(degrees, tracks.hot)
         small, straight = divide_until_small(hot, tracks, divider.choose_cuts, divider.apply_cuts)
         straight_ends = _ends(straight).selectExpr(*TRACK, "inline(array(a, b))")
-        vertices = vertices.unionByName(thin_in_tasks(small, list(PIECE_KEYS)).unionByName(straight_ends).distinct())
+        found = thin_in_tasks(small, list(PIECE_KEYS)).unionByName(straight_ends).distinct()
+        vertices = vertices.unionByName(found.withColumn("time", F.timestamp_micros("time")))
     numbered = Sequences.of(vertices, TRACK, ("time",), tracks.size).scan(vertex_no=running_count())
     return numbered.with_columns(vertex_no="vertex_no - 1").rows
 
 
 class _Divider:
-    """Divides large pieces at their farthest fix, and at many at once when the cuts are found to go in laps."""
+    """Divides large pieces, searching only the rims of their blocks for the farthest fixes."""
 
     def __init__(self, degrees: float, hot: HotGroups):
-        self._degrees, self._hot, self._pieces = degrees, hot, None
+        self._degrees, self._hot, self._rims = degrees, hot, None
 
     def choose_cuts(self, fixes: DataFrame) -> DataFrame:
-        """A piece's `corners` are where it starts and where the pieces that it is the rest of started."""
-        pieces, start = _ends(fixes), "struct(a.lat AS lat, a.lon AS lon)"
-        if self._pieces is None:
-            pieces = pieces.withColumn("corners", F.expr(f"array_repeat({start}, 0)"))
-        else:
-            pieces = pieces.join(self._pieces.select(*TRACK, "b", "corners"), [*TRACK, "b"], "left")
-        history = named(
-            corners=f"slice(array_distinct(array({start}) || coalesce(corners, array())), 1, {MAX_CORNERS})",
-            is_lapping=f"array_contains(corners, {start}) IS TRUE",
-        )
-        self._pieces = checkpoint_as_table(pieces.select(*PIECE_KEYS, "a", "b", *history))
-        return _farthest_fixes(fixes, self._pieces.drop("corners"), self._degrees, self._hot)
+        self._rims = checkpoint_as_table(block_rims(fixes))
+        return _farthest_fixes(self._rims, self._degrees, self._hot)
 
     def apply_cuts(self, fixes: DataFrame) -> DataFrame:
-        columns, lapping = (*PIECE_KEYS, BLOCK, *_FIX), self._pieces.where("is_lapping")
-        halves = _halves(fixes.where("NOT is_lapping")).select(*columns)
-        if lapping.isEmpty():
-            return halves
-        return halves.union(cut_along_laps(fixes.where("is_lapping").select(*columns), lapping, self._degrees))
+        return cut_along_chains(fixes, self._rims, self._degrees)
 
 
 def _ends(fixes: DataFrame) -> DataFrame:
@@ -77,11 +67,11 @@ def _ends(fixes: DataFrame) -> DataFrame:
     return fixes.groupBy(*PIECE_KEYS).agg(*named(a=f"min({fix})", b=f"max({fix})"))
 
 
-def _farthest_fixes(fixes: DataFrame, pieces: DataFrame, degrees: float, hot: HotGroups) -> DataFrame:
+def _farthest_fixes(fixes: DataFrame, degrees: float, hot: HotGroups) -> DataFrame:
     """The time of the next vertex of each large piece."""
     along = "try_divide((lon - a.lon) * dx + (lat - a.lat) * dy, dx * dx + dy * dy)"
     measured = (
-        fixes.join(hot.per_block(pieces), list(PIECE_KEYS))
+        fixes.join(hot.per_block(_ends(fixes)), list(PIECE_KEYS))
         .selectExpr("*", "b.lon - a.lon AS dx", "b.lat - a.lat AS dy")
         .selectExpr("*", f"least(greatest({along}, 0), 1) AS along")
         .selectExpr("*", "hypot(lon - a.lon - along * dx, lat - a.lat - along * dy) AS distance")
@@ -90,17 +80,11 @@ def _farthest_fixes(fixes: DataFrame, pieces: DataFrame, degrees: float, hot: Ho
     return (
         measured.join(hot.per_block(peaks.where(f"peak > {degrees + DISTANCE_TOLERANCE}D")), list(PIECE_KEYS))
         .where(f"distance >= peak - {DISTANCE_TOLERANCE}")
-        .groupBy(*PIECE_KEYS, "is_lapping")
+        .groupBy(*PIECE_KEYS)
         .agg(F.min("time").alias("cut"))
     )
 
 
-def _halves(fixes: DataFrame) -> DataFrame:
-    """Divide each piece at its `cut`. The new vertex ends one half and starts the other."""
-    halves = f"explode(array(if(time <= cut, {PIECE}, NULL), if(time >= cut, cut, NULL)))"
-    return fixes.withColumn(PIECE, F.expr(halves)).where(f"{PIECE} IS NOT NULL")
-
-
 def _thin(fixes: pa.Table, starts: np.ndarray, degrees: float) -> pa.Table:
     """Divide all open segments of all tracks at once, one level of the recursion at a time."""
     x, y = fixes["lon"].to_numpy(), fixes["lat"].to_numpy()
