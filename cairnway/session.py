@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,7 +37,9 @@ _OBSERVATION_WAIT_S = 120
 
 # Each checkpoint with its number of rows, once that is known.
 _checkpoints: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
-_planning = threading.Lock()
+# For each setting in force, what the blocks that hold it found there; the first is the caller's own value.
+_held: dict[tuple[SparkSession, str], list[str | None]] = {}
+_holding = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +57,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def setting_held(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set `name` within a block. Threads may overlap with the same value; the last to leave restores the session."""
+    with _holding:
+        _held.setdefault((spark, name), []).append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _holding:
+            before = _held[spark, name].pop()
+            if not _held[spark, name]:
+                del _held[spark, name]
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 def task_rows(spark: SparkSession) -> int:
     """How many rows of one key a task may take before that key is split over several tasks."""
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
@@ -121,13 +143,7 @@ def observe(frame: DataFrame, aggregates: Sequence[Column]) -> tuple[DataFrame,
 def checkpoint_sorted(frame: DataFrame, partitions: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Checkpoint `frame` grouped by `keys` and sorted, so that windows over it neither shuffle nor sort."""
     arranged = frame.repartition(partitions, *keys).sortWithinPartitions(*keys, *map(F.expr, order))
-    conf = frame.sparkSession.conf
     # A checkpoint remembers its layout only if it was planned without adaptive execution.
-    with _planning:
-        adaptive = conf.get(ADAPTIVE)
-        conf.set(ADAPTIVE, "false")
-        try:
-            arranged._jdf.queryExecution().executedPlan()
-        finally:
-            conf.set(ADAPTIVE, adaptive)
+    with setting_held(frame.sparkSession, ADAPTIVE, "false"):
+        arranged._jdf.queryExecution().executedPlan()
     return checkpoint(arranged)
