@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cairnway.llm.arrays import CHUNK_BYTES, changes, chunks, run_bounds
 from cairnway.operators.skew import spread_out
-from cairnway.session import SHUFFLE_PARTITIONS, task_rows
-from cairnway.sources.filesystem import checkpoint_as_table
+from cairnway.session import SHUFFLE_PARTITIONS, setting_held, task_rows
+from cairnway.sources.filesystem import ScratchTables, checkpoint_as_table
 
 # Work that gains nothing from seeing many texts at once is fastest on arrays that fit the processor's cache.
 CACHED_BYTES = 2**18
@@ -75,13 +76,22 @@ def as_corpus(docs: Documents) -> Corpus:
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute `frame` into a table in the shared folder, and let Spark drop the shuffle files behind it."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting_held(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return checkpoint_as_table(frame)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored_alone(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store its result and then free the tables that it stored on the way."""
+
+    @wraps(step)
+    def run(*arguments: object) -> DataFrame:
+        with ScratchTables() as intermediate:
+            result = step(*arguments)
+        result = stored(result)
+        intermediate.free()
+        return result
+
+    return run
 
 
 def join_side(table: DataFrame, entries: str = "1") -> DataFrame:

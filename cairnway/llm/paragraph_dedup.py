@@ -1,18 +1,21 @@
-"""Removing paragraphs that nearly repeat earlier ones, by MinHash banding.
+"""Removing paragraphs and passages that repeat earlier ones, by MinHash banding.
 
-1. Every paragraph gets a fingerprint and a key for each band of its MinHash signature.
-2. Paragraphs that differ but share a key meet in a cell, named after the least fingerprint with that
-   key. Equal paragraphs send one representative.
-3. Exact Jaccard similarity decides which members of a cell are linked.
+The units are paragraphs and, since a passage pasted into a paragraph leaves the two paragraphs far
+from similar, the content-defined excerpts of `passages`. All go the same way:
+
+1. Every unit gets a key for each band of its MinHash signature.
+2. The units that share a key with another are read back from the corpus. The rest are done with.
+3. Units of the very same words become one node. The nodes that share a key meet in a cell, named after
+   the earliest of them, where exact Jaccard similarity decides which are linked.
 4. Of each connected component, the first occurrence in the corpus stays.
 
-A passage pasted into the middle of a paragraph leaves the two paragraphs far from similar. So the
-excerpts of `passages` take part in step 4 as well. Neighbouring excerpts overlap and so resemble
-each other; they count only when they are equal.
+Neighbouring excerpts overlap and so resemble each other, and count only when they are equal. At that
+threshold the whole signature is one band, which misses nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -20,6 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +50,7 @@ from cairnway.llm.corpus import (
     map_chunks,
     map_groups,
     stored,
+    stored_alone,
 )
 from cairnway.llm.passages import ends_with_space, passage_ends, winnow
 from cairnway.llm.spans import cut_spans, with_spans
@@ -53,6 +58,11 @@ from cairnway.llm.words import Words, find_words, hash_runs, hash_slices
 from cairnway.operators.components import connected_components
 from cairnway.operators.skew import lookup
 
+# Turns a chunk of texts into their units.
+Describe = Callable[[pa.RecordBatch], dict]
+
+_UNIT = "start bigint, end bigint, is_excerpt boolean, bands array<bigint>"
+_WORDING = ["is_excerpt", "text"]
 _TILE = ("cell", "block", "stray_block")
 # A paragraph weighs at least this many bytes in a block, which bounds the members of a block.
 _MIN_MEMBER_BYTES = 512
@@ -105,51 +115,55 @@ def dedup_paragraphs(
     corpus = as_corpus(docs)
     banding = banding or tune_bands(threshold)
     describe = partial(_describe_units, width=width, min_words=min_words, min_bytes=min_bytes, banding=banding)
-    schema = "doc_id bigint, start bigint, end bigint, fingerprint bigint, bands array<bigint>"
-    units = stored(map_chunks(corpus.texts, describe, schema, CACHED_BYTES))
-
-    members = stored(_colliding_paragraphs(units, corpus))
-    links = _verified_links(members, width, Fraction(threshold).limit_denominator(10**6), block_bytes)
-    firsts = stored(_first_occurrences(units, connected_components(links).toDF("fingerprint", "component")))
-    places = units.withColumn("is_excerpt", F.size("bands") == 0).drop("bands")
-    later = stored(places.join(firsts, "fingerprint").where("struct(doc_id, start) != first").drop("fingerprint"))
+    later = _later_units(corpus, describe, width, Fraction(threshold).limit_denominator(10**6), block_bytes)
     spans = later.select("doc_id", "start", "end").union(passage_ends(later.where("is_excerpt"), corpus, min_words))
     return cut_spans(corpus, spans).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
-def _first_occurrences(units: DataFrame, components: DataFrame) -> DataFrame:
-    """For each `fingerprint` that repeats or is linked, the `first` place of it or of anything in its component."""
-    classes = units.groupBy("fingerprint").agg(F.expr("min(struct(doc_id, start)) AS first"), F.expr("count(*) AS n"))
-    classes = stored(classes.join(components, "fingerprint", "left").where("n > 1 OR component IS NOT NULL"))
-    linked = classes.where("component IS NOT NULL")
-    earliest = linked.groupBy("component").agg(F.expr("min(first) AS first"))
-    linked = lookup(linked.drop("first"), earliest, ["component"], "inner", ("fingerprint",))
-    return classes.where("component IS NULL").unionByName(linked).select("fingerprint", "first")
+@stored_alone
+def _later_units(corpus: Corpus, describe: Describe, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+    """The span of every unit but the first of each component, with the place of an earlier one, `first`."""
+    candidates = _colliding_units(corpus, describe)
+    earliest = F.expr("min(struct(doc_id, start, end, bands)) AS unit")
+    wordings = candidates.groupBy(_WORDING).agg(earliest).select(*_WORDING, "unit.*")
+    nodes = stored(wordings.withColumn("node", F.monotonically_increasing_id()))
+    nodes = nodes.withColumn("first", F.struct("doc_id", "start"))
+    copies = candidates.drop("bands").join(nodes.select(*_WORDING, "first"), _WORDING)
+
+    paragraphs = nodes.where("NOT is_excerpt")
+    components = connected_components(_verified_links(_cell_members(paragraphs), width, threshold, block_bytes))
+    linked = stored(paragraphs.drop("text", "bands").join(components, "node"))
+    firsts = linked.groupBy("component").agg(F.expr("min(first) AS first"))
+    near_copies = lookup(linked.drop("first"), firsts, ["component"], "inner", ("node",))
+    units = copies.drop("text").unionByName(near_copies.drop("node", "component"))
+    return units.where("struct(doc_id, start) != first")
 
 
 def _describe_units(chunk: pa.RecordBatch, width: int, min_words: int, min_bytes: int, banding: Banding) -> dict:
-    """The paragraphs of a chunk with their band keys, and then its excerpts with none."""
+    """The paragraphs of a chunk and then its excerpts, with their band keys."""
     words = find_words(chunk["text"]).subdivided()
     shingles, texts = hash_runs(words.hashes(), width), row_numbers(words.bounds)
-    sums = np.cumulative_sum(shingles, include_initial=True)
 
     paragraphs, paragraph_ends = _find_paragraphs(words, min_words, min_bytes)
-    excerpts = winnow(words, sums, width, min_words)
+    excerpts = winnow(words, np.cumulative_sum(shingles, include_initial=True), width, min_words)
     first, last = np.concatenate([paragraphs, excerpts]), np.concatenate([paragraph_ends, excerpts + min_words])
-    is_paragraph, beyond = np.arange(len(first)) < len(paragraphs), np.maximum(last - width + 1, first + 1)
-    totals, few = sums[beyond] - sums[first], last - first < width
+    is_excerpt = np.arange(len(first)) >= len(paragraphs)
+    factors = odd_factors(banding.bands * banding.rows)
+    excerpt_shingles = shingles[excerpts + np.arange(min_words - width + 1)[:, None]]
+    excerpt_keys = mix(np.stack([(excerpt_shingles * factor).min(axis=0) for factor in factors])).sum(axis=0)
+
     # A paragraph of a few long words is a single shingle.
-    totals[few] = shingles[first[few]] = hash_slices(words.data, words.starts[first[few]], words.ends[last[few] - 1])
+    few = last - first < width
+    shingles[first[few]] = hash_slices(words.data, words.starts[first[few]], words.ends[last[few] - 1])
+    paragraph_keys = _band_keys(shingles, paragraphs, np.maximum(paragraph_ends - width + 1, paragraphs + 1), banding)
 
-    owners = texts[first]
-    ends = ends_with_space(words, last - 1, owners, greedy=is_paragraph)
-    keys = _band_keys(shingles, paragraphs, beyond[is_paragraph], banding)
+    owners, keys = texts[first], np.append(paragraph_keys, excerpt_keys).view(np.int64)
     return {
         "doc_id": chunk["doc_id"].to_numpy()[owners],
         "start": words.starts[first] - words.byte_bounds[owners],
-        "end": ends - words.byte_bounds[owners],
-        "fingerprint": mix(totals + is_paragraph).view(np.int64),
-        "bands": list_column(keys.ravel().view(np.int64), bounds_of(is_paragraph * banding.bands)),
+        "end": ends_with_space(words, last - 1, owners, greedy=~is_excerpt) - words.byte_bounds[owners],
+        "is_excerpt": is_excerpt,
+        "bands": list_column(keys, bounds_of(np.where(is_excerpt, 1, banding.bands))),
     }
 
 
@@ -174,26 +188,40 @@ def _band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, bandi
     return mix(signatures).reshape(len(starts), banding.bands, banding.rows).sum(axis=2)
 
 
-def _colliding_paragraphs(units: DataFrame, corpus: Corpus) -> DataFrame:
-    """The `text` of one paragraph for each `fingerprint` in each `cell`."""
+@stored_alone
+def _colliding_units(corpus: Corpus, describe: Describe) -> DataFrame:
+    """The span and `text` of each unit that shares band keys with others, and those `bands`."""
+    schema = f"doc_id bigint, {_UNIT}, text binary"
+    return map_chunks(with_spans(corpus, _colliding_spans(corpus, describe), "inner"), _extract, schema, CACHED_BYTES)
+
+
+@stored_alone
+def _colliding_spans(corpus: Corpus, describe: Describe) -> DataFrame:
+    units = stored(map_chunks(corpus.texts, describe, f"doc_id bigint, {_UNIT}", CACHED_BYTES))
     postings = units.withColumn("band", F.explode("bands")).drop("bands")
-    buckets = postings.groupBy("band").agg(F.expr("min(fingerprint) AS cell"), F.expr("max(fingerprint) AS highest"))
-    places = (
-        postings.join(stored(buckets.where("cell != highest").drop("highest")), "band")
-        .groupBy("cell", "fingerprint")
-        .agg(F.min(F.struct("doc_id", "start", "end")).alias("place"))
-        .select("cell", "fingerprint", "place.*")
-    )
-    schema = "cell bigint, fingerprint bigint, text binary"
-    return map_chunks(with_spans(corpus, places, "inner"), _extract, schema, CACHED_BYTES)
+    shared = stored(postings.groupBy("band").count().where("count > 1").drop("count"))
+    colliding = stored(postings.join(shared, "band"))
+    return colliding.groupBy("doc_id", "start", "end", "is_excerpt").agg(F.collect_list("band").alias("bands"))
 
 
 def _extract(chunk: pa.RecordBatch) -> dict:
+    """Each span with its words, lowered and parted by single spaces."""
     data, bounds = flat_bytes(chunk["text"])
     spans, span_bounds = flat_list(chunk["spans"])
-    starts, ends = (spans.field(name).to_numpy() + bounds[row_numbers(span_bounds)] for name in ("start", "end"))
-    texts = slices_column(data, starts, ends)
-    return {"cell": spans.field("cell"), "fingerprint": spans.field("fingerprint"), "text": texts}
+    owners = row_numbers(span_bounds)
+    starts, ends = (spans.field(name).to_numpy() + bounds[owners] for name in ("start", "end"))
+    words = find_words(slices_column(data, starts, ends))
+    texts = pc.binary_join(list_column(words.column(), words.bounds), b" ")
+    fields = {field.name: spans.field(field.name) for field in spans.type}
+    return {"doc_id": chunk["doc_id"].take(owners), **fields, "text": texts}
+
+
+def _cell_members(nodes: DataFrame) -> DataFrame:
+    """The `text` of each `node` in each `cell`."""
+    postings = nodes.select("node", "first", F.explode("bands").alias("band"))
+    buckets = postings.groupBy("band").agg(F.expr("min_by(node, first) AS cell"), F.expr("count(*) AS members"))
+    places = postings.join(stored(buckets.where("members > 1")), "band").select("cell", "node").distinct()
+    return stored(places.join(nodes.select("node", "text"), "node"))
 
 
 def _verified_links(members: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
@@ -201,25 +229,29 @@ def _verified_links(members: DataFrame, width: int, threshold: Fraction, block_b
 
     A crowded cell is cut into blocks, each with a copy of the paragraph that names the cell. Members
     connected to that one need no further comparison. Only the strays meet the other blocks too, so a
-    large group of near copies costs linear time.
+    large group of near copies costs linear time. So does a large group that merely shares a passage,
+    since its members have too much text of their own to be like any other.
     """
 
     def deal(rows: DataFrame) -> DataFrame:
-        return in_blocks(rows, ["fingerprint"], f"greatest(length(text), {_MIN_MEMBER_BYTES})", block_bytes)
+        return in_blocks(rows, ["node"], f"greatest(length(text), {_MIN_MEMBER_BYTES})", block_bytes)
 
     def verify(tiles: DataFrame) -> DataFrame:
-        tiles, work = tiles.select(*_TILE, "fingerprint", "text"), partial(_link_tiles, width=width, least=threshold)
+        tiles, work = tiles.select(*_TILE, "node", "text"), partial(_link_tiles, width=width, least=threshold)
         return stored(map_groups(tiles, _TILE, work, "cell bigint, a bigint, b bigint"))
 
     dealt = deal(members)
-    own_blocks = F.expr("explode(if(fingerprint = cell, sequence(0L, blocks - 1), array(block)))")
+    own_blocks = F.expr("explode(if(node = cell, sequence(0L, blocks - 1), array(block)))")
     links = verify(dealt.withColumn("block", own_blocks).withColumn("stray_block", F.lit(0)))
 
-    crowded = dealt.where("blocks > 1 AND fingerprint != cell").withColumnsRenamed({"block": "home", "blocks": "homes"})
-    settled = links.where("b = cell").selectExpr("cell", "a AS fingerprint")
-    strays = stored(crowded.join(settled, ["cell", "fingerprint"], "left_anti"))
+    crowded = dealt.where("blocks > 1 AND node != cell").withColumnsRenamed({"block": "home", "blocks": "homes"})
+    settled = links.where("b = cell").selectExpr("cell", "a AS node")
+    strays = stored(crowded.join(settled, ["cell", "node"], "left_anti"))
     if strays.isEmpty():
         return links
+    crowded = crowded.join(join_side(strays.select("cell").distinct()), "cell")
+    peerless = _peerless(crowded, width, threshold)
+    crowded, strays = (stored(rows.join(peerless, "node", "left_anti")) for rows in (crowded, strays))
     strays = deal(strays).withColumnsRenamed({"block": "stray_block", "blocks": "stray_blocks"})
     visitors = strays.withColumn("block", F.expr("explode(sequence(0L, homes - 1))"))
     hosts = crowded.join(join_side(strays.select("cell", "stray_blocks").distinct()), "cell")
@@ -227,9 +259,31 @@ def _verified_links(members: DataFrame, width: int, threshold: Fraction, block_b
     return links.union(verify(visitors.unionByName(hosts)))
 
 
+def _peerless(members: DataFrame, width: int, least: Fraction) -> DataFrame:
+    """The nodes with so many shingles that no other member has that none can be similar to them."""
+
+    def list_shingles(chunk: pa.RecordBatch) -> dict:
+        shingles, bounds = find_words(chunk["text"]).subdivided().shingle_sets(width)
+        return {"node": chunk["node"], "shingles": list_column(shingles.view(np.int64), bounds)}
+
+    texts = members.select("node", "text").distinct()
+    return stored(
+        map_chunks(texts, list_shingles, "node bigint, shingles array<bigint>", CACHED_BYTES)
+        .selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.expr("count(*) AS holders"), F.expr("min(node) AS node"), F.expr("min(size) AS size"))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .count()
+        .where(f"(size - count) * {least.denominator} < size * {least.numerator}")
+        .select("node")
+    )
+
+
 def _link_tiles(bundle: pa.RecordBatch, width: int, least: Fraction) -> dict:
-    """Link each member of a tile to the least fingerprint that it reaches there."""
-    bundle = bundle.sort_by([(name, "ascending") for name in (*_TILE, "fingerprint")])
+    """Link the connected members of each tile to one of them, which is the cell's own node if they reach it."""
+    bundle = bundle.append_column("follows", pc.not_equal(bundle["node"], bundle["cell"]))
+    bundle = bundle.sort_by([(name, "ascending") for name in (*_TILE, "follows", "node")])
     shingles, bounds = find_words(bundle["text"]).subdivided().shingle_sets(width)
     sizes, holders = np.diff(bounds), row_numbers(bounds)
     roots = np.arange(bundle.num_rows)
@@ -238,9 +292,9 @@ def _link_tiles(bundle: pa.RecordBatch, width: int, least: Fraction) -> dict:
         overlaps = _overlaps(holders[entries] - first, shingles[entries])
         unions = sizes[first:last, None] + sizes[first:last] - overlaps
         roots[first:last] = first + component_labels(overlaps * least.denominator >= unions * least.numerator)
-    cells, fingerprints = bundle["cell"].to_numpy(), bundle["fingerprint"].to_numpy()
-    is_linked = fingerprints[roots] != fingerprints
-    return {"cell": cells[is_linked], "a": fingerprints[is_linked], "b": fingerprints[roots[is_linked]]}
+    cells, nodes = bundle["cell"].to_numpy(), bundle["node"].to_numpy()
+    is_linked = nodes[roots] != nodes
+    return {"cell": cells[is_linked], "a": nodes[is_linked], "b": nodes[roots[is_linked]]}
 
 
 def _overlaps(holders: np.ndarray, shingles: np.ndarray) -> np.ndarray:

@@ -1,7 +1,10 @@
 from random import Random
 
+import numpy as np
 import pytest
 
+from cairnway.llm import paragraph_dedup
+from cairnway.llm.arrays import flat_list, list_column
 from cairnway.llm.paragraph_dedup import Banding, dedup_paragraphs, tune_bands
 from tests.llm import naive
 from tests.llm.corpora import by_id, documents, edited, in_lines, prose
@@ -101,3 +104,35 @@ def test_a_common_passage_is_cut_to_its_ends_wherever_it_stands(spark, limit_tas
     ]
     texts, expected = ([text.replace("\n", "\n\n") for text in side] for side in zip(*cases, strict=True))
     assert by_id(dedup_paragraphs(documents(spark, list(texts))), "text") == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("colliding", ["all", "none"])
+def test_every_removal_needs_a_shared_band_and_a_check_of_the_words(spark, monkeypatch, colliding):
+    random, describe = Random(2), paragraph_dedup._describe_units
+    passage, paragraph = " ".join(f"p{i}" for i in range(60)), prose(random, 200)
+    a, b, c, d = (" ".join(prose(random, 50)) for _ in range(4))
+    texts = [f"{a} 1 {passage} 2 {b}", f"{c} {passage} {d}", *[" ".join(paragraph)] * 2]
+    texts.append(" ".join(edited(random, paragraph, 2)))
+
+    def with_forced_keys(chunk, **settings):
+        units = describe(chunk, **settings)
+        keys, bounds = flat_list(units["bands"])
+        forced = np.random.default_rng().integers(1 if colliding == "all" else 2**62, size=len(keys))
+        return units | {"bands": list_column(forced, bounds)}
+
+    monkeypatch.setattr(paragraph_dedup, "_describe_units", with_forced_keys)
+    expected = [texts[0], f"{c} {d}", texts[2], "", ""] if colliding == "all" else texts
+    assert by_id(dedup_paragraphs(documents(spark, texts)), "text") == dict(enumerate(expected))
+
+
+def test_paragraphs_that_only_share_a_notice_are_not_compared_across_blocks(spark, monkeypatch):
+    random, compared, map_groups = Random(3), [], paragraph_dedup.map_groups
+    notice = prose(random, 24)
+    texts = [" ".join([*notice, *(f"own{number}-{i}" for i in range(8))]) for number in range(1500)]
+    monkeypatch.setattr(
+        paragraph_dedup, "map_groups", lambda tiles, *rest: compared.append(tiles.count()) or map_groups(tiles, *rest)
+    )
+    result = dedup_paragraphs(documents(spark, [*texts, f"{texts[7]} more"]), block_bytes=8000)
+    assert by_id(result, "text") == dict(enumerate([*texts, ""]))
+    within_blocks, across_blocks = compared
+    assert across_blocks < 500 < within_blocks
