@@ -3,11 +3,13 @@
 Each key sets three bits of one 64-bit word (a blocked filter; Putze, Sanders and Singler, WEA 2007). The
 filter is a table of the words that are not zero, so however many keys there are, it has at most `words`
 rows and can be broadcast. Eight keys to a word let about one stranger in twenty-five through. Far more
-keys only make it less selective: a wanted row always passes.
+keys would let all through, so a coarser key, such as a tile for a cell, is taken then. A wanted row always passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,27 @@ from cairnway.functions import named
 
 FILTER_WORDS = "spark.cairnway.filterWords"
 DEFAULT_FILTER_WORDS = 2**21
+_KEYS_PER_WORD = 8
+
+
+def finest_key(keys: DataFrame, choices: Sequence[str], most_rows: int) -> str:
+    """The first of ever coarser `choices` whose values in `keys`, which has at most `most_rows` rows, fit a filter."""
+    capacity = _KEYS_PER_WORD * _filter_words(keys)
+    if most_rows <= capacity:
+        return choices[0]
+    counts = keys.selectExpr(*(f"approx_count_distinct({choice})" for choice in choices)).first()
+    return next((choice for choice, count in zip(choices, counts, strict=True) if count <= capacity), choices[-1])
 
 
 def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is that of one of `keys`, and a few others."""
-    words = int(rows.sparkSession.conf.get(FILTER_WORDS, str(DEFAULT_FILTER_WORDS)))
+    words = _filter_words(rows)
     # A shift uses only the low six bits of its distance.
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), {skip})))" for skip in (46, 52, 58))
     place = named(_word=f"pmod(xxhash64({key}), {words})", _bits=bits)
     bloom = keys.select(*place).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
     return rows.select("*", *place).join(F.broadcast(bloom), "_word").where("_set & _bits = _bits").select(rows.columns)
+
+
+def _filter_words(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(FILTER_WORDS, str(DEFAULT_FILTER_WORDS)))

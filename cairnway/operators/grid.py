@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cairnway.functions import named
 from cairnway.functions.numbers import grid_cell, rounded
-from cairnway.operators.bloom import possibly_among
+from cairnway.operators.bloom import finest_key, possibly_among
 from cairnway.operators.points import identified, union_sources
 from cairnway.operators.sequences import Sequences, group_sum
 from cairnway.operators.skew import lookup
@@ -22,6 +22,8 @@ GRID_CELLS_PER_DEGREE = 10_000
 TERRAIN_CELLS_PER_DEGREE = 500
 # Stored grids keep the cells of a tile of about 1.4 km together.
 GRID_TILE = ("shiftright(lat_cell, 7)", "shiftright(lon_cell, 7)")
+# A cell, and tiles of up to 1,024 cells a side. The globe has fewer of those than a Bloom filter holds by default.
+_CELL_AND_TILES = [f"shiftleft(shiftright(lat_cell, {k}), 32) + shiftright(lon_cell, {k})" for k in range(11)]
 
 NEEDS_HEIGHT = f"ele IS NULL AND {POSITIONED}"
 
@@ -57,9 +59,9 @@ def fill_from_grid(
     """Give each null `ele` the mean of the heights recorded in its cell, and add `filled`.
 
     Heights of cells that need none are dropped before the shuffle: exactly while the wanted cells are few
-    enough to broadcast, and by a Bloom filter of them beyond that. Of the points, at most those that lack
-    a height are shuffled. If the result is `reused`, what was found is checkpointed. Every known height
-    counts, so mask implausible ones first if they should not.
+    enough to broadcast, and beyond that by a Bloom filter of them or of the smallest tiles that fit it.
+    Of the points, at most those that lack a height are shuffled. If the result is `reused`, what was found
+    is checkpointed. Every known height counts, so mask implausible ones first if they should not.
     """
     kept = checkpoint if reused else lambda frame: frame
     placed = points.withColumns(grid_cell(GRID_CELLS_PER_DEGREE, half_even))
@@ -68,12 +70,13 @@ def fill_from_grid(
     mean = rounded("avg(ele)", decimals).alias("_mean")
     filled = {"ele": F.coalesce("ele", "_mean"), "filled": F.expr("ele IS NULL AND _mean IS NOT NULL")}
 
-    wanted = wanting.select("_cell")
-    if points.where("ele IS NULL").count() <= task_rows(points.sparkSession) // 4:
-        grid = kept(donors.join(F.broadcast(wanted), "_cell", "left_semi").groupBy("_cell").agg(mean))
+    missing = points.where("ele IS NULL").count()
+    if missing <= task_rows(points.sparkSession) // 4:
+        grid = kept(donors.join(F.broadcast(wanting.select("_cell")), "_cell", "left_semi").groupBy("_cell").agg(mean))
         found = placed.join(F.broadcast(grid), "_cell", "left")
     else:
-        found = kept(lookup(wanting, possibly_among(donors, wanted, "_cell").groupBy("_cell").agg(mean), ("_cell",)))
+        donors = possibly_among(donors, wanting, finest_key(wanting, _CELL_AND_TILES, missing))
+        found = kept(lookup(wanting, donors.groupBy("_cell").agg(mean), ("_cell",)))
         found = union_sources(placed.where(f"NOT ({NEEDS_HEIGHT})"), found)
     return found.withColumns(filled).select(*dict.fromkeys([*points.columns, "filled"]))
 

@@ -2,6 +2,7 @@ import pytest
 
 from cairnway.operators.bloom import FILTER_WORDS, possibly_among
 from cairnway.operators.grid import fill_from_grid
+from cairnway.session import TASK_ROWS
 from tests.compare import assert_same_rows
 from tests.event_log import recorded
 
@@ -25,3 +26,19 @@ def test_a_large_grid_fill_shuffles_only_the_heights_of_wanted_cells(spark, tmp_
         assert_same_rows(fill_from_grid(fixes), broadcast)
     # A thousand each of filter words, cells and points, where the grid has fifty thousand cells.
     assert work.shuffled < 3500
+
+
+def test_heights_are_still_filtered_when_the_wanted_cells_would_overflow_the_filter(spark, tmp_path):
+    def district_in(session):
+        return session.range(100_000).selectExpr(
+            "id AS point_id", "id DIV 2 / 1e4 AS lat", "-3D AS lon", "if(id < 4000 AND id % 2 = 0, NULL, id / 7) AS ele"
+        )
+
+    session = spark.newSession()
+    session.conf.set(FILTER_WORDS, 16)
+    session.conf.set(TASK_ROWS, 6000)
+    with recorded(spark, tmp_path) as work:
+        filled = fill_from_grid(district_in(session)).toArrow()
+    assert_same_rows(fill_from_grid(district_in(spark)), filled)
+    # Two thousand each of cells and points, and some strangers, where a full filter would pass fifty thousand cells.
+    assert work.shuffled < 8000
