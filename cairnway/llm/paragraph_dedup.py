@@ -37,6 +37,7 @@ from cairnway.llm.arrays import (
     mix,
     odd_factors,
     row_numbers,
+    run_bounds,
     slices_column,
 )
 from cairnway.llm.corpus import (
@@ -192,28 +193,34 @@ def _band_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, bandi
 def _colliding_units(corpus: Corpus, describe: Describe) -> DataFrame:
     """The span and `text` of each unit that shares band keys with others, and those `bands`."""
     schema = f"doc_id bigint, {_UNIT}, text binary"
-    return map_chunks(with_spans(corpus, _colliding_spans(corpus, describe), "inner"), _extract, schema, CACHED_BYTES)
+    return map_chunks(with_spans(corpus, _shared_postings(corpus, describe), "inner"), _extract, schema, CACHED_BYTES)
 
 
 @stored_alone
-def _colliding_spans(corpus: Corpus, describe: Describe) -> DataFrame:
+def _shared_postings(corpus: Corpus, describe: Describe) -> DataFrame:
     units = stored(map_chunks(corpus.texts, describe, f"doc_id bigint, {_UNIT}", CACHED_BYTES))
     postings = units.withColumn("band", F.explode("bands")).drop("bands")
     shared = stored(postings.groupBy("band").count().where("count > 1").drop("count"))
-    colliding = stored(postings.join(shared, "band"))
-    return colliding.groupBy("doc_id", "start", "end", "is_excerpt").agg(F.collect_list("band").alias("bands"))
+    return postings.join(shared, "band")
 
 
 def _extract(chunk: pa.RecordBatch) -> dict:
-    """Each span with its words, lowered and parted by single spaces."""
+    """Gather postings into units, each with its words lowered and parted by single spaces."""
     data, bounds = flat_bytes(chunk["text"])
     spans, span_bounds = flat_list(chunk["spans"])
-    owners = row_numbers(span_bounds)
-    starts, ends = (spans.field(name).to_numpy() + bounds[owners] for name in ("start", "end"))
+    keys = ("owner", "start", "end", "is_excerpt")
+    postings = pa.RecordBatch.from_struct_array(spans).append_column("owner", pa.array(row_numbers(span_bounds)))
+    postings = postings.sort_by([(name, "ascending") for name in keys])
+    unit_bounds = run_bounds(*(postings[name].to_numpy(zero_copy_only=False) for name in keys))
+    units = postings.take(unit_bounds[:-1])
+    starts, ends = (units[name].to_numpy() + bounds[units["owner"].to_numpy()] for name in ("start", "end"))
     words = find_words(slices_column(data, starts, ends))
-    texts = pc.binary_join(list_column(words.column(), words.bounds), b" ")
-    fields = {field.name: spans.field(field.name) for field in spans.type}
-    return {"doc_id": chunk["doc_id"].take(owners), **fields, "text": texts}
+    return {
+        "doc_id": chunk["doc_id"].take(units["owner"]),
+        **{name: units[name] for name in keys[1:]},
+        "bands": list_column(postings["band"], unit_bounds),
+        "text": pc.binary_join(list_column(words.column(), words.bounds), b" "),
+    }
 
 
 def _cell_members(nodes: DataFrame) -> DataFrame:
