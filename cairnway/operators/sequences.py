@@ -258,6 +258,11 @@ class Sequences:
             lambda frame: self._with_group(frame).join(across, on, "left").withColumns(merged).select(frame.columns)
         )
 
+    def scan_blocks(self, blocks: DataFrame, **scans: Scan) -> DataFrame:
+        """`scan` a table with at most a row per block of the hot groups. If it is large, it is cut in its turn."""
+        above = _level_above(blocks.withColumnRenamed(BLOCK, "_place"), self.keys, self.hot.blocks, self.limit)
+        return above.scan(**scans).rows.withColumnRenamed("_place", BLOCK)
+
     def attach(self, table: DataFrame, how: str = "inner") -> Sequences:
         """Join a table with one row per group. The rows stay where the windows need them."""
         if self.is_cut:

@@ -13,7 +13,7 @@ from cairnway.functions.geodesy import MEAN_RADIUS_M, haversine_m
 from cairnway.functions.times import seconds_between
 from cairnway.operators.in_task import map_groups, micros
 from cairnway.operators.movement import MAX_SPEED_KMH, track_fixes
-from cairnway.operators.sequences import BLOCK, HotGroups
+from cairnway.operators.sequences import BLOCK, Sequences, before, group_min
 from cairnway.schemas import TRACK
 from cairnway.session import checkpoint
 from cairnway.sources.filesystem import checkpoint_as_table
@@ -32,10 +32,10 @@ def flag_speed_spikes(points: DataFrame, max_kmh: float = MAX_SPEED_KMH) -> Data
     if not tracks.is_cut:
         return ordinary
     hot = checkpoint(tracks.hot_groups.frame.select(*_TRACK_BLOCK, *_FIX))
-    return ordinary.unionByName(_walk_from(hot, _settled_entries(hot, tracks.hot, max_kmh), max_kmh)).drop(BLOCK)
+    return ordinary.unionByName(_walk_from(hot, _settled_entries(hot, tracks, max_kmh), max_kmh)).drop(BLOCK)
 
 
-def _settled_entries(fixes: DataFrame, hot: HotGroups, max_kmh: float) -> DataFrame:
+def _settled_entries(fixes: DataFrame, tracks: Sequences, max_kmh: float) -> DataFrame:
     """For each block of a hot track but the first, the last accepted fix before it.
 
     All blocks are walked at once on the guess that the fix just before each is accepted. Those whose
@@ -43,34 +43,35 @@ def _settled_entries(fixes: DataFrame, hot: HotGroups, max_kmh: float) -> DataFr
     after the next good fix. A run of rejected fixes takes one more pass, however many blocks it spans.
     """
     exits = _last_fixes(fixes)
-    entries = checkpoint(_entries(exits))
+    entries = checkpoint(_entries(exits, tracks))
     stale = fixes
     while True:
         walked = _last_fixes(_walk_from(stale, entries, max_kmh), "accepted")
         exits = checkpoint(_overlaid(exits, checkpoint(walked)))
-        wrong = checkpoint(_entries(exits).join(entries, [*_TRACK_BLOCK, "time"], "left_anti"))
+        wrong = checkpoint(_entries(exits, tracks).join(entries, [*_TRACK_BLOCK, "time"], "left_anti"))
         if wrong.isEmpty():
             return entries
-        revised = checkpoint(_overlaid(wrong, checkpoint(_carried_entries(fixes, wrong, hot, max_kmh))))
+        revised = checkpoint(_overlaid(wrong, checkpoint(_carried_entries(fixes, wrong, tracks, max_kmh))))
         entries = checkpoint_as_table(_overlaid(entries, revised))
-        stale = fixes.join(hot.per_block(revised), _TRACK_BLOCK, "left_semi")
+        stale = fixes.join(tracks.hot.per_block(revised), _TRACK_BLOCK, "left_semi")
 
 
 def _overlaid(entries: DataFrame, newer: DataFrame) -> DataFrame:
     return newer.unionByName(entries.join(newer, _TRACK_BLOCK, "left_anti"))
 
 
-def _carried_entries(fixes: DataFrame, wrong: DataFrame, hot: HotGroups, max_kmh: float) -> DataFrame:
+def _carried_entries(fixes: DataFrame, wrong: DataFrame, tracks: Sequences, max_kmh: float) -> DataFrame:
     """The first corrected entry of each track, for every block up to the first with a fix that it can reach."""
     firsts = wrong.groupBy(*TRACK).agg(F.min(F.struct(BLOCK, *_FIX)).alias("entry"))
     metres, seconds = haversine_m("entry.lat", "entry.lon", "lat", "lon"), seconds_between("entry.time", "time")
-    reached_block = f"min(if(is_reached, {BLOCK}, NULL)) OVER (PARTITION BY {', '.join(TRACK)}) AS reached_block"
-    return (
-        fixes.join(hot.per_block(firsts), list(TRACK))
+    blocks = (
+        fixes.join(tracks.hot.per_block(firsts), list(TRACK))
         .where(f"{BLOCK} >= entry.{BLOCK}")
         .groupBy(*_TRACK_BLOCK, "entry")
-        .agg(F.bool_or(3.6 * metres <= max_kmh * seconds).alias("is_reached"))
-        .selectExpr("*", reached_block)
+        .agg(F.when(F.bool_or(3.6 * metres <= max_kmh * seconds), F.col(BLOCK)).alias("reached_block"))
+    )
+    return (
+        tracks.scan_blocks(blocks, reached_block=group_min("reached_block"))
         .where(f"({BLOCK} > reached_block) IS NOT TRUE")
         .select(*_TRACK_BLOCK, *(f"entry.{name}" for name in _FIX))
     )
@@ -80,9 +81,8 @@ def _last_fixes(fixes: DataFrame, condition: str = "true") -> DataFrame:
     return fixes.groupBy(*_TRACK_BLOCK).agg(F.expr(f"max(if({condition}, struct({', '.join(_FIX)}), NULL)) AS fix"))
 
 
-def _entries(exits: DataFrame) -> DataFrame:
-    earlier = f"lag(fix) IGNORE NULLS OVER (PARTITION BY {', '.join(TRACK)} ORDER BY {BLOCK}) AS fix"
-    return exits.selectExpr(*_TRACK_BLOCK, earlier).where("fix IS NOT NULL").select(*_TRACK_BLOCK, "fix.*")
+def _entries(exits: DataFrame, tracks: Sequences) -> DataFrame:
+    return tracks.scan_blocks(exits, fix=before("fix")).where("fix IS NOT NULL").select(*_TRACK_BLOCK, "fix.*")
 
 
 def _walk_from(blocks: DataFrame, entries: DataFrame, max_kmh: float) -> DataFrame:
