@@ -40,4 +40,4 @@ def test_common_shingles_bands_anchors_cells_words_and_copies_are_split(spark, t
     operators = (jaccard_join, dedup_paragraphs, dedup_repeats, dedup_corpus, encode)
     with recorded(spark, tmp_path) as work, ThreadPoolExecutor(len(operators)) as pool:
         assert list(pool.map(lambda operator: operator(docs).toArrow().num_rows, operators)) == [3000] * 5
-    assert work.split_join_keys >= {"shingle", "band", "fingerprint", "anchor", "cell", "word", "keep_id"}
+    assert work.split_join_keys >= {"shingle", "band", "is_excerpt", "anchor", "cell", "word", "keep_id"}
