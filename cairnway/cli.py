@@ -26,6 +26,7 @@ from cairnway.session import build_session
 from cairnway.sources.decoded import BadRecording
 from cairnway.sources.folders import RecordingFolder
 from cairnway.sources.inputs import read_points
+from cairnway.sources.keyed import KeyedTable
 from cairnway.sources.periods import NAME_LENGTHS
 from cairnway.sources.track_csv import read_csv_lines
 from cairnway.sources.warehouse import Warehouse
@@ -196,6 +197,11 @@ def _location(spark: SparkSession, args: Namespace) -> None:
     print(*Warehouse(spark, args.output).table(args.name).locations, sep="\n")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the files of a merged table that hold replaced rows, so that other tools can read them."""
+    KeyedTable(Warehouse(spark, args.output), args.name, by=()).compact()
+
+
 _COMMANDS = {
     "run": (_run, "query", "data_dir", "--output"),
     "ingest": (_ingest, "root", "output", "--archive-id", "--strict", "--full-paths", "--period"),
@@ -213,6 +219,7 @@ _COMMANDS = {
     "visits": (_visits, "points", "output", "areas"),
     "status": (_status, "output"),
     "location": (_location, "output", "name"),
+    "compact": (_compact, "output", "name"),
 }
 
 

@@ -94,3 +94,41 @@ def test_sql_reads_a_table_of_many_parts_but_not_what_was_replaced(spark, table,
     with recorded(spark, tmp_path) as work:
         found = content(spark.newSession().table("keyed_by_name"))
     assert (found, work.read) == (content(table.read()), 29 + len(table.locations))
+
+
+def numbered(spark, ids, value):
+    return spark.range(ids.start, ids.stop, ids.step, 2).selectExpr("id", f"{value} AS value")
+
+
+def test_scattered_corrections_copy_no_rows_and_all_readers_see_them(spark, warehouse, limit_part_rows, tmp_path):
+    limit_part_rows(8000)
+    table, expected = KeyedTable(warehouse, "t", ("id",)), dict.fromkeys(range(12_000), 0)
+    table.start(numbered(spark, range(12_000), 0))
+    table.register("corrected")
+    for value, step in ((1, 97), (2, 194), (3, 63)):
+        ids, deleted, shown = range(0, 12_000, step), range(value, 12_000, 1000), sorted(expected.items())
+        with recorded(spark, tmp_path) as work:
+            table.merge(numbered(spark, ids, value), ("id",), numbered(spark, deleted, 0))
+        assert (work.written < 500, work.shuffled < 1000) == (True, True)
+        assert content(spark.table("corrected")) == shown
+        expected = {key: kept for key, kept in expected.items() if key not in deleted} | dict.fromkeys(ids, value)
+        table.register("corrected")
+        assert content(spark.newSession().table("corrected")) == content(table.read()) == sorted(expected.items())
+        assert table.counts["rows"] == len(expected)
+
+    assert sum(folder.endswith("/masks") for folder in table.superseded()) == 2
+    with pytest.raises(FileNotFoundError, match="Compact"):
+        spark.read.parquet(*table.locations)
+    table.compact()
+    assert content(spark.read.parquet(*table.locations)) == sorted(expected.items())
+    assert content(table.matching(numbered(spark, range(97, 98), 0), ("id",))) == [(97, 1)]
+
+
+def test_hidden_rows_stay_gone_when_their_folder_is_split_or_worn_out(spark, warehouse, limit_part_rows):
+    limit_part_rows(7000)
+    table, expected = KeyedTable(warehouse, "t", ("id",)), {}
+    batches = [range(6000), range(0, 6000, 10), range(5990, 8000), range(0, 8000, 3), range(1, 8000, 3)]
+    for value, (ids, has_masks) in enumerate(zip(batches, (False, True, False, True, False), strict=True)):
+        table.merge(numbered(spark, ids, value), ("id",))
+        expected |= dict.fromkeys(ids, value)
+        assert (content(table.read()), bool(table.head.masks)) == (sorted(expected.items()), has_masks)
