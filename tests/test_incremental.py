@@ -6,9 +6,11 @@ from cairnway import schemas
 from cairnway.operators.points import union_sources
 from cairnway.plans import file_updates, incremental, trip_upkeep
 from cairnway.plans.tracks import build_tracks
+from cairnway.session import setting_held
 from cairnway.sources.keyed import KeyedTable
 from tests.builders import at, frame, points, rows_of, seconds_of, simple_gpx, track
 from tests.compare import assert_same_rows
+from tests.event_log import recorded
 
 YEAR = 365 * 86_400
 
@@ -133,3 +135,19 @@ def test_a_track_that_grows_over_years_swallows_others_and_gives_them_back(spark
         incremental.merge_arrivals(arrival(spark, 1, received, first_year * YEAR), warehouse)
         assert (warehouse.table("live_trips").counts["rows"], len(drawn_tracks)) == (trips, redrawn)
     assert_same_rows(warehouse.read("live_trips"), build_tracks(warehouse.read("live_points"), warehouse))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Keeps Spark from broadcasting a table merely because it is small in a test."""
+    with setting_held(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+def test_a_changed_file_shuffles_no_points_of_other_files(spark, warehouse, tmp_path, as_if_large):
+    first = notices(spark, (1, "long.gpx", 1, simple_gpx(*range(3000))), (2, "short.gpx", 1, simple_gpx(9000, 9001)))
+    file_updates.apply_file_versions(first, warehouse, with_trips=True)
+    with recorded(spark, tmp_path) as work:
+        file_updates.apply_file_versions(notices(spark, (3, "short.gpx", 2, simple_gpx(9000, 9001, 9002))), warehouse)
+    assert sorted(row["points"] for row in rows_of(warehouse.read("file_trips"))) == [3, 3000]
+    assert work.shuffled + work.written < 1000
