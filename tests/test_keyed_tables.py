@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from cairnway.session import setting_held
 from cairnway.sources.filesystem import Folder
 from cairnway.sources.keyed import MOST_FOLDERS, KeyedTable
 from cairnway.sources.warehouse import Table
@@ -132,3 +133,15 @@ def test_hidden_rows_stay_gone_when_their_folder_is_split_or_worn_out(spark, war
         table.merge(numbered(spark, ids, value), ("id",))
         expected |= dict.fromkeys(ids, value)
         assert (content(table.read()), bool(table.head.masks)) == (sorted(expected.items()), has_masks)
+
+
+def test_a_batch_too_large_to_broadcast_leaves_the_stored_rows_unshuffled(spark, warehouse, limit_task_rows, tmp_path):
+    table, ids = KeyedTable(warehouse, "t", ("bigint(id) DIV 128",)), range(0, 50_000, 100)
+    table.start(numbered(spark, range(50_000), 0))
+    limit_task_rows(1000)
+    with setting_held(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), recorded(spark, tmp_path) as work:
+        found = content(table.matching(numbered(spark, ids, 1).selectExpr("int(id) AS id"), ("id",)))
+        table.merge(numbered(spark, ids, 1), ("id",))
+    assert found == [(key, 0) for key in ids]
+    assert content(table.read()) == [(key, int(key in ids)) for key in range(50_000)]
+    assert work.shuffled < 5000
