@@ -151,3 +151,13 @@ def test_a_changed_file_shuffles_no_points_of_other_files(spark, warehouse, tmp_
         file_updates.apply_file_versions(notices(spark, (3, "short.gpx", 2, simple_gpx(9000, 9001, 9002))), warehouse)
     assert sorted(row["points"] for row in rows_of(warehouse.read("file_trips"))) == [3, 3000]
     assert work.shuffled + work.written < 1000
+
+
+def test_stored_trips_are_drawn_with_one_shuffle_of_the_points(spark, warehouse, tmp_path, as_if_large):
+    stored = points(spark, track("a", [*range(500), *range(9000, 9500)]), track("excerpt", [5, 6]))
+    table = KeyedTable(warehouse, "points", trip_upkeep.NAMESAKES)
+    table.start(stored, batch=0)
+    with recorded(spark, tmp_path) as work:
+        trip_upkeep.TripUpkeep(warehouse, "kept", table).build()
+    assert [row["points"] for row in rows_of(warehouse.read("kept_trips"))] == [500, 500]
+    assert [rows for rows in work.shuffled_by_stage.values() if rows >= 500] == [1002]
