@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cairnway.functions.geometry import LINE_HEADER, POINT_HEADER, VERTEX_BYTES
 from cairnway.sources.filesystem import Folder, task_filesystem, task_output
 
-ROW_GROUP_BYTES = 128 * 2**20
+# A task holds a row group in memory while it encodes it, so this bounds what a Python worker needs.
+ROW_GROUP_BYTES = 16 * 2**20
 
 _BBOX = pa.struct(dict.fromkeys(("xmin", "ymin", "xmax", "ymax"), pa.float64()))
 # A line also states its number of vertices.

@@ -104,3 +104,15 @@ def test_geoparquet_without_rows_is_still_readable(spark, tmp_path):
     assert write_geoparquet(points(spark), str(tmp_path / "none"), "Point") == 0
     schema = pq.read_table(tmp_path / "none").schema
     assert json.loads(schema.metadata[b"geo"])["primary_column"] in schema.names
+
+
+def row_groups_in(folder):
+    footers = map(pq.read_metadata, sorted(folder.glob("*.parquet")))
+    return [footer.row_group(i).num_rows for footer in footers for i in range(footer.num_row_groups)]
+
+
+def test_a_large_partition_is_written_a_few_megabytes_at_a_time(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("repeat('x', 300) AS note", "binary(NULL) AS geometry")
+    write_geoparquet(rows, str(tmp_path / "wide"), "Point")
+    groups = row_groups_in(tmp_path / "wide")
+    assert (sum(groups), max(groups) * 300 < 20 * 2**20) == (200_000, True)
