@@ -161,3 +161,14 @@ def test_stored_trips_are_drawn_with_one_shuffle_of_the_points(spark, warehouse,
         trip_upkeep.TripUpkeep(warehouse, "kept", table).build()
     assert [row["points"] for row in rows_of(warehouse.read("kept_trips"))] == [500, 500]
     assert [rows for rows in work.shuffled_by_stage.values() if rows >= 500] == [1002]
+
+
+def test_a_correction_neither_splits_nor_copies_a_full_point_table(spark, warehouse, limit_part_rows, tmp_path):
+    limit_part_rows(3000)
+    incremental.seed_points(points(spark, track("a", range(3000))), warehouse)
+    with recorded(spark, tmp_path) as work:
+        incremental.merge_arrivals(arrival(spark, 7, 1, 6, ele=12.5), warehouse)
+    merged = warehouse.read("live_points")
+    assert [tuple(row) for row in merged.where("point_id = 7").select("status", "ele").collect()] == [("updated", 12.5)]
+    assert (merged.count(), warehouse.table("live_points").head.parts) == (3000, 1)
+    assert work.shuffled + work.written < 100
