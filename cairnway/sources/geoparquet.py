@@ -75,7 +75,7 @@ def write_geoparquet(
         if covering:
             batches = (batch.append_column("bbox", _boxes(batch["geometry"], geometry_type)) for batch in batches)
         for subfolder, pieces in groupby(_with_subfolders(batches, folders_by), itemgetter(0)):
-            groups = _row_groups(map(itemgetter(1), pieces))
+            groups = _row_groups(map(itemgetter(1), pieces), row_group_rows)
             count = _write_file(uri + subfolder, TaskContext.get().partitionId(), schema, groups, row_group_rows)
             yield pa.record_batch({"written": [count]})
 
@@ -116,13 +116,16 @@ def _write_file(uri: str, partition: int, schema: pa.Schema, groups: Iterable[pa
     return count
 
 
-def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, size = [], 0
+def _row_groups(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
+    """Each row group as soon as it is full, by its rows or by its bytes."""
+    held, rows, size = [], 0, 0
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= ROW_GROUP_BYTES:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
+        while batch.num_rows:
+            piece, batch = batch[: most_rows - rows], batch[most_rows - rows :]
+            held.append(piece)
+            rows, size = rows + piece.num_rows, size + piece.nbytes
+            if rows == most_rows or size >= ROW_GROUP_BYTES:
+                yield pa.Table.from_batches(held)
+                held, rows, size = [], 0, 0
     if held:
         yield pa.Table.from_batches(held)

@@ -6,6 +6,7 @@ from itertools import groupby
 from pathlib import Path
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -13,6 +14,7 @@ from pyspark import TaskContext
 from cairnway import schemas
 from cairnway.plans import exchange, timeline
 from cairnway.queries import points_in
+from cairnway.sources import geoparquet
 from cairnway.sources.geoparquet import write_geoparquet
 from cairnway.sources.track_csv import HEADER, read_csv_lines, write_track_csv
 from tests.builders import frame, points, rows_of, track, write_tree
@@ -116,3 +118,11 @@ def test_a_large_partition_is_written_a_few_megabytes_at_a_time(spark, tmp_path)
     write_geoparquet(rows, str(tmp_path / "wide"), "Point")
     groups = row_groups_in(tmp_path / "wide")
     assert (sum(groups), max(groups) * 300 < 20 * 2**20) == (200_000, True)
+
+
+def test_a_small_row_group_is_let_go_before_more_rows_are_read():
+    batches = (pa.record_batch({"id": range(start, start + 40)}) for start in range(0, 240, 40))
+    groups = geoparquet._row_groups(batches, 50)
+    assert [next(groups)["id"].to_pylist() for _ in range(2)] == [list(range(50)), list(range(50, 100))]
+    assert len(list(batches)) == 3
+    assert [group["id"].to_pylist() for group in groups] == [list(range(100, 120))]
