@@ -11,10 +11,11 @@ from cairnway import schemas
 from cairnway.models import activity, clusters, ground, network, outliers, speed
 from cairnway.operators.grid import with_ground
 from cairnway.queries import learning, points_in
-from cairnway.session import TASK_ROWS
+from cairnway.session import TASK_ROWS, setting_held
 from cairnway.sources.inputs import read_table
 from tests.builders import METRES_PER_DEGREE, frame, points, rows_of, track
 from tests.compare import assert_same_rows
+from tests.event_log import recorded
 
 
 def test_activities_of_held_out_archives_are_mostly_right(spark, data_dir):
@@ -134,3 +135,14 @@ def test_a_road_sampled_every_250_metres_is_one_path_at_any_task_size(spark, war
     limit_task_rows(60)
     assert_same_rows(network.learn_network(drives, warehouse), vertices)
     assert [len(line["heights"]) for line in rows_of(warehouse.read("network_lines"))] == [len(lons)]
+
+
+def test_neither_samples_nor_pairs_of_cells_are_shuffled(spark, tmp_path):
+    """Forty drives of 900 m, in steps of 150 m, give 2,400 samples in about a hundred cells."""
+    lats = [50 + 150 * step / METRES_PER_DEGREE for step in range(7)]
+    drives = points(spark, *(track("a", range(0, 70, 10), archive_id=i, lat=lats, lon=8.0) for i in range(40)))
+    with setting_held(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), recorded(spark, tmp_path) as work:
+        vertices = rows_of(network.path_network(drives))
+    assert (len({row["path_id"] for row in vertices}), {row["passes"] for row in vertices}) == (1, {40})
+    # The largest shuffle counts the passes, with a row for each node and drive.
+    assert max(work.shuffled_by_stage.values()) < 1400
