@@ -13,6 +13,7 @@ from cairnway.functions.numbers import whole
 from cairnway.operators.movement import MAX_SPEED_KMH, with_steps
 from cairnway.operators.sequences import Sequences, after, running_count, running_sum
 from cairnway.schemas import ARCHIVE, TIME_ORDER, TIMED
+from cairnway.session import partitions_for
 
 # Shorter steps are rounding noise and count as standing still.
 _STILL_M = 0.001
@@ -103,5 +104,6 @@ def number_points(points: DataFrame) -> DataFrame:
     timelines = Sequences.of(points, ARCHIVE, ("time IS NULL", *TIME_ORDER))
     archives = Sequences.of_whole(points.groupBy(*ARCHIVE).count(), ARCHIVE).scan(through=running_sum("count"))
     offsets = archives.rows.selectExpr(*ARCHIVE, "through - count AS _rows_before")
+    timelines = timelines.partitioned(partitions_for(points.sparkSession, timelines.size))
     numbered = timelines.scan(archive_row_no=running_count()).attach(offsets)
     return numbered.with_columns(row_no="_rows_before + archive_row_no").drop("_rows_before").rows

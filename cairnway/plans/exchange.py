@@ -17,14 +17,12 @@ from cairnway.operators.simplify import simplify_tracks
 from cairnway.operators.skew import join_summary
 from cairnway.operators.timeline import number_points
 from cairnway.schemas import ARCHIVE, TIMED, TRACK
-from cairnway.session import checkpoint
+from cairnway.session import checkpoint, partitions_for
 from cairnway.sources.geoparquet import write_geoparquet
 from cairnway.sources.gpx_export import read_daily_gpx, write_daily_gpx
 from cairnway.sources.track_csv import parse_lines, read_track_csv, write_track_csv
 from cairnway.sources.warehouse import Warehouse
 
-_ROWS_PER_FILE = 10_000_000
-
 
 def stage_csv(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Store and return `csv_points`, the usable lines typed, and `csv_quarantine`, the rest as raw text."""
@@ -67,7 +65,7 @@ def export_deduplicated_csv(points: DataFrame, warehouse: Warehouse) -> DataFram
 def export_sorted_points(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Export the numbered points as `sorted_points`, GeoParquet files whose names sort in row order."""
     spark, total = warehouse.spark, max(points.count(), 1)
-    files = max(spark.sparkContext.defaultParallelism, total // _ROWS_PER_FILE)
+    files = max(spark.sparkContext.defaultParallelism, partitions_for(spark, total))
     # The row number says which file a point belongs in, so no sampling of ranges is needed.
     file_no = F.expr(f"int((row_no - 1) DIV {math.ceil(total / files)})")
     in_order = number_points(points).repartitionById(files, file_no).sortWithinPartitions("row_no")

@@ -18,6 +18,7 @@ from cairnway.sources import geoparquet
 from cairnway.sources.geoparquet import write_geoparquet
 from cairnway.sources.track_csv import HEADER, read_csv_lines, write_track_csv
 from tests.builders import frame, points, rows_of, track, write_tree
+from tests.event_log import recorded
 
 
 def files_of(warehouse, name, pattern):
@@ -126,3 +127,17 @@ def test_a_small_row_group_is_let_go_before_more_rows_are_read():
     assert [next(groups)["id"].to_pylist() for _ in range(2)] == [list(range(50)), list(range(50, 100))]
     assert len(list(batches)) == 3
     assert [group["id"].to_pylist() for group in groups] == [list(range(100, 120))]
+
+
+def many_small_archives(spark, size):
+    fix = ("timestamp_seconds(id) AS time", "1D AS lat", "2D AS lon", "3D AS ele", "binary(NULL) AS geometry")
+    return spark.range(size).selectExpr("id AS point_id", "id DIV 100 AS archive_id", *fix)
+
+
+def test_sorting_tasks_stay_small_however_few_partitions_a_shuffle_has(spark, warehouse, limit_task_rows, tmp_path):
+    limit_task_rows(20_000)
+    with recorded(spark, tmp_path) as work:
+        exchange.export_sorted_points(many_small_archives(spark, 300_000), warehouse)
+    parts = [pq.read_table(file)["point_id"].to_pylist() for file in files_of(warehouse, "sorted_points", "*.parquet")]
+    assert [point_id for part in parts for point_id in part] == list(range(300_000))
+    assert (max(map(len, parts)), work.most_in_a_window < 30_000) == (20_000, True)
