@@ -10,6 +10,7 @@ from cairnway.operators.points import drop_incomplete
 from cairnway.operators.sequences import Sequences
 from cairnway.operators.timeline import COARSE, FINE, cut_timeline, fuse_simultaneous
 from cairnway.schemas import ARCHIVE
+from cairnway.session import partitions_for
 from cairnway.sources.track_csv import write_track_csv
 from cairnway.sources.warehouse import Warehouse, as_view
 
@@ -19,7 +20,9 @@ _MEASURES = ("lat", "lon", "ele", "distance_delta", "time_delta", "speed_kmh")
 def fine_tracks(points: DataFrame, keep_breaks: bool = False) -> DataFrame:
     """The complete fixes with the `track_id` of their stretch of continuous movement, in time order."""
     fixes = drop_incomplete(points).select("point_id", *ARCHIVE, "time", "lat", "lon", "ele")
-    tracks = cut_timeline(by_archive(fixes), FINE, keep_breaks=keep_breaks)
+    timelines = by_archive(fixes)
+    timelines = timelines.partitioned(partitions_for(points.sparkSession, timelines.size))
+    tracks = cut_timeline(timelines, FINE, keep_breaks=keep_breaks)
     tracks = tracks.with_columns(speed_kmh=rounded("speed_kmh", 2))
     return tracks.sorted_rows("point_id", *ARCHIVE, "track_id", "time", *_MEASURES)
 

@@ -141,3 +141,10 @@ def test_sorting_tasks_stay_small_however_few_partitions_a_shuffle_has(spark, wa
     parts = [pq.read_table(file)["point_id"].to_pylist() for file in files_of(warehouse, "sorted_points", "*.parquet")]
     assert [point_id for part in parts for point_id in part] == list(range(300_000))
     assert (max(map(len, parts)), work.most_in_a_window < 30_000) == (20_000, True)
+
+
+def test_timeline_tasks_stay_small_however_few_partitions_a_shuffle_has(spark, warehouse, limit_task_rows, tmp_path):
+    limit_task_rows(20_000)
+    with recorded(spark, tmp_path) as work:
+        stored = timeline.build_fine_timeline(many_small_archives(spark, 150_000), warehouse)
+    assert (stored.where("track_id = 1").count(), work.most_in_a_window < 30_000) == (150_000, True)
