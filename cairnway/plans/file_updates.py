@@ -58,7 +58,7 @@ class FileTables:
         points = with_geometry(points).selectExpr(POINT_ID, *FILE, "point_no", "version_at", *FIX_TYPES, "geometry")
         replaced = files.select(*FILE, *named(source_file=FILE_NAME))
         if self._trips.exists:
-            self._trips.replace_points(self._points.matching(replaced, FILE), points, batch)
+            self._trips.replace_points(self._points.matching(replaced, FILE), points, batch, FILE)
         else:
             self._points.merge(points, FILE, replaced, batch)
         self.versions.merge(files, FILE, batch=batch)

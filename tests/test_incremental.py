@@ -172,3 +172,12 @@ def test_a_correction_neither_splits_nor_copies_a_full_point_table(spark, wareho
     assert [tuple(row) for row in merged.where("point_id = 7").select("status", "ele").collect()] == [("updated", 12.5)]
     assert (merged.count(), warehouse.table("live_points").head.parts) == (3000, 1)
     assert work.shuffled + work.written < 100
+
+
+def test_a_deleted_file_goes_by_its_path_and_not_point_by_point(spark, warehouse, tmp_path, as_if_large):
+    first = notices(spark, (1, "long.gpx", 1, simple_gpx(*range(3000))), (2, "excerpt.gpx", 1, simple_gpx(5, 6)))
+    file_updates.apply_file_versions(first, warehouse, with_trips=True)
+    with recorded(spark, tmp_path) as work:
+        file_updates.apply_file_versions(notices(spark, (3, "long.gpx", 2, None)), warehouse)
+    assert [row["points"] for row in rows_of(warehouse.read("file_trips"))] == [2]
+    assert (warehouse.read("file_points").count(), work.shuffled < 1000) == (2, True)
