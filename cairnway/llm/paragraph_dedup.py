@@ -63,6 +63,7 @@ from cairnway.operators.skew import lookup
 Describe = Callable[[pa.RecordBatch], dict]
 
 _UNIT = "start bigint, end bigint, is_excerpt boolean, bands array<bigint>"
+_ALONE, _FIRST, _LATER = range(3)
 _WORDING = ["is_excerpt", "text"]
 _TILE = ("cell", "block", "stray_block")
 # A paragraph weighs at least this many bytes in a block, which bounds the members of a block.
@@ -196,12 +197,29 @@ def _colliding_units(corpus: Corpus, describe: Describe) -> DataFrame:
     return map_chunks(with_spans(corpus, _shared_postings(corpus, describe), "inner"), _extract, schema, CACHED_BYTES)
 
 
-@stored_alone
 def _shared_postings(corpus: Corpus, describe: Describe) -> DataFrame:
-    units = stored(map_chunks(corpus.texts, describe, f"doc_id bigint, {_UNIT}", CACHED_BYTES))
-    postings = units.withColumn("band", F.explode("bands")).drop("bands")
-    shared = stored(postings.groupBy("band").count().where("count > 1").drop("count"))
-    return postings.join(shared, "band")
+    """Each unit once for every `band` that another has too, in a single shuffle.
+
+    A key that repeats within a chunk is known to be shared. Only the first of those goes to meet the
+    other chunks' keys, and the rest are dealt out by document, so a common key crowds no task.
+    """
+    schema = f"doc_id bigint, {_UNIT}, repeats array<tinyint>"
+    units = map_chunks(corpus.texts, lambda chunk: _with_repeats(describe(chunk)), schema, CACHED_BYTES)
+    unit = ("doc_id", "start", "end", "is_excerpt")
+    postings = units.selectExpr(*unit, "repeats", "posexplode(bands) AS (i, band)").selectExpr(
+        *unit, f"repeats[i] != {_ALONE} AS is_shared", f"if(repeats[i] = {_LATER}, doc_id, NULL) AS aside", "band"
+    )
+    counted = postings.withColumn("holders", F.expr("count(*) OVER (PARTITION BY band, aside)"))
+    return counted.where("is_shared OR holders > 1").select(*unit, "band")
+
+
+def _with_repeats(units: dict) -> dict:
+    """Add for each band key whether it is `_ALONE` in the chunk, or the `_FIRST` or a `_LATER` one of several."""
+    keys, bounds = flat_list(units["bands"])
+    _, firsts, counts = np.unique(keys.to_numpy(), return_index=True, return_counts=True)
+    repeats = np.full(len(keys), _LATER, np.int8)
+    repeats[firsts] = np.where(counts > 1, _FIRST, _ALONE)
+    return units | {"repeats": list_column(repeats, bounds)}
 
 
 def _extract(chunk: pa.RecordBatch) -> dict:

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from cairnway.llm.arrays import binary_column, bounds_of, flat_bytes, flat_list, list_column, row_numbers, row_sums
 from cairnway.llm.corpus import Corpus, map_chunks, stored
+from cairnway.operators.bloom import possibly_among, surely_not_among
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def with_spans(corpus: Corpus, spans: DataFrame, how: str) -> DataFrame:
-    """The texts, each with the list `spans` of the other columns of its rows in `spans`."""
+    """The texts, each with the list `spans` of the other columns of its rows in `spans`.
+
+    `how` is inner or left. Hardly any text without spans is shuffled.
+    """
     fields = F.struct(*(name for name in spans.columns if name != "doc_id"))
-    per_document = spans.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(fields).alias("spans"))
-    return corpus.texts.join(stored(per_document), "doc_id", how)
+    per_document = stored(spans.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(fields).alias("spans")))
+    split = (corpus.texts, per_document, "bigint(doc_id)", per_document.count())
+    joined = possibly_among(*split).join(per_document, "doc_id", how)
+    return joined if how == "inner" else joined.unionByName(surely_not_among(*split), allowMissingColumns=True)
 
 
 def cut_spans(corpus: Corpus, spans: DataFrame) -> DataFrame:

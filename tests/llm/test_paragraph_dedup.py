@@ -5,7 +5,11 @@ import pytest
 
 from cairnway.llm import paragraph_dedup
 from cairnway.llm.arrays import flat_list, list_column
+from cairnway.llm.corpus import as_corpus
 from cairnway.llm.paragraph_dedup import Banding, dedup_paragraphs, tune_bands
+from cairnway.llm.spans import cut_spans
+from cairnway.session import setting_held
+from tests.event_log import recorded
 from tests.llm import naive
 from tests.llm.corpora import by_id, documents, edited, in_lines, prose
 
@@ -136,3 +140,22 @@ def test_paragraphs_that_only_share_a_notice_are_not_compared_across_blocks(spar
     assert by_id(result, "text") == dict(enumerate([*texts, ""]))
     within_blocks, across_blocks = compared
     assert across_blocks < 500 < within_blocks
+
+
+def test_texts_with_nothing_to_cut_are_not_shuffled(spark, tmp_path):
+    corpus = as_corpus(spark.range(5000).selectExpr("id AS doc_id", "'text ' || id AS text"))
+    spans = spark.range(0, 5000, 100).selectExpr("id AS doc_id", "0L AS start", "5L AS end")
+    with setting_held(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), recorded(spark, tmp_path) as work:
+        kept = sorted((row.doc_id, row.kept.decode()) for row in cut_spans(corpus, spans).collect())
+    assert kept == [(i, f"text {i}" if i % 100 else f"{i}") for i in range(5000)]
+    assert work.shuffled < 500
+
+
+def test_band_keys_are_shuffled_once_and_meet_within_and_across_chunks(spark, tmp_path):
+    """The made-up texts share no word, except that two are copies of the first: its neighbour, and the last."""
+    words = "transform(sequence(1, 30), i -> 'w' || if(id IN (1, 399), 0, id) || '_' || i)"
+    docs = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    with setting_held(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), recorded(spark, tmp_path) as work:
+        emptied = [row.doc_id for row in dedup_paragraphs(docs).collect() if not row.text]
+    assert sorted(emptied) == [1, 399]
+    assert sum(rows > 9 * 390 for rows in work.shuffled_by_stage.values()) == 1
